@@ -1,0 +1,83 @@
+"""DuckDB fragments for the SQL that states, plainly and independently, what each query returns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+NAME = "cust_first_name || ' ' || cust_last_name"
+TODAY = "DATE '2025-04-15'"
+CASH = "(SELECT DISTINCT * FROM cash_transactions)"
+LOGINS = "(SELECT DISTINCT * FROM online_banking_logins)"
+
+
+def is_code(column: str, *codes: str) -> str:
+    return f"upper(trim({column}, ' ')) IN (" + ", ".join(f"'{code.upper()}'" for code in codes) + ")"
+
+
+def code(column: str, codes: Iterable[str]) -> str:
+    cases = " ".join(f"WHEN '{known.upper()}' THEN '{known}'" for known in codes)
+    return f"(CASE upper(trim({column}, ' ')) {cases} END)"
+
+
+def folded(column: str) -> str:
+    return f"lower(strip_accents({column}))"
+
+
+def cents(amount: str) -> str:
+    return f"CAST(CAST({amount} AS DECIMAL(30,2)) * 100 AS HUGEINT)"
+
+
+def half_away(dividend: str, divisor: str) -> str:
+    """The quotient of two integers, rounded half away from zero."""
+    size = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
+    return f"(sign({dividend}) * sign({divisor}) * ({size}))"
+
+
+def requests(request_type: str) -> str:
+    """The distinct requests of a type, with ``j``: their values if those are a JSON object, else null."""
+    return f"""(
+        SELECT *, CASE WHEN json_valid(new_values) AND regexp_matches(new_values, '^\\s*[{{]') THEN new_values END AS j
+        FROM (SELECT DISTINCT * FROM change_requests WHERE request_type = '{request_type}'))"""
+
+
+def given(name: str) -> str:
+    return f"list_contains(json_keys(j), '{name}')"
+
+
+def value(name: str, default: str | None = None) -> str:
+    text = f"json_extract_string(j, '{name}')"
+    return text if default is None else f"(CASE WHEN {given(name)} THEN {text} ELSE '{default}' END)"
+
+
+def money(text: str, digits: int) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '-?\\d+(\\.\\d\\d?)?') THEN TRY_CAST({text} AS DECIMAL({digits},2)) END)"
+
+
+def whole(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '-?\\d+') THEN TRY_CAST({text} AS INTEGER) END)"
+
+
+def day(text: str) -> str:
+    written = f"regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d') AND {text} >= '0001'"
+    return f"(CASE WHEN {written} THEN TRY_CAST({text} AS DATE) END)"
+
+
+def first_come(name: str, candidates: str) -> str:
+    """Recursive CTEs that end in ``name``: the candidates whose ``wants`` no earlier winner holds.
+
+    ``candidates`` has ``turn``, a number, and ``wants``, a list of texts.
+    """
+    return f"""
+    {name}_rivals AS MATERIALIZED (
+        SELECT turn, wants, row_number() OVER (ORDER BY turn) AS n FROM {candidates}
+        WHERE turn IN (
+            SELECT turn FROM (SELECT turn, unnest(wants) AS want FROM {candidates})
+            WHERE want IS NOT NULL QUALIFY count(*) OVER (PARTITION BY want) > 1)),
+    {name}_steps(n, turn, lost, taken) AS (
+        SELECT 0::BIGINT, NULL::BIGINT, false, []::VARCHAR[]
+        UNION ALL
+        SELECT r.n, r.turn, list_has_any(taken, wants),
+               CASE WHEN list_has_any(taken, wants) THEN taken ELSE list_concat(taken, wants) END
+        FROM {name}_steps s JOIN {name}_rivals r ON r.n = s.n + 1),
+    {name} AS MATERIALIZED (
+        SELECT * FROM {candidates} WHERE turn NOT IN (SELECT turn FROM {name}_steps WHERE lost))"""
