@@ -1,0 +1,81 @@
+"""What the combined runs return, as DuckDB SQL that the tests compare them with."""
+
+from ledgerloom.functions.text_sql import CASH, LOGINS, code, is_code, requests
+from ledgerloom.jobs.accounts_sql import UPDATED_ACCOUNTS_SQL
+from ledgerloom.jobs.cards_sql import UPDATING
+from ledgerloom.jobs.cash_sql import posting
+from ledgerloom.jobs.guards_sql import OPENINGS
+from ledgerloom.jobs.loans_sql import SCORING
+from ledgerloom.jobs.payments_sql import PAYING
+from ledgerloom.reports import metrics_sql, standard_sql, views_sql
+from ledgerloom.schema import SERVICE_TYPES
+
+REPORT_MANIFEST_SQL = " UNION ALL ".join(
+    f"SELECT '{name.removesuffix('_SQL').lower()}' AS report, count(*) AS row_count FROM ({sql})"
+    for name, sql in vars(standard_sql).items()
+    if name.endswith("_SQL")
+)
+
+ACCOUNT_HOLDER_BRIEFING_SQL = f"""
+SELECT cust_id, number_of_beneficiaries, total_fd_balance, suggested_account
+FROM ({views_sql.CUSTOMER_ACCOUNT_OVERVIEW_SQL})
+JOIN ({metrics_sql.ACTIVE_DEPOSIT_TOTAL_SQL}) USING (cust_id)
+JOIN ({metrics_sql.ACCOUNT_SUGGESTION_SQL}) USING (cust_id)
+"""
+
+CLOSE_SUMMARY_SQL = f"""
+WITH RECURSIVE {PAYING}, {posting("true")},
+posted AS (SELECT * FROM payments_judged WHERE outcome = 'posted'),
+debited AS MATERIALIZED (
+    SELECT a.* REPLACE (account_balance - coalesce(paid, 0) AS account_balance)
+    FROM accounts a LEFT JOIN (SELECT account_id, sum(amount) AS paid FROM posted GROUP BY 1) USING (account_id)),
+{SCORING.replace("FROM accounts", "FROM debited")},
+homes AS (SELECT cust_id AS customer_id, branch_id FROM customers)
+SELECT branch_id, coalesce(payments, 0) AS payments_posted, coalesce(paid, 0) AS amount_paid,
+       coalesce(frozen, 0) AS accounts_frozen, coalesce(accepted, 0) AS loans_accepted, total_balance, holdings_amount
+FROM branches
+LEFT JOIN (
+    SELECT branch_id, count(*) AS payments, sum(amount) AS paid FROM posted JOIN homes USING (customer_id) GROUP BY 1
+) USING (branch_id)
+LEFT JOIN (
+    SELECT branch_id, sum(account_balance) AS total_balance,
+           count(*) FILTER ({is_code("account_type", "Business", "Investment")} AND {is_code("status", "Active")}
+                            AND account_balance < 1000) AS frozen
+    FROM debited JOIN homes USING (customer_id) GROUP BY 1
+) USING (branch_id)
+LEFT JOIN (
+    SELECT branch_id, count(*) AS accepted FROM scored JOIN homes USING (customer_id) WHERE decision = 'Accepted' GROUP BY 1
+) USING (branch_id)
+LEFT JOIN (SELECT branch_id, arg_max(held, n) AS holdings_amount FROM cash_steps GROUP BY 1) USING (branch_id)
+"""
+
+DAILY_TRANSACTION_SUMMARY_SQL = f"""
+SELECT (service_date AT TIME ZONE 'UTC')::DATE AS service_day, channel,
+       {code("service_type", SERVICE_TYPES)} AS transaction_type, count(*) AS transaction_count, sum(amount) AS total_amount
+FROM {CASH} GROUP BY ALL
+"""
+
+BRANCH_TOTALS_SQL = f"""
+SELECT branch_id, count(account_id) AS total_accounts, sum(opening) AS opening_balance, sum(closing) AS total_balance
+FROM branches
+LEFT JOIN (
+    SELECT branch_id, account_id, a.account_balance AS opening, u.account_balance AS closing
+    FROM accounts a JOIN ({UPDATED_ACCOUNTS_SQL}) u USING (account_id) JOIN customers ON cust_id = a.customer_id
+) USING (branch_id)
+GROUP BY 1
+"""
+
+CUSTOMER_AUDIT_TRAIL_SQL = f"""
+WITH RECURSIVE {OPENINGS}, {UPDATING}, {PAYING},
+audited(cust_id, kind, source_id, occurred_at) AS (
+    SELECT customer_id, 'account_refused', request_id, requested_at FROM openings WHERE outcome = 'below_minimum'
+    UNION ALL SELECT customer_id, 'card_blocked', request_id, requested_at FROM card_steps WHERE reason IS NOT NULL
+    UNION ALL SELECT customer_id, 'card_payment', request_id, requested_at FROM payments_judged WHERE outcome = 'posted'
+    UNION ALL SELECT l.customer_id, 'loan_review', request_id, requested_at
+              FROM {requests("review_loan")} JOIN loan_applications l USING (application_id)
+    UNION ALL SELECT customer_id, 'login_failed', login_id, login_timestamp AT TIME ZONE 'UTC'
+              FROM {LOGINS} WHERE {is_code("login_status", "Failed")})
+SELECT cust_id, row_number() OVER (PARTITION BY cust_id ORDER BY occurred_at NULLS LAST, kind, source_id) AS seq,
+       kind, source_id, occurred_at
+FROM audited WHERE cust_id IN (SELECT cust_id FROM customers)
+"""
