@@ -20,7 +20,7 @@ def code(column: str, codes: Iterable[str]) -> str:
 
 
 def folded(column: str) -> str:
-    return f"lower(strip_accents({column}))"
+    return f"upper(strip_accents({column}))"
 
 
 def cents(amount: str) -> str:

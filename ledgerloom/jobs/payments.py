@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,7 +169,8 @@ def payment_reconciliation(spark: SparkSession, source: Source, now: datetime =
     Returns opening balance, amount paid and closing balance of every account and card that it touched.
     """
     bank = open_bank(spark, source)
-    with bank.draft("reconciled-payments") as draft:
+    # A name of its own, so that a run which failed the check is never resumed.
+    with bank.draft(f"payments-{uuid.uuid4().hex}") as draft:
         with draft.change() as change:
             post_payments(draft, change, draft["payment_requests"], now)
         return reconcile(bank, draft)

@@ -48,8 +48,9 @@ def _learn_centres(points: DataFrame, count: int) -> Centres:
         F.array(*map(F.avg, AXES)).alias("mean"), F.count("*").alias("weight")
     )
     cells = materialize(cells.select("mean", "weight").orderBy("mean"))
-    if cells.isEmpty():
-        return [[0.0] * len(AXES)]
+    first_cells = [cell.mean for cell in cells.head(count + 1)]
+    if len(first_cells) <= count:
+        return first_cells or [[0.0] * len(AXES)]
     cells = cells.withColumn("features", array_to_vector("mean"))
     return min(side_by_side(points.sparkSession, [partial(_cluster, cells, count, seed) for seed in range(STARTS)]))[1]
 

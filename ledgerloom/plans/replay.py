@@ -174,6 +174,7 @@ def _record_cards(change: Change, card_updates: DataFrame, walked: DataFrame, al
         *_CARD,
         from_cents(balance_after("card"), "decimal(10,2)").alias("outstanding_balance"),
         *(F.expr(f"{name == 'outstanding_balance'} AND cents > 0 AS sets_{name}") for name in CARD_VALUES),
+        F.lit(True).alias("valid"),
         F.lit(True).alias("is_payment"),
     )
     paid = lookup(paid, cards.card_openings(all_cards, "customer_id"), _CARD, "inner")

@@ -26,10 +26,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column operation takes longer than many of the queries do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("ledgerloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ledgerloom").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
