@@ -11,7 +11,7 @@ from ledgerloom.functions.money import zero_filled
 from ledgerloom.functions.payloads import read_updates
 from ledgerloom.functions.text import is_code
 from ledgerloom.jobs.requests import UPDATE_ACCOUNT, first_that_holds, in_turn, log_outcomes, logged, pending
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, relevant_to
 from ledgerloom.operators.maintenance import update_rows
 from ledgerloom.policy import RISK_LIMIT, RISKY_ACCOUNT_TYPES
 from ledgerloom.schema import TABLES
@@ -34,7 +34,8 @@ def judge_account_updates(bank: Bank, requests: DataFrame) -> DataFrame:
         "account_id", "customer_id", "account_balance AS opening_balance", "true AS is_known"
     )
     outcome = first_that_holds("updated", invalid="NOT valid", unknown_account="is_known IS NULL")
-    return lookup(read_account_updates(requests), accounts, "account_id").withColumn("outcome", outcome)
+    updates = lookup(read_account_updates(requests), relevant_to(requests, accounts, "account_id"), "account_id")
+    return updates.withColumn("outcome", outcome)
 
 
 def last_values(judged: DataFrame) -> DataFrame:
@@ -43,16 +44,17 @@ def last_values(judged: DataFrame) -> DataFrame:
     return judged.where("outcome = 'updated'").groupBy("account_id").agg(*last)
 
 
-def changed_accounts(accounts: DataFrame, values: DataFrame) -> DataFrame:
-    """The accounts in which ``last_values`` make a difference, as they are afterwards."""
-    differs = " OR ".join(f"NOT coalesce(new_{name}, {name}) <=> {name}" for name in UPDATABLE)
-    merged = {name: F.coalesce(f"new_{name}", name) for name in UPDATABLE}
-    return accounts.join(values, "account_id").where(differs).withColumns(merged).select(*ACCOUNTS.columns)
+def merged(accounts: DataFrame, values: DataFrame) -> DataFrame:
+    """The accounts after their ``last_values``, with ``changed`` true where those made a difference."""
+    differs = " OR ".join(f"new_{name} IS NOT NULL AND NOT new_{name} <=> {name}" for name in UPDATABLE)
+    flagged = accounts.join(values, "account_id", "left").withColumn("changed", F.expr(differs))
+    return flagged.withColumns({name: F.coalesce(f"new_{name}", name) for name in UPDATABLE})
 
 
-def _store_changed(change: Change, accounts: DataFrame, note: str) -> None:
-    change.upsert("accounts", accounts.select(*ACCOUNTS.columns), "account_id")
-    change.note(**{note: accounts.count()})
+def _store(change: Change, accounts: DataFrame, flag: str) -> None:
+    """Store the accounts, and note as ``accounts_<flag>`` how many have that flag."""
+    change.update("accounts", accounts, changed=F.col(flag))
+    change.note(**{f"accounts_{flag}": accounts.where(flag).count()})
 
 
 def update_accounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +67,7 @@ def update_accounts(spark: SparkSession, source: Source) -> DataFrame:
     with bank.change() as change:
         judged = materialize(judge_account_updates(bank, pending(bank, bank["change_requests"], UPDATE_ACCOUNT)))
         log_outcomes(change, UPDATE_ACCOUNT, judged, "account_id")
-        _store_changed(change, changed_accounts(bank["accounts"], last_values(judged)), "accounts_changed")
+        _store(change, merged(bank["accounts"], last_values(judged)), "changed")
     accepted = logged(bank, UPDATE_ACCOUNT).where("outcome = 'updated'")
     counts = accepted.groupBy("account_id").agg(F.count("*").alias("updates_applied"))
     return bank["accounts"].join(counts, "account_id", "left").select(*ACCOUNTS.columns, *zero_filled("updates_applied"))
@@ -76,7 +78,7 @@ def freeze(bank: Bank, change: Change, risk_limit: Decimal) -> DataFrame:
     exposed = is_code("account_type", *RISKY_ACCOUNT_TYPES) & is_code("status", "Active")
     risky = exposed & (F.col("account_balance") < risk_limit)
     accounts = update_rows(bank["accounts"], risky, {"status": F.lit(FROZEN)}, "frozen")
-    _store_changed(change, accounts.where("frozen"), "accounts_frozen")
+    _store(change, accounts, "frozen")
     return accounts
 
 
@@ -103,6 +105,6 @@ def unfreeze_accounts(
     thaws = is_code("status", FROZEN) & (recovered | F.lit(not recovered_only))
     accounts = update_rows(bank["accounts"], thaws, {"status": F.lit("Active")}, "unfrozen")
     with bank.change() as change:
-        _store_changed(change, accounts.where("unfrozen"), "accounts_unfrozen")
+        _store(change, accounts, "unfrozen")
     verdict = F.when(F.col("unfrozen"), recovered).alias("recovered")
     return accounts.select("account_id", "account_balance", "status", "unfrozen", verdict)

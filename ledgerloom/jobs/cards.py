@@ -23,7 +23,7 @@ from ledgerloom.jobs.requests import (
 )
 from ledgerloom.operators.card_states import CARD_VALUES, block_reason, card_states
 from ledgerloom.operators.claims import refused_turns, unique_values
-from ledgerloom.operators.joins import flag_matches, lookup
+from ledgerloom.operators.joins import flag_matches, lookup, relevant_to
 from ledgerloom.operators.maintenance import assign_ids, highest_id, keys_of
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.schema import CARD_STATUSES, TABLES
@@ -99,7 +99,8 @@ def card_update_outcomes(updates: DataFrame, key: Sequence[str], order: Sequence
 
 
 def judge_card_updates(bank: Bank, requests: DataFrame) -> DataFrame:
-    updates = lookup(read_card_updates(requests), card_openings(bank["credit_cards"], "customer_id"), "card_id")
+    openings = card_openings(relevant_to(requests, bank["credit_cards"], "card_id"), "customer_id")
+    updates = lookup(read_card_updates(requests), openings, "card_id")
     return card_update_outcomes(materialize(updates), ["card_id"], REQUEST_ORDER)
 
 

@@ -11,9 +11,9 @@ from ledgerloom.functions.clock import moment
 from ledgerloom.functions.money import TOTAL, from_cents, or_zero, to_cents, total
 from ledgerloom.jobs.requests import first_that_holds, refused
 from ledgerloom.operators.floored_balance import floored_balances
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.policy import BUSINESS_TIME, MAX_POSTING, VAULT_FLOOR
+from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING, VAULT_FLOOR
 from ledgerloom.reports.holdings import cash_events, cash_movements
 from ledgerloom.schema import ATM, COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
@@ -24,7 +24,7 @@ EVENT_KEY = ["channel", "transaction_id"]
 EVENT_ORDER = ("service_date", "channel", "transaction_id")
 EVENT_DETAILS = ("branch_id", "service_date", "amount", "recorded_at")
 
-_SIGN = "CASE service_type WHEN 'Deposit' THEN 1 WHEN 'Withdrawal' THEN -1 END"
+_MOVES_CASH = f"coalesce(service_type IN {CASH_MOVEMENTS}, false)"
 _SIGNED_AMOUNT = "if(service_type = 'Deposit', amount, -amount)"
 
 
@@ -46,23 +46,24 @@ def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None)
     nothing. ``census`` is as for ``Timeline.of``.
     """
     openings = single_vaults(bank).select("branch_id", to_cents(F.col("holdings_amount")).alias("opening"))
-    placed = lookup(events, openings, "branch_id")
-    reaches_vault = F.expr(f"{_SIGN} IS NOT NULL AND opening IS NOT NULL")
+    # Three parts whose filters reach the scan, so that each event is shuffled as one of them only.
+    movements = events.where(_MOVES_CASH)
+    unplaced = [events.where(f"NOT {_MOVES_CASH}"), movements.join(openings, "branch_id", "left_anti")]
+
     cents = to_cents(F.expr(_SIGNED_AMOUNT))
     floor = int(VAULT_FLOOR * 100)
-
     postable = F.when(F.abs("amount") <= MAX_POSTING, cents).otherwise(0)
-    changes = placed.where(reaches_vault).withColumn("change", postable)
+    changes = lookup(movements, openings, "branch_id", "inner").withColumn("change", postable)
     walked = floored_balances(Timeline.of(changes, ["branch_id"], EVENT_ORDER, census), floor)
     outcome = first_that_holds(
         "posted",
-        unsupported_type=f"{_SIGN} IS NULL",
+        unsupported_type=f"NOT {_MOVES_CASH}",
         no_single_vault="before IS NULL",
         below_floor=f"after < {floor}",
         amount_out_of_range=f"amount IS NULL OR abs(amount) > {MAX_POSTING}",
     )
     return (
-        walked.unionByName(placed.where(~reaches_vault), allowMissingColumns=True)
+        stacked([walked, *unplaced])
         .withColumn("after", F.col("before") + cents)
         .withColumn("outcome", outcome)
         .withColumn("holdings_amount", F.when(F.col("outcome") == "posted", from_cents(F.col("after"))))

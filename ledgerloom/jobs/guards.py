@@ -25,7 +25,7 @@ from ledgerloom.jobs.requests import (
     only_if,
     pending,
 )
-from ledgerloom.operators.joins import flag_matches, lookup
+from ledgerloom.operators.joins import flag_matches, lookup, relevant_to, stacked
 from ledgerloom.operators.maintenance import assign_ids, delete_rows, held_keys, highest_id, keys_of
 from ledgerloom.policy import BUSINESS_DATE, EVERYDAY_ACCOUNT_TYPES, MINIMUM_OPENING_BALANCE, REFUSALS
 from ledgerloom.reports.holdings import running_deposits
@@ -46,7 +46,8 @@ def screen_openings(requests: DataFrame) -> DataFrame:
 
 def judge_openings(bank: Bank, screened: DataFrame, last_id: int, departures: DataFrame | None = None) -> DataFrame:
     """Refuse the openings of unknown and departed customers, and give the others ids after ``last_id``."""
-    owned = flag_matches(screened, keys_of(bank, "customers", "customer_id"), "has_owner")
+    customers = relevant_to(screened, keys_of(bank, "customers", "customer_id"), "customer_id")
+    owned = flag_matches(screened, customers, "has_owner")
     if departures is not None:
         stayed = F.expr("has_owner AND (until IS NULL OR turn < until)")
         owned = lookup(owned, departures, "customer_id").withColumn("has_owner", stayed)
@@ -70,18 +71,20 @@ def judge_deletions(bank: Bank, requests: DataFrame, as_of: date, new_holds: Dat
     that holds the customer.
     """
     requests = in_turn(requests)
-    obliged = bank["loan_applications"].select("customer_id").union(running_deposits(bank, as_of).select("customer_id"))
-    facts = [
-        requests.selectExpr("customer_id", "turn AS first_request"),
-        keys_of(bank, "customers", "customer_id").selectExpr("*", "true AS is_known"),
-        obliged.selectExpr("*", "true AS is_obliged"),
+    records = [
+        keys_of(bank, "customers", "customer_id").selectExpr("customer_id", "true AS is_known"),
+        bank["loan_applications"].selectExpr("customer_id", "true AS is_obliged"),
+        running_deposits(bank, as_of).selectExpr("customer_id", "true AS is_obliged"),
         held_keys(bank, "customers").selectExpr("key AS customer_id", "true AS is_held"),
-        (requests.limit(0) if new_holds is None else new_holds).selectExpr("customer_id", "turn AS first_hold"),
     ]
-    standing = None
-    for fact in facts:
-        earliest = fact.groupBy("customer_id").agg(F.min(fact.columns[1]).alias(fact.columns[1]))
-        standing = earliest if standing is None else standing.join(earliest, "customer_id", "left")
+    flags = (F.bool_or(flag).alias(flag) for flag in ("is_known", "is_obliged", "is_held"))
+    on_file = relevant_to(requests, stacked(records), "customer_id").groupBy("customer_id").agg(*flags)
+    turns = [
+        requests.selectExpr("customer_id", "turn AS request"),
+        (requests.limit(0) if new_holds is None else new_holds).selectExpr("customer_id", "turn AS hold"),
+    ]
+    firsts = F.min("request").alias("first_request"), F.min("hold").alias("first_hold")
+    standing = stacked(turns).groupBy("customer_id").agg(*firsts).join(on_file, "customer_id", "left")
     outcome = first_that_holds(
         "deleted",
         has_obligations="is_known AND is_obliged",
@@ -97,7 +100,7 @@ def departures_of(deletions: DataFrame) -> DataFrame:
 
 def record_deletions(bank: Bank, change: Change, judged: DataFrame, cards: DataFrame) -> None:
     """Delete the customers together with their stored cards, and log how many of ``cards`` each had."""
-    counted = lookup(judged, cards.groupBy("customer_id").count(), "customer_id")
+    counted = lookup(judged, relevant_to(judged, cards, "customer_id").groupBy("customer_id").count(), "customer_id")
     cards_deleted = F.expr("if(outcome = 'deleted', coalesce(count, 0), 0) AS cards_deleted")
     log_outcomes(change, DELETE_CUSTOMER, counted, "customer_id", cards_deleted)
     delete_rows(bank, change, "customers", departures_of(judged).select("customer_id"))

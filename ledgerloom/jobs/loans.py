@@ -12,7 +12,7 @@ from ledgerloom.functions.formulas import loan_score
 from ledgerloom.functions.money import total
 from ledgerloom.functions.text import code
 from ledgerloom.jobs.requests import REQUEST_ORDER, REVIEW_LOAN, log_outcomes, pending
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, relevant_to
 from ledgerloom.operators.maintenance import assign_ids, highest_id
 from ledgerloom.operators.numbering import numbered
 from ledgerloom.operators.timeline import Timeline
@@ -36,13 +36,16 @@ def decided(applications: DataFrame) -> DataFrame:
 
 def score_applications(bank: Bank, applications: DataFrame) -> DataFrame:
     """Decide applications by their applicant's credit score and current balances, in any status."""
-    applicants = bank["customers"].select("cust_id", "credit_score").join(account_totals(bank), "cust_id")
+    wanted = applications.selectExpr("customer_id AS cust_id")
+    scores = relevant_to(wanted, bank["customers"].select("cust_id", "credit_score"), "cust_id")
+    applicants = scores.join(relevant_to(wanted, account_totals(bank), "cust_id"), "cust_id")
     return decided(lookup(applications, applicants.withColumnRenamed("cust_id", "customer_id"), "customer_id"))
 
 
 def with_applications(bank: Bank, requests: DataFrame) -> DataFrame:
     """Review requests with their application's columns, and ``is_known``, which is null if there is none."""
-    return lookup(requests, bank["loan_applications"].withColumn("is_known", F.lit(True)), "application_id")
+    applications = relevant_to(requests, bank["loan_applications"], "application_id")
+    return lookup(requests, applications.withColumn("is_known", F.lit(True)), "application_id")
 
 
 def _last_score_id(bank: Bank) -> int:
@@ -63,7 +66,7 @@ def record_reviews(bank: Bank, change: Change, requests: DataFrame, now: datetim
 
 def review_requested(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Carry out the review requests of ``feed`` that are new. A second request makes a second review."""
-    requests = with_applications(bank, pending(bank, feed, REVIEW_LOAN))
+    requests = materialize(with_applications(bank, pending(bank, feed, REVIEW_LOAN)))
     record_reviews(bank, change, score_applications(bank, requests), now)
 
 

@@ -14,7 +14,8 @@ from ledgerloom.functions.text import respelled
 from ledgerloom.jobs.cards import audit_blocks
 from ledgerloom.jobs.requests import PAY_CARD, REQUEST_ORDER, first_that_holds, logged, outcome_log, pending, reject
 from ledgerloom.operators.card_states import is_live
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, relevant_to
+from ledgerloom.operators.maintenance import keys_of
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_TIME, MAX_POSTING
@@ -34,12 +35,13 @@ def with_openings(bank: Bank, requests: DataFrame, cards: DataFrame) -> DataFram
     """Add the amount and the two balances in cents, and ``eligible``: in range, and owned by a known customer."""
 
     def openings(table: DataFrame, side: str, balance: str) -> DataFrame:
-        return table.select(f"{side}_id", "customer_id", to_cents(or_zero(balance)).alias(f"{side}_opening"))
+        balances = table.select(f"{side}_id", "customer_id", to_cents(or_zero(balance)).alias(f"{side}_opening"))
+        return relevant_to(requests, balances, f"{side}_id")
 
-    accounts = openings(bank["accounts"], "account", "account_balance")
-    accounts = accounts.join(bank["customers"], F.col("customer_id") == F.col("cust_id"), "left_semi")
-    requests = lookup(requests, accounts, ["account_id", "customer_id"])
-    requests = lookup(requests, openings(cards, "card", "outstanding_balance"), ["card_id", "customer_id"])
+    customers = relevant_to(requests, keys_of(bank, "customers", "customer_id"), "customer_id")
+    accounts = openings(bank["accounts"], "account", "account_balance").join(customers, "customer_id", "left_semi")
+    cards = openings(cards, "card", "outstanding_balance")
+    requests = lookup(lookup(requests, accounts, ["account_id", "customer_id"]), cards, ["card_id", "customer_id"])
     requests = requests.withColumn("cents", F.when(F.col("amount").between(0, MAX_POSTING), to_cents(F.col("amount"))))
     return requests.withColumn("eligible", F.expr("(cents + account_opening + card_opening) IS NOT NULL"))
 
@@ -62,12 +64,12 @@ def payment_outcomes(walked: DataFrame, ineligible: DataFrame) -> DataFrame:
     )
 
 
-def judge_payments(bank: Bank, requests: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def judge_payments(bank: Bank, requests: DataFrame) -> DataFrame:
     """Decide distinct requests in request order. A null balance counts as 0, and a refusal changes nothing."""
-    placed = with_openings(bank, requests, bank["credit_cards"])
+    placed = materialize(with_openings(bank, requests, bank["credit_cards"]))
     no_reset = F.lit(None).cast("bigint")
     movements = placed.where("eligible").withColumns({"account_reset": no_reset, "card_reset": no_reset})
-    walked = paired_balances(Timeline.of(movements, ["customer_id"], REQUEST_ORDER, census))
+    walked = paired_balances(Timeline.of(movements, ["customer_id"], REQUEST_ORDER))
     return payment_outcomes(walked, placed.where("NOT eligible"))
 
 
@@ -84,26 +86,26 @@ def record_payments(change: Change, outcomes: DataFrame, now: datetime) -> DataF
 
 def post_payments(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Post the requests of ``feed`` that are new, and block the cards that they leave above their limit."""
-    posted = record_payments(change, judge_payments(bank, pending(bank, feed, PAY_CARD), census=feed), now)
-    accounts, cards = bank["accounts"], bank["credit_cards"]
+    posted = record_payments(change, judge_payments(bank, pending(bank, feed, PAY_CARD)), now)
+    paid = F.sum("amount").alias("paid")
 
-    debits = posted.groupBy("account_id").agg(F.sum("amount").alias("paid"))
-    debited = accounts.join(debits, "account_id")
-    debited = debited.withColumn("account_balance", F.expr("CAST(account_balance - paid AS decimal(12,2))"))
-    change.upsert("accounts", debited.select(*accounts.columns), "account_id")
+    def less_paid(table: DataFrame, balance: str, payments: DataFrame) -> DataFrame:
+        rest = (F.col(balance) - or_zero("paid")).cast(table.schema[balance].dataType)
+        return table.join(payments, payments.columns[0], "left").withColumn(balance, rest)
+
+    accounts = less_paid(bank["accounts"], "account_balance", posted.groupBy("account_id").agg(paid))
+    change.update("accounts", accounts, changed=F.isnotnull("paid"))
 
     # Payments only lower a balance, so if the first does not leave the card above its limit, none does.
     first = F.min(F.struct(*REQUEST_ORDER, "card_balance")).alias("first")
-    credited = (
-        cards.join(posted.groupBy("card_id").agg(F.sum("amount").alias("paid"), first), "card_id")
+    cards = (
+        less_paid(bank["credit_cards"], "outstanding_balance", posted.groupBy("card_id").agg(paid, first))
         .withColumn("old_status", respelled("status", CARD_STATUSES))
         .withColumn("blocked", is_live(F.col("old_status")) & F.expr("first.card_balance > credit_limit"))
         .withColumn("status", F.expr("if(blocked, 'Blocked', status)"))
-        .withColumn("outstanding_balance", F.expr("CAST(outstanding_balance - paid AS decimal(10,2))"))
     )
-    change.upsert("credit_cards", credited.select(*cards.columns), "card_id")
-    blocks = credited.where("blocked").select("*", "first.*")
-    audit_blocks(change, PAY_CARD, blocks, "card_balance", "credit_limit")
+    change.update("credit_cards", cards, changed=F.isnotnull("paid"))
+    audit_blocks(change, PAY_CARD, cards.where("blocked").select("*", "first.*"), "card_balance", "credit_limit")
 
 
 def post_card_payments(spark: SparkSession, source: Source, now: datetime = BUSINESS_TIME) -> DataFrame:

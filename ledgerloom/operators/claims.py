@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import match_key
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, relevant_to
 from ledgerloom.operators.numbering import segmented
 from ledgerloom.schema import Field
 from ledgerloom.session import max_group_rows
@@ -36,7 +36,8 @@ def refused_turns(claims: DataFrame, held: DataFrame | None = None) -> DataFrame
     claims = _with_until(claims, claims)
     refusals = []
     if held is not None:
-        refusals.append(materialize(_blocked(claims, _with_until(held, claims))))
+        held = _with_until(relevant_to(claims, held, "value"), claims)
+        refusals.append(materialize(_blocked(claims, held)))
         claims = claims.join(refusals[0], "turn", "left_anti")
     while True:
         shared = claims.groupBy("value").count().where("count > 1").drop("count")

@@ -1,29 +1,33 @@
 """A running balance that skips every change which would leave it below a floor.
 
-A running sum is wrong here: a skipped change alters what is skipped after it. So a key's changes
-are walked through in order, by one task if they are few. A long history is cut into segments, and
-the work is to learn the balance at the start of each; after that they are all walked in parallel.
-
-* A segment that cannot touch the floor just adds its sum. Any run of those is settled at once,
-  from one summary row each.
-* From the first segment that can, one task walks a leg of ``SEGMENTS_PER_LEG`` segments, reading
-  nothing but their packed amounts. Each leg's result is stored, so a lost executor costs one leg.
+A running sum is wrong here: a skipped change alters what is skipped after it. So changes are walked
+through in order, a short history as a whole and a long one as segments side by side. The work is to
+learn, without walking, the balance that each segment starts with.
+
+That balance is the plain running sum plus what has been *kept* by skipping withdrawals. What is kept
+always covers the deepest that the plain sum has been, so a withdrawal can be skipped only where that
+sum falls to a new low beneath the floor. The lows are found in parallel, by sums and minima, and they
+alone are gone through in order. A balance that grows has none, and one that drifts has about the
+square root of its changes. One that is always short has a share of them; those are taken in legs of
+bounded length, and each leg's result is stored before the next starts.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.money import or_zero
 from ledgerloom.operators.timeline import Timeline
+from ledgerloom.session import max_group_rows
 from ledgerloom.sources.scratch import materialize, reread
 
-SEGMENTS_PER_LEG = 64
+# A low is just two numbers, so a task can take this many times more of them than of rows.
+LOWS_PER_ROW = 32
 
 
 def floored_balances(changes: Timeline, floor: int) -> DataFrame:
@@ -32,87 +36,90 @@ def floored_balances(changes: Timeline, floor: int) -> DataFrame:
     Rows carry ``change`` and their key's ``opening``, both in cents and not null. A change is
     applied if ``before + change >= floor``.
     """
-    rows = changes.short.withColumn("segment", F.lit(0))
-    if changes.long is not None:
-        openings = _segment_openings(changes.long, list(changes.key), floor)
-        rows = rows.unionByName(changes.long.drop("opening", "position").join(openings, [*changes.key, "segment"]))
+    segment = [*changes.key, "segment"]
     order = [(name, "ascending") for name in changes.order]
 
-    def walk_segment(segment: pa.Table) -> pa.Table:
-        segment = segment.sort_by(order)
-        trail = _walk(segment["opening"][0].as_py(), segment["change"].to_numpy(), floor)
-        return segment.append_column("before", pa.array(trail[:-1]))
+    def after(held: int, change: int) -> int:
+        return held + change if held + change >= floor else held
+
+    def walk(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(order)
+        balances = accumulate(rows["change"].to_numpy()[:-1].tolist(), after, initial=rows["opening"][0].as_py())
+        return rows.append_column("before", pa.array(balances, pa.int64()))
 
+    rows = changes.short.withColumn("segment", F.lit(0))
+    if changes.long is not None:
+        openings = _segment_openings(changes.long, list(changes.key), floor)
+        rows = rows.unionByName(changes.long.drop("opening", "position").join(openings, segment))
     schema = StructType(list(rows.schema)).add("before", "long").toNullable()
-    return rows.groupBy(*changes.key, "segment").applyInArrow(walk_segment, schema).drop("segment", "opening")
+    return rows.groupBy(*segment).applyInArrow(walk, schema).drop("segment", "opening")
 
 
-def _walk(opening: int, changes: np.ndarray, floor: int) -> np.ndarray:
-    """The balance before each change, and after the last."""
-    trail = np.cumsum(np.concatenate(([opening], changes)))
-    if trail.min() >= floor:
-        return trail
-    steps = accumulate(changes.tolist(), lambda held, by: held + by if held + by >= floor else held, initial=opening)
-    return np.fromiter(steps, np.int64, len(trail))
+def _segment_openings(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
+    """The balance at the start of every segment."""
+    segment = [*key, "segment"]
+    earlier = Window.partitionBy(*key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    leg_length = LOWS_PER_ROW * max_group_rows(rows.sparkSession)
+    summaries = materialize(_summarize(_from_first_applied(rows, key, floor), segment))
+    # ``level`` is how far above the floor the plain sum stands when a segment starts.
+    chained = (
+        summaries.drop("lows")
+        .withColumn("level", F.col("opening") - floor + or_zero(F.sum("net").over(earlier)))
+        .withColumn("deepest", F.least(F.min(F.col("level") + F.col("lowest")).over(earlier), F.lit(0)))
+        .withColumn("in_doubt", F.expr("if(level + lowest < deepest, low_count, 0)"))
+        .withColumn("leg", F.floor(or_zero(F.sum("in_doubt").over(earlier)) / leg_length))
+    )
+    doubtful = chained.where("in_doubt > 0").select(*segment, "leg", "level")
+    kept = _kept_after(doubtful.join(summaries.select(*segment, "lows"), segment), key)
+    opening = F.col("level") + floor + or_zero(F.max("kept").over(earlier))
+    return materialize(chained.join(kept, segment, "left").select(*segment, opening.alias("opening")))
 
 
-def _walk_leg(floor: int, leg: pa.Table) -> pa.Table:
-    leg = leg.sort_by("turn")
-    balances = [leg["balance"][0].as_py()]
-    for changes in leg["changes"]:
-        balances.append(int(_walk(balances[-1], changes.values.to_numpy(), floor)[-1]))
-    walked = leg.drop_columns(["balance", "changes"])
-    return walked.append_column("opening", pa.array(balances[:-1])).append_column("closing", pa.array(balances[1:]))
+def _from_first_applied(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
+    """Void the changes before the first that is applied. A balance that opens below the floor skips deposits too."""
+    firsts = rows.where(F.col("opening") + F.col("change") >= floor).groupBy(*key).agg(F.min("position").alias("first"))
+    return rows.join(materialize(firsts), key, "left").withColumn("change", F.expr("if(position >= first, change, 0)"))
 
 
-def _pack(rows: DataFrame, key: list[str]) -> DataFrame:
-    """One row per segment: its changes in order, their sum, and the lowest that their running sum gets."""
-    so_far = Window.partitionBy(*key, "segment").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+def _summarize(rows: DataFrame, segment: list[str]) -> DataFrame:
+    """Per segment: its sum, and the withdrawals that take its own running sum to a new low, in order."""
+    in_order = Window.partitionBy(*segment).orderBy("position")
+    running = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lowest_before = F.min("dip").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.withColumn("running", F.sum("change").over(so_far))
-        .groupBy(*key, "segment")
+        rows.withColumn("dip", F.when(F.col("change") < 0, running))
+        .withColumn("is_low", F.col("dip") < F.coalesce(lowest_before, F.col("dip") + 1))
+        .groupBy(*segment, "opening")
         .agg(
-            F.sort_array(F.collect_list(F.struct("position", "change")))["change"].alias("changes"),
             F.sum("change").alias("net"),
-            F.min("running").alias("lowest"),
-            F.first("opening").alias("opening"),
+            F.min("dip").alias("lowest"),
+            F.count_if("is_low").alias("low_count"),
+            F.sort_array(F.collect_list(F.expr("if(is_low, struct(dip, change), NULL)")), asc=False).alias("lows"),
         )
     )
 
 
-def _segment_openings(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
-    """The balance at the start of every segment."""
-    segment = [*key, "segment"]
-    in_order = Window.partitionBy(*key).orderBy("segment")
-    turns = rows.select(*segment).distinct().withColumn("turn", F.row_number().over(in_order))
-    # Stored by turn, so that a leg reads only the files that hold its own segments.
-    packed = materialize(_pack(rows, key).join(turns, segment).orderBy("turn"))
-    summaries = materialize(packed.select(*segment, "turn", "net", "lowest"))
-    columns = [*segment, "turn", "opening", "closing"]
-
-    done = packed.where("turn = 1").select(*key, F.lit(0).alias("done"), F.col("opening").alias("balance"))
-    passes = []
-    while True:
-        hoped = (
-            summaries.join(done, key)
-            .where("turn > done")
-            .withColumn("closing", F.col("balance") + F.sum("net").over(in_order))
-            .withColumn("opening", F.col("closing") - F.col("net"))
-            .withColumn("touches", F.col("opening") + F.col("lowest") < floor)
-            .withColumn("doubts", F.count_if("touches").over(in_order))
-        )
-        sure = materialize(hoped.where("doubts = int(touches)"))
-        settled = sure.where("NOT touches").select(*columns)
-        starts = sure.where("touches").select(*key, F.col("turn").alias("start"), F.col("opening").alias("balance"))
-        first, last = starts.agg(F.min("start"), F.max("start")).first()
-        if first is None:
-            return reread([*passes, materialize(settled)]).select(*segment, "opening")
-        legs = (
-            packed.where(F.col("turn").between(first, last + SEGMENTS_PER_LEG - 1))
-            .join(starts, key)
-            .where(f"turn >= start AND turn < start + {SEGMENTS_PER_LEG}")
-            .select(*segment, "turn", "balance", "changes")
-        )
-        walked = legs.groupBy(*key).applyInArrow(lambda leg: _walk_leg(floor, leg), settled.schema)
-        passes.append(materialize(settled.unionByName(walked)))
-        done = passes[-1].groupBy(*key).agg(F.max("turn").alias("done"), F.max_by("closing", "turn").alias("balance"))
+def _kept_after(doubtful: DataFrame, key: list[str]) -> DataFrame:
+    """``kept``: the sum of all skipped withdrawals up to the end of each doubtful segment."""
+    # Stored by leg, so that a pass reads only the files that hold its own segments.
+    doubtful = materialize(doubtful.orderBy("leg", *key, "segment"))
+    schema = doubtful.select(*key, "segment", F.col("level").alias("kept")).schema
+    carried = doubtful.select(*key, F.col("level").alias("kept")).limit(0)
+    legs = []
+    for number in range((doubtful.agg(F.max("leg")).first()[0] or 0) + 1):
+        leg = doubtful.where(F.col("leg") == number).join(carried, key, "left")
+        legs.append(materialize(leg.groupBy(*key).applyInArrow(_walk_lows, schema)))
+        carried = legs[-1].groupBy(*key).agg(F.max("kept").alias("kept"))
+    return reread(legs)
+
+
+def _walk_lows(leg: pa.Table) -> pa.Table:
+    leg = leg.sort_by("segment")
+    kept, totals = leg["kept"][0].as_py() or 0, []
+    for level, lows in zip(leg["level"].to_pylist(), leg["lows"]):
+        dips, changes = (column.to_numpy().tolist() for column in lows.values.flatten())
+        for dip, change in zip(dips, changes):
+            if level + dip + kept < 0:
+                kept -= change
+        totals.append(kept)
+    return leg.drop_columns(["leg", "level", "lows", "kept"]).append_column("kept", pa.array(totals, pa.int64()))

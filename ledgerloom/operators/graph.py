@@ -7,7 +7,6 @@ never paired with each other, so a token that a third of all members share costs
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
 from itertools import count
 from math import ceil
 
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.session import max_group_rows
 from ledgerloom.sources.scratch import materialize
 
@@ -35,10 +34,10 @@ def components(links: DataFrame) -> DataFrame:
     spokes = lookup(links, anchors.where("a < last"), "token", "inner").where("a < member")
     edges = materialize(spokes.select("a", F.col("member").alias("b")).distinct())
     renamings = []
-    while edges.count() > max_group_rows(links.sparkSession):
+    while not renamings or edges.count() > max_group_rows(links.sparkSession):
         renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings))))
         edges = materialize(_renamed(edges, renamings[-1]))
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "member bigint, component bigint"))
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, "member bigint, component bigint")
     for names in reversed(renamings):
         labelled = lookup(names, labels.withColumnRenamed("member", "name"), "name")
         labels = materialize(labelled.select("member", F.coalesce("component", "name").alias("component")))
@@ -81,22 +80,22 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     limit = max_group_rows(links.sparkSession)
     links = materialize(links.distinct())
-    frontier = sources.select("member", F.col("member").alias("source"))
-    found = []
-    for hops in count():
+    frontier = materialize(sources.select("member", F.col("member").alias("source")))
+    found = [frontier.withColumn("hops", F.lit(0))]
+    for hops in count(1):
+        frontier, links = _advance(frontier, links)
+        if frontier.isEmpty():
+            break
         found.append(frontier.withColumn("hops", F.lit(hops)))
-        size = links.count()
-        if size <= limit:
+        remaining = links.count()
+        if remaining <= limit:
             found.append(_search_pieces(links.withColumn("bundle", F.lit(0)), frontier, hops))
             break
-        if hops and hops % HOPS_BETWEEN_SPLITS == 0:
+        if hops % HOPS_BETWEEN_SPLITS == 0:
             small, links = _split_by_size(links, limit)
-            bundle = F.pmod(F.xxhash64("component"), F.lit(ceil(size / limit)))
+            bundle = F.pmod(F.xxhash64("component"), F.lit(ceil(remaining / limit)))
             found.append(_search_pieces(small.withColumn("bundle", bundle), frontier, hops))
-        frontier, links = _advance(frontier, links)
-        if frontier.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, found).select("member", "hops", "source")
+    return stacked(found).select("member", "hops", "source")
 
 
 def _advance(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:

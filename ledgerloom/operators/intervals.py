@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.operators.timeline import Timeline
+from ledgerloom.sources.scratch import materialize
 
 
 def sessions(events: DataFrame, key: str, gap: int, distinct: str) -> DataFrame:
@@ -45,7 +46,7 @@ def count_preceding(probes: DataFrame, events: DataFrame, key: str, probe_id: st
     """
     ends = f"stack(2, time - {span}, -1, time, 1) AS (time, side)"
     moments = events.groupBy(key, "time").agg(F.lit(0).alias("side"), F.count("*").alias("weight"))
-    marks = stacked([probes.selectExpr(key, probe_id, ends, "0L AS weight"), moments])
+    marks = materialize(stacked([probes.selectExpr(key, probe_id, ends, "0L AS weight"), moments]))
     is_event = F.col("side") == 0
     readings = Timeline.of(marks, [key], ["time", "side", probe_id]).running(
         sums={"seen": F.col("weight")}, previous={"latest": F.when(is_event, F.col("time"))}

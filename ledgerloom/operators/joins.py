@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key has a large share of the rows."""
+"""Joins that stay parallel when one key has a large share of the rows, and cheap when one side is tiny."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import max_group_rows
+from ledgerloom.sources.scratch import materialize
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
 
@@ -35,6 +36,24 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """By the size estimate and the threshold that Spark itself goes by."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """At least those rows of ``table`` whose key occurs in ``batch``.
+
+    An outer join cannot broadcast the side that it keeps, so looking a micro-batch up in a large
+    table would shuffle that table. Filtered first, it is only scanned. A large batch is left to the join.
+    """
+    keys = batch.select(key)
+    if _fits_broadcast(table) or not _fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), key, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """A many-to-many inner join, for reports whose rows are the matches themselves.
 
@@ -45,8 +64,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     spark = left.sparkSession
     stripe_rows = isqrt(max_group_rows(spark))
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    stripes = (
-        sides.groupBy(key)
+    stripes = materialize(
+        sides.dropna()
+        .groupBy(key)
         .agg(
             F.ceil(F.count_if("is_left") / stripe_rows).alias("left_stripes"),
             F.ceil(F.count_if(~F.col("is_left")) / stripe_rows).alias("right_stripes"),
@@ -62,7 +82,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
             lookup(rows, stripes, key)
             .selectExpr(
                 *rows.columns,
-                f"pmod(xxhash64({row_id}), coalesce({own}_stripes, 1)) AS {own}_stripe",
+                f"pmod(xxhash64({row_id}), greatest({own}_stripes, 1)) AS {own}_stripe",
                 f"explode(sequence(0L, greatest({other}_stripes, 1) - 1)) AS {other}_stripe",
             )
             .repartition(partitions, *tile)

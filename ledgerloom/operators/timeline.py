@@ -31,19 +31,20 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None) -> Timeline:
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+    ) -> Timeline:
         """Arrange ``rows``. The key must not be null, and ``order`` must tell a key's rows apart.
 
-        Finding the long keys takes one counting pass. If ``rows`` are costly, pass as ``census``
-        something cheaper that has at least as many rows of each key, such as the raw feed.
+        The rows are read more than once, so materialize costly ones. Keys are counted in ``census``
+        if that is given: anything cheaper that has at least as many rows of each key.
         """
         sizes = (rows if census is None else census).groupBy(*key).count().dropna()
-        long_keys = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).drop("count")
+        long_keys = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
         if long_keys.isEmpty():
             return cls(rows, None, key, order)
-        marked = materialize(lookup(rows, long_keys.withColumn("is_long", F.lit(True)), list(key)))
-        long = segmented(marked.where("is_long").drop("is_long"), [*key, *order])
-        return cls(marked.where("is_long IS NULL").drop("is_long"), long, key, order)
+        long = segmented(rows.join(long_keys, list(key), "left_semi"), [*key, *order])
+        return cls(rows.join(long_keys, list(key), "left_anti"), long, key, order)
 
     @property
     def rows(self) -> DataFrame:

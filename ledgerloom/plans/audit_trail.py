@@ -29,7 +29,7 @@ def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     audited = {
         "account_refused": screen_openings(requests_of(changes, OPEN_ACCOUNT)).where("outcome = 'below_minimum'"),
         "card_blocked": judge_card_updates(bank, requests_of(changes, UPDATE_CARD)).where("blocked"),
-        "card_payment": judge_payments(bank, requests_of(payments, PAY_CARD), payments).where("outcome = 'posted'"),
+        "card_payment": judge_payments(bank, requests_of(payments, PAY_CARD)).where("outcome = 'posted'"),
         "loan_review": with_applications(bank, requests_of(changes, REVIEW_LOAN)),
         "login_failed": logins.selectExpr(
             "customer_id", "login_id AS request_id", "to_timestamp_ltz(login_timestamp) AS requested_at"

@@ -196,8 +196,8 @@ def _record_accounts(bank: Bank, change: Change, account_updates: DataFrame, wal
         F.lit("updated").alias("outcome"),
     )
     log_outcomes(change, UPDATE_ACCOUNT, account_updates, "account_id")
-    values = accounts.last_values(stacked([account_updates, paid]))
-    change.upsert("accounts", accounts.changed_accounts(bank["accounts"], values), "account_id")
+    after = accounts.merged(bank["accounts"], accounts.last_values(stacked([account_updates, paid])))
+    change.upsert("accounts", after.where("changed").select(*accounts.ACCOUNTS.columns), "account_id")
 
 
 def _review_in_turn(bank: Bank, requests: DataFrame, openings: DataFrame, walked: DataFrame) -> DataFrame:

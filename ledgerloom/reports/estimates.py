@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import from_cents, to_cents
 from ledgerloom.functions.text import is_code
-from ledgerloom.operators.joins import lookup
 from ledgerloom.reports import holdings
 from ledgerloom.sources.bank import Source, open_bank
 
@@ -16,6 +15,7 @@ SKETCH_BITS = 14
 # Quantiles are off by at most this share of a group's rows.
 QUANTILE_ERROR = 0.001
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+SMALLEST_SHARE = 0.00001
 
 
 def approx_active_customers(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
@@ -64,14 +64,17 @@ def approx_cash_amount_quantiles(spark: SparkSession, source: Source) -> DataFra
 def approx_failed_login_sources(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
     """The addresses behind at least ``share`` of all failed logins, and how many customers each has tried.
 
-    Counting is cheap and so exact. Sketches are built only for the at most ``1 / share`` addresses found.
+    Counting is cheap and so exact. It finds at most ``1 / share`` addresses, few enough to broadcast,
+    and sketches are built only for those.
     """
+    if share < SMALLEST_SHARE:
+        raise ValueError(f"The share must be at least {SMALLEST_SHARE}.")
     logins = open_bank(spark, source)["online_banking_logins"].where("ip_address IS NOT NULL")
     logins = logins.where(is_code("login_status", "Failed")).withColumn("ip_address", F.lower("ip_address"))
     counts = holdings.failed_logins(logins, "ip_address").groupBy("ip_address").agg(F.count("*").alias("failures"))
     heavy = counts.where(F.col("failures") / counts.agg(F.sum("failures")).scalar() >= share)
     return (
-        lookup(logins, heavy, "ip_address", "inner")
+        logins.join(F.broadcast(heavy), "ip_address")
         .groupBy("ip_address", "failures")
         .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", SKETCH_BITS)).alias("customers_tried"))
     )

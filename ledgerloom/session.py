@@ -30,6 +30,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column operation takes longer than many of the queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same stages for every micro-batch, and has more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,6 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.schema import TABLES
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.warehouse import Part, Stored, Warehouse, ddl_of, overlay
 
@@ -45,6 +46,14 @@ class Change:
         """Put ``rows`` in the place of those with the same key, which must not be null."""
         self._edits[name].append(_Edit(rows, key))
 
+    def update(self, name: str, after: DataFrame, changed: Column) -> None:
+        """Store one of the bank's tables as it is ``after`` an update, in which only the ``changed`` rows differ."""
+        table = TABLES[name]
+        if self._takes_parts(name, keyed=1):
+            self.upsert(name, after.where(changed).select(*table.columns), *table.key)
+        else:
+            self.replace(name, after.select(*table.columns))
+
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match a row of ``keys`` in all of its columns."""
         self._edits[name].append(_Edit(keys, keys.columns, adds_rows=False))
@@ -86,6 +95,10 @@ class Change:
         stored = self._written.get(name) or self._warehouse.tables.get(name)
         return stored.parts if stored else []
 
+    def _takes_parts(self, name: str, keyed: int) -> bool:
+        parts = self._parts(name)
+        return bool(parts) and sum(bool(part.key) for part in parts) + keyed <= MAX_KEYED_PARTS
+
     def _add_written(self, name: str, like: DataFrame, paths: list[str]) -> DataFrame:
         ddl = ddl_of(like.schema)
         self._written[name] = Stored(ddl, [*self._parts(name), *map(Part, paths)])
@@ -100,8 +113,8 @@ class Change:
             elif edit.adds_rows:
                 table = edit.rows
         ddl = ddl_of(table.schema)
-        crowded = sum(bool(item.key) for item in (*parts, *edits)) > MAX_KEYED_PARTS
-        if not parts or crowded or name in self._replaced or ddl != self._warehouse.tables[name].ddl:
+        extends = name not in self._replaced and self._takes_parts(name, sum(bool(edit.key) for edit in edits))
+        if not extends or ddl != self._warehouse.tables[name].ddl:
             return Stored(ddl, [Part(self._warehouse.write(name, table))])
         types = dict(table.dtypes)
         for rows, key, adds_rows in edits:

@@ -83,13 +83,16 @@ def floored_by_spark(spark, rows, floor):
 
 @whole_and_split
 def test_floored_balances(spark, group_rows, monkeypatch, limit):
-    monkeypatch.setattr(floored_balance, "SEGMENTS_PER_LEG", 3)
+    monkeypatch.setattr(floored_balance, "LOWS_PER_ROW", 1)
     dice = Random(2)
     histories = {
         ("at the floor", 100): [dice.randint(-60, 50) for _ in range(110)],
         ("far above", 10**6): [dice.randint(-60, 50) for _ in range(110)],
         ("opens below", 20): [5, -5, 79, 80, 0] * 8,
         ("up and down again", 100): [-1, *[30] * 60, *[-31] * 70, *[30] * 40],
+        ("never lifted", 20): [5, -5] * 15,
+        ("lifted late", 20): [*[-5, 70] * 15, 90, *[-7, 3] * 15],
+        ("always short", 130): [dice.choice([-40, -9, -1, 12]) for _ in range(70)],
         ("short", 100): [-1, 1, -1],
     }
     changes = [(*start, change) for start, history in histories.items() for change in history]
