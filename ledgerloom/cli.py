@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -45,7 +45,7 @@ _OPTIONS_BY_TYPE: dict[str, dict[str, Any]] = {
     "int": {"type": int},
     "float": {"type": float},
     "str": {},
-    "Sequence[str]": {"nargs": "+", "required": True},
+    "Sequence[str]": {"nargs": "+"},
     "Decimal": {"type": Decimal},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
@@ -65,8 +65,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--every", help='keep running and look for new files this often, such as "30 seconds"')
         command.add_argument("--files-per-batch", type=int)
     elif (kind := parameter.annotation.removesuffix(" | None")) in _OPTIONS_BY_TYPE:
-        default = {} if parameter.default is parameter.empty else {"default": parameter.default, "help": "[%(default)s]"}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **default, **_OPTIONS_BY_TYPE[kind])
+        today = datetime.now(UTC).date()
+        default = {"as_of": today, "now": datetime.combine(today, time())}.get(parameter.name, parameter.default)
+        usage = {"required": True} if default is parameter.empty else {"default": default, "help": "[%(default)s]"}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **usage, **_OPTIONS_BY_TYPE[kind])
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -170,3 +170,26 @@ def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
             "closing_amount",
         )
     )
+
+
+def vault_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
+    """How much more cash each vault would have needed at the start to refuse nothing for its floor.
+
+    ``lowest_amount`` is the least that it would have held had every postable event of both channels
+    gone through, and ``lowest_at`` the first time of that. Nothing is written.
+    """
+    bank = open_bank(spark, source)
+    vaults = single_vaults(bank)
+    feed = bank["cash_transactions"].where(F.abs("amount") <= MAX_POSTING).join(vaults, "branch_id", "left_semi")
+    events = cash_movements(feed, "branch_id", "service_date", "amount")
+    timeline = Timeline.of(events, ["branch_id"], EVENT_ORDER, census=feed)
+    moved = timeline.running(sums={"moved": to_cents(F.expr(_SIGNED_AMOUNT))}).rows
+    lows = moved.groupBy("branch_id").agg(F.expr("min(struct(moved, isnull(service_date), service_date)) AS low"))
+    lowest = F.col("holdings_amount") + from_cents(F.col("low.moved"))
+    return vaults.join(lows, "branch_id").select(
+        "branch_id",
+        "vault_id",
+        lowest.alias("lowest_amount"),
+        F.col("low.service_date").alias("lowest_at"),
+        F.greatest(VAULT_FLOOR - lowest, F.lit(0)).alias("shortfall"),
+    )

@@ -56,3 +56,12 @@ SELECT branch_id, (service_date AT TIME ZONE 'UTC')::DATE AS service_day, arg_mi
        count(*) FILTER (outcome <> 'posted') AS refused_events, arg_max(held, n) AS closing_amount
 FROM cash_judged WHERE n IS NOT NULL GROUP BY 1, 2
 """
+
+VAULT_SHORTFALLS_SQL = f"""
+WITH RECURSIVE {posting("abs(amount) < 10000")},
+unrefused AS (
+    SELECT t.*, n, opening + sum(change) OVER (PARTITION BY t.branch_id ORDER BY n) AS held
+    FROM cash_queue JOIN cash_taken t USING (channel, transaction_id))
+SELECT branch_id, vault_id, held AS lowest_amount, service_date AS lowest_at, greatest(10000 - held, 0) AS shortfall
+FROM unrefused QUALIFY row_number() OVER (PARTITION BY branch_id ORDER BY held, n) = 1
+"""

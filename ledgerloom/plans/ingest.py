@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import code
 from ledgerloom.operators.joins import flag_matches
 from ledgerloom.operators.maintenance import keys_of
-from ledgerloom.schema import SERVICE_TYPES, TABLES
+from ledgerloom.schema import CASH_LEDGER, SERVICE_TYPES, TABLES
 from ledgerloom.sources.bank import Source, open_bank
 from ledgerloom.sources.text_files import read_csv_lines
 
 CASH = TABLES["cash_transactions"]
-LEDGER = "cash_ledger"
-QUARANTINE = f"{LEDGER}_quarantine"
+QUARANTINE = f"{CASH_LEDGER}_quarantine"
 
 
 def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
@@ -41,11 +40,11 @@ def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str])
     )
     sound = F.isnull("reason")
     new = judged.distinct()
-    if bank.stores(LEDGER):
+    if bank.stores(CASH_LEDGER):
         unsound = new.where(~sound).join(bank[QUARANTINE], "line", "left_anti")
-        new = bank.unseen(new.where(sound), LEDGER, CASH.key, "recorded_day").unionByName(unsound)
+        new = bank.unseen(new.where(sound), CASH_LEDGER, CASH.key, "recorded_day").unionByName(unsound)
     with bank.change() as change:
         # Rebalancing gives each day few files, and still splits a day that is too large for one task.
         by_day = new.hint("rebalance", "recorded_day")
-        change.sift(LEDGER, by_day, sound, [*CASH.columns, "recorded_day"], by=["recorded_day"])
-    return bank[LEDGER].drop("recorded_day")
+        change.sift(CASH_LEDGER, by_day, sound, [*CASH.columns, "recorded_day"], by=["recorded_day"])
+    return bank[CASH_LEDGER].drop("recorded_day")

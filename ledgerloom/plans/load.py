@@ -10,12 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import relevant_to
 from ledgerloom.operators.maintenance import apply_defaults, assign_ids, highest_id, vet_rows
 from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, TABLES, Table
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.scratch import materialize
 
+SUMMARY = "load_summary"
+
 _SOUND = "size(broken_rules) = 0"
 
 
@@ -44,50 +47,63 @@ def _load_table(raw: Bank, target: Bank, table: Table, parents: list[Future]) ->
         change.note(**{_note(table): counts})
 
 
+def _load_tables(raw: Bank, target: Bank) -> None:
+    """Each table starts as soon as its parent is done."""
+    loads: dict[str, Future] = {}
+    with ThreadPoolExecutor(len(BANK_TABLES)) as pool:
+        for table in BANK_TABLES:
+            parents = [loads[field.parent] for field in table.foreign_keys]
+            load = inheritable_thread_target(raw.spark)(_load_table)
+            loads[table.name] = pool.submit(load, raw, target, table, parents)
+    for load in loads.values():
+        load.result()
+
+
 def load_bank(spark: SparkSession, source: Source) -> DataFrame:
     """Load the extracts into an empty warehouse as fourteen flat tables, and create the audit tables.
 
     A row that breaks a rule, or whose parent was not loaded, goes to ``<table>_quarantine`` with the
-    rules it breaks. A table starts as soon as its parent is done. Readers see all tables or none, and
-    a rerun carries on with those that are missing. Returns the row counts of each table.
+    rules it breaks. Readers see all tables or none, and a rerun carries on with those that are
+    missing. Returns the row counts of each table.
     """
     bank = open_bank(spark, source)
-    if _note(BANK_TABLES[0]) not in bank.warehouse.notes:
+    if not bank.stores(SUMMARY):
         if bank.warehouse.tables:
             raise ValueError("The first load needs an empty warehouse.")
-        raw = Bank(spark, bank.extracts)
-        with bank.draft("load") as draft, ThreadPoolExecutor(len(BANK_TABLES)) as pool:
-            loads: dict[str, Future] = {}
-            for table in BANK_TABLES:
-                parents = [loads[field.parent] for field in table.foreign_keys]
-                loads[table.name] = pool.submit(inheritable_thread_target(spark)(_load_table), raw, draft, table, parents)
-            with draft.change() as change:
-                for audit in AUDIT_TABLES:
-                    change.replace(audit.name, raw[audit.name])
-            for load in loads.values():
-                load.result()
-    counts = [{"table_name": table.name, **bank.warehouse.notes[_note(table)]} for table in BANK_TABLES]
-    return spark.createDataFrame(pa.Table.from_pylist(counts))
+        with bank.draft("load") as draft, draft.change() as change:
+            _load_tables(bank, draft)
+            counts = [{"table_name": table.name, **draft.warehouse.notes[_note(table)]} for table in BANK_TABLES]
+            change.replace(SUMMARY, spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1))
+            for audit in AUDIT_TABLES:
+                change.replace(audit.name, bank[audit.name])
+    return bank[SUMMARY]
 
 
 def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS_TIME) -> DataFrame:
-    """Insert ``rows``, which may omit columns, into one of the bank's tables that is not a feed.
+    """Insert ``rows``, which may omit columns, into one of the bank's tables.
 
-    Omitted columns take their defaults and missing ids are generated. Only the rules of the schema
-    apply, not the guards of the request jobs. Returns the rows with their ``broken_rules``; those
-    that have any are appended to ``<name>_quarantine`` instead.
+    Omitted columns take their defaults. Missing ids are generated, except in a feed, whose rows are
+    skipped if they are already there. Only the rules of the schema apply, not the guards of the request
+    jobs. Returns the rows with their ``broken_rules``; those that have any go to ``<name>_quarantine``.
     """
     table = TABLES[name]
-    if table not in BANK_TABLES or table.feed:
-        raise ValueError(f"{name} is filled by a feed or by a job.")
     key = table.fields[0]
-    rows = apply_defaults(rows, table, now)
-    if key.type == "bigint":
+    rows, unique = apply_defaults(rows, table, now), [key, *(field for field in table.fields if field.unique)]
+    if table.feed:
+        rows, unique = rows.join(relevant_to(rows, bank[name], key.name), table.key, "left_anti"), []
+    elif key.type == "bigint":
         last_id = highest_id(bank[name].select(key.name), rows.select(key.name))
         rows = assign_ids(rows, key.name, F.isnull(key.name), table.columns, last_id)
-    unique = [key, *(field for field in table.fields if field.unique)]
-    vetted = materialize(vet_rows(bank, table, rows.distinct(), unique, existing=bank[name]))
+    vetted = materialize(vet_rows(bank, table, rows.select(*table.columns).distinct(), unique, existing=bank[name]))
     with bank.change() as change:
         change.append(name, vetted.where(_SOUND).drop("broken_rules"))
         change.append(f"{name}_quarantine", vetted.where(f"NOT {_SOUND}"))
     return vetted
+
+
+def compact_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Write a stored table anew as one folder, and return it. A stream adds a folder with every micro-batch."""
+    bank = open_bank(spark, source)
+    with bank.change() as change:
+        change.replace(name, bank.warehouse.read(name))
+    return bank[name]

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 # Jobs are given their date and time and do not read the clock, so a rerun gives the same result.
+# The defaults are the day after the sample feeds end. The command line passes today.
 BUSINESS_DATE = date(2025, 4, 15)
 BUSINESS_TIME = datetime(2025, 4, 15)
 

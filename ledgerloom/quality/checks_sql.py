@@ -156,3 +156,17 @@ ORPHANS_SQL = _all(
     WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key_of(parent)} FROM {parent})"""
     for table, (column, parent) in PARENTS.items()
 )
+
+_VIOLATIONS = _all(
+    f"SELECT table_name, rule, column_name FROM ({sql})"
+    for sql in (
+        MISSING_VALUES_SQL,
+        VALUES_OUT_OF_RANGE_SQL,
+        UNKNOWN_CODES_SQL,
+        OVERSIZED_VALUES_SQL,
+        REPEATED_VALUES_SQL,
+        ORPHANS_SQL,
+    )
+)
+
+DATA_QUALITY_SUMMARY_SQL = f"SELECT *, count(*) AS violations FROM ({_VIOLATIONS}) GROUP BY ALL"

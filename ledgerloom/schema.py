@@ -373,4 +373,8 @@ AUDIT_TABLES = (
 )
 
 TABLES = {table.name: table for table in (*BANK_TABLES, *REQUEST_TABLES, *AUDIT_TABLES)}
+
+# Cash events that came in text files. They are part of ``cash_transactions`` for every job and report.
+CASH_LEDGER = "cash_ledger"
+
 EXTRACTS = tuple(table.name for table in (*BANK_TABLES, *REQUEST_TABLES) if not table.nested_in)

@@ -10,7 +10,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schema import EXTRACTS, TABLES
+from ledgerloom.schema import CASH_LEDGER, EXTRACTS, TABLES
 from ledgerloom.session import configure
 from ledgerloom.sources import scratch
 from ledgerloom.sources.change import Change
@@ -47,6 +47,12 @@ class Bank:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its own columns only. Rows of a raw feed come as delivered, copies included."""
+        rows = self._read(name)
+        if name == "cash_transactions" and self.stores(CASH_LEDGER):
+            return rows.union(self[CASH_LEDGER].select(*rows.columns))
+        return rows
+
+    def _read(self, name: str) -> DataFrame:
         if self.stores(name):
             return self.warehouse.read(name)
         table = TABLES[name]

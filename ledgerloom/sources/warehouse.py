@@ -33,6 +33,11 @@ class Part(NamedTuple):
     key: Sequence[str] = ()
     adds_rows: bool = True
 
+    @property
+    def layout(self) -> object:
+        """Neighbouring parts that are equal in this can be read in one scan."""
+        return self.path if self.key else (self.path.split("/")[0], self.path.count("/"))
+
 
 class Stored(NamedTuple):
     """What a manifest knows about a table."""
@@ -96,7 +101,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         ddl, parts = self.tables[name]
         table = None
-        for _, run in groupby(parts, lambda part: part.path if part.key else None):
+        for _, run in groupby(parts, lambda part: part.layout):
             run = list(run)
             rows = self.scan(ddl, [part.path for part in run])
             table = rows if table is None else overlay(table, rows, run[0].key, run[0].adds_rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -11,7 +12,11 @@ from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import scratch_scope
-from ledgerloom.sources.warehouse import ddl_of, no_rows
+from ledgerloom.sources.warehouse import ConflictError, ddl_of, no_rows
+
+log = logging.getLogger(__name__)
+
+Apply = Callable[[Change, DataFrame], None]
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,10 +47,24 @@ def read_feed(bank: Bank, name: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{bank.extracts}/{{{name}.parquet}}")
 
 
-def follow(
-    bank: Bank, name: str, stream: DataFrame, apply: Callable[[Change, DataFrame], None], pace: Pace, mode: str = "append"
-) -> None:
-    """Hand each micro-batch to ``apply`` until the stream ends.
+def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, number: int) -> None:
+    while True:
+        bank.warehouse.refresh()
+        if number <= bank.warehouse.notes.get(position, -1):
+            # State stores move on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        try:
+            with scratch_scope(bank.spark), bank.change() as change:
+                apply(change, batch)
+                change.note(**{position: number})
+            return
+        except ConflictError:
+            log.info("%s: another job committed first, so batch %d is judged again", position, number)
+
+
+def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace, mode: str = "append") -> None:
+    """Hand each micro-batch to ``apply``, with the tables as they then stand, until the stream ends.
 
     The batch number is committed with the tables. If the job stops after that commit but before
     Spark's own, Spark delivers the batch again, and it is skipped.
@@ -55,15 +74,8 @@ def follow(
     nothing = no_rows(spark, ddl_of(stream.schema))
 
     def commit(batch: DataFrame, number: int) -> None:
-        bank.warehouse.refresh()
-        if number <= bank.warehouse.notes.get(position, -1):
-            # State stores move on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(spark), bank.change() as change:
-            # The union moves the rows out of the stream's own session, which has adaptive execution off.
-            apply(change, nothing.union(batch))
-            change.note(**{position: number})
+        # The union moves the rows out of the stream's own session, which may have adaptive execution off.
+        _commit_once(bank, position, apply, nothing.union(batch), number)
 
     # State that is kept for good has to live on disk, not on the heap.
     spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
@@ -75,5 +87,6 @@ def follow(
     finally:
         query.stop()
     if position not in bank.warehouse.notes:
+        # No file has arrived yet. An empty batch creates the outputs.
         with bank.change() as change:
             apply(change, nothing)

@@ -89,13 +89,14 @@ def test_payments_move_both_balances_and_block_a_card_once(paying_bank):
 
 
 def test_a_run_that_does_not_reconcile_is_not_published(spark, paying_bank, monkeypatch):
-    upsert = Change.upsert
+    update = Change.update
 
-    def lose_the_debits(self, name, rows, *key):
-        upsert(self, name, rows.limit(0) if name == "accounts" else rows, *key)
+    def lose_the_debits(self, name, after, changed):
+        if name != "accounts":
+            update(self, name, after, changed)
 
     with monkeypatch.context() as faulty, pytest.raises(payments.ReconciliationError, match="1 balances differ"):
-        faulty.setattr(Change, "upsert", lose_the_debits)
+        faulty.setattr(Change, "update", lose_the_debits)
         payments.payment_reconciliation(spark, paying_bank)
     assert not paying_bank.warehouse.tables
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from ledgerloom import Bank
 from ledgerloom.jobs import loans_sql
 from ledgerloom.plans import catalog, close, ingest, load, load_sql, publish, refresh, runs_sql
+from ledgerloom.plans.replay import replay_request_log
 from ledgerloom.quality import checks
 from ledgerloom.reports import metrics_sql, portfolio, standard, standard_sql, views_sql
 from ledgerloom.schema import ACCOUNT_TYPES, AUDIT_TABLES, TABLES
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import account, at, branch, card, customer, deliver, deposit, event, payment, ticket, values
+from tests.rows import account, at, branch, card, customer, deliver, deposit, event, login, new_customer, payment, request, ticket, values
+
+LOGIN_COLUMNS = ["login_id", "customer_id", "login_status", "ip_address"]
 
 
 class Stop(Exception):
@@ -66,6 +69,34 @@ def test_reports_on_nested_tables_are_the_same_after_a_load(spark, bank_of):
         assert_same_rows(report(spark, bank), report(spark, bank.extracts))
 
 
+def test_a_day_in_one_warehouse_from_load_to_close(spark, bank_of, tmp_path):
+    bank = bank_of(
+        branches=[branch("B1", 10000)],
+        customers=[customer(1), customer(2), customer(3, credit_score=1)],
+        accounts=[account(1, 1, 100), account(2, 3, 999)],
+        credit_cards=[card(1, 1, 50), card(2, 2)],
+        cash_transactions=[event(1, "Deposit", 5)],
+        online_banking_logins=[login(1, 1, 0)],
+        payment_requests=[payment(1, 1, 1, 1, 30)],
+        change_requests=[
+            request(1, "add_customer", new_customer("new@bank.test", "1")),
+            request(2, "delete_customer", customer_id=2),
+            request(3, "open_account", {"account_type": "Business", "account_balance": "7"}, customer_id=1),
+        ],
+    )
+    (tmp_path / "cash.csv").write_text("2,ATM,B1,Deposit,,20,2025-03-01T00:02:00Z")
+    logins = spark.createDataFrame([(n, 1, "failed", "") for n in (1, 2)], LOGIN_COLUMNS)
+
+    load.load_bank(spark, bank)
+    assert values(load.append_rows(bank, "online_banking_logins", logins), "login_id") == [2]
+    ingest.ingest_cash_files(spark, bank, [str(tmp_path / "cash.csv")])
+    replay_request_log(spark, bank)
+    assert tuple(close.end_of_day_close(spark, bank).first()) == ("B1", 1, 30, 1, 0, 77, 10025)
+    assert values(load.compact_table(spark, bank, "customers"), "cust_email") == ["c1@bank.test", "new@bank.test"]
+    assert len(bank.warehouse.tables["customers"].parts) == 1
+    assert checks.data_quality_summary(spark, bank).isEmpty()
+
+
 def test_appended_rows_get_defaults_and_ids_and_keep_the_rules(spark, bank_of):
     bank = bank_of(accounts=[account(1, 1)], service_tickets=[ticket(5)])
     given = [(None, 1, "b"), (None, 1, "a"), (9, 1, "chosen"), (5, 1, "taken"), (3, 2, None)]

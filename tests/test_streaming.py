@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Bank
-from ledgerloom.jobs.payments import post_card_payments
+from ledgerloom.jobs import payments
+from ledgerloom.jobs.accounts import update_accounts
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import monitors, monitors_sql, postings, postings_sql
 from ledgerloom.streaming.feeds import Pace
 from tests.comparison import assert_same_rows, run_sql
 from tests.crowded_bank import crowded_tables
-from tests.rows import account, at, branch, card, customer, deliver, event, login, payment, values, wall_clock, write_extracts
+from tests.rows import account, at, branch, card, customer, deliver, event, login, payment, request, values, wall_clock, write_extracts
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 CHANGES, PAYMENTS, LOGINS, CASH = "change_requests", "payment_requests", "online_banking_logins", "cash_transactions"
@@ -117,7 +118,34 @@ def test_a_stream_takes_over_from_a_batch_run(spark, bank_of):
         credit_cards=[card(1, 1, 500)],
         payment_requests=[payment(1, 1, 1, 1, 40)],
     )
-    post_card_payments(spark, bank)
+    payments.post_card_payments(spark, bank)
     deliver(bank.extracts, PAYMENTS, [payment(2, 1, 1, 1, 40)])
     assert values(postings.stream_card_payments(spark, bank), "outcome", "account_balance") == [("posted", 60), ("posted", 20)]
     assert values(bank["card_payment_audit"], "request_id") == [1, 2]
+
+
+def test_a_batch_is_judged_again_if_another_job_commits_first(spark, bank_of, monkeypatch):
+    bank = bank_of(
+        customers=[customer(1)],
+        accounts=[account(1, 1, 100)],
+        credit_cards=[card(1, 1, 500)],
+        payment_requests=[payment(1, 1, 1, 1, 40)],
+        change_requests=[request(1, "update_account", {"account_balance": "10"}, account_id=1)],
+    )
+    post = payments.post_payments
+
+    def post_and_be_overtaken(*arguments):
+        post(*arguments)
+        monkeypatch.undo()
+        update_accounts(spark, Bank(spark, bank.extracts, bank.warehouse.folder.path))
+
+    monkeypatch.setattr(payments, "post_payments", post_and_be_overtaken)
+    assert values(postings.stream_card_payments(spark, bank), "outcome") == ["insufficient_funds"]
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / f"{LOGINS}.parquet").mkdir()
+    bank = Bank(spark, tmp_path, tmp_path / "warehouse")
+    assert monitors.stream_failed_login_bursts(spark, bank, least_failures=1).isEmpty()
+    deliver(tmp_path, LOGINS, [login(1, 1, 0)])
+    assert values(monitors.stream_failed_login_bursts(spark, bank, least_failures=1), "failures") == [1]
