@@ -76,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--extracts", metavar="DIR", help="folder of the raw <table>.parquet extracts")
         command.add_argument("--warehouse", metavar="DIR", help="folder of the committed tables; without it, a trial")
         command.add_argument("--output", metavar="DIR", help="new folder for the result; without it, a preview")

@@ -50,7 +50,8 @@ def value(name: str, default: str | None = None) -> str:
 
 
 def money(text: str, digits: int) -> str:
-    return f"(CASE WHEN regexp_full_match({text}, '-?\\d+(\\.\\d\\d?)?') THEN TRY_CAST({text} AS DECIMAL({digits},2)) END)"
+    written = f"regexp_full_match({text}, '-?\\d+(\\.\\d\\d?)?')"
+    return f"(CASE WHEN {written} THEN TRY_CAST({text} AS DECIMAL({digits},2)) END)"
 
 
 def whole(text: str) -> str:

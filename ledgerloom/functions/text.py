@@ -40,7 +40,8 @@ def respelled(text: Column | str, codes: Iterable[str]) -> Column:
 
 def category(text: Column | str) -> Column:
     """A label typed by hand, in its plain form, or null if it is blank."""
-    return F.nullif(plain(text), F.lit(""))
+    # Not nullif, which keeps Spark from pruning the nested columns that are selected beside it.
+    return F.when(plain(text) != "", plain(text))
 
 
 def full_name(first: str = "cust_first_name", last: str = "cust_last_name") -> Column:

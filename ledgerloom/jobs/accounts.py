@@ -70,7 +70,8 @@ def update_accounts(spark: SparkSession, source: Source) -> DataFrame:
         _store(change, merged(bank["accounts"], last_values(judged)), "changed")
     accepted = logged(bank, UPDATE_ACCOUNT).where("outcome = 'updated'")
     counts = accepted.groupBy("account_id").agg(F.count("*").alias("updates_applied"))
-    return bank["accounts"].join(counts, "account_id", "left").select(*ACCOUNTS.columns, *zero_filled("updates_applied"))
+    counted = bank["accounts"].join(counts, "account_id", "left")
+    return counted.select(*ACCOUNTS.columns, *zero_filled("updates_applied"))
 
 
 def freeze(bank: Bank, change: Change, risk_limit: Decimal) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the account jobs return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import code, given, is_code, money, requests, value
+from ledgerloom.functions.fragments_sql import code, given, is_code, money, requests, value
 from ledgerloom.schema import ACCOUNT_STATUSES
 
 UPDATED_ACCOUNTS_SQL = f"""

@@ -1,6 +1,6 @@
 """What the card jobs return, as DuckDB SQL that goes request by request. The tests compare them with it."""
 
-from ledgerloom.functions.text_sql import code, day, first_come, folded, given, money, requests, value, whole
+from ledgerloom.functions.fragments_sql import code, day, first_come, folded, given, money, requests, value, whole
 from ledgerloom.schema import CARD_STATUSES, CARD_TYPES
 
 _BALANCE, _LIMIT, _STATUS = "outstanding_balance", "credit_limit", "status"
@@ -56,7 +56,8 @@ UPDATING = f"""
         UNION ALL
         SELECT card_id, customer_id, n, request_id, requested_at, owed, allowed,
                CASE WHEN blocks THEN 'Blocked' WHEN sets_state THEN new_state ELSE state END, state,
-               CASE WHEN blocks THEN format('Outstanding Balance ({{}}) exceeded Credit Limit ({{}})', owed::TEXT, allowed::TEXT) END
+               CASE WHEN blocks THEN format('Outstanding Balance ({{}}) exceeded Credit Limit ({{}})',
+                                            owed::TEXT, allowed::TEXT) END
         FROM (
             SELECT q.*, customer_id, state, CASE WHEN sets_balance THEN new_balance ELSE balance END AS owed,
                    coalesce(new_limit, ceiling) AS allowed, owed > allowed AND state <> 'Blocked' AS blocks
@@ -78,6 +79,7 @@ versions AS (
     QUALIFY n = 0 OR balance IS DISTINCT FROM lag(balance) OVER card
          OR ceiling IS DISTINCT FROM lag(ceiling) OVER card OR state IS DISTINCT FROM lag(state) OVER card)
 SELECT card_id, row_number() OVER card - 1 AS version, requested_at AS valid_from,
-       lead(requested_at) OVER card AS valid_to, balance AS outstanding_balance, ceiling AS credit_limit, state AS status
+       lead(requested_at) OVER card AS valid_to,
+       balance AS outstanding_balance, ceiling AS credit_limit, state AS status
 FROM versions WINDOW card AS (PARTITION BY card_id ORDER BY n)
 """

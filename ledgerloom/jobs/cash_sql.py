@@ -1,6 +1,6 @@
 """What the cash jobs return, as DuckDB SQL that goes event by event. The tests compare them with it."""
 
-from ledgerloom.functions.text_sql import CASH, is_code
+from ledgerloom.functions.fragments_sql import CASH, is_code
 
 
 def posting(which: str) -> str:

@@ -1,6 +1,6 @@
 """What onboarding returns, as DuckDB SQL that goes request by request. The tests compare it with this."""
 
-from ledgerloom.functions.text_sql import day, first_come, folded, is_code, requests, value, whole
+from ledgerloom.functions.fragments_sql import day, first_come, folded, is_code, requests, value, whole
 from ledgerloom.schema import CUSTOMER_STATUSES
 
 ONBOARDED_CUSTOMERS_SQL = f"""
@@ -25,7 +25,8 @@ candidates AS MATERIALIZED (
     WHERE refusal IS NULL AND ({folded("email")} IN (SELECT {folded("cust_email")} FROM customers)) IS NOT TRUE
       AND ({folded("phone")} IN (SELECT {folded("cust_phone")} FROM customers)) IS NOT TRUE),
 {first_come("winners", "candidates")},
-added AS (SELECT *, row_number() OVER (ORDER BY turn) + greatest(0, (SELECT max(cust_id) FROM customers)) AS id FROM winners)
+added AS (
+    SELECT *, row_number() OVER (ORDER BY turn) + greatest(0, (SELECT max(cust_id) FROM customers)) AS id FROM winners)
 SELECT request_id, coalesce(s.refusal, CASE WHEN id IS NULL THEN 'duplicate' ELSE 'added' END) AS outcome,
        id AS cust_id, a.customer_fn, a.customer_ln, a.email, a.phone
 FROM screened s LEFT JOIN added a USING (request_id)

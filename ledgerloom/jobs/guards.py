@@ -51,7 +51,8 @@ def judge_openings(bank: Bank, screened: DataFrame, last_id: int, departures: Da
     if departures is not None:
         stayed = F.expr("has_owner AND (until IS NULL OR turn < until)")
         owned = lookup(owned, departures, "customer_id").withColumn("has_owner", stayed)
-    judged = owned.withColumn("outcome", F.expr("if(outcome = 'opened' AND NOT has_owner, 'unknown_customer', outcome)"))
+    outcome = F.expr("if(outcome = 'opened' AND NOT has_owner, 'unknown_customer', outcome)")
+    judged = owned.withColumn("outcome", outcome)
     return assign_ids(judged, "account_id", F.col("outcome") == "opened", REQUEST_ORDER, last_id)
 
 

@@ -1,6 +1,6 @@
 """What openings and deletions return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import TODAY, is_code, money, requests, value
+from ledgerloom.functions.fragments_sql import TODAY, is_code, money, requests, value
 from ledgerloom.policy import REFUSALS
 from ledgerloom.schema import ACCOUNT_STATUSES, ACCOUNT_TYPES
 
@@ -42,9 +42,11 @@ DELETED_CUSTOMERS_SQL = f"""
 WITH {DELETIONS},
 judged AS (
     SELECT request_id, customer_id,
-           CASE WHEN outcome = 'deleted' AND row_number() OVER (PARTITION BY customer_id ORDER BY requested_at, request_id) > 1
+           CASE WHEN outcome = 'deleted'
+                AND row_number() OVER (PARTITION BY customer_id ORDER BY requested_at, request_id) > 1
                 THEN 'unknown_customer' ELSE outcome END AS outcome
     FROM deletions)
-SELECT *, (SELECT count(*) FROM credit_cards c WHERE c.customer_id = judged.customer_id AND outcome = 'deleted') AS cards_deleted
+SELECT *, (SELECT count(*) FROM credit_cards c WHERE c.customer_id = judged.customer_id AND outcome = 'deleted')
+       AS cards_deleted
 FROM judged
 """

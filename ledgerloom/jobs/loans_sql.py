@@ -1,6 +1,6 @@
 """What the loan jobs return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import NAME, cents, code, half_away, requests
+from ledgerloom.functions.fragments_sql import NAME, cents, code, half_away, requests
 from ledgerloom.schema import LOAN_TYPES
 
 # A CTE named ``scored``. The score is worked out in integers, as ten-thousandths.

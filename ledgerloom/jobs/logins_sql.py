@@ -1,6 +1,6 @@
 """What the login audit holds, as plain DuckDB SQL that the tests compare it with."""
 
-from ledgerloom.functions.text_sql import LOGINS, is_code
+from ledgerloom.functions.fragments_sql import LOGINS, is_code
 
 FAILED_LOGIN_AUDIT_SQL = f"""
 SELECT row_number() OVER (ORDER BY login_id) AS audit_id, 'Online_Banking_Logins' AS table_name,

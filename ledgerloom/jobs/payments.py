@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import moment
-from ledgerloom.functions.money import from_cents, or_zero, to_cents, total, zero_filled
+from ledgerloom.functions.money import from_cents, or_zero, to_cents, total
 from ledgerloom.functions.text import respelled
 from ledgerloom.jobs.cards import audit_blocks
 from ledgerloom.jobs.requests import PAY_CARD, REQUEST_ORDER, first_that_holds, logged, outcome_log, pending, reject
 from ledgerloom.operators.card_states import is_live
-from ledgerloom.operators.joins import lookup, relevant_to
+from ledgerloom.operators.joins import lookup, relevant_to, stacked
 from ledgerloom.operators.maintenance import keys_of
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
@@ -25,6 +25,7 @@ from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 
 _REQUEST = ("request_id", "requested_at", "customer_id", "account_id", "card_id", "amount")
+_ENTITY = ("side", "entity_id", "customer_id")
 
 
 class ReconciliationError(RuntimeError):
@@ -59,7 +60,7 @@ def payment_outcomes(walked: DataFrame, ineligible: DataFrame) -> DataFrame:
         insufficient_funds="account_before < cents",
         overpayment="card_before < cents",
     )
-    return walked.unionByName(ineligible, allowMissingColumns=True).select(
+    return stacked([walked, ineligible]).select(
         *_REQUEST, outcome.alias("outcome"), after("account", "decimal(12,2)"), after("card", "decimal(10,2)")
     )
 
@@ -117,25 +118,25 @@ def post_card_payments(spark: SparkSession, source: Source, now: datetime = BUSI
     with bank.change() as change:
         post_payments(bank, change, bank["payment_requests"], now)
     blocks = bank["blocked_card_audit"].where(F.col("request_type") == PAY_CARD).select("request_id", "new_status")
-    return logged(bank, PAY_CARD).join(blocks, "request_id", "left").selectExpr(
-        "request_id", "outcome", "account_balance", "card_balance", "new_status IS NOT NULL AS card_blocked"
-    )
+    outcomes = logged(bank, PAY_CARD).join(blocks, "request_id", "left")
+    blocked = F.isnotnull("new_status").alias("card_blocked")
+    return outcomes.select("request_id", "outcome", "account_balance", "card_balance", blocked)
 
 
-def _books(bank: Bank, sign: int) -> DataFrame:
-    """Balances and audited payments as they stand, with the sign that they have in after minus before."""
-    balance = "closing_balance" if sign > 0 else "opening_balance"
-    accounts = bank["accounts"].selectExpr(
-        "'account' AS side", "account_id AS entity_id", "customer_id", f"account_balance AS {balance}"
-    )
+def _balances(bank: Bank, name: str) -> DataFrame:
+    accounts = bank["accounts"].selectExpr("'account'", "account_id", "customer_id", "account_balance")
     cards = bank["credit_cards"].selectExpr("'card'", "card_id", "customer_id", "outstanding_balance")
-    audited = bank["card_payment_audit"].selectExpr(
+    return accounts.union(cards).toDF(*_ENTITY, name)
+
+
+def _audited(bank: Bank, sign: int) -> DataFrame:
+    """Each audited payment, once for its account and once for its card, to be added or subtracted."""
+    return bank["card_payment_audit"].selectExpr(
         "stack(2, 'account', account_id, 'card', card_id) AS (side, entity_id)",
         "customer_id",
         f"{sign} AS payments",
         f"{sign} * payment_amount AS amount_paid",
     )
-    return accounts.union(cards).unionByName(audited, allowMissingColumns=True)
 
 
 def reconcile(before: Bank, after: Bank) -> DataFrame:
@@ -143,25 +144,18 @@ def reconcile(before: Bank, after: Bank) -> DataFrame:
 
     Raises ``ReconciliationError`` if any balance, touched or not, differs from what the audit explains.
     """
-    difference = "closing_balance <> opening_balance - amount_paid"
+    balances = [_balances(before, "opening_balance"), _balances(after, "closing_balance")]
+    figures = {"opening_balance": F.max, "payments": F.sum, "amount_paid": total, "closing_balance": F.max}
+    differs = "closing_balance <> opening_balance - amount_paid"
     lines = materialize(
-        _books(before, -1)
-        .unionByName(_books(after, 1), allowMissingColumns=True)
-        .groupBy("side", "entity_id", "customer_id")
-        .agg(
-            F.max("opening_balance").alias("opening_balance"),
-            F.sum("payments").alias("payments"),
-            total("amount_paid").alias("amount_paid"),
-            F.max("closing_balance").alias("closing_balance"),
-        )
-        .select(
-            "side", "entity_id", "customer_id", *zero_filled("opening_balance", "payments", "amount_paid", "closing_balance")
-        )
-        .where(f"payments <> 0 OR {difference}")
+        stacked([*balances, _audited(after, 1), _audited(before, -1)])
+        .groupBy(*_ENTITY)
+        .agg(*(or_zero(aggregate(name)).alias(name) for name, aggregate in figures.items()))
+        .where(f"payments <> 0 OR {differs}")
     )
-    example = lines.where(difference).first()
-    if example:
-        raise ReconciliationError(f"{lines.where(difference).count()} balances differ from the audit, such as {example}")
+    wrong = lines.where(differs)
+    if example := wrong.first():
+        raise ReconciliationError(f"{wrong.count()} balances differ from the audit, such as {example}")
     return lines
 
 

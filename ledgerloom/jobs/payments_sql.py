@@ -1,6 +1,6 @@
 """What the payment jobs return, as DuckDB SQL that goes request by request. The tests compare them with it."""
 
-from ledgerloom.functions.text_sql import is_code
+from ledgerloom.functions.fragments_sql import is_code
 
 # Recursive CTEs that end in ``payments_judged``. Each customer carries the list of their posted payments.
 PAYING = f"""
@@ -8,7 +8,8 @@ PAYING = f"""
         SELECT r.*, coalesce(account_balance, 0) AS funds, coalesce(outstanding_balance, 0) AS debt, credit_limit,
                NOT {is_code("c.status", "Blocked")} AS blockable,
                CASE WHEN amount IS NULL OR amount < 0 OR amount >= 10000 THEN 'amount_out_of_range'
-                    WHEN (cust_id = a.customer_id AND cust_id = c.customer_id) IS NOT TRUE THEN 'not_owner' END AS refusal
+                    WHEN (cust_id = a.customer_id AND cust_id = c.customer_id) IS NOT TRUE
+                    THEN 'not_owner' END AS refusal
         FROM (SELECT DISTINCT * FROM payment_requests) r
         LEFT JOIN customers ON cust_id = r.customer_id
         LEFT JOIN accounts a ON a.account_id = r.account_id
@@ -40,14 +41,16 @@ PAYING = f"""
 CARD_PAYMENTS_SQL = f"""
 WITH RECURSIVE {PAYING}
 SELECT request_id, outcome, account_balance, card_balance,
-       (n = min(n) FILTER (blockable AND card_balance > credit_limit) OVER (PARTITION BY card_id)) IS TRUE AS card_blocked
+       (n = min(n) FILTER (blockable AND card_balance > credit_limit) OVER (PARTITION BY card_id)) IS TRUE
+       AS card_blocked
 FROM payments_judged
 """
 
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH RECURSIVE {PAYING},
 sides AS (
-    SELECT 'account' AS side, account_id AS entity_id, customer_id, funds AS opening, amount, outcome FROM payments_judged
+    SELECT 'account' AS side, account_id AS entity_id, customer_id, funds AS opening, amount, outcome
+    FROM payments_judged
     UNION ALL SELECT 'card', card_id, customer_id, debt, amount, outcome FROM payments_judged)
 SELECT side, entity_id, customer_id, opening::DECIMAL(12,2) AS opening_balance, count(*) AS payments,
        sum(amount) AS amount_paid, CAST(opening - sum(amount) AS DECIMAL(12,2)) AS closing_balance

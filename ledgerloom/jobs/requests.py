@@ -56,7 +56,8 @@ def requests_of(feed: DataFrame, request_type: str) -> DataFrame:
 
 def pending(bank: Bank, feed: DataFrame, request_type: str) -> DataFrame:
     """Each request of one type that has not been judged yet, once."""
-    return bank.unseen(_delivered(feed, request_type), outcome_log(request_type), ["request_id"], "request_id").distinct()
+    delivered = _delivered(feed, request_type)
+    return bank.unseen(delivered, outcome_log(request_type), ["request_id"], clustered_by="request_id").distinct()
 
 
 def in_turn(requests: DataFrame) -> DataFrame:

@@ -28,12 +28,13 @@ HALF_LIFE_DAYS = 120
 
 def _daily_demand(bank: Bank, start: date, days: int) -> DataFrame:
     """Withdrawals for every branch and day, quiet days too, from the branch's first up to the end of the forecast."""
-    feed = bank["cash_transactions"].where(is_code("service_type", "Withdrawal") & F.col("amount").between(0, MAX_POSTING))
+    feed = bank["cash_transactions"].where(is_code("service_type", "Withdrawal"))
+    feed = feed.where(F.col("amount").between(0, MAX_POSTING))
     events = cash_events(feed, "branch_id", "amount", F.to_date("service_date").alias("service_day"))
     demand = materialize(events.groupBy("branch_id", "service_day").agg(total("amount").alias("actual_amount")))
     firsts = demand.groupBy("branch_id").agg(F.min("service_day").alias("first_day"))
-    calendar = F.sequence(F.least("first_day", F.lit(start)), F.lit(start + timedelta(days - 1)))
-    grid = bank["branches"].join(firsts, "branch_id", "left").select("branch_id", F.explode(calendar).alias("service_day"))
+    calendar = F.explode(F.sequence(F.least("first_day", F.lit(start)), F.lit(start + timedelta(days - 1))))
+    grid = bank["branches"].join(firsts, "branch_id", "left").select("branch_id", calendar.alias("service_day"))
     return grid.join(demand, grid.columns, "left").select(*grid.columns, *zero_filled("actual_amount"))
 
 
@@ -43,7 +44,8 @@ def _scaled(days: DataFrame, by: list[str], prior_days: float = 0) -> DataFrame:
     The windows hold one row per branch and day.
     """
     group = Window.partitionBy(*by)
-    ratio = F.try_divide(F.sum(F.expr("weight * actual_amount")).over(group), F.sum(F.expr("weight * fitted")).over(group))
+    seen, expected = (F.sum(F.col("weight") * F.col(name)).over(group) for name in ("actual_amount", "fitted"))
+    ratio = F.try_divide(seen, expected)
     evidence = F.size(F.collect_set(F.expr("if(weight > 0, service_day, NULL)")).over(group))
     factor = 1 + F.coalesce((ratio - 1) * F.try_divide(evidence, evidence + prior_days), F.lit(0))
     return days.withColumn("fitted", F.col("fitted") * factor)

@@ -60,8 +60,8 @@ def bounded_regression(name: str, features: Callable[[], list], bounds: tuple[in
 
     def fit(training: DataFrame) -> PipelineModel:
         regression = LinearRegression(solver="normal", regParam=0.01, predictionCol="unbounded")
-        bound = SQLTransformer(statement=f"SELECT *, least(greatest(unbounded, {low}), {high}) AS prediction FROM __THIS__")
-        return Pipeline(stages=[*features(), regression, bound]).fit(training)
+        bounding = f"SELECT *, least(greatest(unbounded, {low}), {high}) AS prediction FROM __THIS__"
+        return Pipeline(stages=[*features(), regression, SQLTransformer(statement=bounding)]).fit(training)
 
     return Learner(name, fit, _regression_errors)
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.numbering import ascending, segmented
 from ledgerloom.session import max_group_rows
 from ledgerloom.sources.scratch import materialize

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from ledgerloom.jobs.guards import screen_openings
 from ledgerloom.jobs.loans import with_applications
 from ledgerloom.jobs.payments import judge_payments
 from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, requests_of
+from ledgerloom.operators.joins import stacked
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.reports.holdings import failed_logins
 from ledgerloom.sources.bank import Source, open_bank
@@ -36,9 +35,11 @@ def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
         ),
     }
     kinds = (
-        rows.selectExpr("customer_id AS cust_id", f"'{kind}' AS kind", "request_id AS source_id", "requested_at AS occurred_at")
+        rows.selectExpr(
+            "customer_id AS cust_id", f"'{kind}' AS kind", "request_id AS source_id", "requested_at AS occurred_at"
+        )
         for kind, rows in audited.items()
     )
-    events = materialize(reduce(DataFrame.union, kinds).join(bank["customers"], "cust_id", "left_semi"))
+    events = materialize(stacked(kinds).join(bank["customers"].select("cust_id"), "cust_id"))
     timeline = Timeline.of(events, ["cust_id"], ["occurred_at", "kind", "source_id"]).running(sums={"seq": F.lit(1)})
     return timeline.rows.select("cust_id", "seq", "kind", "source_id", "occurred_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,12 @@ VIEWS = {
     "loan_status": loan_status_view,
     "branch_performance": views.branch_performance,
     "transaction_summary": views.transaction_summary,
-    "deposit_returns": metrics.deposit_annual_return,
-    "active_deposit_totals": metrics.active_deposit_total,
+    # Each metric is a function of one customer, deposit or card, and also a view of all of them.
+    "debt_to_liquidity": metrics.debt_to_liquidity,
+    "deposit_annual_return": metrics.deposit_annual_return,
+    "account_suggestion": metrics.account_suggestion,
+    "card_utilization": metrics.card_utilization,
+    "active_deposit_total": metrics.active_deposit_total,
 }
 
 ACCOUNT_HOLDER_BRIEFING = """
@@ -34,19 +39,20 @@ FROM customer_account_overview
 
 def _functions(as_of: date) -> dict[str, str]:
     """Signatures and bodies. Spark inlines them, and turns a lookup by id into one join for all rows."""
+    suggestion = formulas.suggested_product("max(cust_birth_date)", as_of)
     return {
         f"debt_to_liquidity(debt {TOTAL}, liquidity {TOTAL}) RETURNS double": formulas.debt_ratio("debt", "liquidity"),
         "card_utilization(balance decimal(10,2), credit_limit decimal(10,2)) RETURNS decimal(5,2)": (
             formulas.utilization("balance", "credit_limit")
         ),
         "deposit_annual_return(deposit bigint) RETURNS double": (
-            "SELECT max(apr_return) FROM deposit_returns WHERE fixeddeposits_id = deposit"
+            "SELECT max(apr_return) FROM deposit_annual_return WHERE fixeddeposits_id = deposit"
         ),
         "account_suggestion(customer bigint) RETURNS string": (
-            f"SELECT {formulas.suggested_product('max(cust_birth_date)', as_of)} FROM customers WHERE cust_id = customer"
+            f"SELECT {suggestion} FROM customers WHERE cust_id = customer"
         ),
         f"active_deposit_total(customer bigint) RETURNS {TOTAL}": (
-            "SELECT coalesce(max(total_fd_balance), 0) FROM active_deposit_totals WHERE cust_id = customer"
+            "SELECT coalesce(max(total_fd_balance), 0) FROM active_deposit_total WHERE cust_id = customer"
         ),
     }
 
@@ -61,7 +67,7 @@ def register_sql(
     bank = open_bank(spark, source)
     for name in bank.table_names():
         bank[name].createOrReplaceTempView(name)
-    for name, view in VIEWS.items():
+    for name, view in (VIEWS | {"account_suggestion": partial(metrics.account_suggestion, as_of=as_of)}).items():
         view(spark, bank).createOrReplaceTempView(name)
     for signature, body in _functions(as_of).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

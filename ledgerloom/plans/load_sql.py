@@ -1,6 +1,6 @@
 """What the first load reports, as DuckDB SQL that the tests compare it with."""
 
-from ledgerloom.functions.text_sql import first_come, folded, is_code
+from ledgerloom.functions.fragments_sql import first_come, folded, is_code
 from ledgerloom.quality.checks_sql import CODES, LENGTHS, PARENTS, RANGES, REQUIRED, UNIQUE, key_of, rows_of
 
 _ENCLOSING = {
@@ -26,7 +26,8 @@ def _loaded(table: str) -> str:
     unique = [key_of(table), *UNIQUE.get(table, "").split()]
     wants = ", ".join(f"'{column} ' || {folded(f'{column}::VARCHAR')}" for column in unique)
     return f"""
-    sound_{table} AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY {key_of(table)}) AS turn, [{wants}] AS wants {sound}),
+    sound_{table} AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY {key_of(table)}) AS turn, [{wants}] AS wants {sound}),
     {first_come(f"loaded_{table}", f"sound_{table}")}"""
 
 

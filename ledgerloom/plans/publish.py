@@ -35,6 +35,7 @@ def publish_reports(spark: SparkSession, source: Source) -> DataFrame:
             for name, report in zip(names, REPORTS):
                 change.replace(name, report(spark, bank))
         counts = side_by_side(spark, [draft[name].count for name in names])
+        manifest = spark.createDataFrame(pa.table({"report": names, "row_count": counts}))
         with draft.change() as change:
-            change.replace(MANIFEST, spark.createDataFrame(pa.table({"report": names, "row_count": counts})).coalesce(1))
+            change.replace(MANIFEST, manifest.coalesce(1))
     return bank[MANIFEST]

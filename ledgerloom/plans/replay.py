@@ -36,8 +36,8 @@ from ledgerloom.jobs.requests import (
     pending,
 )
 from ledgerloom.operators.card_states import CARD_VALUES
-from ledgerloom.operators.joins import lookup, stacked
-from ledgerloom.operators.maintenance import highest_id
+from ledgerloom.operators.joins import flag_matches, lookup, stacked
+from ledgerloom.operators.maintenance import highest_id, keys_of
 from ledgerloom.operators.numbering import positioned
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
@@ -68,8 +68,11 @@ class _Log:
 
     def __init__(self, bank: Bank):
         self.bank = bank
-        feeds = {kind: bank["payment_requests" if kind == PAY_CARD else "change_requests"] for kind in ARGUMENTS}
-        rows = stacked(pending(bank, feed, kind).withColumn("request_type", F.lit(kind)) for kind, feed in feeds.items())
+        changes, paying = bank["change_requests"], bank["payment_requests"]
+        rows = stacked(
+            pending(bank, paying if kind == PAY_CARD else changes, kind).withColumn("request_type", F.lit(kind))
+            for kind in ARGUMENTS
+        )
         rows = rows.withColumn("is_payment", F.col("request_type") == PAY_CARD)
         self.rows = positioned(rows, ["requested_at", "is_payment", "request_id"], "turn")
 
@@ -77,8 +80,10 @@ class _Log:
         rows = self.rows.where(F.col("request_type") == kind)
         return rows.selectExpr("request_id", "requested_at", "turn", *ARGUMENTS[kind])
 
-    def last_id(self, table: str, key: str, mentioned_as: str) -> int:
-        return highest_id(self.bank[table].select(key), self.rows.select(mentioned_as))
+    def last_id(self, table: str) -> int:
+        """The highest id of a table that exists or that a request mentions."""
+        mentioned_as = {"customers": "customer_id", "accounts": "account_id", "credit_cards": "card_id"}[table]
+        return highest_id(keys_of(self.bank, table, "id"), self.rows.select(mentioned_as))
 
 
 class _Existence(NamedTuple):
@@ -106,13 +111,7 @@ def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings:
     Each side is worked out from the other until they agree. Every decision depends only on earlier
     ones, so each pass puts the earliest wrong one right; a second pass is rarely needed.
     """
-    hopeful, last_card_id = side_by_side(
-        bank.spark,
-        [
-            lambda: materialize(guards.judge_deletions(bank, log[DELETE_CUSTOMER], as_of, openings)),
-            lambda: log.last_id("credit_cards", "card_id", "card_id"),
-        ],
-    )
+    hopeful = materialize(guards.judge_deletions(bank, log[DELETE_CUSTOMER], as_of, openings))
     leaving = guards.departures_of(hopeful)
 
     def held_by_blocks(all_cards: DataFrame) -> DataFrame:
@@ -122,10 +121,10 @@ def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings:
 
     held = held_by_blocks(bank["credit_cards"].withColumn("since", F.lit(None).cast("bigint")))
     while True:
-        deletions = lookup(hopeful, held.withColumn("is_held", F.lit(True)), "customer_id")
-        deletions = deletions.withColumn("outcome", F.expr("if(is_held, 'still_referenced', outcome)"))
+        deletions = flag_matches(hopeful, held, "is_held")
+        deletions = materialize(deletions.withColumn("outcome", F.expr("if(is_held, 'still_referenced', outcome)")))
         departures = guards.departures_of(deletions)
-        issues = cards.judge_issues(bank, log[ISSUE_CARD], last_card_id, departures)
+        issues = cards.judge_issues(bank, log[ISSUE_CARD], log.last_id("credit_cards"), departures)
         all_cards = _cards_over_time(bank, issues, departures)
         assumed, held = held, held_by_blocks(all_cards)
         if held.union(assumed).groupBy("customer_id").count().where("count = 1").isEmpty():
@@ -200,52 +199,44 @@ def _record_accounts(bank: Bank, change: Change, account_updates: DataFrame, wal
     change.upsert("accounts", after.where("changed").select(*accounts.ACCOUNTS.columns), "account_id")
 
 
-def _review_in_turn(bank: Bank, requests: DataFrame, openings: DataFrame, walked: DataFrame) -> DataFrame:
-    """Decide each review on its applicant's accounts as they stood at its turn."""
-    reviews = loans.with_applications(bank, requests)
-    at_start = bank["accounts"].groupBy("customer_id").agg(
-        F.lit(-1).alias("turn"), F.count("*").alias("opened"), total("account_balance").alias("moved")
-    )
+def _account_history(bank: Bank, openings: DataFrame, walked: DataFrame) -> DataFrame:
+    """By customer and turn: accounts ``opened`` and money ``moved``, which is null if no balance got a value."""
+    accounts_of = bank["accounts"].groupBy("customer_id", F.lit(-1).alias("turn"))
+    at_start = accounts_of.agg(F.count("*").alias("opened"), total("account_balance").alias("moved"))
     opened = openings.where("outcome = 'opened'").selectExpr(
         "customer_id", "turn", "1 AS opened", "account_balance AS moved"
     )
-    moved = walked.where(F.isnotnull("account_reset") | is_covered() & (F.col("cents") > 0)).select(
+    moved = walked.where(F.isnotnull("account_reset") | (is_covered() & (F.col("cents") > 0))).select(
         "customer_id", "turn", from_cents(balance_after("account") - F.col("account_before")).alias("moved")
     )
-    applicants = reviews.select("customer_id").distinct()
-    history = lookup(stacked([at_start, opened, moved]), applicants, "customer_id", "left_semi")
-    timeline = Timeline.of(
-        materialize(stacked([reviews.where("customer_id IS NOT NULL"), history])), ["customer_id"], ["turn"]
-    ).running(sums={"accounts": or_zero("opened"), "held": or_zero("moved"), "balances": F.isnotnull("moved").cast("int")})
-    seen = timeline.rows.where("request_id IS NOT NULL").withColumn("account_total", F.expr("if(balances > 0, held, NULL)"))
-    scores = bank["customers"].selectExpr("cust_id AS customer_id", "credit_score", "true AS is_customer")
-    known = lookup(stacked([seen, reviews.where("customer_id IS NULL")]), scores, "customer_id")
-    return loans.decided(known.withColumn("accounts", F.expr("if(is_customer, accounts, 0)")))
+    return stacked([at_start, opened, moved])
 
 
-def replay_request_log(
-    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, ssn_key: str = DEMO_SSN_KEY
-) -> DataFrame:
-    """Apply every request that has not been judged yet, and commit all tables and audits together.
+def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: DataFrame, now: datetime) -> None:
+    """Decide each review on its applicant's accounts as they stood at its turn."""
+    scores = bank["customers"].selectExpr("cust_id AS customer_id", "credit_score", "true AS has_applicant")
+    reviews = materialize(lookup(loans.with_applications(bank, requests), scores, "customer_id"))
+    history = lookup(history, reviews.select("customer_id").distinct(), "customer_id", "left_semi")
+    timeline = Timeline.of(materialize(stacked([reviews.where("has_applicant"), history])), ["customer_id"], ["turn"])
+    sums = {"accounts": or_zero("opened"), "held": or_zero("moved"), "balances": F.isnotnull("moved").cast("int")}
+    seen = timeline.running(sums).rows.withColumn("account_total", F.expr("if(balances > 0, held, NULL)"))
+    reviews = stacked([seen.where("has_applicant"), reviews.where("has_applicant IS NULL")])
+    loans.record_reviews(bank, change, loans.decided(reviews), now)
 
-    At equal times changes go before payments. Returns one row per request: its type, id, time and
-    outcome, and ``subject_id``, the customer, account, card or application that it made or was aimed at.
-    """
-    bank = open_bank(spark, source)
+
+def _apply_log(bank: Bank, change: Change, as_of: date, ssn_key: str) -> None:
     now = datetime.combine(as_of, time())
     log = _Log(bank)
     screened = guards.screen_openings(log[OPEN_ACCOUNT])
     card_requests = cards.read_card_updates(log[UPDATE_CARD])
     existence = _settle_existence(bank, log, card_requests, screened.where("outcome = 'opened'"), as_of)
-    departures = guards.departures_of(existence.deletions)
+    gone = guards.departures_of(existence.deletions)
 
     added, openings, account_updates, card_updates, payment_requests = side_by_side(
-        spark,
+        bank.spark,
         [
-            lambda: customers.judge_new_customers(
-                bank, log[ADD_CUSTOMER], ssn_key, log.last_id("customers", "cust_id", "customer_id"), departures
-            ),
-            lambda: guards.judge_openings(bank, screened, log.last_id("accounts", "account_id", "account_id"), departures),
+            lambda: customers.judge_new_customers(bank, log[ADD_CUSTOMER], ssn_key, log.last_id("customers"), gone),
+            lambda: guards.judge_openings(bank, screened, log.last_id("accounts"), gone),
             lambda: materialize(accounts.judge_account_updates(bank, log[UPDATE_ACCOUNT])),
             lambda: _place_card_updates(card_requests, existence.cards),
             lambda: _place_payments(bank, log[PAY_CARD], existence.cards),
@@ -254,20 +245,33 @@ def replay_request_log(
     walked = _walk_money(payment_requests, account_updates, card_updates)
     paid = payments.payment_outcomes(walked.where("eligible"), payment_requests.where("NOT eligible"))
 
+    # Deletions come first, because the id of a deleted card may have been issued again.
+    guards.record_deletions(bank, change, existence.deletions, existence.cards)
+    guards.record_openings(change, openings)
+    customers.record_new_customers(change, added, now)
+    cards.log_issues(change, existence.issues)
+    _record_accounts(bank, change, account_updates, walked)
+    side_by_side(
+        bank.spark,
+        [
+            lambda: payments.record_payments(change, paid, now),
+            lambda: _record_cards(change, card_updates, walked, existence.cards),
+            lambda: _record_reviews(bank, change, log[REVIEW_LOAN], _account_history(bank, openings, walked), now),
+        ],
+    )
+
+
+def replay_request_log(
+    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, ssn_key: str = DEMO_SSN_KEY
+) -> DataFrame:
+    """Apply every request that has not been judged yet, and commit all tables and audits together.
+
+    At equal times changes go before payments. Returns one row per request: its type, id, time and
+    outcome, and ``subject_id``, the customer, account, card or application that it made or was aimed at.
+    """
+    bank = open_bank(spark, source)
     with bank.change() as change:
-        guards.record_deletions(bank, change, existence.deletions, existence.cards)
-        guards.record_openings(change, openings)
-        customers.record_new_customers(change, added, now)
-        cards.log_issues(change, existence.issues)
-        _record_accounts(bank, change, account_updates, walked)
-        side_by_side(
-            spark,
-            [
-                lambda: payments.record_payments(change, paid, now),
-                lambda: _record_cards(change, card_updates, walked, existence.cards),
-                lambda: loans.record_reviews(bank, change, _review_in_turn(bank, log[REVIEW_LOAN], openings, walked), now),
-            ],
-        )
+        _apply_log(bank, change, as_of, ssn_key)
     return stacked(
         bank[outcome_log(kind)].selectExpr(
             f"'{kind}' AS request_type", "request_id", "requested_at", "outcome", f"{subject} AS subject_id"

@@ -3,10 +3,11 @@
 The rules are listed here a second time on purpose, so that a slip in the declared schema shows.
 """
 
-from ledgerloom.functions.text_sql import folded, is_code
+from ledgerloom.functions.fragments_sql import folded, is_code
 
 _NESTED = {
-    "vaults": "(SELECT DISTINCT branch_id, v.* FROM (SELECT branch_id, unnest(vaults) AS v FROM branches) WHERE v IS NOT NULL)",
+    "vaults": """(SELECT DISTINCT branch_id, v.*
+        FROM (SELECT branch_id, unnest(vaults) AS v FROM branches) WHERE v IS NOT NULL)""",
     "employees": """(SELECT DISTINCT branch_id, e.*
         FROM (SELECT branch_id, unnest(employees) AS e FROM branches) WHERE e IS NOT NULL)""",
     "interest_schedule": """(SELECT DISTINCT fixeddeposits_id, s.*
@@ -52,7 +53,10 @@ LENGTHS = {
 }
 CODES = {
     "customers": {"cust_status": "active,suspended,closed"},
-    "accounts": {"account_type": "savings,checking,business,investment", "status": "active,inactive,closed,account frozen"},
+    "accounts": {
+        "account_type": "savings,checking,business,investment",
+        "status": "active,inactive,closed,account frozen",
+    },
     "account_beneficiaries": {"status": "active,inactive"},
     "credit_cards": {"card_type": "visa,mastercard,amex,rupay", "status": "active,blocked,expired"},
     "fixed_deposits": {"status": "active,closed"},
@@ -108,7 +112,8 @@ MISSING_VALUES_SQL = _all(
 )
 
 VALUES_OUT_OF_RANGE_SQL = _all(
-    f"{_place(table, 'check', column)}, {column}::VARCHAR AS bad_value FROM {rows_of(table)} WHERE NOT {column} {bounds}"
+    f"""{_place(table, "check", column)}, {column}::VARCHAR AS bad_value
+    FROM {rows_of(table)} WHERE NOT {column} {bounds}"""
     for table, columns in RANGES.items()
     for column, bounds in columns.items()
 )

@@ -1,6 +1,6 @@
 """What the metrics return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import NAME, cents, half_away, is_code
+from ledgerloom.functions.fragments_sql import NAME, cents, half_away, is_code
 from ledgerloom.policy import PRODUCTS_BY_AGE, SENIOR_PRODUCT
 
 DEBT_TO_LIQUIDITY_SQL = f"""
@@ -33,8 +33,10 @@ FROM customers
 CARD_UTILIZATION_SQL = f"""
 SELECT card_id, customer_id, card_type, outstanding_balance, credit_limit,
        CASE WHEN credit_limit = 0 THEN '0.00%'
-            WHEN abs(points) < 100000 THEN CAST(points::BIGINT * 0.01 AS DECIMAL(5,2)) || '%' END AS utilization_percentage
-FROM (SELECT *, {half_away("10000 * " + cents("outstanding_balance"), cents("credit_limit"))} AS points FROM credit_cards)
+            WHEN abs(points) < 100000 THEN CAST(points::BIGINT * 0.01 AS DECIMAL(5,2)) || '%'
+       END AS utilization_percentage
+FROM (SELECT *, {half_away("10000 * " + cents("outstanding_balance"), cents("credit_limit"))} AS points
+      FROM credit_cards)
 """
 
 ACTIVE_DEPOSIT_TOTAL_SQL = f"""

@@ -1,6 +1,6 @@
 """What the management summaries return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import CASH, LOGINS, TODAY, code, is_code
+from ledgerloom.functions.fragments_sql import CASH, LOGINS, TODAY, code, is_code
 from ledgerloom.schema import CARD_TYPES
 
 CUSTOMER_FINANCIAL_PROFILE_SQL = f"""
@@ -12,7 +12,8 @@ WITH parts AS (SELECT cust_id,
     (SELECT coalesce(sum(amount_requested), 0) FROM loan_applications WHERE customer_id = cust_id) AS loans_requested,
     (SELECT count(*) FROM service_tickets t JOIN accounts USING (account_id)
      WHERE customer_id = cust_id AND {is_code("t.status", "Open", "In Progress")}) AS open_tickets,
-    (SELECT count(*) FROM {LOGINS} WHERE customer_id = cust_id AND {is_code("login_status", "Failed")}) AS failed_logins,
+    (SELECT count(*) FROM {LOGINS}
+     WHERE customer_id = cust_id AND {is_code("login_status", "Failed")}) AS failed_logins,
     (SELECT max(login_timestamp) FROM {LOGINS}
      WHERE customer_id = cust_id AND {is_code("login_status", "Success")}) AS last_login
     FROM customers)
@@ -54,7 +55,8 @@ FROM grains GROUP BY 1, 2, 3
 """
 
 TOP_DEBTORS_BY_BRANCH_SQL = """
-SELECT branch_id, CAST(row_number() OVER (PARTITION BY branch_id ORDER BY total_debt DESC, cust_id) AS INTEGER) AS debt_rank,
+SELECT branch_id,
+       CAST(row_number() OVER (PARTITION BY branch_id ORDER BY total_debt DESC, cust_id) AS INTEGER) AS debt_rank,
        cust_id, total_debt
 FROM (
     SELECT branch_id, cust_id, sum(outstanding_balance) AS total_debt
@@ -68,12 +70,14 @@ SELECT *, sum(principal) OVER (ORDER BY maturity_month) AS cumulative_principal
 FROM (
     SELECT date_trunc('month', maturity_date)::DATE AS maturity_month, count(*) AS deposits, sum(amount) AS principal,
            round(sum(amount::DECIMAL(24,2) * coalesce(interest_rate, 0) * 0.01), 2) AS annual_interest
-    FROM fixed_deposits WHERE {is_code("status", "Active")} AND maturity_date > {TODAY} AND amount IS NOT NULL GROUP BY 1)
+    FROM fixed_deposits
+    WHERE {is_code("status", "Active")} AND maturity_date > {TODAY} AND amount IS NOT NULL GROUP BY 1)
 """
 
 DEPOSIT_INTEREST_DUE_SQL = f"""
 SELECT fixeddeposits_id, customer_id, count(*) FILTER (due) AS payments_due,
-       min(e.scheduled_date) FILTER (due) AS oldest_due, coalesce(sum(e.interest_amount) FILTER (due), 0) AS interest_due,
+       min(e.scheduled_date) FILTER (due) AS oldest_due,
+       coalesce(sum(e.interest_amount) FILTER (due), 0) AS interest_due,
        coalesce(sum(e.interest_amount) FILTER ({is_code("e.status", "Paid")}), 0) AS interest_paid
 FROM (
     SELECT *, {is_code("e.status", "Scheduled")} AND e.scheduled_date <= {TODAY} AS due

@@ -1,6 +1,6 @@
 """What the previews return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import CASH, NAME, TODAY, is_code
+from ledgerloom.functions.fragments_sql import CASH, NAME, TODAY, is_code
 
 LOAN_APPLICANT_PROFILE_SQL = f"""
 SELECT cust_id, {NAME} AS cust_name, credit_score, application_id, amount_requested,

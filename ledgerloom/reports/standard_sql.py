@@ -1,6 +1,6 @@
 """What the standard reports return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import CASH, NAME, code, folded, is_code
+from ledgerloom.functions.fragments_sql import CASH, NAME, code, folded, is_code
 
 EMPLOYEE_DIRECTORY_SQL = """
 SELECT e.employee_id, e.first_name || ' ' || e.last_name AS employee_name, e.job_title,
@@ -54,6 +54,8 @@ CUSTOMER_TOTAL_BALANCE_SQL = f"""
 SELECT cust_id, {NAME} AS customer_name,
        a.held * greatest(d.n, 1) + d.held * greatest(a.n, 1) AS total_balance, a.held + d.held AS corrected_balance
 FROM customers,
-     LATERAL (SELECT coalesce(sum(account_balance), 0) AS held, count(*) AS n FROM accounts WHERE customer_id = cust_id) a,
-     LATERAL (SELECT coalesce(sum(amount), 0) AS held, count(*) AS n FROM fixed_deposits WHERE customer_id = cust_id) d
+     LATERAL (SELECT coalesce(sum(account_balance), 0) AS held, count(*) AS n
+              FROM accounts WHERE customer_id = cust_id) a,
+     LATERAL (SELECT coalesce(sum(amount), 0) AS held, count(*) AS n
+              FROM fixed_deposits WHERE customer_id = cust_id) d
 """

@@ -1,6 +1,6 @@
 """What the views return, as plain DuckDB SQL that the tests compare them with."""
 
-from ledgerloom.functions.text_sql import CASH, NAME, code
+from ledgerloom.functions.fragments_sql import CASH, NAME, code
 from ledgerloom.schema import SERVICE_TYPES
 
 CUSTOMER_ACCOUNT_OVERVIEW_SQL = f"""

@@ -57,8 +57,8 @@ class Bank:
             return self.warehouse.read(name)
         table = TABLES[name]
         if table.nested_in:
-            entries = f"filter({f'array({name})' if table.single else name}, entry -> entry IS NOT NULL)"
-            return self.extract(table.nested_in).selectExpr(f"inline({entries})", table.columns[-1])
+            entries = f"{name}.*" if table.single else f"inline(array_compact({name}))"
+            return self.extract(table.nested_in).where(F.isnotnull(name)).selectExpr(entries, table.columns[-1])
         return self.extract(name).selectExpr(*table.columns) if name in EXTRACTS else no_rows(self.spark, table.ddl)
 
     def get(self, name: str) -> DataFrame | None:
@@ -98,10 +98,14 @@ class Bank:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes and commit them together when the block ends, or not at all if it fails."""
+        """Collect writes and commit them together when the block ends, or not at all if it fails.
+
+        Intermediate tables that are made inside the block are discarded with it.
+        """
         change = Change(self.warehouse, self.get)
-        yield change
-        change.commit()
+        with scratch.scratch_scope(self.spark):
+            yield change
+            change.commit()
 
     @contextmanager
     def draft(self, name: str) -> Iterator[Bank]:

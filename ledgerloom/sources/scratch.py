@@ -41,7 +41,7 @@ def new_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the intermediate tables of a block when it ends, so that a stream does not pile them up."""
+    """Discard the intermediate tables of a block when it ends, so that a long session does not pile them up."""
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
     folder = TemporaryFolder(spark, shared_folder(spark))

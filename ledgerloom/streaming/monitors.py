@@ -82,7 +82,8 @@ def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_
         reopened = materialize(lookup(bank[BURSTS], earliest, "customer_id", "inner").where(within_reach).select(*key))
         starts = reopened.groupBy("customer_id").agg(micros(F.min("first_failure")).alias("start"))
         recent = bank[BURST_FAILURES].where(F.col("time") >= starts.agg(F.min("start")).first()[0])
-        failures = failures.unionByName(lookup(recent, starts, "customer_id", "inner").where("time >= start").drop("start"))
+        reopened_failures = lookup(recent, starts, "customer_id", "inner").where("time >= start")
+        failures = failures.unionByName(reopened_failures.drop("start"))
         change.delete(BURSTS, reopened)
         change.delete(BURST_ALERTS, reopened)
     bursts = materialize(
@@ -115,7 +116,8 @@ def stream_failed_login_bursts(
     def merge(change: Change, batch: DataFrame) -> None:
         _merge_bursts(bank, change, batch, gap // _MICROSECOND, least_failures)
 
-    follow(bank, "failed_login_bursts", _timed_failures(bank, pace, F.lower("ip_address").alias("address")), merge, pace)
+    failures = _timed_failures(bank, pace, F.lower("ip_address").alias("address"))
+    follow(bank, "failed_login_bursts", failures, merge, pace)
     return bank[BURST_ALERTS]
 
 
@@ -125,7 +127,8 @@ def _flag_payments(bank: Bank, change: Change, batch: DataFrame, lookback: int)
     Time is cut into slots as long as ``lookback``. A failure bears on requests in its own slot and
     the next, and a request needs the failures of its own slot and the one before.
     """
-    new = change.record(WATCHED_EVENTS, batch.withColumn("slot", F.expr(f"(time - pmod(time, {lookback})) div {lookback}")))
+    slot = F.expr(f"(time - pmod(time, {lookback})) div {lookback}")
+    new = change.record(WATCHED_EVENTS, batch.withColumn("slot", slot))
     requests, failures = new.where("request_id IS NOT NULL"), new.where("login_id IS NOT NULL")
     if bank.stores(WATCHED_EVENTS):
         first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
@@ -138,7 +141,11 @@ def _flag_payments(bank: Bank, change: Change, batch: DataFrame, lookback: int)
         requests = requests.unionByName(old_rows_near(failures, 1, "request_id"))
         failures = failures.unionByName(old_rows_near(requests, -1, "login_id"))
     counted = count_preceding(requests, failures, "customer_id", "request_id", lookback).select(
-        "request_id", "customer_id", "amount", F.col("events").alias("failures"), _wall_clock("latest").alias("last_failure")
+        "request_id",
+        "customer_id",
+        "amount",
+        F.col("events").alias("failures"),
+        _wall_clock("latest").alias("last_failure"),
     )
     change.upsert(FLAGGED_PAYMENTS, counted, "request_id")
 

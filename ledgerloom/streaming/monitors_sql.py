@@ -1,6 +1,6 @@
 """What the monitors show once their feeds have ended, as plain DuckDB SQL for the tests."""
 
-from ledgerloom.functions.text_sql import CASH, LOGINS, code, is_code
+from ledgerloom.functions.fragments_sql import CASH, LOGINS, code, is_code
 
 _FAILURES = f"""(
     SELECT * FROM {LOGINS}
@@ -11,7 +11,8 @@ SELECT branch_id, (service_date AT TIME ZONE 'UTC')::DATE AS service_day,
        {code("service_type", ["Deposit", "Withdrawal"])} AS service_type,
        count(*) AS transaction_count, sum(amount) AS total_amount
 FROM {CASH} JOIN branches USING (branch_id)
-WHERE channel = 'ATM' AND service_date IS NOT NULL AND {is_code("service_type", "Deposit", "Withdrawal")} GROUP BY 1, 2, 3
+WHERE channel = 'ATM' AND service_date IS NOT NULL AND {is_code("service_type", "Deposit", "Withdrawal")}
+GROUP BY 1, 2, 3
 """
 
 FAILED_LOGIN_BURSTS_SQL = f"""

@@ -33,8 +33,11 @@ def _now() -> datetime:
 def stream_failed_login_audit(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Audit each failed login once, with the time of writing. Returns the audit."""
     bank = open_bank(spark, source)
-    feed = read_feed(bank, "online_banking_logins", pace)
-    follow(bank, "failed_login_audit", feed, lambda change, batch: logins.audit_logins(bank, change, batch, _now()), pace)
+
+    def audit(change: Change, batch: DataFrame) -> None:
+        logins.audit_logins(bank, change, batch, _now())
+
+    follow(bank, "failed_login_audit", read_feed(bank, "online_banking_logins", pace), audit, pace)
     return bank[logins.AUDIT].select("login_id", "table_name", "action_type", "action_description")
 
 
@@ -105,13 +108,15 @@ def _post_ripe_events(bank: Bank, change: Change, batch: DataFrame, patience: ti
     events = events.withColumn("is_late", is_late if released is None else is_late | (happened < released))
     if bank.stores(WAITING_EVENTS):
         waiting = bank.unseen(bank[WAITING_EVENTS], cash.CASH_LOG, cash.EVENT_KEY, "recorded_at")
-        events = events.join(waiting, cash.EVENT_KEY, "left_anti").unionByName(waiting.withColumn("is_late", F.lit(False)))
+        events = events.join(waiting, cash.EVENT_KEY, "left_anti")
+        events = events.unionByName(waiting.withColumn("is_late", F.lit(False)))
     events = materialize(events)
 
     released = events.agg(F.greatest(F.unix_micros(F.max("recorded_at") - patience), F.lit(released))).first()[0]
     timely = events.where("NOT is_late").drop("is_late")
     late = events.where("is_late").drop("is_late").withColumn("outcome", F.lit("late"))
-    cash.record_events(bank, change, stacked([cash.judge_events(bank, timely.where(happened < released)), late]), _now())
+    judged = cash.judge_events(bank, timely.where(happened < released))
+    cash.record_events(bank, change, stacked([judged, late]), _now())
     change.replace(WAITING_EVENTS, timely.where(happened >= released))
     change.note(**{_RELEASED_BEFORE: released})
 

@@ -1,6 +1,6 @@
 """What the posting streams have written once their feed has ended, as DuckDB SQL for the tests."""
 
-from ledgerloom.functions.text_sql import CASH, requests
+from ledgerloom.functions.fragments_sql import CASH, requests
 from ledgerloom.jobs.cards_sql import UPDATING
 from ledgerloom.jobs.cash_sql import posting
 from ledgerloom.jobs.customers_sql import ONBOARDED_CUSTOMERS_SQL

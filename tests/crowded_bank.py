@@ -30,10 +30,14 @@ class _Dice(Random):
 
     def code(self, codes: tuple[str, ...]) -> str | None:
         known = self.choice(codes)
-        return self.often(self.often(known, f" {known.upper()}", f"{known.lower()} ", odds=0.3), None, "", "Other", odds=0.06)
+        return self.often(
+            self.often(known, f" {known.upper()}", f"{known.lower()} ", odds=0.3), None, "", "Other", odds=0.06
+        )
 
     def amount(self, highest: int, *edges: str) -> Decimal | None:
-        usual = Decimal(self.randint(1, highest * 100)) / 100 if self.random() < 0.5 else highest // self.choice((2, 4, 5))
+        usual = Decimal(
+            self.randint(1, highest * 100)
+        ) / 100 if self.random() < 0.5 else highest // self.choice((2, 4, 5))
         return rows.money(self.often(usual, None, "0", "-0.50", "-40", *edges))
 
     def written(self, highest: int, *edges: str) -> str | None:
@@ -49,7 +53,16 @@ class _Dice(Random):
 
     def some(self, values: dict, keep: float) -> str | None:
         text = json.dumps({name: value for name, value in values.items() if self.random() < keep})
-        broken = (None, "", text[:-3], f"[{text}]", f"{text} x", f"{text},{text}", "null", text.replace('"', "'") + " '")
+        broken = (
+            None,
+            "",
+            text[:-3],
+            f"[{text}]",
+            f"{text} x",
+            f"{text},{text}",
+            "null",
+            text.replace('"', "'") + " '",
+        )
         return self.often(text, *broken, odds=0.06)
 
     def entries(self, make, most: int) -> list | None:
@@ -73,7 +86,15 @@ def _branches(dice: _Dice) -> list[dict]:
             "salary": dice.amount(50000),
         }
 
-    vaults = {"B1": ["10500"], "B2": ["9000"], "B3": ["12000", "30000"], "B4": [], "B5": [None], "B6": ["9000000"], "B7": []}
+    vaults = {
+        "B1": ["10500"],
+        "B2": ["9000"],
+        "B3": ["12000", "30000"],
+        "B4": [],
+        "B5": [None],
+        "B6": ["9000000"],
+        "B7": [],
+    }
     branches = [rows.branch(name, *held, employees=dice.entries(employee, 9)) for name, held in vaults.items()]
     branches[3] |= {"branch_name": None, "vaults": None}
     branches[4] |= {"phone": "b1"}
@@ -144,7 +165,12 @@ def crowded_tables(seed: int) -> dict[str, list[dict]]:
 
     def due() -> dict:
         amount, status = dice.amount(100), dice.code(schema.SCHEDULE_STATUSES)
-        return {"schedule_id": dice.id(40), "interest_amount": amount, "scheduled_date": dice.choice(days), "status": status}
+        return {
+            "schedule_id": dice.id(40),
+            "interest_amount": amount,
+            "scheduled_date": dice.choice(days),
+            "status": status,
+        }
 
     def timed(row: dict) -> dict:
         return row | {"requested_at": rows.at(10 * dice.randint(0, 150))}

@@ -36,7 +36,9 @@ def _value(text: str | None, field: Field) -> object:
         _require(field.optional)
         return None
     if field.type.startswith("decimal"):
-        _require(re.fullmatch(r"-?[0-9]+(\.[0-9][0-9]?)?", text) and abs(Decimal(text)) < 10 ** (int(field.type[8:10]) - 2))
+        _require(
+            re.fullmatch(r"-?[0-9]+(\.[0-9][0-9]?)?", text) and abs(Decimal(text)) < 10 ** (int(field.type[8:10]) - 2)
+        )
         return Decimal(text)
     if field.type.endswith("int"):
         low, high = field.bounds or (-(2**31), 2**31 - 1)
@@ -45,7 +47,9 @@ def _value(text: str | None, field: Field) -> object:
     if field.type == "date":
         _require(len(text) == 10)
         return date.fromisoformat(text)
-    _require(len(text) <= (field.length or len(text)) and (not field.codes or spelled(text, field.codes) in field.codes))
+    _require(
+        len(text) <= (field.length or len(text)) and (not field.codes or spelled(text, field.codes) in field.codes)
+    )
     return spelled(text, field.codes)
 
 
@@ -75,7 +79,11 @@ class OneByOne:
         requests = [row for _, row in sorted((changes | payments).items())]
         self.last_ids = {
             name: max([0, *existing, *(row.get(name) or 0 for row in requests)])
-            for name, existing in (("customer_id", self.customers), ("account_id", self.accounts), ("card_id", self.cards))
+            for name, existing in (
+                ("customer_id", self.customers),
+                ("account_id", self.accounts),
+                ("card_id", self.cards),
+            )
         }
         for request in requests:
             kind = request.get("request_type", "pay_card")
@@ -110,12 +118,17 @@ class OneByOne:
             return [row for row in rows if row["customer_id"] == request["customer_id"]]
 
         def is_running(deposit: dict) -> bool:
-            return spelled(deposit["status"], ("Active",)) == "Active" and (deposit["maturity_date"] or date.min) > BUSINESS_DATE
+            return spelled(deposit["status"], ("Active",)) == "Active" and (
+                deposit["maturity_date"] or date.min
+            ) > BUSINESS_DATE
 
         _require(request["customer_id"] in self.customers, "unknown_customer")
         deposits, cards = own(self.tables["fixed_deposits"]), own(self.cards.values())
         _require(not own(self.tables["loan_applications"]) and not any(map(is_running, deposits)), "has_obligations")
-        _require(not (deposits or own(self.accounts.values()) or own(self.tables["online_banking_logins"])), "still_referenced")
+        _require(
+            not (deposits or own(self.accounts.values()) or own(self.tables["online_banking_logins"])),
+            "still_referenced",
+        )
         _require(not any(card["card_id"] in self.audited_cards for card in cards), "still_referenced")
         for row in (self.customers.pop(request["customer_id"]), *(self.cards.pop(card["card_id"]) for card in cards)):
             self.taken.subtract(self._unique_values(row))
@@ -171,14 +184,18 @@ class OneByOne:
         _require((card["outstanding_balance"] or 0) >= amount, "overpayment")
         if amount:
             account["account_balance"] -= amount
-        self._change_card("pay_card", request, {"outstanding_balance": card["outstanding_balance"] - amount} if amount else {})
+        self._change_card(
+            "pay_card", request, {"outstanding_balance": card["outstanding_balance"] - amount} if amount else {}
+        )
         return "posted"
 
     def review_loan(self, request: dict) -> str:
         found = [row for row in self.tables["loan_applications"] if row["application_id"] == request["application_id"]]
         _require(found, "unknown_application")
         applicant, asked = self.customers.get(found[0]["customer_id"]), found[0]["amount_requested"]
-        balances = [row["account_balance"] for row in self.accounts.values() if row["customer_id"] == found[0]["customer_id"]]
+        balances = [
+            row["account_balance"] for row in self.accounts.values() if row["customer_id"] == found[0]["customer_id"]
+        ]
         known, score = [balance for balance in balances if balance is not None], None
         if applicant and balances and asked == 0:
             score = Decimal(0)

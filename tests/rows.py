@@ -34,7 +34,13 @@ def money(amount: str | int | None) -> Decimal | None:
 
 def branch(name: str = "B1", *holdings: str | int | None, **values) -> dict:
     vaults = [{"vault_id": 10 * int(name[1:]) + n, "holdings_amount": money(held)} for n, held in enumerate(holdings)]
-    return {"branch_id": name, "branch_name": f"{name} Office", "address": "1 Row", "phone": name, "vaults": vaults} | values
+    return {
+        "branch_id": name,
+        "branch_name": f"{name} Office",
+        "address": "1 Row",
+        "phone": name,
+        "vaults": vaults,
+    } | values
 
 
 def customer(cust_id: int, **values) -> dict:
@@ -72,7 +78,9 @@ def payee(beneficiary_id: int, account_id: int | None, number: str | None = "out
     }
 
 
-def card(card_id: int, customer_id: int | None, owed: str | int | None = 0, limit: str | int | None = 9000, **values) -> dict:
+def card(
+    card_id: int, customer_id: int | None, owed: str | int | None = 0, limit: str | int | None = 9000, **values
+) -> dict:
     return {
         "card_id": card_id,
         "customer_id": customer_id,
@@ -86,7 +94,9 @@ def card(card_id: int, customer_id: int | None, owed: str | int | None = 0, limi
     } | values
 
 
-def deposit(deposit_id: int, customer_id: int | None, amount: str | int | None = 1000, rate: str | None = "4", **values) -> dict:
+def deposit(
+    deposit_id: int, customer_id: int | None, amount: str | int | None = 1000, rate: str | None = "4", **values
+) -> dict:
     return {
         "fixeddeposits_id": deposit_id,
         "customer_id": customer_id,
@@ -111,7 +121,9 @@ def ticket(ticket_id: int, account_id: int | None = 1, **values) -> dict:
     return {"ticket_id": ticket_id, "account_id": account_id, "created_date": at(0), "issue_category": "Fees"} | values
 
 
-def login(login_id: int, customer_id: int | None, minute: float | None, status: str | None = "Failed", ip="192.0.2.1") -> dict:
+def login(
+    login_id: int, customer_id: int | None, minute: float | None, status: str | None = "Failed", ip="192.0.2.1"
+) -> dict:
     return {
         "login_id": login_id,
         "customer_id": customer_id,
@@ -134,14 +146,21 @@ def event(transaction_id: int, service_type: str | None, amount: str | int | Non
     } | values
 
 
-def payment(request_id: int, customer_id: int | None, account_id: int | None, card_id: int | None, amount, **values) -> dict:
+def payment(
+    request_id: int, customer_id: int | None, account_id: int | None, card_id: int | None, amount, **values
+) -> dict:
     ids = {"customer_id": customer_id, "account_id": account_id, "card_id": card_id}
     return {"request_id": request_id, "requested_at": at(request_id), **ids, "amount": money(amount)} | values
 
 
 def request(request_id: int, request_type: str, new_values: dict | str | None = None, **values) -> dict:
     text = json.dumps(new_values) if isinstance(new_values, dict) else new_values
-    return {"request_id": request_id, "requested_at": at(request_id), "request_type": request_type, "new_values": text} | values
+    return {
+        "request_id": request_id,
+        "requested_at": at(request_id),
+        "request_type": request_type,
+        "new_values": text,
+    } | values
 
 
 def new_customer(email: str | None, phone: str | None, **values) -> dict:
@@ -150,7 +169,13 @@ def new_customer(email: str | None, phone: str | None, **values) -> dict:
 
 
 def new_card(number: str | None, **values) -> dict:
-    return {"card_type": "Visa", "card_number": number, "expiry_date": "2030-01-31", "cvv": "0", "credit_limit": "500"} | values
+    return {
+        "card_type": "Visa",
+        "card_number": number,
+        "expiry_date": "2030-01-31",
+        "cvv": "0",
+        "credit_limit": "500",
+    } | values
 
 
 @cache

@@ -28,9 +28,13 @@ def test_active_customers(spark, folder):
     for row in logins(folder, "Success"):
         if None not in (row["customer_id"], row["login_timestamp"]):
             by_day[row["login_timestamp"].date()].add(row["customer_id"])
-    months = {day: set().union(*(ids for other, ids in by_day.items() if 0 <= (day - other).days < 30)) for day in by_day}
+    months = {
+        day: set().union(*(ids for other, ids in by_day.items() if 0 <= (day - other).days < 30)) for day in by_day
+    }
     found = estimates.approx_active_customers(spark, folder)
-    assert values(found, *found.columns) == [(day, near(len(by_day[day])), near(len(months[day]))) for day in sorted(by_day)]
+    assert values(found, *found.columns) == [
+        (day, near(len(by_day[day])), near(len(months[day]))) for day in sorted(by_day)
+    ]
 
 
 def test_full_sketches_stay_close_and_ignore_order_and_copies(spark):
@@ -42,7 +46,11 @@ def test_full_sketches_stay_close_and_ignore_order_and_copies(spark):
         "'' AS ip_address",
     )
     first, second = (
-        values(estimates.approx_active_customers(spark, {"online_banking_logins": feed}), "daily_customers", "monthly_customers")
+        values(
+            estimates.approx_active_customers(spark, {"online_banking_logins": feed}),
+            "daily_customers",
+            "monthly_customers",
+        )
         for feed in (rows.coalesce(1), rows.union(rows).orderBy(F.xxhash64("login_id")).repartition(7))
     )
     assert first == second == [(near(50_000), near(count)) for count in (50_000, 100_000, 100_000)]
@@ -56,7 +64,9 @@ def test_cash_amount_quantiles(spark, folder):
         if kind in ("Deposit", "Withdrawal") and row["amount"] is not None and row["branch_id"] in branches:
             groups[row["branch_id"], row["channel"], kind].append(row["amount"])
     found = estimates.approx_cash_amount_quantiles(spark, folder).collect()
-    assert {row[:3]: row.transaction_count for row in found} == {group: len(amounts) for group, amounts in groups.items()}
+    assert {row[:3]: row.transaction_count for row in found} == {
+        group: len(amounts) for group, amounts in groups.items()
+    }
     for row in found:
         amounts = sorted(groups[row[:3]])
         for name, quantile in estimates.QUANTILES.items():
@@ -70,6 +80,8 @@ def test_failed_login_sources(spark, folder):
         if row["ip_address"] is not None:
             tried[row["ip_address"].lower()].append(row["customer_id"])
     total = sum(map(len, tried.values()))
-    heavy = [(ip, len(ids), near(len(set(ids) - {None}))) for ip, ids in sorted(tried.items()) if 200 * len(ids) >= total]
+    heavy = [
+        (ip, len(ids), near(len(set(ids) - {None}))) for ip, ids in sorted(tried.items()) if 200 * len(ids) >= total
+    ]
     found = estimates.approx_failed_login_sources(spark, folder)
     assert heavy and values(found, *found.columns) == heavy

@@ -21,7 +21,15 @@ def test_codes_ignore_case_and_outer_spaces_only(spark):
 
 
 def test_match_key_ignores_case_and_accents_but_not_spaces(spark):
-    groups = [["Muñoz", "MUNOZ", "muñoz"], ["Munoz "], ["ΟΔΟΣ", "οδός"], ["Nguyễn", "NGUYEN"], ["İpek", "ipek"], ["ミル"], [""]]
+    groups = [
+        ["Muñoz", "MUNOZ", "muñoz"],
+        ["Munoz "],
+        ["ΟΔΟΣ", "οδός"],
+        ["Nguyễn", "NGUYEN"],
+        ["İpek", "ipek"],
+        ["ミル"],
+        [""],
+    ]
     keys = iter(values(texts(spark, sum(groups, [])).withColumn("key", match_key("text")), "key"))
     found = [{next(keys) for _ in group} for group in groups]
     assert all(len(group) == 1 for group in found) and len(set().union(*found)) == len(groups)
@@ -37,7 +45,20 @@ def test_money_is_readable_only_as_plainly_written(spark):
 
 def test_only_one_whole_json_object_is_a_payload(spark):
     # Broken on purpose, for this test.
-    broken = [None, "", "null", "[]", "[{}]", '"x"', "{", '{"status": "Active"', "{} x", "{},{}", "{}{}", "{'status': 'Active'}"]
+    broken = [
+        None,
+        "",
+        "null",
+        "[]",
+        "[{}]",
+        '"x"',
+        "{",
+        '{"status": "Active"',
+        "{} x",
+        "{},{}",
+        "{}{}",
+        "{'status': 'Active'}",
+    ]
     rows = texts(spark, [" {} ", '{"other": [1, {"a": 2}]}', *broken], "new_values")
     assert values(read_updates(rows, [ACCOUNTS["status"]]), "valid") == [True, True] + [False] * len(broken)
 

@@ -54,7 +54,9 @@ def test_a_refused_withdrawal_does_not_count_against_later_ones(spark, bank_of):
     assert values(bank["vaults"], "holdings_amount") == [10040, 10000, 20000]
     assert values(bank["rejected_cash_events"], "transaction_id") == [2, 4, 5, 6, 7, 8]
 
-    assert [tuple(row) for row in cash.post_branch_transactions(spark, bank).collect()] == [("B1", 10, 10040, 10025, 1, 0)]
+    assert [
+        tuple(row) for row in cash.post_branch_transactions(spark, bank).collect()
+    ] == [("B1", 10, 10040, 10025, 1, 0)]
     audited = values(bank["branch_transaction_audit"], "method", "transaction_id", "payment_amount")
     assert audited == [("ATM", 1, 1500), ("ATM", 3, 500), ("ATM", 9, 30), ("ATM", 10, -70), ("In-Store", 1, 15)]
 
@@ -68,7 +70,16 @@ def paying_bank(bank_of):
         payment_requests=[
             payment(n, *case)
             for n, case in enumerate(
-                [(1, 1, 1, 61), (1, 1, 1, 60), (1, 1, 1, 41), (1, 1, 2, 15), (1, 1, 2, 25), (1, 1, 3, 0), (2, 2, 3, 0), (9, 9, 9, -1)]
+                [
+                    (1, 1, 1, 61),
+                    (1, 1, 1, 60),
+                    (1, 1, 1, 41),
+                    (1, 1, 2, 15),
+                    (1, 1, 2, 25),
+                    (1, 1, 3, 0),
+                    (2, 2, 3, 0),
+                    (9, 9, 9, -1),
+                ]
             )
         ],
     )
@@ -79,7 +90,9 @@ def test_payments_move_both_balances_and_block_a_card_once(paying_bank):
     result = twice(payments.post_card_payments, bank)
     assert values(result.where("card_blocked"), "request_id", "account_balance", "card_balance") == [(3, 25, 485)]
     assert values(bank["accounts"], "account_balance") == [0, None]
-    assert values(bank["credit_cards"], "outstanding_balance", "status") == [(0, "Active"), (460, "Blocked"), (None, "Active")]
+    assert values(
+        bank["credit_cards"], "outstanding_balance", "status"
+    ) == [(0, "Active"), (460, "Blocked"), (None, "Active")]
     assert values(bank["card_payment_audit"], "request_id", "payment_amount") == [(1, 60), (3, 15), (4, 25), (6, 0)]
     reason = "Outstanding Balance (485.00) exceeded Credit Limit (400.00)"
     assert values(bank["blocked_card_audit"], "card_id", "old_status", "reason") == [(2, "Expired", reason)]
@@ -116,7 +129,9 @@ def test_each_review_gets_a_new_id_and_none_is_recorded_twice(spark, bank_of):
     assert values(bank["rejected_requests"], "request_id", "reason") == [(n, "unknown_application") for n in (2, 3)]
     twice(loans.review_loans, bank)
     loans.review_loans(spark, bank, now=datetime(2025, 4, 16))
-    assert values(bank["loan_score_audit"], "score_id", "application_id") == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 1), (6, 2)]
+    assert values(
+        bank["loan_score_audit"], "score_id", "application_id"
+    ) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 1), (6, 2)]
 
 
 def test_login_audit_numbers_on_from_the_last_run(spark, bank_of):
@@ -149,14 +164,18 @@ def test_onboarding_stores_defaults_and_no_clear_ssn(spark, bank_of):
     assert stored == [(8, "", "Active", ssn), (9, "", "Closed", ssn)]
     assert values(bank["new_customer_audit"], "customer_id", "email") == [(8, "a@bank.test"), (9, "b@bank.test")]
     assert not any(ssn in str(bank[name].collect()) for name in bank.warehouse.tables)
-    assert set(values(customers.encrypt_ssn(spark, bank, key), "ssn_hex")) == {values(added, "cust_ssn")[0].hex().upper()}
+    assert set(
+        values(customers.encrypt_ssn(spark, bank, key), "ssn_hex")
+    ) == {values(added, "cust_ssn")[0].hex().upper()}
 
 
 def test_an_ssn_that_is_not_given_has_no_ciphertext(spark, bank_of):
     # The last payload is cut short on purpose.
     payloads = [{"cust_ssn": ""}, {"cust_ssn": None}, {}, None, '{"cust_ssn": "000"']
     bank = bank_of(change_requests=[request(n, "add_customer", given) for n, given in enumerate(payloads)] * 2)
-    assert [text and len(text) for text in values(customers.encrypt_ssn(spark, bank), "ssn_hex")] == [32, None, None, None, None]
+    assert [
+        text and len(text) for text in values(customers.encrypt_ssn(spark, bank), "ssn_hex")
+    ] == [32, None, None, None, None]
 
 
 def test_issued_cards_keep_chosen_ids_and_get_others_above_them(bank_of):
@@ -177,15 +196,25 @@ def test_issued_cards_keep_chosen_ids_and_get_others_above_them(bank_of):
 
 CARD_UPDATES = [
     request(n, "update_card", given, card_id=1)
-    for n, given in enumerate([{"outstanding_balance": "100"}, {"credit_limit": "99.99"}, {}, {"status": "active"}, {}], 1)
+    for n, given in enumerate(
+        [{"outstanding_balance": "100"}, {"credit_limit": "99.99"}, {}, {"status": "active"}, {}], 1
+    )
 ]
 
 
 def test_a_reactivated_card_is_blocked_again_by_its_next_update(bank_of):
     bank = bank_of(credit_cards=[card(1, 4, 0, 100), card(2, 4, 900, 1, status="odd")], change_requests=CARD_UPDATES)
-    assert values(twice(cards.block_overlimit_cards, bank), "outcome") == ["updated", "blocked", "updated", "updated", "blocked"]
+    assert values(twice(cards.block_overlimit_cards, bank), "outcome") == [
+        "updated",
+        "blocked",
+        "updated",
+        "updated",
+        "blocked",
+    ]
     assert values(bank["credit_cards"], "credit_limit", "status") == [(money("99.99"), "Blocked"), (1, "odd")]
-    assert values(bank["blocked_card_audit"], "request_id", "customer_id", "blocked_on") == [(2, 4, at(2)), (5, 4, at(5))]
+    assert values(
+        bank["blocked_card_audit"], "request_id", "customer_id", "blocked_on"
+    ) == [(2, 4, at(2)), (5, 4, at(5))]
 
 
 def test_a_later_batch_closes_the_current_version_of_a_card(spark, bank_of):
@@ -210,7 +239,12 @@ def test_a_refused_opening_is_audited_with_its_rounded_amount(bank_of):
         for n, (kind, amount, owner) in enumerate(cases)
     ]
     bank = bank_of(customers=[customer(1)], accounts=[account(20, 1)], change_requests=feed)
-    assert values(twice(guards.open_accounts, bank), "outcome") == ["below_minimum", "opened", "opened", "unknown_customer"]
+    assert values(twice(guards.open_accounts, bank), "outcome") == [
+        "below_minimum",
+        "opened",
+        "opened",
+        "unknown_customer",
+    ]
     assert values(bank["accounts"], "account_id", "account_balance") == [(20, 0), (21, 5000), (22, 1)]
     assert values(bank["minimum_balance_audit"], "customer_id", "amount_recorded") == [(9, 5000)]
 
@@ -223,18 +257,29 @@ def test_deletion_takes_the_cards_along_unless_something_holds_the_customer(spar
         fixed_deposits=[deposit(1, 2), deposit(2, 3, maturity_date=today)],
         online_banking_logins=[login(1, 4, 0)],
         credit_cards=[card(1, 5, 0, 1), card(2, 6), card(3, 6)],
-        change_requests=[CARD_UPDATES[0], *(request(10 + n, "delete_customer", customer_id=min(n, 6)) for n in range(1, 8))],
+        change_requests=[
+            CARD_UPDATES[0],
+            *(request(10 + n, "delete_customer", customer_id=min(n, 6)) for n in range(1, 8)),
+        ],
     )
     cards.block_overlimit_cards(spark, bank)
     outcomes = values(twice(guards.delete_customers, bank), "outcome", "cards_deleted")
-    assert outcomes == [("has_obligations", 0)] * 2 + [("still_referenced", 0)] * 3 + [("deleted", 2), ("unknown_customer", 0)]
+    assert outcomes == [("has_obligations", 0)] * 2 + [("still_referenced", 0)] * 3 + [
+        ("deleted", 2),
+        ("unknown_customer", 0),
+    ]
     assert values(bank["customers"], "cust_id") == [1, 2, 3, 4, 5]
     assert values(bank["credit_cards"], "card_id") == [1]
     assert bank["rejected_requests"].count() == 6
 
 
 def test_each_account_column_ends_with_its_last_value(spark, bank_of):
-    updates = [(1, {"account_balance": "7", "status": "closed"}), (1, {"account_balance": "8"}), (1, {"status": None}), (2, {})]
+    updates = [
+        (1, {"account_balance": "7", "status": "closed"}),
+        (1, {"account_balance": "8"}),
+        (1, {"status": None}),
+        (2, {}),
+    ]
     feed = [request(n, "update_account", given, account_id=target) for n, (target, given) in enumerate(updates)]
     bank = bank_of(accounts=[account(1, 1), account(2, 1, status="odd")], change_requests=feed)
     for changed in (1, 0):
@@ -245,8 +290,15 @@ def test_each_account_column_ends_with_its_last_value(spark, bank_of):
 
 
 def test_freezing_and_unfreezing_report_their_counts(spark, bank_of):
-    kinds = [("Business", "999.99", "Active"), ("Business", 1000, "Active"), ("Savings", 1, "Active"), ("Investment", 1000, "account frozen")]
-    bank = bank_of(accounts=[account(n, 1, held, account_type=kind, status=status) for n, (kind, held, status) in enumerate(kinds)])
+    kinds = [
+        ("Business", "999.99", "Active"),
+        ("Business", 1000, "Active"),
+        ("Savings", 1, "Active"),
+        ("Investment", 1000, "account frozen"),
+    ]
+    bank = bank_of(
+        accounts=[account(n, 1, held, account_type=kind, status=status) for n, (kind, held, status) in enumerate(kinds)]
+    )
     for frozen in (1, 0):
         accounts.freeze_risky_accounts(spark, bank)
         assert bank.warehouse.notes["accounts_frozen"] == frozen

@@ -64,10 +64,19 @@ def test_credit_scores_beat_the_mean_and_ignore_held_out_labels(spark, sample):
 
 def test_a_saved_model_scores_without_training(spark, bank_of):
     texts = {"Fees": "the fee is wrong", "Cards": "my card is gone"}
-    bank = bank_of(service_tickets=[ticket(n, issue_category=name, description=texts[name]) for n, name in enumerate(texts)])
+    bank = bank_of(
+        service_tickets=[ticket(n, issue_category=name, description=texts[name]) for n, name in enumerate(texts)]
+    )
     ticket_category_model(spark, bank)
-    assert bank.warehouse.notes["model_ticket_category"].keys() == {"path", "held_out_rows", "accuracy", "baseline_accuracy"}
-    unlabelled = bank.extract("service_tickets").withColumns({"issue_category": F.lit(""), "description": F.upper("description")})
+    assert bank.warehouse.notes["model_ticket_category"].keys() == {
+        "path",
+        "held_out_rows",
+        "accuracy",
+        "baseline_accuracy",
+    }
+    unlabelled = bank.extract("service_tickets").withColumns(
+        {"issue_category": F.lit(""), "description": F.upper("description")}
+    )
     later = Bank(spark, {"service_tickets": unlabelled}, bank.warehouse.folder.path)
     assert predicted(ticket_category_model(spark, later)) == ["fees", "cards"]
     assert predicted(ticket_category_model(spark, later, retrain=True)) == [None, None]
@@ -114,11 +123,15 @@ def test_forecast_beats_last_week_and_ignores_the_future(spark, sample):
     last_week = {(row.branch_id, row.service_day.weekday()): row.actual_amount for row in week}
     rows = result.collect()
     error = np.mean([(float(row.actual_amount) - row.forecast_amount) ** 2 for row in rows])
-    baseline = np.mean([float(row.actual_amount - last_week[row.branch_id, row.service_day.weekday()]) ** 2 for row in rows])
+    baseline = np.mean(
+        [float(row.actual_amount - last_week[row.branch_id, row.service_day.weekday()]) ** 2 for row in rows]
+    )
     assert len(rows) == 14 * bank["branches"].count() and error < 0.8 * baseline
     assert bank.warehouse.notes[FORECASTS] == pytest.approx({"rmse": error**0.5, "baseline_rmse": baseline**0.5})
     inflated = altered(spark, sample, "cash_transactions", "amount", "if(service_date >= '2025-04-01', 9000, amount)")
-    forecasts = (rows.orderBy("branch_id", "service_day").toArrow() for rows in (result, branch_cash_forecast(spark, inflated)))
+    forecasts = (
+        rows.orderBy("branch_id", "service_day").toArrow() for rows in (result, branch_cash_forecast(spark, inflated))
+    )
     np.testing.assert_allclose(*(table["forecast_amount"] for table in forecasts))
 
 
@@ -136,7 +149,9 @@ def test_an_event_is_unusual_only_against_its_own_branch(spark, bank_of):
     def withdrawal(number, name, amount, hour):
         return event(number, "Withdrawal", amount, branch_id=name, service_date=at(60 * hour + number % 60))
 
-    usual = [withdrawal(n, "B1", 100, 12) for n in range(500)] + [withdrawal(n, "B2", 5000, 3) for n in range(500, 1000)]
+    usual = [withdrawal(n, "B1", 100, 12) for n in range(500)] + [
+        withdrawal(n, "B2", 5000, 3) for n in range(500, 1000)
+    ]
     planted = [withdrawal(1001, "B1", 5000, 3), withdrawal(1002, "B1", -100, 12), withdrawal(1003, "B2", 5000, 20)]
     blank = [event(1004, None, None, service_date=None), withdrawal(1005, "B9", 1, 1)]
     bank = bank_of(branches=[branch("B1"), branch("B2")], cash_transactions=usual + 2 * planted + blank)

@@ -31,7 +31,10 @@ class Graph:
 def payee_graph(tables):
     known = {row["cust_id"] for row in tables["customers"]}
     owners = {row["account_id"]: row["customer_id"] for row in tables["accounts"] if row["customer_id"] in known}
-    payees = ((row["account_id"], (row["beneficiary_account_number"] or "").strip(" ")) for row in tables["account_beneficiaries"])
+    payees = (
+        (row["account_id"], (row["beneficiary_account_number"] or "").strip(" "))
+        for row in tables["account_beneficiaries"]
+    )
     return known, Graph((owners[account], number) for account, number in payees if number and account in owners)
 
 
@@ -45,7 +48,9 @@ def test_duplicate_customer_clusters(spark, folder):
     )
     clusters = {row["cust_id"]: graph.hops_from(row["cust_id"]) for row in customers}
     found = networks.duplicate_customer_clusters(spark, folder)
-    assert values(found, *found.columns) == sorted((member, min(group), len(group)) for member, group in clusters.items())
+    assert values(found, *found.columns) == sorted(
+        (member, min(group), len(group)) for member, group in clusters.items()
+    )
     assert max(map(len, clusters.values())) > 2
 
 
@@ -56,7 +61,9 @@ def test_shared_payee_groups(spark, folder):
     for row in tables["accounts"]:
         held[row["customer_id"]] += row["account_balance"] or 0
     groups = {member: graph.hops_from(member) for member in known}
-    expected = [(member, min(group), len(group), sum(held[other] for other in group)) for member, group in groups.items()]
+    expected = [
+        (member, min(group), len(group), sum(held[other] for other in group)) for member, group in groups.items()
+    ]
     found = networks.shared_payee_groups(spark, folder)
     assert values(found, *found.columns) == sorted(expected)
 
@@ -64,7 +71,11 @@ def test_shared_payee_groups(spark, folder):
 def test_frozen_account_proximity(spark, folder):
     tables = read_extracts(folder)
     known, graph = payee_graph(tables)
-    frozen = {row["customer_id"] for row in tables["accounts"] if spelled(row["status"], ("Account Frozen",)) == "Account Frozen"}
+    frozen = {
+        row["customer_id"]
+        for row in tables["accounts"]
+        if spelled(row["status"], ("Account Frozen",)) == "Account Frozen"
+    }
     ways = defaultdict(list)
     for source in frozen & known:
         for member, hops in graph.hops_from(source).items():

@@ -55,7 +55,9 @@ def test_no_group_of_a_timeline_exceeds_the_limit(spark, group_rows):
 @whole_and_split
 def test_running_sums_and_previous_values(spark, group_rows, limit):
     dice = Random(1)
-    rows = [(n, dice.choice("aab") if n % 20 else "c", dice.randint(-5, 5), n if n % 47 == 9 else None) for n in range(200)]
+    rows = [
+        (n, dice.choice("aab") if n % 20 else "c", dice.randint(-5, 5), n if n % 47 == 9 else None) for n in range(200)
+    ]
     sums, marks, expected = defaultdict(int), {}, []
     for _, key, amount, mark in rows:
         sums[key] += amount
@@ -226,7 +228,9 @@ def test_nearest_sources(spark, group_rows, limit):
         for member, hops in distances(links, source).items():
             reach[member].append((hops, source))
     with group_rows(limit):
-        found = nearest_sources(table(spark, links, "member long, token string"), table(spark, [*zip(sources)], "member long"))
+        found = nearest_sources(
+            table(spark, links, "member long, token string"), table(spark, [*zip(sources)], "member long")
+        )
     assert values(found, *found.columns) == sorted((member, *min(ways)) for member, ways in reach.items())
 
 
@@ -264,7 +268,11 @@ def test_a_quotient_is_rounded_once(spark, pairs):
     just_below_half = (10**15 - 1, 2 * 10**19)
     pairs = [*pairs, just_below_half, (1, 20000), (-1, 20000), (5, 0)]
     rows = [(n, Decimal(a) / 100, Decimal(b) / 100) for n, (a, b) in enumerate(pairs)]
-    result = table(spark, rows, "n int, a decimal(38,2), b decimal(38,2)").withColumn("q", F.expr(rounded_quotient("a", "b", 4)))
+    result = table(
+        spark, rows, "n int, a decimal(38,2), b decimal(38,2)"
+    ).withColumn("q", F.expr(rounded_quotient("a", "b", 4)))
     half = Fraction(1, 2)
-    expected = [Decimal(int(Fraction(a, b) * 10**4 + (half if a * b > 0 else -half))) / 10**4 if b else None for a, b in pairs]
+    expected = [
+        Decimal(int(Fraction(a, b) * 10**4 + (half if a * b > 0 else -half))) / 10**4 if b else None for a, b in pairs
+    ]
     assert values(result, "q") == expected

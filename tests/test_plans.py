@@ -9,13 +9,28 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Bank
 from ledgerloom.jobs import loans_sql
-from ledgerloom.plans import catalog, close, ingest, load, load_sql, publish, refresh, runs_sql
+from ledgerloom.plans import catalog, close, close_sql, ingest, load, load_sql, publish, refresh, refresh_sql
 from ledgerloom.plans.replay import replay_request_log
 from ledgerloom.quality import checks
 from ledgerloom.reports import metrics_sql, portfolio, standard, standard_sql, views_sql
 from ledgerloom.schema import ACCOUNT_TYPES, AUDIT_TABLES, TABLES
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import account, at, branch, card, customer, deliver, deposit, event, login, new_customer, payment, request, ticket, values
+from tests.rows import (
+    account,
+    at,
+    branch,
+    card,
+    customer,
+    deliver,
+    deposit,
+    event,
+    login,
+    new_customer,
+    payment,
+    request,
+    ticket,
+    values,
+)
 
 LOGIN_COLUMNS = ["login_id", "customer_id", "login_status", "ip_address"]
 
@@ -46,7 +61,13 @@ def test_a_stopped_load_resumes_and_leaves_tables_that_break_no_rule(spark, crow
     assert vetted.count("customers") == 1 and vetted.count("accounts") == 2
 
     loaded = Bank(spark, warehouse=tmp_path)
-    for check in (checks.missing_values, checks.values_out_of_range, checks.unknown_codes, checks.repeated_values, checks.orphans):
+    for check in (
+        checks.missing_values,
+        checks.values_out_of_range,
+        checks.unknown_codes,
+        checks.repeated_values,
+        checks.orphans,
+    ):
         assert check(spark, loaded).isEmpty()
     assert set(values(loaded["accounts"], "account_type")) <= set(ACCOUNT_TYPES)
     assert loaded["customers_quarantine"].where("size(broken_rules) = 0").isEmpty()
@@ -54,7 +75,15 @@ def test_a_stopped_load_resumes_and_leaves_tables_that_break_no_rule(spark, crow
 
 
 def test_reports_on_nested_tables_are_the_same_after_a_load(spark, bank_of):
-    employee = {"employee_id": 1, "first_name": "A", "last_name": "B", "job_title": "C", "email": "d", "phone": "e", "salary": 5}
+    employee = {
+        "employee_id": 1,
+        "first_name": "A",
+        "last_name": "B",
+        "job_title": "C",
+        "email": "d",
+        "phone": "e",
+        "salary": 5,
+    }
     due = {"schedule_id": 1, "interest_amount": 3, "scheduled_date": date(2025, 1, 1), "status": "scheduled"}
     bank = bank_of(
         branches=[branch("B1", 10000, employees=[employee]), branch("B2")],
@@ -64,7 +93,12 @@ def test_reports_on_nested_tables_are_the_same_after_a_load(spark, bank_of):
         service_tickets=[ticket(1, feedback={"feedback_id": 1, "rating": 4}), ticket(2)],
     )
     load.load_bank(spark, bank)
-    for report in (standard.employee_directory, portfolio.branch_scorecard, portfolio.deposit_interest_due, portfolio.ticket_feedback_summary):
+    for report in (
+        standard.employee_directory,
+        portfolio.branch_scorecard,
+        portfolio.deposit_interest_due,
+        portfolio.ticket_feedback_summary,
+    ):
         assert not report(spark, bank).isEmpty()
         assert_same_rows(report(spark, bank), report(spark, bank.extracts))
 
@@ -102,7 +136,9 @@ def test_appended_rows_get_defaults_and_ids_and_keep_the_rules(spark, bank_of):
     given = [(None, 1, "b"), (None, 1, "a"), (9, 1, "chosen"), (5, 1, "taken"), (3, 2, None)]
     rows = spark.createDataFrame(given, "ticket_id long, account_id long, issue_category string")
     load.append_rows(bank, "service_tickets", rows, now=datetime(2025, 3, 1, 0, 7))
-    added = values(bank["service_tickets"].where("ticket_id <> 5"), "ticket_id", "issue_category", "status", "created_date")
+    added = values(
+        bank["service_tickets"].where("ticket_id <> 5"), "ticket_id", "issue_category", "status", "created_date"
+    )
     assert added == [(9, "chosen", "Open", at(7)), (10, "a", "Open", at(7)), (11, "b", "Open", at(7))]
     refused = values(bank["service_tickets_quarantine"], "ticket_id", "broken_rules")
     assert refused == [(3, ["not_null:issue_category", "foreign_key:account_id"]), (5, ["unique"])]
@@ -127,9 +163,14 @@ def test_cash_files_load_once_and_bad_lines_are_kept_once(spark, bank_of, tmp_pa
     bank = bank_of(branches=[branch()])
     for paths in (folders[:1], folders[1:], folders):
         ledger = ingest.ingest_cash_files(spark, bank, list(map(str, paths)))
-    assert values(ledger, "channel", "service_type", "service_date", "amount") == [("ATM", "Deposit", None, 5.5), ("In-Store", "Transfer", at(2), None)]
+    assert values(ledger, "channel", "service_type", "service_date", "amount") == [
+        ("ATM", "Deposit", None, 5.5),
+        ("In-Store", "Transfer", at(2), None),
+    ]
     assert sorted(values(bank[ingest.QUARANTINE], "line", "reason")) == list(bad.items())
-    assert {Path(file).parent.name for file in ledger.inputFiles()} == {"recorded_day=2025-03-01", "recorded_day=2025-03-02"}
+    assert {
+        Path(file).parent.name for file in ledger.inputFiles()
+    } == {"recorded_day=2025-03-01", "recorded_day=2025-03-02"}
 
 
 def test_publishing_replaces_the_whole_set_or_nothing(spark, crowded, tmp_path, monkeypatch):
@@ -143,7 +184,9 @@ def test_publishing_replaces_the_whole_set_or_nothing(spark, crowded, tmp_path,
 
     publish.publish_reports(spark, bank)
     for report in publish.REPORTS:
-        assert_same_rows(bank[report.__name__], run_sql(getattr(standard_sql, f"{report.__name__.upper()}_SQL"), crowded))
+        assert_same_rows(
+            bank[report.__name__], run_sql(getattr(standard_sql, f"{report.__name__.upper()}_SQL"), crowded)
+        )
     (part,) = bank.warehouse.tables["customer_total_balance"].parts
     written = pq.read_table(tmp_path / part.path)["total_balance"].to_pylist()
     assert written == sorted(written, reverse=True)
@@ -177,7 +220,7 @@ def test_a_close_that_stops_after_every_stage_ends_the_same(spark, crowded, tmp_
         monkeypatch.setattr(close._Close, finished, lambda *_: pytest.fail("a finished stage ran again"))
     bank = Bank(spark, crowded, tmp_path)
     for _ in range(2):
-        assert_same_rows(close.end_of_day_close(spark, bank), run_sql(runs_sql.CLOSE_SUMMARY_SQL, crowded))
+        assert_same_rows(close.end_of_day_close(spark, bank), run_sql(close_sql.CLOSE_SUMMARY_SQL, crowded))
     assert bank.warehouse.version == 1
     assert checks.orphans(spark, bank).where("table_name LIKE '%audit'").isEmpty()
 
@@ -205,7 +248,7 @@ def test_daily_summary_does_not_depend_on_the_increments(spark, crowded):
     bank = Bank(spark, crowded)
     for increment in overlapping(bank["cash_transactions"], "transaction_id"):
         refresh.merge_cash_increment(bank, increment)
-    assert_same_rows(bank[refresh.DAILY_SUMMARY], run_sql(runs_sql.DAILY_TRANSACTION_SUMMARY_SQL, crowded))
+    assert_same_rows(bank[refresh.DAILY_SUMMARY], run_sql(refresh_sql.DAILY_TRANSACTION_SUMMARY_SQL, crowded))
 
 
 def test_branch_totals_do_not_depend_on_the_increments(spark, crowded):
@@ -213,4 +256,4 @@ def test_branch_totals_do_not_depend_on_the_increments(spark, crowded):
     refresh.start_branch_totals(bank)
     for increment in overlapping(bank["change_requests"], "request_id"):
         refresh.merge_balance_increment(bank, increment)
-    assert_same_rows(bank[refresh.BRANCH_TOTALS], run_sql(runs_sql.BRANCH_TOTALS_SQL, crowded))
+    assert_same_rows(bank[refresh.BRANCH_TOTALS], run_sql(refresh_sql.BRANCH_TOTALS_SQL, crowded))

@@ -20,14 +20,24 @@ from tests.rows import (
 
 
 def assert_as_one_by_one(bank: Bank) -> dict:
-    outcomes = {(row.request_type, row.request_id): row.outcome for row in replay_request_log(bank.spark, bank).collect()}
+    outcomes = {
+        (row.request_type, row.request_id): row.outcome for row in replay_request_log(bank.spark, bank).collect()
+    }
     expected = OneByOne(read_extracts(bank.extracts))
     assert outcomes == expected.outcomes
-    for name, wanted in (("customers", expected.customers), ("accounts", expected.accounts), ("credit_cards", expected.cards)):
+    for name, wanted in (
+        ("customers", expected.customers),
+        ("accounts", expected.accounts),
+        ("credit_cards", expected.cards),
+    ):
         columns = [column for column in bank[name].columns if column != "cust_ssn"]
-        assert values(bank[name], *columns) == [tuple(wanted[key][column] for column in columns) for key in sorted(wanted)]
+        assert values(bank[name], *columns) == [
+            tuple(wanted[key][column] for column in columns) for key in sorted(wanted)
+        ]
     assert dict(values(bank["loan_score_audit"], "request_id", "la_score")) == expected.scores
-    assert values(bank["blocked_card_audit"], "request_type", "request_id", "card_id", "old_status") == sorted(expected.blocks)
+    assert values(
+        bank["blocked_card_audit"], "request_type", "request_id", "card_id", "old_status"
+    ) == sorted(expected.blocks)
     return outcomes
 
 

@@ -30,7 +30,9 @@ def test_balances_sort_as_text_unless_asked_otherwise(spark, bank_of):
     bank = bank_of(customers=[customer(n) for n in (1, 2, 3)], accounts=[account(1, 2, 10), account(2, 3, 9)])
 
     def totals(**options):
-        return [row.total_account_balance for row in standard.customer_balance_summary(spark, bank, **options).collect()]
+        return [
+            row.total_account_balance for row in standard.customer_balance_summary(spark, bank, **options).collect()
+        ]
 
     assert totals() == ["$ 9.00", "$ 10.00", None]
     assert totals(sort_by_value=True) == ["$ 10.00", "$ 9.00", None]
@@ -49,7 +51,9 @@ def test_customary_figures_beside_corrected_ones(spark, bank_of):
     assert values(views.customer_account_overview(spark, bank), *figures) == [(220, 120)]
     holdings = standard.beneficiary_deposit_holdings(spark, bank)
     assert values(holdings, *holdings.columns[3:]) == [("José", 8000, 4000)]
-    assert values(metrics.debt_to_liquidity(spark, bank), "debt_to_liquidity", "corrected_ratio") == [(0.666667, 0.333333)]
+    assert values(
+        metrics.debt_to_liquidity(spark, bank), "debt_to_liquidity", "corrected_ratio"
+    ) == [(0.666667, 0.333333)]
     assert standard.deposits_with_accounts(spark, bank).count() == 6
     assert standard.deposits_with_accounts(spark, bank, active_deposits_only=True).count() == 4
 
@@ -61,7 +65,9 @@ def test_high_debt_is_judged_card_by_card(spark, bank_of):
 
 
 def test_quoted_return_rounds_the_rate_to_a_whole_percent(spark, bank_of):
-    bank = bank_of(fixed_deposits=[deposit(1, 1, 1000, "4.49"), deposit(2, 1, 1000, "4.50"), deposit(3, 1, status="Closed")])
+    bank = bank_of(
+        fixed_deposits=[deposit(1, 1, 1000, "4.49"), deposit(2, 1, 1000, "4.50"), deposit(3, 1, status="Closed")]
+    )
     found = values(metrics.deposit_annual_return(spark, bank).drop("customer_id"), "apr_return", "corrected_return")
     assert found == [(40.0, 44.9), (50.0, 45.0), (None, None)]
 
@@ -73,7 +79,15 @@ def test_suggestion_changes_on_the_birthday(spark, bank_of):
     def products(as_of):
         return [name.split()[0] for name in values(metrics.account_suggestion(spark, bank, as_of), "suggested_account")]
 
-    assert products(date(2025, 4, 15))[:7] == ["Youth", "Student", "Student", "Standard", "Standard", "Senior", "Senior"]
+    assert products(date(2025, 4, 15))[:7] == [
+        "Youth",
+        "Student",
+        "Student",
+        "Standard",
+        "Standard",
+        "Senior",
+        "Senior",
+    ]
     assert [products(date(2022, 2, 28))[7], products(date(2022, 3, 1))[7]] == ["Youth", "Student"]
 
 
@@ -95,9 +109,14 @@ def test_a_loan_score_is_rounded_before_it_is_compared(spark, bank_of):
     bank = bank_of(
         customers=[customer(n, credit_score=850) for n in (1, 2, 3, 4)],
         accounts=[account(1, 1, "1999.00"), account(2, 2, "1998.99"), account(3, 3, None)],
-        loan_applications=[application(n, *case) for n, case in enumerate([(1, 10000), (2, 10000), (3, 0), (3, 5), (4, 0)])],
+        loan_applications=[
+            application(n, *case) for n, case in enumerate([(1, 10000), (2, 10000), (3, 0), (3, 5), (4, 0)])
+        ],
     )
-    found = [(score if score is None else float(score), decision) for score, decision in values(review_loans(spark, bank), "la_score", "decision")]
+    found = [
+        (score if score is None else float(score), decision)
+        for score, decision in values(review_loans(spark, bank), "la_score", "decision")
+    ]
     assert found == [(0.6, "Accepted"), (0.5999, "Declined"), (0, "Declined"), (None, "Declined"), (None, "Declined")]
 
 
@@ -108,7 +127,9 @@ def test_previews_can_be_narrowed(spark, bank_of):
         fixed_deposits=[deposit(1, 7), deposit(2, 7)],
     )
     assert values(previews.cash_activity_with_holdings(spark, bank, "ATM"), "amount", "vault_id") == [(5, 10), (5, 11)]
-    assert values(previews.deposit_lookup(spark, bank, spark.range(2, 9).toDF("fixeddeposits_id")), "fixeddeposits_id") == [2]
+    assert values(
+        previews.deposit_lookup(spark, bank, spark.range(2, 9).toDF("fixeddeposits_id")), "fixeddeposits_id"
+    ) == [2]
 
 
 def test_sql_functions_on_known_and_unknown_ids(spark, bank_of):

@@ -14,7 +14,21 @@ from ledgerloom.streaming import monitors, monitors_sql, postings, postings_sql
 from ledgerloom.streaming.feeds import Pace
 from tests.comparison import assert_same_rows, run_sql
 from tests.crowded_bank import crowded_tables
-from tests.rows import account, at, branch, card, customer, deliver, event, login, payment, request, values, wall_clock, write_extracts
+from tests.rows import (
+    account,
+    at,
+    branch,
+    card,
+    customer,
+    deliver,
+    event,
+    login,
+    payment,
+    request,
+    values,
+    wall_clock,
+    write_extracts,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 CHANGES, PAYMENTS, LOGINS, CASH = "change_requests", "payment_requests", "online_banking_logins", "cash_transactions"
@@ -58,7 +72,10 @@ STREAMS = {
     postings.stream_vault_holdings: (postings_sql.VAULT_OUTCOMES_SQL, {CASH: lambda row: row["recorded_at"]}),
     monitors.stream_atm_branch_totals: (monitors_sql.ATM_DAILY_TOTALS_SQL, {CASH: any_order}),
     monitors.stream_failed_login_bursts: (monitors_sql.FAILED_LOGIN_BURSTS_SQL, {LOGINS: any_order}),
-    monitors.stream_payments_after_failed_logins: (monitors_sql.FLAGGED_PAYMENTS_SQL, {LOGINS: any_order, PAYMENTS: any_order}),
+    monitors.stream_payments_after_failed_logins: (
+        monitors_sql.FLAGGED_PAYMENTS_SQL,
+        {LOGINS: any_order, PAYMENTS: any_order},
+    ),
 }
 
 
@@ -120,7 +137,9 @@ def test_a_stream_takes_over_from_a_batch_run(spark, bank_of):
     )
     payments.post_card_payments(spark, bank)
     deliver(bank.extracts, PAYMENTS, [payment(2, 1, 1, 1, 40)])
-    assert values(postings.stream_card_payments(spark, bank), "outcome", "account_balance") == [("posted", 60), ("posted", 20)]
+    assert values(
+        postings.stream_card_payments(spark, bank), "outcome", "account_balance"
+    ) == [("posted", 60), ("posted", 20)]
     assert values(bank["card_payment_audit"], "request_id") == [1, 2]
 
 
