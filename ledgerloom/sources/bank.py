@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +29,22 @@ class Bank:
     def __init__(self, spark: SparkSession, extracts: Extracts | None = None, warehouse: str | PathLike | None = None):
         self.spark = configure(spark)
         self.extracts = extracts or {}
-        if warehouse:
-            self.warehouse = Warehouse(spark, str(warehouse))
+        self._warehouse = Warehouse(spark, str(warehouse)) if warehouse else None
 
-    @cached_property
+    @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, scratch.new_path(self.spark))
+        """Made on first use if none was given, so that a plain report needs no place to write to."""
+        if self._warehouse is None:
+            self._warehouse = Warehouse(self.spark, scratch.new_path(self.spark))
+        return self._warehouse
 
     def stores(self, name: str) -> bool:
         """Whether a job has committed this table."""
-        return "warehouse" in vars(self) and name in self.warehouse.tables
+        return self._warehouse is not None and name in self._warehouse.tables
 
     def table_names(self) -> list[str]:
         """The declared tables, and the further ones that jobs have written."""
-        return list(TABLES | (self.warehouse.tables if "warehouse" in vars(self) else {}))
+        return list(TABLES | (self._warehouse.tables if self._warehouse else {}))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its own columns only. Rows of a raw feed come as delivered, copies included."""
@@ -111,7 +112,7 @@ class Bank:
     def draft(self, name: str) -> Iterator[Bank]:
         """A bank whose commits survive a stop, but reach the readers of this one only when the block ends."""
         draft = Bank(self.spark, self.extracts)
-        draft.warehouse = self.warehouse.draft(name)
+        draft._warehouse = self.warehouse.draft(name)
         yield draft
         self.warehouse.commit(draft.warehouse.tables, draft.warehouse.notes)
 

@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.schema import TABLES
 from ledgerloom.session import side_by_side
@@ -27,8 +28,8 @@ class _Edit(NamedTuple):
 class Change:
     """Obtained from ``Bank.change()``.
 
-    The first change to a table stores all of it. Later ones store only the rows that they touch,
-    so a micro-batch does not rewrite the accounts of the whole bank.
+    The first change to a table stores all of it, as does one that widens a type. Others store only
+    the rows that they touch, so a micro-batch does not rewrite the accounts of the whole bank.
     """
 
     def __init__(self, warehouse: Warehouse, current: Callable[[str], DataFrame | None]):
@@ -105,19 +106,15 @@ class Change:
         return self._warehouse.scan(ddl, paths)
 
     def _store(self, name: str) -> Stored:
-        edits, parts = self._edits[name], self._parts(name)
+        edits, warehouse = self._edits[name], self._warehouse
+        if name not in self._replaced and self._takes_parts(name, sum(bool(edit.key) for edit in edits)):
+            ddl, parts = warehouse.tables[name]
+            schema = StructType.fromDDL(ddl)
+            fields = (field for edit in edits for field in edit.rows.schema.toNullable())
+            if all(field.dataType == schema[field.name].dataType for field in fields):
+                added = (Part(warehouse.write(name, rows), key, adds_rows) for rows, key, adds_rows in edits)
+                return Stored(ddl, [*parts, *added])
         table = None if name in self._replaced else self._current(name)
         for edit in edits:
-            if table is not None:
-                table = overlay(table, *edit)
-            elif edit.adds_rows:
-                table = edit.rows
-        ddl = ddl_of(table.schema)
-        extends = name not in self._replaced and self._takes_parts(name, sum(bool(edit.key) for edit in edits))
-        if not extends or ddl != self._warehouse.tables[name].ddl:
-            return Stored(ddl, [Part(self._warehouse.write(name, table))])
-        types = dict(table.dtypes)
-        for rows, key, adds_rows in edits:
-            typed = rows.selectExpr(*(f"CAST({column} AS {types[column]}) AS {column}" for column in rows.columns))
-            parts = [*parts, Part(self._warehouse.write(name, typed), key, adds_rows)]
-        return Stored(ddl, parts)
+            table = edit.rows if table is None else overlay(table, *edit)
+        return Stored(ddl_of(table.schema), [Part(warehouse.write(name, table))])

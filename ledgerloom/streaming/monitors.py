@@ -1,14 +1,17 @@
 """Live totals and alerts. They watch the feeds and change none of the bank's own tables.
 
-A row counts however late it arrives, and a copy is dropped however long after the original, so
-there is no watermark. Spark's state store remembers the keys that were seen. Everything else is
-kept in tables, and a micro-batch corrects only the part of them that it touches.
+A row counts however late it arrives, and a copy is dropped however long after the original, so there
+is no watermark. The totals only need to remember keys and sums, which Spark's state store does. The
+alerts need the earlier events themselves, so they keep them in a table, and a micro-batch corrects
+only the alerts that it touches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +40,25 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def _timed_failures(bank: Bank, pace: Pace, *columns: Column) -> DataFrame:
-    """Each failed login that has a customer and a time, once. ``time`` is in microseconds."""
+    """The failed logins that have a customer and a ``time``, which is in microseconds."""
     return (
         read_feed(bank, "online_banking_logins", pace)
         .where(is_code("login_status", "Failed"))
         .select("login_id", "customer_id", micros("login_timestamp").alias("time"), *columns)
         .dropna(subset=["customer_id", "time"])
-        .dropDuplicates(["login_id"])
     )
 
 
+def _first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each row once. A stream's ``dropDuplicates`` combines nothing before its shuffle, so that is done first."""
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates(key)
+
+
 def _wall_clock(time: str) -> Column:
     return F.timestamp_micros(time).cast("timestamp_ntz")
 
@@ -61,9 +73,9 @@ def stream_atm_branch_totals(spark: SparkSession, source: Source, pace: Pace = D
         .withColumns({"service_day": F.to_date("service_date"), "service_type": code("service_type", CASH_MOVEMENTS)})
         .select(*EVENT_KEY, *key, "amount")
         .dropna(subset=key)
-        .dropDuplicates(EVENT_KEY)
     )
-    totals = events.groupBy(*key).agg(F.count("*").alias("transaction_count"), total("amount").alias("total_amount"))
+    sums = F.count("*").alias("transaction_count"), total("amount").alias("total_amount")
+    totals = _first_deliveries(events, EVENT_KEY).groupBy(*key).agg(*sums)
 
     def store(change: Change, changed: DataFrame) -> None:
         change.upsert(ATM_TOTALS, at_known_branches(bank, materialize(changed)), *key)
@@ -74,7 +86,7 @@ def stream_atm_branch_totals(spark: SparkSession, source: Source, pace: Pace = D
 
 def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_failures: int) -> None:
     """Work out again the bursts that the new failures may extend or join, and leave the older ones."""
-    failures = change.record(BURST_FAILURES, batch)
+    failures = change.record(BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "time").distinct())
     key = ["customer_id", "first_failure"]
     if bank.stores(BURSTS):
         earliest = failures.groupBy("customer_id").agg(F.min("time").alias("earliest"))
@@ -121,27 +133,28 @@ def stream_failed_login_bursts(
     return bank[BURST_ALERTS]
 
 
+def _near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
+    """The rows in the same slot as one of their customer's ``others``, or ``step`` slots on from it."""
+    slots = others.selectExpr("customer_id", f"explode(array(slot, slot + {step})) AS slot").distinct()
+    return lookup(rows, slots, slots.columns, "left_semi")
+
+
 def _flag_payments(bank: Bank, change: Change, batch: DataFrame, lookback: int) -> None:
     """Count the failures before each new request, and again before each old one that a new failure precedes.
 
     Time is cut into slots as long as ``lookback``. A failure bears on requests in its own slot and
     the next, and a request needs the failures of its own slot and the one before.
     """
-    slot = F.expr(f"(time - pmod(time, {lookback})) div {lookback}")
-    new = change.record(WATCHED_EVENTS, batch.withColumn("slot", slot))
-    requests, failures = new.where("request_id IS NOT NULL"), new.where("login_id IS NOT NULL")
+    slotted = batch.withColumn("slot", F.expr(f"(time - pmod(time, {lookback})) div {lookback}"))
+    new = change.record(WATCHED_EVENTS, bank.unseen(slotted, WATCHED_EVENTS, ["is_request", "id"], "slot").distinct())
+    requests, failures = new.where("is_request"), new.where("NOT is_request")
     if bank.stores(WATCHED_EVENTS):
         first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         old = bank[WATCHED_EVENTS].where(F.col("slot").between(first, last))
-
-        def old_rows_near(rows: DataFrame, step: int, having: str) -> DataFrame:
-            slots = rows.selectExpr("customer_id", f"explode(array(slot, slot + {step})) AS slot").distinct()
-            return lookup(old.where(f"{having} IS NOT NULL"), slots, slots.columns, "left_semi")
-
-        requests = requests.unionByName(old_rows_near(failures, 1, "request_id"))
-        failures = failures.unionByName(old_rows_near(requests, -1, "login_id"))
-    counted = count_preceding(requests, failures, "customer_id", "request_id", lookback).select(
-        "request_id",
+        requests = requests.unionByName(_near(old.where("is_request"), failures, step=1))
+        failures = failures.unionByName(_near(old.where("NOT is_request"), requests, step=-1))
+    counted = count_preceding(requests, failures, "customer_id", "id", lookback).select(
+        F.col("id").alias("request_id"),
         "customer_id",
         "amount",
         F.col("events").alias("failures"),
@@ -161,12 +174,12 @@ def stream_payments_after_failed_logins(
     requests = (
         read_feed(bank, "payment_requests", pace)
         .where("customer_id IS NOT NULL")
-        .select("request_id", "customer_id", "amount", micros("requested_at").alias("time"))
-        .dropDuplicates(["request_id"])
+        .selectExpr("true AS is_request", "request_id AS id", "customer_id", "amount", "unix_micros(requested_at) time")
     )
+    failures = _timed_failures(bank, pace, F.lit(False).alias("is_request")).withColumnRenamed("login_id", "id")
 
     def flag(change: Change, batch: DataFrame) -> None:
         _flag_payments(bank, change, batch, lookback // _MICROSECOND)
 
-    follow(bank, "payments_after_failed_logins", stacked([requests, _timed_failures(bank, pace)]), flag, pace)
+    follow(bank, "payments_after_failed_logins", stacked([requests, failures]), flag, pace)
     return bank[FLAGGED_PAYMENTS]

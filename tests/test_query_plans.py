@@ -29,13 +29,14 @@ def plan(capsys):
 
 @contextmanager
 def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize("query", DECLARATIVE, ids=lambda query: query.__name__)
