@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import moment
@@ -14,13 +14,12 @@ from ledgerloom.operators.floored_balance import floored_balances
 from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING, VAULT_FLOOR
-from ledgerloom.reports.holdings import cash_events, cash_movements
 from ledgerloom.schema import ATM, COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.events import EVENT_KEY, cash_movements, event_columns
 
 CASH_LOG = "cash_outcomes"
-EVENT_KEY = ["channel", "transaction_id"]
 EVENT_ORDER = ("service_date", "channel", "transaction_id")
 EVENT_DETAILS = ("branch_id", "service_date", "amount", "recorded_at")
 
@@ -36,7 +35,7 @@ def single_vaults(bank: Bank) -> DataFrame:
 
 def pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
     """Each event that has not been judged yet, once."""
-    return cash_events(bank.unseen(feed, CASH_LOG, EVENT_KEY, "recorded_at"), *EVENT_DETAILS)
+    return event_columns(bank.unseen(feed, CASH_LOG, EVENT_KEY, "recorded_at"), *EVENT_DETAILS).distinct()
 
 
 def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None) -> DataFrame:
@@ -139,10 +138,10 @@ def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     Nothing is written. Events without a time make a last row with a null day.
     """
     bank = open_bank(spark, source)
-    feed = bank["cash_transactions"]
-    outcomes = judge_events(bank, cash_movements(feed, "branch_id", "service_date", "amount"), census=feed)
+    events = cash_movements(bank, "branch_id", "service_date", "amount")
+    outcomes = judge_events(bank, events, census=bank["cash_transactions"])
 
-    def posted(service_type: str):
+    def posted(service_type: str) -> Column:
         return total(F.expr(f"if(outcome = 'posted' AND service_type = '{service_type}', amount, 0)"))
 
     days = (
@@ -180,9 +179,9 @@ def vault_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = open_bank(spark, source)
     vaults = single_vaults(bank)
-    feed = bank["cash_transactions"].where(F.abs("amount") <= MAX_POSTING).join(vaults, "branch_id", "left_semi")
-    events = cash_movements(feed, "branch_id", "service_date", "amount")
-    timeline = Timeline.of(events, ["branch_id"], EVENT_ORDER, census=feed)
+    events = cash_movements(bank, "branch_id", "service_date", "amount").where(F.abs("amount") <= MAX_POSTING)
+    events = events.join(vaults, "branch_id", "left_semi")
+    timeline = Timeline.of(events, ["branch_id"], EVENT_ORDER, census=bank["cash_transactions"])
     moved = timeline.running(sums={"moved": to_cents(F.expr(_SIGNED_AMOUNT))}).rows
     lows = moved.groupBy("branch_id").agg(F.expr("min(struct(moved, isnull(service_date), service_date)) AS low"))
     lowest = F.col("holdings_amount") + from_cents(F.col("low.moved"))

@@ -11,7 +11,6 @@ from ledgerloom.functions.text import is_code
 from ledgerloom.operators.maintenance import highest_id
 from ledgerloom.operators.numbering import numbered
 from ledgerloom.policy import BUSINESS_TIME
-from ledgerloom.reports.holdings import failed_logins
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
 
@@ -20,9 +19,10 @@ AUDIT = "failed_login_audit"
 
 def audit_logins(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Audit the failures of ``feed`` that are new, numbered on from the last audit row in login order."""
-    new = bank.unseen(feed.where(is_code("login_status", "Failed")), AUDIT, ["login_id"], "login_id")
+    failures = feed.where(is_code("login_status", "Failed")).select("login_id", "customer_id", "ip_address")
+    new = bank.unseen(failures, AUDIT, ["login_id"], clustered_by="login_id").distinct()
     last_id = highest_id(bank[AUDIT].select("audit_id")) if bank.stores(AUDIT) else 0
-    rows = numbered(failed_logins(new, "customer_id", "ip_address"), ["login_id"], "audit_id", last_id).selectExpr(
+    rows = numbered(new, ["login_id"], "audit_id", last_id).selectExpr(
         "audit_id",
         # The established wording of this audit.
         "'Online_Banking_Logins' AS table_name",

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.numbering import numbered
-from ledgerloom.reports.holdings import at_known_branches, cash_events
+from ledgerloom.reports.holdings import at_known_branches
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.events import cash_events
 from ledgerloom.sources.scratch import materialize
 
 # The whole bank's histogram counts as this many events of each branch, which steadies a small branch.
@@ -41,7 +42,7 @@ def unusual_cash_activity(spark: SparkSession, source: Source, threshold: float
     of the day in that channel. The score is their sum; a missing amount or time adds nothing.
     """
     bank = open_bank(spark, source)
-    events = cash_events(bank["cash_transactions"], "branch_id", "service_date", "amount")
+    events = cash_events(bank, "branch_id", "service_date", "amount")
     events = at_known_branches(bank, events).selectExpr(
         "*", "coalesce(service_type, 'Other') AS kind", f"{_AMOUNT_BIN} AS size", "hour(service_date) AS hour"
     )

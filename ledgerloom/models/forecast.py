@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total, zero_filled
-from ledgerloom.functions.text import is_code
 from ledgerloom.models.training import root_mean_square
 from ledgerloom.policy import MAX_POSTING
-from ledgerloom.reports.holdings import cash_events
 from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.sources.events import cash_events
 from ledgerloom.sources.scratch import materialize
 
 FORECASTS = "branch_cash_forecasts"
@@ -28,9 +27,8 @@ HALF_LIFE_DAYS = 120
 
 def _daily_demand(bank: Bank, start: date, days: int) -> DataFrame:
     """Withdrawals for every branch and day, quiet days too, from the branch's first up to the end of the forecast."""
-    feed = bank["cash_transactions"].where(is_code("service_type", "Withdrawal"))
-    feed = feed.where(F.col("amount").between(0, MAX_POSTING))
-    events = cash_events(feed, "branch_id", "amount", F.to_date("service_date").alias("service_day"))
+    events = cash_events(bank, "branch_id", "amount", F.to_date("service_date").alias("service_day"))
+    events = events.where(f"service_type = 'Withdrawal' AND amount BETWEEN 0 AND {MAX_POSTING}")
     demand = materialize(events.groupBy("branch_id", "service_day").agg(total("amount").alias("actual_amount")))
     firsts = demand.groupBy("branch_id").agg(F.min("service_day").alias("first_day"))
     calendar = F.explode(F.sequence(F.least("first_day", F.lit(start)), F.lit(start + timedelta(days - 1))))

@@ -12,8 +12,8 @@ from ledgerloom.jobs.payments import judge_payments
 from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, requests_of
 from ledgerloom.operators.joins import stacked
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.reports.holdings import failed_logins
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.events import failed_logins
 from ledgerloom.sources.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = open_bank(spark, source)
     changes, payments = bank["change_requests"], bank["payment_requests"]
-    logins = failed_logins(bank["online_banking_logins"], "customer_id", "login_timestamp")
+    logins = failed_logins(bank, "customer_id", "login_timestamp")
     audited = {
         "account_refused": screen_openings(requests_of(changes, OPEN_ACCOUNT)).where("outcome = 'below_minimum'"),
         "card_blocked": judge_card_updates(bank, requests_of(changes, UPDATE_CARD)).where("blocked"),

@@ -18,15 +18,9 @@ CASH = TABLES["cash_transactions"]
 QUARANTINE = f"{CASH_LEDGER}_quarantine"
 
 
-def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
-    """Append the events in some CSV files or folders to the ledger, which is stored by day of arrival.
-
-    An event is loaded once, whichever files and runs it comes in. A line is quarantined, also once
-    and with its reason, if it does not fit the types or has an unknown branch or service type.
-    Returns the whole ledger.
-    """
-    bank = open_bank(spark, source)
-    lines = flag_matches(read_csv_lines(spark, paths, CASH), keys_of(bank, "branches", "branch_id"), "has_branch")
+def _judged_lines(bank: Bank, paths: Sequence[str]) -> DataFrame:
+    """Distinct events with a null ``reason``, and distinct bad lines, each as its ``line`` with a ``reason``."""
+    lines = flag_matches(read_csv_lines(bank.spark, paths, CASH), keys_of(bank, "branches", "branch_id"), "has_branch")
     reason = (
         F.when(F.expr("NOT fits OR transaction_id IS NULL OR channel IS NULL OR recorded_at IS NULL"), "malformed")
         .when(~F.col("has_branch"), "unknown_branch")
@@ -38,13 +32,31 @@ def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str])
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
     )
-    sound = F.isnull("reason")
-    new = judged.distinct()
-    if bank.stores(CASH_LEDGER):
-        unsound = new.where(~sound).join(bank[QUARANTINE], "line", "left_anti")
-        new = bank.unseen(new.where(sound), CASH_LEDGER, CASH.key, "recorded_day").unionByName(unsound)
+    return judged.distinct()
+
+
+def _not_yet_stored(bank: Bank, judged: DataFrame) -> DataFrame:
+    if not (bank.stores(CASH_LEDGER) or bank.stores(CASH.name)):
+        return judged
+    judged = materialize(judged)
+    events, lines = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    if bank.stores(QUARANTINE):
+        lines = lines.join(bank[QUARANTINE], "line", "left_anti")
+    # A loaded table is read together with the ledger, so one look covers both.
+    log, clustered_by = (CASH.name, "recorded_at") if bank.stores(CASH.name) else (CASH_LEDGER, "recorded_day")
+    return bank.unseen(events, log, CASH.key, clustered_by).unionByName(lines)
+
+
+def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str]) -> DataFrame:
+    """Append the events in some CSV files or folders to the ledger, which is stored by day of arrival.
+
+    An event is loaded once, whichever files and runs it comes in. A line is quarantined, also once
+    and with its reason, if it does not fit the types or has an unknown branch or service type.
+    Returns the whole ledger.
+    """
+    bank = open_bank(spark, source)
     with bank.change() as change:
         # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-        by_day = new.hint("rebalance", "recorded_day")
-        change.sift(CASH_LEDGER, by_day, sound, [*CASH.columns, "recorded_day"], by=["recorded_day"])
+        by_day = _not_yet_stored(bank, _judged_lines(bank, paths)).hint("rebalance", "recorded_day")
+        change.sift(CASH_LEDGER, by_day, F.isnull("reason"), [*CASH.columns, "recorded_day"], by=["recorded_day"])
     return bank[CASH_LEDGER].drop("recorded_day")

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import relevant_to
 from ledgerloom.operators.maintenance import apply_defaults, assign_ids, highest_id, vet_rows
 from ledgerloom.policy import BUSINESS_TIME
-from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, TABLES, Table
+from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, LOAD_SUMMARY, TABLES, Table
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.scratch import materialize
 
-SUMMARY = "load_summary"
-
 _SOUND = "size(broken_rules) = 0"
 
 
@@ -67,16 +65,16 @@ def load_bank(spark: SparkSession, source: Source) -> DataFrame:
     missing. Returns the row counts of each table.
     """
     bank = open_bank(spark, source)
-    if not bank.stores(SUMMARY):
+    if not bank.stores(LOAD_SUMMARY):
         if bank.warehouse.tables:
             raise ValueError("The first load needs an empty warehouse.")
         with bank.draft("load") as draft, draft.change() as change:
             _load_tables(bank, draft)
             counts = [{"table_name": table.name, **draft.warehouse.notes[_note(table)]} for table in BANK_TABLES]
-            change.replace(SUMMARY, spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1))
+            change.replace(LOAD_SUMMARY, spark.createDataFrame(pa.Table.from_pylist(counts)).coalesce(1))
             for audit in AUDIT_TABLES:
                 change.replace(audit.name, bank[audit.name])
-    return bank[SUMMARY]
+    return bank[LOAD_SUMMARY]
 
 
 def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS_TIME) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.jobs.accounts import read_account_updates
-from ledgerloom.jobs.cash import EVENT_KEY
 from ledgerloom.jobs.requests import UPDATE_ACCOUNT
 from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.holdings import cash_events, home_branches
+from ledgerloom.reports.holdings import home_branches
 from ledgerloom.reports.views import branch_performance
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.events import EVENT_KEY, event_columns
 from ledgerloom.sources.scratch import materialize
 
 DAILY_SUMMARY = "daily_transaction_summary"
@@ -45,12 +45,8 @@ def add_to_totals(bank: Bank, change: Change, name: str, events: DataFrame, by:
 
 def merge_cash_increment(bank: Bank, increment: DataFrame) -> None:
     """Count the events that were not counted before, each on the day it happened, however late it is."""
-    events = cash_events(
-        bank.unseen(increment, SUMMARIZED_EVENTS, EVENT_KEY, "recorded_at"),
-        "recorded_at",
-        "amount",
-        F.to_date("service_date").alias("service_day"),
-    )
+    new = bank.unseen(increment, SUMMARIZED_EVENTS, EVENT_KEY, clustered_by="recorded_at")
+    events = event_columns(new, "recorded_at", "amount", F.to_date("service_date").alias("service_day")).distinct()
     with bank.change() as change:
         events = change.record(SUMMARIZED_EVENTS, events.withColumnRenamed("service_type", "transaction_type"))
         add_to_totals(bank, change, DAILY_SUMMARY, events, ["service_day", "channel", "transaction_type"])

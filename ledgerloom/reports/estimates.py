@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import from_cents, to_cents
 from ledgerloom.functions.text import is_code
-from ledgerloom.reports import holdings
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.events import cash_movements, failed_logins
 
 # Theta sketches of 2^14 hashes: exact up to that many values, and within 0.8% (one sigma) beyond.
 SKETCH_BITS = 14
@@ -52,7 +52,7 @@ def approx_active_customers(spark: SparkSession, source: Source, days: int = 30)
 def approx_cash_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and extreme deposit and withdrawal sizes by branch and channel, for stocking the vaults."""
     bank = open_bank(spark, source)
-    events = holdings.cash_movements(bank["cash_transactions"].where("amount IS NOT NULL"), "branch_id", "amount")
+    events = cash_movements(bank, "branch_id", "amount").where("amount IS NOT NULL")
     quantiles = F.percentile_approx(to_cents(F.col("amount")), list(QUANTILES.values()), round(1 / QUANTILE_ERROR))
     groups = events.groupBy("branch_id", "channel", "service_type").agg(
         F.count("*").alias("transaction_count"), quantiles.alias("cents")
@@ -69,9 +69,11 @@ def approx_failed_login_sources(spark: SparkSession, source: Source, share: floa
     """
     if share < SMALLEST_SHARE:
         raise ValueError(f"The share must be at least {SMALLEST_SHARE}.")
-    logins = open_bank(spark, source)["online_banking_logins"].where("ip_address IS NOT NULL")
-    logins = logins.where(is_code("login_status", "Failed")).withColumn("ip_address", F.lower("ip_address"))
-    counts = holdings.failed_logins(logins, "ip_address").groupBy("ip_address").agg(F.count("*").alias("failures"))
+    bank = open_bank(spark, source)
+    address = F.lower("ip_address").alias("ip_address")
+    counts = failed_logins(bank, address).dropna().groupBy("ip_address").agg(F.count("*").alias("failures"))
+    # Copies do not move a sketch, so they need not be dropped here.
+    logins = bank["online_banking_logins"].where(is_code("login_status", "Failed")).select(address, "customer_id")
     heavy = counts.where(F.col("failures") / counts.agg(F.sum("failures")).scalar() >= share)
     return (
         logins.join(F.broadcast(heavy), "ip_address")

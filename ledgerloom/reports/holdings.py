@@ -1,4 +1,4 @@
-"""Per-customer totals and feed selections that many queries start from.
+"""Per-customer totals that many queries start from.
 
 Child tables are reduced to one row per customer before any join. That keeps a customer with very
 many accounts from filling one task, and keeps two child tables from multiplying each other.
@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total, zero_filled
-from ledgerloom.functions.text import code, full_name, is_code
-from ledgerloom.policy import CASH_MOVEMENTS, OPEN_TICKET_STATUSES
-from ledgerloom.schema import SERVICE_TYPES
+from ledgerloom.functions.text import full_name, is_code
+from ledgerloom.policy import OPEN_TICKET_STATUSES
 from ledgerloom.sources.bank import Bank
 
 
@@ -73,19 +72,3 @@ def customer_positions(bank: Bank) -> DataFrame:
 def running_deposits(bank: Bank, as_of: date) -> DataFrame:
     """Active deposits that mature after ``as_of``."""
     return bank["fixed_deposits"].where(is_code("status", "Active") & (F.col("maturity_date") > as_of))
-
-
-def cash_events(feed: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each event once, with only the wanted columns in the shuffle. An unknown service type becomes null."""
-    service_type = code("service_type", SERVICE_TYPES).alias("service_type")
-    return feed.select("channel", "transaction_id", service_type, *columns).distinct()
-
-
-def cash_movements(feed: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each deposit and withdrawal once."""
-    return cash_events(feed.where(is_code("service_type", *CASH_MOVEMENTS)), *columns)
-
-
-def failed_logins(feed: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each failed login once."""
-    return feed.where(is_code("login_status", "Failed")).select("login_id", *columns).distinct()

@@ -16,6 +16,7 @@ from ledgerloom.reports import holdings
 from ledgerloom.reports.standard import high_debts
 from ledgerloom.schema import CARD_TYPES
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.events import cash_movements, failed_logins
 
 
 def _array_total(amounts: Column | str) -> Column:
@@ -35,7 +36,7 @@ def customer_financial_profile(spark: SparkSession, source: Source) -> DataFrame
         holdings.card_totals(bank),
         holdings.per_customer(bank["loan_applications"], loans_requested=total("amount_requested")),
         holdings.open_ticket_totals(bank),
-        holdings.per_customer(holdings.failed_logins(logins, "customer_id"), failed_logins=F.count("*")),
+        holdings.per_customer(failed_logins(bank, "customer_id"), failed_logins=F.count("*")),
         holdings.per_customer(logins.where(is_code("login_status", "Success")), last_login=F.max("login_timestamp")),
     )
     return joined.select(
@@ -62,7 +63,7 @@ def branch_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("customer_count"), total("account_total").alias("total_balance"))
     )
     cash = (
-        holdings.cash_movements(bank["cash_transactions"], "branch_id", "amount")
+        cash_movements(bank, "branch_id", "amount")
         .groupBy("branch_id")
         .agg(
             total(F.expr("if(service_type = 'Deposit', amount, NULL)")).alias("cash_in"),

@@ -18,6 +18,7 @@ from ledgerloom.policy import EVERYDAY_ACCOUNT_TYPES, HIGH_CARD_DEBT
 from ledgerloom.reports import holdings
 from ledgerloom.schema import ATM
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.events import cash_movements
 
 
 def employee_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +56,7 @@ def customer_balance_summary(spark: SparkSession, source: Source, sort_by_value:
 def atm_branch_totals(spark: SparkSession, source: Source) -> DataFrame:
     """What was deposited and withdrawn at each branch's ATMs, whether or not the vault could post it."""
     bank = open_bank(spark, source)
-    events = holdings.cash_movements(bank["cash_transactions"].where(F.col("channel") == ATM), "branch_id", "amount")
+    events = cash_movements(bank, "branch_id", "amount").where(F.col("channel") == ATM)
     totals = events.groupBy("branch_id", "service_type").agg(total("amount").alias("branch_transaction"))
     named = bank["branches"].select("branch_id", "branch_name").join(totals, "branch_id")
     return named.orderBy("branch_name", "branch_id", "service_type")

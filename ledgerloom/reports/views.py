@@ -10,6 +10,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.reports import holdings
 from ledgerloom.schema import COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.sources.events import cash_events
 
 
 def customer_account_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,9 +65,9 @@ def branch_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def transaction_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count and amount of all counter events by service type. Unknown types share a null row."""
-    feed = open_bank(spark, source)["cash_transactions"]
     return (
-        holdings.cash_events(feed.where(F.col("channel") == COUNTER), "amount")
+        cash_events(open_bank(spark, source), "amount")
+        .where(F.col("channel") == COUNTER)
         .groupBy(F.col("service_type").alias("transaction_type"))
         .agg(F.count("*").alias("transaction_count"), total("amount").alias("total_amount"))
     )

@@ -376,5 +376,7 @@ TABLES = {table.name: table for table in (*BANK_TABLES, *REQUEST_TABLES, *AUDIT_
 
 # Cash events that came in text files. They are part of ``cash_transactions`` for every job and report.
 CASH_LEDGER = "cash_ledger"
+# Written by the first load. From then on the stored feeds hold no copies.
+LOAD_SUMMARY = "load_summary"
 
 EXTRACTS = tuple(table.name for table in (*BANK_TABLES, *REQUEST_TABLES) if not table.nested_in)

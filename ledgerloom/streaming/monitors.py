@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import micros
 from ledgerloom.functions.money import total
 from ledgerloom.functions.text import code, is_code
-from ledgerloom.jobs.cash import EVENT_KEY
 from ledgerloom.operators.intervals import count_preceding, sessions
 from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.policy import CASH_MOVEMENTS
@@ -26,6 +25,7 @@ from ledgerloom.reports.holdings import at_known_branches
 from ledgerloom.schema import ATM
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.events import EVENT_KEY
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.feeds import DRAIN, Pace, follow, read_feed
 

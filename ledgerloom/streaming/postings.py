@@ -19,6 +19,7 @@ from ledgerloom.operators.joins import stacked
 from ledgerloom.policy import BUSINESS_DATE, DEMO_SSN_KEY
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.events import EVENT_KEY
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.feeds import DRAIN, Pace, follow, read_feed
 
@@ -107,8 +108,8 @@ def _post_ripe_events(bank: Bank, change: Change, batch: DataFrame, patience: ti
     events = cash.pending_events(bank, batch)
     events = events.withColumn("is_late", is_late if released is None else is_late | (happened < released))
     if bank.stores(WAITING_EVENTS):
-        waiting = bank.unseen(bank[WAITING_EVENTS], cash.CASH_LOG, cash.EVENT_KEY, "recorded_at")
-        events = events.join(waiting, cash.EVENT_KEY, "left_anti")
+        waiting = bank.unseen(bank[WAITING_EVENTS], cash.CASH_LOG, EVENT_KEY, "recorded_at")
+        events = events.join(waiting, EVENT_KEY, "left_anti")
         events = events.unionByName(waiting.withColumn("is_late", F.lit(False)))
     events = materialize(events)
 

@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Bank
-from ledgerloom.models.anomalies import unusual_cash_activity
+from ledgerloom.models.anomalies import BANK_WEIGHT, unusual_cash_activity
 from ledgerloom.models.credit import credit_score_model
 from ledgerloom.models.forecast import FORECAST_FROM, FORECASTS, branch_cash_forecast
 from ledgerloom.models.segments import CENTRES, TOTALS, customer_segments
 from ledgerloom.models.tickets import feedback_rating_model, ticket_category_model
 from ledgerloom.schema import EXTRACTS
-from tests.rows import account, at, branch, customer, event, ticket, values
+from tests.rows import account, at, branch, customer, event, read_extracts, ticket, values
 
 NEW_TICKET = "created_date IS NULL OR created_date >= '2025-03-20'"
 
@@ -160,3 +160,37 @@ def test_an_event_is_unusual_only_against_its_own_branch(spark, bank_of):
     assert values(found, "score") == sorted(values(found, "score"), reverse=True)
     reasons = dict(values(found, "transaction_id", "main_reason"))
     assert reasons.keys() == {1001, 1002, 1003} and (reasons[1002], reasons[1003]) == ("amount", "hour")
+
+
+def test_hour_surprise_against_counting_by_hand(spark, crowded):
+    tables = read_extracts(crowded)
+    known = {row["branch_id"] for row in tables["branches"]}
+    events = {
+        (row["channel"], row["transaction_id"]): row for row in tables["cash_transactions"] if row["branch_id"] in known
+    }
+    timed = [
+        (row["channel"], row["branch_id"], row["service_date"].hour) for row in events.values() if row["service_date"]
+    ]
+
+    def surprise(row):
+        if row["service_date"] is None:
+            return 0
+        in_bank = [hour for channel, _, hour in timed if channel == row["channel"]]
+        own = [hour for *place, hour in timed if place == [row["channel"], row["branch_id"]]]
+        weights = {hour: own.count(hour) + BANK_WEIGHT * in_bank.count(hour) / len(in_bank) for hour in own}
+        as_rare = sum(weight for weight in weights.values() if weight <= weights[row["service_date"].hour])
+        return -np.log10(as_rare / sum(weights.values()))
+
+    found = {
+        (row.channel, row.transaction_id): row.hour_surprise
+        for row in unusual_cash_activity(spark, crowded, 0).collect()
+    }
+    assert found == pytest.approx({key: surprise(row) for key, row in events.items()}, abs=1e-4)
+
+
+@pytest.mark.parametrize(
+    "model", [ticket_category_model, feedback_rating_model, credit_score_model, customer_segments, branch_cash_forecast]
+)
+def test_odd_rows_get_a_prediction_too(spark, crowded, model):
+    result = model(spark, crowded)
+    assert result.count() == result.dropna(subset=result.columns[-1]).count() > 0

@@ -118,7 +118,9 @@ def test_a_day_in_one_warehouse_from_load_to_close(spark, bank_of, tmp_path):
             request(3, "open_account", {"account_type": "Business", "account_balance": "7"}, customer_id=1),
         ],
     )
-    (tmp_path / "cash.csv").write_text("2,ATM,B1,Deposit,,20,2025-03-01T00:02:00Z")
+    (tmp_path / "cash.csv").write_text(
+        "1,ATM,B1,Deposit,2025-03-01T00:01:00Z,5,2025-03-01T00:01:00Z\n2,ATM,B1,Deposit,,20,2025-03-01T00:02:00Z"
+    )
     logins = spark.createDataFrame([(n, 1, "failed", "") for n in (1, 2)], LOGIN_COLUMNS)
 
     load.load_bank(spark, bank)
@@ -129,6 +131,7 @@ def test_a_day_in_one_warehouse_from_load_to_close(spark, bank_of, tmp_path):
     assert values(load.compact_table(spark, bank, "customers"), "cust_email") == ["c1@bank.test", "new@bank.test"]
     assert len(bank.warehouse.tables["customers"].parts) == 1
     assert checks.data_quality_summary(spark, bank).isEmpty()
+    assert values(standard.atm_branch_totals(spark, bank), "branch_transaction") == [25]
 
 
 def test_appended_rows_get_defaults_and_ids_and_keep_the_rules(spark, bank_of):
