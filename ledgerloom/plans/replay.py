@@ -47,8 +47,9 @@ from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 
-# A card id can be issued again once its owner is deleted, so only the two together name a card.
-_CARD = ["card_id", "customer_id"]
+# A card id can be issued again once its owner is deleted, so a card is its id and the turn since which it exists.
+_CARD = ["card_id", "since"]
+_BEFORE_ALL_TURNS = -1
 
 # The column of each outcome log that names the row which a request made or was aimed at.
 _SUBJECTS = {
@@ -92,16 +93,20 @@ class _Existence(NamedTuple):
     cards: DataFrame
 
 
+def _stored_cards(bank: Bank) -> DataFrame:
+    return bank["credit_cards"].withColumn("since", F.lit(_BEFORE_ALL_TURNS))
+
+
 def _cards_over_time(bank: Bank, issues: DataFrame, departures: DataFrame) -> DataFrame:
-    """Every card of the run, with the turns ``since`` and ``until`` which it exists. Null is open-ended."""
+    """Every card of the run, with the turns ``since`` and ``until`` which it exists, the latter null if it stays."""
     issued = issues.where("outcome = 'issued'").selectExpr(*cards.CARDS.columns, "turn AS since")
-    return lookup(stacked([bank["credit_cards"], issued]), departures, "customer_id")
+    return lookup(stacked([_stored_cards(bank), issued]), departures, "customer_id")
 
 
 def _first_blocks(card_updates: DataFrame, owned: DataFrame) -> DataFrame:
     """``customer_id`` and ``turn`` of the blocks that some cards would get if their owners stayed."""
     updates = card_updates.join(cards.card_openings(owned, "customer_id", "since"), "card_id")
-    updates = materialize(updates.where("valid AND (since IS NULL OR since < turn)"))
+    updates = materialize(updates.where("valid AND since < turn"))
     return cards.card_update_outcomes(updates, _CARD, ["turn"]).where("blocked").select("customer_id", "turn")
 
 
@@ -119,7 +124,7 @@ def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings:
         in_time = lookup(blocks, leaving, "customer_id", "inner").where("turn < until")
         return materialize(in_time.select("customer_id").distinct())
 
-    held = held_by_blocks(bank["credit_cards"].withColumn("since", F.lit(None).cast("bigint")))
+    held = held_by_blocks(_stored_cards(bank))
     while True:
         deletions = flag_matches(hopeful, held, "is_held")
         deletions = materialize(deletions.withColumn("outcome", F.expr("if(is_held, 'still_referenced', outcome)")))
@@ -134,14 +139,15 @@ def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings:
 def _place_card_updates(card_updates: DataFrame, all_cards: DataFrame) -> DataFrame:
     """Give each update the owner and the ``opening`` of the card that had its id at its turn."""
     openings = cards.card_openings(all_cards, "customer_id", "since", "until").withColumnRenamed("card_id", "id")
-    exists = F.expr("card_id = id AND (since IS NULL OR since < turn) AND (until IS NULL OR turn < until)")
+    exists = F.expr("card_id = id AND since < turn AND (until IS NULL OR turn < until)")
     return materialize(lookup(card_updates, openings, exists).drop("id", "since", "until"))
 
 
 def _place_payments(bank: Bank, requests: DataFrame, all_cards: DataFrame) -> DataFrame:
     """A customer with an account is never deleted, so a payment only has to come after its card."""
-    placed = lookup(payments.with_openings(bank, requests, all_cards), all_cards.select(*_CARD, "since"), _CARD)
-    return materialize(placed.withColumn("eligible", F.expr("eligible AND (since IS NULL OR since < turn)")))
+    owned = ["card_id", "customer_id"]
+    placed = lookup(payments.with_openings(bank, requests, all_cards), all_cards.select(*owned, "since"), owned)
+    return materialize(placed.withColumn("eligible", F.expr("eligible AND since < turn")))
 
 
 def _walk_money(requests: DataFrame, account_updates: DataFrame, card_updates: DataFrame) -> DataFrame:
@@ -201,7 +207,7 @@ def _record_accounts(bank: Bank, change: Change, account_updates: DataFrame, wal
 
 def _account_history(bank: Bank, openings: DataFrame, walked: DataFrame) -> DataFrame:
     """By customer and turn: accounts ``opened`` and money ``moved``, which is null if no balance got a value."""
-    accounts_of = bank["accounts"].groupBy("customer_id", F.lit(-1).alias("turn"))
+    accounts_of = bank["accounts"].groupBy("customer_id", F.lit(_BEFORE_ALL_TURNS).alias("turn"))
     at_start = accounts_of.agg(F.count("*").alias("opened"), total("account_balance").alias("moved"))
     opened = openings.where("outcome = 'opened'").selectExpr(
         "customer_id", "turn", "1 AS opened", "account_balance AS moved"

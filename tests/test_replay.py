@@ -54,6 +54,7 @@ def test_crowded_log_with_hot_keys(spark, crowded, group_rows):
 def test_requests_see_what_earlier_ones_of_other_types_did(bank_of):
     over_limit = {"outstanding_balance": "501"}
     changes = [
+        (request(0, "update_card", {"credit_limit": "1"}, card_id=9), "blocked"),
         (request(1, "add_customer", new_customer("c1@bank.test", "p")), "duplicate"),
         (request(2, "delete_customer", customer_id=1), "deleted"),
         (request(3, "add_customer", new_customer("c1@bank.test", "p")), "added"),
@@ -75,7 +76,7 @@ def test_requests_see_what_earlier_ones_of_other_types_did(bank_of):
         branches=[branch()],
         customers=[customer(n) for n in (1, 2, 3, 4)],
         accounts=[account(1, 4, None)],
-        credit_cards=[card(1, 1)],
+        credit_cards=[card(1, 1), card(9, None, 2)],
         loan_applications=[application(1, 4, 500)],
         change_requests=[row for row, _ in changes],
         payment_requests=[payment(n, 4, 1, 5, 300) for n in (11, 13, 16)],
