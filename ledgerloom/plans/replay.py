@@ -140,7 +140,7 @@ def _place_card_updates(card_updates: DataFrame, all_cards: DataFrame) -> DataFr
     """Give each update the owner and the ``opening`` of the card that had its id at its turn."""
     openings = cards.card_openings(all_cards, "customer_id", "since", "until").withColumnRenamed("card_id", "id")
     exists = F.expr("card_id = id AND since < turn AND (until IS NULL OR turn < until)")
-    return materialize(lookup(card_updates, openings, exists).drop("id", "since", "until"))
+    return materialize(lookup(card_updates, openings, exists).drop("id", "until"))
 
 
 def _place_payments(bank: Bank, requests: DataFrame, all_cards: DataFrame) -> DataFrame:
@@ -182,13 +182,13 @@ def _record_cards(change: Change, card_updates: DataFrame, walked: DataFrame, al
         F.lit(True).alias("valid"),
         F.lit(True).alias("is_payment"),
     )
-    paid = lookup(paid, cards.card_openings(all_cards, "customer_id"), _CARD, "inner")
+    paid = lookup(paid, cards.card_openings(all_cards, "customer_id", "since"), _CARD, "inner")
     judged = materialize(cards.card_update_outcomes(stacked([card_updates, paid]), _CARD, ["turn"]))
     cards.record_card_updates(change, judged.where("is_payment IS NULL"))
     blocks = judged.where("is_payment AND blocked")
     cards.audit_blocks(change, PAY_CARD, blocks, "new_outstanding_balance", "new_credit_limit")
     surviving = all_cards.where("until IS NULL")
-    change.append("credit_cards", surviving.where("since IS NOT NULL").select(*cards.CARDS.columns))
+    change.append("credit_cards", surviving.where(F.col("since") > _BEFORE_ALL_TURNS).select(*cards.CARDS.columns))
     change.upsert("credit_cards", cards.cards_after(surviving, judged, _CARD, ["turn"]), "card_id")
 
 
