@@ -38,6 +38,12 @@ def segmented(rows: DataFrame, order: Order) -> DataFrame:
     return positioned(rows, order).withColumn("segment", F.expr(f"position div {size}"))
 
 
+def within_segments(rows: DataFrame, first: int, last: int) -> Column:
+    """A range of the segments of ``rows``, stated on the stored position so that the scan can skip the others."""
+    size = max_group_rows(rows.sparkSession)
+    return F.col("position").between(first * size, (last + 1) * size - 1)
+
+
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add the numbers ``after + 1``, ``after + 2`` and so on, in ``order`` and without gaps.
 

@@ -2,10 +2,11 @@
 
 A payment ties an account to a card, so all of a customer's rows are walked through in one order.
 A long history is cut into segments that are walked in parallel, each from a guess of the balances
-it starts with. The guesses are then corrected from what the earlier segments did, and only segments
-whose guess was wrong are walked again. Each pass makes at least one more segment of every customer
-exact, and a few passes usually settle all: a balance that is ample, used up or set anew does not
-depend on the details before it.
+it starts with. A walk also tells how far each guess may be off without changing any decision. The
+guesses are then corrected from what the earlier segments did, and only segments whose guess was
+further off than that are walked again. One pass is enough if no balance runs out, and a handful if
+they run out early. Many linked balances that run out one after another take more, but each pass
+makes at least one more segment of every customer exact.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.numbering import ascending
+from ledgerloom.operators.numbering import ascending, within_segments
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.scratch import materialize
 
+SEGMENTS_PER_CORE = 4
+
 SIDES = ("account", "card")
 _SEGMENT = ["customer_id", "segment"]
 _INPUTS = ["cents", *(f"{side}_{part}" for part in ("id", "opening", "reset") for side in SIDES)]
@@ -88,23 +91,32 @@ def _starting_from(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _effects(rows: DataFrame) -> DataFrame:
-    """Walk the segments. One row per segment and account or card: where it started and where it ended."""
+    """Walk the segments. One row per segment and account or card: where it started and where it ended.
+
+    Its decisions stay the same for a start that is lower by up to ``spare``, or higher by less than ``lack``.
+    """
     sides = (
         F.struct(
             F.lit(side).alias("side"),
             F.col(f"{side}_id").alias("id"),
             F.col(f"{side}_opening").alias("assumed"),
             F.col(f"{side}_reset").isNotNull().alias("is_reset"),
+            F.expr(f"if(cents > 0, {side}_before - cents, NULL)").alias("margin"),
             balance_after(side).alias("after"),
         )
         for side in SIDES
     )
     return (
         _walk(rows, ["position"])
-        .select(*_SEGMENT, "position", F.inline(F.array(*sides)))
+        .select(*_SEGMENT, "position", is_covered().alias("is_covered"), F.inline(F.array(*sides)))
         .where("id IS NOT NULL")
         .groupBy(*_SEGMENT, "side", "id", "assumed")
-        .agg(F.max_by("after", "position").alias("end"), F.bool_or("is_reset").alias("is_reset"))
+        .agg(
+            F.max_by("after", "position").alias("end"),
+            F.bool_or("is_reset").alias("is_reset"),
+            F.expr("min(margin) FILTER (WHERE is_covered)").alias("spare"),
+            F.expr("min(-margin) FILTER (WHERE margin < 0)").alias("lack"),
+        )
     )
 
 
@@ -122,11 +134,18 @@ def _chained(effects: DataFrame) -> DataFrame:
 
 
 def _segment_starts(rows: DataFrame) -> DataFrame:
+    """The exact balances that each segment starts with."""
+    # Guesses far beyond the first mistake rarely hold, so those segments wait for a later pass.
+    look_ahead = SEGMENTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("segment"))
     effects = _effects(rows)
     while True:
         starts = materialize(_chained(effects))
-        mistaken = starts.where("start <> assumed").select(*_SEGMENT).distinct()
-        if mistaken.isEmpty():
+        mistaken = starts.where("assumed - start > spare OR start - assumed >= lack").select(*_SEGMENT).distinct()
+        redo = materialize(mistaken.withColumn("place", place).where(F.col("place") <= look_ahead))
+        first, last = redo.agg(F.min("segment"), F.max("segment")).first()
+        if first is None:
             return starts
-        corrected = _effects(_starting_from(rows.join(mistaken, _SEGMENT, "left_semi"), starts))
-        effects = starts.drop("start").join(mistaken, _SEGMENT, "left_anti").unionByName(corrected)
+        again = rows.where(within_segments(rows, first, last)).join(redo, _SEGMENT, "left_semi")
+        corrected = _effects(_starting_from(again, starts.join(redo, _SEGMENT, "left_semi")))
+        effects = starts.drop("start").join(redo, _SEGMENT, "left_anti").unionByName(corrected)
