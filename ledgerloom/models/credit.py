@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formulas import age
@@ -28,7 +28,7 @@ def _clamped(value: str, low: float, high: float) -> str:
     return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
-def _magnitude(amount: str):
+def _magnitude(amount: str) -> Column:
     return F.expr(f"log1p(greatest({amount}, 0))")
 
 

@@ -2,11 +2,15 @@
 
 A row gets in unless an earlier row *that got in* holds one of its values. Keeping the first row of
 each value is not the same: a row refused for its phone must leave its email free for a later one.
+
+Only values that several rows want need an order at all. Their rows are cut into segments, which are
+decided side by side as far as they do not depend on earlier ones. The winners then knock out all
+their rivals at once, and what is still open goes into the next pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -83,7 +87,7 @@ def _decide(claims: DataFrame) -> DataFrame:
     return turns.repartition("segment").sortWithinPartitions("segment", "turn").mapInArrow(_decide_batches, schema)
 
 
-def _decide_batches(batches):
+def _decide_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, taken, in_doubt = None, {}, set()
     for batch in batches:
         verdicts = []

@@ -7,6 +7,7 @@ never paired with each other, so a token that a third of all members share costs
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 from math import ceil
 
@@ -56,7 +57,8 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _label_remainder(batches):
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook the higher root of every edge onto the lower, and flatten the trees, until the ends agree."""
     batches = list(batches)
     if not batches:
         return

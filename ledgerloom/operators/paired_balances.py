@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.numbering import ascending, within_segments
+from ledgerloom.operators.numbering import Order, ascending, within_segments
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("card_before", pa.array(debts_met, pa.int64()))
 
 
-def _walk(rows: DataFrame, order) -> DataFrame:
+def _walk(rows: DataFrame, order: Order) -> DataFrame:
     """Most customers have few rows, so they stream through in sorted batches and not group by group."""
     schema = StructType(list(rows.schema)).add("account_before", "long").add("card_before", "long")
     in_order = rows.repartition(*_SEGMENT).sortWithinPartitions(*_SEGMENT, *ascending(order))

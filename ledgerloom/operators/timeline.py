@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.numbering import ascending, segmented
@@ -87,7 +87,7 @@ class Timeline:
         return materialize(scanned.drop("carried"))
 
 
-def _scan(window, sums: Columns, previous: Columns) -> dict[str, Column]:
+def _scan(window: WindowSpec, sums: Columns, previous: Columns) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return {

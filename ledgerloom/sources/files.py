@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +16,7 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
