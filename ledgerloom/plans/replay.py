@@ -70,15 +70,18 @@ class _Log:
     def __init__(self, bank: Bank):
         self.bank = bank
         changes, paying = bank["change_requests"], bank["payment_requests"]
-        rows = stacked(
-            pending(bank, paying if kind == PAY_CARD else changes, kind).withColumn("request_type", F.lit(kind))
-            for kind in ARGUMENTS
-        )
+        waiting = {kind: pending(bank, paying if kind == PAY_CARD else changes, kind) for kind in ARGUMENTS}
+        # The log is written to scratch space, so the values of new customers, with their clear SSNs, stay out of it.
+        self._new_customers = waiting[ADD_CUSTOMER].select("request_id", "new_values")
+        waiting[ADD_CUSTOMER] = waiting[ADD_CUSTOMER].drop("new_values")
+        rows = stacked(requests.withColumn("request_type", F.lit(kind)) for kind, requests in waiting.items())
         rows = rows.withColumn("is_payment", F.col("request_type") == PAY_CARD)
         self.rows = positioned(rows, ["requested_at", "is_payment", "request_id"], "turn")
 
     def __getitem__(self, kind: str) -> DataFrame:
         rows = self.rows.where(F.col("request_type") == kind)
+        if kind == ADD_CUSTOMER:
+            rows = rows.drop("new_values").join(self._new_customers, "request_id")
         return rows.selectExpr("request_id", "requested_at", "turn", *ARGUMENTS[kind])
 
     def last_id(self, table: str) -> int:

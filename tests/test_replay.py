@@ -1,7 +1,11 @@
 from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from ledgerloom import Bank
 from ledgerloom.plans.replay import replay_request_log
+from ledgerloom.sources.files import TemporaryFolder
 from tests.one_by_one import OneByOne
 from tests.rows import (
     account,
@@ -89,3 +93,24 @@ def test_requests_see_what_earlier_ones_of_other_types_did(bank_of):
     later = request(20, "delete_customer", customer_id=2, requested_at=late_copy["requested_at"] + timedelta(1))
     deliver(bank.extracts, "change_requests", [late_copy, later])
     assert assert_as_one_by_one(bank)["delete_customer", 20] == "still_referenced"
+
+
+def test_no_clear_ssn_is_written_even_to_scratch_space(spark, bank_of, monkeypatch):
+    # The number is made up for this test.
+    ssn = "000-00-4711"
+    details = new_customer("new@bank.test", "p", cust_ssn=ssn)
+    bank = bank_of(branches=[branch()], change_requests=[request(1, "add_customer", details)])
+    written, discard = [], TemporaryFolder.discard
+
+    def read_all(folder):
+        written.extend(str(pq.ParquetFile(file).read().to_pylist()) for file in Path(folder.path).rglob("*.parquet"))
+
+    def read_and_discard(folder):
+        read_all(folder)
+        discard(folder)
+
+    monkeypatch.setattr(TemporaryFolder, "discard", read_and_discard)
+    assert values(replay_request_log(spark, bank), "outcome") == ["added"]
+    assert any("new@bank.test" in rows for rows in written)
+    read_all(bank.warehouse.folder)
+    assert not any(ssn in rows for rows in written)
