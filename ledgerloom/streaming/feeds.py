@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -66,26 +67,31 @@ def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace, m
     """Hand each micro-batch to ``apply``, with the tables as they then stand, until the stream ends.
 
     The batch number is committed with the tables. If the job stops after that commit but before
-    Spark's own, Spark delivers the batch again, and it is skipped.
+    Spark's own, Spark delivers the batch again, and it is skipped. A stream that has lost its
+    checkpoint reads all files again and counts its batches anew, so the number is kept by query id.
     """
-    spark = bank.spark
-    position = f"stream_{name}"
+    spark, folder = bank.spark, bank.warehouse.folder
+    checkpoint = f"_streams/{name}"
     nothing = no_rows(spark, ddl_of(stream.schema))
 
+    def position() -> str:
+        query_id = json.loads(folder.read(f"{checkpoint}/metadata"))["id"]
+        return f"stream_{name}_{query_id}"
+
     def commit(batch: DataFrame, number: int) -> None:
         # The union moves the rows out of the stream's own session, which may have adaptive execution off.
-        _commit_once(bank, position, apply, nothing.union(batch), number)
+        _commit_once(bank, position(), apply, nothing.union(batch), number)
 
     # State that is kept for good has to live on disk, not on the heap.
     spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{bank.warehouse.folder.path}/_streams/{name}").start()
+    query = writer.option("checkpointLocation", f"{folder.path}/{checkpoint}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if position not in bank.warehouse.notes:
+    if position() not in bank.warehouse.notes:
         # No file has arrived yet. An empty batch creates the outputs.
         with bank.change() as change:
             apply(change, nothing)

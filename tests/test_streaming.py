@@ -1,5 +1,6 @@
 """Streams over several micro-batches, with copies that come much later, crashes and restarts."""
 
+import shutil
 from datetime import timedelta
 from random import Random
 
@@ -162,6 +163,14 @@ def test_a_batch_is_judged_again_if_another_job_commits_first(spark, bank_of, mo
     assert values(postings.stream_card_payments(spark, bank), "outcome") == ["insufficient_funds"]
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats_rows(spark, bank_of, tmp_path):
+    bank = bank_of(online_banking_logins=[login(1, 1, 0)])
+    postings.stream_failed_login_audit(spark, bank)
+    shutil.rmtree(tmp_path / "warehouse" / "_streams")
+    deliver(bank.extracts, LOGINS, [login(2, 1, 5)])
+    assert values(postings.stream_failed_login_audit(spark, bank), "login_id") == [1, 2]
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / f"{LOGINS}.parquet").mkdir()
     bank = Bank(spark, tmp_path, tmp_path / "warehouse")
