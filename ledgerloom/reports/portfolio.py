@@ -51,10 +51,10 @@ def customer_financial_profile(spark: SparkSession, source: Source) -> DataFrame
 def branch_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Staff, payroll, customers, balances and cash moved for each branch, ranked by balance."""
     bank = open_bank(spark, source)
-    staff = bank.with_nested("employees").select(
-        "branch_id",
-        or_zero(F.array_size(F.array_compact("employees"))).cast("bigint").alias("employee_count"),
-        _array_total("employees.salary").alias("payroll"),
+    staff = (
+        bank["employees"]
+        .groupBy("branch_id")
+        .agg(F.count("*").alias("employee_count"), total("salary").alias("payroll"))
     )
     customers = (
         holdings.home_branches(bank)
@@ -70,10 +70,11 @@ def branch_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             total(F.expr("if(service_type = 'Withdrawal', amount, NULL)")).alias("cash_out"),
         )
     )
+    figures = zero_filled("employee_count", "payroll", "customer_count", "total_balance", "cash_in", "cash_out")
     # The ranking sees one row per branch.
     return (
-        holdings.left_joined(staff, "branch_id", customers, cash)
-        .select(*staff.columns, *zero_filled("customer_count", "total_balance", "cash_in", "cash_out"))
+        holdings.left_joined(bank["branches"], "branch_id", staff, customers, cash)
+        .select("branch_id", *figures)
         .withColumn("balance_rank", F.rank().over(Window.orderBy(F.desc("total_balance"))))
     )
 
@@ -137,23 +138,46 @@ def deposit_maturity_ladder(spark: SparkSession, source: Source, as_of: date = B
     return months.withColumn("cumulative_principal", F.sum("principal").over(Window.orderBy("maturity_month")))
 
 
+def _is_due(entry: Column, as_of: date) -> Column:
+    return is_code(entry["status"], "Scheduled") & (entry["scheduled_date"] <= as_of)
+
+
+def _nested_interest(bank: Bank, as_of: date) -> DataFrame:
+    """Deposits with the sums of their schedules. A schedule inside its deposit's row needs no shuffle."""
+    due = F.filter("interest_schedule", lambda entry: _is_due(entry, as_of))
+    paid = F.filter("interest_schedule", lambda entry: is_code(entry["status"], "Paid"))
+    deposits = bank.extract("fixed_deposits").withColumns({"due": due, "paid": paid})
+    return deposits.withColumns(
+        {
+            "payments_due": F.size("due").cast("bigint"),
+            "oldest_due": F.array_min("due.scheduled_date"),
+            "interest_due": _array_total("due.interest_amount"),
+            "interest_paid": _array_total("paid.interest_amount"),
+        }
+    )
+
+
+def _stored_interest(bank: Bank, as_of: date) -> DataFrame:
+    """The same from the flat table, where a schedule may be of any length and is summed before the join."""
+    due = _is_due(F.struct("status", "scheduled_date"), as_of)
+    schedules = bank["interest_schedule"].groupBy("fixeddeposits_id")
+    sums = schedules.agg(
+        F.count_if(due).alias("payments_due"),
+        F.min(F.when(due, F.col("scheduled_date"))).alias("oldest_due"),
+        or_zero(total(F.when(due, F.col("interest_amount")))).alias("interest_due"),
+        or_zero(total(F.when(is_code("status", "Paid"), F.col("interest_amount")))).alias("interest_paid"),
+    )
+    return bank["fixed_deposits"].join(sums, "fixeddeposits_id")
+
+
 def deposit_interest_due(spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Active deposits with interest that was scheduled for ``as_of`` or earlier and is still unpaid."""
-    deposits = open_bank(spark, source).with_nested("interest_schedule").where(is_code("status", "Active"))
-    schedule = F.col("interest_schedule")
-    due = F.filter(schedule, lambda entry: is_code(entry["status"], "Scheduled") & (entry["scheduled_date"] <= as_of))
-    paid = F.filter(schedule, lambda entry: is_code(entry["status"], "Paid"))
+    bank = open_bank(spark, source)
+    with_interest = _nested_interest if bank.is_nested("interest_schedule") else _stored_interest
     return (
-        deposits.withColumns({"due": due, "paid": paid})
-        .where("size(due) > 0")
-        .select(
-            "fixeddeposits_id",
-            "customer_id",
-            F.size("due").cast("bigint").alias("payments_due"),
-            F.array_min("due.scheduled_date").alias("oldest_due"),
-            _array_total("due.interest_amount").alias("interest_due"),
-            _array_total("paid.interest_amount").alias("interest_paid"),
-        )
+        with_interest(bank, as_of)
+        .where(is_code("status", "Active") & (F.col("payments_due") > 0))
+        .select("fixeddeposits_id", "customer_id", "payments_due", "oldest_due", "interest_due", "interest_paid")
     )
 
 

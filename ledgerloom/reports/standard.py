@@ -23,7 +23,7 @@ from ledgerloom.sources.events import cash_movements
 
 def employee_directory(spark: SparkSession, source: Source) -> DataFrame:
     """Every employee, manager or not, with the label and address of their branch."""
-    entries = open_bank(spark, source).with_nested("employees").withColumn("employee", F.explode("employees"))
+    entries = open_bank(spark, source).with_nested("employees").withColumnRenamed("employees", "employee")
     return (
         entries.where("employee IS NOT NULL")
         .select(

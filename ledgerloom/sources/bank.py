@@ -73,15 +73,21 @@ class Bank:
             return self.extracts[name] if name in self.extracts else no_rows(self.spark, ddl)
         return self.spark.read.schema(ddl).parquet(f"{self.extracts}/{name}.parquet")
 
+    def is_nested(self, name: str) -> bool:
+        """Whether a child table is still read from inside its parent's extract."""
+        return not (self.stores(name) or self.stores(TABLES[name].nested_in))
+
     def with_nested(self, name: str) -> DataFrame:
-        """The parent of a nested table, with that table in a column. Raw extracts need no join for this."""
+        """The parent of a child table beside each of its entries, as a struct, or beside null if it has none.
+
+        Raw extracts need no join for this.
+        """
         table = TABLES[name]
         parent = TABLES[table.nested_in]
-        if not (self.stores(name) or self.stores(parent.name)):
-            return self.extract(parent.name).selectExpr(*parent.columns, name)
+        if self.is_nested(name):
+            entry = name if table.single else f"explode_outer({name}) AS {name}"
+            return self.extract(parent.name).selectExpr(*parent.columns, entry)
         entries = self[name].select(*parent.key, F.struct(*table.columns[:-1]).alias(name))
-        if not table.single:
-            entries = entries.groupBy(*parent.key).agg(F.collect_list(name).alias(name))
         return self[parent.name].join(entries, parent.key, "left")
 
     def unseen(self, rows: DataFrame, log: str, key: list[str], clustered_by: str) -> DataFrame:
