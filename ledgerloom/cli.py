@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.jobs import accounts, cards, cash, customers, guards, loans, logins, payments
 from ledgerloom.models import anomalies, credit, forecast, segments, tickets
 from ledgerloom.plans import audit_trail, catalog, close, ingest, load, publish, refresh, replay
+from ledgerloom.policy import Limits
 from ledgerloom.quality import checks
 from ledgerloom.reports import estimates, metrics, networks, portfolio, previews, standard, views
 from ledgerloom.session import build_session
@@ -40,6 +41,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
 
+_LIMITS = inspect.signature(Limits).parameters
+
 _OPTIONS_BY_TYPE: dict[str, dict[str, Any]] = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
@@ -81,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--extracts", metavar="DIR", help="folder of the raw <table>.parquet extracts")
         command.add_argument("--warehouse", metavar="DIR", help="folder of the committed tables; without it, a trial")
         command.add_argument("--output", metavar="DIR", help="new folder for the result; without it, a preview")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+        for parameter in [*inspect.signature(function).parameters.values(), *_LIMITS.values()][2:]:
             _add_option(command, parameter)
     return parser
 
@@ -94,11 +97,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("give --extracts, --warehouse or both")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+    limits = Limits(**{name: options.pop(name) for name in _LIMITS})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session()
-    result = COMMANDS[command](spark, Bank(spark, extracts, warehouse), **options)
+    result = COMMANDS[command](spark, Bank(spark, extracts, warehouse, limits), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledgerloom.jobs.requests import first_that_holds, refused
 from ledgerloom.operators.floored_balance import floored_balances
 from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING, VAULT_FLOOR
+from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING
 from ledgerloom.schema import ATM, COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
@@ -33,6 +34,19 @@ def single_vaults(bank: Bank) -> DataFrame:
     return vaults.where("vaults = 1 AND holdings_amount IS NOT NULL").drop("vaults")
 
 
+def _net_postings(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("outcome = 'posted'").groupBy("branch_id").agg(F.sum(F.expr(_SIGNED_AMOUNT)).alias("moved"))
+
+
+def _opening_vaults(bank: Bank) -> DataFrame:
+    """The ``single_vaults`` as they stood before any event was posted."""
+    vaults = single_vaults(bank)
+    if not bank.stores(CASH_LOG):
+        return vaults
+    undone = F.col("holdings_amount") - or_zero("moved")
+    return vaults.join(_net_postings(bank[CASH_LOG]), "branch_id", "left").withColumn("holdings_amount", undone)
+
+
 def pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
     """Each event that has not been judged yet, once."""
     return event_columns(bank.unseen(feed, CASH_LOG, EVENT_KEY, "recorded_at"), *EVENT_DETAILS).distinct()
@@ -50,7 +64,7 @@ def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None)
     unplaced = [events.where(f"NOT {_MOVES_CASH}"), movements.join(openings, "branch_id", "left_anti")]
 
     cents = to_cents(F.expr(_SIGNED_AMOUNT))
-    floor = int(VAULT_FLOOR * 100)
+    floor = ceil(bank.limits.vault_floor * 100)
     postable = F.when(F.abs("amount") <= MAX_POSTING, cents).otherwise(0)
     changes = lookup(movements, openings, "branch_id", "inner").withColumn("change", postable)
     walked = floored_balances(Timeline.of(changes, ["branch_id"], EVENT_ORDER, census), floor)
@@ -74,7 +88,7 @@ def record_events(bank: Bank, change: Change, outcomes: DataFrame, now: datetime
     """Log judged events, move the vaults by the posted ones, audit those and reject the others."""
     outcomes = change.record(CASH_LOG, outcomes)
     posted = outcomes.where("outcome = 'posted'")
-    moved = posted.groupBy("branch_id").agg(F.sum(F.expr(_SIGNED_AMOUNT)).alias("moved"))
+    moved = _net_postings(outcomes)
     holdings = (F.col("holdings_amount") + or_zero("moved")).cast(TOTAL).alias("holdings_amount")
     change.replace("vaults", bank["vaults"].join(moved, "branch_id", "left").select("vault_id", holdings, "branch_id"))
     change.append(
@@ -91,9 +105,14 @@ def record_events(bank: Bank, change: Change, outcomes: DataFrame, now: datetime
     change.append("rejected_cash_events", refused(outcomes).drop("holdings_amount"))
 
 
+def judge_pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
+    """What would become of the events of ``feed`` that are new."""
+    return judge_events(bank, pending_events(bank, feed), census=feed)
+
+
 def post_cash(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Post the events of ``feed`` that are new."""
-    record_events(bank, change, judge_events(bank, pending_events(bank, feed), census=feed), now)
+    record_events(bank, change, judge_pending_events(bank, feed), now)
 
 
 def _post_channel(bank: Bank, channel: str, now: datetime) -> DataFrame:
@@ -133,13 +152,16 @@ def post_branch_transactions(spark: SparkSession, source: Source, now: datetime
 
 
 def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
-    """Each vault's opening, movements, refusals and closing per day, were both channels posted together.
+    """Each vault's opening, movements, refusals and closing per day, over both channels.
 
-    Nothing is written. Events without a time make a last row with a null day.
+    Events that a job has judged count as they were recorded, and the others as if they were posted
+    now. Nothing is written. Events without a time make a last row with a null day.
     """
     bank = open_bank(spark, source)
-    events = cash_movements(bank, "branch_id", "service_date", "amount")
-    outcomes = judge_events(bank, events, census=bank["cash_transactions"])
+    events = bank.unseen(cash_movements(bank, *EVENT_DETAILS), CASH_LOG, EVENT_KEY, "recorded_at")
+    outcomes = judge_events(bank, events.drop("recorded_at"), census=bank["cash_transactions"])
+    if bank.stores(CASH_LOG):
+        outcomes = stacked([outcomes, bank[CASH_LOG].where(_MOVES_CASH)])
 
     def posted(service_type: str) -> Column:
         return total(F.expr(f"if(outcome = 'posted' AND service_type = '{service_type}', amount, 0)"))
@@ -157,7 +179,7 @@ def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     so_far = Window.partitionBy("branch_id").orderBy(F.asc_nulls_last("service_day"))
     closing = F.col("holdings_amount") + F.sum(F.col("deposited") - F.col("withdrawn")).over(so_far)
     return (
-        days.join(single_vaults(bank), "branch_id")
+        days.join(_opening_vaults(bank), "branch_id")
         .withColumn("closing_amount", closing.cast(TOTAL))
         .selectExpr(
             "branch_id",
@@ -178,7 +200,7 @@ def vault_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
     gone through, and ``lowest_at`` the first time of that. Nothing is written.
     """
     bank = open_bank(spark, source)
-    vaults = single_vaults(bank)
+    vaults = _opening_vaults(bank)
     events = cash_movements(bank, "branch_id", "service_date", "amount").where(F.abs("amount") <= MAX_POSTING)
     events = events.join(vaults, "branch_id", "left_semi")
     timeline = Timeline.of(events, ["branch_id"], EVENT_ORDER, census=bank["cash_transactions"])
@@ -190,5 +212,5 @@ def vault_shortfalls(spark: SparkSession, source: Source) -> DataFrame:
         "vault_id",
         lowest.alias("lowest_amount"),
         F.col("low.service_date").alias("lowest_at"),
-        F.greatest(VAULT_FLOOR - lowest, F.lit(0)).alias("shortfall"),
+        F.greatest(bank.limits.vault_floor - lowest, F.lit(0)).alias("shortfall"),
     )

@@ -27,7 +27,7 @@ from ledgerloom.jobs.requests import (
 )
 from ledgerloom.operators.joins import flag_matches, lookup, relevant_to, stacked
 from ledgerloom.operators.maintenance import assign_ids, delete_rows, held_keys, highest_id, keys_of
-from ledgerloom.policy import BUSINESS_DATE, EVERYDAY_ACCOUNT_TYPES, MINIMUM_OPENING_BALANCE, REFUSALS
+from ledgerloom.policy import BUSINESS_DATE, EVERYDAY_ACCOUNT_TYPES, Limits
 from ledgerloom.reports.holdings import running_deposits
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank, Source, open_bank
@@ -37,9 +37,9 @@ from ledgerloom.sources.scratch import materialize
 ACCOUNTS = TABLES["accounts"]
 
 
-def screen_openings(requests: DataFrame) -> DataFrame:
+def screen_openings(requests: DataFrame, limits: Limits) -> DataFrame:
     """Read opening requests and give each the ``outcome`` that it has if its customer exists."""
-    too_low = f"account_type IN {EVERYDAY_ACCOUNT_TYPES} AND account_balance < {MINIMUM_OPENING_BALANCE}"
+    too_low = f"account_type IN {EVERYDAY_ACCOUNT_TYPES} AND account_balance < {limits.minimum_opening_balance}"
     outcome = first_that_holds("opened", invalid="NOT valid", below_minimum=too_low)
     return read_inserts(in_turn(requests), ACCOUNTS.fields[2:]).withColumn("outcome", outcome)
 
@@ -56,8 +56,8 @@ def judge_openings(bank: Bank, screened: DataFrame, last_id: int, departures: Da
     return assign_ids(judged, "account_id", F.col("outcome") == "opened", REQUEST_ORDER, last_id)
 
 
-def record_openings(change: Change, judged: DataFrame) -> None:
-    attempt = {"amount_recorded": "bigint(round(account_balance))", "message": f"'{REFUSALS['below_minimum']}'"}
+def record_openings(bank: Bank, change: Change, judged: DataFrame) -> None:
+    attempt = {"amount_recorded": "bigint(round(account_balance))", "message": f"'{bank.limits.below_minimum_message}'"}
     judged = judged.select("*", *only_if("below_minimum", **attempt))
     log_outcomes(change, OPEN_ACCOUNT, judged, "customer_id", "account_id", *attempt)
     change.append("accounts", judged.where("outcome = 'opened'").select(*ACCOUNTS.columns))
@@ -113,10 +113,10 @@ def _last_account_id(bank: Bank) -> int:
 
 def apply_guarded_changes(bank: Bank, change: Change, feed: DataFrame, as_of: date) -> None:
     """Judge the new openings and deletions of ``feed``, each against the tables as earlier ones left them."""
-    openings = screen_openings(pending(bank, feed, OPEN_ACCOUNT))
+    openings = screen_openings(pending(bank, feed, OPEN_ACCOUNT), bank.limits)
     new_holds = openings.where("outcome = 'opened'")
     deletions = materialize(judge_deletions(bank, pending(bank, feed, DELETE_CUSTOMER), as_of, new_holds))
-    record_openings(change, judge_openings(bank, openings, _last_account_id(bank), departures_of(deletions)))
+    record_openings(bank, change, judge_openings(bank, openings, _last_account_id(bank), departures_of(deletions)))
     record_deletions(bank, change, deletions, bank["credit_cards"])
 
 
@@ -127,8 +127,8 @@ def open_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = open_bank(spark, source)
     with bank.change() as change:
-        openings = screen_openings(pending(bank, bank["change_requests"], OPEN_ACCOUNT))
-        record_openings(change, judge_openings(bank, openings, _last_account_id(bank)))
+        openings = screen_openings(pending(bank, bank["change_requests"], OPEN_ACCOUNT), bank.limits)
+        record_openings(bank, change, judge_openings(bank, openings, _last_account_id(bank)))
     return logged(bank, OPEN_ACCOUNT).drop("customer_id")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerloom.operators.joins import lookup, relevant_to
 from ledgerloom.operators.maintenance import assign_ids, highest_id
 from ledgerloom.operators.numbering import numbered
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.policy import BUSINESS_TIME, LOAN_PASS_SCORE
+from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.reports.holdings import account_totals
 from ledgerloom.reports.views import applications_with_reviews
 from ledgerloom.schema import LOAN_TYPES, TABLES
@@ -27,11 +28,11 @@ from ledgerloom.sources.scratch import materialize
 AUDIT = "loan_score_audit"
 
 
-def decided(applications: DataFrame) -> DataFrame:
+def decided(applications: DataFrame, pass_score: Decimal) -> DataFrame:
     """Add ``la_score`` and ``decision``. An applicant without an account has no score and is declined."""
     score = loan_score("credit_score", "account_total", "amount_requested")
     scored = applications.withColumn("la_score", F.expr(f"CASE WHEN accounts > 0 THEN {score} END"))
-    return scored.withColumn("decision", F.expr(f"if(la_score >= {LOAN_PASS_SCORE}, 'Accepted', 'Declined')"))
+    return scored.withColumn("decision", F.expr(f"if(la_score >= {pass_score}, 'Accepted', 'Declined')"))
 
 
 def score_applications(bank: Bank, applications: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def score_applications(bank: Bank, applications: DataFrame) -> DataFrame:
     wanted = applications.selectExpr("customer_id AS cust_id")
     scores = relevant_to(wanted, bank["customers"].select("cust_id", "credit_score"), "cust_id")
     applicants = scores.join(relevant_to(wanted, account_totals(bank), "cust_id"), "cust_id")
-    return decided(lookup(applications, applicants.withColumnRenamed("cust_id", "customer_id"), "customer_id"))
+    placed = lookup(applications, applicants.withColumnRenamed("cust_id", "customer_id"), "customer_id")
+    return decided(placed, bank.limits.loan_pass_score)
 
 
 def with_applications(bank: Bank, requests: DataFrame) -> DataFrame:

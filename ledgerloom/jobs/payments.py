@@ -74,6 +74,14 @@ def judge_payments(bank: Bank, requests: DataFrame) -> DataFrame:
     return payment_outcomes(walked, placed.where("NOT eligible"))
 
 
+def posted_payments(bank: Bank) -> DataFrame:
+    """The payments that have been posted, and those of the new requests that would be if they were judged now."""
+    outcomes = judge_payments(bank, pending(bank, bank["payment_requests"], PAY_CARD))
+    if bank.stores(outcome_log(PAY_CARD)):
+        outcomes = outcomes.unionByName(bank[outcome_log(PAY_CARD)])
+    return outcomes.where("outcome = 'posted'")
+
+
 def record_payments(change: Change, outcomes: DataFrame, now: datetime) -> DataFrame:
     """Log judged requests, audit the posted ones and reject the others. Returns the posted ones."""
     outcomes = change.record(outcome_log(PAY_CARD), outcomes)
@@ -123,6 +131,25 @@ def post_card_payments(spark: SparkSession, source: Source, now: datetime = BUSI
     return outcomes.select("request_id", "outcome", "account_balance", "card_balance", blocked)
 
 
+def account_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
+    """What each account paid to cards per day, with its balance before the first payment and after the last.
+
+    Requests that a job has judged count as they were recorded, and the others as if they were posted
+    now. Nothing is written.
+    """
+    turn = F.struct(*REQUEST_ORDER)
+    return (
+        posted_payments(open_bank(spark, source))
+        .groupBy("account_id", "customer_id", F.to_date("requested_at").alias("payment_day"))
+        .agg(
+            F.min_by(F.expr("account_balance + amount"), turn).cast("decimal(12,2)").alias("opening_balance"),
+            F.count("*").alias("payments"),
+            total("amount").alias("amount_paid"),
+            F.max_by("account_balance", turn).alias("closing_balance"),
+        )
+    )
+
+
 def _balances(bank: Bank, name: str) -> DataFrame:
     accounts = bank["accounts"].selectExpr("'account'", "account_id", "customer_id", "account_balance")
     cards = bank["credit_cards"].selectExpr("'card'", "card_id", "customer_id", "outstanding_balance")

@@ -56,3 +56,15 @@ SELECT side, entity_id, customer_id, opening::DECIMAL(12,2) AS opening_balance,
        sum(amount) AS amount_paid, CAST(opening - sum(amount) AS DECIMAL(12,2)) AS closing_balance
 FROM sides WHERE outcome = 'posted' GROUP BY side, entity_id, customer_id, opening
 """
+
+ACCOUNT_DAILY_STATEMENT_SQL = f"""
+WITH RECURSIVE {PAYING},
+days AS (
+    SELECT account_id, customer_id, (requested_at AT TIME ZONE 'UTC')::DATE AS payment_day, funds,
+           count(*) AS payments, sum(amount) AS amount_paid
+    FROM payments_judged WHERE outcome = 'posted' GROUP BY ALL)
+SELECT account_id, customer_id, payment_day,
+       CAST(funds + amount_paid - sum(amount_paid) OVER so_far AS DECIMAL(12,2)) AS opening_balance,
+       payments, amount_paid, CAST(funds - sum(amount_paid) OVER so_far AS DECIMAL(12,2)) AS closing_balance
+FROM days WINDOW so_far AS (PARTITION BY account_id ORDER BY payment_day)
+"""

@@ -72,9 +72,10 @@ def first_that_holds(otherwise: str, **outcomes: str) -> Column:
 
 
 def refused(outcomes: DataFrame) -> DataFrame:
-    """The refusals among some outcomes, with ``reason`` and ``message``."""
+    """The refusals among some outcomes, with ``reason`` and, unless they bring their own, its ``message``."""
     refusals = outcomes.where(F.col("outcome").isin(list(REFUSALS))).withColumnRenamed("outcome", "reason")
-    return refusals.withColumn("message", translated(F.col("reason"), REFUSALS))
+    usual = translated(F.col("reason"), REFUSALS)
+    return refusals.withColumn("message", F.coalesce("message", usual) if "message" in outcomes.columns else usual)
 
 
 def reject(change: Change, request_type: str, outcomes: DataFrame) -> None:

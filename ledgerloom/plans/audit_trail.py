@@ -1,4 +1,4 @@
-"""One timeline per customer of everything that the bank audits about them."""
+"""What the jobs have done and refused, read across all of them."""
 
 from __future__ import annotations
 
@@ -6,29 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.cards import judge_card_updates
+from ledgerloom.jobs.cash import judge_pending_events
 from ledgerloom.jobs.guards import screen_openings
 from ledgerloom.jobs.loans import with_applications
-from ledgerloom.jobs.payments import judge_payments
-from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, requests_of
+from ledgerloom.jobs.payments import judge_payments, posted_payments
+from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, pending, refused, requests_of
 from ledgerloom.operators.joins import stacked
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.events import failed_logins
 from ledgerloom.sources.scratch import materialize
 
 
+def _blocking_updates(bank: Bank) -> DataFrame:
+    """The card updates that ended in a block, and those of the new ones that would."""
+    recorded = bank["blocked_card_audit"].where(F.col("request_type") == UPDATE_CARD)
+    coming = judge_card_updates(bank, pending(bank, bank["change_requests"], UPDATE_CARD)).where("blocked")
+    return stacked([recorded.withColumnRenamed("blocked_on", "requested_at"), coming])
+
+
 def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """Refused openings, card blocks, card payments, loan reviews and failed logins, numbered in time order.
 
-    Each kind is what its job would audit if it ran alone on the tables as they stand. Nothing is written.
+    Payments and card updates that have been judged count as they were recorded. All else is what its
+    job would audit if it ran alone on the tables as they stand. Nothing is written.
     """
     bank = open_bank(spark, source)
-    changes, payments = bank["change_requests"], bank["payment_requests"]
+    changes = bank["change_requests"]
+    openings = screen_openings(requests_of(changes, OPEN_ACCOUNT), bank.limits)
     logins = failed_logins(bank, "customer_id", "login_timestamp")
     audited = {
-        "account_refused": screen_openings(requests_of(changes, OPEN_ACCOUNT)).where("outcome = 'below_minimum'"),
-        "card_blocked": judge_card_updates(bank, requests_of(changes, UPDATE_CARD)).where("blocked"),
-        "card_payment": judge_payments(bank, requests_of(payments, PAY_CARD)).where("outcome = 'posted'"),
+        "account_refused": openings.where("outcome = 'below_minimum'"),
+        "card_blocked": _blocking_updates(bank),
+        "card_payment": posted_payments(bank),
         "loan_review": with_applications(bank, requests_of(changes, REVIEW_LOAN)),
         "login_failed": logins.selectExpr(
             "customer_id", "login_id AS request_id", "to_timestamp_ltz(login_timestamp) AS requested_at"
@@ -43,3 +53,28 @@ def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     events = materialize(stacked(kinds).join(bank["customers"].select("cust_id"), "cust_id"))
     timeline = Timeline.of(events, ["cust_id"], ["occurred_at", "kind", "source_id"]).running(sums={"seq": F.lit(1)})
     return timeline.rows.select("cust_id", "seq", "kind", "source_id", "occurred_at")
+
+
+def refusal_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How many requests and cash events are refused, by day, kind and reason, to show where they go wrong.
+
+    ``kind`` is the type of a request or the channel of an event. ``is_recorded`` is true for the
+    refusals of all jobs so far, and false for the payments and events that a close would refuse now.
+    Nothing is written.
+    """
+    bank = open_bank(spark, source)
+    payments = judge_payments(bank, pending(bank, bank["payment_requests"], PAY_CARD))
+    of_requests = ("date(requested_at) AS day", "request_type AS kind")
+    of_events = ("date(recorded_at) AS day", "channel AS kind")
+    sources = (
+        (bank.get("rejected_requests"), of_requests, True),
+        (bank.get("rejected_cash_events"), of_events, True),
+        (refused(payments).withColumn("request_type", F.lit(PAY_CARD)), of_requests, False),
+        (refused(judge_pending_events(bank, bank["cash_transactions"])), of_events, False),
+    )
+    refusals = stacked(
+        rows.selectExpr(*columns, "reason", f"{is_recorded} AS is_recorded")
+        for rows, columns, is_recorded in sources
+        if rows is not None
+    )
+    return refusals.groupBy(*refusals.columns).agg(F.count("*").alias("refusals"))

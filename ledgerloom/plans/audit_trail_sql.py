@@ -2,6 +2,7 @@
 
 from ledgerloom.functions.fragments_sql import LOGINS, is_code, requests
 from ledgerloom.jobs.cards_sql import UPDATING
+from ledgerloom.jobs.cash_sql import posting
 from ledgerloom.jobs.guards_sql import OPENINGS
 from ledgerloom.jobs.payments_sql import PAYING
 
@@ -19,3 +20,12 @@ SELECT cust_id, row_number() OVER (PARTITION BY cust_id ORDER BY occurred_at NUL
        kind, source_id, occurred_at
 FROM audited WHERE cust_id IN (SELECT cust_id FROM customers)
 """
+
+REFUSAL_SUMMARY_SQL = f"""
+WITH RECURSIVE {PAYING}, {posting("true")},
+judged AS (
+    SELECT requested_at AS arrived, 'pay_card' AS kind, outcome FROM payments_judged
+    UNION ALL SELECT recorded_at, channel, outcome FROM cash_judged)
+SELECT (arrived AT TIME ZONE 'UTC')::DATE AS day, kind, outcome AS reason, false AS is_recorded, count(*) AS refusals
+FROM judged WHERE outcome <> 'posted' GROUP BY ALL
+"""

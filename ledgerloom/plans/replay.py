@@ -230,13 +230,13 @@ def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: Da
     sums = {"accounts": or_zero("opened"), "held": or_zero("moved"), "balances": F.isnotnull("moved").cast("int")}
     seen = timeline.running(sums).rows.withColumn("account_total", F.expr("if(balances > 0, held, NULL)"))
     reviews = stacked([seen.where("has_applicant"), reviews.where("has_applicant IS NULL")])
-    loans.record_reviews(bank, change, loans.decided(reviews), now)
+    loans.record_reviews(bank, change, loans.decided(reviews, bank.limits.loan_pass_score), now)
 
 
 def _apply_log(bank: Bank, change: Change, as_of: date, ssn_key: str) -> None:
     now = datetime.combine(as_of, time())
     log = _Log(bank)
-    screened = guards.screen_openings(log[OPEN_ACCOUNT])
+    screened = guards.screen_openings(log[OPEN_ACCOUNT], bank.limits)
     card_requests = cards.read_card_updates(log[UPDATE_CARD])
     existence = _settle_existence(bank, log, card_requests, screened.where("outcome = 'opened'"), as_of)
     gone = guards.departures_of(existence.deletions)
@@ -256,7 +256,7 @@ def _apply_log(bank: Bank, change: Change, as_of: date, ssn_key: str) -> None:
 
     # Deletions come first, because the id of a deleted card may have been issued again.
     guards.record_deletions(bank, change, existence.deletions, existence.cards)
-    guards.record_openings(change, openings)
+    guards.record_openings(bank, change, openings)
     customers.record_new_customers(change, added, now)
     cards.log_issues(change, existence.issues)
     _record_accounts(bank, change, account_updates, walked)

@@ -1,5 +1,8 @@
 """The bank's thresholds, labels and messages. Jobs take most of them as default arguments."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -55,3 +58,25 @@ REFUSALS = {
     "unknown_customer": "There is no such customer.",
     "unsupported_type": "Only deposits and withdrawals move vault cash.",
 }
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The thresholds that decide requests. They belong to a ``Bank``, so that all jobs and streams share them.
+
+    With ``state_true_minimum`` a refused opening names ``minimum_opening_balance``, not the established $200.
+    """
+
+    vault_floor: Decimal = VAULT_FLOOR
+    minimum_opening_balance: Decimal = MINIMUM_OPENING_BALANCE
+    loan_pass_score: Decimal = LOAN_PASS_SCORE
+    state_true_minimum: bool = False
+
+    @property
+    def below_minimum_message(self) -> str:
+        if self.state_true_minimum:
+            return f"Initial deposit must be at least ${self.minimum_opening_balance:,.2f} per account."
+        return REFUSALS["below_minimum"]
+
+
+STANDARD_LIMITS = Limits()

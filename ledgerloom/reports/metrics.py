@@ -44,10 +44,17 @@ def deposit_annual_return(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def account_suggestion(spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE) -> DataFrame:
-    """The product to suggest to each customer at their age on ``as_of``."""
+def account_suggestion(
+    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, known_ages_only: bool = False
+) -> DataFrame:
+    """The product to suggest to each customer at their age on ``as_of``.
+
+    A customer without a birth date gets the senior product, or with ``known_ages_only`` none.
+    """
     customers = holdings.customer_names(open_bank(spark, source), "full_name", "cust_birth_date")
     suggestion = formulas.suggested_product("cust_birth_date", as_of)
+    if known_ages_only:
+        suggestion = f"if(cust_birth_date IS NULL, NULL, {suggestion})"
     return customers.selectExpr("cust_id", "full_name", f"{suggestion} AS suggested_account")
 
 

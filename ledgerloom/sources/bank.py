@@ -9,6 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.policy import STANDARD_LIMITS, Limits
 from ledgerloom.schema import CASH_LEDGER, EXTRACTS, TABLES
 from ledgerloom.session import configure
 from ledgerloom.sources import scratch
@@ -24,11 +25,19 @@ class Bank:
     ``extracts`` is a folder of ``<table>.parquet`` files or folders, or a mapping of DataFrames in
     which missing tables are empty. It is only ever read. ``warehouse`` is the folder that jobs write
     to. Without one they write to scratch space, which makes a run a trial that starts from the extracts.
+    ``limits`` are the thresholds by which requests are judged.
     """
 
-    def __init__(self, spark: SparkSession, extracts: Extracts | None = None, warehouse: str | PathLike | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        extracts: Extracts | None = None,
+        warehouse: str | PathLike | None = None,
+        limits: Limits = STANDARD_LIMITS,
+    ):
         self.spark = configure(spark)
         self.extracts = extracts or {}
+        self.limits = limits
         self._warehouse = Warehouse(spark, str(warehouse)) if warehouse else None
 
     @property
@@ -117,7 +126,7 @@ class Bank:
     @contextmanager
     def draft(self, name: str) -> Iterator[Bank]:
         """A bank whose commits survive a stop, but reach the readers of this one only when the block ends."""
-        draft = Bank(self.spark, self.extracts)
+        draft = Bank(self.spark, self.extracts, limits=self.limits)
         draft._warehouse = self.warehouse.draft(name)
         yield draft
         self.warehouse.commit(draft.warehouse.tables, draft.warehouse.notes)

@@ -89,6 +89,8 @@ def test_suggestion_changes_on_the_birthday(spark, bank_of):
         "Senior",
     ]
     assert [products(date(2022, 2, 28))[7], products(date(2022, 3, 1))[7]] == ["Youth", "Student"]
+    careful = values(metrics.account_suggestion(spark, bank, known_ages_only=True), "suggested_account")
+    assert [product is None for product in careful] == [born is None for born in births]
 
 
 def test_utilization_at_its_edges(spark, bank_of):
