@@ -72,7 +72,7 @@ def issue_cards(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = open_bank(spark, source)
     feed = bank["change_requests"]
-    last_id = highest_id(bank["credit_cards"].select("card_id"), feed.select("card_id"))
+    last_id = highest_id(bank, "credit_cards", feed.select("card_id"))
     with bank.change() as change:
         judged = judge_issues(bank, pending(bank, feed, ISSUE_CARD), last_id)
         log_issues(change, judged)

@@ -72,7 +72,7 @@ def record_new_customers(change: Change, judged: DataFrame, now: datetime) -> No
 
 def add_customers(bank: Bank, change: Change, feed: DataFrame, ssn_key: str, now: datetime) -> None:
     """Add the customers that the new requests of ``feed`` ask for."""
-    last_id = highest_id(bank["customers"].select("cust_id"))
+    last_id = highest_id(bank, "customers")
     record_new_customers(change, judge_new_customers(bank, pending(bank, feed, ADD_CUSTOMER), ssn_key, last_id), now)
 
 

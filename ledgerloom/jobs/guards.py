@@ -107,16 +107,13 @@ def record_deletions(bank: Bank, change: Change, judged: DataFrame, cards: DataF
     delete_rows(bank, change, "customers", departures_of(judged).select("customer_id"))
 
 
-def _last_account_id(bank: Bank) -> int:
-    return highest_id(bank["accounts"].select("account_id"))
-
-
 def apply_guarded_changes(bank: Bank, change: Change, feed: DataFrame, as_of: date) -> None:
     """Judge the new openings and deletions of ``feed``, each against the tables as earlier ones left them."""
     openings = screen_openings(pending(bank, feed, OPEN_ACCOUNT), bank.limits)
     new_holds = openings.where("outcome = 'opened'")
     deletions = materialize(judge_deletions(bank, pending(bank, feed, DELETE_CUSTOMER), as_of, new_holds))
-    record_openings(bank, change, judge_openings(bank, openings, _last_account_id(bank), departures_of(deletions)))
+    judged = judge_openings(bank, openings, highest_id(bank, "accounts"), departures_of(deletions))
+    record_openings(bank, change, judged)
     record_deletions(bank, change, deletions, bank["credit_cards"])
 
 
@@ -128,7 +125,7 @@ def open_accounts(spark: SparkSession, source: Source) -> DataFrame:
     bank = open_bank(spark, source)
     with bank.change() as change:
         openings = screen_openings(pending(bank, bank["change_requests"], OPEN_ACCOUNT), bank.limits)
-        record_openings(bank, change, judge_openings(bank, openings, _last_account_id(bank)))
+        record_openings(bank, change, judge_openings(bank, openings, highest_id(bank, "accounts")))
     return logged(bank, OPEN_ACCOUNT).drop("customer_id")
 
 

@@ -51,7 +51,7 @@ def with_applications(bank: Bank, requests: DataFrame) -> DataFrame:
 
 
 def _last_score_id(bank: Bank) -> int:
-    return highest_id(bank[AUDIT].select("score_id")) if bank.stores(AUDIT) else 0
+    return highest_id(bank, AUDIT) if bank.stores(AUDIT) else 0
 
 
 def _audit(change: Change, reviews: DataFrame, now: datetime) -> None:

@@ -21,7 +21,7 @@ def audit_logins(bank: Bank, change: Change, feed: DataFrame, now: datetime) ->
     """Audit the failures of ``feed`` that are new, numbered on from the last audit row in login order."""
     failures = feed.where(is_code("login_status", "Failed")).select("login_id", "customer_id", "ip_address")
     new = bank.unseen(failures, AUDIT, ["login_id"], clustered_by="login_id").distinct()
-    last_id = highest_id(bank[AUDIT].select("audit_id")) if bank.stores(AUDIT) else 0
+    last_id = highest_id(bank, AUDIT) if bank.stores(AUDIT) else 0
     rows = numbered(new, ["login_id"], "audit_id", last_id).selectExpr(
         "audit_id",
         # The established wording of this audit.

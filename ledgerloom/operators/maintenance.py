@@ -31,10 +31,19 @@ def apply_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     return rows.select(*(value(field).cast(field.type).alias(field.name) for field in table.fields))
 
 
-def highest_id(*ids: DataFrame) -> int:
-    """The highest value in some one-column tables, and at least 0."""
-    everything = reduce(DataFrame.union, ids).toDF("id")
-    return max(everything.agg(F.max("id")).first()[0] or 0, 0)
+def _deleted_keys(name: str) -> str:
+    return f"{name}_deleted"
+
+
+def highest_id(bank: Bank, name: str, *reserved: DataFrame) -> int:
+    """The highest id that a table has ever had or that is ``reserved`` in a one-column table, and at least 0.
+
+    Deleted rows count, or a new customer could inherit the requests and refusals of one who has left.
+    """
+    ids = [bank[name].select(TABLES[name].key[0]), *reserved]
+    if bank.stores(_deleted_keys(name)):
+        ids.append(bank[_deleted_keys(name)])
+    return max(reduce(DataFrame.union, ids).toDF("id").agg(F.max("id")).first()[0] or 0, 0)
 
 
 def assign_ids(rows: DataFrame, column: str, needs_id: Column, order: Order, after: int) -> DataFrame:
@@ -110,7 +119,9 @@ def held_keys(bank: Bank, name: str) -> DataFrame:
 
 def delete_rows(bank: Bank, change: Change, name: str, keys: DataFrame) -> None:
     """Delete the rows with the given distinct keys, which nothing may hold, and their cascading children."""
-    change.delete(name, keys.toDF(*TABLES[name].key))
+    keys = keys.toDF(*TABLES[name].key)
+    change.delete(name, keys)
+    change.append(_deleted_keys(name), keys)
     for child, field in _children(name):
         if field.cascade:
             doomed = lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")

@@ -38,8 +38,10 @@ class Timeline:
         The rows are read more than once, so materialize costly ones. Keys are counted in ``census``
         if that is given: anything cheaper that has at least as many rows of each key.
         """
-        sizes = (rows if census is None else census).groupBy(*key).count().dropna()
-        long_keys = materialize(sizes.where(F.col("count") > max_group_rows(rows.sparkSession)))
+        census, limit = rows if census is None else census, max_group_rows(rows.sparkSession)
+        if not _has_more_rows(census, limit):
+            return cls(rows, None, key, order)
+        long_keys = materialize(census.groupBy(*key).count().dropna().where(F.col("count") > limit))
         if long_keys.isEmpty():
             return cls(rows, None, key, order)
         long = segmented(rows.join(long_keys, list(key), "left_semi"), [*key, *order])
@@ -87,6 +89,11 @@ class Timeline:
         return materialize(scanned.drop("carried"))
 
 
+def _has_more_rows(rows: DataFrame, count: int) -> bool:
+    """Needs no column and no shuffle, and stops reading as soon as the answer is known."""
+    return bool(rows.select().offset(count).take(1))
+
+
 def _scan(window: WindowSpec, sums: Columns, previous: Columns) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
@@ -90,7 +91,7 @@ def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS
     if table.feed:
         rows, unique = rows.join(relevant_to(rows, bank[name], key.name), table.key, "left_anti"), []
     elif key.type == "bigint":
-        last_id = highest_id(bank[name].select(key.name), rows.select(key.name))
+        last_id = highest_id(bank, name, rows.select(key.name))
         rows = assign_ids(rows, key.name, F.isnull(key.name), table.columns, last_id)
     vetted = materialize(vet_rows(bank, table, rows.select(*table.columns).distinct(), unique, existing=bank[name]))
     with bank.change() as change:
@@ -99,6 +100,24 @@ def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS
     return vetted
 
 
+def insert_rows(
+    spark: SparkSession, source: Source, name: str, paths: Sequence[str], now: datetime = BUSINESS_TIME
+) -> DataFrame:
+    """Insert the rows of some Parquet files into a table, with defaults, new ids and the rules of the schema.
+
+    Returns the rows with their ``broken_rules``. Those that have any are quarantined.
+    """
+    return append_rows(open_bank(spark, source), name, spark.read.parquet(*paths), now)
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """The current rows of any table: one of the bank's own, an audit, a log of outcomes or a quarantine."""
+    bank = open_bank(spark, source)
+    if name not in bank.table_names():
+        raise ValueError(f"There is no table {name}. Choose from {', '.join(sorted(bank.table_names()))}.")
+    return bank[name]
+
+
 def compact_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Write a stored table anew as one folder, and return it. A stream adds a folder with every micro-batch."""
     bank = open_bank(spark, source)

@@ -37,7 +37,7 @@ from ledgerloom.jobs.requests import (
 )
 from ledgerloom.operators.card_states import CARD_VALUES
 from ledgerloom.operators.joins import flag_matches, lookup, stacked
-from ledgerloom.operators.maintenance import highest_id, keys_of
+from ledgerloom.operators.maintenance import highest_id
 from ledgerloom.operators.numbering import positioned
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
@@ -87,7 +87,7 @@ class _Log:
     def last_id(self, table: str) -> int:
         """The highest id of a table that exists or that a request mentions."""
         mentioned_as = {"customers": "customer_id", "accounts": "account_id", "credit_cards": "card_id"}[table]
-        return highest_id(keys_of(self.bank, table, "id"), self.rows.select(mentioned_as))
+        return highest_id(self.bank, table, self.rows.select(mentioned_as))
 
 
 class _Existence(NamedTuple):

@@ -1,8 +1,9 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import Bank, cli
-from tests.rows import account, login, request, write_extracts
+from tests.rows import account, customer, login, request, write_extracts
 
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, tmp_path):
@@ -30,6 +31,18 @@ def test_the_ssn_key_must_be_given_and_comes_from_a_file(spark, tmp_path, capsys
     assert "ssn_hex" in shown and "000-00" not in shown and "test-key" not in shown
 
 
+def test_inserted_rows_can_be_read_back(spark, tmp_path):
+    folder = write_extracts(tmp_path / "in", {"customers": [customer(1)], "accounts": [account(4, 1)]})
+    folders = ["--extracts", folder, "--warehouse", str(tmp_path / "warehouse")]
+    pq.write_table(pa.table({"customer_id": [1, 2], "account_type": ["savings", "Savings"]}), tmp_path / "new.parquet")
+    cli.main(["insert-rows", *folders, "--name", "accounts", "--paths", str(tmp_path / "new.parquet")])
+    cli.main(["read-table", *folders, "--name", "accounts", "--output", str(tmp_path / "out")])
+    stored = pq.read_table(tmp_path / "out").sort_by("account_id").to_pydict()
+    assert (stored["account_id"], stored["account_type"]) == ([4, 5], ["Checking", "Savings"])
+    with pytest.raises(ValueError, match="accounts_quarantine"):
+        cli.main(["read-table", *folders, "--name", "acounts"])
+
+
 def test_every_command_has_help(capsys):
     parser = cli.build_parser()
     for arguments in ([], *([command] for command in cli.COMMANDS)):

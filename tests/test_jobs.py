@@ -305,3 +305,19 @@ def test_freezing_and_unfreezing_report_their_counts(spark, bank_of):
     assert values(accounts.unfreeze_accounts(spark, bank, recovered_only=True), "recovered") == [None, None, None, True]
     assert values(accounts.unfreeze_accounts(spark, bank), "recovered") == [False, None, None, None]
     assert bank.warehouse.notes["accounts_unfrozen"] == 1 and values(bank["accounts"], "status") == ["Active"] * 4
+
+
+def test_the_ids_of_a_deleted_customer_and_their_card_are_not_given_out_again(spark, bank_of):
+    bank = bank_of(
+        branches=[branch()],
+        customers=[customer(1), customer(2)],
+        credit_cards=[card(6, 1), card(7, 2)],
+        change_requests=[
+            request(1, "delete_customer", customer_id=2),
+            request(2, "add_customer", new_customer("new@bank.test", "p")),
+            request(3, "issue_card", new_card("new"), customer_id=1),
+        ],
+    )
+    assert values(guards.delete_customers(spark, bank), "outcome") == ["deleted"]
+    assert values(customers.onboard_customers(spark, bank), "cust_id") == [3]
+    assert values(cards.issue_cards(spark, bank), "card_id") == [8]
