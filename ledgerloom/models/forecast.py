@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total, zero_filled
 from ledgerloom.models.training import root_mean_square
+from ledgerloom.operators.joins import flag_matches
 from ledgerloom.policy import MAX_POSTING
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.events import cash_events
@@ -26,13 +27,20 @@ HALF_LIFE_DAYS = 120
 
 
 def _daily_demand(bank: Bank, start: date, days: int) -> DataFrame:
-    """Withdrawals for every branch and day, quiet days too, from the branch's first up to the end of the forecast."""
+    """Withdrawals for every branch and day, quiet days too, from the branch's first up to the end of the forecast.
+
+    A month in which the whole bank paid out nothing is one that the feed does not cover. It is left
+    out, or a single event with a wrong clock would add years of quiet days.
+    """
     events = cash_events(bank, "branch_id", "amount", F.to_date("service_date").alias("service_day"))
     events = events.where(f"service_type = 'Withdrawal' AND amount BETWEEN 0 AND {MAX_POSTING}")
     demand = materialize(events.groupBy("branch_id", "service_day").agg(total("amount").alias("actual_amount")))
     firsts = demand.groupBy("branch_id").agg(F.min("service_day").alias("first_day"))
     calendar = F.explode(F.sequence(F.least("first_day", F.lit(start)), F.lit(start + timedelta(days - 1))))
     grid = bank["branches"].join(firsts, "branch_id", "left").select("branch_id", calendar.alias("service_day"))
+    month, is_past = F.trunc("service_day", "month").alias("month"), F.col("service_day") < start
+    dated = flag_matches(grid.select("*", month), demand.where(is_past).select(month).distinct(), "is_covered")
+    grid = dated.where(F.col("is_covered") | ~is_past).select(*grid.columns)
     return grid.join(demand, grid.columns, "left").select(*grid.columns, *zero_filled("actual_amount"))
 
 

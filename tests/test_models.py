@@ -194,3 +194,10 @@ def test_hour_surprise_against_counting_by_hand(spark, crowded):
 def test_odd_rows_get_a_prediction_too(spark, crowded, model):
     result = model(spark, crowded)
     assert result.count() == result.dropna(subset=result.columns[-1]).count() > 0
+
+
+def test_one_event_with_a_wrong_clock_does_not_lower_the_forecast(spark, bank_of):
+    daily = [event(day, "Withdrawal", 100, service_date=at(day * 24 * 60)) for day in range(31)]
+    stray = event(99, "Withdrawal", 100, service_date=at(0).replace(year=1970))
+    bank = bank_of(branches=[branch()], cash_transactions=[*daily, stray])
+    assert values(branch_cash_forecast(spark, bank), "forecast_amount") == pytest.approx([100] * 14, rel=0.01)
