@@ -80,7 +80,9 @@ def end_of_day_close(
     bank = open_bank(spark, source)
     progress = f"close_{as_of}"
     if progress not in bank.warehouse.notes:
-        with bank.draft(f"{progress}-limit-{risk_limit:.2f}") as draft:
+        # Stages that were finished under other thresholds are not resumed.
+        thresholds = f"{risk_limit:.2f}-{bank.limits.vault_floor:.2f}-{bank.limits.loan_pass_score:.4f}"
+        with bank.draft(f"{progress}-limits-{thresholds}") as draft:
             finished = draft.warehouse.notes.get(progress, 0)
             for number, stage in enumerate(_Close(draft, as_of, risk_limit).stages[finished:], finished + 1):
                 with draft.change() as change:

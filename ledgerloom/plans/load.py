@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import relevant_to
+from ledgerloom.operators.joins import lookup, relevant_to
 from ledgerloom.operators.maintenance import apply_defaults, assign_ids, highest_id, vet_rows
 from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, LOAD_SUMMARY, TABLES, Table
@@ -89,7 +89,8 @@ def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS
     key = table.fields[0]
     rows, unique = apply_defaults(rows, table, now), [key, *(field for field in table.fields if field.unique)]
     if table.feed:
-        rows, unique = rows.join(relevant_to(rows, bank[name], key.name), table.key, "left_anti"), []
+        delivered = relevant_to(rows, bank[name], key.name).select(*table.key).distinct()
+        rows, unique = lookup(rows, delivered, table.key, "left_anti"), []
     elif key.type == "bigint":
         last_id = highest_id(bank, name, rows.select(key.name))
         rows = assign_ids(rows, key.name, F.isnull(key.name), table.columns, last_id)

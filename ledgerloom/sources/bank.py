@@ -110,7 +110,8 @@ class Bank:
         bounds = rows.agg(F.min(clustered_by).cast("string"), F.max(clustered_by).cast("string")).first()
         low, high = (F.lit(bound).cast(rows.schema[clustered_by].dataType) for bound in bounds)
         nearby = self[log].where(F.col(clustered_by).between(low, high)).select(*key)
-        return rows.join(nearby.join(rows.select(*key), key, "left_semi"), key, "left_anti")
+        # Spark cannot split a hot key on the right of a semi join, so copies are combined before it.
+        return rows.join(nearby.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
 
     @contextmanager
     def change(self) -> Iterator[Change]:

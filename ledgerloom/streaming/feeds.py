@@ -39,6 +39,8 @@ DRAIN = Pace()
 def read_feed(bank: Bank, name: str, pace: Pace) -> DataFrame:
     """The files of an extract as they arrive, oldest first, with the declared schema."""
     if isinstance(bank.extracts, Mapping):
+        if name not in bank.extracts:
+            raise ValueError(f"A stream reads {name} from the extracts, and none were given for it.")
         return bank.extracts[name]
     reader = bank.spark.readStream.schema(TABLES[name].ddl)
     if pace.files_per_batch:
