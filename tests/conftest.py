@@ -13,6 +13,9 @@ from ledgerloom.session import GROUP_ROWS_SETTING
 from tests.crowded_bank import crowded_tables
 from tests.rows import write_extracts
 
+# The tests run many tiny plans once each, which never repays the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.buffer.pageSize": "2m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",

@@ -98,6 +98,8 @@ def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypat
     expected = run_sql(sql, folder)
     assert expected.num_rows
     assert_same_rows(run(), expected)
+    shutil.rmtree(tmp_path / "warehouse" / "_streams")
+    assert_same_rows(stream(spark, Bank(spark, folder, tmp_path / "warehouse")), expected)
 
 
 def test_cash_waits_for_earlier_events_and_late_ones_are_reported(spark, bank_of):
