@@ -16,6 +16,11 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same to any process."""
+        return self._system.makeQualified(self._new_path(self.path)).toUri().toString()
+
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
