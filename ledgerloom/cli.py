@@ -13,9 +13,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.jobs import accounts, cards, cash, customers, guards, loans, logins, payments
+from ledgerloom.jobs import accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, payments
 from ledgerloom.models import anomalies, credit, forecast, segments, tickets
-from ledgerloom.plans import audit_trail, catalog, close, ingest, load, publish, refresh, replay
+from ledgerloom.plans import audit_trail, backfill, catalog, close, ingest, load, publish, refresh, replay
 from ledgerloom.policy import Limits
 from ledgerloom.quality import checks
 from ledgerloom.reports import estimates, metrics, networks, portfolio, previews, standard, views
@@ -26,8 +26,8 @@ from ledgerloom.streaming.feeds import Pace
 
 _MODULES = (
     *(standard, views, metrics, previews, portfolio, networks, estimates, checks),
-    *(accounts, cards, cash, customers, guards, loans, logins, payments),
-    *(load, ingest, close, replay, refresh, publish, catalog, audit_trail),
+    *(accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, payments),
+    *(load, ingest, close, replay, backfill, refresh, publish, catalog, audit_trail),
     *(postings, monitors, tickets, credit, segments, forecast, anomalies),
 )
 
@@ -60,10 +60,11 @@ def _read_key(path: str) -> str:
     return Path(path).read_text().rstrip("\n")
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, parameter: inspect.Parameter) -> None:
     if parameter.name == "ssn_key":
-        # From a file, because command lines end up in process lists and logs.
-        command.add_argument("--ssn-key-file", dest="ssn_key", type=_read_key, required=True, metavar="FILE")
+        # From a file, because command lines end up in process lists and logs. Most inserts have no SSN.
+        needed = name != "insert-rows"
+        command.add_argument("--ssn-key-file", dest="ssn_key", type=_read_key, required=needed, metavar="FILE")
     elif parameter.name == "pace":
         command.add_argument("--every", help='keep running and look for new files this often, such as "30 seconds"')
         command.add_argument("--files-per-batch", type=int)
@@ -85,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--warehouse", metavar="DIR", help="folder of the committed tables; without it, a trial")
         command.add_argument("--output", metavar="DIR", help="new folder for the result; without it, a preview")
         for parameter in [*inspect.signature(function).parameters.values(), *_LIMITS.values()][2:]:
-            _add_option(command, parameter)
+            _add_option(command, name, parameter)
     return parser
 
 

@@ -18,7 +18,9 @@ from ledgerloom.jobs.requests import (
     log_outcomes,
     logged,
     only_if,
+    outcome_log,
     pending,
+    reject,
     requests_of,
 )
 from ledgerloom.operators.card_states import CARD_VALUES, block_reason, card_states
@@ -34,6 +36,9 @@ from ledgerloom.sources.scratch import materialize
 CARDS = TABLES["credit_cards"]
 HISTORY = "card_history"
 HISTORY_LOG = "card_history_requests"
+ORIGINALS = "card_originals"
+
+_OFFENDING = ("new_outstanding_balance", "new_credit_limit")
 
 
 def judge_issues(bank: Bank, requests: DataFrame, last_id: int, departures: DataFrame | None = None) -> DataFrame:
@@ -104,28 +109,60 @@ def judge_card_updates(bank: Bank, requests: DataFrame) -> DataFrame:
     return card_update_outcomes(materialize(updates), ["card_id"], REQUEST_ORDER)
 
 
-def audit_blocks(change: Change, request_type: str, blocks: DataFrame, balance: str, limit: str) -> None:
-    """Audit automatic blocks. ``balance`` and ``limit`` name the columns that hold the offending values."""
-    change.append(
-        "blocked_card_audit",
-        blocks.select(
-            F.lit(request_type).alias("request_type"),
-            "request_id",
-            "card_id",
-            "customer_id",
-            F.col("requested_at").alias("blocked_on"),
-            block_reason(balance, limit).alias("reason"),
-            "old_status",
-            F.lit("Blocked").alias("new_status"),
-        ),
+def _blocks(request_type: str, blocking: DataFrame, balance: str, limit: str) -> DataFrame:
+    return blocking.select(
+        F.lit(request_type).alias("request_type"),
+        "request_id",
+        "card_id",
+        "customer_id",
+        F.col("requested_at").alias("blocked_on"),
+        block_reason(balance, limit).alias("reason"),
+        "old_status",
+        F.lit("Blocked").alias("new_status"),
     )
 
 
-def record_card_updates(change: Change, judged: DataFrame) -> None:
-    offending = ("new_outstanding_balance", "new_credit_limit")
-    reason = F.when(F.col("blocked"), block_reason(*offending)).alias("reason")
-    log_outcomes(change, UPDATE_CARD, judged, "card_id", "old_status", "new_status", reason)
-    audit_blocks(change, UPDATE_CARD, judged.where("blocked"), *offending)
+def audit_blocks(change: Change, request_type: str, blocking: DataFrame, balance: str, limit: str) -> None:
+    """Audit automatic blocks. ``balance`` and ``limit`` name the columns that hold the offending values."""
+    change.append("blocked_card_audit", _blocks(request_type, blocking, balance, limit))
+
+
+def blocks_by_updates(bank: Bank, feed: DataFrame) -> DataFrame:
+    """The audit rows of the updates that ended in a block, and of the new ones in ``feed`` that would."""
+    coming = judge_card_updates(bank, pending(bank, feed, UPDATE_CARD)).where("blocked")
+    recorded = bank["blocked_card_audit"].where(F.col("request_type") == UPDATE_CARD)
+    return recorded.unionByName(_blocks(UPDATE_CARD, coming, *_OFFENDING))
+
+
+def record_card_updates(change: Change, judged: DataFrame) -> DataFrame:
+    """Log judged updates with the values that they left, and derive refusals and blocks from the written log."""
+    details = ("card_id", "customer_id", "blocked", "old_status", *(f"new_{name}" for name in CARD_VALUES))
+    written = change.record(outcome_log(UPDATE_CARD), judged.select("request_id", "requested_at", "outcome", *details))
+    reject(change, UPDATE_CARD, written)
+    audit_blocks(change, UPDATE_CARD, written.where("blocked"), *_OFFENDING)
+    return written
+
+
+def _same_card(cards: DataFrame, originals: DataFrame) -> Column:
+    """The id of a deleted card can be issued again, but only to another owner."""
+    return (cards["card_id"] == originals["card_id"]) & cards["customer_id"].eqNullSafe(originals["customer_id"])
+
+
+def keep_originals(bank: Bank, change: Change, cards: DataFrame, changing: DataFrame) -> None:
+    """Store the values of those ``cards`` whose id is ``changing`` for the first time, for their history."""
+    cards = cards.join(changing.select("card_id").distinct(), "card_id", "left_semi")
+    if (originals := bank.get(ORIGINALS)) is not None:
+        cards = cards.join(originals, _same_card(cards, originals), "left_anti")
+    change.append(ORIGINALS, card_openings(cards, "customer_id"))
+
+
+def _original_cards(bank: Bank) -> DataFrame:
+    """``card_id`` and the values of every card before any job changed it."""
+    cards = card_openings(bank["credit_cards"], "customer_id")
+    if (originals := bank.get(ORIGINALS)) is not None:
+        opening = F.coalesce(originals["opening"], cards["opening"]).alias("opening")
+        cards = cards.join(originals, _same_card(cards, originals), "left").select(cards["card_id"], opening)
+    return cards.select("card_id", "opening.*")
 
 
 def cards_after(cards: DataFrame, judged: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -137,8 +174,8 @@ def cards_after(cards: DataFrame, judged: DataFrame, key: Sequence[str], order:
 
 def update_cards(bank: Bank, change: Change, feed: DataFrame) -> None:
     """Apply the card updates of ``feed`` that are new."""
-    judged = materialize(judge_card_updates(bank, pending(bank, feed, UPDATE_CARD)))
-    record_card_updates(change, judged)
+    judged = record_card_updates(change, judge_card_updates(bank, pending(bank, feed, UPDATE_CARD)))
+    keep_originals(bank, change, bank["credit_cards"], judged.where("blocked IS NOT NULL"))
     change.upsert("credit_cards", cards_after(bank["credit_cards"], judged, ["card_id"], REQUEST_ORDER), "card_id")
 
 
@@ -151,7 +188,8 @@ def block_overlimit_cards(spark: SparkSession, source: Source) -> DataFrame:
     bank = open_bank(spark, source)
     with bank.change() as change:
         update_cards(bank, change, bank["change_requests"])
-    return logged(bank, UPDATE_CARD).drop("card_id")
+    reason = F.when(F.col("blocked"), block_reason(*_OFFENDING)).alias("reason")
+    return logged(bank, UPDATE_CARD).select("request_id", "outcome", "old_status", "new_status", reason)
 
 
 def extend_card_history(bank: Bank, change: Change, feed: DataFrame) -> None:
@@ -159,7 +197,7 @@ def extend_card_history(bank: Bank, change: Change, feed: DataFrame) -> None:
     no_time = F.lit(None).cast("timestamp")
     columns = ["card_id", "version", "valid_from", "valid_to", *CARD_VALUES]
     starts = {"version": F.lit(0).cast("bigint"), "valid_from": no_time, "valid_to": no_time}
-    current = firsts = card_openings(bank["credit_cards"]).select("*", "opening.*").withColumns(starts).select(*columns)
+    current = firsts = _original_cards(bank).withColumns(starts).select(*columns)
     if bank.stores(HISTORY):
         stored = bank[HISTORY].where("valid_to IS NULL")
         firsts = firsts.join(stored, "card_id", "left_anti")
@@ -191,8 +229,8 @@ def extend_card_history(bank: Bank, change: Change, feed: DataFrame) -> None:
 def card_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of each card's balance, limit and status, with the time for which it held.
 
-    The history follows the update requests by itself and leaves the cards table alone, so start it
-    before those requests are applied there.
+    The history follows the update requests by itself, from each card's original values. So it is the same
+    whether or not a job has applied those requests to the cards table, which it leaves alone.
     """
     bank = open_bank(spark, source)
     with bank.change() as change:

@@ -12,14 +12,18 @@ from ledgerloom.functions.clock import moment
 from ledgerloom.functions.money import TOTAL, from_cents, or_zero, to_cents, total
 from ledgerloom.jobs.requests import first_that_holds, refused
 from ledgerloom.operators.floored_balance import floored_balances
+from ledgerloom.operators.intake import current_feed
 from ledgerloom.operators.joins import lookup, stacked
+from ledgerloom.operators.maintenance import with_audit_ids
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING
 from ledgerloom.schema import ATM, COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.events import EVENT_KEY, cash_movements, event_columns
+from ledgerloom.sources.events import cash_movements, event_columns, log_by_day, unlogged
+from ledgerloom.sources.scratch import materialize
 
+AUDIT = "branch_transaction_audit"
 CASH_LOG = "cash_outcomes"
 EVENT_ORDER = ("service_date", "channel", "transaction_id")
 EVENT_DETAILS = ("branch_id", "service_date", "amount", "recorded_at")
@@ -49,7 +53,7 @@ def _opening_vaults(bank: Bank) -> DataFrame:
 
 def pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
     """Each event that has not been judged yet, once."""
-    return event_columns(bank.unseen(feed, CASH_LOG, EVENT_KEY, "recorded_at"), *EVENT_DETAILS).distinct()
+    return event_columns(unlogged(bank, feed, CASH_LOG), *EVENT_DETAILS).distinct()
 
 
 def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None) -> DataFrame:
@@ -86,28 +90,26 @@ def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None)
 
 def record_events(bank: Bank, change: Change, outcomes: DataFrame, now: datetime) -> None:
     """Log judged events, move the vaults by the posted ones, audit those and reject the others."""
-    outcomes = change.record(CASH_LOG, outcomes)
+    outcomes = log_by_day(change, CASH_LOG, outcomes)
     posted = outcomes.where("outcome = 'posted'")
     moved = _net_postings(outcomes)
     holdings = (F.col("holdings_amount") + or_zero("moved")).cast(TOTAL).alias("holdings_amount")
     change.replace("vaults", bank["vaults"].join(moved, "branch_id", "left").select("vault_id", holdings, "branch_id"))
-    change.append(
-        "branch_transaction_audit",
-        posted.select(
-            F.col("channel").alias("method"),
-            "transaction_id",
-            "service_type",
-            "branch_id",
-            F.col("amount").cast("decimal(6,2)").alias("payment_amount"),
-            moment(now).alias("posted_at"),
-        ),
-    )
+    audit = posted.selectExpr(
+        "channel AS method",
+        "transaction_id",
+        "service_type",
+        "branch_id",
+        "service_date",
+        "CAST(amount AS decimal(6,2)) AS payment_amount",
+    ).withColumn("posted_at", moment(now))
+    change.append(AUDIT, with_audit_ids(bank, AUDIT, audit, ["service_date", "method", "transaction_id"]))
     change.append("rejected_cash_events", refused(outcomes).drop("holdings_amount"))
 
 
 def judge_pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
-    """What would become of the events of ``feed`` that are new."""
-    return judge_events(bank, pending_events(bank, feed), census=feed)
+    """What would become of the events of ``feed`` that are new. The feed is read once."""
+    return judge_events(bank, materialize(pending_events(bank, feed)))
 
 
 def post_cash(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
@@ -118,7 +120,7 @@ def post_cash(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> Non
 def _post_channel(bank: Bank, channel: str, now: datetime) -> DataFrame:
     in_channel = F.col("channel") == channel
     with bank.change() as change:
-        post_cash(bank, change, bank["cash_transactions"].where(in_channel), now)
+        post_cash(bank, change, current_feed(bank, "cash_transactions").where(in_channel), now)
     return bank[CASH_LOG].where(in_channel)
 
 
@@ -151,6 +153,17 @@ def post_branch_transactions(spark: SparkSession, source: Source, now: datetime
     return bank["vaults"].select("branch_id", "vault_id").join(touched, "branch_id")
 
 
+def branch_transaction_audit(spark: SparkSession, source: Source, now: datetime = BUSINESS_TIME) -> DataFrame:
+    """Post the new events of both channels together, then read back the one audit that both write.
+
+    ``branch_transactions`` numbers the rows in the order of their posting.
+    """
+    bank = open_bank(spark, source)
+    with bank.change() as change:
+        post_cash(bank, change, current_feed(bank, "cash_transactions"), now)
+    return bank[AUDIT].withColumnRenamed("posted_at", "date")
+
+
 def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     """Each vault's opening, movements, refusals and closing per day, over both channels.
 
@@ -158,7 +171,7 @@ def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     now. Nothing is written. Events without a time make a last row with a null day.
     """
     bank = open_bank(spark, source)
-    events = bank.unseen(cash_movements(bank, *EVENT_DETAILS), CASH_LOG, EVENT_KEY, "recorded_at")
+    events = unlogged(bank, cash_movements(bank, *EVENT_DETAILS), CASH_LOG)
     outcomes = judge_events(bank, events.drop("recorded_at"), census=bank["cash_transactions"])
     if bank.stores(CASH_LOG):
         outcomes = stacked([outcomes, bank[CASH_LOG].where(_MOVES_CASH)])

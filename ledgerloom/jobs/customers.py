@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import moment
@@ -22,11 +22,13 @@ from ledgerloom.jobs.requests import (
 )
 from ledgerloom.operators.claims import refused_turns, unique_values
 from ledgerloom.operators.joins import flag_matches
-from ledgerloom.operators.maintenance import assign_ids, highest_id, keys_of
-from ledgerloom.policy import BUSINESS_TIME, DEMO_SSN_KEY
+from ledgerloom.operators.maintenance import highest_id, keys_of
+from ledgerloom.operators.numbering import numbered
+from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.deliveries import derived_table
 from ledgerloom.sources.scratch import materialize
 
 CUSTOMERS = TABLES["customers"]
@@ -34,33 +36,54 @@ AUDIT = "new_customer_audit"
 AUDITED_DETAILS = ("customer_fn", "customer_ln", "email", "phone")
 
 
+def _contacts(customers: DataFrame, *columns: str | Column) -> DataFrame:
+    return customers.select(*columns, unique_values([field for field in CUSTOMERS.fields if field.unique]))
+
+
+def contact_index(bank: Bank) -> DataFrame:
+    """``cust_id`` and ``value`` for every email and phone that a customer has had, folded once for comparing."""
+    return derived_table(bank, "customer_contacts", "customers", lambda customers: _contacts(customers, "cust_id"))
+
+
 def judge_new_customers(
-    bank: Bank, requests: DataFrame, ssn_key: str, last_id: int, departures: DataFrame | None = None
+    bank: Bank,
+    requests: DataFrame,
+    ssn_key: str,
+    last_id: int,
+    departures: DataFrame | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Each request with its ``outcome`` and its customer, who gets an id after ``last_id`` if added.
 
     The SSN is encrypted before anything is written. ``departures`` has ``customer_id`` and ``until``
-    for customers who are deleted at that turn of the same run, which frees their email and phone.
+    for customers who are deleted at that turn of the same run, which frees their email and phone. With
+    the ``contact_index``, only the customers that it names for the wanted values are looked at.
     """
     requests = encrypt_column(read_inserts(in_turn(requests), CUSTOMERS.fields[1:]), "cust_ssn", ssn_key)
     placed = flag_matches(requests, keys_of(bank, "branches", "branch_id"), "has_branch")
     outcome = first_that_holds("added", invalid="NOT valid", unknown_branch="NOT has_branch")
     screened = materialize(placed.withColumn("outcome", outcome))
 
-    wanted = unique_values([field for field in CUSTOMERS.fields if field.unique])
-    held = bank["customers"].select(F.col("cust_id").alias("customer_id"), wanted)
+    hopeful = screened.where("outcome = 'added'")
+    wanted, holders = _contacts(hopeful, "turn"), bank["customers"]
+    if index is not None:
+        holders = holders.join(index.join(wanted.select("value").distinct(), "value"), "cust_id", "left_semi")
+    held = _contacts(holders, F.col("cust_id").alias("customer_id"))
     if departures is not None:
         held = held.join(departures, "customer_id", "left")
-    duplicates = refused_turns(screened.where("outcome = 'added'").select("turn", wanted), held)
-    judged = flag_matches(screened, duplicates, "is_duplicate")
-    judged = judged.withColumn("outcome", F.expr("if(is_duplicate, 'duplicate', outcome)"))
-    return assign_ids(judged, "cust_id", F.col("outcome") == "added", REQUEST_ORDER, last_id)
+    accepted = hopeful.join(refused_turns(wanted, held), "turn", "left_anti").select(*REQUEST_ORDER)
+    judged = screened.join(numbered(accepted, REQUEST_ORDER, "cust_id", last_id).drop("requested_at"), "request_id", "left")
+    return judged.withColumn("outcome", F.expr("if(outcome = 'added' AND cust_id IS NULL, 'duplicate', outcome)"))
 
 
-def audit_new_customers(change: Change, customers: DataFrame, now: datetime) -> None:
-    """One audit row for each inserted customer, who comes with the ``request_id`` that added them, or null."""
+def audited_details(customers: DataFrame) -> DataFrame:
+    """What is audited of inserted customers, who come with the ``request_id`` that added them, or null."""
     rows = customers.select("cust_id", "request_id", "cust_first_name", "cust_last_name", "cust_email", "cust_phone")
-    change.append(AUDIT, rows.toDF("customer_id", "request_id", *AUDITED_DETAILS).withColumn("created_at", moment(now)))
+    return rows.toDF("customer_id", "request_id", *AUDITED_DETAILS)
+
+
+def audit_new_customers(change: Change, customers: DataFrame, now: datetime) -> None:
+    change.append(AUDIT, audited_details(customers).withColumn("created_at", moment(now)))
 
 
 def record_new_customers(change: Change, judged: DataFrame, now: datetime) -> None:
@@ -70,14 +93,8 @@ def record_new_customers(change: Change, judged: DataFrame, now: datetime) -> No
     audit_new_customers(change, added, now)
 
 
-def add_customers(bank: Bank, change: Change, feed: DataFrame, ssn_key: str, now: datetime) -> None:
-    """Add the customers that the new requests of ``feed`` ask for."""
-    last_id = highest_id(bank, "customers")
-    record_new_customers(change, judge_new_customers(bank, pending(bank, feed, ADD_CUSTOMER), ssn_key, last_id), now)
-
-
 def onboard_customers(
-    spark: SparkSession, source: Source, ssn_key: str = DEMO_SSN_KEY, now: datetime = BUSINESS_TIME
+    spark: SparkSession, source: Source, ssn_key: str | None = None, now: datetime = BUSINESS_TIME
 ) -> DataFrame:
     """Add the requested customers with defaults, new ids and encrypted SSNs, and audit each of them.
 
@@ -86,12 +103,14 @@ def onboard_customers(
     """
     bank = open_bank(spark, source)
     with bank.change() as change:
-        add_customers(bank, change, bank["change_requests"], ssn_key, now)
+        requests, key = pending(bank, bank["change_requests"], ADD_CUSTOMER), bank.key_or_demo(ssn_key)
+        record_new_customers(change, judge_new_customers(bank, requests, key, highest_id(bank, "customers")), now)
     return logged(bank, ADD_CUSTOMER).join(bank[AUDIT].select("request_id", *AUDITED_DETAILS), "request_id", "left")
 
 
-def encrypt_ssn(spark: SparkSession, source: Source, ssn_key: str = DEMO_SSN_KEY) -> DataFrame:
+def encrypt_ssn(spark: SparkSession, source: Source, ssn_key: str | None = None) -> DataFrame:
     """The SSN of every request to add a customer, encrypted as the bank stores it, in hexadecimal."""
-    requests = requests_of(open_bank(spark, source)["change_requests"], ADD_CUSTOMER)
-    encrypted = encrypt_column(read_inserts(requests, [CUSTOMERS["cust_ssn"]]), "cust_ssn", ssn_key)
+    bank = open_bank(spark, source)
+    requests = requests_of(bank["change_requests"], ADD_CUSTOMER)
+    encrypted = encrypt_column(read_inserts(requests, [CUSTOMERS["cust_ssn"]]), "cust_ssn", bank.key_or_demo(ssn_key))
     return encrypted.select("request_id", F.hex("cust_ssn").alias("ssn_hex"))

@@ -25,6 +25,7 @@ from ledgerloom.jobs.requests import (
     only_if,
     pending,
 )
+from ledgerloom.operators.intake import current_feed
 from ledgerloom.operators.joins import flag_matches, lookup, relevant_to, stacked
 from ledgerloom.operators.maintenance import assign_ids, delete_rows, held_keys, highest_id, keys_of
 from ledgerloom.policy import BUSINESS_DATE, EVERYDAY_ACCOUNT_TYPES, Limits
@@ -32,15 +33,22 @@ from ledgerloom.reports.holdings import running_deposits
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.deliveries import derived_table
 from ledgerloom.sources.scratch import materialize
 
 ACCOUNTS = TABLES["accounts"]
+LOGINS = "online_banking_logins"
+
+
+def below_minimum(limits: Limits) -> str:
+    """The SQL condition under which a new account starts with too little."""
+    everyday = tuple(kind.lower() for kind in EVERYDAY_ACCOUNT_TYPES)
+    return f"lower(trim(account_type)) IN {everyday} AND account_balance < {limits.minimum_opening_balance}"
 
 
 def screen_openings(requests: DataFrame, limits: Limits) -> DataFrame:
     """Read opening requests and give each the ``outcome`` that it has if its customer exists."""
-    too_low = f"account_type IN {EVERYDAY_ACCOUNT_TYPES} AND account_balance < {limits.minimum_opening_balance}"
-    outcome = first_that_holds("opened", invalid="NOT valid", below_minimum=too_low)
+    outcome = first_that_holds("opened", invalid="NOT valid", below_minimum=below_minimum(limits))
     return read_inserts(in_turn(requests), ACCOUNTS.fields[2:]).withColumn("outcome", outcome)
 
 
@@ -56,27 +64,38 @@ def judge_openings(bank: Bank, screened: DataFrame, last_id: int, departures: Da
     return assign_ids(judged, "account_id", F.col("outcome") == "opened", REQUEST_ORDER, last_id)
 
 
+def _attempt(bank: Bank) -> list[Column]:
+    message = f"'{bank.limits.below_minimum_message}'"
+    return only_if("below_minimum", amount_recorded="bigint(round(account_balance))", message=message)
+
+
+def audit_small_openings(bank: Bank, change: Change, judged: DataFrame) -> None:
+    """Audit the new accounts that were refused as below the minimum. ``request_id`` may be null."""
+    attempts = judged.where("outcome = 'below_minimum'").select("request_id", "customer_id", *_attempt(bank))
+    change.append("minimum_balance_audit", attempts.withColumnRenamed("message", "action_description"))
+
+
 def record_openings(bank: Bank, change: Change, judged: DataFrame) -> None:
-    attempt = {"amount_recorded": "bigint(round(account_balance))", "message": f"'{bank.limits.below_minimum_message}'"}
-    judged = judged.select("*", *only_if("below_minimum", **attempt))
-    log_outcomes(change, OPEN_ACCOUNT, judged, "customer_id", "account_id", *attempt)
+    details = ("customer_id", "account_id", "amount_recorded", "message")
+    log_outcomes(change, OPEN_ACCOUNT, judged.select("*", *_attempt(bank)), *details)
     change.append("accounts", judged.where("outcome = 'opened'").select(*ACCOUNTS.columns))
-    attempts = judged.where("outcome = 'below_minimum'").select("request_id", "customer_id", *attempt)
-    change.append("minimum_balance_audit", attempts.withColumnRenamed("message", "action_description"))
+    audit_small_openings(bank, change, judged)
 
 
-def judge_deletions(bank: Bank, requests: DataFrame, as_of: date, new_holds: DataFrame | None = None) -> DataFrame:
+def judge_deletions(
+    bank: Bank, requests: DataFrame, as_of: date, new_holds: DataFrame | None = None, **digests: DataFrame
+) -> DataFrame:
     """Each request with its ``outcome``.
 
     ``new_holds`` has ``customer_id`` and ``turn`` of whatever would, in the same run, make a record
-    that holds the customer.
+    that holds the customer. ``digests`` are as for ``held_keys``.
     """
     requests = in_turn(requests)
     records = [
         keys_of(bank, "customers", "customer_id").selectExpr("customer_id", "true AS is_known"),
         bank["loan_applications"].selectExpr("customer_id", "true AS is_obliged"),
         running_deposits(bank, as_of).selectExpr("customer_id", "true AS is_obliged"),
-        held_keys(bank, "customers").selectExpr("key AS customer_id", "true AS is_held"),
+        held_keys(bank, "customers", **digests).selectExpr("key AS customer_id", "true AS is_held"),
     ]
     flags = (F.bool_or(flag).alias(flag) for flag in ("is_known", "is_obliged", "is_held"))
     on_file = relevant_to(requests, stacked(records), "customer_id").groupBy("customer_id").agg(*flags)
@@ -100,21 +119,26 @@ def departures_of(deletions: DataFrame) -> DataFrame:
 
 
 def record_deletions(bank: Bank, change: Change, judged: DataFrame, cards: DataFrame) -> None:
-    """Delete the customers together with their stored cards, and log how many of ``cards`` each had."""
-    counted = lookup(judged, relevant_to(judged, cards, "customer_id").groupBy("customer_id").count(), "customer_id")
+    """Delete the customers together with their ``cards``, and log how many each had."""
+    gone = departures_of(judged).select("customer_id")
+    doomed = materialize(lookup(cards.select("customer_id", "card_id"), gone, "customer_id", "left_semi"))
+    counted = lookup(judged, doomed.groupBy("customer_id").count(), "customer_id")
     cards_deleted = F.expr("if(outcome = 'deleted', coalesce(count, 0), 0) AS cards_deleted")
     log_outcomes(change, DELETE_CUSTOMER, counted, "customer_id", cards_deleted)
-    delete_rows(bank, change, "customers", departures_of(judged).select("customer_id"))
+    delete_rows(bank, change, "customers", gone, credit_cards=doomed)
 
 
-def apply_guarded_changes(bank: Bank, change: Change, feed: DataFrame, as_of: date) -> None:
-    """Judge the new openings and deletions of ``feed``, each against the tables as earlier ones left them."""
+def judge_guarded_changes(bank: Bank, feed: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The new openings and the new deletions of ``feed``, each judged as the earlier ones left the tables.
+
+    This runs for every micro-batch, so it keeps the customers who have logged in and reads only new logins.
+    """
+    current_feed(bank, LOGINS)
+    online = derived_table(bank, "online_customers", LOGINS, lambda logins: logins.select("customer_id"))
     openings = screen_openings(pending(bank, feed, OPEN_ACCOUNT), bank.limits)
-    new_holds = openings.where("outcome = 'opened'")
-    deletions = materialize(judge_deletions(bank, pending(bank, feed, DELETE_CUSTOMER), as_of, new_holds))
-    judged = judge_openings(bank, openings, highest_id(bank, "accounts"), departures_of(deletions))
-    record_openings(bank, change, judged)
-    record_deletions(bank, change, deletions, bank["credit_cards"])
+    requests, new_holds = pending(bank, feed, DELETE_CUSTOMER), openings.where("outcome = 'opened'")
+    deletions = materialize(judge_deletions(bank, requests, as_of, new_holds, **{LOGINS: online}))
+    return judge_openings(bank, openings, highest_id(bank, "accounts"), departures_of(deletions)), deletions
 
 
 def open_accounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,6 +160,7 @@ def delete_customers(spark: SparkSession, source: Source, as_of: date = BUSINESS
     other record that refers to the customer. Returns each outcome with the number of cards deleted.
     """
     bank = open_bank(spark, source)
+    current_feed(bank, LOGINS)
     with bank.change() as change:
         requests = pending(bank, bank["change_requests"], DELETE_CUSTOMER)
         record_deletions(bank, change, materialize(judge_deletions(bank, requests, as_of)), bank["credit_cards"])

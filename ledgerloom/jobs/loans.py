@@ -68,8 +68,9 @@ def record_reviews(bank: Bank, change: Change, requests: DataFrame, now: datetim
 
 def review_requested(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Carry out the review requests of ``feed`` that are new. A second request makes a second review."""
-    requests = materialize(with_applications(bank, pending(bank, feed, REVIEW_LOAN)))
-    record_reviews(bank, change, score_applications(bank, requests), now)
+    requests = with_applications(bank, pending(bank, feed, REVIEW_LOAN))
+    # A later run is likely to be small, and only a stored table has a size by which Spark can tell.
+    record_reviews(bank, change, score_applications(bank, materialize(requests) if bank.stores(AUDIT) else requests), now)
 
 
 def full_review(bank: Bank, now: datetime) -> DataFrame:

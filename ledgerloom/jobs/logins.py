@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.clock import moment
 from ledgerloom.functions.text import is_code
-from ledgerloom.operators.maintenance import highest_id
-from ledgerloom.operators.numbering import numbered
+from ledgerloom.operators.intake import current_feed
+from ledgerloom.operators.maintenance import with_audit_ids
 from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
@@ -21,21 +21,19 @@ def audit_logins(bank: Bank, change: Change, feed: DataFrame, now: datetime) ->
     """Audit the failures of ``feed`` that are new, numbered on from the last audit row in login order."""
     failures = feed.where(is_code("login_status", "Failed")).select("login_id", "customer_id", "ip_address")
     new = bank.unseen(failures, AUDIT, ["login_id"], clustered_by="login_id").distinct()
-    last_id = highest_id(bank, AUDIT) if bank.stores(AUDIT) else 0
-    rows = numbered(new, ["login_id"], "audit_id", last_id).selectExpr(
-        "audit_id",
+    rows = new.selectExpr(
         # The established wording of this audit.
         "'Online_Banking_Logins' AS table_name",
         "'LOGIN_FAIL' AS action_type",
         "'Failed login from IP ' || ip_address || ' for Customer ID: ' || customer_id AS action_description",
         "login_id",
     )
-    change.append(AUDIT, rows.withColumn("action_timestamp", moment(now)))
+    change.append(AUDIT, with_audit_ids(bank, AUDIT, rows.withColumn("action_timestamp", moment(now)), ["login_id"]))
 
 
 def audit_failed_logins(spark: SparkSession, source: Source, now: datetime = BUSINESS_TIME) -> DataFrame:
     """Write one numbered audit row for every failed login, and return the audit table."""
     bank = open_bank(spark, source)
     with bank.change() as change:
-        audit_logins(bank, change, bank["online_banking_logins"], now)
+        audit_logins(bank, change, current_feed(bank, "online_banking_logins"), now)
     return bank[AUDIT]

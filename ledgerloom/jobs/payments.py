@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import moment
 from ledgerloom.functions.money import from_cents, or_zero, to_cents, total
 from ledgerloom.functions.text import respelled
-from ledgerloom.jobs.cards import audit_blocks
+from ledgerloom.jobs.cards import audit_blocks, keep_originals
 from ledgerloom.jobs.requests import PAY_CARD, REQUEST_ORDER, first_that_holds, logged, outcome_log, pending, reject
 from ledgerloom.operators.card_states import is_live
 from ledgerloom.operators.joins import lookup, relevant_to, stacked
-from ledgerloom.operators.maintenance import keys_of
+from ledgerloom.operators.maintenance import keys_of, with_audit_ids
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_TIME, MAX_POSTING
@@ -24,6 +24,9 @@ from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 
+AUDIT = "card_payment_audit"
+RECONCILIATIONS = "payment_reconciliations"
+
 _REQUEST = ("request_id", "requested_at", "customer_id", "account_id", "card_id", "amount")
 _ENTITY = ("side", "entity_id", "customer_id")
 
@@ -74,28 +77,31 @@ def judge_payments(bank: Bank, requests: DataFrame) -> DataFrame:
     return payment_outcomes(walked, placed.where("NOT eligible"))
 
 
+def all_outcomes(bank: Bank, feed: DataFrame) -> DataFrame:
+    """The outcomes on record, and those that the new requests of ``feed`` would have if they were judged now."""
+    outcomes = judge_payments(bank, pending(bank, feed, PAY_CARD))
+    return outcomes.unionByName(bank[outcome_log(PAY_CARD)]) if bank.stores(outcome_log(PAY_CARD)) else outcomes
+
+
 def posted_payments(bank: Bank) -> DataFrame:
-    """The payments that have been posted, and those of the new requests that would be if they were judged now."""
-    outcomes = judge_payments(bank, pending(bank, bank["payment_requests"], PAY_CARD))
-    if bank.stores(outcome_log(PAY_CARD)):
-        outcomes = outcomes.unionByName(bank[outcome_log(PAY_CARD)])
-    return outcomes.where("outcome = 'posted'")
+    """The payments that have been posted, and those of the new requests that would be."""
+    return all_outcomes(bank, bank["payment_requests"]).where("outcome = 'posted'")
 
 
-def record_payments(change: Change, outcomes: DataFrame, now: datetime) -> DataFrame:
+def record_payments(bank: Bank, change: Change, outcomes: DataFrame, now: datetime) -> DataFrame:
     """Log judged requests, audit the posted ones and reject the others. Returns the posted ones."""
     outcomes = change.record(outcome_log(PAY_CARD), outcomes)
     posted = outcomes.where("outcome = 'posted'")
     amount = F.col("amount").cast("decimal(6,2)").alias("payment_amount")
-    audit = posted.select("request_id", "customer_id", amount, "account_id", "card_id", moment(now).alias("posted_at"))
-    change.append("card_payment_audit", audit)
+    audit = posted.select(*_REQUEST[:-1], amount, moment(now).alias("posted_at"))
+    change.append(AUDIT, with_audit_ids(bank, AUDIT, audit, REQUEST_ORDER))
     reject(change, PAY_CARD, outcomes)
     return posted
 
 
 def post_payments(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
     """Post the requests of ``feed`` that are new, and block the cards that they leave above their limit."""
-    posted = record_payments(change, judge_payments(bank, pending(bank, feed, PAY_CARD)), now)
+    posted = record_payments(bank, change, judge_payments(bank, pending(bank, feed, PAY_CARD)), now)
     paid = F.sum("amount").alias("paid")
 
     def less_paid(table: DataFrame, balance: str, payments: DataFrame) -> DataFrame:
@@ -113,6 +119,7 @@ def post_payments(bank: Bank, change: Change, feed: DataFrame, now: datetime) ->
         .withColumn("blocked", is_live(F.col("old_status")) & F.expr("first.card_balance > credit_limit"))
         .withColumn("status", F.expr("if(blocked, 'Blocked', status)"))
     )
+    keep_originals(bank, change, bank["credit_cards"], posted)
     change.update("credit_cards", cards, changed=F.isnotnull("paid"))
     audit_blocks(change, PAY_CARD, cards.where("blocked").select("*", "first.*"), "card_balance", "credit_limit")
 
@@ -131,6 +138,18 @@ def post_card_payments(spark: SparkSession, source: Source, now: datetime = BUSI
     return outcomes.select("request_id", "outcome", "account_balance", "card_balance", blocked)
 
 
+def card_payment_audit(spark: SparkSession, source: Source, now: datetime = BUSINESS_TIME) -> DataFrame:
+    """Post the card payments that are new, then read the audit back: who paid how much from where to where.
+
+    ``transaction_id`` numbers the payments in the order of their posting, without gaps.
+    """
+    bank = open_bank(spark, source)
+    with bank.change() as change:
+        post_payments(bank, change, bank["payment_requests"], now)
+    established = {"customer_id": "cust_id", "account_id": "checkings_id", "posted_at": "date"}
+    return bank[AUDIT].withColumnsRenamed(established)
+
+
 def account_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     """What each account paid to cards per day, with its balance before the first payment and after the last.
 
@@ -158,7 +177,7 @@ def _balances(bank: Bank, name: str) -> DataFrame:
 
 def _audited(bank: Bank, sign: int) -> DataFrame:
     """Each audited payment, once for its account and once for its card, to be added or subtracted."""
-    return bank["card_payment_audit"].selectExpr(
+    return bank[AUDIT].selectExpr(
         "stack(2, 'account', account_id, 'card', card_id) AS (side, entity_id)",
         "customer_id",
         f"{sign} AS payments",
@@ -190,10 +209,15 @@ def payment_reconciliation(spark: SparkSession, source: Source, now: datetime =
     """Post the payments, and publish the run only if the written balances agree with the written audit.
 
     Returns opening balance, amount paid and closing balance of every account and card that it touched.
+    These lines are stored under the number of their ``run``. If nothing is posted, the last ones are returned.
     """
     bank = open_bank(spark, source)
     # A name of its own, so that a run which failed the check is never resumed.
     with bank.draft(f"payments-{uuid.uuid4().hex}") as draft:
         with draft.change() as change:
             post_payments(draft, change, draft["payment_requests"], now)
-        return reconcile(bank, draft)
+        with draft.change() as change:
+            lines, run = reconcile(bank, draft), bank.warehouse.notes.get("payment_runs", 0)
+            change.append(RECONCILIATIONS, lines.withColumn("run", F.lit(run + 1)))
+            change.note(payment_runs=run if lines.isEmpty() else run + 1)
+    return bank[RECONCILIATIONS].where(F.col("run") == bank.warehouse.notes["payment_runs"]).drop("run")

@@ -22,15 +22,15 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sum up to each element of an array of integers.
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array of natural numbers, the sum or the maximum up to it, as ``combine`` says.
 
-    Appending to an array copies it, so the sums are found by doubling, in n log n steps and not n squared.
+    Appending to an array copies it, so this works by doubling, in n log n steps and not n squared.
     """
 
-    def doubled(sums: Column, step: Column) -> Column:
+    def doubled(totals: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
     return let(
         numbers.cast("array<int>"),

@@ -159,7 +159,7 @@ def viterbi(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.nd
     behind = _forward(scores, text_offsets, penalty)
     positions = np.arange(len(scores), dtype=np.int32)
     # A path stays in its state, going back, until the state is a whole penalty behind the leader.
-    last_switch = np.maximum.accumulate(np.where(behind == -penalty, positions, np.int32(-1)), axis=1)
+    last_switch = np.maximum.accumulate(np.where(behind <= -penalty, positions, np.int32(-1)), axis=1)
     labels = np.full(len(scores), -1)
     firsts, lasts = text_offsets[:-1], text_offsets[1:] - 1
     while (open_texts := lasts >= firsts).any():
@@ -171,7 +171,7 @@ def viterbi(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.nd
 
 
 def _forward(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.ndarray:
-    """How far each state's best path is behind the leader after each word, down to ``-penalty``.
+    """How far each state's best path is behind the leader after each word.
 
     All words are cut into blocks that advance side by side. A block starts from a guess, and is run again
     until its start is the end of the block before. States forget quickly, so two passes are usual.
@@ -188,8 +188,8 @@ def _forward(scores: np.ndarray, text_offsets: np.ndarray, penalty: int) -> np.n
     while len(stale):
         state, own = entries[:, stale], steps.take(stale, axis=2)
         for step, going_on in zip(own, continues.take(stale, axis=1)):
-            step += state * going_on
-            state = np.maximum(step - step.max(axis=0), -penalty, out=step)
+            step += np.maximum(state, -penalty) * going_on
+            state = np.subtract(step, step.max(axis=0), out=step)
         behind[:, :, stale] = own
         stale = np.flatnonzero((behind[-1, :, :-1] != entries[:, 1:]).any(axis=0)) + 1
         entries[:, 1:] = behind[-1, :, :-1]

@@ -38,7 +38,7 @@ _PIECE_DDL = "ordinal long, variant int, offset int"
 _SPAN_DDL = "ordinal long, variant int, start int, end int"
 
 # Small enough for the arrays of a slice to stay in the processor's cache.
-_SLICE_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 18
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = 1 << 18, crowd: int = 64) -> DataFrame:
@@ -125,7 +125,9 @@ def _passages(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Ite
         data, offsets = bytes_of(batch["text"])
         hashes = span_hasher(data)(slice(-width), slice(width, None))
         lowest = _sliding_minimum(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), length - width + 1)
-        firsts = np.union1d(run_starts(lowest), offsets[:-1])
+        is_first = np.append(True, lowest[1:] != lowest[:-1])
+        is_first[offsets[:-1]] = True
+        firsts = np.flatnonzero(is_first)
         rows = np.searchsorted(offsets, firsts, "right") - 1
         inside = firsts <= offsets[rows + 1] - length
         firsts, rows = firsts[inside], rows[inside]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import string
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.expressions import indices, let, running_sums
+from ledgerloom.llm.expressions import indices, let, running
 
 
 class Pattern(NamedTuple):
@@ -75,7 +76,7 @@ def scan_secrets(
     secrets, long ones are scanned to the end, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    known = F.flatten(F.array(*(_matches(text, pattern, rank) for rank, pattern in enumerate(patterns))))
+    known = [_matches(text, pattern, rank) for rank, pattern in enumerate(patterns)]
     letter = "[" + re.escape("".join(sorted({*"".join(kind.alphabet for kind in classes)}))) + "]"
     candidates = _matches(text, Pattern("candidate", f"(?<!{letter}){letter}{{{window},}}"), len(patterns))
 
@@ -84,7 +85,7 @@ def scan_secrets(
         return span.withField("kind", F.when(~allowed, _entropy_kind(span["value"], classes, window)))
 
     random = F.filter(F.transform(candidates, judged), lambda span: span["kind"].isNotNull())
-    spans = let(F.sort_array(F.concat(known, random)), lambda found: _without_echoes(found, len(patterns)))
+    spans = let(F.sort_array(F.concat(*known, random)), lambda found: _without_echoes(found, len(patterns)))
     secrets = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return documents.select("doc_id", secrets.alias("secrets"))
 
@@ -105,7 +106,7 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
     def located(values: Column) -> Column:
         whole = F.regexp_extract_all(text, regex, 0) if pattern.group else values
         steps = F.zip_with(whole, F.split(text, pattern.regex), lambda match, gap: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, running_sums(steps), span)
+        spans = F.zip_with(values, running(steps, operator.add), span)
         long_enough = F.filter(spans, lambda found: F.length(found["value"]) >= pattern.shortest)
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
 
@@ -113,13 +114,13 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
 
 
 def _without_echoes(spans: Column, entropy_rank: int) -> Column:
-    """Leave out the entropy findings that overlap their neighbour, which can only be the match of a pattern."""
+    """Leave out the entropy findings that overlap another span, which can only be the match of a pattern."""
 
-    def is_new(span: Column, at: Column) -> Column:
-        overlaps = (F.get(spans, at - 1)["end"] > span["start"]) | (F.get(spans, at + 1)["start"] < span["end"])
+    def is_new(span: Column, at: Column, reached: Column) -> Column:
+        overlaps = (F.get(reached, at - 1) > span["start"]) | (F.get(spans, at + 1)["start"] < span["end"])
         return (span["rank"] < entropy_rank) | ~F.coalesce(overlaps, F.lit(False))
 
-    return F.filter(spans, is_new)
+    return let(running(spans["end"], F.greatest), lambda ends: F.filter(spans, lambda span, at: is_new(span, at, ends)))
 
 
 def _entropy_kind(value: Column, classes: Sequence[CharacterClass], window: int) -> Column:

@@ -30,8 +30,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     run_ends = np.append(np.flatnonzero(data[1:] != data[:-1]), size - 1)
     smaller = np.repeat(np.append(data[run_ends[:-1]] < data[run_ends[1:]], False), np.diff(run_ends, prepend=-1))
 
-    direct = np.flatnonzero(smaller)
-    direct = direct[np.argsort(_prefixes(data, depth)[direct].view(f"S{depth}").ravel(), kind="stable")]
+    direct = _sorted_directly(data, np.flatnonzero(smaller), depth)
     buckets = offsets_of(np.bincount(data, minlength=256))
     backs = buckets[1:] - np.bincount(data[direct], minlength=256)
     _append_to_buckets(order, backs.copy(), direct, data)
@@ -48,6 +47,14 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _sorted_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """A fast sort by the leading bits, as numbers, leaves little to do for the comparison of whole prefixes."""
+    bits = len(data).bit_length()
+    leading = _prefixes(data, 8)[suffixes].view(">u8").ravel() >> bits << bits
+    suffixes = (np.sort(leading | suffixes.astype(np.uint64)) & (1 << bits) - 1).astype(np.int64)
+    return suffixes[np.argsort(_prefixes(data, depth)[suffixes].view(f"S{depth}").ravel(), kind="stable")]
+
+
 def _append_to_buckets(order: np.ndarray, free: np.ndarray, suffixes: np.ndarray, data: np.ndarray) -> None:
     """Put ``suffixes``, in their order, at the ``free`` places of their buckets, and move those on."""
     first_bytes = data[suffixes]

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import category
 from ledgerloom.models.training import Learner, bounded_regression, predictions
+from ledgerloom.operators.joins import lookup
 from ledgerloom.policy import RATING_RANGE
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.scratch import materialize
 
 # Models are tested on the newest tickets, as they will be used on tickets that are newer still.
 TEST_FROM = date(2025, 3, 20)
 
-# Staff type categories freely. Tickets are routed to the commonest, which bounds the model's size.
-MAX_ROUTES = 200
+_WORDS = r"regexp_extract_all(lower(upper(coalesce(text, ''))), r'[\p{L}\p{N}]+|[,.;?]', 0)"
+
+# How much more a category's own term frequencies count than those of all tickets, which smooth them.
+_OWN_WEIGHT = 9
 
 
 def _is_held_out(test_from: date) -> Column:
@@ -28,33 +31,65 @@ def _is_held_out(test_from: date) -> Column:
 
 def _word_features(width: int) -> list:
     """Stages that turn all of ``text`` into the hashed set of its words and word pairs, ignoring case."""
-    words = r"regexp_extract_all(lower(upper(coalesce(text, ''))), r'[\p{L}\p{N}]+|[,.;?]', 0)"
     return [
-        SQLTransformer(statement=f"SELECT *, {words} AS words FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {_WORDS} AS words FROM __THIS__"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
         HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="features"),
     ]
 
 
-def _commonest_labels(training: DataFrame, count: int) -> list[str]:
-    return [row.label for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").head(count)]
+def _terms(tickets: DataFrame, *columns: str) -> DataFrame:
+    """One row for each distinct word and word pair of a ticket, and one for the empty term, which all have."""
+    pairs = "transform(words, (word, at) -> word || ' ' || get(words, at + 1))"
+    terms = f"explode(array_distinct(array_compact(concat(array(''), words, {pairs})))) AS term"
+    return tickets.selectExpr(*columns, f"{_WORDS} AS words").selectExpr(*columns, terms)
 
 
-def _fit_router(training: DataFrame) -> PipelineModel:
-    """Naive Bayes, because it learns from one pass of counting."""
-    routes = _commonest_labels(training, MAX_ROUTES)
-    indexed = StringIndexerModel.from_labels(routes, "label", "route", handleInvalid="skip").transform(training)
-    stages = [
-        *_word_features(1 << 15),
-        NaiveBayes(smoothing=0.1, labelCol="route", predictionCol="likeliest", rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="likeliest", outputCol="prediction", labels=routes),
-    ]
-    return Pipeline(stages=stages).fit(indexed)
+def _commonest_label(training: DataFrame) -> str:
+    return training.groupBy("label").count().orderBy(F.desc("count"), "label").first().label
+
+
+@dataclass(frozen=True)
+class Router:
+    """Naive Bayes as a table: a ``weight`` for each ``term`` and ``category`` that were seen together.
+
+    Staff type categories freely, so their number grows with the tickets. All are learned, and nothing of the
+    model is collected. Terms are smoothed towards their overall frequency, which makes a term that a
+    category has never had count the same for all categories, so it needs no row.
+    """
+
+    weights: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> Router:
+        counts = materialize(_terms(training, "label AS category").groupBy("term", "category").count())
+        prior = F.log(F.sum(F.when(F.col("term") == "", F.col("count")))).alias("prior")
+        categories = counts.groupBy("category").agg(F.sum("count").alias("in_category"), prior)
+        terms = counts.groupBy("term").agg((F.sum("count") / counts.agg(F.sum("count")).first()[0]).alias("overall"))
+        weight = F.expr(f"if(term = '', 0, log1p({_OWN_WEIGHT} * count / in_category / overall)) AS weight")
+        # Of the categories that share no term with a ticket, only the commonest can win.
+        counts = counts.where((F.col("term") != "") | (F.col("category") == _commonest_label(training)))
+        rows = lookup(lookup(counts, categories, "category"), terms, "term")
+        return cls(materialize(rows.select("term", "category", "prior", weight)))
+
+    @classmethod
+    def load(cls, path: str) -> Router:
+        return cls(SparkSession.active().read.parquet(path))
+
+    def save(self, path: str) -> None:
+        self.weights.write.parquet(path)
+
+    def transform(self, tickets: DataFrame) -> DataFrame:
+        """Add ``prediction``: the likeliest category, and the first by name of several."""
+        matches = _terms(tickets, "ticket_id").join(self.weights, "term").groupBy("ticket_id", "category")
+        costs = matches.agg(F.round(-F.max("prior") - F.sum("weight"), 9).alias("cost"))
+        best = costs.groupBy("ticket_id").agg(F.min(F.struct("cost", "category"))["category"].alias("prediction"))
+        return tickets.join(best, "ticket_id")
 
 
 def _routing_accuracy(training: DataFrame, tested: DataFrame) -> dict:
-    (commonest,) = _commonest_labels(training, 1)
+    commonest = _commonest_label(training)
     accuracy = tested.agg(
         F.count("*").alias("held_out_rows"),
         F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("accuracy"),
@@ -63,7 +98,7 @@ def _routing_accuracy(training: DataFrame, tested: DataFrame) -> dict:
     return accuracy.first().asDict()
 
 
-ROUTER = Learner("ticket_category", _fit_router, _routing_accuracy)
+ROUTER = Learner("ticket_category", Router.fit, _routing_accuracy, Router.load)
 RATER = bounded_regression("feedback_rating", lambda: _word_features(1 << 10), RATING_RANGE)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -19,13 +20,20 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.bank import Bank
 
 
+class Model(Protocol):
+    def transform(self, examples: DataFrame) -> DataFrame: ...
+
+    def save(self, path: str) -> None: ...
+
+
 @dataclass(frozen=True)
 class Learner:
     """``fit`` makes a model that adds ``prediction``. ``assess`` gets the training and the scored test rows."""
 
     name: str
-    fit: Callable[[DataFrame], PipelineModel]
+    fit: Callable[[DataFrame], Model]
     assess: Callable[[DataFrame, DataFrame], dict]
+    load: Callable[[str], Model] = PipelineModel.load
 
 
 def predictions(bank: Bank, learner: Learner, examples: DataFrame, retrain: bool) -> DataFrame:
@@ -35,7 +43,7 @@ def predictions(bank: Bank, learner: Learner, examples: DataFrame, retrain: bool
     """
     note, root = f"model_{learner.name}", bank.warehouse.folder.path
     if note in bank.warehouse.notes and not retrain:
-        return PipelineModel.load(f"{root}/{bank.warehouse.notes[note]['path']}").transform(examples)
+        return learner.load(f"{root}/{bank.warehouse.notes[note]['path']}").transform(examples)
     training = examples.where("label IS NOT NULL AND NOT held_out")
     if training.isEmpty():
         return examples.withColumn("prediction", F.lit(None).cast(examples.schema["label"].dataType))

@@ -6,22 +6,20 @@ never paired with each other, so a token that a third of all members share costs
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
-from math import ceil
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, stacked
+from ledgerloom.operators.joins import lookup, relevant_to
+from ledgerloom.operators.numbering import numbered
 from ledgerloom.session import max_group_rows
-from ledgerloom.sources.scratch import materialize
-
-# By then the bulk of a graph has been reached, and what is left has usually fallen into small pieces.
-HOPS_BETWEEN_SPLITS = 6
+from ledgerloom.sources.scratch import materialize, reread
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,10 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     of the node with the lowest hash among itself and its neighbours, which shrinks any graph, long
     chains too, by a constant factor. A task labels what is left once that is within ``max_group_rows``.
     """
-    anchors = links.groupBy("token").agg(F.min("member").alias("a"), F.max("member").alias("last"))
-    spokes = lookup(links, anchors.where("a < last"), "token", "inner").where("a < member")
-    edges = materialize(spokes.select("a", F.col("member").alias("b")).distinct())
-    renamings = []
+    edges, renamings = _spokes(links), []
     while not renamings or edges.count() > max_group_rows(links.sparkSession):
         renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings))))
         edges = materialize(_renamed(edges, renamings[-1]))
@@ -45,6 +40,13 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _spokes(links: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` from the lowest member of each token to its other members."""
+    anchors = links.groupBy("token").agg(F.min("member").alias("a"), F.max("member").alias("last"))
+    spokes = lookup(links, anchors.where("a < last"), "token", "inner").where("a < member")
+    return materialize(spokes.select("a", F.col("member").alias("b")).distinct())
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower = f"if((xxhash64(a, {seed}), a) < (xxhash64(b, {seed}), b), a, b) AS name"
     offers = edges.selectExpr("explode(array(a, b)) AS member", lower)
@@ -76,64 +78,60 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``member``, ``hops`` and ``source`` for every member that one of the distinct ``sources`` reaches.
 
-    ``source`` is the lowest of the nearest ones. The search goes out one hop per pass and drops the
-    links that it has used. Long thin chains would take a pass per member, so it stops now and then
-    to let tasks finish those connected pieces of the rest that are within ``max_group_rows``.
+    ``source`` is the lowest of the nearest ones. The links are written once, in blocks of ``max_group_rows``
+    that keep neighbours together. In each pass the blocks that the frontier touches are searched to their
+    ends, so a chain costs a pass per block and not per member. Only what got nearer is written, and that is
+    the next frontier. Members and tokens are both vertices, so a hop is two steps.
     """
+    shared = links.groupBy("token").agg((F.min("member") < F.max("member")).alias("shared")).where("shared")
+    links = materialize(lookup(links, shared, "token", "left_semi").distinct())
+    blocks = _in_blocks(links).selectExpr("block", "'m' || member AS a", "'t' || token AS b")
+    frontiers = [materialize(sources.selectExpr("'m' || member AS vertex", "0L AS steps", "member AS source"))]
+    nearest = F.min(F.struct("steps", "source")).alias("way")
+    while not frontiers[-1].isEmpty():
+        offers = materialize(_search_blocks(blocks, frontiers[-1]).groupBy("vertex").agg(nearest))
+        known = relevant_to(offers, reread(frontiers), "vertex").groupBy("vertex").agg(nearest.alias("known"))
+        nearer = offers.join(known, "vertex", "left").where("known IS NULL OR way < known")
+        frontiers.append(materialize(nearer.select("vertex", "way.*")))
+    reached = reread(frontiers).where("startswith(vertex, 'm')").groupBy("vertex").agg(nearest)
+    return reached.selectExpr("bigint(substr(vertex, 2)) AS member", "int(way.steps div 2) AS hops", "way.source")
+
+
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add ``block``. Members are ordered by the names that they take as the graph contracts, the last name first."""
     limit = max_group_rows(links.sparkSession)
-    links = materialize(links.distinct())
-    frontier = materialize(sources.select("member", F.col("member").alias("source")))
-    found = [frontier.withColumn("hops", F.lit(0))]
-    for hops in count(1):
-        frontier, links = _advance(frontier, links)
-        if frontier.isEmpty():
+    if links.count() <= limit:
+        return links.withColumn("block", F.lit(0))
+    edges, renamings = _spokes(links), []
+    for seed in range(ceil(log2(limit)) + 1):
+        renamings.append(materialize(_lowest_neighbours(edges, seed)))
+        if (edges := materialize(_renamed(edges, renamings[-1]))).isEmpty():
             break
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        remaining = links.count()
-        if remaining <= limit:
-            found.append(_search_pieces(links.withColumn("bundle", F.lit(0)), frontier, hops))
-            break
-        if hops % HOPS_BETWEEN_SPLITS == 0:
-            small, links = _split_by_size(links, limit)
-            bundle = F.pmod(F.xxhash64("component"), F.lit(ceil(remaining / limit)))
-            found.append(_search_pieces(small.withColumn("bundle", bundle), frontier, hops))
-    return stacked(found).select("member", "hops", "source")
-
-
-def _advance(frontier: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members one hop further out, and the links that are still unused."""
-    reached = lookup(links, frontier, "member", "inner").groupBy("token").agg(F.min("source").alias("source"))
-    others = materialize(lookup(lookup(links, frontier, "member", "left_anti"), reached, "token"))
-    nearest = others.where("source IS NOT NULL").groupBy("member").agg(F.min("source").alias("source"))
-    return materialize(nearest), others.where("source IS NULL").drop("source")
-
-
-def _split_by_size(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    labelled = lookup(links, components(links), "member", "inner")
-    large = labelled.groupBy("component").count().where(F.col("count") > limit)
-    sized = materialize(lookup(labelled, large, "component"))
-    return sized.where("count IS NULL"), sized.where("count IS NOT NULL").select("member", "token")
-
-
-def _search_pieces(links: DataFrame, frontier: DataFrame, hops: int) -> DataFrame:
-    seeded = lookup(links, frontier, "member").select("bundle", "member", "token", "source")
-    further = seeded.groupBy("bundle").applyInArrow(_search, "member bigint, hops bigint, source bigint")
-    return further.withColumn("hops", (F.col("hops") + hops).cast("int"))
-
-
-def _search(links: pa.Table) -> pa.Table:
-    """Breadth first. The queue starts in the order of the sources, so the lowest one arrives first."""
-    tokens_of, members_of, reached = defaultdict(list), defaultdict(list), {}
-    for member, token, source in zip(*(links[name].to_pylist() for name in ("member", "token", "source"))):
-        tokens_of[member].append(token)
-        members_of[token].append(member)
-        if source is not None:
-            reached[member] = source
-    queue = [(member, 0, reached[member]) for member in sorted(reached, key=reached.get)]
-    seeds = len(queue)
-    for member, hops, source in queue:
-        for neighbour in (other for token in tokens_of[member] for other in members_of.pop(token, ())):
-            if neighbour not in reached:
-                reached[neighbour] = source
-                queue.append((neighbour, hops + 1, source))
-    return pa.table(list(np.array(queue[seeds:], np.int64).reshape(-1, 3).T), names=["member", "hops", "source"])
+    paths = renamings.pop().select("member", F.array("name").alias("path"))
+    for names in reversed(renamings):
+        placed = lookup(names, paths.withColumnRenamed("member", "name"), "name")
+        paths = materialize(placed.selectExpr("member", "array_append(coalesce(path, array()), name) AS path"))
+    ranked = numbered(lookup(links, paths, "member"), ["path", "member", "token"], "rank", after=-1)
+    return ranked.withColumn("block", F.expr(f"rank div {limit}"))
+
+
+def _search_blocks(blocks: DataFrame, frontier: DataFrame) -> DataFrame:
+    ends = blocks.selectExpr("block", "explode(array(a, b)) AS vertex")
+    seeds = materialize(lookup(ends, frontier, "vertex", "inner").distinct())
+    touched = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+    return touched.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(_search, frontier.schema.toNullable())
+
+
+def _search(links: pa.Table, seeds: pa.Table) -> pa.Table:
+    """The nearest source of each vertex of a block, and the lowest of several, by way of the seeds."""
+    neighbours, reached = defaultdict(list), {}
+    for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    queue = sorted(zip(*(seeds[name].to_pylist() for name in ("steps", "source", "vertex"))))
+    while queue:
+        steps, source, vertex = heapq.heappop(queue)
+        reached.setdefault(vertex, (steps, source))
+        for neighbour in neighbours.pop(vertex, ()):
+            heapq.heappush(queue, (steps + 1, source, neighbour))
+    return pa.table([list(reached), *map(list, zip(*reached.values()))], names=["vertex", "steps", "source"])

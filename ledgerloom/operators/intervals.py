@@ -5,7 +5,7 @@ Rows carry ``time``, a number, and a key. Neither may be null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup, stacked
@@ -13,29 +13,41 @@ from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.scratch import materialize
 
 
-def sessions(events: DataFrame, key: str, gap: int, distinct: str) -> DataFrame:
-    """A key's runs of events without a pause longer than ``gap``.
+def extend_sessions(
+    events: DataFrame, key: str, gap: int, distinct: str, earlier: tuple[DataFrame, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A key's runs of events without a pause longer than ``gap``, and the *sightings* of their new values.
 
-    Each has ``start``, ``end``, ``events`` and the number of ``distinct_values`` in the column
-    ``distinct``. Events in one slot of length ``gap`` always share a run, so they are aggregated
-    first. What is then ordered per key grows with the time covered, not with the number of events.
+    A run has ``start``, ``end``, ``events`` and the number of ``distinct_values`` in the column ``distinct``.
+    A sighting is one event for each such value of a run. Runs and their sightings stand in for all of their
+    events: pass them as ``earlier`` to go on from them.
+
+    Events in one slot of length ``gap`` always share a run, so they are aggregated first. What is then
+    ordered per key grows with the time covered, not with the number of events.
     """
-    slotted = events.withColumn("slot", F.expr(f"time - pmod(time, {gap})"))
-    slots = slotted.groupBy(key, "slot").agg(
-        F.min("time").alias("start"), F.max("time").alias("end"), F.count("*").alias("events")
-    )
+
+    def slot(time: str) -> Column:
+        return F.expr(f"{time} - pmod({time}, {gap})").alias("slot")
+
+    def merged(spans: GroupedData) -> DataFrame:
+        return spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"))
+
+    points, runs = [events.selectExpr(key, "time", distinct, "1L AS events")], []
+    if earlier:
+        runs, points = [earlier[0]], [*points, earlier[1].withColumn("events", F.lit(0))]
+    points = stacked(points)
+    spans = stacked([points.selectExpr(key, "time AS start", "time AS end", "events"), *runs])
     in_order = Window.partitionBy(key).orderBy("slot")
-    slots = slots.withColumn("pause", F.col("start") - F.lag("end").over(in_order))
-    slots = slots.withColumn("run", F.count_if(F.col("pause") > gap).over(in_order))
-    variety = (
-        lookup(slotted, slots.select(key, "slot", "run"), [key, "slot"], "inner")
-        .groupBy(key, "run")
-        .agg(F.count_distinct(distinct).alias("distinct_values"))
-    )
-    runs = slots.groupBy(key, "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")
-    )
-    return runs.join(variety, [key, "run"]).drop("run")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    slots = merged(spans.groupBy(key, slot("start"))).withColumn("pause", F.col("start") - reached)
+    slots = materialize(slots.withColumn("run", F.count_if(F.col("pause") > gap).over(in_order)))
+
+    placed = lookup(points.select("*", slot("time")), slots.select(key, "slot", "run"), [key, "slot"], "inner")
+    values = placed.dropna(subset=distinct).groupBy(key, "run", distinct)
+    values = materialize(values.agg(F.min("time").alias("time"), (F.min("events") > 0).alias("is_new")))
+    variety = values.groupBy(key, "run").agg(F.count("*").alias("distinct_values"))
+    sessions = merged(slots.groupBy(key, "run")).join(variety, [key, "run"], "left").fillna({"distinct_values": 0})
+    return sessions.drop("run"), values.where("is_new").select(key, "time", distinct)
 
 
 def count_preceding(probes: DataFrame, events: DataFrame, key: str, probe_id: str, span: int) -> DataFrame:

@@ -19,8 +19,11 @@ from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 
+# An id above this leaves no room to count on from it, so it is passed over.
+_LAST_USABLE_ID = 2**63 - 2**40
 
-def apply_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+
+def apply_defaults(rows: DataFrame, table: Table, now: datetime, *more: Column) -> DataFrame:
     """Give ``rows`` the table's columns and types. Omitted columns take their default; nulls stay null."""
 
     def value(field: Field) -> Column:
@@ -28,7 +31,7 @@ def apply_defaults(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
             return F.col(field.name)
         return moment(now) if field.default == NOW else F.lit(field.default)
 
-    return rows.select(*(value(field).cast(field.type).alias(field.name) for field in table.fields))
+    return rows.select(*(value(field).cast(field.type).alias(field.name) for field in table.fields), *more)
 
 
 def _deleted_keys(name: str) -> str:
@@ -43,7 +46,14 @@ def highest_id(bank: Bank, name: str, *reserved: DataFrame) -> int:
     ids = [bank[name].select(TABLES[name].key[0]), *reserved]
     if bank.stores(_deleted_keys(name)):
         ids.append(bank[_deleted_keys(name)])
-    return max(reduce(DataFrame.union, ids).toDF("id").agg(F.max("id")).first()[0] or 0, 0)
+    usable = reduce(DataFrame.union, ids).toDF("id").where(F.col("id").between(0, _LAST_USABLE_ID))
+    return usable.agg(F.max("id")).first()[0] or 0
+
+
+def with_audit_ids(bank: Bank, name: str, rows: DataFrame, order: Order) -> DataFrame:
+    """``rows`` as new rows of an audit table, numbered on from its last one in ``order``."""
+    table = TABLES[name]
+    return numbered(rows, order, table.key[0], highest_id(bank, name) if bank.stores(name) else 0).select(*table.columns)
 
 
 def assign_ids(rows: DataFrame, column: str, needs_id: Column, order: Order, after: int) -> DataFrame:
@@ -62,12 +72,17 @@ def keys_of(bank: Bank, name: str, alias: str) -> DataFrame:
 
 
 def vet_rows(
-    bank: Bank, table: Table, rows: DataFrame, unique: Sequence[Field], existing: DataFrame | None = None
+    bank: Bank,
+    table: Table,
+    rows: DataFrame,
+    unique: Sequence[Field],
+    existing: DataFrame | None = None,
+    guards: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``broken_rules`` to distinct ``rows``, and respell their codes. An empty list admits a row.
 
-    Values and foreign keys are checked first. The rows that pass then compete, in key order, for
-    the values of the ``unique`` fields that no ``existing`` row holds.
+    Values, the conditions of any ``guards`` and foreign keys are checked first. The rows that pass then
+    compete, in key order, for the values of the ``unique`` fields that no ``existing`` row holds.
     """
 
     def also_broken(condition: Column, rule: str) -> Column:
@@ -75,6 +90,8 @@ def vet_rows(
 
     columns = [*rows.columns, "broken_rules"]
     rows = rows.withColumn("broken_rules", broken_rules(table.fields))
+    for rule, condition in (guards or {}).items():
+        rows = rows.withColumn("broken_rules", also_broken(condition, rule))
     for field in table.foreign_keys:
         orphan = F.col(field.name).isNotNull() & ~F.col("has_parent")
         rows = flag_matches(rows, keys_of(bank, field.parent, field.name), "has_parent")
@@ -90,6 +107,13 @@ def vet_rows(
     return rows.select(*columns).withColumns(declared_spellings(table.fields))
 
 
+def store_vetted(change: Change, table: Table, vetted: DataFrame) -> None:
+    """Append the rows that break no rule to their table, and the others to its quarantine."""
+    rows = vetted.select(*table.columns, "broken_rules")
+    change.append(table.name, rows.where("size(broken_rules) = 0").drop("broken_rules"))
+    change.append(f"{table.name}_quarantine", rows.where("size(broken_rules) > 0"))
+
+
 def update_rows(rows: DataFrame, where: Column, values: Mapping[str, Column], flag: str) -> DataFrame:
     """Set ``values`` in the rows that meet a condition, and add ``flag`` to say which did."""
     marked = rows.withColumn(flag, F.coalesce(where, F.lit(False)))
@@ -103,26 +127,30 @@ def _children(name: str) -> Iterator[tuple[Table, Field]]:
         yield from ((table, field) for field in table.foreign_keys if field.parent == name)
 
 
-def held_keys(bank: Bank, name: str) -> DataFrame:
+def held_keys(bank: Bank, name: str, **digests: DataFrame) -> DataFrame:
     """``key`` of the rows of a table that cannot be deleted, as often as something holds them.
 
-    A child row holds its parent, unless it is deleted along with it and is not held itself.
+    A child row holds its parent, unless it is deleted along with it and is not held itself. A child
+    table that is named in ``digests`` is not read, because that smaller table has its references.
     """
     holders = [keys_of(bank, name, "key").limit(0)]
     for child, field in _children(name):
-        rows = bank[child.name]
+        rows = digests[child.name] if child.name in digests else bank[child.name]
         if field.cascade:
             rows = rows.join(held_keys(bank, child.name).distinct().toDF(*child.key), child.key, "left_semi")
         holders.append(rows.select(field.name))
     return reduce(DataFrame.union, holders).dropna()
 
 
-def delete_rows(bank: Bank, change: Change, name: str, keys: DataFrame) -> None:
-    """Delete the rows with the given distinct keys, which nothing may hold, and their cascading children."""
+def delete_rows(bank: Bank, change: Change, name: str, keys: DataFrame, **children: DataFrame) -> None:
+    """Delete the rows with the given distinct keys, which nothing may hold, and their cascading children.
+
+    A caller that has already found the doomed rows of a child table passes them under its name.
+    """
     keys = keys.toDF(*TABLES[name].key)
     change.delete(name, keys)
     change.append(_deleted_keys(name), keys)
     for child, field in _children(name):
         if field.cascade:
-            doomed = lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")
+            doomed = children.get(child.name) or lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")
             delete_rows(bank, change, child.name, doomed.select(*child.key))

@@ -5,26 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs.cards import judge_card_updates
+from ledgerloom.jobs.cards import blocks_by_updates
 from ledgerloom.jobs.cash import judge_pending_events
 from ledgerloom.jobs.guards import screen_openings
 from ledgerloom.jobs.loans import with_applications
 from ledgerloom.jobs.payments import judge_payments, posted_payments
-from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, pending, refused, requests_of
+from ledgerloom.jobs.requests import OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, pending, refused, requests_of
 from ledgerloom.operators.joins import stacked
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.sources.bank import Source, open_bank
 from ledgerloom.sources.events import failed_logins
 from ledgerloom.sources.scratch import materialize
 
 
-def _blocking_updates(bank: Bank) -> DataFrame:
-    """The card updates that ended in a block, and those of the new ones that would."""
-    recorded = bank["blocked_card_audit"].where(F.col("request_type") == UPDATE_CARD)
-    coming = judge_card_updates(bank, pending(bank, bank["change_requests"], UPDATE_CARD)).where("blocked")
-    return stacked([recorded.withColumnRenamed("blocked_on", "requested_at"), coming])
-
-
 def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """Refused openings, card blocks, card payments, loan reviews and failed logins, numbered in time order.
 
@@ -37,7 +30,7 @@ def customer_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     logins = failed_logins(bank, "customer_id", "login_timestamp")
     audited = {
         "account_refused": openings.where("outcome = 'below_minimum'"),
-        "card_blocked": _blocking_updates(bank),
+        "card_blocked": blocks_by_updates(bank, changes).withColumnRenamed("blocked_on", "requested_at"),
         "card_payment": posted_payments(bank),
         "loan_review": with_applications(bank, requests_of(changes, REVIEW_LOAN)),
         "login_failed": logins.selectExpr(

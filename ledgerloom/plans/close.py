@@ -14,10 +14,12 @@ from ledgerloom.jobs.accounts import freeze
 from ledgerloom.jobs.cash import post_cash, single_vaults
 from ledgerloom.jobs.loans import full_review, review_all
 from ledgerloom.jobs.payments import post_payments
+from ledgerloom.operators.intake import current_feed
 from ledgerloom.policy import BUSINESS_DATE, RISK_LIMIT
 from ledgerloom.reports.holdings import home_branches, left_joined, per_customer
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.deliveries import new_files
 
 SUMMARIES = "close_summaries"
 FREEZES = "close_freezes"
@@ -31,11 +33,17 @@ class _Close:
         self.now = datetime.combine(as_of, time())
         self.stages = (self.pay_cards, self.post_cash, self.freeze_accounts, self.review_loans, self.summarize)
 
+    def _since_last_close(self, change: Change, feed: str) -> DataFrame:
+        delivery = new_files(self.bank, feed, "close")
+        delivery.acknowledge(change)
+        return delivery.rows
+
     def pay_cards(self, change: Change) -> None:
-        post_payments(self.bank, change, self.bank["payment_requests"], self.now)
+        post_payments(self.bank, change, self._since_last_close(change, "payment_requests"), self.now)
 
     def post_cash(self, change: Change) -> None:
-        post_cash(self.bank, change, self.bank["cash_transactions"], self.now)
+        current_feed(self.bank, "cash_transactions")
+        post_cash(self.bank, change, self._since_last_close(change, "cash_transactions"), self.now)
 
     def freeze_accounts(self, change: Change) -> None:
         frozen = freeze(self.bank, change, self.risk_limit).where("frozen")
@@ -67,6 +75,8 @@ class _Close:
             F.lit(self.as_of).alias("business_date"),
         )
         change.append(SUMMARIES, summary)
+        for name in filter(bank.warehouse.has_edits, bank.warehouse.tables):
+            change.fold(name)
 
 
 def end_of_day_close(
@@ -74,8 +84,9 @@ def end_of_day_close(
 ) -> DataFrame:
     """Post the card payments and the cash of both channels, freeze risky accounts and review all loans.
 
-    Readers see the new tables only when every stage is done. A restart continues after the last
-    finished stage, and a day that is closed is not closed again. Returns the day's summary by branch.
+    Only the feed files that have come since the last close are read. At the end the day's edits are folded
+    into their tables. Readers see the new tables only when every stage is done. A restart continues after the
+    last finished stage, and a day that is closed is not closed again. Returns the day's summary by branch.
     """
     bank = open_bank(spark, source)
     progress = f"close_{as_of}"

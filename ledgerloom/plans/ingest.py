@@ -11,7 +11,7 @@ from ledgerloom.functions.text import code
 from ledgerloom.operators.joins import flag_matches
 from ledgerloom.operators.maintenance import keys_of
 from ledgerloom.schema import CASH_LEDGER, SERVICE_TYPES, TABLES
-from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.text_files import read_csv_lines
 
@@ -44,7 +44,7 @@ def _not_yet_stored(bank: Bank, judged: DataFrame) -> DataFrame:
     if bank.stores(QUARANTINE):
         lines = lines.join(bank[QUARANTINE], "line", "left_anti")
     # A loaded table is read together with the ledger, so one look covers both.
-    log, clustered_by = (CASH.name, "recorded_at") if bank.stores(CASH.name) else (CASH_LEDGER, "recorded_day")
+    log, clustered_by = (CASH.name, "transaction_id") if bank.stores(CASH.name) else (CASH_LEDGER, "recorded_day")
     return bank.unseen(events, log, CASH.key, clustered_by).unionByName(lines)
 
 
@@ -57,7 +57,6 @@ def ingest_cash_files(spark: SparkSession, source: Source, paths: Sequence[str])
     """
     bank = open_bank(spark, source)
     with bank.change() as change:
-        # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-        by_day = _not_yet_stored(bank, _judged_lines(bank, paths)).hint("rebalance", "recorded_day")
-        change.sift(CASH_LEDGER, by_day, F.isnull("reason"), [*CASH.columns, "recorded_day"], by=["recorded_day"])
+        new = _not_yet_stored(bank, _judged_lines(bank, paths))
+        change.sift(CASH_LEDGER, new, F.isnull("reason"), [*CASH.columns, "recorded_day"], by=["recorded_day"])
     return bank[CASH_LEDGER].drop("recorded_day")

@@ -1,22 +1,18 @@
-"""Bulk inserts under the rules of the schema: the first load of a warehouse, and later additions."""
+"""The first load of a warehouse under the rules of the schema, and reading and compacting its tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import datetime
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, relevant_to
-from ledgerloom.operators.maintenance import apply_defaults, assign_ids, highest_id, vet_rows
-from ledgerloom.policy import BUSINESS_TIME
-from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, LOAD_SUMMARY, TABLES, Table
+from ledgerloom.operators.intake import arrivals
+from ledgerloom.operators.maintenance import vet_rows
+from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, LOAD_SUMMARY, Table
 from ledgerloom.sources.bank import Bank, Source, open_bank
-from ledgerloom.sources.scratch import materialize
 
 _SOUND = "size(broken_rules) = 0"
 
@@ -30,6 +26,7 @@ def _load_table(raw: Bank, target: Bank, table: Table, parents: list[Future]) ->
         parent.result()
     if _note(table) in target.warehouse.notes:
         return
+    delivery = arrivals(raw, table.name) if table.feed else None
     # An extract has one row per key, or copies of it. Only nested entries can differ under one key.
     rows = raw[table.name].distinct() if table.feed or table.nested_in else raw[table.name]
     unique = [field for field in table.fields if field.unique and not field.parent]
@@ -44,6 +41,8 @@ def _load_table(raw: Bank, target: Bank, table: Table, parents: list[Future]) ->
             "rows_quarantined": quarantined,
         }
         change.note(**{_note(table): counts})
+        if delivery:
+            delivery.acknowledge(change)
 
 
 def _load_tables(raw: Bank, target: Bank) -> None:
@@ -78,39 +77,6 @@ def load_bank(spark: SparkSession, source: Source) -> DataFrame:
     return bank[LOAD_SUMMARY]
 
 
-def append_rows(bank: Bank, name: str, rows: DataFrame, now: datetime = BUSINESS_TIME) -> DataFrame:
-    """Insert ``rows``, which may omit columns, into one of the bank's tables.
-
-    Omitted columns take their defaults. Missing ids are generated, except in a feed, whose rows are
-    skipped if they are already there. Only the rules of the schema apply, not the guards of the request
-    jobs. Returns the rows with their ``broken_rules``; those that have any go to ``<name>_quarantine``.
-    """
-    table = TABLES[name]
-    key = table.fields[0]
-    rows, unique = apply_defaults(rows, table, now), [key, *(field for field in table.fields if field.unique)]
-    if table.feed:
-        delivered = relevant_to(rows, bank[name], key.name).select(*table.key).distinct()
-        rows, unique = lookup(rows, delivered, table.key, "left_anti"), []
-    elif key.type == "bigint":
-        last_id = highest_id(bank, name, rows.select(key.name))
-        rows = assign_ids(rows, key.name, F.isnull(key.name), table.columns, last_id)
-    vetted = materialize(vet_rows(bank, table, rows.select(*table.columns).distinct(), unique, existing=bank[name]))
-    with bank.change() as change:
-        change.append(name, vetted.where(_SOUND).drop("broken_rules"))
-        change.append(f"{name}_quarantine", vetted.where(f"NOT {_SOUND}"))
-    return vetted
-
-
-def insert_rows(
-    spark: SparkSession, source: Source, name: str, paths: Sequence[str], now: datetime = BUSINESS_TIME
-) -> DataFrame:
-    """Insert the rows of some Parquet files into a table, with defaults, new ids and the rules of the schema.
-
-    Returns the rows with their ``broken_rules``. Those that have any are quarantined.
-    """
-    return append_rows(open_bank(spark, source), name, spark.read.parquet(*paths), now)
-
-
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The current rows of any table: one of the bank's own, an audit, a log of outcomes or a quarantine."""
     bank = open_bank(spark, source)
@@ -123,5 +89,5 @@ def compact_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Write a stored table anew as one folder, and return it. A stream adds a folder with every micro-batch."""
     bank = open_bank(spark, source)
     with bank.change() as change:
-        change.replace(name, bank.warehouse.read(name))
+        change.fold(name)
     return bank[name]

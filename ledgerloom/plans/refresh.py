@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import or_zero, total
+from ledgerloom.functions.money import total
 from ledgerloom.jobs.accounts import read_account_updates
-from ledgerloom.jobs.requests import UPDATE_ACCOUNT
-from ledgerloom.operators.joins import lookup
-from ledgerloom.reports.holdings import home_branches
+from ledgerloom.jobs.requests import UPDATE_ACCOUNT, outcome_log, pending
+from ledgerloom.operators.intake import current_feed
+from ledgerloom.operators.joins import lookup, relevant_to
+from ledgerloom.reports.holdings import at_known_branches, home_branches
 from ledgerloom.reports.views import branch_performance
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.events import EVENT_KEY, event_columns
+from ledgerloom.sources.deliveries import new_files
+from ledgerloom.sources.events import event_columns, log_by_day, unlogged
 from ledgerloom.sources.scratch import materialize
 
 DAILY_SUMMARY = "daily_transaction_summary"
@@ -24,6 +26,8 @@ SUMMARIZED_EVENTS = "daily_transaction_summary_events"
 BRANCH_TOTALS = "branch_totals"
 MERGED_BALANCES = "branch_totals_balances"
 
+Merge = Callable[[Bank, DataFrame], None]
+
 
 def _increments(feed: DataFrame, time_column: str, count: int) -> Iterator[DataFrame]:
     """The feed in ``count`` equal spans of time. The filters reach the scan."""
@@ -43,31 +47,45 @@ def add_to_totals(bank: Bank, change: Change, name: str, events: DataFrame, by:
     change.replace(name, rows.groupBy(*by).agg(*sums))
 
 
+def _merge_new_files(bank: Bank, summary: str, feed: str, time: str, increments: int, merge: Merge) -> None:
+    """Merge the files that are new to a summary. A stop in between is harmless, because merging again is."""
+    delivery = new_files(bank, feed, summary)
+    if delivery or not bank.stores(summary):
+        for increment in _increments(delivery.rows, time, increments):
+            merge(bank, increment)
+        with bank.change() as change:
+            delivery.acknowledge(change)
+
+
 def merge_cash_increment(bank: Bank, increment: DataFrame) -> None:
     """Count the events that were not counted before, each on the day it happened, however late it is."""
-    new = bank.unseen(increment, SUMMARIZED_EVENTS, EVENT_KEY, clustered_by="recorded_at")
+    new = unlogged(bank, increment, SUMMARIZED_EVENTS)
     events = event_columns(new, "recorded_at", "amount", F.to_date("service_date").alias("service_day")).distinct()
     with bank.change() as change:
-        events = change.record(SUMMARIZED_EVENTS, events.withColumnRenamed("service_type", "transaction_type"))
+        events = log_by_day(change, SUMMARIZED_EVENTS, events.withColumnRenamed("service_type", "transaction_type"))
         add_to_totals(bank, change, DAILY_SUMMARY, events, ["service_day", "channel", "transaction_type"])
 
 
 def refresh_daily_transaction_summary(spark: SparkSession, source: Source, increments: int = 3) -> DataFrame:
     """Bring the stored count and amount of cash events by day, channel and type up to date, and return it.
 
-    The feed is merged in some ``increments`` by time of arrival, each committed on its own.
+    The files that have come since the last refresh are merged in some ``increments`` by time of arrival,
+    each committed on its own.
     """
     bank = open_bank(spark, source)
-    for increment in _increments(bank["cash_transactions"], "recorded_at", increments):
-        merge_cash_increment(bank, increment)
+    current_feed(bank, "cash_transactions")
+    _merge_new_files(bank, DAILY_SUMMARY, "cash_transactions", "recorded_at", increments, merge_cash_increment)
     return bank[DAILY_SUMMARY]
 
 
+def _at_home(bank: Bank, accounts: DataFrame) -> DataFrame:
+    return lookup(accounts, home_branches(bank).withColumnRenamed("cust_id", "customer_id"), "customer_id", "inner")
+
+
 def start_branch_totals(bank: Bank) -> None:
     """Store the totals, and the balance that each account has in them."""
-    totals = branch_performance(bank.spark, bank)
-    owners = home_branches(bank).withColumnRenamed("cust_id", "customer_id")
-    balances = lookup(bank["accounts"], owners, "customer_id", "inner").selectExpr(
+    accounts, totals = new_files(bank, "accounts", BRANCH_TOTALS), branch_performance(bank.spark, bank)
+    balances = _at_home(bank, bank["accounts"]).selectExpr(
         "account_id",
         "branch_id",
         "account_balance AS balance",
@@ -79,37 +97,70 @@ def start_branch_totals(bank: Bank) -> None:
             BRANCH_TOTALS,
             totals.selectExpr("branch_id", "total_accounts", "total_balance AS opening_balance", "total_balance"),
         )
+        accounts.acknowledge(change)
+
+
+def _move_totals(bank: Bank, change: Change, accounts: DataFrame) -> None:
+    """Take accounts from their ``balance`` to their ``new_balance``, and count those that are ``new``."""
+    accounts = materialize(accounts)
+    moves = accounts.selectExpr(
+        "branch_id",
+        "bigint(new) AS total_accounts",
+        "if(new, new_balance, NULL) AS opening_balance",
+        "new_balance - coalesce(balance, 0) AS total_balance",
+    )
+    before = bank[BRANCH_TOTALS].join(moves.select("branch_id").distinct(), "branch_id")
+    sums = (total(name).alias(name) for name in ("opening_balance", "total_balance"))
+    after = before.unionByName(moves).groupBy("branch_id").agg(F.sum("total_accounts").alias("total_accounts"), *sums)
+    change.upsert(BRANCH_TOTALS, at_known_branches(bank, after), "branch_id")
+    balances = accounts.selectExpr("account_id", "branch_id", "new_balance AS balance", "set_at")
+    change.upsert(MERGED_BALANCES, balances, "account_id")
+
+
+def follow_accounts(bank: Bank) -> None:
+    """Take in the accounts that jobs have opened, updated or paid from since the last refresh.
+
+    An account takes the balance of its table, unless an update that no job has applied yet has set it.
+    """
+    if not (delivery := new_files(bank, "accounts", BRANCH_TOTALS)):
+        return
+    touched = bank["accounts"].join(delivery.rows, "account_id", "left_semi")
+    current = _at_home(bank, touched).selectExpr("account_id", "branch_id", "account_balance AS new_balance")
+    merged = bank[MERGED_BALANCES].selectExpr("account_id", "balance", "set_at", "set_at.request_id", "false AS new")
+    with bank.change() as change:
+        rows = current.join(relevant_to(delivery.rows, merged, "account_id"), "account_id", "left")
+        differing = materialize(rows.fillna({"new": True}).where("new OR NOT balance <=> new_balance"))
+        ahead = bank.unseen(differing.dropna(subset="request_id"), outcome_log(UPDATE_ACCOUNT), ["request_id"], "request_id")
+        _move_totals(bank, change, differing.join(ahead, "account_id", "left_anti"))
+        delivery.acknowledge(change)
 
 
 def merge_balance_increment(bank: Bank, increment: DataFrame) -> None:
-    """Move the totals by the balance updates that are newer than the one an account's balance came from.
+    """Move the totals by the waiting updates that are newer than the one an account's balance came from.
 
-    So increments may overlap, repeat or come in any order.
+    So increments may overlap, repeat or come in any order. Applied updates are in the accounts already.
     """
-    updates = read_account_updates(increment.where(F.col("request_type") == UPDATE_ACCOUNT))
     latest = (
-        updates.where("valid AND sets_account_balance")
+        read_account_updates(pending(bank, increment, UPDATE_ACCOUNT))
+        .where("valid AND sets_account_balance")
         .groupBy("account_id")
         .agg(F.max("turn").alias("turn"), F.max_by("account_balance", "turn").alias("new_balance"))
     )
-    newer = materialize(bank[MERGED_BALANCES].join(latest, "account_id").where("set_at IS NULL OR set_at < turn"))
-    moves = newer.groupBy("branch_id").agg(total(F.col("new_balance") - or_zero("balance")).alias("moved"))
-    affected = bank[BRANCH_TOTALS].join(moves, "branch_id")
-    affected = affected.withColumn("total_balance", or_zero("total_balance") + F.col("moved")).drop("moved")
+    newer = bank[MERGED_BALANCES].join(latest, "account_id").where("set_at IS NULL OR set_at < turn")
     with bank.change() as change:
-        change.upsert(BRANCH_TOTALS, affected, "branch_id")
-        balances = newer.selectExpr("account_id", "branch_id", "new_balance AS balance", "turn AS set_at")
-        change.upsert(MERGED_BALANCES, balances, "account_id")
+        _move_totals(bank, change, newer.withColumns({"set_at": F.col("turn"), "new": F.lit(False)}))
 
 
 def refresh_branch_performance(spark: SparkSession, source: Source, increments: int = 3) -> DataFrame:
-    """Bring the stored account totals of each branch up to date with the account updates, and return them.
+    """Bring the stored account totals of each branch up to date, and return them.
 
-    The requests are merged in some ``increments`` by time, each committed on its own.
+    They follow what jobs have done to the accounts, and the account updates that still wait. The request
+    files that have come since the last refresh are merged in some ``increments``, each committed on its own.
     """
     bank = open_bank(spark, source)
-    if not bank.stores(BRANCH_TOTALS):
+    if bank.stores(BRANCH_TOTALS):
+        follow_accounts(bank)
+    else:
         start_branch_totals(bank)
-    for increment in _increments(bank["change_requests"], "requested_at", increments):
-        merge_balance_increment(bank, increment)
+    _merge_new_files(bank, BRANCH_TOTALS, "change_requests", "requested_at", increments, merge_balance_increment)
     return bank[BRANCH_TOTALS]

@@ -36,12 +36,13 @@ from ledgerloom.jobs.requests import (
     pending,
 )
 from ledgerloom.operators.card_states import CARD_VALUES
+from ledgerloom.operators.intake import current_feed
 from ledgerloom.operators.joins import flag_matches, lookup, stacked
 from ledgerloom.operators.maintenance import highest_id
 from ledgerloom.operators.numbering import positioned
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
 from ledgerloom.operators.timeline import Timeline
-from ledgerloom.policy import BUSINESS_DATE, DEMO_SSN_KEY
+from ledgerloom.policy import BUSINESS_DATE
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
@@ -96,6 +97,19 @@ class _Existence(NamedTuple):
     cards: DataFrame
 
 
+class Replay(NamedTuple):
+    """The judged requests of each type, and the balances that payments and updates met (``walked``)."""
+
+    existence: _Existence
+    added: DataFrame
+    openings: DataFrame
+    account_updates: DataFrame
+    card_changes: DataFrame
+    payments: DataFrame
+    review_requests: DataFrame
+    walked: DataFrame
+
+
 def _stored_cards(bank: Bank) -> DataFrame:
     return bank["credit_cards"].withColumn("since", F.lit(_BEFORE_ALL_TURNS))
 
@@ -158,6 +172,7 @@ def _walk_money(requests: DataFrame, account_updates: DataFrame, card_updates: D
     account_resets = account_updates.where("outcome = 'updated' AND sets_account_balance").select(
         "customer_id",
         "turn",
+        "requested_at",
         "account_id",
         to_cents(or_zero("opening_balance")).alias("account_opening"),
         to_cents(F.col("account_balance")).alias("account_reset"),
@@ -173,7 +188,7 @@ def _walk_money(requests: DataFrame, account_updates: DataFrame, card_updates: D
     return materialize(paired_balances(Timeline.of(movements, ["customer_id"], ["turn"])))
 
 
-def _record_cards(change: Change, card_updates: DataFrame, walked: DataFrame, all_cards: DataFrame) -> None:
+def _judge_cards(card_updates: DataFrame, walked: DataFrame, all_cards: DataFrame) -> DataFrame:
     """A posted payment is one more update of its card, and goes through the same guard."""
     paid = walked.where(is_covered()).select(
         "request_id",
@@ -186,11 +201,15 @@ def _record_cards(change: Change, card_updates: DataFrame, walked: DataFrame, al
         F.lit(True).alias("is_payment"),
     )
     paid = lookup(paid, cards.card_openings(all_cards, "customer_id", "since"), _CARD, "inner")
-    judged = materialize(cards.card_update_outcomes(stacked([card_updates, paid]), _CARD, ["turn"]))
+    return materialize(cards.card_update_outcomes(stacked([card_updates, paid]), _CARD, ["turn"]))
+
+
+def _record_cards(bank: Bank, change: Change, judged: DataFrame, all_cards: DataFrame) -> None:
     cards.record_card_updates(change, judged.where("is_payment IS NULL"))
     blocks = judged.where("is_payment AND blocked")
     cards.audit_blocks(change, PAY_CARD, blocks, "new_outstanding_balance", "new_credit_limit")
     surviving = all_cards.where("until IS NULL")
+    cards.keep_originals(bank, change, surviving, judged.where("blocked IS NOT NULL"))
     change.append("credit_cards", surviving.where(F.col("since") > _BEFORE_ALL_TURNS).select(*cards.CARDS.columns))
     change.upsert("credit_cards", cards.cards_after(surviving, judged, _CARD, ["turn"]), "card_id")
 
@@ -208,6 +227,13 @@ def _record_accounts(bank: Bank, change: Change, account_updates: DataFrame, wal
     change.upsert("accounts", after.where("changed").select(*accounts.ACCOUNTS.columns), "account_id")
 
 
+def account_movements(walked: DataFrame) -> DataFrame:
+    """The money that each posted payment and each balance update ``moved`` into its account."""
+    moved = from_cents(balance_after("account") - F.col("account_before")).alias("moved")
+    moving = walked.where(F.isnotnull("account_reset") | (is_covered() & (F.col("cents") > 0)))
+    return moving.select("customer_id", "turn", "requested_at", moved)
+
+
 def _account_history(bank: Bank, openings: DataFrame, walked: DataFrame) -> DataFrame:
     """By customer and turn: accounts ``opened`` and money ``moved``, which is null if no balance got a value."""
     accounts_of = bank["accounts"].groupBy("customer_id", F.lit(_BEFORE_ALL_TURNS).alias("turn"))
@@ -215,10 +241,7 @@ def _account_history(bank: Bank, openings: DataFrame, walked: DataFrame) -> Data
     opened = openings.where("outcome = 'opened'").selectExpr(
         "customer_id", "turn", "1 AS opened", "account_balance AS moved"
     )
-    moved = walked.where(F.isnotnull("account_reset") | (is_covered() & (F.col("cents") > 0))).select(
-        "customer_id", "turn", from_cents(balance_after("account") - F.col("account_before")).alias("moved")
-    )
-    return stacked([at_start, opened, moved])
+    return stacked([at_start, opened, account_movements(walked).drop("requested_at")])
 
 
 def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: DataFrame, now: datetime) -> None:
@@ -233,8 +256,8 @@ def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: Da
     loans.record_reviews(bank, change, loans.decided(reviews, bank.limits.loan_pass_score), now)
 
 
-def _apply_log(bank: Bank, change: Change, as_of: date, ssn_key: str) -> None:
-    now = datetime.combine(as_of, time())
+def judge_log(bank: Bank, as_of: date, ssn_key: str) -> Replay:
+    """Judge every request that has not been judged yet. Nothing is committed."""
     log = _Log(bank)
     screened = guards.screen_openings(log[OPEN_ACCOUNT], bank.limits)
     card_requests = cards.read_card_updates(log[UPDATE_CARD])
@@ -253,25 +276,30 @@ def _apply_log(bank: Bank, change: Change, as_of: date, ssn_key: str) -> None:
     )
     walked = _walk_money(payment_requests, account_updates, card_updates)
     paid = payments.payment_outcomes(walked.where("eligible"), payment_requests.where("NOT eligible"))
+    card_changes = _judge_cards(card_updates, walked, existence.cards)
+    return Replay(existence, added, openings, account_updates, card_changes, paid, log[REVIEW_LOAN], walked)
+
 
+def _record(bank: Bank, change: Change, replay: Replay, now: datetime) -> None:
     # Deletions come first, because the id of a deleted card may have been issued again.
-    guards.record_deletions(bank, change, existence.deletions, existence.cards)
-    guards.record_openings(bank, change, openings)
-    customers.record_new_customers(change, added, now)
-    cards.log_issues(change, existence.issues)
-    _record_accounts(bank, change, account_updates, walked)
+    guards.record_deletions(bank, change, replay.existence.deletions, replay.existence.cards)
+    guards.record_openings(bank, change, replay.openings)
+    customers.record_new_customers(change, replay.added, now)
+    cards.log_issues(change, replay.existence.issues)
+    _record_accounts(bank, change, replay.account_updates, replay.walked)
+    history = _account_history(bank, replay.openings, replay.walked)
     side_by_side(
         bank.spark,
         [
-            lambda: payments.record_payments(change, paid, now),
-            lambda: _record_cards(change, card_updates, walked, existence.cards),
-            lambda: _record_reviews(bank, change, log[REVIEW_LOAN], _account_history(bank, openings, walked), now),
+            lambda: payments.record_payments(bank, change, replay.payments, now),
+            lambda: _record_cards(bank, change, replay.card_changes, replay.existence.cards),
+            lambda: _record_reviews(bank, change, replay.review_requests, history, now),
         ],
     )
 
 
 def replay_request_log(
-    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, ssn_key: str = DEMO_SSN_KEY
+    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, ssn_key: str | None = None
 ) -> DataFrame:
     """Apply every request that has not been judged yet, and commit all tables and audits together.
 
@@ -279,8 +307,9 @@ def replay_request_log(
     outcome, and ``subject_id``, the customer, account, card or application that it made or was aimed at.
     """
     bank = open_bank(spark, source)
+    current_feed(bank, guards.LOGINS)
     with bank.change() as change:
-        _apply_log(bank, change, as_of, ssn_key)
+        _record(bank, change, judge_log(bank, as_of, bank.key_or_demo(ssn_key)), datetime.combine(as_of, time()))
     return stacked(
         bank[outcome_log(kind)].selectExpr(
             f"'{kind}' AS request_type", "request_id", "requested_at", "outcome", f"{subject} AS subject_id"

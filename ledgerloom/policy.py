@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 # Jobs are given their date and time and do not read the clock, so a rerun gives the same result.
@@ -11,9 +11,13 @@ from decimal import Decimal
 BUSINESS_DATE = date(2025, 4, 15)
 BUSINESS_TIME = datetime(2025, 4, 15)
 
-# A stand-in for trying the library out. Real runs pass their own key.
+# A stand-in for trying the library out. A bank with a warehouse does not fall back on it.
 DEMO_SSN_KEY = "demo-only-key"
 
+# How late a row may arrive and still be applied in its turn. Requests are known to come up to nine days late.
+CASH_PATIENCE = timedelta(hours=24)
+REQUEST_PATIENCE = timedelta(days=10)
+
 VAULT_FLOOR = Decimal("10000.00")
 MAX_POSTING = Decimal("9999.99")
 MINIMUM_OPENING_BALANCE = Decimal("5000.00")
@@ -47,9 +51,11 @@ REFUSALS = {
     "below_floor": "The vault would be left below its floor.",
     "duplicate": "A key or a unique value is already taken.",
     "invalid": "The values are missing, unreadable or break a rule of the table.",
-    "late": "The event has no time, or reached the bank too late to be posted in order.",
+    "late": "It has no time, or reached the bank too late to be applied in order.",
+    "no_account": "The owner has no active Savings or Checking account to be paid into.",
     "no_single_vault": "The branch does not have exactly one vault with known holdings.",
     "not_owner": "The customer does not own both the account and the card.",
+    "overflow": "The account cannot hold its balance together with the payouts.",
     "still_referenced": "Other records still refer to the customer or to one of their cards.",
     "unknown_account": "There is no such account.",
     "unknown_application": "There is no such loan application.",

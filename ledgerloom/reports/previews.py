@@ -18,32 +18,53 @@ def _of_known_customers(bank: Bank, rows: DataFrame, *columns: str) -> DataFrame
     return rows.selectExpr("customer_id AS cust_id", *columns).join(bank["customers"], "cust_id", "left_semi")
 
 
-def loan_applicant_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """The inputs of a loan review, for every application whose applicant has an account."""
+def _chosen(rows: DataFrame, **wanted: int | str | None) -> DataFrame:
+    """The rows that have the wanted values. ``None`` stands for any."""
+    for name, value in wanted.items():
+        rows = rows if value is None else rows.where(F.col(name) == value)
+    return rows
+
+
+def loan_applicant_profile(spark: SparkSession, source: Source, application_id: int | None = None) -> DataFrame:
+    """The inputs of a loan review, for one or every application whose applicant has an account."""
     bank = open_bank(spark, source)
-    applicants = holdings.customer_names(bank, "cust_name", "credit_score")
-    applicants = applicants.join(holdings.account_totals(bank), "cust_id")
-    applications = bank["loan_applications"].withColumnRenamed("customer_id", "cust_id")
-    return lookup(applications, applicants, "cust_id", "inner").selectExpr(
+    applications = _chosen(bank["loan_applications"], application_id=application_id)
+    applicants = holdings.customer_names(bank, "cust_name", "credit_score").join(holdings.account_totals(bank), "cust_id")
+    if application_id is not None:
+        # As a value, the one applicant reaches the scans of the customers and the accounts too.
+        applicants = applicants.where(F.col("cust_id").isin([row.customer_id for row in applications.take(1)]))
+    return lookup(applications.withColumnRenamed("customer_id", "cust_id"), applicants, "cust_id", "inner").selectExpr(
         "cust_id", "cust_name", "credit_score", "application_id", "amount_requested", "account_total AS total_balance"
     )
 
 
-def card_payment_options(spark: SparkSession, source: Source) -> DataFrame:
-    """Each card beside each account that it could be paid from, with both balances."""
+def card_payment_options(
+    spark: SparkSession,
+    source: Source,
+    customer_id: int | None = None,
+    account_id: int | None = None,
+    card_id: int | None = None,
+) -> DataFrame:
+    """Each card beside each account that it could be paid from, with both balances. Any id narrows the list."""
     bank = open_bank(spark, source)
-    cards = _of_known_customers(bank, bank["credit_cards"], "card_id", "outstanding_balance")
-    accounts = bank["accounts"].selectExpr("customer_id AS cust_id", "account_id", "account_balance")
-    return tiled_join(cards, accounts, "cust_id", "card_id", "account_id")
+    cards = _chosen(bank["credit_cards"], customer_id=customer_id, card_id=card_id)
+    accounts = _chosen(bank["accounts"], customer_id=customer_id, account_id=account_id)
+    return tiled_join(
+        _of_known_customers(bank, cards, "card_id", "outstanding_balance"),
+        accounts.selectExpr("customer_id AS cust_id", "account_id", "account_balance"),
+        "cust_id",
+        "card_id",
+        "account_id",
+    )
 
 
-def cash_activity_with_holdings(spark: SparkSession, source: Source, channel: str | None = None) -> DataFrame:
-    """Each cash event, of one ``channel`` or of both, beside each vault of its branch. Nothing is posted."""
+def cash_activity_with_holdings(
+    spark: SparkSession, source: Source, channel: str | None = None, branch_id: str | None = None
+) -> DataFrame:
+    """Each cash event, or those of one ``channel`` or branch, beside each vault of its branch. Nothing is posted."""
     bank = open_bank(spark, source)
     columns = ["channel", "transaction_id", "branch_id", "service_type", "service_date", "amount"]
-    events = bank["cash_transactions"].select(*columns).distinct()
-    if channel:
-        events = events.where(F.col("channel") == channel)
+    events = _chosen(bank["cash_transactions"], channel=channel, branch_id=branch_id).select(*columns).distinct()
     return events.join(bank["vaults"], "branch_id").select(*columns, "vault_id", "holdings_amount")
 
 
@@ -65,13 +86,22 @@ def undeletable_customers(spark: SparkSession, source: Source, as_of: date = BUS
     return tiled_join(applications, deposits, "cust_id", "application_id", "fixeddeposits_id")
 
 
-def deposit_lookup(spark: SparkSession, source: Source, keys: DataFrame | None = None) -> DataFrame:
-    """The deposits that match a list of any size, with the column ``customer_id`` or ``fixeddeposits_id``.
+def deposit_lookup(
+    spark: SparkSession,
+    source: Source,
+    keys: DataFrame | None = None,
+    customer_id: int | None = None,
+    deposit_id: int | None = None,
+) -> DataFrame:
+    """The deposits with one id or owner, or those that match ``keys``, a list of any size.
 
-    By default the list holds the customers who have asked to be deleted.
+    The list has the column ``customer_id`` or ``fixeddeposits_id``. By default it holds the customers who
+    have asked to be deleted.
     """
     bank = open_bank(spark, source)
+    deposits = _chosen(bank["fixed_deposits"], customer_id=customer_id, fixeddeposits_id=deposit_id)
+    if keys is None and (customer_id, deposit_id) != (None, None):
+        return deposits
     if keys is None:
         keys = bank["change_requests"].where("request_type = 'delete_customer'").select("customer_id")
-    deposits = bank["fixed_deposits"]
     return lookup(deposits, keys.distinct(), keys.columns, "left_semi").select(*deposits.columns)

@@ -38,14 +38,14 @@ def applications_with_reviews(bank: Bank, reviews: DataFrame) -> DataFrame:
     applications = bank["loan_applications"].selectExpr(
         "application_id", "customer_id AS cust_id", "amount_requested AS loanamount"
     )
-    applications = applications.join(holdings.customer_names(bank, "customer_name"), "cust_id")
     reviews = reviews.selectExpr(
         "application_id", "request_id AS review_id", "decision AS loanstatus", "la_score AS score"
     )
     # Two joins, because Spark cannot split the reviews of one application under an outer join.
     reviewed = lookup(reviews, applications, "application_id", "inner")
     waiting = applications.join(reviews.select("application_id").distinct(), "application_id", "left_anti")
-    return reviewed.unionByName(waiting, allowMissingColumns=True).select(
+    rows = reviewed.unionByName(waiting, allowMissingColumns=True)
+    return lookup(rows, holdings.customer_names(bank, "customer_name"), "cust_id", "inner").select(
         "application_id", "review_id", "cust_id", "customer_name", "loanamount", "loanstatus", "score"
     )
 

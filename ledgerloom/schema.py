@@ -287,7 +287,7 @@ REQUEST_TABLES = (
     ),
 )
 
-# An audit row that stems from exactly one request or event is keyed by it, which saves a global sort.
+# The audits of scores, money and logins are numbered. The others are keyed by their request or customer.
 AUDIT_TABLES = (
     Table(
         "loan_score_audit",
@@ -303,6 +303,7 @@ AUDIT_TABLES = (
     Table(
         "card_payment_audit",
         (
+            Field("transaction_id", "bigint"),
             Field("request_id", "bigint"),
             Field("customer_id", "bigint"),
             Field("payment_amount", "decimal(6,2)"),
@@ -314,6 +315,7 @@ AUDIT_TABLES = (
     Table(
         "branch_transaction_audit",
         (
+            Field("branch_transactions", "bigint"),
             Field("method"),
             Field("transaction_id", "bigint"),
             Field("service_type", codes=CASH_MOVEMENTS),
@@ -321,7 +323,6 @@ AUDIT_TABLES = (
             Field("payment_amount", "decimal(6,2)"),
             Field("posted_at", "timestamp_ntz"),
         ),
-        keyed_by=("method", "transaction_id"),
     ),
     Table(
         "new_customer_audit",
@@ -363,7 +364,7 @@ AUDIT_TABLES = (
     Table(
         "minimum_balance_audit",
         (
-            Field("request_id", "bigint"),
+            Field("request_id", "bigint", optional=True),
             # Attempts are logged whoever makes them, so this is not a foreign key.
             Field("customer_id", "bigint", optional=True),
             Field("amount_recorded", "bigint"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.policy import STANDARD_LIMITS, Limits
+from ledgerloom.policy import DEMO_SSN_KEY, STANDARD_LIMITS, Limits
 from ledgerloom.schema import CASH_LEDGER, EXTRACTS, TABLES
 from ledgerloom.session import configure
 from ledgerloom.sources import scratch
@@ -18,6 +19,22 @@ from ledgerloom.sources.warehouse import Warehouse, no_rows
 
 Extracts = str | PathLike | Mapping[str, DataFrame]
 
+_MAX_RANGES = 64
+
+
+def _around(rows: DataFrame, column: str) -> Column:
+    """A filter for a scan that holds for all values of a column of ``rows``: their days, or a few ranges.
+
+    One old copy in a batch then adds its own day or range, and not everything since.
+    """
+    if dict(rows.dtypes)[column] == "date":
+        return F.col(column).isin([day for (day,) in rows.select(column).distinct().collect()])
+    values, bounds = rows.select(column).dropna(), (F.min(column), F.max(column))
+    ranges = values.groupBy(F.shiftright(column, 20)).agg(*bounds).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        ranges = values.agg(*bounds).collect()
+    return F.expr(" OR ".join(f"{column} BETWEEN {low} AND {high}" for *_, low, high in ranges) or "false")
+
 
 class Bank:
     """Tables by name: ``bank["accounts"]``.
@@ -39,6 +56,19 @@ class Bank:
         self.extracts = extracts or {}
         self.limits = limits
         self._warehouse = Warehouse(spark, str(warehouse)) if warehouse else None
+        self._is_trial = not warehouse
+
+    def with_extracts(self, extracts: Extracts) -> Bank:
+        """A bank with the same warehouse and other extracts."""
+        other = copy(self)
+        other.extracts, other._warehouse = extracts, self.warehouse
+        return other
+
+    def key_or_demo(self, ssn_key: str | None) -> str:
+        """The key to encrypt SSNs with. Only a trial, which keeps nothing, may go without one of its own."""
+        if not (ssn_key or self._is_trial):
+            raise ValueError("Pass ssn_key: SSNs in a warehouse must not be encrypted with the demonstration key.")
+        return ssn_key or DEMO_SSN_KEY
 
     @property
     def warehouse(self) -> Warehouse:
@@ -102,14 +132,12 @@ class Bank:
     def unseen(self, rows: DataFrame, log: str, key: list[str], clustered_by: str) -> DataFrame:
         """The ``rows`` whose key is not yet in the table ``log``. This is what makes a rerun harmless.
 
-        A log is far larger than a batch. So it is read only in the batch's range of ``clustered_by``,
-        a column in which copies agree, and cut down to the batch's keys before it is subtracted.
+        A log is far larger than a batch. So it is read only near the batch's values of ``clustered_by``, a
+        day or a number in which copies agree, and cut down to the batch's keys before it is subtracted.
         """
         if not self.stores(log):
             return rows
-        bounds = rows.agg(F.min(clustered_by).cast("string"), F.max(clustered_by).cast("string")).first()
-        low, high = (F.lit(bound).cast(rows.schema[clustered_by].dataType) for bound in bounds)
-        nearby = self[log].where(F.col(clustered_by).between(low, high)).select(*key)
+        nearby = self[log].where(_around(rows, clustered_by)).select(*key)
         # Spark cannot split a hot key on the right of a semi join, so copies are combined before it.
         return rows.join(nearby.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
 
@@ -127,7 +155,7 @@ class Bank:
     @contextmanager
     def draft(self, name: str) -> Iterator[Bank]:
         """A bank whose commits survive a stop, but reach the readers of this one only when the block ends."""
-        draft = Bank(self.spark, self.extracts, limits=self.limits)
+        draft = copy(self)
         draft._warehouse = self.warehouse.draft(name)
         yield draft
         self.warehouse.commit(draft.warehouse.tables, draft.warehouse.notes)

@@ -13,23 +13,28 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.schema import TABLES
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.warehouse import Part, Stored, Warehouse, ddl_of, overlay
-
-# Each keyed part costs its readers one join, so a table is written anew when it has more than this.
-MAX_KEYED_PARTS = 4
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.warehouse import Stored, Warehouse, ddl_of, edits_of
 
 
 class _Edit(NamedTuple):
+    kind: str
     rows: DataFrame
     key: Sequence[str] = ()
-    adds_rows: bool = True
+
+    def spared(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that this edit neither replaces nor deletes."""
+        if not self.key:
+            return table
+        return table.join(self.rows.select(*self.key), list(self.key), "left_anti").select(*table.columns)
 
 
 class Change:
     """Obtained from ``Bank.change()``.
 
-    The first change to a table stores all of it, as does one that widens a type. Others store only
-    the rows that they touch, so a micro-batch does not rewrite the accounts of the whole bank.
+    The first change to a table stores all of it. After that new rows are added as a folder, and rows that
+    are changed or deleted are kept in one small table, ``<table>_edits``, until ``fold`` merges it in. So a
+    micro-batch never rewrites the accounts of the whole bank.
     """
 
     def __init__(self, warehouse: Warehouse, current: Callable[[str], DataFrame | None]):
@@ -41,35 +46,39 @@ class Change:
         self._notes: dict[str, Any] = {}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._edits[name].append(_Edit(rows))
+        self._edits[name].append(_Edit("added", rows))
 
     def upsert(self, name: str, rows: DataFrame, *key: str) -> None:
         """Put ``rows`` in the place of those with the same key, which must not be null."""
-        self._edits[name].append(_Edit(rows, key))
+        self._edits[name].append(_Edit("replaced", rows, key))
 
-    def update(self, name: str, after: DataFrame, changed: Column) -> None:
+    def update(self, name: str, after: DataFrame, changed: Column, *key: str) -> None:
         """Store one of the bank's tables as it is ``after`` an update, in which only the ``changed`` rows differ."""
         table = TABLES[name]
-        if self._takes_parts(name, keyed=1):
-            self.upsert(name, after.where(changed).select(*table.columns), *table.key)
+        if self._stored(name):
+            self.upsert(name, after.where(changed).select(*table.columns), *(key or table.key))
         else:
             self.replace(name, after.select(*table.columns))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match a row of ``keys`` in all of its columns."""
-        self._edits[name].append(_Edit(keys, keys.columns, adds_rows=False))
+        self._edits[name].append(_Edit("deleted", keys, keys.columns))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self._replaced.add(name)
-        self._edits[name] = [_Edit(rows)]
+        self._edits[name] = [_Edit("added", rows)]
+
+    def fold(self, name: str) -> None:
+        """Write a stored table anew as one folder, with its edits merged in and its partitioning kept."""
+        self.replace(name, self._warehouse.read(name))
 
     def note(self, **facts: Any) -> None:
         """Keep small facts in the manifest, such as a count of changed rows or a stream's position."""
         self._notes.update(facts)
 
-    def record(self, name: str, rows: DataFrame) -> DataFrame:
+    def record(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Append to a job's own log at once and return the written rows, to derive its other outputs from."""
-        return self._add_written(name, rows, [self._warehouse.write(name, rows)])
+        return self._add_written(name, rows, [self._warehouse.write(name, rows, by)], by)
 
     def sift(
         self, name: str, rows: DataFrame, sound: Column, columns: list[str], by: Sequence[str] = ()
@@ -80,41 +89,61 @@ class Change:
         ``by`` some columns. Returns the rows written to each.
         """
         verdict = F.when(sound, "loaded").otherwise("quarantined")
-        path = self._warehouse.write(name, rows.withColumn("verdict", verdict), ["verdict", *by])
+        path = self._warehouse.write(name, rows.withColumn("verdict", verdict), by, first_by=["verdict"])
 
         def folders(verdict: str) -> list[str]:
             return list(filter(self._warehouse.folder.has, [f"{path}/verdict={verdict}"]))
 
-        loaded = self._add_written(name, rows.select(*columns), folders("loaded"))
-        return loaded, self._add_written(f"{name}_quarantine", rows, folders("quarantined"))
+        loaded = self._add_written(name, rows.select(*columns), folders("loaded"), by)
+        return loaded, self._add_written(f"{name}_quarantine", rows, folders("quarantined"), by)
 
     def commit(self) -> None:
         stored = side_by_side(self._warehouse.spark, [partial(self._store, name) for name in self._edits])
-        self._warehouse.commit(self._written | dict(zip(self._edits, stored)), self._notes)
-
-    def _parts(self, name: str) -> Sequence[Part]:
-        stored = self._written.get(name) or self._warehouse.tables.get(name)
-        return stored.parts if stored else []
-
-    def _takes_parts(self, name: str, keyed: int) -> bool:
-        parts = self._parts(name)
-        return bool(parts) and sum(bool(part.key) for part in parts) + keyed <= MAX_KEYED_PARTS
-
-    def _add_written(self, name: str, like: DataFrame, paths: list[str]) -> DataFrame:
-        ddl = ddl_of(like.schema)
-        self._written[name] = Stored(ddl, [*self._parts(name), *map(Part, paths)])
-        return self._warehouse.scan(ddl, paths)
-
-    def _store(self, name: str) -> Stored:
-        edits, warehouse = self._edits[name], self._warehouse
-        if name not in self._replaced and self._takes_parts(name, sum(bool(edit.key) for edit in edits)):
-            ddl, parts = warehouse.tables[name]
-            schema = StructType.fromDDL(ddl)
-            fields = (field for edit in edits for field in edit.rows.schema.toNullable())
-            if all(field.dataType == schema[field.name].dataType for field in fields):
-                added = (Part(warehouse.write(name, rows), key, adds_rows) for rows, key, adds_rows in edits)
-                return Stored(ddl, [*parts, *added])
+        tables = {name: table for some in (self._written, *stored) for name, table in some.items()}
+        self._warehouse.commit(tables, self._notes)
+
+    def _stored(self, name: str) -> Stored | None:
+        return self._written.get(name) or self._warehouse.tables.get(name)
+
+    def _add_written(self, name: str, like: DataFrame, folders: list[str], by: Sequence[str]) -> DataFrame:
+        ddl, stored = ddl_of(like.schema), self._stored(name)
+        self._written[name] = Stored(ddl, [*(stored.folders if stored else ()), *folders], by)
+        return self._warehouse.scan(ddl, folders)
+
+    def _store(self, name: str) -> dict[str, Stored]:
+        stored = self._stored(name)
+        if not stored or name in self._replaced:
+            return self._store_whole(name, stored.partitioned_by if stored else ())
+        types = {field.name: field.dataType for field in StructType.fromDDL(stored.ddl)}
+        edits = [
+            edit._replace(rows=edit.rows.select(*(F.col(column).cast(types[column]) for column in edit.rows.columns)))
+            for edit in self._edits[name]
+        ]
+        if self._warehouse.has_edits(name) or any(edit.key for edit in edits):
+            return self._store_edits(name, stored, edits)
+        written = [self._warehouse.write(name, edit.rows, stored.partitioned_by) for edit in edits]
+        filled = [folder for folder in written if not self._warehouse.scan(stored.ddl, [folder]).isEmpty()]
+        return {name: stored._replace(folders=[*stored.folders, *filled])}
+
+    def _store_whole(self, name: str, by: Sequence[str]) -> dict[str, Stored]:
         table = None if name in self._replaced else self._current(name)
+        for edit in self._edits[name]:
+            if table is None:
+                table = edit.rows
+            else:
+                table = edit.spared(table) if edit.kind == "deleted" else edit.spared(table).unionByName(edit.rows)
+        stored = {name: Stored(ddl_of(table.schema), [self._warehouse.write(name, table, by)], by)}
+        if self._warehouse.has_edits(name):
+            stored[edits_of(name)] = self._warehouse.tables[edits_of(name)]._replace(folders=[])
+        return stored
+
+    def _store_edits(self, name: str, stored: Stored, edits: list[_Edit]) -> dict[str, Stored]:
+        edits = [edit._replace(rows=rows) for edit in edits if not (rows := materialize(edit.rows)).isEmpty()]
+        if not edits:
+            return {}
+        ddl, earlier = f"{stored.ddl}, edit string", self._warehouse.tables.get(edits_of(name))
+        table = self._warehouse.scan(ddl, earlier.folders if earlier else [])
         for edit in edits:
-            table = edit.rows if table is None else overlay(table, *edit)
-        return Stored(ddl_of(table.schema), [Part(warehouse.write(name, table))])
+            table = edit.spared(table).unionByName(edit.rows.withColumn("edit", F.lit(edit.kind)), True)
+        key = next((edit.key for edit in self._edits[name] if edit.key), None) or earlier.key
+        return {edits_of(name): Stored(ddl, [self._warehouse.write(edits_of(name), table)], key=key)}

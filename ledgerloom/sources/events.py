@@ -13,6 +13,7 @@ from ledgerloom.functions.text import code, is_code
 from ledgerloom.policy import CASH_MOVEMENTS
 from ledgerloom.schema import LOAD_SUMMARY, SERVICE_TYPES, TABLES
 from ledgerloom.sources.bank import Bank
+from ledgerloom.sources.change import Change
 
 EVENT_KEY = TABLES["cash_transactions"].key
 
@@ -26,6 +27,18 @@ def event_columns(feed: DataFrame, *columns: str | Column) -> DataFrame:
     return feed.select(*EVENT_KEY, code("service_type", SERVICE_TYPES).alias("service_type"), *columns)
 
 
+def unlogged(bank: Bank, events: DataFrame, log: str) -> DataFrame:
+    """The cash events that are not in a log of ``log_by_day``. Only their own days of it are read."""
+    dated = events.withColumn("recorded_day", F.to_date("recorded_at"))
+    return bank.unseen(dated, log, EVENT_KEY, clustered_by="recorded_day").select(*events.columns)
+
+
+def log_by_day(change: Change, log: str, events: DataFrame) -> DataFrame:
+    """Append cash events to a log that is partitioned by their day of arrival, and return them as written."""
+    dated = events.withColumn("recorded_day", F.to_date("recorded_at"))
+    return change.record(log, dated, by=["recorded_day"]).drop("recorded_day")
+
+
 def cash_events(bank: Bank, *columns: str | Column) -> DataFrame:
     return _once(bank, event_columns(bank["cash_transactions"], *columns))
 

@@ -14,6 +14,7 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -26,24 +27,13 @@ from ledgerloom.sources.files import Folder
 log = logging.getLogger(__name__)
 
 
-class Part(NamedTuple):
-    """One folder of a table. It replaces the earlier rows that share its ``key``, if it has one."""
-
-    path: str
-    key: Sequence[str] = ()
-    adds_rows: bool = True
-
-    @property
-    def layout(self) -> object:
-        """Neighbouring parts that are equal in this can be read in one scan."""
-        return self.path if self.key else (self.path.split("/")[0], self.path.count("/"))
-
-
 class Stored(NamedTuple):
-    """What a manifest knows about a table."""
+    """What a manifest knows about a table. Only a table of edits has a ``key``."""
 
     ddl: str
-    parts: Sequence[Part]
+    folders: Sequence[str]
+    partitioned_by: Sequence[str] = ()
+    key: Sequence[str] = ()
 
 
 class ConflictError(RuntimeError):
@@ -55,11 +45,9 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{ddl}>>"))).limit(0)
 
 
-def overlay(table: DataFrame, rows: DataFrame, key: Sequence[str], adds_rows: bool) -> DataFrame:
-    """``table`` without the rows that share a ``key`` with ``rows``, and with ``rows`` if they are added."""
-    if key:
-        table = table.join(rows.select(*key), list(key), "left_anti").select(*table.columns)
-    return table.unionByName(rows) if adds_rows else table
+def edits_of(name: str) -> str:
+    """The small table of the rows that were added, replaced or deleted since a table was last written whole."""
+    return f"{name}_edits"
 
 
 def ddl_of(schema: StructType) -> str:
@@ -93,19 +81,21 @@ class Warehouse:
             self.version += newer
             manifest = json.loads(self.folder.read(self._manifest(self.version)))
             self.notes = manifest["notes"]
-            self.tables = {
-                name: Stored(table["ddl"], [Part(**part) for part in table["parts"]])
-                for name, table in manifest["tables"].items()
-            }
+            self.tables = {name: Stored(**table) for name, table in manifest["tables"].items()}
+
+    def has_edits(self, name: str) -> bool:
+        return edits_of(name) in self.tables and bool(self.tables[edits_of(name)].folders)
 
     def read(self, name: str) -> DataFrame:
-        ddl, parts = self.tables[name]
-        table = None
-        for _, run in groupby(parts, lambda part: part.layout):
-            run = list(run)
-            rows = self.scan(ddl, [part.path for part in run])
-            table = rows if table is None else overlay(table, rows, run[0].key, run[0].adds_rows)
-        return no_rows(self.spark, ddl) if table is None else table
+        ddl, folders, *_ = self.tables[name]
+        # One scan can take the folders that lie equally deep under one parent.
+        alike = groupby(folders, lambda folder: (folder.split("/")[0], folder.count("/")))
+        table = reduce(DataFrame.union, [self.scan(ddl, list(run)) for _, run in alike] or [no_rows(self.spark, ddl)])
+        if not self.has_edits(name):
+            return table
+        edits, key = self.read(edits_of(name)), list(self.tables[edits_of(name)].key)
+        unchanged = table.join(edits.where("edit <> 'added'").select(*key), key, "left_anti")
+        return edits.where("edit <> 'deleted'").drop("edit").unionByName(unchanged)
 
     def scan(self, ddl: str, paths: Sequence[str]) -> DataFrame:
         """The rows of some folders of one table, committed or not."""
@@ -119,20 +109,22 @@ class Warehouse:
     def new_path(self, name: str) -> str:
         return f"{name}/change=c{uuid.uuid4().hex}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write a new folder, which nobody sees until a commit lists it, and return its path."""
+    def write(self, name: str, rows: DataFrame, by: Sequence[str] = (), first_by: Sequence[str] = ()) -> str:
+        """Write a new folder, which nobody sees until a commit lists it, and return its path.
+
+        It is partitioned ``first_by`` and then ``by`` some columns. Rebalancing by the latter gives each
+        of their values few files, and still splits one that is too large for a task.
+        """
         path = self.new_path(name)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{path}")
+        writer = (rows.hint("rebalance", *by) if by else rows).write
+        writer.partitionBy(*first_by, *by).parquet(f"{self.folder.path}/{path}")
         return path
 
     def commit(self, tables: dict[str, Stored], notes: dict[str, Any]) -> None:
         """Make the given tables and notes current, beside those that they do not name."""
         with self._lock:
             all_tables, all_notes = self.tables | tables, self.notes | notes
-            listed = {
-                name: {"ddl": ddl, "parts": [part._asdict() for part in parts]}
-                for name, (ddl, parts) in all_tables.items()
-            }
+            listed = {name: table._asdict() for name, table in all_tables.items()}
             try:
                 self.folder.create(self._manifest(self.version + 1), json.dumps({"tables": listed, "notes": all_notes}))
             except FileExistsError as taken:

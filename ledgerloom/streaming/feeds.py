@@ -18,9 +18,6 @@ log = logging.getLogger(__name__)
 
 Apply = Callable[[Change, DataFrame], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -53,8 +50,6 @@ def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, numb
     while True:
         bank.warehouse.refresh()
         if number <= bank.warehouse.notes.get(position, -1):
-            # State stores move on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         try:
             with bank.change() as change:
@@ -65,7 +60,7 @@ def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, numb
             log.info("%s: another job committed first, so batch %d is judged again", position, number)
 
 
-def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace, mode: str = "append") -> None:
+def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace) -> None:
     """Hand each micro-batch to ``apply``, with the tables as they then stand, until the stream ends.
 
     The batch number is committed with the tables. If the job stops after that commit but before
@@ -84,10 +79,8 @@ def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace, m
         # The union moves the rows out of the stream's own session, which may have adaptive execution off.
         _commit_once(bank, position(), apply, nothing.union(batch), number)
 
-    # State that is kept for good has to live on disk, not on the heap.
-    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder.path}/{checkpoint}").start()
     try:
         query.awaitTermination()

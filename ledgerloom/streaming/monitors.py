@@ -1,35 +1,34 @@
 """Live totals and alerts. They watch the feeds and change none of the bank's own tables.
 
 A row counts however late it arrives, and a copy is dropped however long after the original, so there
-is no watermark. The totals only need to remember keys and sums, which Spark's state store does. The
-alerts need the earlier events themselves, so they keep them in a table, and a micro-batch corrects
-only the alerts that it touches.
+is no watermark and no state store. The keys of the events are kept in tables, by day, of which a
+micro-batch reads only its own days. It then corrects only the totals and alerts that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import micros
 from ledgerloom.functions.money import total
 from ledgerloom.functions.text import code, is_code
-from ledgerloom.operators.intervals import count_preceding, sessions
+from ledgerloom.operators.intervals import count_preceding, extend_sessions
 from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.policy import CASH_MOVEMENTS
 from ledgerloom.reports.holdings import at_known_branches
 from ledgerloom.schema import ATM
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.events import EVENT_KEY
+from ledgerloom.sources.events import EVENT_KEY, log_by_day, unlogged
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.feeds import DRAIN, Pace, follow, read_feed
 
 ATM_TOTALS = "atm_daily_totals"
+ATM_EVENTS = "atm_daily_totals_events"
+BURST_ADDRESSES = "burst_addresses"
 BURST_FAILURES = "burst_failures"
 BURSTS = "bursts"
 BURST_ALERTS = "burst_alerts"
@@ -49,16 +48,6 @@ def _timed_failures(bank: Bank, pace: Pace, *columns: Column) -> DataFrame:
     )
 
 
-def _first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Each row once. A stream's ``dropDuplicates`` combines nothing before its shuffle, so that is done first."""
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates(key)
-
-
 def _wall_clock(time: str) -> Column:
     return F.timestamp_micros(time).cast("timestamp_ntz")
 
@@ -71,44 +60,58 @@ def stream_atm_branch_totals(spark: SparkSession, source: Source, pace: Pace = D
         read_feed(bank, "cash_transactions", pace)
         .where(F.col("channel") == ATM)
         .withColumns({"service_day": F.to_date("service_date"), "service_type": code("service_type", CASH_MOVEMENTS)})
-        .select(*EVENT_KEY, *key, "amount")
+        .select(*EVENT_KEY, "recorded_at", *key, "amount")
         .dropna(subset=key)
     )
-    sums = F.count("*").alias("transaction_count"), total("amount").alias("total_amount")
-    totals = _first_deliveries(events, EVENT_KEY).groupBy(*key).agg(*sums)
-
-    def store(change: Change, changed: DataFrame) -> None:
-        change.upsert(ATM_TOTALS, at_known_branches(bank, materialize(changed)), *key)
 
-    follow(bank, "atm_branch_totals", totals, store, pace, mode="update")
+    def add(change: Change, batch: DataFrame) -> None:
+        new = log_by_day(change, ATM_EVENTS, unlogged(bank, batch, ATM_EVENTS).distinct())
+        sums = F.count("*").alias("transaction_count"), total("amount").alias("total_amount")
+        totals = at_known_branches(bank, new.groupBy(*key).agg(*sums))
+        if bank.stores(ATM_TOTALS):
+            totals = materialize(totals)
+            sums = F.sum("transaction_count").alias("transaction_count"), total("total_amount").alias("total_amount")
+            totals = totals.unionByName(bank[ATM_TOTALS].join(totals, key, "left_semi")).groupBy(*key).agg(*sums)
+        change.upsert(ATM_TOTALS, totals, *key)
+
+    follow(bank, "atm_branch_totals", events, add, pace)
     return bank[ATM_TOTALS]
 
 
+def _within_reach(bank: Bank, failures: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
+    """The stored bursts that new failures may extend or join, and the sightings of their addresses."""
+
+    def near(rows: DataFrame, others: DataFrame, start: str, end: str, reach: int) -> DataFrame:
+        bounds = (F.min("start") - reach).alias("low"), (F.max("end") + reach).alias("high")
+        low, high = others.agg(*bounds).first()
+        scanned = rows.where((F.col(end) >= low) & (F.col(start) <= high))
+        placed = lookup(scanned, others.groupBy("customer_id").agg(*bounds), "customer_id", "inner")
+        return placed.where(f"{end} >= low AND {start} <= high").select(*rows.columns)
+
+    bursts = materialize(near(bank[BURSTS], failures.selectExpr("*", "time AS start", "time AS end"), "start", "end", gap))
+    return bursts, near(bank[BURST_ADDRESSES], bursts, "time", "time", 0)
+
+
 def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_failures: int) -> None:
-    """Work out again the bursts that the new failures may extend or join, and leave the older ones."""
-    failures = change.record(BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "time").distinct())
-    key = ["customer_id", "first_failure"]
-    if bank.stores(BURSTS):
-        earliest = failures.groupBy("customer_id").agg(F.min("time").alias("earliest"))
-        within_reach = micros("last_failure") >= F.col("earliest") - gap
-        reopened = materialize(lookup(bank[BURSTS], earliest, "customer_id", "inner").where(within_reach).select(*key))
-        starts = reopened.groupBy("customer_id").agg(micros(F.min("first_failure")).alias("start"))
-        recent = bank[BURST_FAILURES].where(F.col("time") >= starts.agg(F.min("start")).first()[0])
-        reopened_failures = lookup(recent, starts, "customer_id", "inner").where("time >= start")
-        failures = failures.unionByName(reopened_failures.drop("start"))
-        change.delete(BURSTS, reopened)
-        change.delete(BURST_ALERTS, reopened)
-    bursts = materialize(
-        sessions(failures, "customer_id", gap, distinct="address").select(
-            "customer_id",
-            _wall_clock("start").alias("first_failure"),
-            _wall_clock("end").alias("last_failure"),
-            F.col("events").alias("failures"),
-            F.col("distinct_values").alias("addresses"),
-        )
+    """Merge new failures into the summaries of the bursts near them. Earlier failures are not read again."""
+    batch = batch.withColumn("day", F.to_date(F.timestamp_micros("time")))
+    failures = change.record(BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "day").distinct(), ["day"])
+    earlier = _within_reach(bank, failures, gap) if bank.stores(BURSTS) else None
+    bursts, sightings = extend_sessions(failures, "customer_id", gap, "address", earlier)
+    bursts = materialize(bursts)
+    alerts = bursts.where(F.col("events") >= least_failures).select(
+        "customer_id",
+        _wall_clock("start").alias("first_failure"),
+        _wall_clock("end").alias("last_failure"),
+        F.col("events").alias("failures"),
+        F.col("distinct_values").alias("addresses"),
     )
+    if earlier:
+        change.delete(BURSTS, earlier[0].select("customer_id", "start"))
+        change.delete(BURST_ALERTS, earlier[0].select("customer_id", _wall_clock("start").alias("first_failure")))
     change.append(BURSTS, bursts)
-    change.append(BURST_ALERTS, bursts.where(F.col("failures") >= least_failures))
+    change.append(BURST_ADDRESSES, sightings)
+    change.append(BURST_ALERTS, alerts)
 
 
 def stream_failed_login_bursts(

@@ -1,0 +1,74 @@
+"""Applying the rows of a stream in the order of their time, although they arrive in another."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.sources.bank import Bank
+from ledgerloom.sources.change import Change
+from ledgerloom.sources.scratch import materialize
+
+# Gets the rows whose turn has come, and those that came after their turn. Both may hold copies.
+Release = Callable[[Change, DataFrame, DataFrame], None]
+
+_BEGINNING = int(datetime.min.replace(tzinfo=UTC).timestamp()) * 1_000_000
+
+
+@dataclass(frozen=True)
+class WaitingRoom:
+    """Holds rows in the table ``name`` until the feed's ``clock`` is ``patience`` past their ``time``.
+
+    This is a watermark. Spark's own would drop late rows silently, and these are money and requests. The
+    mark and the waiting rows are committed with the bank's tables, so neither the cut of the batches nor a
+    stop changes what is applied, or in which order.
+    """
+
+    bank: Bank
+    name: str
+    time: str
+    clock: str
+    patience: timedelta
+    release: Release
+
+    @property
+    def _mark(self) -> int:
+        return self.bank.warehouse.notes.get(f"{self.name}_released_before", _BEGINNING)
+
+    def _before(self, mark: int) -> Column:
+        return F.col(self.time) < F.timestamp_micros(F.lit(mark))
+
+    def _moved_mark(self, change: Change, rows: DataFrame, time: Column) -> int:
+        mark = rows.agg(F.greatest(F.unix_micros(time), F.lit(self._mark))).first()[0]
+        change.note(**{f"{self.name}_released_before": mark})
+        return mark
+
+    def waiting(self) -> DataFrame:
+        return self.bank[self.name].where(~self._before(self._mark))
+
+    def receive(self, change: Change, batch: DataFrame, is_late: Column | bool = False) -> None:
+        """Release what a micro-batch makes ripe. Its rows are late if ``is_late`` or if their turn has passed."""
+        batch, is_late = materialize(batch), self._before(self._mark) | is_late
+        # A clock that runs ahead of the real one must not make all other rows late.
+        mark = self._moved_mark(change, batch, F.max(F.when(F.col(self.clock) <= F.now(), F.col(self.clock))) - self.patience)
+        timely = batch.where(~is_late)
+        queue = timely.unionByName(self.waiting()) if self.bank.stores(self.name) else timely
+        self.release(change, queue.where(self._before(mark)), batch.where(is_late))
+        # Released rows are cleared out once per span of patience, so that a row is written twice at most.
+        span = max(self.patience // timedelta(microseconds=1), 1)
+        if mark // span > self._mark // span:
+            change.replace(self.name, queue.where(~self._before(mark)))
+        else:
+            change.append(self.name, timely.where(~self._before(mark)))
+
+    def close(self) -> None:
+        """Release all rows, because the feed has ended."""
+        waiting = self.waiting()
+        with self.bank.change() as change:
+            self._moved_mark(change, waiting, F.max(self.time) + timedelta(microseconds=1))
+            self.release(change, waiting, waiting.limit(0))
+            change.replace(self.name, waiting.limit(0))

@@ -2,90 +2,175 @@
 
 Their state is the tables themselves. Each micro-batch goes through the same code as a batch run,
 against the tables as the last commit left them, so a hot key is split here as it is there, and
-streams and batch runs can take over from each other. Within a micro-batch requests are put in
-order; from one to the next they apply as they arrive.
+streams and batch runs can take over from each other.
+
+Where order matters, a row waits until its feed is ``patience`` past it, and one that comes later still is
+refused as ``late``. A stream returns what it has committed, and the waiting rows as they would be judged
+now. Those are committed only if ``feed_ends`` says that nothing more will come.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.crypto import decrypt_column, encrypt_column
 from ledgerloom.jobs import cards, cash, customers, guards, loans, logins, payments
-from ledgerloom.jobs.requests import DELETE_CUSTOMER, OPEN_ACCOUNT, PAY_CARD, REVIEW_LOAN, UPDATE_CARD, logged
+from ledgerloom.jobs.requests import (
+    ADD_CUSTOMER,
+    DELETE_CUSTOMER,
+    OPEN_ACCOUNT,
+    PAY_CARD,
+    REVIEW_LOAN,
+    UPDATE_CARD,
+    logged,
+    pending,
+    refuse_as_late,
+)
+from ledgerloom.operators.intake import admitted
 from ledgerloom.operators.joins import stacked
-from ledgerloom.policy import BUSINESS_DATE, DEMO_SSN_KEY
+from ledgerloom.operators.maintenance import highest_id
+from ledgerloom.policy import BUSINESS_DATE, CASH_PATIENCE, REQUEST_PATIENCE
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.events import EVENT_KEY
-from ledgerloom.sources.scratch import materialize
-from ledgerloom.streaming.feeds import DRAIN, Pace, follow, read_feed
+from ledgerloom.streaming.feeds import DRAIN, Apply, Pace, follow, read_feed
+from ledgerloom.streaming.ordering import WaitingRoom
 
 WAITING_EVENTS = "waiting_cash_events"
-_RELEASED_BEFORE = "cash_released_before"
 
 
 def _now() -> datetime:
     return datetime.now(UTC)
 
 
+def _follow_requests(
+    bank: Bank,
+    name: str,
+    kinds: Sequence[str],
+    apply: Apply,
+    patience: timedelta,
+    feed_ends: bool,
+    pace: Pace,
+    payload_key: str | None = None,
+) -> DataFrame:
+    """Hand the requests of some kinds to ``apply`` in request order, and return those that still wait.
+
+    With a ``payload_key`` their values are encrypted while they wait.
+    """
+
+    def coded(rows: DataFrame, cipher: Callable[..., DataFrame]) -> DataFrame:
+        return cipher(rows, "new_values", payload_key, "GCM") if payload_key else rows
+
+    def release(change: Change, ripe: DataFrame, late: DataFrame) -> None:
+        apply(change, coded(ripe, decrypt_column))
+        for kind in () if late.isEmpty() else kinds:
+            refuse_as_late(bank, change, kind, late)
+
+    if PAY_CARD in kinds:
+        feed = read_feed(bank, "payment_requests", pace)
+    else:
+        feed = read_feed(bank, "change_requests", pace).where(F.col("request_type").isin(*kinds))
+    room = WaitingRoom(bank, f"waiting_{name}", "requested_at", "requested_at", patience, release)
+    follow(bank, name, feed, lambda change, batch: room.receive(change, coded(batch, encrypt_column)), pace)
+    if feed_ends:
+        room.close()
+    return coded(room.waiting(), decrypt_column)
+
+
 def stream_failed_login_audit(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Audit each failed login once, with the time of writing. Returns the audit."""
     bank = open_bank(spark, source)
 
     def audit(change: Change, batch: DataFrame) -> None:
-        logins.audit_logins(bank, change, batch, _now())
+        logins.audit_logins(bank, change, admitted(bank, "online_banking_logins", batch), _now())
 
     follow(bank, "failed_login_audit", read_feed(bank, "online_banking_logins", pace), audit, pace)
     return bank[logins.AUDIT].select("login_id", "table_name", "action_type", "action_description")
 
 
 def stream_customer_onboarding(
-    spark: SparkSession, source: Source, ssn_key: str = DEMO_SSN_KEY, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: Source,
+    ssn_key: str | None = None,
+    patience: timedelta = REQUEST_PATIENCE,
+    feed_ends: bool = False,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Add and audit new customers, keeping emails and phones unique across batches. Returns those added."""
     bank = open_bank(spark, source)
+    key = bank.key_or_demo(ssn_key)
+
+    def judge(feed: DataFrame) -> DataFrame:
+        requests, index = pending(bank, feed, ADD_CUSTOMER), customers.contact_index(bank)
+        return customers.judge_new_customers(bank, requests, key, highest_id(bank, "customers"), index=index)
 
     def onboard(change: Change, batch: DataFrame) -> None:
-        customers.add_customers(bank, change, batch, ssn_key, _now())
+        customers.record_new_customers(change, judge(batch), _now())
 
-    follow(bank, "customer_onboarding", read_feed(bank, "change_requests", pace), onboard, pace)
-    return bank[customers.AUDIT].select("request_id", "customer_id", *customers.AUDITED_DETAILS)
+    waiting = _follow_requests(bank, "customer_onboarding", [ADD_CUSTOMER], onboard, patience, feed_ends, pace, key)
+    added = stacked([bank[customers.AUDIT], customers.audited_details(judge(waiting).where("outcome = 'added'"))])
+    return added.select("request_id", "customer_id", *customers.AUDITED_DETAILS)
 
 
-def stream_card_blocks(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
+def stream_card_blocks(
+    spark: SparkSession,
+    source: Source,
+    patience: timedelta = REQUEST_PATIENCE,
+    feed_ends: bool = False,
+    pace: Pace = DRAIN,
+) -> DataFrame:
     """Keep the cards current and block those that an update takes over their limit. Returns the blocks."""
     bank = open_bank(spark, source)
-    feed = read_feed(bank, "change_requests", pace)
-    follow(bank, "card_blocks", feed, lambda change, batch: cards.update_cards(bank, change, batch), pace)
-    blocks = bank["blocked_card_audit"].where(F.col("request_type") == UPDATE_CARD)
-    return blocks.select("request_id", "card_id", "customer_id", "blocked_on", "reason")
+
+    def update(change: Change, batch: DataFrame) -> None:
+        cards.update_cards(bank, change, batch)
+
+    waiting = _follow_requests(bank, "card_blocks", [UPDATE_CARD], update, patience, feed_ends, pace)
+    return cards.blocks_by_updates(bank, waiting).select("request_id", "card_id", "customer_id", "blocked_on", "reason")
 
 
 def stream_change_guards(
-    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, pace: Pace = DRAIN
+    spark: SparkSession,
+    source: Source,
+    as_of: date = BUSINESS_DATE,
+    patience: timedelta = REQUEST_PATIENCE,
+    feed_ends: bool = False,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Open accounts and delete customers, each as the earlier requests allow. Returns every outcome."""
-    bank = open_bank(spark, source)
+    bank, kinds = open_bank(spark, source), (OPEN_ACCOUNT, DELETE_CUSTOMER)
 
     def guard(change: Change, batch: DataFrame) -> None:
-        guards.apply_guarded_changes(bank, change, batch, as_of)
+        openings, deletions = guards.judge_guarded_changes(bank, batch, as_of)
+        guards.record_openings(bank, change, openings)
+        guards.record_deletions(bank, change, deletions, bank["credit_cards"])
 
-    follow(bank, "change_guards", read_feed(bank, "change_requests", pace), guard, pace)
+    waiting = _follow_requests(bank, "change_guards", kinds, guard, patience, feed_ends, pace)
     return stacked(
-        logged(bank, kind).selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome")
-        for kind in (OPEN_ACCOUNT, DELETE_CUSTOMER)
+        outcomes.selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome")
+        for kind, coming in zip(kinds, guards.judge_guarded_changes(bank, waiting, as_of))
+        for outcomes in (logged(bank, kind), coming)
     )
 
 
-def stream_card_payments(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
+def stream_card_payments(
+    spark: SparkSession,
+    source: Source,
+    patience: timedelta = REQUEST_PATIENCE,
+    feed_ends: bool = False,
+    pace: Pace = DRAIN,
+) -> DataFrame:
     """Post card payments, carrying the balances from batch to batch. Returns every outcome."""
     bank = open_bank(spark, source)
-    feed = read_feed(bank, "payment_requests", pace)
-    follow(bank, "card_payments", feed, lambda change, batch: payments.post_payments(bank, change, batch, _now()), pace)
-    return logged(bank, PAY_CARD).select("request_id", "outcome", "account_balance", "card_balance")
+
+    def post(change: Change, batch: DataFrame) -> None:
+        payments.post_payments(bank, change, batch, _now())
+
+    waiting = _follow_requests(bank, "card_payments", [PAY_CARD], post, patience, feed_ends, pace)
+    return payments.all_outcomes(bank, waiting).select("request_id", "outcome", "account_balance", "card_balance")
 
 
 def stream_loan_reviews(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
@@ -96,50 +181,31 @@ def stream_loan_reviews(spark: SparkSession, source: Source, pace: Pace = DRAIN)
     return logged(bank, REVIEW_LOAN).selectExpr("request_id", "application_id", "la_score", "outcome AS decision")
 
 
-def _post_ripe_events(bank: Bank, change: Change, batch: DataFrame, patience: timedelta) -> None:
-    """Post the events that nothing still to come can precede, and keep the others waiting.
-
-    This is a watermark on the time of arrival. Spark's own would drop late events silently, and
-    these are money: they get the outcome ``late``.
-    """
-    released = bank.warehouse.notes.get(_RELEASED_BEFORE)
-    happened = F.unix_micros("service_date")
-    is_late = F.isnull("service_date") | (F.col("service_date") < F.col("recorded_at") - patience)
-    events = cash.pending_events(bank, batch)
-    events = events.withColumn("is_late", is_late if released is None else is_late | (happened < released))
-    if bank.stores(WAITING_EVENTS):
-        waiting = bank.unseen(bank[WAITING_EVENTS], cash.CASH_LOG, EVENT_KEY, "recorded_at")
-        events = events.join(waiting, EVENT_KEY, "left_anti")
-        events = events.unionByName(waiting.withColumn("is_late", F.lit(False)))
-    events = materialize(events)
-
-    released = events.agg(F.greatest(F.unix_micros(F.max("recorded_at") - patience), F.lit(released))).first()[0]
-    timely = events.where("NOT is_late").drop("is_late")
-    late = events.where("is_late").drop("is_late").withColumn("outcome", F.lit("late"))
-    judged = cash.judge_events(bank, timely.where(happened < released))
-    cash.record_events(bank, change, stacked([judged, late]), _now())
-    change.replace(WAITING_EVENTS, timely.where(happened >= released))
-    change.note(**{_RELEASED_BEFORE: released})
-
-
 def stream_vault_holdings(
     spark: SparkSession,
     source: Source,
-    patience: timedelta = timedelta(hours=24),
-    feed_ends: bool = True,
+    patience: timedelta = CASH_PATIENCE,
+    feed_ends: bool = False,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Post both cash channels to the vaults in the order in which the events happened.
 
-    An event waits until the feed is ``patience`` past it. One that arrives later than that, or has
-    no time, is refused as ``late``. If the ``feed_ends`` with this run, what still waits is then
-    posted; otherwise it waits for the next run. Returns the outcome of every event judged so far.
+    An event that reached the bank more than ``patience`` after it happened, or has no time, is refused as
+    ``late``. Returns the outcome of every event.
     """
     bank = open_bank(spark, source)
-    feed = read_feed(bank, "cash_transactions", pace)
-    follow(bank, "vault_holdings", feed, lambda change, batch: _post_ripe_events(bank, change, batch, patience), pace)
+    is_late = F.isnull("service_date") | (F.col("service_date") < F.col("recorded_at") - patience)
+
+    def post(change: Change, ripe: DataFrame, late: DataFrame) -> None:
+        refusals = cash.pending_events(bank, late).withColumn("outcome", F.lit("late"))
+        cash.record_events(bank, change, stacked([cash.judge_pending_events(bank, ripe), refusals]), _now())
+
+    def receive(change: Change, batch: DataFrame) -> None:
+        room.receive(change, admitted(bank, "cash_transactions", batch), is_late)
+
+    room = WaitingRoom(bank, WAITING_EVENTS, "service_date", "recorded_at", patience, post)
+    follow(bank, "vault_holdings", read_feed(bank, "cash_transactions", pace), receive, pace)
     if feed_ends:
-        with bank.change() as change:
-            cash.post_cash(bank, change, bank[WAITING_EVENTS], _now())
-            change.replace(WAITING_EVENTS, bank[WAITING_EVENTS].limit(0))
-    return bank[cash.CASH_LOG].select("channel", "transaction_id", "branch_id", "outcome", "holdings_amount")
+        room.close()
+    outcomes = stacked([bank[cash.CASH_LOG], cash.judge_pending_events(bank, room.waiting())])
+    return outcomes.select("channel", "transaction_id", "branch_id", "outcome", "holdings_amount")
