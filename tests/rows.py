@@ -19,6 +19,9 @@ from ledgerloom.schema import EXTRACTS, TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+# Made up for the tests.
+SSN_KEY = "test-key"
+
 
 def at(minutes: float | None) -> datetime | None:
     return None if minutes is None else START + timedelta(minutes=minutes)

@@ -34,7 +34,8 @@ def test_the_ssn_key_must_be_given_and_comes_from_a_file(spark, tmp_path, capsys
 def test_inserted_rows_can_be_read_back(spark, tmp_path):
     folder = write_extracts(tmp_path / "in", {"customers": [customer(1)], "accounts": [account(4, 1)]})
     folders = ["--extracts", folder, "--warehouse", str(tmp_path / "warehouse")]
-    pq.write_table(pa.table({"customer_id": [1, 2], "account_type": ["savings", "Savings"]}), tmp_path / "new.parquet")
+    new = {"customer_id": [1, 2], "account_type": ["savings", "Savings"], "account_balance": [5000, 5000]}
+    pq.write_table(pa.table(new), tmp_path / "new.parquet")
     cli.main(["insert-rows", *folders, "--name", "accounts", "--paths", str(tmp_path / "new.parquet")])
     cli.main(["read-table", *folders, "--name", "accounts", "--output", str(tmp_path / "out")])
     stored = pq.read_table(tmp_path / "out").sort_by("account_id").to_pydict()

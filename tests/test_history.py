@@ -60,3 +60,11 @@ def test_the_trail_is_the_same_before_and_after_its_jobs_have_run(spark, bank_of
     cards.block_overlimit_cards(spark, bank)
     deliver(bank.extracts, "payment_requests", [payment(4, 1, 1, 1, 41), payment(5, 1, 1, 1, 40)])
     assert trail() == [*happened, (3, "card_payment", 5, at(5))]
+
+
+def test_card_history_starts_from_the_opening_row_after_its_updates_were_applied(spark, bank_of):
+    update = request(1, "update_card", {"outstanding_balance": "2000"}, card_id=1)
+    bank = bank_of(customers=[customer(1)], credit_cards=[card(1, 1, 500, 1000)], change_requests=[update])
+    cards.block_overlimit_cards(spark, bank)
+    history = values(cards.card_history(spark, bank), "version", "outstanding_balance", "status")
+    assert history == [(0, 500, "Active"), (1, 2000, "Blocked")]

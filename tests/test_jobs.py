@@ -10,6 +10,7 @@ from ledgerloom.jobs import accounts, cards, cash, customers, guards, loans, log
 from ledgerloom.policy import REFUSALS
 from ledgerloom.sources.change import Change
 from tests.rows import (
+    SSN_KEY,
     account,
     application,
     at,
@@ -319,5 +320,17 @@ def test_the_ids_of_a_deleted_customer_and_their_card_are_not_given_out_again(sp
         ],
     )
     assert values(guards.delete_customers(spark, bank), "outcome") == ["deleted"]
-    assert values(customers.onboard_customers(spark, bank), "cust_id") == [3]
+    assert values(customers.onboard_customers(spark, bank, ssn_key=SSN_KEY), "cust_id") == [3]
     assert values(cards.issue_cards(spark, bank), "card_id") == [8]
+
+
+def test_a_warehouse_needs_its_own_ssn_key(spark, bank_of):
+    with pytest.raises(ValueError, match="ssn_key"):
+        customers.onboard_customers(spark, bank_of())
+
+
+def test_a_junk_card_id_does_not_stop_the_issue_of_cards(spark, bank_of):
+    junk = request(1, "update_card", {"credit_limit": "1"}, card_id=2**63 - 1)
+    issue = request(2, "issue_card", new_card("new"), customer_id=1)
+    bank = bank_of(customers=[customer(1)], credit_cards=[card(6, 1)], change_requests=[junk, issue])
+    assert values(cards.issue_cards(spark, bank), "outcome") == ["issued"]

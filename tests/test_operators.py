@@ -15,11 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.money import rounded_quotient
-from ledgerloom.operators import floored_balance
+from ledgerloom.operators import floored_balance, graph
 from ledgerloom.operators.card_states import CARD_VALUES, card_states
 from ledgerloom.operators.claims import refused_turns
 from ledgerloom.operators.graph import components, nearest_sources
-from ledgerloom.operators.intervals import count_preceding, sessions
+from ledgerloom.operators.intervals import count_preceding, extend_sessions
 from ledgerloom.operators.joins import tiled_join
 from ledgerloom.operators.numbering import numbered
 from ledgerloom.operators.paired_balances import paired_balances
@@ -234,6 +234,17 @@ def test_nearest_sources(spark, group_rows, limit):
     assert values(found, *found.columns) == sorted((member, *min(ways)) for member, ways in reach.items())
 
 
+def test_a_long_chain_takes_far_fewer_passes_than_hops(spark, group_rows, monkeypatch):
+    search, passes = graph._search_blocks, []
+    monkeypatch.setattr(graph, "_search_blocks", lambda *arguments: passes.append(1) or search(*arguments))
+    chain = Random(7).sample(range(10_000), 120)
+    links = [(member, str(place + side)) for place, member in enumerate(chain) for side in (0, 1)]
+    with group_rows(80):
+        found = nearest_sources(table(spark, links, "member long, token string"), table(spark, [chain[:1]], "member long"))
+    assert dict(values(found, "member", "hops")) == {member: place for place, member in enumerate(chain)}
+    assert len(passes) <= len(chain) // 8
+
+
 def test_tiled_join_spreads_one_key_and_loses_nothing(spark, group_rows):
     left = spark.range(60).selectExpr("nullif(if(id < 50, 0, id), 59) AS key", "id AS a")
     right = spark.range(20, 70).selectExpr("nullif(if(id < 50, 0, id), 59) AS key", "id AS b")
@@ -245,10 +256,18 @@ def test_tiled_join_spreads_one_key_and_loses_nothing(spark, group_rows):
 
 def test_a_session_survives_a_pause_of_exactly_the_gap(spark):
     events = [(1, -10, "a"), (1, 0, "a"), (1, 10, "b"), (1, 10, None), (1, 21, "a"), (2, 15, None)]
-    result = sessions(table(spark, events, "key int, time long, tag string"), "key", 10, "tag")
+    result, _ = extend_sessions(table(spark, events, "key int, time long, tag string"), "key", 10, "tag")
     assert values(result, *result.columns) == [(1, -10, 10, 4, 2), (1, 21, 21, 1, 1), (2, 15, 15, 1, 0)]
 
 
+def test_sessions_go_on_from_their_summaries(spark):
+    ddl = "key int, time long, tag string"
+    earlier = extend_sessions(table(spark, [(1, 0, "a"), (1, 5, "b"), (1, 25, "a")], ddl), "key", 10, "tag")
+    result, sightings = extend_sessions(table(spark, [(1, 15, "b"), (1, 26, "c")], ddl), "key", 10, "tag", earlier)
+    assert values(result, *result.columns) == [(1, 0, 26, 5, 3)]
+    assert values(sightings, "tag") == ["c"]
+
+
 @whole_and_split
 def test_count_preceding(spark, group_rows, limit):
     dice = Random(6)

@@ -1,6 +1,6 @@
 """The combined runs: what they write, and how they stop and start again."""
 
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Bank
-from ledgerloom.jobs import loans_sql
+from ledgerloom.jobs import accounts, cash, guards, inserts, loans_sql, logins, payments
 from ledgerloom.plans import catalog, close, close_sql, ingest, load, load_sql, publish, refresh, refresh_sql
 from ledgerloom.plans.replay import replay_request_log
 from ledgerloom.quality import checks
-from ledgerloom.reports import metrics_sql, portfolio, standard, standard_sql, views_sql
-from ledgerloom.schema import ACCOUNT_TYPES, AUDIT_TABLES, TABLES
+from ledgerloom.reports import metrics_sql, portfolio, standard, standard_sql, views, views_sql
+from ledgerloom.schema import ACCOUNT_TYPES, AUDIT_TABLES, CASH_LEDGER, TABLES
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import (
+    SSN_KEY,
     account,
     at,
     branch,
@@ -121,30 +122,33 @@ def test_a_day_in_one_warehouse_from_load_to_close(spark, bank_of, tmp_path):
     (tmp_path / "cash.csv").write_text(
         "1,ATM,B1,Deposit,2025-03-01T00:01:00Z,5,2025-03-01T00:01:00Z\n2,ATM,B1,Deposit,,20,2025-03-01T00:02:00Z"
     )
-    logins = spark.createDataFrame([(n, 1, "failed", "") for n in (1, 2)], LOGIN_COLUMNS)
+    attempts = spark.createDataFrame([(n, 1, "failed", "") for n in (1, 2)], LOGIN_COLUMNS)
 
     load.load_bank(spark, bank)
-    assert values(load.append_rows(bank, "online_banking_logins", logins), "login_id") == [2]
+    assert values(inserts.append_rows(bank, "online_banking_logins", attempts), "login_id") == [2]
     ingest.ingest_cash_files(spark, bank, [str(tmp_path / "cash.csv")])
-    replay_request_log(spark, bank)
+    replay_request_log(spark, bank, ssn_key=SSN_KEY)
     assert tuple(close.end_of_day_close(spark, bank).first()) == ("B1", 1, 30, 1, 0, 77, 10025)
     assert values(load.compact_table(spark, bank, "customers"), "cust_email") == ["c1@bank.test", "new@bank.test"]
-    assert len(bank.warehouse.tables["customers"].parts) == 1
+    assert len(bank.warehouse.tables["customers"].folders) == 1
     assert checks.data_quality_summary(spark, bank).isEmpty()
     assert values(standard.atm_branch_totals(spark, bank), "branch_transaction") == [25]
 
 
-def test_appended_rows_get_defaults_and_ids_and_keep_the_rules(spark, bank_of):
-    bank = bank_of(accounts=[account(1, 1)], service_tickets=[ticket(5)])
-    given = [(None, 1, "b"), (None, 1, "a"), (9, 1, "chosen"), (5, 1, "taken"), (3, 2, None)]
-    rows = spark.createDataFrame(given, "ticket_id long, account_id long, issue_category string")
-    load.append_rows(bank, "service_tickets", rows, now=datetime(2025, 3, 1, 0, 7))
-    added = values(
-        bank["service_tickets"].where("ticket_id <> 5"), "ticket_id", "issue_category", "status", "created_date"
+def test_feed_files_that_arrive_after_the_load_are_posted_and_audited(spark, bank_of):
+    bank = bank_of(
+        branches=[branch("B1", 10000)],
+        customers=[customer(1)],
+        change_requests=[request(1, "delete_customer", customer_id=1)],
     )
-    assert added == [(9, "chosen", "Open", at(7)), (10, "a", "Open", at(7)), (11, "b", "Open", at(7))]
-    refused = values(bank["service_tickets_quarantine"], "ticket_id", "broken_rules")
-    assert refused == [(3, ["not_null:issue_category", "foreign_key:account_id"]), (5, ["unique"])]
+    load.load_bank(spark, bank)
+    deliver(bank.extracts, "cash_transactions", [event(1, "Deposit", 5)])
+    deliver(bank.extracts, "online_banking_logins", [login(1, 1, 0)])
+    cash.post_atm_transactions(spark, bank)
+    assert values(bank["vaults"], "holdings_amount") == [10005]
+    assert values(guards.delete_customers(spark, bank), "outcome") == ["still_referenced"]
+    assert values(logins.audit_failed_logins(spark, bank), "login_id") == [1]
+    assert checks.orphans(spark, bank).isEmpty()
 
 
 def test_cash_files_load_once_and_bad_lines_are_kept_once(spark, bank_of, tmp_path):
@@ -171,9 +175,9 @@ def test_cash_files_load_once_and_bad_lines_are_kept_once(spark, bank_of, tmp_pa
         ("In-Store", "Transfer", at(2), None),
     ]
     assert sorted(values(bank[ingest.QUARANTINE], "line", "reason")) == list(bad.items())
-    assert {
-        Path(file).parent.name for file in ledger.inputFiles()
-    } == {"recorded_day=2025-03-01", "recorded_day=2025-03-02"}
+    for stored in (ledger, load.compact_table(spark, bank, CASH_LEDGER)):
+        days = {Path(file).parent.name for file in stored.inputFiles()}
+        assert days == {"recorded_day=2025-03-01", "recorded_day=2025-03-02"}
 
 
 def test_publishing_replaces_the_whole_set_or_nothing(spark, crowded, tmp_path, monkeypatch):
@@ -190,8 +194,8 @@ def test_publishing_replaces_the_whole_set_or_nothing(spark, crowded, tmp_path,
         assert_same_rows(
             bank[report.__name__], run_sql(getattr(standard_sql, f"{report.__name__.upper()}_SQL"), crowded)
         )
-    (part,) = bank.warehouse.tables["customer_total_balance"].parts
-    written = pq.read_table(tmp_path / part.path)["total_balance"].to_pylist()
+    (folder,) = bank.warehouse.tables["customer_total_balance"].folders
+    written = pq.read_table(tmp_path / folder)["total_balance"].to_pylist()
     assert written == sorted(written, reverse=True)
 
 
@@ -260,3 +264,37 @@ def test_branch_totals_do_not_depend_on_the_increments(spark, crowded):
     for increment in overlapping(bank["change_requests"], "request_id"):
         refresh.merge_balance_increment(bank, increment)
     assert_same_rows(bank[refresh.BRANCH_TOTALS], run_sql(refresh_sql.BRANCH_TOTALS_SQL, crowded))
+
+
+def test_branch_totals_follow_openings_updates_and_payments(spark, bank_of):
+    def totals(report):
+        return values(report, "branch_id", "total_accounts", "total_balance")
+
+    bank = bank_of(
+        branches=[branch()], customers=[customer(1)], accounts=[account(1, 1, 100)], credit_cards=[card(1, 1, 500)]
+    )
+    assert totals(refresh.refresh_branch_performance(spark, bank, increments=1)) == [("B1", 1, 100)]
+    opening = request(1, "open_account", {"account_type": "Savings", "account_balance": "5000"}, customer_id=1)
+    deliver(bank.extracts, "change_requests", [opening])
+    guards.open_accounts(spark, bank)
+    deliver(bank.extracts, "change_requests", [request(2, "update_account", {"account_balance": "7000"}, account_id=2)])
+    deliver(bank.extracts, "payment_requests", [payment(3, 1, 1, 1, 30)])
+    accounts.update_accounts(spark, bank)
+    payments.post_card_payments(spark, bank)
+    assert totals(refresh.refresh_branch_performance(spark, bank, increments=1)) == [("B1", 2, 7070)]
+    assert totals(views.branch_performance(spark, bank)) == [("B1", 2, 7070)]
+
+
+def test_the_daily_summary_merges_only_new_files(spark, bank_of):
+    def refreshed():
+        summary = refresh.refresh_daily_transaction_summary(spark, bank, increments=1)
+        return values(summary, "service_day", "transaction_count", "total_amount")
+
+    first = event(1, "Deposit", 5)
+    bank = bank_of(cash_transactions=[first, event(2, " deposit", None), event(3, "Deposit", 1, service_date=None)])
+    assert refreshed() == [(None, 1, 1), (date(2025, 3, 1), 2, 5)]
+    deliver(bank.extracts, "cash_transactions", [first, event(9000, "Deposit", 20, service_date=at(0))])
+    assert refreshed() == [(None, 1, 1), (date(2025, 3, 1), 3, 25)]
+    version = bank.warehouse.version
+    refreshed()
+    assert bank.warehouse.version == version

@@ -8,6 +8,7 @@ from ledgerloom.plans.replay import replay_request_log
 from ledgerloom.sources.files import TemporaryFolder
 from tests.one_by_one import OneByOne
 from tests.rows import (
+    SSN_KEY,
     account,
     application,
     branch,
@@ -24,9 +25,8 @@ from tests.rows import (
 
 
 def assert_as_one_by_one(bank: Bank) -> dict:
-    outcomes = {
-        (row.request_type, row.request_id): row.outcome for row in replay_request_log(bank.spark, bank).collect()
-    }
+    replayed = replay_request_log(bank.spark, bank, ssn_key=SSN_KEY)
+    outcomes = {(row.request_type, row.request_id): row.outcome for row in replayed.collect()}
     expected = OneByOne(read_extracts(bank.extracts))
     assert outcomes == expected.outcomes
     for name, wanted in (
@@ -110,7 +110,7 @@ def test_no_clear_ssn_is_written_even_to_scratch_space(spark, bank_of, monkeypat
         discard(folder)
 
     monkeypatch.setattr(TemporaryFolder, "discard", read_and_discard)
-    assert values(replay_request_log(spark, bank), "outcome") == ["added"]
+    assert values(replay_request_log(spark, bank, ssn_key=SSN_KEY), "outcome") == ["added"]
     assert any("new@bank.test" in rows for rows in written)
     read_all(bank.warehouse.folder)
     assert not any(ssn in rows for rows in written)

@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom import Bank
-from ledgerloom.jobs import payments
+from ledgerloom.jobs import cash, payments
 from ledgerloom.jobs.accounts import update_accounts
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import monitors, monitors_sql, postings, postings_sql
-from ledgerloom.streaming.feeds import Pace
+from ledgerloom.streaming.feeds import DRAIN, Pace
 from tests.comparison import assert_same_rows, run_sql
 from tests.crowded_bank import crowded_tables
 from tests.rows import (
+    SSN_KEY,
     account,
     at,
     branch,
@@ -32,17 +33,18 @@ from tests.rows import (
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
+LATENESS = timedelta(hours=4)
 CHANGES, PAYMENTS, LOGINS, CASH = "change_requests", "payment_requests", "online_banking_logins", "cash_transactions"
 
 
-def request_order(row):
-    return row["requested_at"], row["request_id"]
-
-
 def any_order(row):
     return Random(str(row)).random()
 
 
+def arrival_order(row):
+    return row["requested_at"] + any_order(row) * LATENESS
+
+
 def deliveries(rows, order):
     """Three files in the given order, the later ones with copies from the first."""
     rows = sorted(rows, key=order)
@@ -79,6 +81,13 @@ STREAMS = {
     ),
 }
 
+OPTIONS = {
+    postings.stream_customer_onboarding: {"patience": LATENESS, "ssn_key": SSN_KEY},
+    postings.stream_card_blocks: {"patience": LATENESS},
+    postings.stream_change_guards: {"patience": LATENESS},
+    postings.stream_card_payments: {"patience": LATENESS},
+}
+
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypatch, stream):
@@ -87,8 +96,8 @@ def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypat
     files = {name: deliveries(tables[name], order) for name, order in orders.items()}
     folder = write_extracts(tmp_path / "extracts", tables | {name: parts[0] for name, parts in files.items()})
 
-    def run():
-        return stream(spark, Bank(spark, folder, tmp_path / "warehouse"), pace=FILE_BY_FILE)
+    def run(pace=FILE_BY_FILE):
+        return stream(spark, Bank(spark, folder, tmp_path / "warehouse"), pace=pace, **OPTIONS.get(stream, {}))
 
     crash(monkeypatch, run, after_commit=True)
     for name, parts in files.items():
@@ -99,7 +108,7 @@ def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypat
     assert expected.num_rows
     assert_same_rows(run(), expected)
     shutil.rmtree(tmp_path / "warehouse" / "_streams")
-    assert_same_rows(stream(spark, Bank(spark, folder, tmp_path / "warehouse")), expected)
+    assert_same_rows(run(DRAIN), expected)
 
 
 def test_cash_waits_for_earlier_events_and_late_ones_are_reported(spark, bank_of):
@@ -109,11 +118,13 @@ def test_cash_waits_for_earlier_events_and_late_ones_are_reported(spark, bank_of
 
     withdrawal = event(1, "Withdrawal", 30, service_date=at(50), recorded_at=at(50))
     bank = bank_of(branches=[branch("B1", 10000)], cash_transactions=[withdrawal])
-    assert run(feed_ends=False) == []
+    assert run(feed_ends=False) == [(1, "below_floor", None)]
+    assert bank[cash.CASH_LOG].isEmpty()
     just_in_time = event(2, "Deposit", 100, service_date=at(40), recorded_at=at(100))
     too_late = event(3, "Deposit", 100, service_date=at(40), recorded_at=at(101))
     deliver(bank.extracts, CASH, [just_in_time, too_late, withdrawal])
-    assert run(feed_ends=False) == [(2, "posted", 10100), (3, "late", None)]
+    assert run(feed_ends=False) == [(1, "posted", 10070), (2, "posted", 10100), (3, "late", None)]
+    assert values(bank[cash.CASH_LOG], "transaction_id") == [2, 3]
     assert run(feed_ends=True) == [(1, "posted", 10070), (2, "posted", 10100), (3, "late", None)]
     assert values(bank["vaults"], "holdings_amount") == [10070]
     assert values(bank["rejected_cash_events"], "transaction_id", "reason") == [(3, "late")]
@@ -140,9 +151,8 @@ def test_a_stream_takes_over_from_a_batch_run(spark, bank_of):
     )
     payments.post_card_payments(spark, bank)
     deliver(bank.extracts, PAYMENTS, [payment(2, 1, 1, 1, 40)])
-    assert values(
-        postings.stream_card_payments(spark, bank), "outcome", "account_balance"
-    ) == [("posted", 60), ("posted", 20)]
+    outcomes = postings.stream_card_payments(spark, bank, feed_ends=True)
+    assert values(outcomes, "outcome", "account_balance") == [("posted", 60), ("posted", 20)]
     assert values(bank["card_payment_audit"], "request_id") == [1, 2]
 
 
@@ -151,7 +161,7 @@ def test_a_batch_is_judged_again_if_another_job_commits_first(spark, bank_of, mo
         customers=[customer(1)],
         accounts=[account(1, 1, 100)],
         credit_cards=[card(1, 1, 500)],
-        payment_requests=[payment(1, 1, 1, 1, 40)],
+        payment_requests=[payment(1, 1, 1, 1, 40), payment(9, 1, 1, 1, 5)],
         change_requests=[request(1, "update_account", {"account_balance": "10"}, account_id=1)],
     )
     post = payments.post_payments
@@ -162,7 +172,17 @@ def test_a_batch_is_judged_again_if_another_job_commits_first(spark, bank_of, mo
         update_accounts(spark, Bank(spark, bank.extracts, bank.warehouse.folder.path))
 
     monkeypatch.setattr(payments, "post_payments", post_and_be_overtaken)
-    assert values(postings.stream_card_payments(spark, bank), "outcome") == ["insufficient_funds"]
+    outcomes = postings.stream_card_payments(spark, bank, patience=timedelta(minutes=1))
+    assert values(outcomes, "outcome") == ["insufficient_funds", "posted"]
+
+
+def test_an_earlier_opening_in_a_later_file_still_holds_its_customer(spark, bank_of):
+    bank = bank_of(customers=[customer(1)], change_requests=[request(5, "delete_customer", customer_id=1)])
+    assert values(postings.stream_change_guards(spark, bank), "outcome") == ["deleted"]
+    assert values(bank["customers"], "cust_id") == [1]
+    opening = request(6, "open_account", {"account_type": "Business"}, customer_id=1, requested_at=at(0))
+    deliver(bank.extracts, CHANGES, [opening])
+    assert values(postings.stream_change_guards(spark, bank), "outcome") == ["still_referenced", "opened"]
 
 
 def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats_rows(spark, bank_of, tmp_path):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Bank
 from ledgerloom.sources import scratch
-from ledgerloom.sources.change import MAX_KEYED_PARTS
 from ledgerloom.sources.warehouse import ConflictError
 from tests.rows import account, money, values
 
@@ -31,17 +30,24 @@ def test_a_failed_write_leaves_no_output_visible(spark, bank_of):
     assert values(reopened(bank)["accounts"], "account_balance") == [money(5)]
 
 
-def test_later_changes_store_only_their_rows_until_the_table_is_rewritten(spark, bank_of):
+def test_ten_small_changes_leave_the_table_alone_until_it_is_folded(spark, bank_of):
+    def balances():
+        return values(reopened(bank)["accounts"], "account_id", "account_balance")
+
     bank = bank_of(accounts=[account(n, 1, 0) for n in range(10)])
-    parts = []
-    for n in range(MAX_KEYED_PARTS + 2):
+    folders = set()
+    for n in range(10):
         with bank.change() as change:
             set_balance(bank, change, n // 2, n + 1)
-        parts.append(len(bank.warehouse.tables["accounts"].parts))
+        folders.update(bank.warehouse.tables["accounts"].folders)
     with bank.change() as change:
         change.delete("accounts", spark.range(3, 9).toDF("account_id"))
-    assert parts == [*range(1, MAX_KEYED_PARTS + 2), 1]
-    assert values(reopened(bank)["accounts"], "account_id", "account_balance") == [(0, 2), (1, 4), (2, 6), (9, 0)]
+    assert len(folders) == 1 and bank["accounts_edits"].count() == 9
+    assert balances() == [(0, 2), (1, 4), (2, 6), (9, 0)]
+    with bank.change() as change:
+        change.fold("accounts")
+    assert not bank.warehouse.has_edits("accounts")
+    assert balances() == [(0, 2), (1, 4), (2, 6), (9, 0)]
 
 
 def test_a_reader_keeps_its_state_and_a_stale_writer_is_refused(bank_of):

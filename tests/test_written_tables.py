@@ -1,15 +1,17 @@
 """The tables that each job leaves behind on odd rows, against applying its requests one by one."""
 
+from functools import partial
+
 import pytest
 
 from ledgerloom.jobs import accounts, cards, customers, guards, payments
 from ledgerloom.schema import CARD_STATUSES
 from tests.crowded_bank import crowded_tables
 from tests.one_by_one import OneByOne, spelled
-from tests.rows import values
+from tests.rows import SSN_KEY, values
 
 JOBS = {
-    "add_customer": customers.onboard_customers,
+    "add_customer": partial(customers.onboard_customers, ssn_key=SSN_KEY),
     "delete_customer": guards.delete_customers,
     "open_account": guards.open_accounts,
     "update_account": accounts.update_accounts,
