@@ -9,6 +9,7 @@ from ledgerloom.functions.crypto import decrypt_column
 from ledgerloom.jobs import accounts, cards, cash, customers, guards, loans, logins, payments
 from ledgerloom.policy import REFUSALS
 from ledgerloom.sources.change import Change
+from tests.comparison import assert_same_rows
 from tests.rows import (
     SSN_KEY,
     account,
@@ -116,7 +117,7 @@ def test_a_run_that_does_not_reconcile_is_not_published(spark, paying_bank, monk
 
     lines = payments.payment_reconciliation(spark, paying_bank)
     assert values(lines.groupBy("side").agg(F.sum("amount_paid").alias("paid")), "paid") == [100, 100]
-    assert payments.payment_reconciliation(spark, paying_bank).isEmpty()
+    assert_same_rows(payments.payment_reconciliation(spark, paying_bank), lines)
 
 
 def test_each_review_gets_a_new_id_and_none_is_recorded_twice(spark, bank_of):

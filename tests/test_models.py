@@ -82,6 +82,16 @@ def test_a_saved_model_scores_without_training(spark, bank_of):
     assert predicted(ticket_category_model(spark, later, retrain=True)) == [None, None]
 
 
+def test_rare_categories_are_routed_like_common_ones(spark, bank_of):
+    def about(topic, ticket_id, **details):
+        return ticket(ticket_id, issue_category=f"topic {topic}", description=f"help with word{topic} please", **details)
+
+    training = [about(topic, n) for n, topic in enumerate([*range(500), *range(200), *[0] * 50])]
+    held_out = [about(topic, 1000 + topic, created_date=None) for topic in range(500)]
+    routed = ticket_category_model(spark, bank_of(service_tickets=training + held_out))
+    assert predicted(routed.where("held_out")) == [f"topic {topic}" for topic in range(500)]
+
+
 def test_one_blank_example_is_enough_to_predict(spark, bank_of):
     bank = bank_of(
         customers=[customer(1, cust_birth_date=None), customer(2, credit_score=900)],

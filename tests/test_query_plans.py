@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,9 @@ def test_only_needed_columns_are_read(spark, sample, plan):
         (previews.low_balance_accounts, "LessThan(account_balance,1000.00)"),
         (portfolio.deposit_maturity_ladder, "GreaterThan(maturity_date,2025-04-15)"),
         (checks.values_out_of_range, "LessThan(credit_score,300)"),
+        (partial(previews.card_payment_options, card_id=7), "EqualTo(card_id,7)"),
+        (partial(previews.cash_activity_with_holdings, branch_id="B1"), "EqualTo(branch_id,B1)"),
+        (partial(previews.deposit_lookup, customer_id=7), "EqualTo(customer_id,7)"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample, plan, query, pushed):

@@ -67,10 +67,10 @@ def crash(monkeypatch, run, after_commit):
 
 STREAMS = {
     postings.stream_failed_login_audit: (postings_sql.AUDITED_LOGINS_SQL, {LOGINS: any_order}),
-    postings.stream_customer_onboarding: (postings_sql.ADDED_CUSTOMERS_SQL, {CHANGES: request_order}),
-    postings.stream_card_blocks: (postings_sql.CARD_BLOCKS_SQL, {CHANGES: request_order}),
-    postings.stream_change_guards: (postings_sql.GUARDED_CHANGES_SQL, {CHANGES: request_order}),
-    postings.stream_card_payments: (postings_sql.PAYMENT_OUTCOMES_SQL, {PAYMENTS: request_order}),
+    postings.stream_customer_onboarding: (postings_sql.ADDED_CUSTOMERS_SQL, {CHANGES: arrival_order}),
+    postings.stream_card_blocks: (postings_sql.CARD_BLOCKS_SQL, {CHANGES: arrival_order}),
+    postings.stream_change_guards: (postings_sql.GUARDED_CHANGES_SQL, {CHANGES: arrival_order}),
+    postings.stream_card_payments: (postings_sql.PAYMENT_OUTCOMES_SQL, {PAYMENTS: arrival_order}),
     postings.stream_loan_reviews: (postings_sql.REQUESTED_REVIEWS_SQL, {CHANGES: any_order}),
     postings.stream_vault_holdings: (postings_sql.VAULT_OUTCOMES_SQL, {CASH: lambda row: row["recorded_at"]}),
     monitors.stream_atm_branch_totals: (monitors_sql.ATM_DAILY_TOTALS_SQL, {CASH: any_order}),
