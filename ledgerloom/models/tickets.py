@@ -63,7 +63,7 @@ class Router:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Router:
-        counts = materialize(_terms(training, "label AS category").groupBy("term", "category").count())
+        counts = materialize(_terms(training, "label").groupBy("term", F.col("label").alias("category")).count())
         prior = F.log(F.sum(F.when(F.col("term") == "", F.col("count")))).alias("prior")
         categories = counts.groupBy("category").agg(F.sum("count").alias("in_category"), prior)
         terms = counts.groupBy("term").agg((F.sum("count") / counts.agg(F.sum("count")).first()[0]).alias("overall"))
