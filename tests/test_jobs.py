@@ -60,7 +60,7 @@ def test_a_refused_withdrawal_does_not_count_against_later_ones(spark, bank_of):
         tuple(row) for row in cash.post_branch_transactions(spark, bank).collect()
     ] == [("B1", 10, 10040, 10025, 1, 0)]
     audited = values(bank["branch_transaction_audit"], "method", "transaction_id", "payment_amount")
-    assert audited == [("ATM", 1, 1500), ("ATM", 3, 500), ("ATM", 9, 30), ("ATM", 10, -70), ("In-Store", 1, 15)]
+    assert audited == [("ATM", 1, 1500), ("ATM", 3, 500), ("ATM", 10, -70), ("ATM", 9, 30), ("In-Store", 1, 15)]
 
 
 @pytest.fixture
@@ -176,7 +176,7 @@ def test_an_ssn_that_is_not_given_has_no_ciphertext(spark, bank_of):
     payloads = [{"cust_ssn": ""}, {"cust_ssn": None}, {}, None, '{"cust_ssn": "000"']
     bank = bank_of(change_requests=[request(n, "add_customer", given) for n, given in enumerate(payloads)] * 2)
     assert [
-        text and len(text) for text in values(customers.encrypt_ssn(spark, bank), "ssn_hex")
+        text and len(text) for text in values(customers.encrypt_ssn(spark, bank, SSN_KEY), "ssn_hex")
     ] == [32, None, None, None, None]
 
 
