@@ -3,10 +3,11 @@
 1. Every text becomes a set of shingles, and each distinct set a *node* with a MinHash signature.
 2. Each run splits the nodes again and again by the tokens at sampled places of their signatures. Similar
    sets tend to stay together. A bucket is a leaf once it is small, or is made of similar sets.
-3. Leaves are compared by brute force on short sketches. Runs are added until a pair at the threshold has
-   met in a leaf with the wanted probability.
+3. Small leaves are compared by brute force on short sketches. Runs are added until a pair at the threshold
+   has met in a leaf with the wanted probability.
 4. The sets that look similar are compared exactly. Links are counted and classes joined where they are
-   found, so pairs are never written out.
+   found, so pairs are never written out. In a crowd of near copies, those that are provably all linked to
+   each other are only counted.
 """
 
 from __future__ import annotations
@@ -23,18 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import binary_column, bytes_of, mix, offsets_of, owners, ranges, run_starts, span_hasher
-from ledgerloom.llm.tables import attach, map_texts, ordinal, staged
+from ledgerloom.llm.cliques import clique_links, clique_members
+from ledgerloom.llm.sketches import SIGNATURE_SIZE, similar_in_leaves, sketches_of
+from ledgerloom.llm.tables import attach, map_texts, ordinal, staged, staged_facts
 from ledgerloom.llm.tiles import compare_in_tiles, overlaps
 from ledgerloom.llm.words import not_space, split_words
 from ledgerloom.operators.graph import components
-from ledgerloom.operators.joins import lookup, stacked
-
-SIGNATURE_SIZE = 128
+from ledgerloom.operators.joins import flag_matches, lookup, stacked
 
 # A level is this many splits, and one shuffle. The first runs are planned for this many levels.
 _STEPS_PER_LEVEL = 3
 _PLANNED_LEVELS = 3
 
+# A longer text takes the room of several in a block.
+_SHINGLES_PER_PLACE = 1024
+
 
 def jaccard_join(
     documents: DataFrame,
@@ -66,16 +70,15 @@ def jaccard_join(
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     least_agreement = _least_agreement(threshold, (1 - recall) / 10)
-    leaves = _leaves_of_enough_runs(nodes, threshold, 0.9 * (1 - recall), leaf_size, least_agreement)
-    suspects = staged(_compare_sketches(leaves, nodes, least_agreement, block_size))
+    suspects = _suspects_of_enough_runs(nodes, threshold, 0.9 * (1 - recall), leaf_size, least_agreement)
     links = staged(_compare_sets(_merged_buckets(suspects), nodes, documents, shingle_words, threshold, block_size))
     return _classes(signed, nodes, links)
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """One row, with all its columns, of each class of ``jaccard_join``: the one with the lowest id."""
-    firsts = jaccard_join(documents, **options).where("is_first").groupBy("ordinal", "variant").count()
-    rows = attach(documents.select(F.struct("*").alias("row"), *_identity()), firsts := staged(firsts), ["ordinal", "variant"])
+    firsts = staged_facts(jaccard_join(documents, **options).where("is_first").groupBy("ordinal", "variant").count())
+    rows = attach(documents.select(F.struct("*").alias("row"), *_identity()), firsts, ["ordinal", "variant"])
     if not firsts.where("count > 1").isEmpty():
         rows = rows.dropDuplicates(["ordinal", "variant"])
     return rows.select("row.*")
@@ -141,41 +144,55 @@ def miss_probability(threshold: float, depths: list[int]) -> float:
     return float((_agreement_chances(threshold) * np.prod([extinct[depth] for depth in depths], axis=0)).sum())
 
 
-def _leaves_of_enough_runs(nodes: DataFrame, threshold: float, risk: float, leaf_size: int, least_agreement: int) -> DataFrame:
-    """``node`` and ``bucket`` of all leaves. Deeper runs find less, so the depth reached decides if more follow."""
-    depths, leaves, depth = [], [], _PLANNED_LEVELS * _STEPS_PER_LEVEL
+def _suspects_of_enough_runs(
+    nodes: DataFrame, threshold: float, risk: float, leaf_size: int, least_agreement: int
+) -> DataFrame:
+    """The suspects of all levels of all runs. Deeper runs find less, so the depth reached decides if more follow."""
+    depths, suspects, depth = [], [], _PLANNED_LEVELS * _STEPS_PER_LEVEL
     while miss_probability(threshold, depths) > risk:
         more = next(runs for runs in count(1) if miss_probability(threshold, depths + [depth] * runs) <= risk)
-        roots = F.lit(list(range(len(depths), len(depths) + more))).cast("array<long>")
-        levels = _split(nodes.select("node", "signature", roots.alias("paths")), nodes, threshold, leaf_size, least_agreement)
+        runs = range(len(depths), len(depths) + more)
+        levels = _split(nodes.select("node", "signature"), runs, threshold, leaf_size, least_agreement)
         depth = len(levels) * _STEPS_PER_LEVEL
         depths += [depth] * more
-        leaves += levels
-    return staged(stacked(leaves).distinct())
+        suspects += levels
+    return stacked(suspects)
+
 
+def _split(nodes: DataFrame, runs: range, threshold: float, leaf_size: int, least_agreement: int) -> list[DataFrame]:
+    """For each level, ``node``, ``bucket`` and ``root`` of the sets that look similar to others in a leaf.
 
-def _split(open_paths: DataFrame, nodes: DataFrame, threshold: float, leaf_size: int, least_agreement: int) -> list[DataFrame]:
-    """The leaves of each level. A leaf is named by its members, so that the same one is compared only once.
+    A bucket is named by its members, so that the same one is compared exactly only once.
 
     Splitting does not thin out a bucket of similar sets. A large bucket is therefore also a leaf if a random
-    pair of it is similar, which makes the expected cost of its brute force the number of its similar pairs.
+    pair of it is similar. All of its members are suspects, without a look at their sketches.
     """
-    levels = []
+    levels, open_paths = [], nodes.withColumn("paths", F.lit(list(runs)).cast("array<long>"))
     while True:
-        paths = staged(open_paths.mapInArrow(partial(_extend, threshold), "node long, path long, probe long"))
-        shared = paths.groupBy("path").count().where("count > 1").select("path")
-        members = staged(lookup(paths, shared.hint("shuffle_hash"), "path", "left_semi"))
-        lot = F.xxhash64("probe", "path")
-        # Two probes differ in half of the bits for which the signatures differ.
-        similarity = 1 - F.bit_count(F.min_by("probe", lot).bitwiseXOR(F.max_by("probe", lot))) / 32
-        is_leaf = (F.count("*") <= leaf_size) | (similarity >= least_agreement / SIGNATURE_SIZE)
-        buckets = members.groupBy("path").agg(F.bit_xor(F.xxhash64("node")).alias("bucket"), is_leaf.alias("is_leaf"))
-        members = staged(lookup(members, buckets, "path", "inner").drop("probe"))
-        levels.append(members.where("is_leaf").select("node", "bucket"))
-        if (large := members.where("NOT is_leaf")).isEmpty():
+        paths = open_paths.mapInArrow(partial(_extend, threshold), "node long, path long, probe long, sketch binary")
+        large = staged_facts(_large_buckets(paths, leaf_size, least_agreement))
+        suspects = staged(similar_in_leaves(attach(paths, large.select("path"), "path", "left_anti"), least_agreement))
+        if large.isEmpty():
+            return [*levels, suspects]
+        members = staged(attach(paths.select("node", "path"), large, "path"))
+        levels.append(suspects.unionByName(members.where("is_leaf").select(*suspects.columns)))
+        if large.where("NOT is_leaf").isEmpty():
             return levels
-        open_paths = large.groupBy("node").agg(F.collect_list("path").alias("paths"))
-        open_paths = open_paths.join(nodes.select("node", "signature"), "node")
+        open_paths = attach(nodes, members.where("NOT is_leaf").select("node", F.array("path").alias("paths")), "node")
+
+
+def _large_buckets(paths: DataFrame, leaf_size: int, least_agreement: int) -> DataFrame:
+    """``bucket``, ``root`` and ``is_leaf`` of each ``path`` that more than ``leaf_size`` sets follow."""
+    lot = F.xxhash64("probe", "path")
+    # Two probes differ in half of the bits for which the signatures differ.
+    similarity = 1 - F.bit_count(F.min_by("probe", lot).bitwiseXOR(F.max_by("probe", lot))) / 32
+    buckets = paths.groupBy("path").agg(
+        F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+        F.min("node").alias("root"),
+        (similarity >= least_agreement / SIGNATURE_SIZE).alias("is_leaf"),
+    )
+    return buckets.where(F.col("members") > leaf_size).drop("members")
 
 
 def _extend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,18 +208,8 @@ def _extend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             rows = np.repeat(rows, branches)
             paths = mix(choices + signatures[rows, choices % SIGNATURE_SIZE])
         probes = np.packbits(signatures[:, :64] & 1, axis=1).view(np.int64).ravel()
-        yield pa.record_batch({"node": batch["node"].take(rows), "path": paths.view(np.int64), "probe": probes[rows]})
-
-
-def _compare_sketches(leaves: DataFrame, nodes: DataFrame, least_agreement: int, block_size: int) -> DataFrame:
-    def look_similar(left: pa.Table, right: pa.Table) -> np.ndarray:
-        others = _signatures(right["signature"])
-        agreements = [(own == others).sum(axis=1, dtype=np.uint8) for own in _signatures(left["signature"])]
-        return np.array(agreements) >= least_agreement
-
-    blocks = leaves.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    members = lookup(lookup(leaves, blocks, "bucket", "inner"), nodes.select("node", "copies", "signature"), "node", "inner")
-    return compare_in_tiles(members, look_similar)
+        columns = [batch["node"].take(rows), paths.view(np.int64), probes[rows], sketches_of(signatures).take(rows)]
+        yield pa.record_batch(columns, names=["node", "path", "probe", "sketch"])
 
 
 def _merged_buckets(suspects: DataFrame) -> DataFrame:
@@ -211,12 +218,12 @@ def _merged_buckets(suspects: DataFrame) -> DataFrame:
     Near copies meet in many leaves. Where comparing a whole connected group of suspects is no more work than
     comparing its leaves one by one, the group is one bucket, and each set is sent only once.
     """
-    groups = components(suspects.selectExpr("node AS member", "root AS token"))
-    cells = lookup(suspects.select("node", "bucket").distinct(), groups.toDF("node", "group"), "node", "inner")
-    cells = staged(cells.withColumn("bucket", F.xxhash64("group", "bucket")))
-    apart = cells.groupBy("group", "bucket").count().groupBy("group").agg(F.sum(F.pow("count", 2)).alias("apart"))
-    together = groups.groupBy(F.col("component").alias("group")).agg(F.pow(F.count("*"), 2).alias("together"))
-    costed = lookup(cells, apart.join(together, "group"), "group", "inner")
+    groups = components(suspects.selectExpr("node AS member", "root AS token")).toDF("node", "group")
+    cells = staged_facts(lookup(suspects.select("node", "bucket"), groups, "node", "inner").distinct())
+    apart = cells.groupBy("group", "bucket").agg(F.pow(F.count("*"), 2).alias("apart"))
+    costs = stacked([apart, groups]).groupBy("group")
+    costs = costs.agg(F.sum("apart").alias("apart"), F.pow(F.count("node"), 2).alias("together"))
+    costed = lookup(cells, staged_facts(costs), "group", "inner")
     bucket = F.when(F.col("together") <= F.col("apart"), F.col("group")).otherwise(F.col("bucket"))
     return costed.groupBy("node").agg(F.collect_set(bucket).alias("buckets"))
 
@@ -237,20 +244,22 @@ def _compare_sets(
         lower = [[own[own < bucket] for own in map(np.array, side["buckets"].to_pylist())] for side in (left, right)]
         return similar & (overlaps(*lower) == 0)
 
-    candidates = staged(candidates.join(nodes.drop("signature"), "node"))
+    candidates = staged_facts(candidates.join(nodes.drop("signature"), "node"))
     examples = attach(documents.select(ordinal(), "text"), candidates.select("ordinal"), "ordinal", "left_semi")
-    sets = map_texts(examples, shingled, "digest binary, tokens binary", ["ordinal"])
-    # A long text takes the room of several in a block.
-    load = F.sum(F.greatest(F.col("size") / 1024, F.lit(1)))
-    blocks = candidates.withColumn("bucket", F.explode("buckets")).groupBy("bucket").agg(F.ceil(load / block_size).alias("blocks"))
-    members = sets.join(candidates, ["ordinal", "digest"]).withColumn("bucket", F.explode("buckets"))
-    return compare_in_tiles(lookup(members, blocks.where("blocks > 1"), "bucket").fillna({"blocks": 1}), linked)
+    sets = map_texts(examples, shingled, "digest binary, tokens binary", []).dropDuplicates(["digest"])
+    members = staged(sets.join(candidates, "digest").drop("digest", "ordinal"))
+    members = members.withColumn("bucket", F.explode("buckets"))
+    members = members.withColumn("load", F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1)) / block_size)
+    # A clique counts all of its pairs, so it only takes sets that are in no lower bucket.
+    cliques = clique_members(members.where(F.col("bucket") == F.array_min("buckets")), threshold)
+    members = flag_matches(members, cliques.select("bucket", "node"), "settled")
+    return compare_in_tiles(members, linked).unionByName(clique_links(cliques))
 
 
 def _classes(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     groups = components(links.selectExpr("node AS member", "root AS token")).toDF("node", "group")
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    linked = staged(nodes.select("node", "ordinal").join(groups, "node").join(partners, "node"))
+    linked = staged_facts(nodes.select("node", "ordinal").join(groups, "node").join(partners, "node"))
     names = linked.groupBy("group").agg(F.min("ordinal").alias("name"), F.min_by("node", "ordinal").alias("head"))
     named = nodes.drop("signature", "size").join(lookup(linked.drop("ordinal"), names, "group", "inner"), "node", "left")
     facts = named.select(

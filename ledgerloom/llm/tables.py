@@ -85,6 +85,11 @@ def staged(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def staged_facts(rows: DataFrame) -> DataFrame:
+    """Like ``staged``, for a table that is far smaller than the corpus: a file per core, not per shuffle partition."""
+    return staged(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def attach(texts: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join wide ``texts`` to stored ``facts``, whose rows are a few numbers each.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import run_starts
+from ledgerloom.llm.tables import staged_facts
+from ledgerloom.operators.joins import lookup
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
@@ -20,17 +22,25 @@ _COLUMNS_AT_A_TIME = 4096
 def compare_in_tiles(members: DataFrame, matches: Comparison) -> DataFrame:
     """``bucket``, ``node``, ``root`` and ``partners`` for each tile in which a node has a match.
 
-    ``members`` has ``bucket``, its number of ``blocks``, ``node``, ``copies`` and whatever ``matches`` reads
-    to return a matrix of booleans for two tables. The members of a bucket are hashed into its blocks, and
-    every two blocks are a tile, which any task can work on. ``partners`` sums the copies of the nodes that
-    match in the tile, and nodes that are connected in the tile have the same ``root``.
+    ``members`` has ``bucket``, ``node``, ``copies``, ``load``, the share of a block that the node fills,
+    ``settled``, and whatever ``matches`` reads to return a matrix of booleans for two tables. The members of a
+    bucket are hashed into blocks, and every two blocks are a tile, which any task can work on. Settled members
+    have blocks of their own, which are not compared with each other. ``partners`` sums the copies of the nodes
+    that match in the tile, and nodes that are connected in the tile have the same ``root``.
     """
-    own, other = F.col("block"), F.col("other")
+    own, other, settled, lot = F.col("block"), F.col("other"), F.col("settled"), F.xxhash64("node")
+    counts = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(~settled, F.col("load")).otherwise(0))).alias("open"),
+        F.ceil(F.sum(F.when(settled, F.col("load")).otherwise(0))).alias("closed"),
+    )
     tiled = (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup(members, staged_facts(counts.where("open > 1 OR closed > 0")), "bucket")
+        .fillna({"open": 1, "closed": 0})
+        .where("open > 0")
+        .withColumn("block", F.when(settled, F.col("open") + F.pmod(lot, "closed")).otherwise(F.pmod(lot, "open")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.expr("open + if(settled, 0, closed) - 1"))))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .drop("blocks", "other")
+        .drop("open", "closed", "other", "load", "settled")
     )
     # A fixed number, or adaptive execution would merge the tiles again by their small input size.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -39,7 +49,6 @@ def compare_in_tiles(members: DataFrame, matches: Comparison) -> DataFrame:
 
 
 def _compare(tile: pa.Table, matches: Comparison) -> pa.Table:
-    tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
     if tile["low"][0] == tile["high"][0]:
         linked = matches(tile, tile)
         np.fill_diagonal(linked, False)

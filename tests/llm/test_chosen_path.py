@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chosen_path, queries
+from ledgerloom.llm import chosen_path, cliques, queries
 from ledgerloom.llm.tiles import overlaps
 from tests.llm.corpora import by_id, document, frame, numbered, odd_documents, prose, read_rows, words_of
 
@@ -60,6 +60,28 @@ def test_small_leaves_and_blocks_lose_no_link(spark, rows):
     assert_matches_brute_force(chosen_path.jaccard_join(frame(spark, rows), leaf_size=4, block_size=16), rows)
 
 
+def test_a_crowd_is_counted_as_a_clique_and_its_fringe_is_compared(spark, monkeypatch):
+    sizes = []
+
+    def counted(members):
+        sizes.append(members.count())
+        return cliques.clique_links(members)
+
+    monkeypatch.setattr(chosen_path, "clique_links", counted)
+    texts = [edited(prose("crowd", 200), 1 if seed < 100 else seed % 6, seed) for seed in range(130)]
+    crowd = numbered(texts + texts[:5])
+    assert_matches_brute_force(chosen_path.jaccard_join(frame(spark, crowd), leaf_size=16, block_size=16), crowd)
+    assert 100 <= sizes[0] < 130
+
+
+def test_sets_near_one_core_are_all_linked():
+    random, core = np.random.default_rng(0), np.arange(100)
+    sets = [np.flatnonzero(random.random(200) < np.repeat([0.95, 0.05], 100)) for _ in range(200)]
+    near = [{*own} for own in sets if cliques.is_near(own, core, 0.8)]
+    assert 20 < len(near) < 180
+    assert min(len(own & other) / len(own | other) for own in near for other in near) >= 0.8
+
+
 def test_a_pair_in_several_buckets_counts_once(spark, rows, monkeypatch):
     def unmerged(suspects):
         return suspects.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
