@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import array_sum, indices, let
-from ledgerloom.llm.tables import WORD, Columns, staged
+from ledgerloom.llm.tables import WORD, Columns, staged, staged_facts
 from ledgerloom.operators.joins import lookup
 
 MIN_WORDS = 20
@@ -121,10 +121,10 @@ def robust_distances(points: DataFrame, size: int, tolerance: float = 0.01, max_
     The identity is added to the covariance (as in Boudt et al. 2020), so constant statistics, tiny groups
     and groups full of copies need no special case.
     """
-    fitted = points.select("group", "point")
-    estimates = staged(_starts(fitted, size))
+    fitted = staged_facts(points.select("group", "point"))
+    estimates = staged_facts(_starts(fitted, size))
     for _ in range(max_steps):
-        estimates = staged(_concentrated(fitted, estimates, size))
+        estimates = staged_facts(_concentrated(fitted, estimates, size))
         if estimates.where(F.col("previous") - F.col("log_determinant") > tolerance).isEmpty():
             break
     least = F.min_by(F.struct("centre", "factor"), F.struct(F.round("log_determinant", 9), "start"))
