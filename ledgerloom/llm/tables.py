@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,19 +64,27 @@ def map_texts(
 
 
 @contextmanager
-def lean_writes(spark: SparkSession) -> Iterator[None]:
-    """Compress written tables well, and let Spark free the shuffles behind a table once it is written.
-
-    A job of several steps then needs the disk of its largest step, and not of all steps together.
-    """
-    before = {name: spark.conf.get(name) for name in _LEAN_WRITES}
-    for name, value in _LEAN_WRITES.items():
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Give some session settings other values for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def lean_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Compress written tables well, and let Spark free the shuffles behind a table once it is written.
+
+    A job of several steps then needs the disk of its largest step, and not of all steps together.
+    """
+    return settings(spark, _LEAN_WRITES)
 
 
 def staged(rows: DataFrame) -> DataFrame:
