@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import quality_ranking
 from ledgerloom.llm.chosen_path import jaccard_join
 from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.exact_copies import find_copies
+from ledgerloom.llm.filter_audit import STANDARD_FILTERS, audit_filters, screen_documents
 from ledgerloom.llm.language_id import fit_languages, identify_languages
 from ledgerloom.llm.mixing import plan_mix
 from ledgerloom.llm.quality_rules import apply_quality_rules
@@ -128,3 +130,19 @@ def training_shards(spark: SparkSession, folder: str, shards: str | None = None,
     """Write all documents as shuffled token sequences to ``shards``, or to scratch space, and return the index."""
     documents = read_table(spark, folder, "documents")
     return write_token_shards(documents, Vocabulary.load(rank_file), shards or new_path(spark))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source in each of their orders, good and toxic documents included."""
+    marks = F.bool_or(F.col("quality") == 1).alias("is_good"), F.bool_or(F.col("toxic") == 1).alias("is_toxic")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*marks)
+    screened = screen_documents(read_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filters(screened, STANDARD_FILTERS, F.col("source"), losses)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of identical texts, the row of it that stays, and a digest of the text."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    found = find_copies(read_table(spark, folder, "documents"), keep=["doc_id", digest])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

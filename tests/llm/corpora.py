@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,10 @@ def by_id(result: DataFrame, rows: list[dict]) -> dict[int | None, dict]:
 
 def read_rows(folder: str, name: str = "documents") -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def run_sql(sql: str, folder: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels"):
+            connection.register(name, pq.read_table(Path(folder, f"{name}.parquet")))
+        return connection.sql(sql).to_arrow_table()
