@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.rules import breaks_a_rule, declared_spellings
+from ledgerloom.functions.rules import breaches, breaks_a_rule, declared_spellings
 from ledgerloom.schema import Field
 
 # How a value must be written. A cast alone would also take exponents, padding and partial dates.
@@ -24,16 +24,84 @@ _FORMATS = {
 # from_json stops at the end of the first value. In a list, text after the object is an error too.
 _OBJECTS = "from_json(concat('[', new_values, ',{}]'), 'array<map<string,string>>', map('allowSingleQuotes', 'false'))"
 
+# What is left of an object of strings and nulls once its strings are taken out.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BARE_OBJECT = r"\A\s*\{(?:[\s:,]|null)*+\}\s*\z"
+
+_UNFIT_VALUES = "array<struct<column_name: string, raw_value: string, reason: string>>"
+
+
+def _is_written_as(text: str, field: Field) -> str | None:
+    pattern = _FORMATS.get(field.type.split("(")[0])
+    return pattern and rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _is_number(field: Field) -> bool:
+    return field.type.endswith("int") or field.type.startswith("decimal")
+
 
 def typed(text: str, field: Field) -> str:
     """SQL for ``text`` as a value of the field's type, or null if it is not written as one."""
-    value = f"try_cast({text} AS {field.type})"
-    pattern = _FORMATS.get(field.type.split("(")[0])
-    return rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END" if pattern else value
+    value, well_formed = f"try_cast({text} AS {field.type})", _is_written_as(text, field)
+    return f"CASE WHEN {well_formed} THEN {value} END" if well_formed else value
 
 
-def _read(requests: DataFrame, fields: Sequence[Field], inserting: bool) -> DataFrame:
+def _misfit(text: str, field: Field) -> str:
+    """SQL for the reason why ``text``, whose typed value is in the field's column, does not fit. Null if it does."""
+    rules = breaches(field)
+    reasons = {
+        "overflow": _is_number(field) and f"{field.name} IS NULL AND {_is_written_as(text, field)}",
+        "malformed": f"{field.name} IS NULL AND {text} IS NOT NULL",
+        "too_long": rules.get("too_long"),
+        "unknown_code": rules.get("enum"),
+    }
+    return "CASE " + " ".join(f"WHEN {holds} THEN '{reason}'" for reason, holds in reasons.items() if holds) + " END"
+
+
+def failed_cast(field: Field) -> str:
+    """SQL for the reason why the field's column, of any type, cannot be cast to the declared one. Null if it can."""
+    is_number = f"try_cast(string({field.name}) AS double) IS NOT NULL" if _is_number(field) else "false"
+    fails = f"{field.name} IS NOT NULL AND try_cast({field.name} AS {field.type}) IS NULL"
+    return f"CASE WHEN {fails} THEN if({is_number}, 'overflow', 'malformed') END"
+
+
+def unfit_values(checks: Iterable[tuple[str, str, str]]) -> str:
+    """SQL for an array of ``column_name``, ``raw_value`` and ``reason``, of those ``checks`` that have a reason."""
+    entries = ", ".join(f"named_struct('name', '{name}', 'raw', {raw}, 'reason', {reason})" for name, raw, reason in checks)
+    return f"filter(CAST(array({entries}) AS {_UNFIT_VALUES}), entry -> entry.reason IS NOT NULL)"
+
+
+def _with_payload(requests: DataFrame, is_sound: str = "true") -> DataFrame:
+    """Replace ``new_values`` by the map ``payload``, which is null unless they are one object that ``is_sound``."""
+    # A generator keeps later filters from being pushed down as one parse for each value they mention.
+    payload = f"explode(array(CASE WHEN size(objects) = 2 AND {is_sound} THEN objects[0] END)) AS payload"
     kept = [name for name in requests.columns if name != "new_values"]
+    return requests.selectExpr("*", f"{_OBJECTS} AS objects").selectExpr(*kept, payload)
+
+
+def convert_values(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a column for each field, the names that were ``given``, and the ``unfit_values``. No default is applied.
+
+    Values that are no object of strings and nulls have one entry there, ``no_object``, without name or text.
+    """
+    texts = {field: f"payload['{field.name}']" for field in fields}
+    names = ", ".join(f"'{field.name}'" for field in fields)
+    unfit = unfit_values((field.name, text, _misfit(text, field)) for field, text in texts.items())
+    no_object = f"CAST(array(struct(NULL, NULL, 'no_object')) AS {_UNFIT_VALUES})"
+    return (
+        _with_payload(requests, f"regexp_replace(new_values, r'{_JSON_STRING}', '') RLIKE r'{_BARE_OBJECT}'")
+        .selectExpr("*", *(f"{typed(text, field)} AS {field.name}" for field, text in texts.items()))
+        .selectExpr(
+            "*",
+            f"filter(array({names}), name -> map_contains_key(payload, name)) AS given",
+            f"if(payload IS NULL, {no_object}, {unfit}) AS unfit_values",
+        )
+        .drop("payload")
+        .withColumns(declared_spellings(fields))
+    )
+
+
+def _read(requests: DataFrame, fields: Sequence[Field], inserting: bool) -> DataFrame:
     values, faults = [], ["payload IS NULL"]
     for field in fields:
         name = field.name
@@ -44,9 +112,7 @@ def _read(requests: DataFrame, fields: Sequence[Field], inserting: bool) -> Data
         fault = f"({text} IS NOT NULL AND {name} IS NULL OR {breaks_a_rule(field)})"
         faults.append(fault if inserting else f"{given} AND {fault}")
     return (
-        requests.selectExpr(*kept, f"{_OBJECTS} AS objects")
-        # A generator keeps later filters from being pushed down as one parse for each value they mention.
-        .selectExpr(*kept, "explode(array(CASE WHEN size(objects) = 2 THEN objects[0] END)) AS payload")
+        _with_payload(requests)
         .selectExpr("*", *values)
         .selectExpr("*", f"NOT ({' OR '.join(faults)}) AS valid")
         .drop("payload")

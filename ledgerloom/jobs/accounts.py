@@ -53,8 +53,7 @@ def merged(accounts: DataFrame, values: DataFrame) -> DataFrame:
 
 def _store(change: Change, accounts: DataFrame, flag: str) -> None:
     """Store the accounts, and note as ``accounts_<flag>`` how many have that flag."""
-    change.update("accounts", accounts, changed=F.col(flag))
-    change.note(**{f"accounts_{flag}": accounts.where(flag).count()})
+    change.update("accounts", accounts, changed=F.col(flag), counted_as=f"accounts_{flag}")
 
 
 def update_accounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -28,7 +28,6 @@ from ledgerloom.policy import BUSINESS_TIME
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.deliveries import derived_table
 from ledgerloom.sources.scratch import materialize
 
 CUSTOMERS = TABLES["customers"]
@@ -40,35 +39,23 @@ def _contacts(customers: DataFrame, *columns: str | Column) -> DataFrame:
     return customers.select(*columns, unique_values([field for field in CUSTOMERS.fields if field.unique]))
 
 
-def contact_index(bank: Bank) -> DataFrame:
-    """``cust_id`` and ``value`` for every email and phone that a customer has had, folded once for comparing."""
-    return derived_table(bank, "customer_contacts", "customers", lambda customers: _contacts(customers, "cust_id"))
+def read_new_customers(requests: DataFrame, ssn_key: str) -> DataFrame:
+    """Replace each request's values by the customer's columns and ``valid``. From here on no SSN is in the clear."""
+    return encrypt_column(read_inserts(requests, CUSTOMERS.fields[1:]), "cust_ssn", ssn_key)
 
 
-def judge_new_customers(
-    bank: Bank,
-    requests: DataFrame,
-    ssn_key: str,
-    last_id: int,
-    departures: DataFrame | None = None,
-    index: DataFrame | None = None,
-) -> DataFrame:
-    """Each request with its ``outcome`` and its customer, who gets an id after ``last_id`` if added.
+def judge_new_customers(bank: Bank, requests: DataFrame, last_id: int, departures: DataFrame | None = None) -> DataFrame:
+    """Each read request with its ``outcome`` and its customer, who gets an id after ``last_id`` if added.
 
-    The SSN is encrypted before anything is written. ``departures`` has ``customer_id`` and ``until``
-    for customers who are deleted at that turn of the same run, which frees their email and phone. With
-    the ``contact_index``, only the customers that it names for the wanted values are looked at.
+    ``departures`` has ``customer_id`` and ``until`` for customers who are deleted at that turn of the same
+    run, which frees their email and phone.
     """
-    requests = encrypt_column(read_inserts(in_turn(requests), CUSTOMERS.fields[1:]), "cust_ssn", ssn_key)
-    placed = flag_matches(requests, keys_of(bank, "branches", "branch_id"), "has_branch")
+    placed = flag_matches(in_turn(requests), keys_of(bank, "branches", "branch_id"), "has_branch")
     outcome = first_that_holds("added", invalid="NOT valid", unknown_branch="NOT has_branch")
     screened = materialize(placed.withColumn("outcome", outcome))
 
     hopeful = screened.where("outcome = 'added'")
-    wanted, holders = _contacts(hopeful, "turn"), bank["customers"]
-    if index is not None:
-        holders = holders.join(index.join(wanted.select("value").distinct(), "value"), "cust_id", "left_semi")
-    held = _contacts(holders, F.col("cust_id").alias("customer_id"))
+    wanted, held = _contacts(hopeful, "turn"), _contacts(bank["customers"], F.col("cust_id").alias("customer_id"))
     if departures is not None:
         held = held.join(departures, "customer_id", "left")
     accepted = hopeful.join(refused_turns(wanted, held), "turn", "left_anti").select(*REQUEST_ORDER)
@@ -103,8 +90,8 @@ def onboard_customers(
     """
     bank = open_bank(spark, source)
     with bank.change() as change:
-        requests, key = pending(bank, bank["change_requests"], ADD_CUSTOMER), bank.key_or_demo(ssn_key)
-        record_new_customers(change, judge_new_customers(bank, requests, key, highest_id(bank, "customers")), now)
+        requests = read_new_customers(pending(bank, bank["change_requests"], ADD_CUSTOMER), bank.key_or_demo(ssn_key))
+        record_new_customers(change, judge_new_customers(bank, requests, highest_id(bank, "customers")), now)
     return logged(bank, ADD_CUSTOMER).join(bank[AUDIT].select("request_id", *AUDITED_DETAILS), "request_id", "left")
 
 

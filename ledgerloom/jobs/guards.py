@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payloads import read_inserts
@@ -82,20 +82,18 @@ def record_openings(bank: Bank, change: Change, judged: DataFrame) -> None:
     audit_small_openings(bank, change, judged)
 
 
-def judge_deletions(
-    bank: Bank, requests: DataFrame, as_of: date, new_holds: DataFrame | None = None, **digests: DataFrame
-) -> DataFrame:
+def judge_deletions(bank: Bank, requests: DataFrame, as_of: date, new_holds: DataFrame | None = None) -> DataFrame:
     """Each request with its ``outcome``.
 
     ``new_holds`` has ``customer_id`` and ``turn`` of whatever would, in the same run, make a record
-    that holds the customer. ``digests`` are as for ``held_keys``.
+    that holds the customer.
     """
     requests = in_turn(requests)
     records = [
         keys_of(bank, "customers", "customer_id").selectExpr("customer_id", "true AS is_known"),
         bank["loan_applications"].selectExpr("customer_id", "true AS is_obliged"),
         running_deposits(bank, as_of).selectExpr("customer_id", "true AS is_obliged"),
-        held_keys(bank, "customers", **digests).selectExpr("key AS customer_id", "true AS is_held"),
+        held_keys(bank, "customers").selectExpr("key AS customer_id", "true AS is_held"),
     ]
     flags = (F.bool_or(flag).alias(flag) for flag in ("is_known", "is_obliged", "is_held"))
     on_file = relevant_to(requests, stacked(records), "customer_id").groupBy("customer_id").agg(*flags)
@@ -128,17 +126,10 @@ def record_deletions(bank: Bank, change: Change, judged: DataFrame, cards: DataF
     delete_rows(bank, change, "customers", gone, credit_cards=doomed)
 
 
-def judge_guarded_changes(bank: Bank, feed: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The new openings and the new deletions of ``feed``, each judged as the earlier ones left the tables.
-
-    This runs for every micro-batch, so it keeps the customers who have logged in and reads only new logins.
-    """
+def online_customers(bank: Bank) -> DataFrame:
+    """``customer_id`` of all who have logged in. It is kept up from new logins, so a micro-batch reads only those."""
     current_feed(bank, LOGINS)
-    online = derived_table(bank, "online_customers", LOGINS, lambda logins: logins.select("customer_id"))
-    openings = screen_openings(pending(bank, feed, OPEN_ACCOUNT), bank.limits)
-    requests, new_holds = pending(bank, feed, DELETE_CUSTOMER), openings.where("outcome = 'opened'")
-    deletions = materialize(judge_deletions(bank, requests, as_of, new_holds, **{LOGINS: online}))
-    return judge_openings(bank, openings, highest_id(bank, "accounts"), departures_of(deletions)), deletions
+    return derived_table(bank, "online_customers", LOGINS, lambda logins: logins.select("customer_id"))
 
 
 def open_accounts(spark: SparkSession, source: Source) -> DataFrame:

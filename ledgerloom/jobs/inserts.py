@@ -46,7 +46,7 @@ def _prepared(bank: Bank, table: Table, rows: DataFrame, now: datetime, ssn_key:
     if dict(rows.dtypes).get("cust_ssn", "binary") != "binary":
         rows = encrypt_column(rows.withColumn("cust_ssn", F.expr("string(cust_ssn)")), "cust_ssn", bank.key_or_demo(ssn_key))
     rows = apply_defaults(rows, table, now, F.md5(F.to_json(F.struct(*rows.columns))).alias("digest")).distinct()
-    keyless = F.isnull(key.name)
+    keyless = F.isnull(key.name) & ~F.array_contains("unfit_values.column_name", key.name)
     if key.type != "bigint" or rows.where(keyless).isEmpty():
         return rows
     (batch,) = rows.agg(F.bit_xor(F.xxhash64("digest"))).first()
@@ -97,7 +97,8 @@ def append_rows(
     binary is encrypted before anything is written. Repeated rows count once, and a feed row whose key is
     already there is a copy and is left out. The outcome is the first that holds of ``invalid``,
     ``below_minimum``, ``unknown_parent``, ``duplicate`` and ``inserted``. Refused rows go to
-    ``<name>_quarantine``. New customers, failed logins and accounts below the minimum are audited.
+    ``<name>_quarantine``. A value that does not fit its type makes only its own row ``invalid``, and is kept
+    there as text in ``unfit_values``. New customers, failed logins and accounts below the minimum are audited.
 
     All of this is committed together. Sending a batch again inserts, refuses and audits nothing twice,
     but a refused row gets in if what it lacked has been added since.
@@ -115,7 +116,7 @@ def append_rows(
     with bank.change() as change:
         change.append(log, new.select("digest", key, "outcome"))
         _record(bank, change, table, new, now)
-    return judged.select(*table.columns, "broken_rules", "outcome", "audit")
+    return judged.select(*table.columns, "unfit_values", "broken_rules", "outcome", "audit")
 
 
 def _outcomes(name: str, judged: DataFrame) -> DataFrame:

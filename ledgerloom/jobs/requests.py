@@ -1,7 +1,7 @@
 """What all jobs that judge requests have in common.
 
 Each type of request has a log of its outcomes, ``<type>_outcomes``, which is committed together with
-the tables that the requests changed. A request that is in the log is never judged again, however
+the tables that the requests changed. A copy of a request that is in the log is passed over, however
 often and however much later it is delivered.
 """
 
@@ -94,13 +94,6 @@ def log_outcomes(change: Change, request_type: str, outcomes: DataFrame, *detail
     reject(change, request_type, outcomes)
 
 
-def refuse_as_late(bank: Bank, change: Change, request_type: str, feed: DataFrame) -> None:
-    """Log and reject the requests of ``feed`` that are new, because later ones have been judged already."""
-    late = pending(bank, feed, request_type).withColumn("outcome", F.lit("late"))
-    log = bank[outcome_log(request_type)]
-    log_outcomes(change, request_type, late, *(name for name in ARGUMENTS[request_type] if name in log.columns))
-
-
 def only_if(outcome: str, **values: str) -> list[Column]:
     """Named SQL values that are null for every other outcome."""
     return [F.expr(f"if(outcome = '{outcome}', {value}, NULL) AS {name}") for name, value in values.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import moment
+from ledgerloom.functions.payloads import failed_cast, unfit_values
 from ledgerloom.functions.rules import broken_rules, declared_spellings
 from ledgerloom.operators.claims import refused_turns, unique_values
 from ledgerloom.operators.joins import flag_matches, lookup
@@ -17,6 +18,7 @@ from ledgerloom.operators.numbering import Order, numbered
 from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, NOW, TABLES, Field, Table
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.counts import highest_in_footers
 from ledgerloom.sources.scratch import materialize
 
 # An id above this leaves no room to count on from it, so it is passed over.
@@ -24,30 +26,59 @@ _LAST_USABLE_ID = 2**63 - 2**40
 
 
 def apply_defaults(rows: DataFrame, table: Table, now: datetime, *more: Column) -> DataFrame:
-    """Give ``rows`` the table's columns and types. Omitted columns take their default; nulls stay null."""
+    """Give ``rows`` the table's columns and types. Omitted columns take their default; nulls stay null.
+
+    A value that its type cannot hold becomes null, and is listed as it came in ``unfit_values``.
+    """
 
     def value(field: Field) -> Column:
         if field.name in rows.columns:
             return F.col(field.name)
         return moment(now) if field.default == NOW else F.lit(field.default)
 
-    return rows.select(*(value(field).cast(field.type).alias(field.name) for field in table.fields), *more)
+    unfit = unfit_values(
+        (field.name, f"string({field.name})", failed_cast(field)) for field in table.fields if field.name in rows.columns
+    )
+    values = (value(field).try_cast(field.type).alias(field.name) for field in table.fields)
+    return rows.select(*values, F.expr(f"{unfit} AS unfit_values"), *more)
 
 
 def _deleted_keys(name: str) -> str:
     return f"{name}_deleted"
 
 
+def retire_keys(change: Change, name: str, keys: DataFrame) -> None:
+    """Remove the rows with these keys from one table, and see to it that the keys are never generated again."""
+    change.delete(name, keys)
+    change.append(_deleted_keys(name), keys)
+
+
+def _highest_stored_id(bank: Bank, name: str) -> int | None:
+    """By the footers of a table's files, or ``None`` where those cannot tell."""
+    # The key of a nested table may be null, and nothing says that an extract has statistics.
+    if not bank.stores(name) or TABLES[name].nested_in:
+        return None
+    warehouse = bank.warehouse
+    folders = [f"{warehouse.folder.path}/{part}" for table in (name, _deleted_keys(name)) for part in warehouse.folders(table)]
+    highest = highest_in_footers(bank.spark, folders, TABLES[name].key[0]).first()[0] if folders else None
+    return max(highest or 0, 0) if (highest or 0) <= _LAST_USABLE_ID else None
+
+
 def highest_id(bank: Bank, name: str, *reserved: DataFrame) -> int:
     """The highest id that a table has ever had or that is ``reserved`` in a one-column table, and at least 0.
 
-    Deleted rows count, or a new customer could inherit the requests and refusals of one who has left.
+    Deleted rows count, or a new customer could inherit the requests and refusals of one who has left. The
+    rows of a stored table are not read, so numbering a micro-batch does not get dearer as an audit grows.
     """
-    ids = [bank[name].select(TABLES[name].key[0]), *reserved]
-    if bank.stores(_deleted_keys(name)):
-        ids.append(bank[_deleted_keys(name)])
+    ids, stored = list(reserved), _highest_stored_id(bank, name)
+    if stored is None:
+        ids.append(bank[name].select(TABLES[name].key[0]))
+        if bank.stores(_deleted_keys(name)):
+            ids.append(bank[_deleted_keys(name)])
+    if not ids:
+        return stored
     usable = reduce(DataFrame.union, ids).toDF("id").where(F.col("id").between(0, _LAST_USABLE_ID))
-    return usable.agg(F.max("id")).first()[0] or 0
+    return max(usable.agg(F.max("id")).first()[0] or 0, stored or 0)
 
 
 def with_audit_ids(bank: Bank, name: str, rows: DataFrame, order: Order) -> DataFrame:
@@ -81,6 +112,7 @@ def vet_rows(
 ) -> DataFrame:
     """Add ``broken_rules`` to distinct ``rows``, and respell their codes. An empty list admits a row.
 
+    Each of the ``unfit_values`` that ``apply_defaults`` has found breaks the rule ``type``.
     Values, the conditions of any ``guards`` and foreign keys are checked first. The rows that pass then
     compete, in key order, for the values of the ``unique`` fields that no ``existing`` row holds.
     """
@@ -88,8 +120,14 @@ def vet_rows(
     def also_broken(condition: Column, rule: str) -> Column:
         return F.when(condition, F.array_append("broken_rules", rule)).otherwise(F.col("broken_rules"))
 
+    rules = broken_rules(table.fields)
+    if "unfit_values" in rows.columns:
+        unfit, emptied = (F.expr(f"transform(unfit_values, v -> '{rule}:' || v.column_name)") for rule in ("type", "not_null"))
+        rules = F.concat(unfit, F.array_except(rules, emptied))
+    else:
+        rows = rows.withColumn("unfit_values", F.expr(unfit_values([])))
     columns = [*rows.columns, "broken_rules"]
-    rows = rows.withColumn("broken_rules", broken_rules(table.fields))
+    rows = rows.withColumn("broken_rules", rules)
     for rule, condition in (guards or {}).items():
         rows = rows.withColumn("broken_rules", also_broken(condition, rule))
     for field in table.foreign_keys:
@@ -109,8 +147,8 @@ def vet_rows(
 
 def store_vetted(change: Change, table: Table, vetted: DataFrame) -> None:
     """Append the rows that break no rule to their table, and the others to its quarantine."""
-    rows = vetted.select(*table.columns, "broken_rules")
-    change.append(table.name, rows.where("size(broken_rules) = 0").drop("broken_rules"))
+    rows = vetted.select(*table.columns, "unfit_values", "broken_rules")
+    change.append(table.name, rows.where("size(broken_rules) = 0").select(*table.columns))
     change.append(f"{table.name}_quarantine", rows.where("size(broken_rules) > 0"))
 
 
@@ -122,20 +160,43 @@ def update_rows(rows: DataFrame, where: Column, values: Mapping[str, Column], fl
     )
 
 
+def upsert_by_day(
+    bank: Bank, change: Change, name: str, rows: DataFrame, key: Sequence[str], day: str, gone: DataFrame | None = None
+) -> None:
+    """Put ``rows`` in the place of those with the same ``key`` and ``day``, and delete those that match ``gone``.
+
+    The table is partitioned by ``day``, which must not be null. Only the days that occur are read and written,
+    so the cost of a micro-batch does not grow with the table's history.
+    """
+    days = []
+    if bank.stores(name):
+        rows, identity = materialize(rows), list(dict.fromkeys([*key, day]))
+        touched = rows.select(*identity) if gone is None else rows.select(*identity).union(gone.select(*identity))
+        days = [text for (text,) in touched.select(F.col(day).cast("string")).distinct().collect()]
+        stored = bank[name].where(F.col(day).isin([F.lit(text).cast("date") for text in days]))
+        rows = rows.unionByName(stored.join(touched, identity, "left_anti"))
+    change.replace_partitions(name, rows, day, set(days))
+
+
+def is_kept_by_day(bank: Bank, name: str) -> bool:
+    """Whether ``upsert_by_day`` maintains a stored table."""
+    stored = bank.warehouse.tables[name]
+    return any(f"/{day}=" in folder for day in stored.partitioned_by for folder in stored.folders)
+
+
 def _children(name: str) -> Iterator[tuple[Table, Field]]:
     for table in (*BANK_TABLES, *AUDIT_TABLES):
         yield from ((table, field) for field in table.foreign_keys if field.parent == name)
 
 
-def held_keys(bank: Bank, name: str, **digests: DataFrame) -> DataFrame:
+def held_keys(bank: Bank, name: str) -> DataFrame:
     """``key`` of the rows of a table that cannot be deleted, as often as something holds them.
 
-    A child row holds its parent, unless it is deleted along with it and is not held itself. A child
-    table that is named in ``digests`` is not read, because that smaller table has its references.
+    A child row holds its parent, unless it is deleted along with it and is not held itself.
     """
     holders = [keys_of(bank, name, "key").limit(0)]
     for child, field in _children(name):
-        rows = digests[child.name] if child.name in digests else bank[child.name]
+        rows = bank[child.name]
         if field.cascade:
             rows = rows.join(held_keys(bank, child.name).distinct().toDF(*child.key), child.key, "left_semi")
         holders.append(rows.select(field.name))
@@ -148,8 +209,7 @@ def delete_rows(bank: Bank, change: Change, name: str, keys: DataFrame, **childr
     A caller that has already found the doomed rows of a child table passes them under its name.
     """
     keys = keys.toDF(*TABLES[name].key)
-    change.delete(name, keys)
-    change.append(_deleted_keys(name), keys)
+    retire_keys(change, name, keys)
     for child, field in _children(name):
         if field.cascade:
             doomed = children.get(child.name) or lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.session import max_group_rows
+from ledgerloom.sources.counts import Tally
 from ledgerloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -22,14 +23,17 @@ def ascending(order: Order) -> list[Column]:
     return [F.asc_nulls_last(column) for column in order]
 
 
+def _ranged(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    by = ascending(order)
+    return rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn(name, F.monotonically_increasing_id())
+
+
 def positioned(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Add a number that rises strictly, with gaps, in ``order``, which must tell all rows apart.
 
     The result is written out, so that no retry and no second reader can draw other ranges.
     """
-    by = ascending(order)
-    ranged = rows.repartitionByRange(*by).sortWithinPartitions(*by)
-    return materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    return materialize(_ranged(rows, order, name))
 
 
 def segmented(rows: DataFrame, order: Order) -> DataFrame:
@@ -47,9 +51,13 @@ def within_segments(rows: DataFrame, first: int, last: int) -> Column:
 def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Add the numbers ``after + 1``, ``after + 2`` and so on, in ``order`` and without gaps.
 
-    Each range partition counts its own rows. Only those counts, one per partition, are collected.
+    Each range partition counts its own rows. Only those counts, one per partition, are collected, and
+    not even they if the write has shown that there is just one partition.
     """
-    placed = positioned(rows, order, name)
+    beyond_first = Tally(_ranged(rows, order, name), F.col(name) >= _PARTITION_STRIDE)
+    placed = materialize(beyond_first.rows)
+    if not beyond_first.count():
+        return placed.withColumn(name, F.col(name) + (after + 1))
     partition = f"int({name} div {_PARTITION_STRIDE})"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)

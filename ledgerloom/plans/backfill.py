@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import TOTAL, or_zero
 from ledgerloom.functions.text import is_code
 from ledgerloom.operators.joins import lookup, stacked
-from ledgerloom.plans.replay import Replay, account_movements, judge_log
+from ledgerloom.plans.replay import Replay, RequestLog, account_movements, judge_log
 from ledgerloom.policy import BUSINESS_DATE
 from ledgerloom.sources.bank import Bank, Source, open_bank
 
@@ -96,7 +96,7 @@ def backfill_daily_positions(
     in_period = F.col("position_day").between(first_day, last_day)
     with bank.change() as change:
         # No SSN is kept, so those in the intermediate tables get a key that nobody learns.
-        replay = judge_log(opening, as_of, secrets.token_urlsafe(12))
+        replay = judge_log(opening, RequestLog.of_feeds(opening, secrets.token_urlsafe(12)), as_of)
         positions = _positions(opening["branches"], _branch_moves(opening, replay), first_day, last_day)
         others = [bank[POSITIONS].where(~in_period)] if bank.stores(POSITIONS) else []
         change.replace(POSITIONS, stacked([positions, *others]))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.intake import arrivals
-from ledgerloom.operators.maintenance import vet_rows
+from ledgerloom.operators.maintenance import is_kept_by_day, vet_rows
 from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, LOAD_SUMMARY, Table
 from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.streaming.judging import open_books
 
 _SOUND = "size(broken_rules) = 0"
 
@@ -86,8 +87,12 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Write a stored table anew as one folder, and return it. A stream adds a folder with every micro-batch."""
+    """Write a stored table anew as one folder, and return it. A stream adds a folder with every micro-batch.
+
+    A table that is replaced day by day has one folder for each day as it is, and is left alone.
+    """
     bank = open_bank(spark, source)
-    with bank.change() as change:
-        change.fold(name)
+    if not is_kept_by_day(bank, name):
+        with open_books(bank) as draft, draft.change() as change:
+            change.fold(name)
     return bank[name]

@@ -13,7 +13,9 @@ Generated ids lie above every id that a request mentions, because no caller can
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date, datetime, time
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,7 @@ from ledgerloom.jobs.requests import (
 )
 from ledgerloom.operators.card_states import CARD_VALUES
 from ledgerloom.operators.intake import current_feed
-from ledgerloom.operators.joins import flag_matches, lookup, stacked
+from ledgerloom.operators.joins import flag_matches, lookup, relevant_to, stacked
 from ledgerloom.operators.maintenance import highest_id
 from ledgerloom.operators.numbering import positioned
 from ledgerloom.operators.paired_balances import balance_after, is_covered, paired_balances
@@ -47,11 +49,21 @@ from ledgerloom.session import side_by_side
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.warehouse import no_rows
 
 # A card id can be issued again once its owner is deleted, so a card is its id and the turn since which it exists.
-_CARD = ["card_id", "since"]
+CARD = ["card_id", "since"]
 _BEFORE_ALL_TURNS = -1
 
+LOG_ORDER = ("requested_at", "is_payment", "request_id")
+
+# A request of any type. ``given_id`` is the id that it got when it was judged before, and is to keep.
+_NEW_CUSTOMER = {field.name: field.type for field in customers.CUSTOMERS.fields[1:]} | {"valid": "boolean"}
+_REQUEST = f"""
+    request_type string, request_id bigint, requested_at timestamp, customer_id bigint, account_id bigint,
+    card_id bigint, application_id bigint, amount decimal(12,2), new_values string, given_id bigint,
+    new_customer struct<{", ".join(map(": ".join, _NEW_CUSTOMER.items()))}>"""
+
 # The column of each outcome log that names the row which a request made or was aimed at.
 _SUBJECTS = {
     ADD_CUSTOMER: "cust_id",
@@ -65,48 +77,77 @@ _SUBJECTS = {
 }
 
 
-class _Log:
-    """The requests that have not been judged yet, with one ``turn`` across both feeds."""
+def unjudged_requests(
+    bank: Bank, changes: DataFrame, paying: DataFrame, kinds: Collection[str], ssn_key: str | None
+) -> DataFrame:
+    """The requests of some ``kinds`` in the two feeds that have not been judged yet, once each, as one table.
 
-    def __init__(self, bank: Bank):
-        self.bank = bank
-        changes, paying = bank["change_requests"], bank["payment_requests"]
-        waiting = {kind: pending(bank, paying if kind == PAY_CARD else changes, kind) for kind in ARGUMENTS}
-        # The log is written to scratch space, so the values of new customers, with their clear SSNs, stay out of it.
-        self._new_customers = waiting[ADD_CUSTOMER].select("request_id", "new_values")
-        waiting[ADD_CUSTOMER] = waiting[ADD_CUSTOMER].drop("new_values")
-        rows = stacked(requests.withColumn("request_type", F.lit(kind)) for kind, requests in waiting.items())
-        rows = rows.withColumn("is_payment", F.col("request_type") == PAY_CARD)
-        self.rows = positioned(rows, ["requested_at", "is_payment", "request_id"], "turn")
+    It may be stored, because the values of a new customer are read into ``new_customer`` with the SSN encrypted.
+    """
 
-    def __getitem__(self, kind: str) -> DataFrame:
-        rows = self.rows.where(F.col("request_type") == kind)
+    def of_type(kind: str) -> DataFrame:
+        rows = pending(bank, paying if kind == PAY_CARD else changes, kind)
         if kind == ADD_CUSTOMER:
-            rows = rows.drop("new_values").join(self._new_customers, "request_id")
-        return rows.selectExpr("request_id", "requested_at", "turn", *ARGUMENTS[kind])
+            rows = customers.read_new_customers(rows, ssn_key)
+            rows = rows.select("request_id", "requested_at", F.struct(*_NEW_CUSTOMER).alias("new_customer"))
+        return rows.withColumn("request_type", F.lit(kind))
+
+    rows = stacked([no_rows(bank.spark, _REQUEST), *side_by_side(bank.spark, [partial(of_type, kind) for kind in kinds])])
+    return rows.withColumn("is_payment", F.col("request_type") == PAY_CARD)
+
+
+class RequestLog:
+    """The requests of one replay, with one ``turn`` across both feeds. Types outside ``kinds`` cost no work."""
 
-    def last_id(self, table: str) -> int:
+    def __init__(self, requests: DataFrame, kinds: Collection[str], first_id: int = 1):
+        self.rows = positioned(requests, LOG_ORDER, "turn")
+        self._kinds, self._first_id = frozenset(kinds), first_id
+
+    @classmethod
+    def of_feeds(cls, bank: Bank, ssn_key: str) -> RequestLog:
+        """All requests of the bank's two feeds that have not been judged yet."""
+        return cls(unjudged_requests(bank, bank["change_requests"], bank["payment_requests"], ARGUMENTS, ssn_key), ARGUMENTS)
+
+    def has(self, *kinds: str) -> bool:
+        return not self._kinds.isdisjoint(kinds)
+
+    def __getitem__(self, kind: str) -> DataFrame:
+        rows = self.rows.where(F.col("request_type") == kind) if self.has(kind) else self.rows.limit(0)
+        if kind == ISSUE_CARD:
+            rows = rows.withColumn("card_id", F.coalesce("card_id", "given_id"))
+        given = ["given_id"] if kind in (ADD_CUSTOMER, OPEN_ACCOUNT) else []
+        values = ["new_customer.*"] if kind == ADD_CUSTOMER else ARGUMENTS[kind]
+        return rows.select("request_id", "requested_at", "turn", *given, *values)
+
+    def last_id(self, bank: Bank, table: str) -> int:
         """The highest id of a table that exists or that a request mentions."""
         mentioned_as = {"customers": "customer_id", "accounts": "account_id", "credit_cards": "card_id"}[table]
-        return highest_id(self.bank, table, self.rows.select(mentioned_as))
+        return max(highest_id(bank, table, self.rows.select(mentioned_as)), self._first_id - 1)
+
+    def stored(self, rows: DataFrame, *kinds: str) -> DataFrame:
+        """Materialize ``rows``, which stem from requests of some ``kinds``, unless the log has none of those."""
+        return materialize(rows) if self.has(*kinds) else rows.limit(0)
 
 
 class _Existence(NamedTuple):
-    deletions: DataFrame
-    issues: DataFrame
+    deletions: DataFrame | None
+    issues: DataFrame | None
     cards: DataFrame
 
 
 class Replay(NamedTuple):
-    """The judged requests of each type, and the balances that payments and updates met (``walked``)."""
+    """The judged requests of each type, and the balances that payments and updates met (``walked``).
+
+    Deletions and the three kinds of insert are ``None`` if the ``log`` leaves their type out.
+    """
 
+    log: RequestLog
     existence: _Existence
-    added: DataFrame
-    openings: DataFrame
+    added: DataFrame | None
+    openings: DataFrame | None
     account_updates: DataFrame
     card_changes: DataFrame
     payments: DataFrame
-    review_requests: DataFrame
     walked: DataFrame
 
 
@@ -114,26 +155,39 @@ def _stored_cards(bank: Bank) -> DataFrame:
     return bank["credit_cards"].withColumn("since", F.lit(_BEFORE_ALL_TURNS))
 
 
-def _cards_over_time(bank: Bank, issues: DataFrame, departures: DataFrame) -> DataFrame:
+def _issue_cards(bank: Bank, log: RequestLog, deletions: DataFrame | None) -> _Existence:
     """Every card of the run, with the turns ``since`` and ``until`` which it exists, the latter null if it stays."""
-    issued = issues.where("outcome = 'issued'").selectExpr(*cards.CARDS.columns, "turn AS since")
-    return lookup(stacked([_stored_cards(bank), issued]), departures, "customer_id")
+    departures = None if deletions is None else guards.departures_of(deletions)
+    issues, all_cards = None, _stored_cards(bank)
+    if log.has(ISSUE_CARD):
+        issues = cards.judge_issues(bank, log[ISSUE_CARD], log.last_id(bank, "credit_cards"), departures)
+        issued = issues.where("outcome = 'issued'").selectExpr(*cards.CARDS.columns, "turn AS since")
+        all_cards = stacked([all_cards, issued])
+    if departures is None:
+        return _Existence(None, issues, all_cards.withColumn("until", F.lit(None).cast("bigint")))
+    return _Existence(deletions, issues, lookup(all_cards, departures, "customer_id"))
 
 
 def _first_blocks(card_updates: DataFrame, owned: DataFrame) -> DataFrame:
     """``customer_id`` and ``turn`` of the blocks that some cards would get if their owners stayed."""
     updates = card_updates.join(cards.card_openings(owned, "customer_id", "since"), "card_id")
     updates = materialize(updates.where("valid AND since < turn"))
-    return cards.card_update_outcomes(updates, _CARD, ["turn"]).where("blocked").select("customer_id", "turn")
+    return cards.card_update_outcomes(updates, CARD, ["turn"]).where("blocked").select("customer_id", "turn")
 
 
-def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings: DataFrame, as_of: date) -> _Existence:
+def _settle_existence(
+    bank: Bank, log: RequestLog, card_updates: DataFrame, openings: DataFrame, as_of: date
+) -> _Existence:
     """Deletions decide which cards are issued, and a block on an issued card decides a later deletion.
 
     Each side is worked out from the other until they agree. Every decision depends only on earlier
     ones, so each pass puts the earliest wrong one right; a second pass is rarely needed.
     """
+    if not log.has(DELETE_CUSTOMER):
+        return _issue_cards(bank, log, None)
     hopeful = materialize(guards.judge_deletions(bank, log[DELETE_CUSTOMER], as_of, openings))
+    if not log.has(UPDATE_CARD):
+        return _issue_cards(bank, log, hopeful)
     leaving = guards.departures_of(hopeful)
 
     def held_by_blocks(all_cards: DataFrame) -> DataFrame:
@@ -145,26 +199,26 @@ def _settle_existence(bank: Bank, log: _Log, card_updates: DataFrame, openings:
     while True:
         deletions = flag_matches(hopeful, held, "is_held")
         deletions = materialize(deletions.withColumn("outcome", F.expr("if(is_held, 'still_referenced', outcome)")))
-        departures = guards.departures_of(deletions)
-        issues = cards.judge_issues(bank, log[ISSUE_CARD], log.last_id("credit_cards"), departures)
-        all_cards = _cards_over_time(bank, issues, departures)
-        assumed, held = held, held_by_blocks(all_cards)
+        existence = _issue_cards(bank, log, deletions)
+        assumed, held = held, held_by_blocks(existence.cards)
         if held.union(assumed).groupBy("customer_id").count().where("count = 1").isEmpty():
-            return _Existence(deletions, issues, all_cards)
+            return existence
 
 
 def _place_card_updates(card_updates: DataFrame, all_cards: DataFrame) -> DataFrame:
     """Give each update the owner and the ``opening`` of the card that had its id at its turn."""
-    openings = cards.card_openings(all_cards, "customer_id", "since", "until").withColumnRenamed("card_id", "id")
+    named = relevant_to(card_updates, all_cards, "card_id")
+    openings = cards.card_openings(named, "customer_id", "since", "until").withColumnRenamed("card_id", "id")
     exists = F.expr("card_id = id AND since < turn AND (until IS NULL OR turn < until)")
-    return materialize(lookup(card_updates, openings, exists).drop("id", "until"))
+    return lookup(card_updates, openings, exists).drop("id", "until")
 
 
 def _place_payments(bank: Bank, requests: DataFrame, all_cards: DataFrame) -> DataFrame:
     """A customer with an account is never deleted, so a payment only has to come after its card."""
     owned = ["card_id", "customer_id"]
-    placed = lookup(payments.with_openings(bank, requests, all_cards), all_cards.select(*owned, "since"), owned)
-    return materialize(placed.withColumn("eligible", F.expr("eligible AND since < turn")))
+    beginnings = relevant_to(requests, all_cards.select(*owned, "since"), "card_id")
+    placed = lookup(payments.with_openings(bank, requests, all_cards), beginnings, owned)
+    return placed.withColumn("eligible", F.expr("eligible AND since < turn"))
 
 
 def _walk_money(requests: DataFrame, account_updates: DataFrame, card_updates: DataFrame) -> DataFrame:
@@ -185,7 +239,7 @@ def _walk_money(requests: DataFrame, account_updates: DataFrame, card_updates: D
         to_cents(or_zero("outstanding_balance")).alias("card_reset"),
     )
     movements = stacked([requests.where("eligible"), account_resets, card_resets]).where("customer_id IS NOT NULL")
-    return materialize(paired_balances(Timeline.of(movements, ["customer_id"], ["turn"])))
+    return paired_balances(Timeline.of(movements, ["customer_id"], ["turn"]))
 
 
 def _judge_cards(card_updates: DataFrame, walked: DataFrame, all_cards: DataFrame) -> DataFrame:
@@ -194,37 +248,50 @@ def _judge_cards(card_updates: DataFrame, walked: DataFrame, all_cards: DataFram
         "request_id",
         "requested_at",
         "turn",
-        *_CARD,
+        *CARD,
         from_cents(balance_after("card"), "decimal(10,2)").alias("outstanding_balance"),
         *(F.expr(f"{name == 'outstanding_balance'} AND cents > 0 AS sets_{name}") for name in CARD_VALUES),
         F.lit(True).alias("valid"),
         F.lit(True).alias("is_payment"),
     )
-    paid = lookup(paid, cards.card_openings(all_cards, "customer_id", "since"), _CARD, "inner")
-    return materialize(cards.card_update_outcomes(stacked([card_updates, paid]), _CARD, ["turn"]))
-
-
-def _record_cards(bank: Bank, change: Change, judged: DataFrame, all_cards: DataFrame) -> None:
-    cards.record_card_updates(change, judged.where("is_payment IS NULL"))
-    blocks = judged.where("is_payment AND blocked")
-    cards.audit_blocks(change, PAY_CARD, blocks, "new_outstanding_balance", "new_credit_limit")
-    surviving = all_cards.where("until IS NULL")
-    cards.keep_originals(bank, change, surviving, judged.where("blocked IS NOT NULL"))
-    change.append("credit_cards", surviving.where(F.col("since") > _BEFORE_ALL_TURNS).select(*cards.CARDS.columns))
-    change.upsert("credit_cards", cards.cards_after(surviving, judged, _CARD, ["turn"]), "card_id")
-
-
-def _record_accounts(bank: Bank, change: Change, account_updates: DataFrame, walked: DataFrame) -> None:
-    paid = walked.where(is_covered() & (F.col("cents") > 0)).select(
+    paid = lookup(paid, cards.card_openings(all_cards, "customer_id", "since"), CARD, "inner")
+    return cards.card_update_outcomes(stacked([card_updates, paid]), CARD, ["turn"])
+
+
+def _record_cards(bank: Bank, change: Change, replay: Replay) -> None:
+    judged, surviving = replay.card_changes, replay.existence.cards.where("until IS NULL")
+    if replay.log.has(ISSUE_CARD):
+        cards.log_issues(change, replay.existence.issues)
+        change.append("credit_cards", surviving.where(F.col("since") > _BEFORE_ALL_TURNS).select(*cards.CARDS.columns))
+    if replay.log.has(UPDATE_CARD):
+        cards.record_card_updates(change, judged.where("is_payment IS NULL"))
+    if replay.log.has(UPDATE_CARD, PAY_CARD):
+        blocks = judged.where("is_payment AND blocked")
+        cards.audit_blocks(change, PAY_CARD, blocks, "new_outstanding_balance", "new_credit_limit")
+        cards.keep_originals(bank, change, surviving, judged.where("blocked IS NOT NULL"))
+        change.upsert("credit_cards", cards.cards_after(surviving, judged, CARD, ["turn"]), "card_id")
+
+
+def account_writes(replay: Replay) -> DataFrame:
+    """The accepted account updates, and each payment that moved money as one more update of its account."""
+    paid = replay.walked.where(is_covered() & (F.col("cents") > 0)).select(
         "account_id",
         "turn",
         from_cents(balance_after("account"), "decimal(12,2)").alias("account_balance"),
         F.lit(True).alias("sets_account_balance"),
         F.lit("updated").alias("outcome"),
     )
-    log_outcomes(change, UPDATE_ACCOUNT, account_updates, "account_id")
-    after = accounts.merged(bank["accounts"], accounts.last_values(stacked([account_updates, paid])))
-    change.upsert("accounts", after.where("changed").select(*accounts.ACCOUNTS.columns), "account_id")
+    return stacked([replay.account_updates.where("outcome = 'updated'"), paid])
+
+
+def _record_accounts(bank: Bank, change: Change, replay: Replay) -> None:
+    if replay.log.has(OPEN_ACCOUNT):
+        guards.record_openings(bank, change, replay.openings)
+    if replay.log.has(UPDATE_ACCOUNT):
+        log_outcomes(change, UPDATE_ACCOUNT, replay.account_updates, "account_id")
+    if replay.log.has(UPDATE_ACCOUNT, PAY_CARD):
+        after = accounts.merged(bank["accounts"], accounts.last_values(account_writes(replay)))
+        change.upsert("accounts", after.where("changed").select(*accounts.ACCOUNTS.columns), "account_id")
 
 
 def account_movements(walked: DataFrame) -> DataFrame:
@@ -234,20 +301,25 @@ def account_movements(walked: DataFrame) -> DataFrame:
     return moving.select("customer_id", "turn", "requested_at", moved)
 
 
-def _account_history(bank: Bank, openings: DataFrame, walked: DataFrame) -> DataFrame:
+def _account_history(bank: Bank, replay: Replay) -> DataFrame:
     """By customer and turn: accounts ``opened`` and money ``moved``, which is null if no balance got a value."""
     accounts_of = bank["accounts"].groupBy("customer_id", F.lit(_BEFORE_ALL_TURNS).alias("turn"))
     at_start = accounts_of.agg(F.count("*").alias("opened"), total("account_balance").alias("moved"))
-    opened = openings.where("outcome = 'opened'").selectExpr(
-        "customer_id", "turn", "1 AS opened", "account_balance AS moved"
-    )
-    return stacked([at_start, opened, account_movements(walked).drop("requested_at")])
+    history = [at_start, account_movements(replay.walked).drop("requested_at")]
+    if replay.log.has(OPEN_ACCOUNT):
+        opened = replay.openings.where("outcome = 'opened'")
+        history.append(opened.selectExpr("customer_id", "turn", "1 AS opened", "account_balance AS moved"))
+    return stacked(history)
 
 
-def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: DataFrame, now: datetime) -> None:
+def _record_reviews(bank: Bank, change: Change, replay: Replay, now: datetime) -> None:
     """Decide each review on its applicant's accounts as they stood at its turn."""
+    requests, history = loans.with_applications(bank, replay.log[REVIEW_LOAN]), _account_history(bank, replay)
     scores = bank["customers"].selectExpr("cust_id AS customer_id", "credit_score", "true AS has_applicant")
-    reviews = materialize(lookup(loans.with_applications(bank, requests), scores, "customer_id"))
+    if bank.stores(loans.AUDIT):
+        # A later run is likely to be small, and only a stored table has a size by which Spark can tell.
+        requests = materialize(requests)
+    reviews = materialize(lookup(requests, relevant_to(requests, scores, "customer_id"), "customer_id"))
     history = lookup(history, reviews.select("customer_id").distinct(), "customer_id", "left_semi")
     timeline = Timeline.of(materialize(stacked([reviews.where("has_applicant"), history])), ["customer_id"], ["turn"])
     sums = {"accounts": or_zero("opened"), "held": or_zero("moved"), "balances": F.isnotnull("moved").cast("int")}
@@ -256,46 +328,64 @@ def _record_reviews(bank: Bank, change: Change, requests: DataFrame, history: Da
     loans.record_reviews(bank, change, loans.decided(reviews, bank.limits.loan_pass_score), now)
 
 
-def judge_log(bank: Bank, as_of: date, ssn_key: str) -> Replay:
-    """Judge every request that has not been judged yet. Nothing is committed."""
-    log = _Log(bank)
+def _with_given_ids(judged: DataFrame, key: str) -> DataFrame:
+    return judged.withColumn(key, F.when(F.isnotnull(key), F.coalesce("given_id", key)))
+
+
+def _for_types(bank: Bank, log: RequestLog, steps: dict[str, Callable[[], DataFrame | None]]) -> list[DataFrame | None]:
+    """Run the steps for the types of request that the log has side by side. The others give ``None``."""
+    wanted = [kind for kind in steps if log.has(kind)]
+    results = dict(zip(wanted, side_by_side(bank.spark, map(steps.get, wanted))))
+    return list(map(results.get, steps))
+
+
+def judge_log(bank: Bank, log: RequestLog, as_of: date) -> Replay:
+    """Judge the requests of a log against the bank's tables. Nothing is committed."""
     screened = guards.screen_openings(log[OPEN_ACCOUNT], bank.limits)
     card_requests = cards.read_card_updates(log[UPDATE_CARD])
     existence = _settle_existence(bank, log, card_requests, screened.where("outcome = 'opened'"), as_of)
-    gone = guards.departures_of(existence.deletions)
-
-    added, openings, account_updates, card_updates, payment_requests = side_by_side(
-        bank.spark,
-        [
-            lambda: customers.judge_new_customers(bank, log[ADD_CUSTOMER], ssn_key, log.last_id("customers"), gone),
-            lambda: guards.judge_openings(bank, screened, log.last_id("accounts"), gone),
-            lambda: materialize(accounts.judge_account_updates(bank, log[UPDATE_ACCOUNT])),
-            lambda: _place_card_updates(card_requests, existence.cards),
-            lambda: _place_payments(bank, log[PAY_CARD], existence.cards),
-        ],
-    )
-    walked = _walk_money(payment_requests, account_updates, card_updates)
-    paid = payments.payment_outcomes(walked.where("eligible"), payment_requests.where("NOT eligible"))
-    card_changes = _judge_cards(card_updates, walked, existence.cards)
-    return Replay(existence, added, openings, account_updates, card_changes, paid, log[REVIEW_LOAN], walked)
+    gone = guards.departures_of(existence.deletions) if log.has(DELETE_CUSTOMER) else None
+
+    def add_customers() -> DataFrame:
+        judged = customers.judge_new_customers(bank, log[ADD_CUSTOMER], log.last_id(bank, "customers"), gone)
+        return _with_given_ids(judged, "cust_id")
+
+    def open_accounts() -> DataFrame:
+        return _with_given_ids(guards.judge_openings(bank, screened, log.last_id(bank, "accounts"), gone), "account_id")
+
+    def move_money() -> list[DataFrame]:
+        account_updates, card_updates, requests = side_by_side(
+            bank.spark,
+            [
+                lambda: log.stored(accounts.judge_account_updates(bank, log[UPDATE_ACCOUNT]), UPDATE_ACCOUNT),
+                lambda: log.stored(_place_card_updates(card_requests, existence.cards), UPDATE_CARD),
+                lambda: log.stored(_place_payments(bank, log[PAY_CARD], existence.cards), PAY_CARD),
+            ],
+        )
+        # Without payments a card's balance is whatever its updates set, so they alone need no walk.
+        walked = log.stored(_walk_money(requests, account_updates, card_updates), PAY_CARD, UPDATE_ACCOUNT)
+        paid = payments.payment_outcomes(walked.where("eligible"), requests.where("NOT eligible"))
+        card_changes = log.stored(_judge_cards(card_updates, walked, existence.cards), UPDATE_CARD, PAY_CARD)
+        return [account_updates, card_changes, paid, walked]
+
+    insert = partial(_for_types, bank, log, {ADD_CUSTOMER: add_customers, OPEN_ACCOUNT: open_accounts})
+    inserts, money = side_by_side(bank.spark, [insert, move_money])
+    return Replay(log, existence, *inserts, *money)
 
 
-def _record(bank: Bank, change: Change, replay: Replay, now: datetime) -> None:
+def record_replay(bank: Bank, change: Change, replay: Replay, now: datetime) -> None:
+    """Write the tables, logs and audits that follow from a replay. ``bank`` is the one it was judged against."""
     # Deletions come first, because the id of a deleted card may have been issued again.
-    guards.record_deletions(bank, change, replay.existence.deletions, replay.existence.cards)
-    guards.record_openings(bank, change, replay.openings)
-    customers.record_new_customers(change, replay.added, now)
-    cards.log_issues(change, replay.existence.issues)
-    _record_accounts(bank, change, replay.account_updates, replay.walked)
-    history = _account_history(bank, replay.openings, replay.walked)
-    side_by_side(
-        bank.spark,
-        [
-            lambda: payments.record_payments(bank, change, replay.payments, now),
-            lambda: _record_cards(bank, change, replay.card_changes, replay.existence.cards),
-            lambda: _record_reviews(bank, change, replay.review_requests, history, now),
-        ],
-    )
+    if replay.log.has(DELETE_CUSTOMER):
+        guards.record_deletions(bank, change, replay.existence.deletions, replay.existence.cards)
+    if replay.log.has(ADD_CUSTOMER):
+        customers.record_new_customers(change, replay.added, now)
+    _record_accounts(bank, change, replay)
+    audits = {
+        PAY_CARD: partial(payments.record_payments, bank, change, replay.payments, now),
+        REVIEW_LOAN: partial(_record_reviews, bank, change, replay, now),
+    }
+    side_by_side(bank.spark, [partial(_record_cards, bank, change, replay), partial(_for_types, bank, replay.log, audits)])
 
 
 def replay_request_log(
@@ -309,7 +399,8 @@ def replay_request_log(
     bank = open_bank(spark, source)
     current_feed(bank, guards.LOGINS)
     with bank.change() as change:
-        _record(bank, change, judge_log(bank, as_of, bank.key_or_demo(ssn_key)), datetime.combine(as_of, time()))
+        replay = judge_log(bank, RequestLog.of_feeds(bank, bank.key_or_demo(ssn_key)), as_of)
+        record_replay(bank, change, replay, datetime.combine(as_of, time()))
     return stacked(
         bank[outcome_log(kind)].selectExpr(
             f"'{kind}' AS request_type", "request_id", "requested_at", "outcome", f"{subject} AS subject_id"

@@ -14,9 +14,11 @@ BUSINESS_TIME = datetime(2025, 4, 15)
 # A stand-in for trying the library out. A bank with a warehouse does not fall back on it.
 DEMO_SSN_KEY = "demo-only-key"
 
-# How late a row may arrive and still be applied in its turn. Requests are known to come up to nine days late.
+# How long after it happened a cash event may reach the bank and still be posted. Requests have no such limit.
 CASH_PATIENCE = timedelta(hours=24)
-REQUEST_PATIENCE = timedelta(days=10)
+
+# The live bank cannot know which ids later requests will choose, so it generates its own in a range apart.
+FIRST_LIVE_ID = 10**15
 
 VAULT_FLOOR = Decimal("10000.00")
 MAX_POSTING = Decimal("9999.99")

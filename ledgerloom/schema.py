@@ -371,6 +371,19 @@ AUDIT_TABLES = (
             Field("action_description"),
         ),
     ),
+    # A row of one of the audits above that a late request has overturned, as JSON.
+    Table(
+        "audit_corrections",
+        (
+            Field("audit_table"),
+            Field("request_type"),
+            Field("request_id", "bigint"),
+            Field("run", "bigint"),
+            Field("overturned_row"),
+            Field("corrected_at", "timestamp_ntz"),
+        ),
+        keyed_by=("audit_table", "request_type", "request_id", "run"),
+    ),
 )
 
 TABLES = {table.name: table for table in (*BANK_TABLES, *REQUEST_TABLES, *AUDIT_TABLES)}

@@ -22,7 +22,7 @@ Extracts = str | PathLike | Mapping[str, DataFrame]
 _MAX_RANGES = 64
 
 
-def _around(rows: DataFrame, column: str) -> Column:
+def around(rows: DataFrame, column: str) -> Column:
     """A filter for a scan that holds for all values of a column of ``rows``: their days, or a few ranges.
 
     One old copy in a batch then adds its own day or range, and not everything since.
@@ -57,6 +57,7 @@ class Bank:
         self.limits = limits
         self._warehouse = Warehouse(spark, str(warehouse)) if warehouse else None
         self._is_trial = not warehouse
+        self._stand_ins: Mapping[str, DataFrame] = {}
 
     def with_extracts(self, extracts: Extracts) -> Bank:
         """A bank with the same warehouse and other extracts."""
@@ -64,6 +65,12 @@ class Bank:
         other.extracts, other._warehouse = extracts, self.warehouse
         return other
 
+    def viewing(self, tables: Mapping[str, DataFrame]) -> Bank:
+        """A bank with the same warehouse in which some tables read as given, to judge requests against."""
+        other = self.with_extracts(self.extracts)
+        other._stand_ins = {**self._stand_ins, **tables}
+        return other
+
     def key_or_demo(self, ssn_key: str | None) -> str:
         """The key to encrypt SSNs with. Only a trial, which keeps nothing, may go without one of its own."""
         if not (ssn_key or self._is_trial):
@@ -87,6 +94,8 @@ class Bank:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its own columns only. Rows of a raw feed come as delivered, copies included."""
+        if name in self._stand_ins:
+            return self._stand_ins[name]
         rows = self._read(name)
         if name == "cash_transactions" and self.stores(CASH_LEDGER):
             return rows.union(self[CASH_LEDGER].select(*rows.columns))
@@ -137,7 +146,7 @@ class Bank:
         """
         if not self.stores(log):
             return rows
-        nearby = self[log].where(_around(rows, clustered_by)).select(*key)
+        nearby = self[log].where(around(rows, clustered_by)).select(*key)
         # Spark cannot split a hot key on the right of a semi join, so copies are combined before it.
         return rows.join(nearby.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
 

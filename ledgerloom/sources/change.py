@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.schema import TABLES
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.counts import Tally
+from ledgerloom.sources.scratch import materialize_if_any
 from ledgerloom.sources.warehouse import Stored, Warehouse, ddl_of, edits_of
 
 
@@ -44,6 +45,7 @@ class Change:
         self._replaced: set[str] = set()
         self._written: dict[str, Stored] = {}
         self._notes: dict[str, Any] = {}
+        self._tallies: dict[str, Tally] = {}
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._edits[name].append(_Edit("added", rows))
@@ -52,13 +54,20 @@ class Change:
         """Put ``rows`` in the place of those with the same key, which must not be null."""
         self._edits[name].append(_Edit("replaced", rows, key))
 
-    def update(self, name: str, after: DataFrame, changed: Column, *key: str) -> None:
-        """Store one of the bank's tables as it is ``after`` an update, in which only the ``changed`` rows differ."""
-        table = TABLES[name]
-        if self._stored(name):
-            self.upsert(name, after.where(changed).select(*table.columns), *(key or table.key))
+    def update(self, name: str, after: DataFrame, changed: Column, *key: str, counted_as: str | None = None) -> None:
+        """Store one of the bank's tables as it is ``after`` an update, in which only the ``changed`` rows differ.
+
+        With ``counted_as``, the write counts those rows, and their number is noted under that name.
+        """
+        table, stored = TABLES[name], self._stored(name)
+        rows = after.where(changed) if stored else after
+        if counted_as:
+            self._tallies[counted_as] = Tally(rows, changed)
+            rows = self._tallies[counted_as].rows
+        if stored:
+            self.upsert(name, rows.select(*table.columns), *(key or table.key))
         else:
-            self.replace(name, after.select(*table.columns))
+            self.replace(name, rows.select(*table.columns))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match a row of ``keys`` in all of its columns."""
@@ -68,6 +77,13 @@ class Change:
         self._replaced.add(name)
         self._edits[name] = [_Edit("added", rows)]
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str]) -> None:
+        """Write ``rows`` at once, in the place of the partitions that have these ``values``. The others stay."""
+        path, stored = self._warehouse.write(name, rows, [column]), self._stored(name)
+        kept = [folder for folder in stored.folders if folder.rsplit("=", 1)[1] not in values] if stored else []
+        written = [f"{path}/{part}" for part in self._warehouse.folder.names(f"{path}/{column}=*")]
+        self._written[name] = Stored(ddl_of(rows.schema), [*kept, *written], [column])
+
     def fold(self, name: str) -> None:
         """Write a stored table anew as one folder, with its edits merged in and its partitioning kept."""
         self.replace(name, self._warehouse.read(name))
@@ -100,7 +116,7 @@ class Change:
     def commit(self) -> None:
         stored = side_by_side(self._warehouse.spark, [partial(self._store, name) for name in self._edits])
         tables = {name: table for some in (self._written, *stored) for name, table in some.items()}
-        self._warehouse.commit(tables, self._notes)
+        self._warehouse.commit(tables, self._notes | {name: tally.count() for name, tally in self._tallies.items()})
 
     def _stored(self, name: str) -> Stored | None:
         return self._written.get(name) or self._warehouse.tables.get(name)
@@ -121,9 +137,9 @@ class Change:
         ]
         if self._warehouse.has_edits(name) or any(edit.key for edit in edits):
             return self._store_edits(name, stored, edits)
-        written = [self._warehouse.write(name, edit.rows, stored.partitioned_by) for edit in edits]
-        filled = [folder for folder in written if not self._warehouse.scan(stored.ddl, [folder]).isEmpty()]
-        return {name: stored._replace(folders=[*stored.folders, *filled])}
+        added = Tally(reduce(DataFrame.unionByName, [edit.rows for edit in edits]))
+        folder = self._warehouse.write(name, added.rows, stored.partitioned_by)
+        return {name: stored._replace(folders=[*stored.folders, folder]) if added.count() else stored}
 
     def _store_whole(self, name: str, by: Sequence[str]) -> dict[str, Stored]:
         table = None if name in self._replaced else self._current(name)
@@ -138,7 +154,8 @@ class Change:
         return stored
 
     def _store_edits(self, name: str, stored: Stored, edits: list[_Edit]) -> dict[str, Stored]:
-        edits = [edit._replace(rows=rows) for edit in edits if not (rows := materialize(edit.rows)).isEmpty()]
+        written = side_by_side(self._warehouse.spark, [partial(materialize_if_any, edit.rows) for edit in edits])
+        edits = [edit._replace(rows=rows) for edit, rows in zip(edits, written) if rows is not None]
         if not edits:
             return {}
         ddl, earlier = f"{stored.ddl}, edit string", self._warehouse.tables.get(edits_of(name))

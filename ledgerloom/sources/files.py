@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that matches a glob pattern."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._at(pattern)) or ()]
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

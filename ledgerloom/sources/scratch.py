@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.counts import Tally
 from ledgerloom.sources.files import TemporaryFolder
 
 # A local property, because Spark hands those on to the threads that a job starts.
@@ -65,6 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like ``materialize``, but ``None`` if there are no rows. The write itself tells."""
+    tally = Tally(rows)
+    stored = materialize(tally.rows)
+    return stored if tally.count() else None
+
+
 def reread(tables: Sequence[DataFrame]) -> DataFrame:
     """Materialized tables of one schema as a single scan, so that a plan does not grow with their number."""
     files = [file for table in tables for file in table.inputFiles()]

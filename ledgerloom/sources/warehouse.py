@@ -86,6 +86,10 @@ class Warehouse:
     def has_edits(self, name: str) -> bool:
         return edits_of(name) in self.tables and bool(self.tables[edits_of(name)].folders)
 
+    def folders(self, name: str) -> list[str]:
+        """All folders of a table, with that of its edits. There are none if it is not stored."""
+        return [folder for part in (name, edits_of(name)) if part in self.tables for folder in self.tables[part].folders]
+
     def read(self, name: str) -> DataFrame:
         ddl, folders, *_ = self.tables[name]
         # One scan can take the folders that lie equally deep under one parent.

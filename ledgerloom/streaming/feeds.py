@@ -8,10 +8,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.warehouse import ConflictError, ddl_of, no_rows
 
 log = logging.getLogger(__name__)
@@ -46,10 +48,20 @@ def read_feed(bank: Bank, name: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{bank.extracts}/{{{name}.parquet}}")
 
 
+def with_arrival(feed: DataFrame) -> DataFrame:
+    """Add ``arrived_at``, the time of each row's file, unless the source has brought its own.
+
+    No row can influence it, and unlike the machine's clock it is the same when a batch is run again.
+    """
+    return feed if "arrived_at" in feed.columns else feed.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+
+
 def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, number: int) -> None:
     while True:
         bank.warehouse.refresh()
         if number <= bank.warehouse.notes.get(position, -1):
+            # A stateful stream saves its state only by computing the batch.
+            batch.write.format("noop").mode("append").save()
             return
         try:
             with bank.change() as change:
@@ -60,6 +72,10 @@ def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, numb
             log.info("%s: another job committed first, so batch %d is judged again", position, number)
 
 
+def checkpoint_of(bank: Bank, name: str) -> str:
+    return f"{bank.warehouse.folder.path}/_streams/{name}"
+
+
 def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace) -> None:
     """Hand each micro-batch to ``apply``, with the tables as they then stand, until the stream ends.
 
@@ -67,12 +83,11 @@ def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace) -
     Spark's own, Spark delivers the batch again, and it is skipped. A stream that has lost its
     checkpoint reads all files again and counts its batches anew, so the number is kept by query id.
     """
-    spark, folder = bank.spark, bank.warehouse.folder
-    checkpoint = f"_streams/{name}"
+    spark, checkpoint = bank.spark, checkpoint_of(bank, name)
     nothing = no_rows(spark, ddl_of(stream.schema))
 
     def position() -> str:
-        query_id = json.loads(folder.read(f"{checkpoint}/metadata"))["id"]
+        query_id = json.loads(Folder(spark, checkpoint).read("metadata"))["id"]
         return f"stream_{name}_{query_id}"
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -81,7 +96,7 @@ def follow(bank: Bank, name: str, stream: DataFrame, apply: Apply, pace: Pace) -
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder.path}/{checkpoint}").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,21 +4,18 @@ Their state is the tables themselves. Each micro-batch goes through the same cod
 against the tables as the last commit left them, so a hot key is split here as it is there, and
 streams and batch runs can take over from each other.
 
-Where order matters, a row waits until its feed is ``patience`` past it, and one that comes later still is
-refused as ``late``. A stream returns what it has committed, and the waiting rows as they would be judged
-now. Those are committed only if ``feed_ends`` says that nothing more will come.
+A request is judged on delivery, and judged again if an earlier one comes after it: see ``judging``. A cash
+event waits until no earlier one can come any more, because the bank posts none that is over a day late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.crypto import decrypt_column, encrypt_column
-from ledgerloom.jobs import cards, cash, customers, guards, loans, logins, payments
+from ledgerloom.jobs import cash, customers, loans, logins
 from ledgerloom.jobs.requests import (
     ADD_CUSTOMER,
     DELETE_CUSTOMER,
@@ -27,59 +24,26 @@ from ledgerloom.jobs.requests import (
     REVIEW_LOAN,
     UPDATE_CARD,
     logged,
-    pending,
-    refuse_as_late,
 )
 from ledgerloom.operators.intake import admitted
 from ledgerloom.operators.joins import stacked
-from ledgerloom.operators.maintenance import highest_id
-from ledgerloom.policy import BUSINESS_DATE, CASH_PATIENCE, REQUEST_PATIENCE
-from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.policy import BUSINESS_DATE, CASH_PATIENCE
+from ledgerloom.session import max_group_rows
+from ledgerloom.sources.bank import Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.streaming.feeds import DRAIN, Apply, Pace, follow, read_feed
-from ledgerloom.streaming.ordering import WaitingRoom
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.streaming.feeds import DRAIN, Pace, checkpoint_of, follow, read_feed, with_arrival
+from ledgerloom.streaming.live import follow_requests
+from ledgerloom.streaming.waiting import held_back, still_waiting
 
-WAITING_EVENTS = "waiting_cash_events"
+_CASH = "cash_transactions"
+_CASH_SLOT = timedelta(hours=1)
 
 
 def _now() -> datetime:
     return datetime.now(UTC)
 
 
-def _follow_requests(
-    bank: Bank,
-    name: str,
-    kinds: Sequence[str],
-    apply: Apply,
-    patience: timedelta,
-    feed_ends: bool,
-    pace: Pace,
-    payload_key: str | None = None,
-) -> DataFrame:
-    """Hand the requests of some kinds to ``apply`` in request order, and return those that still wait.
-
-    With a ``payload_key`` their values are encrypted while they wait.
-    """
-
-    def coded(rows: DataFrame, cipher: Callable[..., DataFrame]) -> DataFrame:
-        return cipher(rows, "new_values", payload_key, "GCM") if payload_key else rows
-
-    def release(change: Change, ripe: DataFrame, late: DataFrame) -> None:
-        apply(change, coded(ripe, decrypt_column))
-        for kind in () if late.isEmpty() else kinds:
-            refuse_as_late(bank, change, kind, late)
-
-    if PAY_CARD in kinds:
-        feed = read_feed(bank, "payment_requests", pace)
-    else:
-        feed = read_feed(bank, "change_requests", pace).where(F.col("request_type").isin(*kinds))
-    room = WaitingRoom(bank, f"waiting_{name}", "requested_at", "requested_at", patience, release)
-    follow(bank, name, feed, lambda change, batch: room.receive(change, coded(batch, encrypt_column)), pace)
-    if feed_ends:
-        room.close()
-    return coded(room.waiting(), decrypt_column)
-
-
 def stream_failed_login_audit(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Audit each failed login once, with the time of writing. Returns the audit."""
     bank = open_bank(spark, source)
@@ -92,85 +56,39 @@ def stream_failed_login_audit(spark: SparkSession, source: Source, pace: Pace =
 
 
 def stream_customer_onboarding(
-    spark: SparkSession,
-    source: Source,
-    ssn_key: str | None = None,
-    patience: timedelta = REQUEST_PATIENCE,
-    feed_ends: bool = False,
-    pace: Pace = DRAIN,
+    spark: SparkSession, source: Source, ssn_key: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Add and audit new customers, keeping emails and phones unique across batches. Returns those added."""
     bank = open_bank(spark, source)
-    key = bank.key_or_demo(ssn_key)
-
-    def judge(feed: DataFrame) -> DataFrame:
-        requests, index = pending(bank, feed, ADD_CUSTOMER), customers.contact_index(bank)
-        return customers.judge_new_customers(bank, requests, key, highest_id(bank, "customers"), index=index)
-
-    def onboard(change: Change, batch: DataFrame) -> None:
-        customers.record_new_customers(change, judge(batch), _now())
-
-    waiting = _follow_requests(bank, "customer_onboarding", [ADD_CUSTOMER], onboard, patience, feed_ends, pace, key)
-    added = stacked([bank[customers.AUDIT], customers.audited_details(judge(waiting).where("outcome = 'added'"))])
+    follow_requests(bank, "customer_onboarding", [ADD_CUSTOMER], pace, ssn_key=bank.key_or_demo(ssn_key))
+    added = bank[customers.AUDIT].where("request_id IS NOT NULL")
     return added.select("request_id", "customer_id", *customers.AUDITED_DETAILS)
 
 
-def stream_card_blocks(
-    spark: SparkSession,
-    source: Source,
-    patience: timedelta = REQUEST_PATIENCE,
-    feed_ends: bool = False,
-    pace: Pace = DRAIN,
-) -> DataFrame:
+def stream_card_blocks(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Keep the cards current and block those that an update takes over their limit. Returns the blocks."""
     bank = open_bank(spark, source)
-
-    def update(change: Change, batch: DataFrame) -> None:
-        cards.update_cards(bank, change, batch)
-
-    waiting = _follow_requests(bank, "card_blocks", [UPDATE_CARD], update, patience, feed_ends, pace)
-    return cards.blocks_by_updates(bank, waiting).select("request_id", "card_id", "customer_id", "blocked_on", "reason")
+    follow_requests(bank, "card_blocks", [UPDATE_CARD], pace)
+    blocks = bank["blocked_card_audit"].where(F.col("request_type") == UPDATE_CARD)
+    return blocks.select("request_id", "card_id", "customer_id", "blocked_on", "reason")
 
 
 def stream_change_guards(
-    spark: SparkSession,
-    source: Source,
-    as_of: date = BUSINESS_DATE,
-    patience: timedelta = REQUEST_PATIENCE,
-    feed_ends: bool = False,
-    pace: Pace = DRAIN,
+    spark: SparkSession, source: Source, as_of: date = BUSINESS_DATE, pace: Pace = DRAIN
 ) -> DataFrame:
     """Open accounts and delete customers, each as the earlier requests allow. Returns every outcome."""
     bank, kinds = open_bank(spark, source), (OPEN_ACCOUNT, DELETE_CUSTOMER)
-
-    def guard(change: Change, batch: DataFrame) -> None:
-        openings, deletions = guards.judge_guarded_changes(bank, batch, as_of)
-        guards.record_openings(bank, change, openings)
-        guards.record_deletions(bank, change, deletions, bank["credit_cards"])
-
-    waiting = _follow_requests(bank, "change_guards", kinds, guard, patience, feed_ends, pace)
+    follow_requests(bank, "change_guards", kinds, pace, as_of)
     return stacked(
-        outcomes.selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome")
-        for kind, coming in zip(kinds, guards.judge_guarded_changes(bank, waiting, as_of))
-        for outcomes in (logged(bank, kind), coming)
+        logged(bank, kind).selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome") for kind in kinds
     )
 
 
-def stream_card_payments(
-    spark: SparkSession,
-    source: Source,
-    patience: timedelta = REQUEST_PATIENCE,
-    feed_ends: bool = False,
-    pace: Pace = DRAIN,
-) -> DataFrame:
+def stream_card_payments(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Post card payments, carrying the balances from batch to batch. Returns every outcome."""
     bank = open_bank(spark, source)
-
-    def post(change: Change, batch: DataFrame) -> None:
-        payments.post_payments(bank, change, batch, _now())
-
-    waiting = _follow_requests(bank, "card_payments", [PAY_CARD], post, patience, feed_ends, pace)
-    return payments.all_outcomes(bank, waiting).select("request_id", "outcome", "account_balance", "card_balance")
+    follow_requests(bank, "card_payments", [PAY_CARD], pace)
+    return logged(bank, PAY_CARD).select("request_id", "outcome", "account_balance", "card_balance")
 
 
 def stream_loan_reviews(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
@@ -191,21 +109,28 @@ def stream_vault_holdings(
     """Post both cash channels to the vaults in the order in which the events happened.
 
     An event that reached the bank more than ``patience`` after it happened, or has no time, is refused as
-    ``late``. Returns the outcome of every event.
+    ``late``. The others wait in Spark's state store, by hour and range of ids, so a busy branch makes no large
+    group. They are posted once the feed is ``patience`` past their hour. One wrong date cannot move the feed on:
+    only events that are in time count, and none counts as recorded after its file arrived.
+
+    Returns the outcome of every event, that of a waiting one as it would be judged now. Those are committed only
+    if ``feed_ends`` says that nothing more will come.
     """
     bank = open_bank(spark, source)
-    is_late = F.isnull("service_date") | (F.col("service_date") < F.col("recorded_at") - patience)
+    is_late = F.coalesce(F.col("service_date") < F.col("recorded_at") - patience, F.lit(True))
+    feed = with_arrival(read_feed(bank, _CASH, pace))
+    clock, id_range = F.least("recorded_at", "arrived_at"), F.expr(f"transaction_id div {max_group_rows(spark)}")
+    ripe = held_back(feed.where(~is_late), "service_date", clock, patience, _CASH_SLOT, id_range)
 
-    def post(change: Change, ripe: DataFrame, late: DataFrame) -> None:
-        refusals = cash.pending_events(bank, late).withColumn("outcome", F.lit("late"))
-        cash.record_events(bank, change, stacked([cash.judge_pending_events(bank, ripe), refusals]), _now())
-
-    def receive(change: Change, batch: DataFrame) -> None:
-        room.receive(change, admitted(bank, "cash_transactions", batch), is_late)
+    def post(change: Change, batch: DataFrame) -> None:
+        events = admitted(bank, _CASH, materialize(batch.drop("arrived_at")))
+        refusals = cash.pending_events(bank, events.where(is_late)).withColumn("outcome", F.lit("late"))
+        cash.record_events(bank, change, stacked([cash.judge_pending_events(bank, events.where(~is_late)), refusals]), _now())
 
-    room = WaitingRoom(bank, WAITING_EVENTS, "service_date", "recorded_at", patience, post)
-    follow(bank, "vault_holdings", read_feed(bank, "cash_transactions", pace), receive, pace)
+    follow(bank, "vault_holdings", ripe.unionByName(feed.where(is_late)), post, pace)
+    waiting = materialize(still_waiting(spark, checkpoint_of(bank, "vault_holdings"), feed.schema).drop("arrived_at"))
     if feed_ends:
-        room.close()
-    outcomes = stacked([bank[cash.CASH_LOG], cash.judge_pending_events(bank, room.waiting())])
+        with bank.change() as change:
+            post(change, waiting)
+    outcomes = stacked([bank[cash.CASH_LOG], cash.judge_pending_events(bank, admitted(bank, _CASH, waiting))])
     return outcomes.select("channel", "transaction_id", "branch_id", "outcome", "holdings_amount")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -64,13 +64,13 @@ def _payload(request: dict, table: str, names: list[str], inserting: bool) -> di
 
 
 class OneByOne:
-    def __init__(self, tables: dict[str, list[dict]]):
+    def __init__(self, tables: dict[str, list[dict]], first_id: int = 1):
         self.tables = tables
         self.customers = {row["cust_id"]: dict(row) for row in tables["customers"]}
         self.accounts = {row["account_id"]: dict(row) for row in tables["accounts"]}
         self.cards = {row["card_id"]: dict(row) for row in tables["credit_cards"]}
         self.outcomes, self.scores, self.blocks, self.audited_cards = {}, {}, set(), set()
-        self.taken = Counter()
+        self.taken, self.payments, self.added_by = Counter(), Counter(), {}
         for row in (*self.customers.values(), *self.cards.values()):
             self.taken.update(self._unique_values(row))
 
@@ -78,7 +78,7 @@ class OneByOne:
         payments = {(row["requested_at"], 1, row["request_id"]): row for row in tables["payment_requests"]}
         requests = [row for _, row in sorted((changes | payments).items())]
         self.last_ids = {
-            name: max([0, *existing, *(row.get(name) or 0 for row in requests)])
+            name: max([first_id - 1, *existing, *(row.get(name) or 0 for row in requests)])
             for name, existing in (
                 ("customer_id", self.customers),
                 ("account_id", self.accounts),
@@ -93,6 +93,21 @@ class OneByOne:
                 outcome = refusal.args[0]
             self.outcomes[kind, request["request_id"]] = outcome
 
+    def standings(self) -> Counter:
+        """For each customer: id or adding request, accounts, cards, their balances, payments and blocks."""
+        blocks = Counter(self.cards[card_id]["customer_id"] for _, _, card_id, _ in self.blocks)
+        balances, debts = defaultdict(list), defaultdict(list)
+        for row in self.accounts.values():
+            balances[row["customer_id"]].append(row["account_balance"] or 0)
+        for row in self.cards.values():
+            debts[row["customer_id"]].append(row["outstanding_balance"] or 0)
+
+        def standing(key: int) -> tuple:
+            name = (None, self.added_by[key]) if key in self.added_by else (key, None)
+            return *name, len(balances[key]), len(debts[key]), sum(balances[key]), sum(debts[key]), self.payments[key], blocks[key]
+
+        return Counter(map(standing, self.customers))
+
     @staticmethod
     def _unique_values(row: dict) -> list[tuple]:
         return [(name, folded(row[name])) for name in ("cust_email", "cust_phone", "card_number") if name in row]
@@ -111,6 +126,7 @@ class OneByOne:
         self._take(row)
         row["cust_id"] = self._next_id("customer_id")
         self.customers[row["cust_id"]] = row
+        self.added_by[row["cust_id"]] = request["request_id"]
         return "added"
 
     def delete_customer(self, request: dict) -> str:
@@ -187,6 +203,7 @@ class OneByOne:
         self._change_card(
             "pay_card", request, {"outstanding_balance": card["outstanding_balance"] - amount} if amount else {}
         )
+        self.payments[owner] += 1
         return "posted"
 
     def review_loan(self, request: dict) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.schema import EXTRACTS, TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
+FIRST_DELIVERY = START + timedelta(days=30)
 
 # Made up for the tests.
 SSN_KEY = "test-key"
@@ -193,7 +194,7 @@ def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
     number = len(list(table.iterdir()))
     file = table / f"{number:04d}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(name)), file)
-    os.utime(file, (START.timestamp() + number,) * 2)
+    os.utime(file, (FIRST_DELIVERY.timestamp() + number,) * 2)
 
 
 def write_extracts(folder: Path, tables: dict[str, list[dict]]) -> str:

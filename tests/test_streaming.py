@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom import Bank
 from ledgerloom.jobs import cash, payments
 from ledgerloom.jobs.accounts import update_accounts
+from ledgerloom.quality import conversion, conversion_sql
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming import monitors, monitors_sql, postings, postings_sql
-from ledgerloom.streaming.feeds import DRAIN, Pace
+from ledgerloom.streaming import judging, monitors, monitors_sql, postings, postings_sql
+from ledgerloom.streaming.feeds import DRAIN, Pace, checkpoint_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.crowded_bank import crowded_tables
 from tests.rows import (
@@ -33,7 +34,6 @@ from tests.rows import (
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
-LATENESS = timedelta(hours=4)
 CHANGES, PAYMENTS, LOGINS, CASH = "change_requests", "payment_requests", "online_banking_logins", "cash_transactions"
 
 
@@ -42,7 +42,17 @@ def any_order(row):
 
 
 def arrival_order(row):
-    return row["requested_at"] + any_order(row) * LATENESS
+    return row["requested_at"] + any_order(row) * timedelta(hours=4)
+
+
+def with_wrong_dates(files):
+    """Add requests dated a year ahead to the first file, and requests that are 30 days late to the last."""
+
+    def misdated(rows, days):
+        return [row | {"request_id": -row["request_id"], "requested_at": row["requested_at"] + timedelta(days)} for row in rows]
+
+    first, second, third = files
+    return [first + misdated(first[:25], 365), second, third + misdated(third[:25], -30)]
 
 
 def deliveries(rows, order):
@@ -55,10 +65,12 @@ def deliveries(rows, order):
 def crash(monkeypatch, run, after_commit):
     commit = Warehouse.commit
 
-    def fail(*arguments):
-        if after_commit:
-            commit(*arguments)
-        raise OSError("power cut")
+    def fail(warehouse, *arguments):
+        is_draft = warehouse._manifests.startswith("_drafts")
+        if after_commit or is_draft:
+            commit(warehouse, *arguments)
+        if not is_draft:
+            raise OSError("power cut")
 
     with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match="power cut"):
         faulty.setattr(Warehouse, "commit", fail)
@@ -73,6 +85,7 @@ STREAMS = {
     postings.stream_card_payments: (postings_sql.PAYMENT_OUTCOMES_SQL, {PAYMENTS: arrival_order}),
     postings.stream_loan_reviews: (postings_sql.REQUESTED_REVIEWS_SQL, {CHANGES: any_order}),
     postings.stream_vault_holdings: (postings_sql.VAULT_OUTCOMES_SQL, {CASH: lambda row: row["recorded_at"]}),
+    conversion.stream_unfit_values: (conversion_sql.UNFIT_VALUE_COUNTS_SQL, {CHANGES: any_order}),
     monitors.stream_atm_branch_totals: (monitors_sql.ATM_DAILY_TOTALS_SQL, {CASH: any_order}),
     monitors.stream_failed_login_bursts: (monitors_sql.FAILED_LOGIN_BURSTS_SQL, {LOGINS: any_order}),
     monitors.stream_payments_after_failed_logins: (
@@ -81,12 +94,7 @@ STREAMS = {
     ),
 }
 
-OPTIONS = {
-    postings.stream_customer_onboarding: {"patience": LATENESS, "ssn_key": SSN_KEY},
-    postings.stream_card_blocks: {"patience": LATENESS},
-    postings.stream_change_guards: {"patience": LATENESS},
-    postings.stream_card_payments: {"patience": LATENESS},
-}
+OPTIONS = {postings.stream_customer_onboarding: {"ssn_key": SSN_KEY}, conversion.stream_unfit_values: {"ssn_key": SSN_KEY}}
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
@@ -94,6 +102,7 @@ def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypat
     sql, orders = STREAMS[stream]
     tables = crowded_tables(seed=2)
     files = {name: deliveries(tables[name], order) for name, order in orders.items()}
+    files |= {name: with_wrong_dates(files[name]) for name, order in orders.items() if order is arrival_order}
     folder = write_extracts(tmp_path / "extracts", tables | {name: parts[0] for name, parts in files.items()})
 
     def run(pace=FILE_BY_FILE):
@@ -106,9 +115,16 @@ def test_batches_and_crashes_do_not_change_the_result(spark, tmp_path, monkeypat
     crash(monkeypatch, run, after_commit=False)
     expected = run_sql(sql, folder)
     assert expected.num_rows
-    assert_same_rows(run(), expected)
+    found = run().toArrow()
+    if stream is postings.stream_customer_onboarding:
+        # Customers are numbered as they are added, so their ids depend on the batches.
+        ids = found["customer_id"].to_pylist()
+        assert len(set(ids)) == len(ids) and min(ids) > max(row["cust_id"] for row in tables["customers"])
+        assert_same_rows(found.drop("customer_id"), expected.drop("customer_id"))
+    else:
+        assert_same_rows(found, expected)
     shutil.rmtree(tmp_path / "warehouse" / "_streams")
-    assert_same_rows(run(DRAIN), expected)
+    assert_same_rows(run(DRAIN), found)
 
 
 def test_cash_waits_for_earlier_events_and_late_ones_are_reported(spark, bank_of):
@@ -124,11 +140,32 @@ def test_cash_waits_for_earlier_events_and_late_ones_are_reported(spark, bank_of
     too_late = event(3, "Deposit", 100, service_date=at(40), recorded_at=at(101))
     deliver(bank.extracts, CASH, [just_in_time, too_late, withdrawal])
     assert run(feed_ends=False) == [(1, "posted", 10070), (2, "posted", 10100), (3, "late", None)]
-    assert values(bank[cash.CASH_LOG], "transaction_id") == [2, 3]
-    assert run(feed_ends=True) == [(1, "posted", 10070), (2, "posted", 10100), (3, "late", None)]
-    assert values(bank["vaults"], "holdings_amount") == [10070]
+    assert values(bank[cash.CASH_LOG], "transaction_id") == [3]
+    deliver(bank.extracts, CASH, [event(121, "Deposit", 1)])
+    everything = [(1, "posted", 10070), (2, "posted", 10100), (3, "late", None), (121, "posted", 10071)]
+    assert run(feed_ends=False) == everything
+    assert values(bank[cash.CASH_LOG], "transaction_id") == [1, 2, 3]
+    assert run(feed_ends=True) == everything
+    assert values(bank["vaults"], "holdings_amount") == [10071]
     assert values(bank["rejected_cash_events"], "transaction_id", "reason") == [(3, "late")]
-    assert bank[postings.WAITING_EVENTS].isEmpty()
+
+
+def test_no_date_on_a_cash_event_moves_the_feed_on_and_none_loses_its_event(spark, bank_of, group_rows):
+    def run():
+        with group_rows(4):
+            return values(postings.stream_vault_holdings(spark, bank, timedelta(minutes=60)), "outcome")
+
+    next_year = at(365 * 24 * 60)
+    misdated = [event(20, "Deposit", 1, recorded_at=next_year), event(21, "Deposit", 1, service_date=next_year)]
+    bank = bank_of(branches=[branch("B1", 10000)], cash_transactions=[event(n, "Withdrawal", 1) for n in range(1, 11)] + misdated)
+    assert run() == ["below_floor"] * 10 + ["late", "posted"]
+    groups = spark.read.format("statestore").load(checkpoint_of(bank, "vault_holdings"))
+    assert max(len(group.value.groupState.rows) for group in groups.collect()) == 4
+    deliver(bank.extracts, CASH, [event(30, "Deposit", 10, service_date=at(0)), event(500, "Deposit", 1)])
+    assert run() == ["late"] + ["posted"] * 13
+    deliver(bank.extracts, CASH, [event(31, "Deposit", 5)])
+    assert run() == ["late"] + ["posted"] * 14
+    assert values(bank["vaults"], "holdings_amount") == [10005]
 
 
 def test_a_late_login_joins_two_bursts_into_one_alert(spark, bank_of):
@@ -151,7 +188,7 @@ def test_a_stream_takes_over_from_a_batch_run(spark, bank_of):
     )
     payments.post_card_payments(spark, bank)
     deliver(bank.extracts, PAYMENTS, [payment(2, 1, 1, 1, 40)])
-    outcomes = postings.stream_card_payments(spark, bank, feed_ends=True)
+    outcomes = postings.stream_card_payments(spark, bank)
     assert values(outcomes, "outcome", "account_balance") == [("posted", 60), ("posted", 20)]
     assert values(bank["card_payment_audit"], "request_id") == [1, 2]
 
@@ -164,25 +201,26 @@ def test_a_batch_is_judged_again_if_another_job_commits_first(spark, bank_of, mo
         payment_requests=[payment(1, 1, 1, 1, 40), payment(9, 1, 1, 1, 5)],
         change_requests=[request(1, "update_account", {"account_balance": "10"}, account_id=1)],
     )
-    post = payments.post_payments
+    post = judging.record_replay
 
     def post_and_be_overtaken(*arguments):
         post(*arguments)
         monkeypatch.undo()
         update_accounts(spark, Bank(spark, bank.extracts, bank.warehouse.folder.path))
 
-    monkeypatch.setattr(payments, "post_payments", post_and_be_overtaken)
-    outcomes = postings.stream_card_payments(spark, bank, patience=timedelta(minutes=1))
+    monkeypatch.setattr(judging, "record_replay", post_and_be_overtaken)
+    outcomes = postings.stream_card_payments(spark, bank)
     assert values(outcomes, "outcome") == ["insufficient_funds", "posted"]
 
 
 def test_an_earlier_opening_in_a_later_file_still_holds_its_customer(spark, bank_of):
     bank = bank_of(customers=[customer(1)], change_requests=[request(5, "delete_customer", customer_id=1)])
     assert values(postings.stream_change_guards(spark, bank), "outcome") == ["deleted"]
-    assert values(bank["customers"], "cust_id") == [1]
+    assert bank["customers"].isEmpty()
     opening = request(6, "open_account", {"account_type": "Business"}, customer_id=1, requested_at=at(0))
     deliver(bank.extracts, CHANGES, [opening])
     assert values(postings.stream_change_guards(spark, bank), "outcome") == ["still_referenced", "opened"]
+    assert values(bank["customers"], "cust_id") == [1]
 
 
 def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats_rows(spark, bank_of, tmp_path):
