@@ -2,7 +2,8 @@
 
 A row counts however late it arrives, and a copy is dropped however long after the original, so there
 is no watermark and no state store. The keys of the events are kept in tables, by day, of which a
-micro-batch reads only its own days. It then corrects only the totals and alerts that it touches.
+micro-batch reads only its own days. Totals and alerts are kept by day too, and it replaces only the days
+that it touches. So what it reads and writes does not grow with the history.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from ledgerloom.functions.money import total
 from ledgerloom.functions.text import code, is_code
 from ledgerloom.operators.intervals import count_preceding, extend_sessions
 from ledgerloom.operators.joins import lookup, stacked
+from ledgerloom.operators.maintenance import upsert_by_day
 from ledgerloom.policy import CASH_MOVEMENTS
 from ledgerloom.reports.holdings import at_known_branches
 from ledgerloom.schema import ATM
-from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.session import side_by_side
+from ledgerloom.sources.bank import Bank, Source, around, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.events import EVENT_KEY, log_by_day, unlogged
 from ledgerloom.sources.scratch import materialize
@@ -52,6 +55,10 @@ def _wall_clock(time: str) -> Column:
     return F.timestamp_micros(time).cast("timestamp_ntz")
 
 
+def _day_of(time: Column | str) -> Column:
+    return F.to_date(F.timestamp_micros(time))
+
+
 def stream_atm_branch_totals(spark: SparkSession, source: Source, pace: Pace = DRAIN) -> DataFrame:
     """Keep the count and the amount of ATM deposits and withdrawals per branch and day, and return them."""
     bank = open_bank(spark, source)
@@ -71,8 +78,9 @@ def stream_atm_branch_totals(spark: SparkSession, source: Source, pace: Pace = D
         if bank.stores(ATM_TOTALS):
             totals = materialize(totals)
             sums = F.sum("transaction_count").alias("transaction_count"), total("total_amount").alias("total_amount")
-            totals = totals.unionByName(bank[ATM_TOTALS].join(totals, key, "left_semi")).groupBy(*key).agg(*sums)
-        change.upsert(ATM_TOTALS, totals, *key)
+            so_far = bank[ATM_TOTALS].where(around(totals, "service_day")).join(totals, key, "left_semi")
+            totals = totals.unionByName(so_far).groupBy(*key).agg(*sums)
+        upsert_by_day(bank, change, ATM_TOTALS, totals, key, "service_day")
 
     follow(bank, "atm_branch_totals", events, add, pace)
     return bank[ATM_TOTALS]
@@ -85,6 +93,8 @@ def _within_reach(bank: Bank, failures: DataFrame, gap: int) -> tuple[DataFrame,
         bounds = (F.min("start") - reach).alias("low"), (F.max("end") + reach).alias("high")
         low, high = others.agg(*bounds).first()
         scanned = rows.where((F.col(end) >= low) & (F.col(start) <= high))
+        if "day" in rows.columns:
+            scanned = scanned.where(F.col("day") >= _day_of(F.lit(low).cast("bigint")))
         placed = lookup(scanned, others.groupBy("customer_id").agg(*bounds), "customer_id", "inner")
         return placed.where(f"{end} >= low AND {start} <= high").select(*rows.columns)
 
@@ -94,24 +104,31 @@ def _within_reach(bank: Bank, failures: DataFrame, gap: int) -> tuple[DataFrame,
 
 def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_failures: int) -> None:
     """Merge new failures into the summaries of the bursts near them. Earlier failures are not read again."""
-    batch = batch.withColumn("day", F.to_date(F.timestamp_micros("time")))
+    batch = batch.withColumn("day", _day_of("time"))
     failures = change.record(BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "day").distinct(), ["day"])
     earlier = _within_reach(bank, failures, gap) if bank.stores(BURSTS) else None
     bursts, sightings = extend_sessions(failures, "customer_id", gap, "address", earlier)
-    bursts = materialize(bursts)
-    alerts = bursts.where(F.col("events") >= least_failures).select(
-        "customer_id",
-        _wall_clock("start").alias("first_failure"),
-        _wall_clock("end").alias("last_failure"),
-        F.col("events").alias("failures"),
-        F.col("distinct_values").alias("addresses"),
-    )
-    if earlier:
-        change.delete(BURSTS, earlier[0].select("customer_id", "start"))
-        change.delete(BURST_ALERTS, earlier[0].select("customer_id", _wall_clock("start").alias("first_failure")))
-    change.append(BURSTS, bursts)
+    bursts, merged = materialize(bursts.withColumn("day", _day_of("end"))), earlier and earlier[0]
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "customer_id",
+            _wall_clock("start").alias("first_failure"),
+            _wall_clock("end").alias("last_failure"),
+            F.col("events").alias("failures"),
+            F.col("distinct_values").alias("addresses"),
+            "day",
+        )
+
+    raised, withdrawn = alerts(bursts.where(F.col("events") >= least_failures)), earlier and alerts(merged)
     change.append(BURST_ADDRESSES, sightings)
-    change.append(BURST_ALERTS, alerts)
+    side_by_side(
+        bank.spark,
+        [
+            lambda: upsert_by_day(bank, change, BURSTS, bursts, ["customer_id", "start"], "day", merged),
+            lambda: upsert_by_day(bank, change, BURST_ALERTS, raised, ["customer_id", "first_failure"], "day", withdrawn),
+        ],
+    )
 
 
 def stream_failed_login_bursts(
@@ -133,7 +150,7 @@ def stream_failed_login_bursts(
 
     failures = _timed_failures(bank, pace, F.lower("ip_address").alias("address"))
     follow(bank, "failed_login_bursts", failures, merge, pace)
-    return bank[BURST_ALERTS]
+    return bank[BURST_ALERTS].drop("day")
 
 
 def _near(rows: DataFrame, others: DataFrame, step: int) -> DataFrame:
@@ -162,8 +179,9 @@ def _flag_payments(bank: Bank, change: Change, batch: DataFrame, lookback: int)
         "amount",
         F.col("events").alias("failures"),
         _wall_clock("latest").alias("last_failure"),
+        _day_of("time").alias("day"),
     )
-    change.upsert(FLAGGED_PAYMENTS, counted, "request_id")
+    upsert_by_day(bank, change, FLAGGED_PAYMENTS, counted, ["request_id"], "day")
 
 
 def stream_payments_after_failed_logins(
@@ -185,4 +203,4 @@ def stream_payments_after_failed_logins(
         _flag_payments(bank, change, batch, lookback // _MICROSECOND)
 
     follow(bank, "payments_after_failed_logins", stacked([requests, failures]), flag, pace)
-    return bank[FLAGGED_PAYMENTS]
+    return bank[FLAGGED_PAYMENTS].drop("day")
