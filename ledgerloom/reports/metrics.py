@@ -1,10 +1,15 @@
-"""The bank's five metrics, for every customer, deposit or card at once."""
+"""The bank's five metrics, for every customer, deposit or card at once.
+
+Where a metric takes a ``limit``, that gives only the first rows by id, or with ``highest`` those with the highest
+figures. Each task then passes on no more than that many rows, and nothing is sorted in full.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import formulas
 from ledgerloom.policy import BUSINESS_DATE
@@ -12,7 +17,14 @@ from ledgerloom.reports import holdings
 from ledgerloom.sources.bank import Source, open_bank
 
 
-def debt_to_liquidity(spark: SparkSession, source: Source) -> DataFrame:
+def _limited(rows: DataFrame, key: str, figure: str, limit: int | None, highest: bool) -> DataFrame:
+    """All ``rows``, or ``limit`` of them. Null figures come last, and ties go by ``key``."""
+    if limit is None:
+        return rows
+    return rows.orderBy(*([F.expr(figure).desc_nulls_last()] if highest else []), key).limit(limit)
+
+
+def debt_to_liquidity(spark: SparkSession, source: Source, limit: int | None = None, highest: bool = False) -> DataFrame:
     """Card debt over account balances, for customers who have both cards and accounts.
 
     ``debt_to_liquidity`` is the bank's customary figure, distorted by counting each card once per
@@ -20,20 +32,23 @@ def debt_to_liquidity(spark: SparkSession, source: Source) -> DataFrame:
     """
     bank = open_bank(spark, source)
     both = holdings.card_totals(bank).join(holdings.account_totals(bank), "cust_id")
-    return both.join(bank["customers"], "cust_id", "left_semi").selectExpr(
+    ratios = both.join(bank["customers"], "cust_id", "left_semi").selectExpr(
         "cust_id",
         f"{formulas.debt_ratio('card_debt * accounts', 'account_total * cards')} AS debt_to_liquidity",
         f"{formulas.debt_ratio('card_debt', 'account_total')} AS corrected_ratio",
     )
+    return _limited(ratios, "cust_id", "debt_to_liquidity", limit, highest)
 
 
-def deposit_annual_return(spark: SparkSession, source: Source) -> DataFrame:
+def deposit_annual_return(
+    spark: SparkSession, source: Source, limit: int | None = None, highest: bool = False
+) -> DataFrame:
     """A year's interest on each active deposit.
 
     ``apr_return`` rounds the rate to a whole percent first, as the bank's quotes do.
     ``corrected_return`` uses the exact rate.
     """
-    return open_bank(spark, source)["fixed_deposits"].selectExpr(
+    returns = open_bank(spark, source)["fixed_deposits"].selectExpr(
         "customer_id",
         "fixeddeposits_id",
         "amount",
@@ -42,6 +57,7 @@ def deposit_annual_return(spark: SparkSession, source: Source) -> DataFrame:
         f"{formulas.annual_return('amount', 'round(interest_rate)', 'status')} AS apr_return",
         f"{formulas.annual_return('amount', 'interest_rate', 'status')} AS corrected_return",
     )
+    return _limited(returns, "fixeddeposits_id", "apr_return", limit, highest)
 
 
 def account_suggestion(
@@ -58,15 +74,16 @@ def account_suggestion(
     return customers.selectExpr("cust_id", "full_name", f"{suggestion} AS suggested_account")
 
 
-def card_utilization(spark: SparkSession, source: Source) -> DataFrame:
+def card_utilization(spark: SparkSession, source: Source, limit: int | None = None, highest: bool = False) -> DataFrame:
     """How much of its limit each card uses, as text such as '7.50%'."""
-    return open_bank(spark, source)["credit_cards"].selectExpr(
+    used = formulas.utilization("outstanding_balance", "credit_limit")
+    return _limited(open_bank(spark, source)["credit_cards"], "card_id", used, limit, highest).selectExpr(
         "card_id",
         "customer_id",
         "card_type",
         "outstanding_balance",
         "credit_limit",
-        f"concat({formulas.utilization('outstanding_balance', 'credit_limit')}, '%') AS utilization_percentage",
+        f"concat({used}, '%') AS utilization_percentage",
     )
 
 

@@ -75,6 +75,25 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample, plan):
     assert "row_number(), 10, Partial" in plan(portfolio.top_debtors_by_branch(spark, sample))
 
 
+@pytest.mark.parametrize(
+    ("metric", "key", "figure"),
+    [
+        (metrics.debt_to_liquidity, "cust_id", "debt_to_liquidity"),
+        (metrics.deposit_annual_return, "fixeddeposits_id", "apr_return"),
+        (metrics.card_utilization, "card_id", "utilization_percentage"),
+    ],
+)
+def test_a_limit_on_a_metric_needs_no_full_sort(spark, sample, plan, metric, key, figure):
+    def rank(row):
+        return row[figure] is None, -float(str(row[figure] or 0).rstrip("%")), row[key]
+
+    everything = metric(spark, sample).collect()
+    first, highest = metric(spark, sample, limit=5), metric(spark, sample, limit=5, highest=True)
+    assert first.collect() == sorted(everything, key=lambda row: row[key])[:5] and len(everything) > 5
+    assert highest.collect() == sorted(everything, key=rank)[:5]
+    assert all("TakeOrderedAndProject" in text and "rangepartitioning" not in text for text in (plan(first), plan(highest)))
+
+
 def test_nested_schedules_need_no_shuffle(spark, sample, plan):
     assert "Exchange" not in plan(portfolio.deposit_interest_due(spark, sample))
 
