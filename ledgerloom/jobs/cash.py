@@ -14,13 +14,13 @@ from ledgerloom.jobs.requests import first_that_holds, refused
 from ledgerloom.operators.floored_balance import floored_balances
 from ledgerloom.operators.intake import current_feed
 from ledgerloom.operators.joins import lookup, stacked
-from ledgerloom.operators.maintenance import with_audit_ids
+from ledgerloom.operators.maintenance import highest_id
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_TIME, CASH_MOVEMENTS, MAX_POSTING
 from ledgerloom.schema import ATM, COUNTER
 from ledgerloom.sources.bank import Bank, Source, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.events import cash_movements, event_columns, log_by_day, unlogged
+from ledgerloom.sources.events import EVENT_KEY, cash_movements, event_columns
 from ledgerloom.sources.scratch import materialize
 
 AUDIT = "branch_transaction_audit"
@@ -51,16 +51,20 @@ def _opening_vaults(bank: Bank) -> DataFrame:
     return vaults.join(_net_postings(bank[CASH_LOG]), "branch_id", "left").withColumn("holdings_amount", undone)
 
 
+def _unjudged(bank: Bank, events: DataFrame) -> DataFrame:
+    return bank.unseen(events, CASH_LOG, EVENT_KEY, clustered_by="transaction_id")
+
+
 def pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
     """Each event that has not been judged yet, once."""
-    return event_columns(unlogged(bank, feed, CASH_LOG), *EVENT_DETAILS).distinct()
+    return event_columns(_unjudged(bank, feed), *EVENT_DETAILS).distinct()
 
 
 def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Add ``outcome``, and ``holdings_amount`` after a posted event, to distinct events.
 
     A branch's events apply in time order, those without a time last, and a refused one changes
-    nothing. ``census`` is as for ``Timeline.of``.
+    nothing. ``place`` counts those that reach the vault, in that order. ``census`` is as for ``Timeline.of``.
     """
     openings = single_vaults(bank).select("branch_id", to_cents(F.col("holdings_amount")).alias("opening"))
     # Three parts whose filters reach the scan, so that each event is shuffled as one of them only.
@@ -84,32 +88,42 @@ def judge_events(bank: Bank, events: DataFrame, census: DataFrame | None = None)
         .withColumn("after", F.col("before") + cents)
         .withColumn("outcome", outcome)
         .withColumn("holdings_amount", F.when(F.col("outcome") == "posted", from_cents(F.col("after"))))
-        .select(*events.columns, "outcome", "holdings_amount")
+        .select(*events.columns, "outcome", "holdings_amount", "place")
+    )
+
+
+def _audit_rows(bank: Bank, posted: DataFrame, now: datetime) -> DataFrame:
+    """Each branch gets a range of audit ids, in which an event's ``place`` is its id. So no event is sorted again."""
+    last_id = highest_id(bank, AUDIT) if bank.stores(AUDIT) else 0
+    # The running sum sees one row per branch.
+    earlier = Window.partitionBy("last_id").orderBy("branch_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = posted.groupBy("branch_id").agg(F.max("place").alias("size"), F.max(F.lit(last_id)).alias("last_id"))
+    ranges = sizes.select("branch_id", (F.col("last_id") + or_zero(F.sum("size").over(earlier))).alias("after"))
+    return lookup(posted, ranges, "branch_id", "inner").select(
+        F.expr("after + place AS branch_transactions"),
+        F.col("channel").alias("method"),
+        "transaction_id",
+        "service_type",
+        "branch_id",
+        F.col("amount").cast("decimal(6,2)").alias("payment_amount"),
+        moment(now).alias("posted_at"),
     )
 
 
 def record_events(bank: Bank, change: Change, outcomes: DataFrame, now: datetime) -> None:
     """Log judged events, move the vaults by the posted ones, audit those and reject the others."""
-    outcomes = log_by_day(change, CASH_LOG, outcomes)
-    posted = outcomes.where("outcome = 'posted'")
+    outcomes = change.record(CASH_LOG, outcomes)
     moved = _net_postings(outcomes)
     holdings = (F.col("holdings_amount") + or_zero("moved")).cast(TOTAL).alias("holdings_amount")
     change.replace("vaults", bank["vaults"].join(moved, "branch_id", "left").select("vault_id", holdings, "branch_id"))
-    audit = posted.selectExpr(
-        "channel AS method",
-        "transaction_id",
-        "service_type",
-        "branch_id",
-        "service_date",
-        "CAST(amount AS decimal(6,2)) AS payment_amount",
-    ).withColumn("posted_at", moment(now))
-    change.append(AUDIT, with_audit_ids(bank, AUDIT, audit, ["service_date", "method", "transaction_id"]))
-    change.append("rejected_cash_events", refused(outcomes).drop("holdings_amount"))
+    change.append(AUDIT, _audit_rows(bank, outcomes.where("outcome = 'posted'"), now))
+    change.append("rejected_cash_events", refused(outcomes).drop("holdings_amount", "place"))
 
 
 def judge_pending_events(bank: Bank, feed: DataFrame) -> DataFrame:
-    """What would become of the events of ``feed`` that are new. The feed is read once."""
-    return judge_events(bank, materialize(pending_events(bank, feed)))
+    """What would become of the events of ``feed`` that are new. If there is a log, it is searched only once."""
+    events = pending_events(bank, feed)
+    return judge_events(bank, materialize(events)) if bank.stores(CASH_LOG) else judge_events(bank, events, census=feed)
 
 
 def post_cash(bank: Bank, change: Change, feed: DataFrame, now: datetime) -> None:
@@ -171,7 +185,7 @@ def vault_daily_statement(spark: SparkSession, source: Source) -> DataFrame:
     now. Nothing is written. Events without a time make a last row with a null day.
     """
     bank = open_bank(spark, source)
-    events = unlogged(bank, cash_movements(bank, *EVENT_DETAILS), CASH_LOG)
+    events = _unjudged(bank, cash_movements(bank, *EVENT_DETAILS))
     outcomes = judge_events(bank, events.drop("recorded_at"), census=bank["cash_transactions"])
     if bank.stores(CASH_LOG):
         outcomes = stacked([outcomes, bank[CASH_LOG].where(_MOVES_CASH)])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ LOWS_PER_ROW = 32
 
 
 def floored_balances(changes: Timeline, floor: int) -> DataFrame:
-    """Add ``before``, the balance that each row meets.
+    """Add ``before``, the balance that each row meets, and ``place``, which counts the rows of a key from 1.
 
     Rows carry ``change`` and their key's ``opening``, both in cents and not null. A change is
     applied if ``before + change >= floor``.
@@ -45,18 +46,19 @@ def floored_balances(changes: Timeline, floor: int) -> DataFrame:
     def walk(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(order)
         balances = accumulate(rows["change"].to_numpy()[:-1].tolist(), after, initial=rows["opening"][0].as_py())
-        return rows.append_column("before", pa.array(balances, pa.int64()))
+        places = np.arange(1, len(rows) + 1) + rows["passed"][0].as_py()
+        return rows.append_column("before", pa.array(balances, pa.int64())).append_column("place", pa.array(places))
 
-    rows = changes.short.withColumn("segment", F.lit(0))
+    rows = changes.short.withColumns({"segment": F.lit(0), "passed": F.lit(0)})
     if changes.long is not None:
         openings = _segment_openings(changes.long, list(changes.key), floor)
         rows = rows.unionByName(changes.long.drop("opening", "position").join(openings, segment))
-    schema = StructType(list(rows.schema)).add("before", "long").toNullable()
-    return rows.groupBy(*segment).applyInArrow(walk, schema).drop("segment", "opening")
+    schema = StructType(list(rows.schema)).add("before", "long").add("place", "long").toNullable()
+    return rows.groupBy(*segment).applyInArrow(walk, schema).drop("segment", "opening", "passed")
 
 
 def _segment_openings(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
-    """The balance at the start of every segment."""
+    """The balance at the start of every segment, and how many rows of its key have ``passed`` by then."""
     segment = [*key, "segment"]
     earlier = Window.partitionBy(*key).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     leg_length = LOWS_PER_ROW * max_group_rows(rows.sparkSession)
@@ -72,7 +74,8 @@ def _segment_openings(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
     doubtful = chained.where("in_doubt > 0").select(*segment, "leg", "level")
     kept = _kept_after(doubtful.join(summaries.select(*segment, "lows"), segment), key)
     opening = F.col("level") + floor + or_zero(F.max("kept").over(earlier))
-    return materialize(chained.join(kept, segment, "left").select(*segment, opening.alias("opening")))
+    passed = or_zero(F.sum("row_count").over(earlier))
+    return materialize(chained.join(kept, segment, "left").select(*segment, opening.alias("opening"), passed.alias("passed")))
 
 
 def _from_first_applied(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
@@ -91,6 +94,7 @@ def _summarize(rows: DataFrame, segment: list[str]) -> DataFrame:
         .withColumn("is_low", F.col("dip") < F.coalesce(lowest_before, F.col("dip") + 1))
         .groupBy(*segment, "opening")
         .agg(
+            F.count("*").alias("row_count"),
             F.sum("change").alias("net"),
             F.min("dip").alias("lowest"),
             F.count_if("is_low").alias("low_count"),
