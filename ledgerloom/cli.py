@@ -13,22 +13,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.jobs import accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, payments
+from ledgerloom.jobs import accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, merges, payments
 from ledgerloom.models import anomalies, credit, forecast, segments, tickets
 from ledgerloom.plans import audit_trail, backfill, catalog, close, ingest, load, publish, refresh, replay
 from ledgerloom.policy import Limits
-from ledgerloom.quality import checks
+from ledgerloom.quality import checks, conversion
 from ledgerloom.reports import estimates, metrics, networks, portfolio, previews, standard, views
 from ledgerloom.session import build_session
 from ledgerloom.sources.bank import Bank
-from ledgerloom.streaming import monitors, postings
+from ledgerloom.streaming import live, monitors, postings
 from ledgerloom.streaming.feeds import Pace
 
 _MODULES = (
-    *(standard, views, metrics, previews, portfolio, networks, estimates, checks),
-    *(accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, payments),
+    *(standard, views, metrics, previews, portfolio, networks, estimates, checks, conversion),
+    *(accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, merges, payments),
     *(load, ingest, close, replay, backfill, refresh, publish, catalog, audit_trail),
-    *(postings, monitors, tickets, credit, segments, forecast, anomalies),
+    *(live, postings, monitors, tickets, credit, segments, forecast, anomalies),
 )
 
 # Every public function that takes a session and a source is a command, and its other parameters are options.
