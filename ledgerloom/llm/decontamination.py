@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,14 +13,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import merged_spans, offsets_of, ranges, slices
-from ledgerloom.llm.expressions import indices, let
+from ledgerloom.llm.arrays import merged_spans, run_starts, slices
+from ledgerloom.llm.automaton import Automaton
 from ledgerloom.llm.tables import Columns, staged, valid_text
 from ledgerloom.llm.words import Words, split_words
+from ledgerloom.operators.joins import lookup, stacked
+
+# About 30 MB of benchmark text, and 160 MB of automaton.
+AUTOMATON_WORDS = 5_000_000
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII. Only A to Z change case.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _in_word(character: str) -> bool:
@@ -34,7 +35,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_chars: int = 4_000_000,
+    automaton_words: int = AUTOMATON_WORDS,
     keep: Columns = ("doc_id",),
 ) -> DataFrame:
     """The columns to ``keep``, ``n_words``, ``n_hit``, ``spans`` and ``items`` for every row of ``documents``.
@@ -45,89 +46,71 @@ def find_contamination(
     ``start`` and exclusive ``end`` of each run of hit words, in code points of the original text, and
     ``items`` the sorted ``item_id`` of the items that occur.
 
-    All windows go into one automaton, and each text is scanned once, to its end, without a shuffle. An
-    automaton takes about 50 bytes per character. So windows of more than ``automaton_chars`` in all are
-    dealt into several automata, with a scan for each and the same result.
+    All windows go into one automaton, which knows words by their 64-bit hashes, and each text is scanned
+    once, to its end, without a shuffle. The benchmark's words are counted before it is collected and broadcast.
+    If they are more than ``automaton_words``, it is taken in shares of that size, with a scan for each and
+    the same result. Only the hits are stored in between.
 
-    Null and empty texts have no words. Every row gives one row, also a repeated one or one with a null
-    id. An item counts once however often it is listed. One without words matches nothing, and one with
-    a null id hits words but is not named. Other columns are ignored.
+    Null and empty texts have no words, and a task needs about 40 bytes per character of its longest text.
+    Every row gives one row, also a repeated one or one with a null id, and an empty table gives none. An item
+    counts once however often it is listed. One without words matches nothing, and one with a null id hits
+    words but is not named. Other columns are ignored.
     """
-    windows = staged(_windows(benchmark, fields, window))
-    scans = max(1, ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 0) / automaton_chars))
-    found = documents.select(
-        *keep,
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.lit(0).cast("bigint").alias("n_hit"),
-        F.lit(None).cast("array<struct<start: bigint, end: bigint>>").alias("spans"),
-        F.lit(None).cast(f"array<{dict(windows.dtypes)['item_id']}>").alias("items"),
-        valid_text(),
-    )
-    for remaining in reversed(range(scans)):
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(scans)) == remaining)
-        automaton = documents.sparkSession.sparkContext.broadcast(_automaton(share))
-        schema = (found if remaining else found.drop("text")).schema
-        found = found.mapInArrow(partial(_scan, automaton, schema.names), schema)
-        if remaining:
-            found = staged(found)
-            automaton.destroy()
-    return found
-
-
-def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
-    texts = benchmark.select("item_id", F.explode(F.array(*fields)).alias("text"))
-    words = F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
-    windows = let(
-        words,
-        lambda own: F.transform(
-            indices(F.greatest(F.size(own) - size + 1, F.lit(1))), lambda at: F.array_join(F.slice(own, at + 1, size), " ")
-        ),
-    )
-    return texts.select("item_id", F.explode(windows).alias("window")).where("window <> ''").distinct()
-
-
-def _automaton(windows: DataFrame) -> ahocorasick.Automaton | None:
-    """Each window, between spaces so that only whole words match, with its number of words and its items."""
-    items_of = defaultdict(list)
-    for item, window in windows.collect():
-        items_of[window] += [] if item is None else [item]
-    automaton = ahocorasick.Automaton()
-    for window, items in items_of.items():
-        automaton.add_word(f" {window} ", (window.count(" ") + 1, items))
-    automaton.make_automaton()
-    return automaton if items_of else None
-
-
-def _scan(automaton: Broadcast, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add what the automaton finds to what the rows have from earlier scans."""
+    texts = benchmark.select("item_id", F.explode(F.array(*fields)).alias("text")).select("item_id", valid_text())
+    texts = texts.where(F.col("text").rlike(_WORD))
+    count = max(1, ceil((texts.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0) / automaton_words))
+    *earlier, last = (texts.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(count)) == share) for share in range(count))
+    nothing = {
+        "spans": F.lit(None).cast("array<struct<start: bigint, end: bigint>>"),
+        "items": F.lit(None).cast(f"array<{dict(texts.dtypes)['item_id']}>"),
+    }
+    rows = documents.select(F.struct(*keep).alias("carried"), valid_text()).withColumns(nothing)
+    if earlier:
+        digest = F.sha2("text", 256)
+        hits = (staged(_scanned(rows.withColumn("carried", digest), share, window).where("n_hit > 0").distinct()) for share in earlier)
+        together = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
+        known = stacked(hits).groupBy(F.col("carried").alias("digest")).agg(*together)
+        rows = lookup(rows.select("carried", "text", digest.alias("digest")), known, "digest").drop("digest")
+    return _scanned(rows, last, window).select("carried.*", "n_words", "n_hit", *nothing)
+
+
+def _normalised(batch: pa.RecordBatch) -> Words:
+    return split_words(batch["text"], _in_word, pc.ascii_lower)
+
+
+def _scanned(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add the occurrences of some benchmark ``items`` to the ``spans`` and ``items`` that the rows have so far."""
+    items, hashes, lengths = items.toArrow(), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for words in map(_normalised, slices(items.to_batches())):
+        hashes.append(words.hashes())
+        lengths.append(np.diff(words.text_offsets))
+    automaton = Automaton(np.concatenate(hashes), np.concatenate(lengths), window)
+    shared = rows.sparkSession.sparkContext.broadcast((automaton.arrays(), items["item_id"].combine_chunks()))
+    schema = rows.selectExpr("carried", "0L AS n_words", "0L AS n_hit", "spans", "items").schema.toNullable()
+    return rows.mapInArrow(partial(_scan, shared), schema)
+
+
+def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    automaton, item_ids = Automaton.from_arrays(shared.value[0]), shared.value[1]
     for batch in slices(batches):
-        words = split_words(batch["text"], _in_word, pc.ascii_lower)
+        words = _normalised(batch)
+        distinct = pa.array(words.hashes()).dictionary_encode()
+        ids = automaton.ids_of(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        firsts, afters, states = automaton.matches(ids, words.text_offsets)
+        rows = words.text_offsets.searchsorted(firsts, "right") - 1
+        found = np.column_stack([words.starts[firsts], words.ends[afters - 1]]) - words.text_starts[rows, None]
+
         spans = [[(span["start"], span["end"]) for span in own or ()] for own in batch["spans"].to_pylist()]
         items = [set(own or ()) for own in batch["items"].to_pylist()]
-        for row, span, named in _occurrences(automaton.value, words) if automaton.value else ():
-            spans[row].append(span)
-            items[row].update(named)
+        order = rows.argsort()
+        for own in np.split(order, run_starts(rows[order]))[1:]:
+            spans[rows[own[0]]] += found[own].tolist()
+            items[rows[own[0]]].update(item_ids.take(automaton.sources(states[own])).drop_null().to_pylist())
         hits = np.zeros(len(batch), np.int64)
         for row in np.flatnonzero(list(map(len, spans))):
             spans[row], hits[row] = _runs_of_words(np.array(spans[row]), words, row)
-        results = {"n_words": np.diff(words.text_offsets), "n_hit": hits, "spans": spans, "items": [*map(sorted, items)]}
-        yield pa.record_batch(
-            {name: pa.array(results[name], batch[name].type) if name in results else batch[name] for name in columns}
-        )
-
-
-def _occurrences(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple[int, tuple[int, int], list]]:
-    """The row, the span in the original text and the items of each match in the normalised texts."""
-    lengths = words.ends - words.starts + 1
-    spaces = offsets_of(lengths)
-    codes = np.append(words.codes[ranges(words.starts - 1, lengths)], np.uint32(0))
-    codes[spaces] = ord(" ")
-    normalised = codes.tobytes().decode("utf-32-le")
-    bounds = spaces[words.text_offsets].tolist()
-    for row, origin in enumerate(words.text_starts[:-1].tolist()):
-        for end, (size, items) in automaton.iter(normalised[bounds[row] : bounds[row + 1] + 1]):
-            following = spaces.searchsorted(bounds[row] + end)
-            yield row, (words.starts[following - size] - origin, words.ends[following - 1] - origin), items
+        lists = {"spans": pa.array(spans, batch["spans"].type), "items": pa.array([*map(sorted, items)], batch["items"].type)}
+        yield pa.record_batch({"carried": batch["carried"], "n_words": np.diff(words.text_offsets), "n_hit": hits, **lists})
 
 
 def _runs_of_words(spans: np.ndarray, words: Words, row: int) -> tuple[list[tuple[int, int]], int]:

@@ -1,9 +1,15 @@
 import hashlib
+import pickle
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from ledgerloom.llm import queries
+from ledgerloom.llm.arrays import offsets_of
+from ledgerloom.llm.automaton import Automaton
 from ledgerloom.llm.decontamination import find_contamination
 from tests.llm.corpora import by_id, frame, numbered, odd_documents, prose, read_rows
 
@@ -32,18 +38,48 @@ def brute_force(rows, items):
     return expected
 
 
-@pytest.mark.parametrize("automaton_chars", [10**6, 900])
-def test_odd_rows_and_items_match_brute_force_with_any_number_of_automata(spark, automaton_chars):
+@pytest.mark.parametrize("automaton_words", [10**6, 15])
+def test_odd_rows_and_items_match_brute_force_with_any_number_of_automata(spark, automaton_words):
     question = prose("question", 30).split()
     items = [(1, " ".join(question)), (10, "Naïve, BAYES?"), (2, "naïve bayes"), (2, "naïve bayes")]
     items += [(3, None), (4, "?!"), (None, "x"), (5, prose("long", 60_000)[-70:])]
     texts = [" ".join(question[:9]), "--".join(question[3:15]).upper(), "NAÏVE bayes", "so naïve_Bayes", "unnaïve bayes"]
     rows = numbered([*texts, "naïve", "bayes"]) + odd_documents()
-    result = find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS), automaton_chars=automaton_chars)
+    result = find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS), automaton_words=automaton_words)
     found = {doc_id: (row["n_words"], row["n_hit"], row["items"]) for doc_id, row in by_id(result, rows).items()}
     assert found == brute_force(rows, items)
 
 
+def flattened(texts):
+    return np.array([word for text in texts for word in text], np.uint64), np.array([*map(len, texts)], np.int64)
+
+
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=5),
+    st.lists(st.lists(st.integers(0, 3), max_size=30).map(lambda words: words * 5), max_size=4),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_occurrence_and_its_sources(items, texts, window):
+    patterns = [{tuple(item[at : at + window]) for at in range(max(len(item) - window + 1, bool(item)))} for item in items]
+    words, lengths = flattened(texts)
+    expected = [
+        (origin + at, origin + after, sources)
+        for origin, text in zip(offsets_of(lengths), texts)
+        for at in range(len(text))
+        for after in range(at + 1, min(at + window, len(text)) + 1)
+        if (sources := [number for number, own in enumerate(patterns) if tuple(text[at:after]) in own])
+    ]
+    automaton = Automaton.from_arrays(Automaton(*flattened(items), window).arrays())
+    matches = zip(*automaton.matches(automaton.ids_of(words), offsets_of(lengths)))
+    assert sorted((first, after, automaton.sources(state).tolist()) for first, after, state in matches) == expected
+
+
+def test_the_automaton_is_a_few_numbers_per_word_however_long_the_window():
+    words = np.random.default_rng(0).zipf(1.3, 100_000).astype(np.uint64)
+    for window in (10, 50):
+        assert len(pickle.dumps(Automaton(words, np.full(1000, 100), window).arrays())) < 36 * len(words)
+
+
 def test_spans_of_questions_and_answers_point_into_the_original(spark):
     items = spark.createDataFrame([("q1", "who wrote it", "ann lee")], ["item_id", "question", "answer"])
     text = "😀 So: WHO   wrote\nit? Ann Lee! Yes, (ann-lee)."
