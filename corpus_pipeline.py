@@ -16,10 +16,9 @@ from ledgerloom.llm.language_id import fit_languages, identify_languages
 from ledgerloom.llm.mixing import apply_mix, plan_mix
 from ledgerloom.llm.queries import MIX
 from ledgerloom.llm.tables import read_table, staged
-from ledgerloom.llm.token_shards import write_token_shards
+from ledgerloom.llm.token_shards import new_shard_folder, write_token_shards
 from ledgerloom.llm.tokenizer import Vocabulary
 from ledgerloom.session import configure
-from ledgerloom.sources.scratch import new_path
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -53,8 +52,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, shards: str | None = None) -> DataFrame:
-    """Write the tokens of every row to the folder ``shards``, or to scratch space, and return their index."""
-    return write_token_shards(docs, Vocabulary.load(), shards or new_path(configure(spark)))
+    """Write the tokens of every row to the folder ``shards``, or to the warehouse, and return their index."""
+    return write_token_shards(docs, Vocabulary.load(), shards or new_shard_folder(configure(spark)))
 
 
 STAGES = [

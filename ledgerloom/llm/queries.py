@@ -20,10 +20,9 @@ from ledgerloom.llm.quality_rules import apply_quality_rules
 from ledgerloom.llm.repeated_spans import remove_repeats
 from ledgerloom.llm.secret_scan import PATTERNS, scan_secrets
 from ledgerloom.llm.tables import read_table
-from ledgerloom.llm.token_shards import write_token_shards
+from ledgerloom.llm.token_shards import new_shard_folder, write_token_shards
 from ledgerloom.llm.tokenizer import Vocabulary
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
-from ledgerloom.sources.scratch import new_path
 
 PASS_SCORE = 0.3
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
@@ -127,9 +126,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str, shards: str | None = None, rank_file: str | None = None) -> DataFrame:
-    """Write all documents as shuffled token sequences to ``shards``, or to scratch space, and return the index."""
+    """Write all documents as shuffled token sequences to ``shards``, or to the warehouse, and return the index."""
     documents = read_table(spark, folder, "documents")
-    return write_token_shards(documents, Vocabulary.load(rank_file), shards or new_path(spark))
+    return write_token_shards(documents, Vocabulary.load(rank_file), shards or new_shard_folder(spark))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,16 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import binary_column, bytes_of, mix, offsets_of, ranges, slices
-from ledgerloom.llm.tables import lean_writes, staged, valid_text
+from ledgerloom.llm.tables import lean_writes, ordinal, staged, valid_text
 from ledgerloom.llm.tokenizer import BatchEncoder, Vocabulary
 from ledgerloom.sources.files import Folder
 
 MANIFEST = "manifest.json"
 
+# The copies of a row are dealt over this many passes through the corpus.
+MAX_EPOCHS = 16
+
+_PLAN = "plan.json"
 _ENCODER_BYTES = 6 << 20
 
 _INDEX = pa.schema(
@@ -69,6 +73,11 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
 
 
+def new_shard_folder(spark: SparkSession) -> str:
+    """An unused folder in Spark's warehouse, where shards outlast the application."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/token_shards/{uuid.uuid4().hex}"
+
+
 def feistel_slots(numbers: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray:
     """Where a keyed permutation of ``range(size)`` sends ``numbers``. It needs no table and no sort.
 
@@ -104,11 +113,15 @@ def write_token_shards(
     ``feistel_slots(i)``, and slot ``s`` lies in shard ``s // shard_sequences`` at a fixed stride, so a
     trainer reads straight through and can resume anywhere. The files depend only on the rows and ``key``.
 
+    The second copies of repeated rows follow after all first ones, and so on. So a document that a mix has
+    doubled does not meet itself in a sequence, which would teach a model to copy.
+
     The index has one row per sequence: ``slot``, ``sequence``, ``shard``, ``byte_offset``, ``n_tokens``
     without padding, the ``doc_ids`` in it and the ``sha256`` of its bytes.
 
     The shards are written in ``waves``, each of which shuffles only its own range of slots. A shard
-    appears by a rename, so tasks can be repeated. All executors must reach ``output`` through PyArrow.
+    appears by a rename, so tasks can be repeated. A run that stopped before its manifest is resumed by running it
+    again with the same rows and arguments: finished waves are skipped. All executors must reach ``output`` through PyArrow.
 
     Null and empty texts give only the end-of-text token, and long ones span sequences. A repeated row is
     written as often as it occurs. Null ids come last, and equal ids are ordered by a hash of the text.
@@ -116,21 +129,25 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     folder = Folder(spark, output)
-    if folder.has(MANIFEST) or folder.has("index"):
+    if folder.has(MANIFEST):
         raise FileExistsError(f"{output} already holds token shards")
     tokens = _tokenized(documents, vocabulary)
-    sizes = dict(tokens.groupBy("part").agg(F.sum("n_tokens")).collect())
-    part_starts = offsets_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)]))
-    layout = Layout(vocabulary.dtype, vocabulary.end_of_text, sequence_length, shard_sequences, int(part_starts[-1]), key)
+    starts, total, fingerprint = _stream_starts(tokens)
+    layout = Layout(vocabulary.dtype, vocabulary.end_of_text, sequence_length, shard_sequences, total, key)
+    indexed = _resumed_index(spark, folder, json.dumps({**layout._asdict(), "fingerprint": fingerprint}))
     per_wave = max(1, ceil(layout.n_shards / waves))
     for first in range(0, max(layout.n_shards, 1), per_wave):
-        cut = partial(_cut, layout, part_starts, range(first, first + per_wave))
+        shards = range(first, min(first + per_wave, layout.n_shards))
+        done = indexed and indexed.where(F.col("shard").between(first, shards.stop - 1)).select("shard").distinct()
+        if done and done.count() == len(shards):
+            continue
+        cut = partial(_cut, layout, starts, shards)
         pieces = tokens.mapInArrow(cut, "shard long, slot long, position long, doc_id long, tokens binary")
         tasks = min(per_wave, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranged = pieces.repartitionById(tasks, ((F.col("shard") - first) * tasks / per_wave).cast("int"))
         index = ranged.sortWithinPartitions("slot", "position").mapInArrow(partial(_write, layout, folder.uri), _INDEX_DDL)
         with lean_writes(spark):
-            index.write.mode("append").parquet(f"{output}/index")
+            (index.join(done, "shard", "left_anti") if done else index).write.mode("append").parquet(f"{output}/index")
     folder.create(MANIFEST, json.dumps(layout._asdict()))
     return spark.read.schema(_INDEX_DDL).parquet(f"{output}/index")
 
@@ -147,22 +164,46 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(file.read_at(layout.stride, offset), layout.dtype)
 
 
+def _resumed_index(spark: SparkSession, folder: Folder, plan: str) -> DataFrame | None:
+    """The index rows that a stopped run with the same ``plan`` has left, if there was one and it got so far."""
+    if not folder.has(_PLAN) and not folder.has("index"):
+        folder.create(_PLAN, plan)
+    elif not folder.has(_PLAN) or folder.read(_PLAN) != plan:
+        raise FileExistsError(f"{folder.path} holds unfinished shards of other rows or arguments")
+    return spark.read.schema(_INDEX_DDL).parquet(f"{folder.path}/index") if folder.has("index") else None
+
+
 def _tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's tokens, its range partition (``part``) and where its tokens start in that part."""
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    """Each document's tokens, its ``epoch``, its range partition (``part``) and where it starts among their tokens."""
+    order = ["ordinal", "digest"]
+    texts = documents.select(F.col("doc_id").cast("bigint"), ordinal(), valid_text()).withColumn("digest", F.xxhash64("doc_id", "text"))
+    copy = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
+    ordered = texts.repartitionByRange(*order).withColumn("epoch", (copy - 1) % MAX_EPOCHS).withColumn("part", F.spark_partition_id())
     tokenize = partial(_tokenize, documents.sparkSession.sparkContext.broadcast(vocabulary.ranks))
-    return staged(ordered.mapInArrow(tokenize, "doc_id long, part int, start long, n_tokens long, tokens binary"))
+    return staged(ordered.mapInArrow(tokenize, "doc_id long, digest long, epoch int, part int, start long, n_tokens long, tokens binary"))
 
 
 def _tokenize(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, position = BatchEncoder(Vocabulary(ranks.value)), 0
+    encode, positions = BatchEncoder(Vocabulary(ranks.value)), np.zeros(MAX_EPOCHS, np.int64)
     for batch in slices(batches, _ENCODER_BYTES):
         tokens, offsets = encode(batch["text"])
-        columns = {"start": position + offsets[:-1], "n_tokens": np.diff(offsets), "tokens": binary_column(tokens, offsets)}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], **columns})
-        position += len(tokens)
+        sizes, epochs, starts = np.diff(offsets), batch["epoch"].to_numpy(), np.empty(len(batch), np.int64)
+        for epoch in np.unique(epochs):
+            bounds = positions[epoch] + offsets_of(sizes[epochs == epoch])
+            starts[epochs == epoch], positions[epoch] = bounds[:-1], bounds[-1]
+        kept = {name: batch[name] for name in ("doc_id", "digest", "epoch", "part")}
+        yield pa.record_batch(kept | {"start": starts, "n_tokens": sizes, "tokens": binary_column(tokens, offsets)})
+
+
+def _stream_starts(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
+    """Where each epoch's parts start in the stream of all tokens, its length, and a fingerprint of all rows."""
+    parts = tokens.groupBy("epoch", "part").agg(F.sum("n_tokens"), F.bit_xor(F.xxhash64("digest", "epoch"))).collect()
+    sizes, fingerprint = np.zeros((MAX_EPOCHS, max((row.part for row in parts), default=0) + 1), np.int64), 0
+    for epoch, part, size, digest in parts:
+        sizes[epoch, part] = size
+        fingerprint ^= digest
+    offsets = offsets_of(sizes.ravel())
+    return offsets[:-1].reshape(sizes.shape), int(offsets[-1]), fingerprint
 
 
 def _cut(
@@ -171,7 +212,7 @@ def _cut(
     """Cut documents where sequences end, and give the pieces that belong to ``shards`` their slots."""
     length = layout.sequence_length
     for batch in batches:
-        starts = part_starts[batch["part"].to_numpy()] + batch["start"].to_numpy()
+        starts = part_starts[batch["epoch"].to_numpy(), batch["part"].to_numpy()] + batch["start"].to_numpy()
         ends = starts + batch["n_tokens"].to_numpy()
         counts = (ends - 1) // length - starts // length + 1
         sequences, rows = ranges(starts // length, counts), np.repeat(np.arange(len(batch)), counts)

@@ -1,4 +1,5 @@
 import hashlib
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledgerloom.llm import token_shards
 from ledgerloom.llm.token_shards import feistel_slots, read_sequences, shard_name, write_token_shards
 from ledgerloom.llm.tokenizer import BatchEncoder, Vocabulary
 from tests.llm.corpora import frame, numbered, odd_documents, prose
@@ -23,6 +25,24 @@ def test_slots_are_a_permutation(size, key):
     assert sorted(feistel_slots(np.arange(size), size, key)) == list(range(size))
 
 
+@given(st.integers(1, 10**12), st.integers(0, 10**12), st.integers(0, 9))
+def test_a_slot_is_that_of_a_plain_feistel_network(size, number, key):
+    def scrambled(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    round_keys, slot = struct.unpack("<6Q", hashlib.shake_128(str(key).encode()).digest(48)), number % size
+    while True:
+        left, right = divmod(slot, side)
+        for round_key in round_keys:
+            left, right = right, left ^ scrambled(right ^ round_key) % side
+        if (slot := left * side + right) < size:
+            break
+    assert feistel_slots(np.array([number % size]), size, key) == [slot]
+
+
 def test_slots_are_well_mixed_and_follow_the_key():
     first, second = (feistel_slots(np.arange(5000), 5000, key) for key in (1, 2))
     assert abs(np.corrcoef([np.arange(5000), first, second, np.roll(first, 1)]) - np.eye(4)).max() < 0.06
@@ -56,14 +76,41 @@ def test_shards_give_back_every_text_and_resume_anywhere(spark, vocabulary, tmp_
     stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in in_order])
     *texts, rest = np.split(stream, np.flatnonzero(stream == vocabulary.end_of_text) + 1)
     rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"]))
+    rows.append(rows.pop([row["doc_id"] for row in rows].index(9007)))
     assert vocabulary.encoding().decode_batch([text[:-1].tolist() for text in texts]) == [row["text"] or "" for row in rows]
-    assert not len(rest) and in_order[0].doc_ids[:3] == [-(2**63), 0, 1] and in_order[-1].doc_ids[-1] is None
+    assert not len(rest) and in_order[0].doc_ids[:3] == [-(2**63), 0, 1] and in_order[-1].doc_ids[-1] == 9007
     assert np.array_equal(list(read_sequences(str(tmp_path / "a"), first_slot=250)), sequences[250:])
 
     write_token_shards(frame(spark, rows[::-1]).repartition(5), vocabulary, str(tmp_path / "b"), **layout, waves=1)
     assert np.array_equal(list(read_sequences(str(tmp_path / "b"))), sequences)
 
 
+def test_copies_stay_apart_and_a_stopped_run_is_resumed_to_the_same_bytes(spark, vocabulary, tmp_path, monkeypatch):
+    def write(name, rows):
+        return write_token_shards(frame(spark, rows), vocabulary, str(tmp_path / name), 256, 4).orderBy("slot").collect()
+
+    def shards(name):
+        return {file.name: (file.read_bytes(), file.stat().st_mtime_ns) for file in (tmp_path / name).glob("shard-*")}
+
+    rows = numbered([prose(n, 20) for n in range(60)])
+    rows += rows[::2]
+    index = write("whole", rows)
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in index)
+
+    one_wave = iter([token_shards.lean_writes])
+    with monkeypatch.context() as faulty, pytest.raises(StopIteration):
+        faulty.setattr(token_shards, "lean_writes", lambda session: next(one_wave)(session))
+        write("stopped", rows)
+    first_wave = shards("stopped")
+    with pytest.raises(FileExistsError, match="other rows"):
+        write("stopped", [row | {"doc_id": -row["doc_id"]} for row in rows])
+    assert write("stopped", rows) == index
+    assert first_wave and first_wave.items() < shards("stopped").items()
+    assert {name: content for name, (content, _) in shards("stopped").items()} == {
+        name: content for name, (content, _) in shards("whole").items()
+    }
+
+
 def test_no_documents_give_no_shards_and_a_folder_is_not_overwritten(spark, vocabulary, tmp_path):
     assert write_token_shards(frame(spark, []), vocabulary, str(tmp_path)).isEmpty()
     assert not list(read_sequences(str(tmp_path)))
