@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import category
 from ledgerloom.models.training import Learner, bounded_regression, predictions
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, stacked
 from ledgerloom.policy import RATING_RANGE
 from ledgerloom.sources.bank import Source, open_bank
+from ledgerloom.sources.counts import Tally
 from ledgerloom.sources.scratch import materialize
 
 # Models are tested on the newest tickets, as they will be used on tickets that are newer still.
@@ -24,6 +25,10 @@ _WORDS = r"regexp_extract_all(lower(upper(coalesce(text, ''))), r'[\p{L}\p{N}]+|
 # How much more a category's own term frequencies count than those of all tickets, which smooth them.
 _OWN_WEIGHT = 9
 
+# How many categories of each term are tried first, and by what factor that grows for tickets still in doubt.
+_FIRST_DEPTH = 16
+_DEPTH_GROWTH = 8
+
 
 def _is_held_out(test_from: date) -> Column:
     return F.coalesce(F.col("created_date") >= test_from, F.lit(True)).alias("held_out")
@@ -56,7 +61,8 @@ class Router:
 
     Staff type categories freely, so their number grows with the tickets. All are learned, and nothing of the
     model is collected. Terms are smoothed towards their overall frequency, which makes a term that a
-    category has never had count the same for all categories, so it needs no row.
+    category has never had count the same for all categories, so it needs no row. The weight of the
+    empty term is the category's prior. No weight is negative.
     """
 
     weights: DataFrame
@@ -64,14 +70,10 @@ class Router:
     @classmethod
     def fit(cls, training: DataFrame) -> Router:
         counts = materialize(_terms(training, "label").groupBy("term", F.col("label").alias("category")).count())
-        prior = F.log(F.sum(F.when(F.col("term") == "", F.col("count")))).alias("prior")
-        categories = counts.groupBy("category").agg(F.sum("count").alias("in_category"), prior)
+        categories = counts.groupBy("category").agg(F.sum("count").alias("in_category"))
         terms = counts.groupBy("term").agg((F.sum("count") / counts.agg(F.sum("count")).first()[0]).alias("overall"))
-        weight = F.expr(f"if(term = '', 0, log1p({_OWN_WEIGHT} * count / in_category / overall)) AS weight")
-        # Of the categories that share no term with a ticket, only the commonest can win.
-        counts = counts.where((F.col("term") != "") | (F.col("category") == _commonest_label(training)))
-        rows = lookup(lookup(counts, categories, "category"), terms, "term")
-        return cls(materialize(rows.select("term", "category", "prior", weight)))
+        weight = F.expr(f"if(term = '', ln(count), log1p({_OWN_WEIGHT} * count / in_category / overall)) AS weight")
+        return cls(materialize(lookup(lookup(counts, categories, "category"), terms, "term").select("term", "category", weight)))
 
     @classmethod
     def load(cls, path: str) -> Router:
@@ -81,11 +83,41 @@ class Router:
         self.weights.write.parquet(path)
 
     def transform(self, tickets: DataFrame) -> DataFrame:
-        """Add ``prediction``: the likeliest category, and the first by name of several."""
-        matches = _terms(tickets, "ticket_id").join(self.weights, "term").groupBy("ticket_id", "category")
-        costs = matches.agg(F.round(-F.max("prior") - F.sum("weight"), 9).alias("cost"))
-        best = costs.groupBy("ticket_id").agg(F.min(F.struct("cost", "category"))["category"].alias("prediction"))
-        return tickets.join(best, "ticket_id")
+        """Add ``prediction``: the likeliest category, and the first by name of several.
+
+        A common word has a weight for every category, so tickets are not joined to all weights of their terms.
+        This is the threshold algorithm (Fagin, Lotem and Naor 2003): only the categories that lead for one of a
+        ticket's terms are scored, and more only if the weights just behind the leaders could together do better.
+        """
+        terms, depth, routed = _terms(tickets, "ticket_id"), _FIRST_DEPTH, []
+        while True:
+            in_doubt = Tally(self._best_of_leaders(terms, depth), F.col("in_doubt"))
+            verdicts = materialize(in_doubt.rows)
+            routed.append(verdicts.where("NOT in_doubt").drop("in_doubt"))
+            if not in_doubt.count():
+                return tickets.join(stacked(routed), "ticket_id")
+            terms, depth = terms.join(verdicts.where("in_doubt"), "ticket_id", "left_semi"), depth * _DEPTH_GROWTH
+
+    def _best_of_leaders(self, terms: DataFrame, depth: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"), "category"))
+        ranked = self.weights.withColumn("rank", rank).where(F.col("rank") <= depth + 1)
+        heads = ranked.groupBy("term").agg(
+            F.expr(f"collect_list(category) FILTER (WHERE rank <= {depth}) AS leaders"),
+            F.expr(f"max(struct(weight, category)) FILTER (WHERE rank > {depth}) AS next"),
+        )
+        terms = materialize(lookup(terms, heads, "term", "inner"))
+        # A category that is not tried reaches this cost only by tying with every ``next``, and so comes after them.
+        bound = F.struct(F.round(-F.sum("next.weight"), 9).alias("cost"), F.max("next.category").alias("category"))
+        tried = terms.select("ticket_id", F.explode("leaders").alias("category")).distinct()
+        costs = self._costs(tried.join(terms.select("ticket_id", "term"), "ticket_id"))
+        best = costs.groupBy("ticket_id").agg(F.min(F.struct("cost", "category")).alias("best"))
+        return best.join(terms.groupBy("ticket_id").agg(bound.alias("bound")), "ticket_id").selectExpr(
+            "ticket_id", "best.category AS prediction", "bound.cost IS NOT NULL AND bound < best AS in_doubt"
+        )
+
+    def _costs(self, pairs: DataFrame) -> DataFrame:
+        weighed = lookup(pairs, self.weights, ["term", "category"], "inner")
+        return weighed.groupBy("ticket_id", "category").agg(F.round(-F.sum("weight"), 9).alias("cost"))
 
 
 def _routing_accuracy(training: DataFrame, tested: DataFrame) -> dict:

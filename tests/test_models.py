@@ -1,4 +1,8 @@
+from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
+from math import log, log1p
+from random import Random
 
 import numpy as np
 import pytest
@@ -9,7 +13,7 @@ from ledgerloom.models.anomalies import BANK_WEIGHT, unusual_cash_activity
 from ledgerloom.models.credit import credit_score_model
 from ledgerloom.models.forecast import FORECAST_FROM, FORECASTS, branch_cash_forecast
 from ledgerloom.models.segments import CENTRES, TOTALS, customer_segments
-from ledgerloom.models.tickets import feedback_rating_model, ticket_category_model
+from ledgerloom.models.tickets import Router, feedback_rating_model, ticket_category_model
 from ledgerloom.schema import EXTRACTS
 from tests.rows import account, at, branch, customer, event, read_extracts, ticket, values
 
@@ -92,6 +96,35 @@ def test_rare_categories_are_routed_like_common_ones(spark, bank_of):
     assert predicted(routed.where("held_out")) == [f"topic {topic}" for topic in range(500)]
 
 
+def test_routes_are_those_of_naive_bayes_over_all_categories(spark):
+    def terms_of(text):
+        return {"", *text.split(), *map(" ".join, pairwise(text.split()))}
+
+    def cost(text, category):
+        evidence = (9 * counts[term, category] / sizes[category] * counts.total() / seen[term] for term in terms_of(text) & seen.keys() - {""})
+        return round(-log(counts["", category]) - sum(map(log1p, evidence)), 9)
+
+    random = Random(0)
+    rows = [(n, f"c{random.randrange(150)}", " ".join(random.choices("abcde", k=random.randrange(9)))) for n in range(700)]
+    counts, sizes, seen = Counter((term, label) for _, label, text in rows[:600] for term in terms_of(text)), Counter(), Counter()
+    for (term, label), count in counts.items():
+        sizes[label] += count
+        seen[term] += count
+    tickets = spark.createDataFrame(rows, "ticket_id long, label string, text string")
+    expected = [min((cost(text, category), category) for category in sizes)[1] for _, _, text in rows]
+    assert predicted(Router.fit(tickets.where("ticket_id < 600")).transform(tickets)) == expected
+
+
+def test_routing_twice_the_tickets_into_twice_the_categories_is_twice_the_work(spark, monkeypatch):
+    joined, costs = [], Router._costs
+    monkeypatch.setattr(Router, "_costs", lambda router, pairs: joined.append(pairs.count()) or costs(router, pairs))
+    for size in (500, 1000):
+        text = f"'please help me with' || if(id % 10 = 0, '', ' word' || id % {size}) AS text"
+        tickets = spark.range(2 * size).selectExpr("id AS ticket_id", f"string(id % {size}) AS label", text)
+        Router.fit(tickets).transform(tickets)
+    assert len(joined) == 2 and joined[1] < 2.1 * joined[0]
+
+
 def test_one_blank_example_is_enough_to_predict(spark, bank_of):
     bank = bank_of(
         customers=[customer(1, cust_birth_date=None), customer(2, credit_score=900)],
