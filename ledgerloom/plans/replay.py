@@ -46,9 +46,9 @@ from ledgerloom.operators.paired_balances import balance_after, is_covered, pair
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_DATE
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.bank import Bank, Source, open_bank
+from ledgerloom.sources.bank import Bank, Source, not_in, open_bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, materialize_if_any
 from ledgerloom.sources.warehouse import no_rows
 
 # A card id can be issued again once its owner is deleted, so a card is its id and the turn since which it exists.
@@ -77,23 +77,31 @@ _SUBJECTS = {
 }
 
 
-def unjudged_requests(
-    bank: Bank, changes: DataFrame, paying: DataFrame, kinds: Collection[str], ssn_key: str | None
-) -> DataFrame:
-    """The requests of some ``kinds`` in the two feeds that have not been judged yet, once each, as one table.
+def unjudged_requests(bank: Bank, feed: DataFrame, kinds: Collection[str], ssn_key: str | None, *carried: Column) -> DataFrame:
+    """The requests of some ``kinds`` that have not been judged yet, once each, with aggregates over their copies.
 
-    It may be stored, because the values of a new customer are read into ``new_customer`` with the SSN encrypted.
+    ``feed`` has ``request_type`` and the columns of either feed or both. The result may be stored, because the
+    values of a new customer are read into ``new_customer``, with the SSN encrypted.
     """
 
-    def of_type(kind: str) -> DataFrame:
-        rows = pending(bank, paying if kind == PAY_CARD else changes, kind)
-        if kind == ADD_CUSTOMER:
-            rows = customers.read_new_customers(rows, ssn_key)
-            rows = rows.select("request_id", "requested_at", F.struct(*_NEW_CUSTOMER).alias("new_customer"))
-        return rows.withColumn("request_type", F.lit(kind))
-
-    rows = stacked([no_rows(bank.spark, _REQUEST), *side_by_side(bank.spark, [partial(of_type, kind) for kind in kinds])])
-    return rows.withColumn("is_payment", F.col("request_type") == PAY_CARD)
+    def argument(name: str) -> Column:
+        users = [kind for kind, names in ARGUMENTS.items() if name in names]
+        return F.when(F.col("request_type").isin(users), F.col(name)).alias(name)
+
+    nothing = no_rows(bank.spark, _REQUEST)
+    feed = stacked([nothing, feed.where(F.col("request_type").isin(*kinds))])
+    if logged := [kind for kind in kinds if bank.stores(outcome_log(kind))]:
+        logs = stacked(bank[outcome_log(kind)].selectExpr(f"'{kind}' AS request_type", "request_id") for kind in logged)
+        feed = not_in(feed, logs, logs.columns, clustered_by="request_id")
+    arguments = map(argument, dict.fromkeys(name for names in ARGUMENTS.values() for name in names))
+    is_payment = (F.col("request_type") == PAY_CARD).alias("is_payment")
+    requests = feed.groupBy("request_type", "request_id", "requested_at", *arguments).agg(is_payment, *carried)
+    is_new_customer = F.col("request_type") == ADD_CUSTOMER
+    parts = [nothing, requests.where(~is_new_customer)]
+    if ADD_CUSTOMER in kinds:
+        read = customers.read_new_customers(requests.where(is_new_customer), ssn_key)
+        parts.append(read.withColumn("new_customer", F.struct(*_NEW_CUSTOMER)).drop(*_NEW_CUSTOMER))
+    return stacked(parts)
 
 
 class RequestLog:
@@ -106,7 +114,9 @@ class RequestLog:
     @classmethod
     def of_feeds(cls, bank: Bank, ssn_key: str) -> RequestLog:
         """All requests of the bank's two feeds that have not been judged yet."""
-        return cls(unjudged_requests(bank, bank["change_requests"], bank["payment_requests"], ARGUMENTS, ssn_key), ARGUMENTS)
+        changes = bank["change_requests"].where(F.col("request_type") != PAY_CARD)
+        feed = stacked([changes, bank["payment_requests"].withColumn("request_type", F.lit(PAY_CARD))])
+        return cls(unjudged_requests(bank, feed, ARGUMENTS, ssn_key), ARGUMENTS)
 
     def has(self, *kinds: str) -> bool:
         return not self._kinds.isdisjoint(kinds)
@@ -168,11 +178,26 @@ def _issue_cards(bank: Bank, log: RequestLog, deletions: DataFrame | None) -> _E
     return _Existence(deletions, issues, lookup(all_cards, departures, "customer_id"))
 
 
-def _first_blocks(card_updates: DataFrame, owned: DataFrame) -> DataFrame:
-    """``customer_id`` and ``turn`` of the blocks that some cards would get if their owners stayed."""
-    updates = card_updates.join(cards.card_openings(owned, "customer_id", "since"), "card_id")
-    updates = materialize(updates.where("valid AND since < turn"))
-    return cards.card_update_outcomes(updates, CARD, ["turn"]).where("blocked").select("customer_id", "turn")
+def _held_by_blocks(card_updates: DataFrame, some_cards: DataFrame, leaving: DataFrame) -> DataFrame | None:
+    """The ``leaving`` customers for whom one of some cards is blocked before they leave, or ``None`` if nobody."""
+    owned = cards.card_openings(lookup(some_cards, leaving, "customer_id", "inner"), "customer_id", "since", "until")
+    updates = materialize_if_any(card_updates.join(owned, "card_id").where("valid AND since < turn AND turn < until"))
+    if updates is None:
+        return None
+    return materialize_if_any(cards.card_update_outcomes(updates, CARD, ["turn"]).where("blocked").select("customer_id").distinct())
+
+
+def _refusing(deletions: DataFrame, held: DataFrame | None) -> DataFrame:
+    if held is None:
+        return deletions
+    outcome = F.expr("if(is_held, 'still_referenced', outcome)")
+    return materialize(flag_matches(deletions, held, "is_held").withColumn("outcome", outcome).drop("is_held"))
+
+
+def _same_customers(some: DataFrame | None, others: DataFrame | None) -> bool:
+    if some is None or others is None:
+        return some is others
+    return some.union(others).groupBy("customer_id").count().where("count = 1").isEmpty()
 
 
 def _settle_existence(
@@ -188,20 +213,13 @@ def _settle_existence(
     hopeful = materialize(guards.judge_deletions(bank, log[DELETE_CUSTOMER], as_of, openings))
     if not log.has(UPDATE_CARD):
         return _issue_cards(bank, log, hopeful)
-    leaving = guards.departures_of(hopeful)
-
-    def held_by_blocks(all_cards: DataFrame) -> DataFrame:
-        blocks = _first_blocks(card_updates, lookup(all_cards, leaving, "customer_id", "left_semi"))
-        in_time = lookup(blocks, leaving, "customer_id", "inner").where("turn < until")
-        return materialize(in_time.select("customer_id").distinct())
-
-    held = held_by_blocks(_stored_cards(bank))
+    hopeful = _refusing(hopeful, _held_by_blocks(card_updates, _stored_cards(bank), guards.departures_of(hopeful)))
+    held = None
     while True:
-        deletions = flag_matches(hopeful, held, "is_held")
-        deletions = materialize(deletions.withColumn("outcome", F.expr("if(is_held, 'still_referenced', outcome)")))
-        existence = _issue_cards(bank, log, deletions)
-        assumed, held = held, held_by_blocks(existence.cards)
-        if held.union(assumed).groupBy("customer_id").count().where("count = 1").isEmpty():
+        existence = _issue_cards(bank, log, _refusing(hopeful, held))
+        issued = existence.cards.where(F.col("since") > _BEFORE_ALL_TURNS).drop("until")
+        assumed, held = held, _held_by_blocks(card_updates, issued, guards.departures_of(hopeful))
+        if _same_customers(assumed, held):
             return existence
 
 

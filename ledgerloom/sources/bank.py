@@ -36,6 +36,17 @@ def around(rows: DataFrame, column: str) -> Column:
     return F.expr(" OR ".join(f"{column} BETWEEN {low} AND {high}" for *_, low, high in ranges) or "false")
 
 
+def not_in(rows: DataFrame, log: DataFrame, key: list[str], clustered_by: str) -> DataFrame:
+    """The ``rows`` whose key is not in ``log``.
+
+    A log is far larger than a batch. So it is read only near the batch's values of ``clustered_by``, a
+    day or a number in which copies agree, and cut down to the batch's keys before it is subtracted.
+    """
+    nearby = log.where(around(rows, clustered_by)).select(*key)
+    # Spark cannot split a hot key on the right of a semi join, so copies are combined before it.
+    return rows.join(nearby.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
+
+
 class Bank:
     """Tables by name: ``bank["accounts"]``.
 
@@ -139,16 +150,8 @@ class Bank:
         return self[parent.name].join(entries, parent.key, "left")
 
     def unseen(self, rows: DataFrame, log: str, key: list[str], clustered_by: str) -> DataFrame:
-        """The ``rows`` whose key is not yet in the table ``log``. This is what makes a rerun harmless.
-
-        A log is far larger than a batch. So it is read only near the batch's values of ``clustered_by``, a
-        day or a number in which copies agree, and cut down to the batch's keys before it is subtracted.
-        """
-        if not self.stores(log):
-            return rows
-        nearby = self[log].where(around(rows, clustered_by)).select(*key)
-        # Spark cannot split a hot key on the right of a semi join, so copies are combined before it.
-        return rows.join(nearby.join(rows.select(*key).distinct(), key, "left_semi"), key, "left_anti")
+        """The ``rows`` that are ``not_in`` the table ``log`` yet. This is what makes a rerun harmless."""
+        return not_in(rows, self[log], key, clustered_by) if self.stores(log) else rows
 
     @contextmanager
     def change(self) -> Iterator[Change]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.clock import moment
 from ledgerloom.jobs.guards import LOGINS, online_customers
-from ledgerloom.jobs.requests import DELETE_CUSTOMER, PAY_CARD, outcome_log
+from ledgerloom.jobs.requests import DELETE_CUSTOMER, outcome_log
 from ledgerloom.plans.replay import RequestLog, judge_log, record_replay, unjudged_requests
 from ledgerloom.plans.undo import WRITERS, keep_before_images, take_back
 from ledgerloom.policy import BUSINESS_DATE
@@ -33,7 +33,7 @@ from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.amendments import Amendments, records_without
-from ledgerloom.streaming.journal import REQUEST_KEY, Overtaken, overtaken_by, write_journal
+from ledgerloom.streaming.journal import Overtaken, overtaken_by, write_journal
 
 # The notes that the runs leave in the warehouse.
 RUNS = "request_runs"
@@ -60,12 +60,6 @@ def open_books(bank: Bank) -> Iterator[Bank]:
             draft.warehouse.commit({}, {_TABLES_LEFT: fingerprint(draft)})
 
 
-def _new_requests(bank: Bank, batch: DataFrame, kinds: Collection[str], ssn_key: str | None) -> DataFrame:
-    requests = unjudged_requests(bank, batch, batch.where(F.col("request_type") == PAY_CARD), kinds, ssn_key)
-    arrivals = batch.groupBy(*REQUEST_KEY).agg(F.min("arrived_at").alias("arrived_at"))
-    return materialize(requests.join(arrivals, REQUEST_KEY))
-
-
 def _rewound(bank: Bank, change: Change, overtaken: Overtaken) -> Bank:
     """Undo the overtaken judgements in ``change``, and return the bank as it was without them."""
     undo = [partial(take_back, bank, change, name, overtaken.rows, overtaken.first_run) for name in WRITERS]
@@ -115,4 +109,5 @@ def judge_on_delivery(
     """
     as_of = as_of or date.fromisoformat(bank.warehouse.notes.get(_LAST_DATE, BUSINESS_DATE.isoformat()))
     with open_books(bank) as draft, draft.change() as change:
-        _run(draft, change, _new_requests(draft, batch, kinds, ssn_key), kinds, as_of, first_id)
+        new = unjudged_requests(draft, batch, kinds, ssn_key, F.min("arrived_at").alias("arrived_at"))
+        _run(draft, change, materialize(new), kinds, as_of, first_id)
