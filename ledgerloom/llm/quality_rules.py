@@ -2,33 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import array_sum, indices, let
-from ledgerloom.llm.tables import WORD, Columns, staged, staged_facts
+from ledgerloom.llm.robust import chi_square_quantile, robust_distances
+from ledgerloom.llm.tables import WORD, Columns, staged
 from ledgerloom.operators.joins import lookup
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
-# The statistics that are compared, transformed to be roughly normal. The divisor of each is the
-# smallest spread that matters in it: the scatter of a group is never taken to be less.
-FEATURES = {
-    "word_length": "ln(word_chars / n_words) / 0.08",
-    "symbols": "sqrt(n_symbols / word_chars) / 0.04",
-    "capitals": "sqrt(n_capitals / word_chars) / 0.08",
-    "duplicate_lines": "sqrt(n_dup_lines / n_lines) / 0.2",
-    "repeated_windows": "sqrt(n_repeat_words / n_words) / 0.2",
-    "doubled_words": "sqrt(n_doubled_words / n_words) / 0.08",
-}
-
-# Distances are ranked in bins of equal ratio. There are a few thousand at most, whatever a group's size.
-_BINS_PER_E = 200
+# The counts whose rates per word are compared. A repeated passage counts once for each pair of windows.
+COUNTS = ("word_chars", "n_symbols", "n_capitals", "n_dup_lines", f"n_repeat_words / {2 * REPEAT_WINDOW}", "n_doubled_words")
 
 
 def text_statistics(documents: DataFrame, keep: Columns = ("doc_id",)) -> DataFrame:
@@ -91,103 +80,33 @@ def _repeated_words(words: Column) -> Column:
 def apply_quality_rules(
     documents: DataFrame,
     by: Sequence[str] = ("lang", "source"),
-    features: Mapping[str, str] = FEATURES,
-    max_distance: float = 5.5,
+    counts: Sequence[str] = COUNTS,
+    false_alarms: float = 1e-6,
 ) -> DataFrame:
     """``doc_id``, the ``text_statistics``, ``base_failed``, ``distance`` and ``kept`` for every row.
 
     A text fails the base rules if it has under 20 words, or if over 30% of them are in repeated windows.
-    Null and empty texts fail them. Such a text has no distance and no say in the estimates. Any other
-    is kept if its ``robust_distances`` within its group is at most ``max_distance``.
-
-    Null is a group value like any other. A document alone in its group has distance 0. Repeated rows
-    and rows with a null id all count and are all returned. Other columns are ignored.
+    Null and empty texts fail them. Such a text has no distance and no say in the estimates. Any other is
+    the point of the square roots of its ``counts`` per word, which are roughly normal. It is kept unless its
+    ``robust_distances`` within its group is one that only a share ``false_alarms`` of normal points exceed. The
+    rates of a short text are less certain, so its distance is scaled to the group's typical number of words.
+
+    Null is a group value like any other. A document alone in its group has distance 0. Texts of any length are
+    read whole. Repeated rows and rows with a null id all count and are all returned. Other columns are ignored,
+    and an empty table gives no rows.
     """
     group = F.to_json(F.struct(*by)).alias("group")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = staged(text_statistics(documents, ["doc_id", group])).withColumn("base_failed", failed)
-    points = measured.where("NOT base_failed").withColumn("point", F.array(*map(F.expr, features.values())))
-    judged = robust_distances(points, len(features)).unionByName(measured.where("base_failed"), True)
-    kept = F.coalesce(F.col("distance") <= max_distance, F.lit(False))
-    return judged.withColumn("kept", kept).drop("group", "point")
-
-
-def robust_distances(points: DataFrame, size: int, tolerance: float = 0.01, max_steps: int = 30) -> DataFrame:
-    """Add the Mahalanobis ``distance`` of each ``point``, an array of ``size`` numbers, within its ``group``.
-
-    Centre and scatter are the minimum-covariance-determinant estimates: those of the half of the group
-    whose covariance has the least determinant. They are found by concentration steps (Rousseeuw and Van
-    Driessen 1999) from the median and from the mean, until no log-determinant falls by ``tolerance``.
-    The identity is added to the covariance (as in Boudt et al. 2020), so constant statistics, tiny groups
-    and groups full of copies need no special case.
-    """
-    fitted = staged_facts(points.select("group", "point"))
-    estimates = staged_facts(_starts(fitted, size))
-    for _ in range(max_steps):
-        estimates = staged_facts(_concentrated(fitted, estimates, size))
-        if estimates.where(F.col("previous") - F.col("log_determinant") > tolerance).isEmpty():
-            break
-    least = F.min_by(F.struct("centre", "factor"), F.struct(F.round("log_determinant", 9), "start"))
-    best = estimates.groupBy("group").agg(least.alias("best")).select("group", "best.*")
-    return _with_distance(lookup(points, best, "group", "inner"), size).select(*points.columns, "distance")
-
-
-def _starts(points: DataFrame, size: int) -> DataFrame:
-    axes = [F.col("point")[axis] for axis in range(size)]
-    medians = F.array(*(F.percentile_approx(F.round(axis), 0.5, 1000) for axis in axes))
-    centres = points.groupBy("group").agg(F.array(medians, F.array(*map(F.avg, axes))).alias("centres"))
-    return centres.select(
-        "group",
-        F.posexplode("centres").alias("start", "centre"),
-        F.lit([[float(row == column) for column in range(row + 1)] for row in range(size)]).alias("factor"),
-        F.lit(float("inf")).alias("log_determinant"),
-    )
-
 
-def _with_distance(rows: DataFrame, size: int) -> DataFrame:
-    """Solve ``factor * z = point - centre`` by forward substitution. The distance is the length of ``z``."""
-    for row in range(size):
-        known = "".join(f" - factor[{row}][{column}] * z{column}" for column in range(row))
-        rows = rows.selectExpr("*", f"(point[{row}] - centre[{row}]{known}) / factor[{row}][{row}] AS z{row}")
-    return rows.selectExpr("*", f"sqrt({' + '.join(f'z{row} * z{row}' for row in range(size))}) AS distance")
-
-
-def _concentrated(points: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
-    """One concentration step: the estimates of the half of each group that is nearest to the old estimates.
-
-    Moments are summed per distance bin before the shuffle, so no task sees the rows of a large group.
-    The bin in which the half ends counts in proportion, which also settles ties.
-    """
-    pairs = list(combinations_with_replacement(range(size), 2))
-    terms = {f"m{i}": f"point[{i}]" for i in range(size)} | {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
-    rows = _with_distance(lookup(points, estimates, "group", "inner"), size)
-    fit = ["group", "start", "log_determinant"]
-    bins = rows.groupBy(*fit, F.floor(F.log1p("distance") * _BINS_PER_E).alias("bin")).agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-    )
-    whole = Window.partitionBy(*fit)
-    half = F.floor(F.sum("n").over(whole) / 2) + 1
-    nearer = F.sum("n").over(whole.orderBy("bin")) - F.col("n")
-    inside = bins.withColumn("share", F.least((half - nearer) / F.col("n"), F.lit(1.0))).where("share > 0")
-    moments = inside.groupBy(*fit).agg(*(F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in terms))
-    return _factorized(moments.withColumnRenamed("log_determinant", "previous"), size)
-
-
-def _factorized(moments: DataFrame, size: int) -> DataFrame:
-    """The centre, and the Cholesky factor of the covariance plus the identity, from the means of products."""
-    for column in range(size):
-        rest = {
-            row: f"m{column}_{row} - m{column} * m{row}" + "".join(f" - f{row}_{k} * f{column}_{k}" for k in range(column))
-            for row in range(column, size)
-        }
-        moments = moments.selectExpr("*", f"sqrt(1 + {rest.pop(column)}) AS f{column}_{column}")
-        moments = moments.selectExpr("*", *(f"({rest[row]}) / f{column}_{column} AS f{row}_{column}" for row in rest))
-    axes = range(size)
-    return moments.select(
-        "group",
-        "start",
-        F.array(*(f"m{axis}" for axis in axes)).alias("centre"),
-        F.array(*(F.array(*(f"f{row}_{column}" for column in range(row + 1))) for row in axes)).alias("factor"),
-        sum(2 * F.log(f"f{axis}_{axis}") for axis in axes).alias("log_determinant"),
-        "previous",
-    )
+    def roots(more: int) -> Column:
+        return F.array(*(F.sqrt((F.expr(count) + more) / F.col("n_words")) for count in counts))
+
+    # A count cannot show less than half of what one more occurrence would add.
+    resolution = F.zip_with(roots(1), roots(0), lambda higher, own: (higher - own) / 2)
+    points = measured.where("NOT base_failed").withColumns({"point": roots(0), "resolution": resolution})
+    typical = points.groupBy("group").agg(F.exp(F.avg(F.log("n_words"))).alias("typical_words"))
+    judged = lookup(robust_distances(points, len(counts)), typical, "group", "inner")
+    judged = judged.select(*measured.columns, F.expr("distance * sqrt(least(n_words / typical_words, 1)) AS distance"))
+    kept = F.coalesce(F.col("distance") ** 2 <= chi_square_quantile(1 - false_alarms, len(counts)), F.lit(False))
+    return judged.unionByName(measured.where("base_failed"), True).withColumn("kept", kept).drop("group")

@@ -1,9 +1,10 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm import quality_rules, queries
+from ledgerloom.llm import quality_rules, queries, robust
 from tests.llm.corpora import by_id, document, frame, numbered, odd_documents, prose, read_rows, words_of
 
 
@@ -51,15 +52,52 @@ def test_outliers_are_judged_within_their_own_group(spark):
     assert {doc_id for doc_id, row in found.items() if not row["kept"]} == set(range(16))
 
 
-def test_distances_are_those_of_the_tightest_half(spark):
+def styled(long_words, capitals, words=2000):
+    """A text with these shares of long words and of capitalised ones."""
+    return " ".join("wW"[n < capitals * words] + f"{n:04d}" + "long" * (n < long_words * words) for n in range(words))
+
+
+def test_the_groups_own_covariance_decides(spark):
+    random = np.random.default_rng(0)
+
+    def group(name, covariance):
+        shares = random.multivariate_normal([0.5, 0.5], covariance, 300).tolist()
+        return [document(None, styled(*pair), source=name) for pair in shares]
+
+    rows = group("linked", [[0.01, 0.0099], [0.0099, 0.01]]) + group("loose", np.eye(2) / 100) + group("tight", np.eye(2) / 10_000)
+    probes = [(name, shares) for name in ("linked", "loose", "tight") for shares in ((0.6, 0.6), (0.6, 0.4))]
+    rows += [document(n, styled(*shares), source=name) for n, (name, shares) in enumerate(probes)]
+    found = quality_rules.apply_quality_rules(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.kept for row in found] == [True] * 900 + [True, False, True, True, False, False]
+
+
+def points_table(spark, groups):
+    rows = [(group, n, point.tolist(), [1e-9] * len(point)) for group, points in enumerate(groups) for n, point in enumerate(points)]
+    return spark.createDataFrame(rows, ["group", "n", "point", "resolution"])
+
+
+def test_with_enough_draws_the_tightest_half_is_that_of_an_exhaustive_search(spark, monkeypatch):
+    monkeypatch.setattr(robust, "SMALL_GROUP", 0)
     random = np.random.default_rng(0)
-    core = random.normal(size=(51, 3)) @ [[9, 6, 0], [0, 2, 3], [0, 0, 1]]
-    points = np.vstack([core, random.normal(500, 100, size=(49, 3))])
-    table = spark.createDataFrame([(n, "g", point.tolist()) for n, point in enumerate(points)], ["n", "group", "point"])
-    away = points - core.mean(axis=0)
-    expected = np.sqrt((away @ np.linalg.inv(np.cov(core.T, bias=True) + np.eye(3)) * away).sum(axis=1))
-    found = quality_rules.robust_distances(table, 3).orderBy("n").collect()
-    assert [row.distance for row in found] == pytest.approx(expected)
+    groups = [np.vstack([random.normal(size=(9, 2)) @ [[0.03, 0.02], [0, 0.01]], random.normal(0.3, 0.2, (4, 2))]) for _ in range(6)]
+    for points, found in zip(groups, robust.tightest_halves(points_table(spark, groups), 2, draws=60).orderBy("group").collect()):
+        half = min(map(np.array, combinations(points, 8)), key=lambda some: np.linalg.det(np.cov(some.T)))
+        covariance = robust.consistency_factor(0.5, 2) * np.cov(half.T, bias=True)
+        assert found.centre == pytest.approx(half.mean(axis=0))
+        assert found.log_determinant == pytest.approx(np.log(np.linalg.det(covariance)))
+
+
+def test_normal_points_get_their_true_distances_despite_outliers(spark):
+    random = np.random.default_rng(0)
+    normal = random.normal(size=(3000, 3))
+    points = np.vstack([normal @ [[0.09, 0.06, 0], [0, 0.02, 0.03], [0, 0, 0.01]], random.normal(5, 1, size=(1000, 3))])
+    found = [row.distance for row in robust.robust_distances(points_table(spark, [points]), 3).orderBy("n").collect()]
+    assert found[:3000] == pytest.approx(np.linalg.norm(normal, axis=1), rel=0.1, abs=0.1) and min(found[3000:]) > 50
+
+
+def test_chi_square_quantiles_are_the_tabulated_ones():
+    found = [robust.chi_square_quantile(*given) for given in ((0.5, 2), (0.975, 6), (0.999, 1))]
+    assert found == pytest.approx([1.386, 14.449, 10.828], abs=0.001)
 
 
 def test_the_sample_corpus_keeps_good_texts_and_loses_bad_ones(spark, sample):
