@@ -1,13 +1,13 @@
 """Score texts for toxicity with a recurrent network that reads all their overlapping windows of words.
 
-The network sees each word twice: as a whole, and as its character n-grams. Either view has a trained
-embedding, and the *evidence* of the labelled corpus: how much more often toxic than clean texts hold it
-(Wang and Manning 2012). A label names no word of a long text, and the evidence is what lets a small
-network find the few that matter.
+The network sees each word twice: as a whole, and by its characters. The character view adds up an embedding
+for each beginning of the word, each ending and each run of four characters, so it tells the order of the
+characters and carries over to unseen forms. All embeddings start at zero and are trained with the network.
 """
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -16,35 +16,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import gru
-from ledgerloom.llm.arrays import offsets_of, owners, ranges, run_starts
-from ledgerloom.llm.tables import attach, labelled, map_texts, staged
-from ledgerloom.llm.words import (
-    VOCABULARY_SLICE_BYTES,
-    WHOLE_WORD,
-    Grams,
-    Words,
-    corpus_counts,
-    in_word,
-    split_words,
-    tally,
-)
+from ledgerloom.llm.arrays import offsets_of, owners, ranges, run_starts, span_hasher
+from ledgerloom.llm.tables import labelled, map_texts, staged
+from ledgerloom.llm.words import VOCABULARY_SLICE_BYTES, Grams, Words, in_word, split_words
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
 
-_GRAM_SIZES = (WHOLE_WORD, 4, 5, 7)
-_BUCKETS = 1 << 21
-_EMBEDDING_ROWS = 1 << 16
-_EMBEDDING_SIZE = 2
+_AFFIX_LENGTHS = range(3, 9)
+_GRAM_SIZE = 4
+_EMBEDDING_ROWS = 1 << 19
+_EMBEDDING_SIZE = 8
 _HIDDEN = 8
 _WINDOWS_AT_A_TIME = 512
-_BATCH_WINDOWS = 64
+_WORDS_AT_A_TIME = 1 << 13
+
+_BATCH_WINDOWS = 128
+_ROUND_STEPS = 50
+_WARM_UP_STEPS = 100
+_NETWORK_RATE = 0.01
+_EMBEDDING_RATE = 1.0
+_SHRINKAGE = 0.04
+_HARD_WINDOWS = 500
+# Labels can be wrong, so the toxic texts in which the network finds least are not forced on it.
+_TRUSTED_SHARE = 0.95
 
 
 class ToxicityModel(NamedTuple):
-    """The evidence per hash bucket, the embeddings of words and of character n-grams, and the network."""
+    """The hashed embeddings of words and of their parts, and the network."""
 
-    evidence: np.ndarray
     embeddings: np.ndarray
     weights: gru.Weights
 
@@ -75,59 +75,25 @@ class _Windows(NamedTuple):
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 2000, sample_bytes: int = 6 << 20, steps: int = 400
+    documents: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_bytes: int = 8 << 20, steps: int = 500
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents whose ``label`` is 1 (toxic) or 0.
 
-    Evidence is counted over all labelled documents, in a table of fixed size. The network is trained on a
-    sample of them, chosen by a hash: half of ``sample_rows`` and half of ``sample_bytes`` at most for each
-    label. Copies of a text count once, and null labels and ids not at all. Unless both labels occur, every
-    text with words gets the same score.
+    The network is trained on a sample, chosen by a hash: half of ``sample_rows`` and half of ``sample_bytes``
+    at most for each label. The share of toxic texts is counted over all. Copies of a text and repeated rows
+    count once, and null labels and ids not at all. Unless both labels occur, as in an empty table, every text
+    with words gets the same score.
     """
     texts = labelled(documents, labels.where(F.col("label").isin(0, 1)))
     copies = texts.groupBy(F.xxhash64("text").alias("lot"), F.octet_length("text").alias("bytes"), "label")
     distinct = staged(copies.agg(F.min("doc_id").alias("doc_id")))
-    counts = corpus_counts(attach(texts, distinct.select("doc_id"), "doc_id", "left_semi"), (_BUCKETS, 2), _count_grams)
     totals = dict(distinct.groupBy("label").count().collect())
-    prior = np.log((totals.get(1, 0) + 0.1) / (totals.get(0, 0) + 1))
-
-    random = np.random.default_rng(0)
-    model = ToxicityModel(
-        _evidence(counts, _toxic_share(counts)),
-        np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32),
-        gru.initial_weights(len(_GRAM_SIZES) + 2 * _EMBEDDING_SIZE, _HIDDEN, random),
-    )
-    model.weights["output"][:] = 0
-    _train(model, _sample(texts, distinct, sample_rows // 2, sample_bytes // 2), counts, steps, random)
+    model = _trained(_sample(texts, distinct, sample_rows // 2, sample_bytes // 2), steps)
     # Training saw both labels equally often.
-    model.weights["bias"] += prior
+    model.weights["bias"] += np.log((totals.get(1, 0) + 0.1) / (totals.get(0, 0) + 1))
     return model
 
 
-def _presences(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the number of each distinct word of each text."""
-    pairs = np.sort(owners(words.text_offsets) << 32 | numbers)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _count_grams(table: np.ndarray, batch: pa.RecordBatch) -> None:
-    words = split_words(batch["text"], in_word)
-    numbers, examples = words.vocabulary()
-    texts, held = _presences(words, numbers)
-    tally(table, words.grams(examples, _GRAM_SIZES, _BUCKETS), held, batch["label"].to_numpy()[texts])
-
-
-def _toxic_share(counts: np.ndarray) -> float:
-    clean, toxic = counts.sum(axis=0, dtype=np.float64) + 1
-    return float(toxic / (clean + toxic))
-
-
-def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log-odds of toxic for rows of clean and toxic counts, above the corpus's and shrunk towards them."""
-    return np.log((counts[:, 1] / toxic_share + 4) / (counts[:, 0] / (1 - toxic_share) + 4))
-
-
 def _sample(texts: DataFrame, distinct: DataFrame, rows: int, size: int) -> pa.Table:
     chosen = []
     for label in (0, 1):
@@ -140,10 +106,31 @@ def _sample(texts: DataFrame, distinct: DataFrame, rows: int, size: int) -> pa.T
     return sample.toArrow().sort_by("doc_id")
 
 
-def _embedded(model: ToxicityModel, grams: list[Grams]) -> np.ndarray:
-    """The embedding of each word, beside the mean of those of its shortest n-grams."""
-    views = [Grams(view.buckets % _EMBEDDING_ROWS, view.offsets) for view in grams[:2]]
-    return np.hstack([view.reduce(np.add, model.embeddings) / np.diff(view.offsets)[:, None] for view in views], dtype=np.float32)
+def _views(words: Words, chosen: np.ndarray) -> list[Grams]:
+    """The embedding rows of the ``chosen`` words as wholes, and those of their beginnings, endings and n-grams."""
+    lengths = words.ends[chosen] - words.starts[chosen]
+    hashes, bounds = span_hasher(words.codes[ranges(words.starts[chosen], lengths)]), offsets_of(lengths)
+    firsts, afters = bounds[:-1], bounds[1:]
+
+    def rows(starts: np.ndarray, ends: np.ndarray, kind: int) -> np.ndarray:
+        return ((hashes(starts, ends) + kind) % _EMBEDDING_ROWS).astype(np.int32)
+
+    affixes = (lengths - _AFFIX_LENGTHS.start).clip(0, len(_AFFIX_LENGTHS))
+    grams = np.maximum(lengths - _GRAM_SIZE + 1, 1)
+    reach, gram_starts = ranges(np.full(len(chosen), _AFFIX_LENGTHS.start), affixes), ranges(firsts, grams)
+    first, after, offsets = firsts.repeat(affixes), afters.repeat(affixes), offsets_of(2 * affixes + grams)
+    parts = np.empty(offsets[-1], np.int32)
+    parts[ranges(offsets[:-1], affixes)] = rows(first, first + reach, 1)
+    parts[ranges(offsets[:-1] + affixes, affixes)] = rows(after - reach, after, 2)
+    parts[ranges(offsets[1:] - grams, grams)] = rows(gram_starts, np.minimum(gram_starts + _GRAM_SIZE, afters.repeat(grams)), 3)
+    return [Grams(rows(firsts, afters, 0), np.arange(len(chosen) + 1)), Grams(parts, offsets)]
+
+
+def _embedded(model: ToxicityModel, views: list[Grams]) -> np.ndarray:
+    """The network's input for each word of the ``views``."""
+    count = len(views[0].buckets)
+    blocks = np.array_split(np.arange(count), count // _WORDS_AT_A_TIME + 1)
+    return np.vstack([np.hstack([view.of(block).reduce(np.add, model.embeddings) for view in views]) for block in blocks])
 
 
 def _inputs(features: np.ndarray, present: np.ndarray) -> np.ndarray:
@@ -159,47 +146,58 @@ def _window_logits(model: ToxicityModel, features: np.ndarray, rows: np.ndarray,
     return logits
 
 
-def _evidence_of_others(grams: Grams, texts: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The strongest evidence among the grams of each word of a text, without what that text added itself.
+def _learn(model: ToxicityModel, views: list[Grams], words: np.ndarray, present: np.ndarray, targets: np.ndarray) -> gru.Weights:
+    """Move the embeddings down their gradient on some windows of ``words``, and return the network's gradient.
 
-    Otherwise every rare word of a training text would give its label away.
+    Unlike Adam, a plain step moves an embedding in proportion to how often it is seen, so rare words stay neutral.
     """
-    text_of = texts[owners(grams.offsets)]
-    cells = pa.array(text_of * _BUCKETS + grams.buckets).dictionary_encode().indices.to_numpy()
-    others = counts[grams.buckets]
-    others[np.arange(len(others)), labels[text_of]] -= np.bincount(cells)[cells]
-    return np.maximum.reduceat(_evidence(others.clip(0), _toxic_share(counts)), grams.offsets[:-1])
+    distinct, numbers = np.unique(words, return_inverse=True)
+    seen = [view.of(distinct) for view in views]
+    trace = gru.forward(model.weights, _inputs(_embedded(model, seen)[numbers], present), present, training=True)
+    errors = (gru.sigmoid(trace.logits) - targets).astype(np.float32) / len(targets)
+    gradients, of_inputs = gru.backward(model.weights, trace, errors)
+    for feature, of_feature in enumerate((of_inputs * present[:, None]).transpose(1, 0, 2)):
+        view, axis = seen[feature // _EMBEDDING_SIZE], feature % _EMBEDDING_SIZE
+        steps = _EMBEDDING_RATE * np.bincount(numbers.ravel(), of_feature.ravel()).astype(np.float32)
+        np.subtract.at(model.embeddings.reshape(-1), view.buckets * _EMBEDDING_SIZE + axis, steps.repeat(np.diff(view.offsets)))
+    return gradients
 
 
-def _train(model: ToxicityModel, sample: pa.Table, counts: np.ndarray, steps: int, random: np.random.Generator) -> None:
-    """A text is as toxic as its worst window, so each step learns from the worst windows of some texts."""
-    words, labels = split_words(sample["text"].combine_chunks(), in_word), sample["label"].to_numpy()
-    numbers, examples = words.vocabulary()
-    grams, windows = words.grams(examples, _GRAM_SIZES, _BUCKETS), _Windows.over(words.text_offsets)
-    targets = labels[np.diff(words.text_offsets) > 0]
+def _highest(windows: np.ndarray, logits: np.ndarray, count: int) -> np.ndarray:
+    return windows[np.argsort(-logits[windows])[:count]]
+
+
+def _trained(sample: pa.Table, steps: int) -> ToxicityModel:
+    """A label does not say where in a text the offence is.
+
+    So training starts on random windows under their text's label, and goes on with the worst windows as the
+    network sees them: that of each text, and the worst of all clean ones. In each round all embeddings shrink a
+    little, which wipes out what was learned by chance.
+    """
+    random = np.random.default_rng(0)
+    weights = gru.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN, random)
+    model = ToxicityModel(np.zeros((_EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32), weights)
+    words = split_words(sample["text"].combine_chunks(), in_word)
+    targets = sample["label"].to_numpy()[np.diff(words.text_offsets) > 0]
     if len(set(targets)) < 2:
-        return
-    texts, held = _presences(words, numbers)
-    rows = np.searchsorted(texts << 32 | held, owners(words.text_offsets) << 32 | numbers)
-    evidence = np.column_stack([_evidence_of_others(sized.of(held), texts, labels, counts) for sized in grams])
-    worst = windows.strongest(evidence.max(axis=1)[rows[windows.places(slice(None))[0]]].max(axis=0))
-    optimiser = gru.Adam(model.weights)
+        return model
+    numbers, examples = words.vocabulary()
+    views, windows, optimiser = _views(words, examples), _Windows.over(words.text_offsets), gru.Adam(weights)
+    sizes = np.diff(np.unique(windows.text_offsets))
+    clean, toxic = (np.flatnonzero(targets.repeat(sizes) == label) for label in (0, 1))
+    pools, labels = [clean, clean, toxic, toxic], np.repeat([0, 0, 1, 1], _BATCH_WINDOWS // 4)
     for step in range(steps):
-        if step and step % 100 == 0:
-            features = np.hstack([evidence, _embedded(model, grams)[held]])
-            worst = windows.strongest(_window_logits(model, features, rows, windows))
-        batch = np.concatenate([random.choice(np.flatnonzero(targets == label), _BATCH_WINDOWS // 2) for label in (0, 1)])
-        places, present = windows.places(worst[batch])
-        seen = [view.of(numbers[places].ravel()) for view in grams[:2]]
-        features = np.concatenate([evidence[rows[places]], _embedded(model, seen).reshape(*places.shape, -1)], axis=2)
-        trace = gru.forward(model.weights, _inputs(features, present), present, training=True)
-        errors = (gru.sigmoid(trace.logits) - targets[batch]).astype(np.float32) / len(batch)
-        gradients, of_inputs = gru.backward(model.weights, trace, errors)
-        optimiser.step(gradients, 0.03 * (1 - step / steps))
-        of_embedded = (of_inputs * present[:, None]).transpose(0, 2, 1).reshape(places.size, -1)[:, len(grams) :]
-        for view, gradient in zip(seen, np.hsplit(of_embedded, 2)):
-            sizes = np.diff(view.offsets)
-            np.subtract.at(model.embeddings, view.buckets % _EMBEDDING_ROWS, np.repeat(gradient / sizes[:, None], sizes, axis=0))
+        if step % _ROUND_STEPS == 0 and step >= _WARM_UP_STEPS:
+            logits = _window_logits(model, _embedded(model, views), numbers, windows)
+            worst = windows.strongest(logits)
+            offences = _highest(worst[targets == 1], logits, ceil(_TRUSTED_SHARE * targets.sum()))
+            pools = [_highest(clean, logits, _HARD_WINDOWS), worst[targets == 0], offences, offences]
+        places, present = windows.places(np.concatenate([random.choice(pool, _BATCH_WINDOWS // 4) for pool in pools]))
+        optimiser.step(_learn(model, views, numbers[places], present, labels), _NETWORK_RATE * (1 - step / steps))
+        if step % _ROUND_STEPS == _ROUND_STEPS // 2:
+            norms = np.linalg.norm(model.embeddings, axis=1, keepdims=True)
+            model.embeddings[:] *= 1 - _SHRINKAGE / np.maximum(norms, _SHRINKAGE)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -207,7 +205,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Windows of 32 words start every 24 words, to the end of the text, and a text scores as its worst one.
     A text that is null or has no word scores 0 and has no window. Every row gives one row, also a repeated
-    one or one with a null id. Only ``text`` affects a score. Nothing is shuffled.
+    one or one with a null id, and an empty table gives none. Only ``text`` affects a score. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     return map_texts(
@@ -221,9 +219,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _score(texts: pa.Array, model: ToxicityModel) -> dict:
     words = split_words(texts, in_word)
     numbers, examples = words.vocabulary()
-    grams, windows = words.grams(examples, _GRAM_SIZES, _BUCKETS), _Windows.over(words.text_offsets)
-    evidence = [sized.reduce(np.maximum, model.evidence) for sized in grams]
-    logits = _window_logits(model, np.column_stack([*evidence, _embedded(model, grams)]), numbers, windows)
+    windows = _Windows.over(words.text_offsets)
+    logits = _window_logits(model, _embedded(model, _views(words, examples)), numbers, windows)
     worst, silent = windows.strongest(logits), np.diff(words.text_offsets) == 0
     scores, spans = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int64)
     scores[~silent] = gru.sigmoid(logits[worst])

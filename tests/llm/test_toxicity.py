@@ -52,8 +52,32 @@ def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, sample):
     found = by_id(queries.toxicity_scores(spark, folder), read_rows(folder))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     tested = [(row["toxic"], found[row["doc_id"]]) for row in read_rows(folder, "labels")]
-    truth, predicted = np.array([(toxic, row["predicted"]) for toxic, row in tested if row["held_out"]]).T
-    assert 2 * (truth & predicted).sum() / (truth.sum() + predicted.sum()) > 0.9
+    truth, predicted, scores = np.array([(toxic, row["predicted"], row["score"]) for toxic, row in tested if row["held_out"]]).T
+    assert 2 * (truth * predicted).sum() / (truth.sum() + predicted.sum()) > 0.9
+    assert (scores[truth == 1, None] > scores[truth == 0]).mean() > 0.95
+
+
+def test_the_forward_pass_equals_a_plain_loop():
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def states_along(steps, way):
+        state, states = np.zeros(2), []
+        for features in steps:
+            fed = np.split(weights["input"][way] @ features + weights["gate_bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ state, 3)
+            reset, update = logistic(fed[1] + recalled[1]), logistic(fed[2] + recalled[2])
+            states.append(state := (1 - update) * state + update * np.tanh(fed[0] + reset * recalled[0]))
+        return np.array(states)
+
+    random = np.random.default_rng(1)
+    weights = {name: random.normal(size=values.shape) for name, values in gru.initial_weights(3, 2, random).items()}
+    inputs, lengths = random.normal(size=(5, 3, 4)), [5, 1, 3, 5]
+    for window, logit in enumerate(gru.forward(weights, inputs, np.arange(5)[:, None] < lengths).logits):
+        steps = inputs[:, :, window]
+        outputs = np.hstack([states_along(steps, 0), states_along(steps[::-1], 1)[::-1]])[: lengths[window]]
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        assert logit == pytest.approx(pooled @ weights["output"] + weights["bias"][0])
 
 
 def test_gradients_match_finite_differences():
