@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import list_column, offsets_of, owners, piece_sums, run_starts, slices
 from ledgerloom.llm.tables import Columns, map_texts, valid_text
-from ledgerloom.llm.words import VOCABULARY_SLICE_BYTES, WHOLE_WORD, corpus_counts, split_words, tally
+from ledgerloom.llm.words import INHERITED, VOCABULARY_SLICE_BYTES, WHOLE_WORD, corpus_counts, split_words, tally
 
 UNDETERMINED = "und"
 
@@ -55,7 +55,9 @@ class LanguageModel(NamedTuple):
 
 
 def script_of(character: str) -> int:
-    """The place of a letter's script in ``SCRIPTS``, from 1. Anything but a letter gets 0."""
+    """The place of a letter's script in ``SCRIPTS``, from 1. A combining mark goes with its base, and the rest is 0."""
+    if unicodedata.category(character).startswith("M"):
+        return INHERITED
     if not unicodedata.category(character).startswith("L"):
         return 0
     holds = (any(low <= ord(character) <= high for low, high in blocks) for blocks in SCRIPTS.values())
@@ -97,7 +99,7 @@ def identify_languages(
 ) -> DataFrame:
     """The columns to ``keep``, ``lang_pred``, ``score`` and ``spans`` for every row, from its whole ``text`` alone.
 
-    A word is a run of letters of one script. Only the languages written in that script can explain it,
+    A word is a run of letters of one script, with their marks. Only the languages written in that script can explain it,
     or all if none is. The best labelling of a text's words, at ``switch_penalty`` nats for each change of
     language, gives its ``spans``: ``lang``, ``start`` and exclusive ``end`` in code points. ``lang_pred`` is
     the language with the most letters, and the first by name of several. ``score`` is its share of the
@@ -105,7 +107,7 @@ def identify_languages(
 
     A text that is null or has no letter, and any text if no language was learned, is ``und``. Without
     letters it has score 0 and no spans. Every row gives one row, also a repeated one or one with a null
-    id. Other columns are ignored. Nothing is shuffled.
+    id, and an empty table gives none. Other columns are ignored. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     return map_texts(

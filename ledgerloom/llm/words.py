@@ -17,6 +17,9 @@ from ledgerloom.llm.arrays import offsets_of, owners, ranges, slices, span_hashe
 # As a size of n-grams, this gives each word as a whole.
 WHOLE_WORD = 1 << 30
 
+# As the kind of a character, this stands for the kind of the character before it.
+INHERITED = 255
+
 # Words repeat more in a larger slice, and each distinct word of a slice is worked on once.
 VOCABULARY_SLICE_BYTES = 1 << 21
 
@@ -105,6 +108,8 @@ def split_words(texts: pa.Array, kind_of: Callable[[str], int], lower: Callable
     """Lower-case the texts and find their words: maximal runs of characters of one kind other than 0."""
     codes, text_starts = code_points(lower(texts))
     kinds = classify(codes, kind_of)
+    heirs = np.flatnonzero(kinds == INHERITED)
+    kinds[heirs] = kinds[np.maximum.accumulate(np.where(np.diff(heirs, prepend=-1) > 1, heirs - 1, 0))]
     edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
     starts, ends = edges[kinds[edges] > 0], edges[kinds[edges - 1] > 0]
     return Words(codes, kinds[starts], starts, ends, text_starts, np.searchsorted(starts, text_starts))

@@ -1,10 +1,12 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.language_id import fit_languages, identify_languages, viterbi
+from ledgerloom.llm.language_id import fit_languages, identify_languages, script_of, viterbi
+from ledgerloom.llm.words import split_words
 from tests.llm.corpora import by_id, document, frame, numbered, odd_documents, prose, read_rows
 
 SYLLABLES = {"ka": "ka lo mi ter su an", "zw": "zwü sch cht öff ung", "ru": "да не сто ли про"}
@@ -42,6 +44,11 @@ def test_odd_rows_get_a_language_or_none(spark, model):
     assert identify_languages(frame(spark, numbered([None])), model).first().lang_pred == "und"
 
 
+def test_combining_marks_stay_in_their_word_but_are_no_word_alone():
+    words = split_words(pa.array(["हिन्दी தமிழ் น้ำ cafe\u0301s \u0301\u0301 1\u0301"]), script_of)
+    assert (words.ends - words.starts).tolist() == [6, 5, 3, 6]
+
+
 def test_no_documents_teach_no_language(spark):
     model = fit_languages(frame(spark, []))
     assert identify_languages(frame(spark, []), model).isEmpty()
