@@ -94,8 +94,11 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def staged_facts(rows: DataFrame) -> DataFrame:
-    """Like ``staged``, for a table that is far smaller than the corpus: a file per core, not per shuffle partition."""
-    return staged(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    """Like ``staged``, for a table that is far smaller than the corpus: a file per core, not per shuffle partition.
+
+    The rows are shuffled to those files, so the work that leads to them keeps all of its tasks.
+    """
+    return staged(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def attach(texts: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
