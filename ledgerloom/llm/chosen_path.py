@@ -60,8 +60,8 @@ def jaccard_join(
     while they hold over ``leaf_size`` sets, and a task compares at most two blocks of ``block_size``.
 
     A text without words, or a null one, is linked to nothing. Repeated rows are copies of each other, and
-    are first together. A null id sorts last. Other columns are ignored. ``ordinal`` and ``variant``
-    identify the row for ``drop_near_duplicates``.
+    are first together. A null id sorts last. A very long text is compared whole, other columns are ignored, and
+    an empty table gives no rows. ``ordinal`` and ``variant`` identify the row for ``drop_near_duplicates``.
     """
     sign = partial(_sign, shingle_words)
     signed = staged(map_texts(documents, sign, "digest binary, size int, signature binary", ["doc_id", *_identity()]))

@@ -48,6 +48,7 @@ def plan_mix(
     the rows and the ``seed``, and not on their order or partitioning.
 
     The null source is a source, and the last in order. Null and empty texts have size 0 and no copies.
+    A very long text is taken whole or not at all, and an empty table gives no rows.
     Rows that repeat id, source and text are all returned, and are rounded as one. Other columns are
     ignored. ``ordinal`` and ``variant`` identify the row for ``apply_mix``.
     """

@@ -137,7 +137,7 @@ def rank_documents(documents: DataFrame, ranker: Ranker) -> DataFrame:
 
     Strengths that round down to the same hundredth tie. The quantiles come from a histogram of all rows,
     so nothing is sorted. A null text ranks as an empty one. Every row gives one row, also a repeated one
-    or one with a null id. Other columns are ignored.
+    or one with a null id, and an empty table gives none. Other columns are ignored.
     """
     scored = staged(map_texts(documents, lambda texts: {"strength": ranker.strengths(texts)}, "strength double"))
     scored = scored.withColumn("step", F.floor(F.col("strength") * _STEPS_PER_UNIT))

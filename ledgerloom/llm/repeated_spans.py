@@ -54,6 +54,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, shard_bytes: int = 1
 
     A null text is empty. A null id comes after all others. Rows with the same id and text are one document,
     and each gets its result. Different texts with one id are ordered by a hash. Other columns are ignored.
+    A very long text is compared to its end like any other, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = documents.select(F.col("doc_id").cast("bigint"), ordinal(), F.hash(text).alias("variant"), text.alias("text"))

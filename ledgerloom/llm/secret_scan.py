@@ -73,7 +73,7 @@ def scan_secrets(
     placeholders. The allow-list never suppresses the match of a pattern.
 
     Every row gives one row, also a repeated one or one with a null id. Null and empty texts have no
-    secrets, long ones are scanned to the end, and other columns are ignored.
+    secrets, long ones are scanned to the end, other columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     known = [_matches(text, pattern, rank) for rank, pattern in enumerate(patterns)]
