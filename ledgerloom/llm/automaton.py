@@ -72,7 +72,7 @@ class Automaton:
         self._edges, self._failures, self._outputs = map(_Table.of, (edges, failures, outputs))
 
     def _lengthen(self, first_places: np.ndarray, places: np.ndarray, length: int) -> tuple[tuple, tuple]:
-        """Move ``first_places`` on to runs of ``length``, and return the edges and failure links that are exceptions."""
+        """Move ``first_places`` on to runs of ``length``, and return their exceptional edges and failure links."""
         shorter = (length - 1) * self._size
         steps = (shorter + first_places[places].astype(np.int64)) * self._size + self._text[places + length - 1]
         steps, firsts, numbers = np.unique(steps, return_index=True, return_inverse=True)
@@ -90,7 +90,9 @@ class Automaton:
     @classmethod
     def from_arrays(cls, arrays: dict) -> Automaton:
         automaton = cls.__new__(cls)
-        vars(automaton).update({name: _Table(*part) if isinstance(part, tuple) else part for name, part in arrays.items()})
+        vars(automaton).update(
+            {name: _Table(*part) if isinstance(part, tuple) else part for name, part in arrays.items()}
+        )
         return automaton
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:

@@ -50,7 +50,7 @@ def _each(function: Callable, result: str, *columns: Column | str, memoize: bool
 
 
 def _gathered(turns: DataFrame) -> DataFrame:
-    """One row for each piece, from turns that know their ``place``, the turn ``before`` and if they are ``repeated``."""
+    """One row per piece, from turns that know their ``place``, the turn ``before`` and if they are ``repeated``."""
     initial, previous = F.left("role", F.lit(1)), F.left("before.role", F.lit(1))
     last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     fault = F.when(last == "", "blank").when(F.col("repeated"), "duplicate").when(~last.isin(*".!?"), "truncated")
@@ -92,12 +92,14 @@ def _cut_conversations(turns: DataFrame, costs: Costs, size: int) -> DataFrame:
     placed = staged(placed.withColumn("digest", F.unhex(F.sha2("text", 256))))
     equal = ["conversation", "role", "digest"]
     placed = lookup(placed, placed.groupBy(*equal).agg(F.min("place").alias("first_place")), equal, "inner")
-    pieces = staged(_gathered(placed.selectExpr("*", "place > first_place AS repeated", f"(place - 1) div {size} AS piece")))
+    placed = placed.selectExpr("*", "place > first_place AS repeated", f"(place - 1) div {size} AS piece")
+    pieces = staged(_gathered(placed))
 
     def cross(shape: str) -> list[dict]:
         return [move._asdict() for move in crossings(layers_of(shape, costs))]
 
-    return pieces.join(_route(pieces.select(*_PIECE, "pieces", _each(cross, _CROSSINGS, "shape").alias("layer")), size), _PIECE)
+    layers = pieces.select(*_PIECE, "pieces", _each(cross, _CROSSINGS, "shape").alias("layer"))
+    return pieces.join(_route(layers, size), _PIECE)
 
 
 def _from_start_to_finish(pieces: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def _route(pieces: DataFrame, size: int) -> DataFrame:
     if not longer.isEmpty():
         ends = _route(longer.withColumn("layer", _each(cross, _CROSSINGS, "layers")), size)
         routed = routed.unionByName(longer.join(ends, _PIECE))
-    moves = routed.select(*_PIECE, F.posexplode(_each(choose, _CROSSINGS, "layers", "entry", "exit")).alias("at", "move"))
+    path = _each(choose, _CROSSINGS, "layers", "entry", "exit")
+    moves = routed.select(*_PIECE, F.posexplode(path).alias("at", "move"))
     return moves.selectExpr("conversation", f"piece * {size} + at AS piece", "move.entry", "move.exit")
 
 
@@ -142,8 +145,9 @@ def _edited(pieces: DataFrame, costs: Costs) -> DataFrame:
         turn = F.get("turns", step.origin)
         return F.struct(F.coalesce(step.role, turn.role).alias("role"), F.coalesce(turn.text, F.lit("")).alias("text"))
 
-    searched = pieces.withColumn("repair", _each(repair, _REPAIR, "shape", "entry", "exit", memoize=True)).select("*", "repair.*")
-    return searched.select("conversation.conv_id", "piece", "pieces", *COUNTS, "audit", F.transform("plan", repaired).alias("turns"))
+    searched = pieces.withColumn("repair", _each(repair, _REPAIR, "shape", "entry", "exit", memoize=True))
+    turns = F.transform("plan", repaired).alias("turns")
+    return searched.select("*", "repair.*").select("conversation.conv_id", "piece", "pieces", *COUNTS, "audit", turns)
 
 
 def repair_conversations(turns: DataFrame, costs: Costs = STANDARD_COSTS, piece_turns: int = PIECE_TURNS) -> DataFrame:
@@ -215,4 +219,5 @@ def summarize_repairs(pieces: DataFrame) -> DataFrame:
     audit = F.array_join(F.sort_array(F.collect_list(F.struct("piece", "audit"))).audit, "")
     joined = cut.groupBy("conversation").agg(*(F.try_sum(name).alias(name) for name in COUNTS), audit.alias("audit"))
     columns = ["conversation.conv_id", *COUNTS, "audit", "repaired_sha256"]
-    return pieces.where("pieces = 1").select(*columns).union(joined.join(_digests(cut), "conversation").select(*columns))
+    whole = pieces.where("pieces = 1").select(*columns)
+    return whole.union(joined.join(_digests(cut), "conversation").select(*columns))

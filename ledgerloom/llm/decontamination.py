@@ -59,7 +59,9 @@ def find_contamination(
     texts = benchmark.select("item_id", F.explode(F.array(*fields)).alias("text")).select("item_id", valid_text())
     texts = texts.where(F.col("text").rlike(_WORD))
     count = max(1, ceil((texts.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0) / automaton_words))
-    *earlier, last = (texts.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(count)) == share) for share in range(count))
+    *earlier, last = (
+        texts.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(count)) == share) for share in range(count)
+    )
     nothing = {
         "spans": F.lit(None).cast("array<struct<start: bigint, end: bigint>>"),
         "items": F.lit(None).cast(f"array<{dict(texts.dtypes)['item_id']}>"),
@@ -67,7 +69,10 @@ def find_contamination(
     rows = documents.select(F.struct(*keep).alias("carried"), valid_text()).withColumns(nothing)
     if earlier:
         digest = F.sha2("text", 256)
-        hits = (staged(_scanned(rows.withColumn("carried", digest), share, window).where("n_hit > 0").distinct()) for share in earlier)
+        hits = (
+            staged(_scanned(rows.withColumn("carried", digest), share, window).where("n_hit > 0").distinct())
+            for share in earlier
+        )
         together = (F.flatten(F.collect_list(name)).alias(name) for name in nothing)
         known = stacked(hits).groupBy(F.col("carried").alias("digest")).agg(*together)
         rows = lookup(rows.select("carried", "text", digest.alias("digest")), known, "digest").drop("digest")
@@ -109,8 +114,12 @@ def _scan(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         hits = np.zeros(len(batch), np.int64)
         for row in np.flatnonzero(list(map(len, spans))):
             spans[row], hits[row] = _runs_of_words(np.array(spans[row]), words, row)
-        lists = {"spans": pa.array(spans, batch["spans"].type), "items": pa.array([*map(sorted, items)], batch["items"].type)}
-        yield pa.record_batch({"carried": batch["carried"], "n_words": np.diff(words.text_offsets), "n_hit": hits, **lists})
+        lists = {
+            "spans": pa.array(spans, batch["spans"].type), "items": pa.array([*map(sorted, items)], batch["items"].type)
+        }
+        yield pa.record_batch(
+            {"carried": batch["carried"], "n_words": np.diff(words.text_offsets), "n_hit": hits, **lists}
+        )
 
 
 def _runs_of_words(spans: np.ndarray, words: Words, row: int) -> tuple[list[tuple[int, int]], int]:

@@ -16,7 +16,9 @@ from typing import NamedTuple
 # How far the roles so far have come in the pattern (s?(ua)+)?, and the state after the conversation's end.
 START, BRIEFED, ASKED, ANSWERED, FINISHED = STATES = range(5)
 
-_NEXT_STATE = {(START, "s"): BRIEFED, (START, "u"): ASKED, (BRIEFED, "u"): ASKED, (ASKED, "a"): ANSWERED, (ANSWERED, "u"): ASKED}
+_NEXT_STATE = {
+    (START, "s"): BRIEFED, (START, "u"): ASKED, (BRIEFED, "u"): ASKED, (ASKED, "a"): ANSWERED, (ANSWERED, "u"): ASKED
+}
 
 # In a shape, each turn's role initial is followed by one of these. END follows the last turn.
 SOUND, TRUNCATED, WORTHLESS, END = ".", "~", "x", "$$"

@@ -82,7 +82,9 @@ def find_copies(
     Other columns play no part, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = documents.select("doc_id", F.struct(*keep).alias("carried"), F.length(text).alias("bucket"), text.alias("rest"))
+    rows = documents.select(
+        "doc_id", F.struct(*keep).alias("carried"), F.length(text).alias("bucket"), text.alias("rest")
+    )
     settled = []
     for level, width in enumerate(_digit_widths(first_digit, widest_digit)):
         rows = _split(rows, width)

@@ -59,8 +59,9 @@ def screen_documents(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
     def word_verdicts(words: Column) -> Column:
-        repetitive = 100 * F.size(F.array_distinct(words)).cast("bigint") < MIN_DISTINCT_PERCENT * F.size(words).cast("bigint")
-        return F.struct((F.size(words) < MIN_WORDS).alias("is_short"), repetitive.alias("is_repetitive"))
+        count, distinct = (F.size(each).cast("bigint") for each in (words, F.array_distinct(words)))
+        repetitive = 100 * distinct < MIN_DISTINCT_PERCENT * count
+        return F.struct((count < MIN_WORDS).alias("is_short"), repetitive.alias("is_repetitive"))
 
     capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("bigint")
     screened = staged(
@@ -80,12 +81,15 @@ def screen_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, filters: Mapping[str, Column | str], part: Column, losses: Mapping[str, Column]) -> DataFrame:
+def _cells(
+    rows: DataFrame, filters: Mapping[str, Column | str], part: Column, losses: Mapping[str, Column]
+) -> DataFrame:
     """One row for each part, with its at most ``2 ** len(filters)`` cells."""
     failed = (F.col(fails) if isinstance(fails, str) else fails for fails in filters.values())
     mask = sum(F.when(fails, 1 << place).otherwise(0) for place, fails in enumerate(failed))
     counts = F.array(F.count("*"), *map(F.count_if, losses.values()))
-    cells = rows.groupBy(F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask.alias("mask")).agg(counts.alias("counts"))
+    part = F.coalesce(part.cast("string"), F.lit(""))
+    cells = rows.groupBy(part.alias("part"), mask.alias("mask")).agg(counts.alias("counts"))
     return cells.groupBy("part").agg(F.collect_list(F.struct("mask", "counts")).alias("cells"))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import list_column, offsets_of, owners, piece_sums, run_starts, slices
+from ledgerloom.llm.arrays import list_column, offsets_of, owners, piece_sums, run_starts
 from ledgerloom.llm.tables import Columns, map_texts, valid_text
 from ledgerloom.llm.words import INHERITED, VOCABULARY_SLICE_BYTES, WHOLE_WORD, corpus_counts, split_words, tally
 
@@ -99,7 +99,7 @@ def identify_languages(
 ) -> DataFrame:
     """The columns to ``keep``, ``lang_pred``, ``score`` and ``spans`` for every row, from its whole ``text`` alone.
 
-    A word is a run of letters of one script, with their marks. Only the languages written in that script can explain it,
+    A word is a run of letters and marks of one script. Only the languages written in that script can explain it,
     or all if none is. The best labelling of a text's words, at ``switch_penalty`` nats for each change of
     language, gives its ``spans``: ``lang``, ``start`` and exclusive ``end`` in code points. ``lang_pred`` is
     the language with the most letters, and the first by name of several. ``score`` is its share of the

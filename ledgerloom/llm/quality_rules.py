@@ -17,7 +17,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
 # The counts whose rates per word are compared. A repeated passage counts once for each pair of windows.
-COUNTS = ("word_chars", "n_symbols", "n_capitals", "n_dup_lines", f"n_repeat_words / {2 * REPEAT_WINDOW}", "n_doubled_words")
+COUNTS = (
+    "word_chars", "n_symbols", "n_capitals", "n_dup_lines", f"n_repeat_words / {2 * REPEAT_WINDOW}", "n_doubled_words"
+)
 
 
 def text_statistics(documents: DataFrame, keep: Columns = ("doc_id",)) -> DataFrame:
@@ -44,7 +46,9 @@ def text_statistics(documents: DataFrame, keep: Columns = ("doc_id",)) -> DataFr
         "n_repeat_words": let(words, _repeated_words),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
-        "n_doubled_words": let(words, lambda each: F.size(F.filter(each, lambda word, at: word == F.get(each, at - 1)))),
+        "n_doubled_words": let(
+            words, lambda each: F.size(F.filter(each, lambda word, at: word == F.get(each, at - 1)))
+        ),
     }
     return parts.select(*kept, *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -54,7 +58,9 @@ def _repeated_words(words: Column) -> Column:
     starts = indices(F.size(words) - REPEAT_WINDOW + 1)
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     for reach in (1, 2, 4):
-        hashes = let(hashes, lambda halves: F.transform(halves, lambda half, at: F.xxhash64(half, F.get(halves, at + reach))))
+        hashes = let(
+            hashes, lambda halves: F.transform(halves, lambda half, at: F.xxhash64(half, F.get(halves, at + reach)))
+        )
 
     def window(hashed: Column, at: Column) -> Column:
         content = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))

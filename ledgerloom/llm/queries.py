@@ -125,7 +125,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def training_shards(spark: SparkSession, folder: str, shards: str | None = None, rank_file: str | None = None) -> DataFrame:
+def training_shards(
+    spark: SparkSession, folder: str, shards: str | None = None, rank_file: str | None = None
+) -> DataFrame:
     """Write all documents as shuffled token sequences to ``shards``, or to the warehouse, and return the index."""
     documents = read_table(spark, folder, "documents")
     return write_token_shards(documents, Vocabulary.load(rank_file), shards or new_shard_folder(spark))

@@ -45,7 +45,9 @@ def consistency_factor(share: float, degrees: int) -> float:
     return share / chi_square_share(chi_square_quantile(share, degrees), degrees + 2)
 
 
-def tightest_halves(points: DataFrame, size: int, draws: int = 3, tolerance: float = 0.01, max_steps: int = 30) -> DataFrame:
+def tightest_halves(
+    points: DataFrame, size: int, draws: int = 3, tolerance: float = 0.01, max_steps: int = 30
+) -> DataFrame:
     """For each group, the estimates of the half of its stored ``points`` whose covariance has the least determinant.
 
     A half is ``(n + size + 1) // 2`` points. It is found by concentration steps (Rousseeuw and Van Driessen 1999),
@@ -89,7 +91,9 @@ def _central_starts(points: DataFrame, size: int) -> DataFrame:
     groups = points.groupBy("group").agg(
         quartiles.alias("quartiles"),
         F.array(*(F.avg(F.col("point")[axis]) for axis in range(size))).alias("mean"),
-        F.array(*(F.greatest(F.avg(F.col("resolution")[axis]), doubt * overall[axis]) for axis in range(size))).alias("floor"),
+        F.array(
+            *(F.greatest(F.avg(F.col("resolution")[axis]), doubt * overall[axis]) for axis in range(size))
+        ).alias("floor"),
     )
     centres = F.array(F.transform("quartiles", lambda axis: axis[1]), "mean")
     scale = F.zip_with("quartiles", "floor", lambda axis, floor: F.greatest(spread(axis), floor))
@@ -137,7 +141,9 @@ def _concentrated(points: DataFrame, estimates: DataFrame, size: int) -> DataFra
     The bin in which the half ends counts in proportion, which also settles ties.
     """
     fit, terms = ["group", "floor", "start", "log_determinant"], _terms(size)
-    bins = _with_distance(points, estimates, size).groupBy(*fit, F.floor(F.log1p("distance") * _BINS_PER_E).alias("bin"))
+    bins = _with_distance(points, estimates, size).groupBy(
+        *fit, F.floor(F.log1p("distance") * _BINS_PER_E).alias("bin")
+    )
     bins = bins.agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
     whole = Window.partitionBy("group", "start")
     half = F.floor((F.sum("n").over(whole) + size + 1) / 2)
@@ -150,13 +156,17 @@ def _concentrated(points: DataFrame, estimates: DataFrame, size: int) -> DataFra
 def _factorized(moments: DataFrame, size: int, share: float, *kept: str) -> DataFrame:
     """The estimates for a whole group, from the moments of its innermost ``share``."""
     scale = consistency_factor(share, size)
+
+    def unexplained(row: int, column: int) -> str:
+        explained = "".join(f" - f{row}_{earlier} * f{column}_{earlier}" for earlier in range(column))
+        return f"({scale}D * (m{column}_{row} - m{column} * m{row}){explained})"
+
     for column in range(size):
-        rest = {
-            row: f"{scale}D * (m{column}_{row} - m{column} * m{row})" + "".join(f" - f{row}_{k} * f{column}_{k}" for k in range(column))
-            for row in range(column, size)
-        }
-        moments = moments.selectExpr("*", f"sqrt(greatest({rest.pop(column)}, pow(floor[{column}], 2))) AS f{column}_{column}")
-        moments = moments.selectExpr("*", *(f"({rest[row]}) / f{column}_{column} AS f{row}_{column}" for row in rest))
+        pivot = f"sqrt(greatest({unexplained(column, column)}, pow(floor[{column}], 2))) AS f{column}_{column}"
+        below = (
+            f"{unexplained(row, column)} / f{column}_{column} AS f{row}_{column}" for row in range(column + 1, size)
+        )
+        moments = moments.selectExpr("*", pivot).selectExpr("*", *below)
     axes = range(size)
     return moments.select(
         *kept,

@@ -121,7 +121,8 @@ def write_token_shards(
 
     The shards are written in ``waves``, each of which shuffles only its own range of slots. A shard
     appears by a rename, so tasks can be repeated. A run that stopped before its manifest is resumed by running it
-    again with the same rows and arguments: finished waves are skipped. All executors must reach ``output`` through PyArrow.
+    again with the same rows and arguments: finished waves are skipped. All executors must reach ``output``
+    through PyArrow.
 
     Null and empty texts give only the end-of-text token, and long ones span sequences. A repeated row is
     written as often as it occurs. Null ids come last, and equal ids are ordered by a hash of the text.
@@ -145,7 +146,9 @@ def write_token_shards(
         pieces = tokens.mapInArrow(cut, "shard long, slot long, position long, doc_id long, tokens binary")
         tasks = min(per_wave, int(spark.conf.get("spark.sql.shuffle.partitions")))
         ranged = pieces.repartitionById(tasks, ((F.col("shard") - first) * tasks / per_wave).cast("int"))
-        index = ranged.sortWithinPartitions("slot", "position").mapInArrow(partial(_write, layout, folder.uri), _INDEX_DDL)
+        index = ranged.sortWithinPartitions("slot", "position").mapInArrow(
+            partial(_write, layout, folder.uri), _INDEX_DDL
+        )
         with lean_writes(spark):
             (index.join(done, "shard", "left_anti") if done else index).write.mode("append").parquet(f"{output}/index")
     folder.create(MANIFEST, json.dumps(layout._asdict()))
@@ -176,11 +179,14 @@ def _resumed_index(spark: SparkSession, folder: Folder, plan: str) -> DataFrame
 def _tokenized(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's tokens, its ``epoch``, its range partition (``part``) and where it starts among their tokens."""
     order = ["ordinal", "digest"]
-    texts = documents.select(F.col("doc_id").cast("bigint"), ordinal(), valid_text()).withColumn("digest", F.xxhash64("doc_id", "text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), ordinal(), valid_text())
+    ranged = texts.withColumn("digest", F.xxhash64("doc_id", "text")).repartitionByRange(*order)
+    # The window needs no shuffle of its own, and leaves each range sorted.
     copy = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
-    ordered = texts.repartitionByRange(*order).withColumn("epoch", (copy - 1) % MAX_EPOCHS).withColumn("part", F.spark_partition_id())
+    ordered = ranged.withColumn("epoch", (copy - 1) % MAX_EPOCHS).withColumn("part", F.spark_partition_id())
     tokenize = partial(_tokenize, documents.sparkSession.sparkContext.broadcast(vocabulary.ranks))
-    return staged(ordered.mapInArrow(tokenize, "doc_id long, digest long, epoch int, part int, start long, n_tokens long, tokens binary"))
+    schema = "doc_id long, digest long, epoch int, part int, start long, n_tokens long, tokens binary"
+    return staged(ordered.mapInArrow(tokenize, schema))
 
 
 def _tokenize(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +227,9 @@ def _cut(
         slots = feistel_slots(sequences, layout.n_sequences, layout.key)
         shard = slots // layout.shard_sequences
         tokens = binary_column(bytes_of(batch["tokens"])[0].view(layout.dtype), offsets_of(lengths))
-        pieces = {"shard": shard, "slot": slots, "position": positions, "doc_id": batch["doc_id"].take(rows), "tokens": tokens}
+        pieces = {
+            "shard": shard, "slot": slots, "position": positions, "doc_id": batch["doc_id"].take(rows), "tokens": tokens
+        }
         yield pa.record_batch(pieces).filter((shards.start <= shard) & (shard < shards.stop))
 
 

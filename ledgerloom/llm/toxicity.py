@@ -122,7 +122,9 @@ def _views(words: Words, chosen: np.ndarray) -> list[Grams]:
     parts = np.empty(offsets[-1], np.int32)
     parts[ranges(offsets[:-1], affixes)] = rows(first, first + reach, 1)
     parts[ranges(offsets[:-1] + affixes, affixes)] = rows(after - reach, after, 2)
-    parts[ranges(offsets[1:] - grams, grams)] = rows(gram_starts, np.minimum(gram_starts + _GRAM_SIZE, afters.repeat(grams)), 3)
+    parts[ranges(offsets[1:] - grams, grams)] = rows(
+        gram_starts, np.minimum(gram_starts + _GRAM_SIZE, afters.repeat(grams)), 3
+    )
     return [Grams(rows(firsts, afters, 0), np.arange(len(chosen) + 1)), Grams(parts, offsets)]
 
 
@@ -130,7 +132,9 @@ def _embedded(model: ToxicityModel, views: list[Grams]) -> np.ndarray:
     """The network's input for each word of the ``views``."""
     count = len(views[0].buckets)
     blocks = np.array_split(np.arange(count), count // _WORDS_AT_A_TIME + 1)
-    return np.vstack([np.hstack([view.of(block).reduce(np.add, model.embeddings) for view in views]) for block in blocks])
+    return np.vstack(
+        [np.hstack([view.of(block).reduce(np.add, model.embeddings) for view in views]) for block in blocks]
+    )
 
 
 def _inputs(features: np.ndarray, present: np.ndarray) -> np.ndarray:
@@ -146,7 +150,9 @@ def _window_logits(model: ToxicityModel, features: np.ndarray, rows: np.ndarray,
     return logits
 
 
-def _learn(model: ToxicityModel, views: list[Grams], words: np.ndarray, present: np.ndarray, targets: np.ndarray) -> gru.Weights:
+def _learn(
+    model: ToxicityModel, views: list[Grams], words: np.ndarray, present: np.ndarray, targets: np.ndarray
+) -> gru.Weights:
     """Move the embeddings down their gradient on some windows of ``words``, and return the network's gradient.
 
     Unlike Adam, a plain step moves an embedding in proportion to how often it is seen, so rare words stay neutral.
@@ -159,7 +165,9 @@ def _learn(model: ToxicityModel, views: list[Grams], words: np.ndarray, present:
     for feature, of_feature in enumerate((of_inputs * present[:, None]).transpose(1, 0, 2)):
         view, axis = seen[feature // _EMBEDDING_SIZE], feature % _EMBEDDING_SIZE
         steps = _EMBEDDING_RATE * np.bincount(numbers.ravel(), of_feature.ravel()).astype(np.float32)
-        np.subtract.at(model.embeddings.reshape(-1), view.buckets * _EMBEDDING_SIZE + axis, steps.repeat(np.diff(view.offsets)))
+        np.subtract.at(
+            model.embeddings.reshape(-1), view.buckets * _EMBEDDING_SIZE + axis, steps.repeat(np.diff(view.offsets))
+        )
     return gradients
 
 

@@ -37,7 +37,9 @@ def best_repair(turns: list[Turn], exhaustive: bool) -> tuple[int, str, tuple]:
     def with_insertions(scripts: list[tuple]) -> list[tuple]:
         longer = scripts
         for _ in range(2):
-            longer = hopeful([(c + 3, a + "I", (*t, (role, ""))) for c, a, t in longer for role in ("user", "assistant")])
+            longer = hopeful(
+                [(c + 3, a + "I", (*t, (role, ""))) for c, a, t in longer for role in ("user", "assistant")]
+            )
             scripts = scripts + longer
         return scripts
 
@@ -47,7 +49,9 @@ def best_repair(turns: list[Turn], exhaustive: bool) -> tuple[int, str, tuple]:
         if fault in (None, "truncated"):
             kept = [(0, "K", role), (3, "R", "user"), (3, "R", "assistant")]
             edits += [(price + 3 * bool(fault), edit, ((new_role, text),)) for price, edit, new_role in kept]
-        scripts = hopeful([(c + price, a + edit, t + line) for c, a, t in with_insertions(scripts) for price, edit, line in edits])
+        scripts = hopeful(
+            [(c + price, a + edit, t + line) for c, a, t in with_insertions(scripts) for price, edit, line in edits]
+        )
         if not exhaustive:
             scripts = list({initials(script[2][-1:]): script for script in sorted(scripts, reverse=True)}.values())
     return min(script for script in with_insertions(scripts) if WELL_FORMED.fullmatch(initials(script[2])))

@@ -25,9 +25,13 @@ def random_turns(conv_id, count):
     random = Random(conv_id)
 
     def text(number):
-        return random.choice([f"Said {number}."] * 5 + [f"Cut {number}", f"Why {number}? \n", "Again!", " \t", "", None])
+        return random.choice(
+            [f"Said {number}."] * 5 + [f"Cut {number}", f"Why {number}? \n", "Again!", " \t", "", None]
+        )
 
-    return [(conv_id, random.choice([2 * n, 2 * n, 2 * n - 2, None]), random.choice(ROLES), text(n)) for n in range(count)]
+    return [
+        (conv_id, random.choice([2 * n, 2 * n, 2 * n - 2, None]), random.choice(ROLES), text(n)) for n in range(count)
+    ]
 
 
 def assert_as_brute_force(pieces, rows):
@@ -41,7 +45,9 @@ def assert_as_brute_force(pieces, rows):
 
 @given(st.lists(st.tuples(st.sampled_from("sua?"), st.sampled_from(".~x")), max_size=4))
 def test_the_search_finds_the_first_of_the_cheapest_scripts(symbols):
-    turns = [(n, initial, {".": f"{n}.", "~": f"{n}", "x": ""}[condition]) for n, (initial, condition) in enumerate(symbols)]
+    turns = [
+        (n, initial, {".": f"{n}.", "~": f"{n}", "x": ""}[condition]) for n, (initial, condition) in enumerate(symbols)
+    ]
     path = Search(layers_of("".join(map("".join, symbols)) + END, Costs()), FINISHED).cheapest(START)
     found = sum(move.cost for move in path), "".join(move.edit for move in path)
     assert found == best_repair(turns, exhaustive=True)[:2]

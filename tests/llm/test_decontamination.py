@@ -43,9 +43,13 @@ def test_odd_rows_and_items_match_brute_force_with_any_number_of_automata(spark,
     question = prose("question", 30).split()
     items = [(1, " ".join(question)), (10, "Naïve, BAYES?"), (2, "naïve bayes"), (2, "naïve bayes")]
     items += [(3, None), (4, "?!"), (None, "x"), (5, prose("long", 60_000)[-70:])]
-    texts = [" ".join(question[:9]), "--".join(question[3:15]).upper(), "NAÏVE bayes", "so naïve_Bayes", "unnaïve bayes"]
+    texts = [
+        " ".join(question[:9]), "--".join(question[3:15]).upper(), "NAÏVE bayes", "so naïve_Bayes", "unnaïve bayes"
+    ]
     rows = numbered([*texts, "naïve", "bayes"]) + odd_documents()
-    result = find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS), automaton_words=automaton_words)
+    result = find_contamination(
+        frame(spark, rows), spark.createDataFrame(items, ITEMS), automaton_words=automaton_words
+    )
     found = {doc_id: (row["n_words"], row["n_hit"], row["items"]) for doc_id, row in by_id(result, rows).items()}
     assert found == brute_force(rows, items)
 
@@ -60,7 +64,9 @@ def flattened(texts):
     st.integers(1, 6),
 )
 def test_the_automaton_finds_every_occurrence_and_its_sources(items, texts, window):
-    patterns = [{tuple(item[at : at + window]) for at in range(max(len(item) - window + 1, bool(item)))} for item in items]
+    patterns = [
+        {tuple(item[at : at + window]) for at in range(max(len(item) - window + 1, bool(item)))} for item in items
+    ]
     words, lengths = flattened(texts)
     expected = [
         (origin + at, origin + after, sources)

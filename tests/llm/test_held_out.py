@@ -18,6 +18,8 @@ from tests.llm.corpora import read_rows
 def test_other_held_out_labels_give_the_same_scores(spark, sample, tmp_path, query, folds, fold):
     folder = sample.replace("sf0.01", "sf0.001")
     for name, wrong in (("documents", {"lang": "xx"}), ("labels", {"quality": 0, "toxic": 1})):
-        rows = [row | wrong if zlib.crc32(b"%d" % row["doc_id"]) % folds == fold else row for row in read_rows(folder, name)]
+        rows = [
+            row | wrong if zlib.crc32(b"%d" % row["doc_id"]) % folds == fold else row for row in read_rows(folder, name)
+        ]
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     assert_same_rows(query(spark, str(tmp_path)), query(spark, folder))

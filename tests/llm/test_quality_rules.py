@@ -64,7 +64,9 @@ def test_the_groups_own_covariance_decides(spark):
         shares = random.multivariate_normal([0.5, 0.5], covariance, 300).tolist()
         return [document(None, styled(*pair), source=name) for pair in shares]
 
-    rows = group("linked", [[0.01, 0.0099], [0.0099, 0.01]]) + group("loose", np.eye(2) / 100) + group("tight", np.eye(2) / 10_000)
+    rows = group(
+        "linked", [[0.01, 0.0099], [0.0099, 0.01]]
+    ) + group("loose", np.eye(2) / 100) + group("tight", np.eye(2) / 10_000)
     probes = [(name, shares) for name in ("linked", "loose", "tight") for shares in ((0.6, 0.6), (0.6, 0.4))]
     rows += [document(n, styled(*shares), source=name) for n, (name, shares) in enumerate(probes)]
     found = quality_rules.apply_quality_rules(frame(spark, rows)).orderBy("doc_id").collect()
@@ -72,15 +74,24 @@ def test_the_groups_own_covariance_decides(spark):
 
 
 def points_table(spark, groups):
-    rows = [(group, n, point.tolist(), [1e-9] * len(point)) for group, points in enumerate(groups) for n, point in enumerate(points)]
+    rows = [
+        (group, n, point.tolist(), [1e-9] * len(point))
+        for group, points in enumerate(groups)
+        for n, point in enumerate(points)
+    ]
     return spark.createDataFrame(rows, ["group", "n", "point", "resolution"])
 
 
 def test_with_enough_draws_the_tightest_half_is_that_of_an_exhaustive_search(spark, monkeypatch):
     monkeypatch.setattr(robust, "SMALL_GROUP", 0)
     random = np.random.default_rng(0)
-    groups = [np.vstack([random.normal(size=(9, 2)) @ [[0.03, 0.02], [0, 0.01]], random.normal(0.3, 0.2, (4, 2))]) for _ in range(6)]
-    for points, found in zip(groups, robust.tightest_halves(points_table(spark, groups), 2, draws=60).orderBy("group").collect()):
+    groups = [
+        np.vstack([random.normal(size=(9, 2)) @ [[0.03, 0.02], [0, 0.01]], random.normal(0.3, 0.2, (4, 2))])
+        for _ in range(6)
+    ]
+    for points, found in zip(
+        groups, robust.tightest_halves(points_table(spark, groups), 2, draws=60).orderBy("group").collect()
+    ):
         half = min(map(np.array, combinations(points, 8)), key=lambda some: np.linalg.det(np.cov(some.T)))
         covariance = robust.consistency_factor(0.5, 2) * np.cov(half.T, bias=True)
         assert found.centre == pytest.approx(half.mean(axis=0))

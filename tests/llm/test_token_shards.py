@@ -77,7 +77,9 @@ def test_shards_give_back_every_text_and_resume_anywhere(spark, vocabulary, tmp_
     *texts, rest = np.split(stream, np.flatnonzero(stream == vocabulary.end_of_text) + 1)
     rows.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"]))
     rows.append(rows.pop([row["doc_id"] for row in rows].index(9007)))
-    assert vocabulary.encoding().decode_batch([text[:-1].tolist() for text in texts]) == [row["text"] or "" for row in rows]
+    assert vocabulary.encoding().decode_batch(
+        [text[:-1].tolist() for text in texts]
+    ) == [row["text"] or "" for row in rows]
     assert not len(rest) and in_order[0].doc_ids[:3] == [-(2**63), 0, 1] and in_order[-1].doc_ids[-1] == 9007
     assert np.array_equal(list(read_sequences(str(tmp_path / "a"), first_slot=250)), sequences[250:])
 
@@ -87,7 +89,9 @@ def test_shards_give_back_every_text_and_resume_anywhere(spark, vocabulary, tmp_
 
 def test_copies_stay_apart_and_a_stopped_run_is_resumed_to_the_same_bytes(spark, vocabulary, tmp_path, monkeypatch):
     def write(name, rows):
-        return write_token_shards(frame(spark, rows), vocabulary, str(tmp_path / name), 256, 4).orderBy("slot").collect()
+        return write_token_shards(
+            frame(spark, rows), vocabulary, str(tmp_path / name), 256, 4
+        ).orderBy("slot").collect()
 
     def shards(name):
         return {file.name: (file.read_bytes(), file.stat().st_mtime_ns) for file in (tmp_path / name).glob("shard-*")}

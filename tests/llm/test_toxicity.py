@@ -19,7 +19,9 @@ def with_slur(text, at, ending="ish"):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [with_slur(prose(n, 90), n % 90, "aeiou"[n % 5]) if n % 4 == 0 else prose(n, 90) for n in range(240)]
-    labels = [(n, int(n % 4 == 0)) for n in range(240)] + [(9001, 0), (9002, 1), (9004, None), (None, 1), (9007, 0), (0, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(240)] + [
+        (9001, 0), (9002, 1), (9004, None), (None, 1), (9007, 0), (0, 1)
+    ]
     return fit_toxicity(frame(spark, numbered(texts) + odd_documents()), spark.createDataFrame(labels, LABELS))
 
 
@@ -52,7 +54,9 @@ def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, sample):
     found = by_id(queries.toxicity_scores(spark, folder), read_rows(folder))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     tested = [(row["toxic"], found[row["doc_id"]]) for row in read_rows(folder, "labels")]
-    truth, predicted, scores = np.array([(toxic, row["predicted"], row["score"]) for toxic, row in tested if row["held_out"]]).T
+    truth, predicted, scores = np.array(
+        [(toxic, row["predicted"], row["score"]) for toxic, row in tested if row["held_out"]]
+    ).T
     assert 2 * (truth * predicted).sum() / (truth.sum() + predicted.sum()) > 0.9
     assert (scores[truth == 1, None] > scores[truth == 0]).mean() > 0.95
 
