@@ -67,7 +67,9 @@ def failed_cast(field: Field) -> str:
 
 def unfit_values(checks: Iterable[tuple[str, str, str]]) -> str:
     """SQL for an array of ``column_name``, ``raw_value`` and ``reason``, of those ``checks`` that have a reason."""
-    entries = ", ".join(f"named_struct('name', '{name}', 'raw', {raw}, 'reason', {reason})" for name, raw, reason in checks)
+    entries = ", ".join(
+        f"named_struct('name', '{name}', 'raw', {raw}, 'reason', {reason})" for name, raw, reason in checks
+    )
     return f"filter(CAST(array({entries}) AS {_UNFIT_VALUES}), entry -> entry.reason IS NOT NULL)"
 
 

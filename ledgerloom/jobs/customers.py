@@ -44,7 +44,9 @@ def read_new_customers(requests: DataFrame, ssn_key: str) -> DataFrame:
     return encrypt_column(read_inserts(requests, CUSTOMERS.fields[1:]), "cust_ssn", ssn_key)
 
 
-def judge_new_customers(bank: Bank, requests: DataFrame, last_id: int, departures: DataFrame | None = None) -> DataFrame:
+def judge_new_customers(
+    bank: Bank, requests: DataFrame, last_id: int, departures: DataFrame | None = None
+) -> DataFrame:
     """Each read request with its ``outcome`` and its customer, who gets an id after ``last_id`` if added.
 
     ``departures`` has ``customer_id`` and ``until`` for customers who are deleted at that turn of the same
@@ -59,7 +61,9 @@ def judge_new_customers(bank: Bank, requests: DataFrame, last_id: int, departure
     if departures is not None:
         held = held.join(departures, "customer_id", "left")
     accepted = hopeful.join(refused_turns(wanted, held), "turn", "left_anti").select(*REQUEST_ORDER)
-    judged = screened.join(numbered(accepted, REQUEST_ORDER, "cust_id", last_id).drop("requested_at"), "request_id", "left")
+    judged = screened.join(
+        numbered(accepted, REQUEST_ORDER, "cust_id", last_id).drop("requested_at"), "request_id", "left"
+    )
     return judged.withColumn("outcome", F.expr("if(outcome = 'added' AND cust_id IS NULL, 'duplicate', outcome)"))
 
 

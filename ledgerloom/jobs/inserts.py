@@ -44,7 +44,9 @@ def _prepared(bank: Bank, table: Table, rows: DataFrame, now: datetime, ssn_key:
     """
     rows, key = rows.select(*(name for name in table.columns if name in rows.columns)), table.fields[0]
     if dict(rows.dtypes).get("cust_ssn", "binary") != "binary":
-        rows = encrypt_column(rows.withColumn("cust_ssn", F.expr("string(cust_ssn)")), "cust_ssn", bank.key_or_demo(ssn_key))
+        rows = encrypt_column(
+            rows.withColumn("cust_ssn", F.expr("string(cust_ssn)")), "cust_ssn", bank.key_or_demo(ssn_key)
+        )
     rows = apply_defaults(rows, table, now, F.md5(F.to_json(F.struct(*rows.columns))).alias("digest")).distinct()
     keyless = F.isnull(key.name) & ~F.array_contains("unfit_values.column_name", key.name)
     if key.type != "bigint" or rows.where(keyless).isEmpty():
@@ -150,4 +152,6 @@ def insert_extracts(spark: SparkSession, source: Source, now: datetime = BUSINES
     def insert(name: str) -> DataFrame:
         return _outcomes(name, append_rows(bank, name, raw.extract(name), now))
 
-    return stacked(rows for names in _GENERATIONS for rows in side_by_side(spark, [partial(insert, name) for name in names]))
+    return stacked(
+        rows for names in _GENERATIONS for rows in side_by_side(spark, [partial(insert, name) for name in names])
+    )

@@ -37,7 +37,8 @@ _MOVED = "survivor_id IS NOT NULL"
 def _first_filled(field: Field) -> Column:
     """The first value by id that is neither null nor empty, or else the survivor's own."""
     filled = F.length(field.name) > 0 if field.type in ("string", "binary") else F.isnotnull(field.name)
-    return F.coalesce(F.min_by(field.name, F.when(filled, F.col("cust_id"))), F.min_by(field.name, "cust_id")).alias(field.name)
+    first = F.min_by(field.name, F.when(filled, F.col("cust_id")))
+    return F.coalesce(first, F.min_by(field.name, "cust_id")).alias(field.name)
 
 
 def _handed_over(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -68,13 +69,17 @@ def merge_customers(bank: Bank, change: Change, merges: DataFrame, now: datetime
 
     A survivor has a lower id than those merged into it, and is not removed itself.
     """
-    members = merges.union(merges.selectExpr("survivor_id", "survivor_id").distinct()).join(bank["customers"], "cust_id")
+    ids = merges.union(merges.selectExpr("survivor_id", "survivor_id").distinct())
+    members = ids.join(bank["customers"], "cust_id")
     survivors = members.groupBy("survivor_id").agg(*map(_first_filled, _CUSTOMERS.fields[1:])).toDF(*_CUSTOMERS.columns)
     retire_keys(change, "customers", merges.select("cust_id"))
     change.upsert("customers", survivors, "cust_id")
     for name in _HOLDINGS:
-        rows = _handed_over(bank[name].distinct() if TABLES[name].feed and not bank.stores(name) else bank[name], merges)
-        change.update(name, _with_blocks(bank, change, rows, merges, now) if name == "credit_cards" else rows, F.expr(_MOVED))
+        has_copies = TABLES[name].feed and not bank.stores(name)
+        rows = _handed_over(bank[name].distinct() if has_copies else bank[name], merges)
+        if name == "credit_cards":
+            rows = _with_blocks(bank, change, rows, merges, now)
+        change.update(name, rows, changed=F.expr(_MOVED))
     if bank.stores(MERGES):
         earlier = _handed_over(bank[MERGES].toDF("removed_id", "customer_id"), merges).where(_MOVED)
         change.upsert(MERGES, earlier.selectExpr("removed_id AS cust_id", "survivor_id"), "cust_id")
@@ -102,6 +107,10 @@ def merge_duplicate_customers(spark: SparkSession, source: Source, now: datetime
         "cards_blocked": bank["blocked_card_audit"].where(F.col("request_type") == MOVE_CARD),
     }
     counts = (per_customer(rows, **{name: F.count("*")}) for name, rows in counted.items())
-    customers = left_joined(bank["customers"], "cust_id", account_totals(bank).toDF("cust_id", "accounts", "total_balance"), *counts)
-    figures = zero_filled("records_removed", "accounts", "cards", "deposits", "applications", "logins", "cards_blocked", "total_balance")
+    customers = left_joined(
+        bank["customers"], "cust_id", account_totals(bank).toDF("cust_id", "accounts", "total_balance"), *counts
+    )
+    figures = zero_filled(
+        "records_removed", "accounts", "cards", "deposits", "applications", "logins", "cards_blocked", "total_balance"
+    )
     return customers.select("cust_id", "cust_email", "cust_phone", "credit_score", "branch_id", *figures)

@@ -9,16 +9,18 @@ def _first_filled(column: str) -> str:
 
 
 def _owned(aggregate: str, table: str) -> str:
-    return f"(SELECT {aggregate} FROM {table} JOIN clusters c ON c.cust_id = customer_id WHERE c.cluster_id = s.cust_id)"
+    rows = f"{table} JOIN clusters c ON c.cust_id = customer_id"
+    return f"(SELECT {aggregate} FROM {rows} WHERE c.cluster_id = s.cust_id)"
 
 
-_NEWLY_BLOCKED = f"count(*) FILTER (c.cust_id <> c.cluster_id AND outstanding_balance > credit_limit AND NOT {is_code('status', 'Blocked')})"
+_VALUES = ", ".join(map(_first_filled, ("cust_email", "cust_phone", "credit_score", "branch_id")))
+_NEWLY_BLOCKED = f"""count(*) FILTER (
+    c.cust_id <> c.cluster_id AND outstanding_balance > credit_limit AND NOT {is_code("status", "Blocked")})"""
 
 MERGED_CUSTOMERS_SQL = f"""
 WITH clusters AS MATERIALIZED ({DUPLICATE_CUSTOMER_CLUSTERS_SQL}),
 survivors AS (
-    SELECT min(cust_id) AS cust_id, {", ".join(map(_first_filled, ("cust_email", "cust_phone", "credit_score", "branch_id")))},
-           count(*) - 1 AS records_removed
+    SELECT min(cust_id) AS cust_id, {_VALUES}, count(*) - 1 AS records_removed
     FROM customers JOIN clusters USING (cust_id) GROUP BY cluster_id)
 SELECT *,
        {_owned("count(*)", "accounts")} AS accounts,

@@ -73,7 +73,8 @@ class Router:
         categories = counts.groupBy("category").agg(F.sum("count").alias("in_category"))
         terms = counts.groupBy("term").agg((F.sum("count") / counts.agg(F.sum("count")).first()[0]).alias("overall"))
         weight = F.expr(f"if(term = '', ln(count), log1p({_OWN_WEIGHT} * count / in_category / overall)) AS weight")
-        return cls(materialize(lookup(lookup(counts, categories, "category"), terms, "term").select("term", "category", weight)))
+        rows = lookup(lookup(counts, categories, "category"), terms, "term")
+        return cls(materialize(rows.select("term", "category", weight)))
 
     @classmethod
     def load(cls, path: str) -> Router:

@@ -75,7 +75,9 @@ def _segment_openings(rows: DataFrame, key: list[str], floor: int) -> DataFrame:
     kept = _kept_after(doubtful.join(summaries.select(*segment, "lows"), segment), key)
     opening = F.col("level") + floor + or_zero(F.max("kept").over(earlier))
     passed = or_zero(F.sum("row_count").over(earlier))
-    return materialize(chained.join(kept, segment, "left").select(*segment, opening.alias("opening"), passed.alias("passed")))
+    return materialize(
+        chained.join(kept, segment, "left").select(*segment, opening.alias("opening"), passed.alias("passed"))
+    )
 
 
 def _from_first_applied(rows: DataFrame, key: list[str], floor: int) -> DataFrame:

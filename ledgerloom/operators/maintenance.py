@@ -37,7 +37,9 @@ def apply_defaults(rows: DataFrame, table: Table, now: datetime, *more: Column)
         return moment(now) if field.default == NOW else F.lit(field.default)
 
     unfit = unfit_values(
-        (field.name, f"string({field.name})", failed_cast(field)) for field in table.fields if field.name in rows.columns
+        (field.name, f"string({field.name})", failed_cast(field))
+        for field in table.fields
+        if field.name in rows.columns
     )
     values = (value(field).try_cast(field.type).alias(field.name) for field in table.fields)
     return rows.select(*values, F.expr(f"{unfit} AS unfit_values"), *more)
@@ -59,7 +61,9 @@ def _highest_stored_id(bank: Bank, name: str) -> int | None:
     if not bank.stores(name) or TABLES[name].nested_in:
         return None
     warehouse = bank.warehouse
-    folders = [f"{warehouse.folder.path}/{part}" for table in (name, _deleted_keys(name)) for part in warehouse.folders(table)]
+    folders = [
+        f"{warehouse.folder.path}/{part}" for table in (name, _deleted_keys(name)) for part in warehouse.folders(table)
+    ]
     highest = highest_in_footers(bank.spark, folders, TABLES[name].key[0]).first()[0] if folders else None
     return max(highest or 0, 0) if (highest or 0) <= _LAST_USABLE_ID else None
 
@@ -83,8 +87,8 @@ def highest_id(bank: Bank, name: str, *reserved: DataFrame) -> int:
 
 def with_audit_ids(bank: Bank, name: str, rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` as new rows of an audit table, numbered on from its last one in ``order``."""
-    table = TABLES[name]
-    return numbered(rows, order, table.key[0], highest_id(bank, name) if bank.stores(name) else 0).select(*table.columns)
+    table, last_id = TABLES[name], highest_id(bank, name) if bank.stores(name) else 0
+    return numbered(rows, order, table.key[0], last_id).select(*table.columns)
 
 
 def assign_ids(rows: DataFrame, column: str, needs_id: Column, order: Order, after: int) -> DataFrame:
@@ -122,7 +126,9 @@ def vet_rows(
 
     rules = broken_rules(table.fields)
     if "unfit_values" in rows.columns:
-        unfit, emptied = (F.expr(f"transform(unfit_values, v -> '{rule}:' || v.column_name)") for rule in ("type", "not_null"))
+        unfit, emptied = (
+            F.expr(f"transform(unfit_values, v -> '{rule}:' || v.column_name)") for rule in ("type", "not_null")
+        )
         rules = F.concat(unfit, F.array_except(rules, emptied))
     else:
         rows = rows.withColumn("unfit_values", F.expr(unfit_values([])))
@@ -212,5 +218,7 @@ def delete_rows(bank: Bank, change: Change, name: str, keys: DataFrame, **childr
     retire_keys(change, name, keys)
     for child, field in _children(name):
         if field.cascade:
-            doomed = children.get(child.name) or lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")
+            doomed = children.get(child.name)
+            if doomed is None:
+                doomed = lookup(bank[child.name], keys.toDF(field.name), field.name, "left_semi")
             delete_rows(bank, change, child.name, doomed.select(*child.key))

@@ -63,8 +63,12 @@ def _branch_moves(opening: Bank, replay: Replay) -> DataFrame:
     placed = lookup(stacked(moves), homes, "customer_id", "inner").groupBy("branch_id", "day", "left_on").agg(*_sums())
     # Whatever a customer has brought leaves with them.
     signed = placed.selectExpr("branch_id", "stack(2, day, 1, left_on, -1) AS (day, sign)", *_FIGURES)
-    signed = signed.where("sign = 1 OR day IS NOT NULL").withColumns({name: F.expr(f"if(sign = 1, {name}, -{name})") for name in _FIGURES})
-    return stacked([signed.drop("sign"), _moves(replay.added.where("outcome = 'added'"), "branch_id", customer_count=one)])
+    signed = signed.where("sign = 1 OR day IS NOT NULL").withColumns(
+        {name: F.expr(f"if(sign = 1, {name}, -{name})") for name in _FIGURES}
+    )
+    return stacked(
+        [signed.drop("sign"), _moves(replay.added.where("outcome = 'added'"), "branch_id", customer_count=one)]
+    )
 
 
 def _positions(branches: DataFrame, moves: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -35,7 +35,6 @@ from ledgerloom.jobs.requests import (
     UPDATE_CARD,
     log_outcomes,
     outcome_log,
-    pending,
 )
 from ledgerloom.operators.card_states import CARD_VALUES
 from ledgerloom.operators.intake import current_feed
@@ -77,7 +76,9 @@ _SUBJECTS = {
 }
 
 
-def unjudged_requests(bank: Bank, feed: DataFrame, kinds: Collection[str], ssn_key: str | None, *carried: Column) -> DataFrame:
+def unjudged_requests(
+    bank: Bank, feed: DataFrame, kinds: Collection[str], ssn_key: str | None, *carried: Column
+) -> DataFrame:
     """The requests of some ``kinds`` that have not been judged yet, once each, with aggregates over their copies.
 
     ``feed`` has ``request_type`` and the columns of either feed or both. The result may be stored, because the
@@ -184,7 +185,9 @@ def _held_by_blocks(card_updates: DataFrame, some_cards: DataFrame, leaving: Dat
     updates = materialize_if_any(card_updates.join(owned, "card_id").where("valid AND since < turn AND turn < until"))
     if updates is None:
         return None
-    return materialize_if_any(cards.card_update_outcomes(updates, CARD, ["turn"]).where("blocked").select("customer_id").distinct())
+    return materialize_if_any(
+        cards.card_update_outcomes(updates, CARD, ["turn"]).where("blocked").select("customer_id").distinct()
+    )
 
 
 def _refusing(deletions: DataFrame, held: DataFrame | None) -> DataFrame:
@@ -403,7 +406,9 @@ def record_replay(bank: Bank, change: Change, replay: Replay, now: datetime) ->
         PAY_CARD: partial(payments.record_payments, bank, change, replay.payments, now),
         REVIEW_LOAN: partial(_record_reviews, bank, change, replay, now),
     }
-    side_by_side(bank.spark, [partial(_record_cards, bank, change, replay), partial(_for_types, bank, replay.log, audits)])
+    side_by_side(
+        bank.spark, [partial(_record_cards, bank, change, replay), partial(_for_types, bank, replay.log, audits)]
+    )
 
 
 def replay_request_log(

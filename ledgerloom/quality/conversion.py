@@ -46,7 +46,9 @@ def _converted(feed: DataFrame, name: str, ssn_key: str) -> DataFrame:
     """Each request for one table, once, with its typed values, ``given`` and ``unfit_values``."""
     kinds = []
     for kind, columns in VALUE_COLUMNS[name].items():
-        requests = requests_of(feed, kind).select("request_id", "requested_at", F.lit(kind).alias("request_type"), *ARGUMENTS[kind])
+        requests = requests_of(feed, kind).select(
+            "request_id", "requested_at", F.lit(kind).alias("request_type"), *ARGUMENTS[kind]
+        )
         rows = convert_values(requests, [TABLES[name][column] for column in columns])
         kinds.append(encrypt_column(rows, "cust_ssn", ssn_key) if "cust_ssn" in columns else rows)
     return stacked(kinds)
@@ -79,7 +81,9 @@ def quarantine_unfit_values(spark: SparkSession, source: Source, ssn_key: str |
     return bank[QUARANTINE]
 
 
-def stream_unfit_values(spark: SparkSession, source: Source, ssn_key: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_unfit_values(
+    spark: SparkSession, source: Source, ssn_key: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Do what ``quarantine_unfit_values`` does as the requests arrive, and count the faults by column and reason.
 
     ``example`` is the least of the texts, to show the sender what is wrong.

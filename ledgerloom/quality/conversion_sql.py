@@ -25,7 +25,9 @@ _CARD = {
     "outstanding_balance": _number("DECIMAL(10,2)"),
     "status": _code(schema.CARD_STATUSES),
 }
-_NEW_CARD = {"card_type": _code(schema.CARD_TYPES), "card_number": _text(16), "expiry_date": _DATE, "cvv": _number("INT")}
+_NEW_CARD = {
+    "card_type": _code(schema.CARD_TYPES), "card_number": _text(16), "expiry_date": _DATE, "cvv": _number("INT")
+}
 _CUSTOMER = {
     "cust_first_name": _text(100),
     "cust_last_name": _text(100),

@@ -24,7 +24,9 @@ def _limited(rows: DataFrame, key: str, figure: str, limit: int | None, highest:
     return rows.orderBy(*([F.expr(figure).desc_nulls_last()] if highest else []), key).limit(limit)
 
 
-def debt_to_liquidity(spark: SparkSession, source: Source, limit: int | None = None, highest: bool = False) -> DataFrame:
+def debt_to_liquidity(
+    spark: SparkSession, source: Source, limit: int | None = None, highest: bool = False
+) -> DataFrame:
     """Card debt over account balances, for customers who have both cards and accounts.
 
     ``debt_to_liquidity`` is the bank's customary figure, distorted by counting each card once per

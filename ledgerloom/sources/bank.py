@@ -82,6 +82,13 @@ class Bank:
         other._stand_ins = {**self._stand_ins, **tables}
         return other
 
+    def at_version(self, version: int) -> Bank:
+        """The bank as an earlier commit left it, for reading."""
+        other = copy(self)
+        other._warehouse = copy(self.warehouse)
+        other._warehouse.go_to(version)
+        return other
+
     def key_or_demo(self, ssn_key: str | None) -> str:
         """The key to encrypt SSNs with. Only a trial, which keeps nothing, may go without one of its own."""
         if not (ssn_key or self._is_trial):

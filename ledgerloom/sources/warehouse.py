@@ -78,17 +78,20 @@ class Warehouse:
         candidates = range(self.version + 1, self.version + step)
         newer = bisect_left(candidates, True, key=lambda version: not self.folder.has(self._manifest(version)))
         if newer:
-            self.version += newer
-            manifest = json.loads(self.folder.read(self._manifest(self.version)))
-            self.notes = manifest["notes"]
-            self.tables = {name: Stored(**table) for name, table in manifest["tables"].items()}
+            self.go_to(self.version + newer)
+
+    def go_to(self, version: int) -> None:
+        manifest = json.loads(self.folder.read(self._manifest(version)))
+        self.version, self.notes = version, manifest["notes"]
+        self.tables = {name: Stored(**table) for name, table in manifest["tables"].items()}
 
     def has_edits(self, name: str) -> bool:
         return edits_of(name) in self.tables and bool(self.tables[edits_of(name)].folders)
 
     def folders(self, name: str) -> list[str]:
         """All folders of a table, with that of its edits. There are none if it is not stored."""
-        return [folder for part in (name, edits_of(name)) if part in self.tables for folder in self.tables[part].folders]
+        parts = (self.tables[part] for part in (name, edits_of(name)) if part in self.tables)
+        return [folder for part in parts for folder in part.folders]
 
     def read(self, name: str) -> DataFrame:
         ddl, folders, *_ = self.tables[name]

@@ -24,7 +24,7 @@ from ledgerloom.jobs.requests import (
     outcome_log,
 )
 from ledgerloom.operators.joins import stacked
-from ledgerloom.operators.maintenance import with_audit_ids
+from ledgerloom.operators.maintenance import retire_keys, with_audit_ids
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
@@ -108,14 +108,17 @@ class Amendments:
         )
         if counter := _COUNTERS.get(name):
             # A number is never given twice, so here a row that replaces another is as new as any.
-            first, instead = with_audit_ids(self._bank, name, first.union(instead), [counter]), None
+            first = with_audit_ids(self._bank, name, first.union(instead), [counter])
         self._change.record(name, first)
-        if revised.count():
-            self._change.delete(name, overturned.select(counter or requests.columns))
-            if instead is not None:
-                self._change.append(name, instead)
-            if name in TABLES:
-                self._change.append(CORRECTIONS, self._corrections(name, overturned))
+        if not revised.count():
+            return
+        if counter:
+            retire_keys(self._change, name, overturned.select(counter))
+        else:
+            self._change.delete(name, overturned.select(requests.columns))
+            self._change.append(name, instead)
+        if name in TABLES:
+            self._change.append(CORRECTIONS, self._corrections(name, overturned))
 
     def _differences(self, stored: DataFrame, rows: DataFrame, requests: DataFrame) -> DataFrame:
         """By ``standing``: rows of a *first* judgement, stored rows that are *overturned*, and rows *instead*."""

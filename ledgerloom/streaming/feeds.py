@@ -53,7 +53,9 @@ def with_arrival(feed: DataFrame) -> DataFrame:
 
     No row can influence it, and unlike the machine's clock it is the same when a batch is run again.
     """
-    return feed if "arrived_at" in feed.columns else feed.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    if "arrived_at" in feed.columns:
+        return feed
+    return feed.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
 
 
 def _commit_once(bank: Bank, position: str, apply: Apply, batch: DataFrame, number: int) -> None:

@@ -5,6 +5,10 @@ The journal only grows. A request has one row for each ``run`` in which it was j
 Two requests can bear on each other only through a common *subject*: a customer, an account, a card id, a card
 number, an email or a phone. So a late request overtakes the later requests that subjects connect it with,
 directly or through others. These are mostly the requests of one customer. Nothing earlier is looked at.
+
+When another job, such as the settlement of deposits, changes a customer, an account or a card, its work rests
+on the judgements so far. That *closes* the row's subjects: those judgements, and the ones connected with them,
+are final. A request that comes too late for that is judged after them. All other subjects stay open.
 """
 
 from __future__ import annotations
@@ -20,16 +24,18 @@ from ledgerloom.operators.claims import unique_values
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.joins import lookup, relevant_to, stacked
 from ledgerloom.plans.replay import LOG_ORDER, Replay
-from ledgerloom.plans.undo import past_and_present
-from ledgerloom.schema import TABLES
+from ledgerloom.plans.undo import WRITERS, past_and_present
+from ledgerloom.schema import TABLES, Field
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize, materialize_if_any
 
 JOURNAL = "request_journal"
+CLOSED = "closed_subjects"
 REQUEST_KEY = ["request_type", "request_id"]
 
-_CARDS, _CUSTOMERS = TABLES["credit_cards"], TABLES["customers"]
+_IDS = ("customer_id", "account_id", "card_id", "application_id")
+_SUBJECTS = (*_IDS, "card_number", "cust_email", "cust_phone")
 
 
 class Overtaken(NamedTuple):
@@ -41,6 +47,12 @@ class Overtaken(NamedTuple):
     first_request: int
 
 
+def _tokens(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row, with its ``token``, for each subject that a row has a column and a value for."""
+    subjects = unique_values([Field(name) for name in _SUBJECTS if name in rows.columns])
+    return rows.select(*kept, subjects).withColumnRenamed("value", "token")
+
+
 def _subjects(bank: Bank, requests: DataFrame, first_run: int) -> DataFrame:
     """``member`` and ``token``: each request with the subjects that it reads or writes, in any order of judging.
 
@@ -58,29 +70,46 @@ def _subjects(bank: Bank, requests: DataFrame, first_run: int) -> DataFrame:
     changes = requests.where(F.col("request_type") != PAY_CARD)
     cards = past_and_present(bank, "credit_cards", first_run)
     customers = past_and_present(bank, "customers", first_run).withColumnRenamed("cust_id", "customer_id")
-    owners = [
-        requests,
+    named = [
+        of_type(PAY_CARD).select("member", "customer_id"),
+        changes.select("member", *_IDS, "new_customer.cust_email", "new_customer.cust_phone"),
+        read_inserts(of_type(ISSUE_CARD).select("member", "new_values"), [TABLES["credit_cards"]["card_number"]]),
         through(changes, bank["accounts"], "account_id", "customer_id"),
         through(changes, bank["loan_applications"], "application_id", "customer_id"),
         through(of_type(UPDATE_CARD), cards, "card_id", "customer_id"),
-    ]
-    card_claims = [
-        read_inserts(of_type(ISSUE_CARD), [_CARDS["card_number"]]),
         through(of_type(DELETE_CUSTOMER), cards, "customer_id", "card_id", "card_number"),
-    ]
-    contact_claims = [
-        of_type(ADD_CUSTOMER).select("member", "new_customer.*"),
         through(of_type(DELETE_CUSTOMER), customers, "customer_id", "cust_email", "cust_phone"),
     ]
-    aims = TABLES["change_requests"]
-    groups = (
-        (owners, [aims["customer_id"]]),
-        ([changes], [aims["account_id"], aims["card_id"], aims["application_id"]]),
-        (card_claims, [_CARDS["card_id"], _CARDS["card_number"]]),
-        (contact_claims, [_CUSTOMERS["cust_email"], _CUSTOMERS["cust_phone"]]),
-    )
-    links = stacked(rows.select("member", unique_values(fields)) for tables, fields in groups for rows in tables)
-    return materialize(links.toDF("member", "token"))
+    return materialize(stacked(_tokens(rows, "member") for rows in named))
+
+
+def closed_subjects(bank: Bank, change: Change, left: Bank, last_run: int) -> DataFrame | None:
+    """Each closed ``token`` with a ``closed_run`` up to which judgements are final, or ``None`` if there is none.
+
+    The subjects of all rows that are no longer as the last run ``left`` them are closed now.
+    """
+    closed = [bank[CLOSED]] if bank.stores(CLOSED) else []
+    for name in WRITERS:
+        if bank.warehouse.folders(name) != left.warehouse.folders(name):
+            versions = left[name].unionByName(bank[name]).withColumnRenamed("cust_id", "customer_id")
+            tokens = _tokens(versions.groupBy(*versions.columns).count().where("count = 1")).distinct()
+            closed.append(change.record(CLOSED, tokens.selectExpr("token", f"{last_run}L AS closed_run")))
+    return stacked(closed) if closed else None
+
+
+def _still_open(change: Change, judgements: DataFrame, links: DataFrame, closed: DataFrame) -> DataFrame:
+    """The ``judgements`` made since the last closing of any subject that has ``links`` to their component.
+
+    The others are about to be built on, so their own subjects are closed too, whatever links them later.
+    """
+    subjects = links.select("component", "token").distinct()
+    closed = relevant_to(links, closed, "token").groupBy("token").agg(F.max("closed_run").alias("closed_run"))
+    closings = subjects.join(closed, "token").groupBy("component").agg(F.max("closed_run").alias("closed_run"))
+    if (closings := materialize_if_any(closings)) is None:
+        return judgements
+    spread = lookup(subjects, closings, "component", "inner").select(*closed.columns)
+    change.append(CLOSED, spread.join(closed, closed.columns, "left_anti"))
+    return lookup(judgements, closings, "component").where("closed_run IS NULL OR run > closed_run")
 
 
 def _standing(judgements: DataFrame) -> DataFrame:
@@ -96,19 +125,22 @@ def _without_keys_in_use(overtaken: DataFrame, requests: DataFrame) -> DataFrame
     return overtaken.where("given_id IS NULL").unionByName(with_key)
 
 
-def overtaken_by(bank: Bank, new: DataFrame, earliest: Column, closed_runs: int) -> Overtaken | None:
-    """The judgements after ``closed_runs`` that the ``new`` requests, none before ``earliest``, may overturn."""
-    if not bank.stores(JOURNAL):
-        return None
-    later = bank[JOURNAL].where((F.col("requested_at") >= earliest) & (F.col("run") > closed_runs))
+def overtaken_by(
+    bank: Bank, change: Change, new: DataFrame, earliest: Column, closed: DataFrame | None
+) -> Overtaken | None:
+    """The judgements that the ``new`` requests, none before ``earliest``, may overturn, unless they are ``closed``."""
+    later = bank[JOURNAL].where(F.col("requested_at") >= earliest)
     (first_run,) = later.agg(F.min("run")).first()
     if first_run is None:
         return None
     requests = materialize(stacked([_standing(later), new]).withColumn("member", F.monotonically_increasing_id()))
-    linked = requests.join(components(_subjects(bank, requests, first_run)), "member")
-    linked = linked.withColumn("place", F.struct(*LOG_ORDER))
+    links = _subjects(bank, requests, first_run)
+    groups = components(links)
+    linked = requests.join(groups, "member").withColumn("place", F.struct(*LOG_ORDER))
     cuts = linked.where("run IS NULL").groupBy("component").agg(F.min("place").alias("cut"))
     behind = lookup(linked.where("run IS NOT NULL"), cuts, "component", "inner").where("place > cut")
+    if closed is not None:
+        behind = _still_open(change, behind, materialize(links.join(groups, "member")), closed)
     rows = materialize_if_any(_without_keys_in_use(behind.select(*later.columns), requests))
     if rows is None:
         return None

@@ -1,21 +1,14 @@
 """Judging requests as they are delivered, with the result of judging them in the order of their times.
 
 No request waits and none is refused for being late. A micro-batch is one *run*. It takes back the judgements
-that its requests overtake, judges these requests again together with its own, and corrects the logs and audits
-where an outcome has changed. No time in the feed, and no clock, decides whether a request is judged.
-
-Judgements can be taken back until the books are *closed*. That happens when any other job writes to the
-customers, accounts or cards, because its work rests on them. A request that comes even later is judged
-against the tables as they then stand.
+that its requests overtake (``journal``, ``undo``), replays these requests together with its own, and corrects
+the logs and audits where something has changed (``amendments``). No time in the feed, and no clock, decides
+whether a request is judged.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -33,81 +26,60 @@ from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.streaming.amendments import Amendments, records_without
-from ledgerloom.streaming.journal import Overtaken, overtaken_by, write_journal
+from ledgerloom.streaming.journal import Overtaken, closed_subjects, overtaken_by, write_journal
 
-# The notes that the runs leave in the warehouse.
-RUNS = "request_runs"
-CLOSED_RUNS = "closed_request_runs"
-_LAST_DATE = "date_of_last_request_run"
-_TABLES_LEFT = "tables_after_last_request_run"
+# The note with the ``number`` of the last run, its date ``as_of`` and the ``version`` of the warehouse that it left.
+_LAST_RUN = "last_request_run"
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-@contextmanager
-def open_books(bank: Bank) -> Iterator[Bank]:
-    """A draft of the bank whose writes do not close the books. Its notes say which runs others have closed."""
-
-    def fingerprint(tables: Bank) -> str:
-        return hashlib.sha256(json.dumps([tables.warehouse.folders(name) for name in WRITERS]).encode()).hexdigest()
-
-    notes = bank.warehouse.notes
-    with bank.draft(f"requests-{uuid.uuid4().hex}") as draft:
-        if RUNS in notes and notes[_TABLES_LEFT] != fingerprint(bank):
-            draft.warehouse.commit({}, {CLOSED_RUNS: notes[RUNS]})
-        yield draft
-        if RUNS in draft.warehouse.notes:
-            draft.warehouse.commit({}, {_TABLES_LEFT: fingerprint(draft)})
-
-
 def _rewound(bank: Bank, change: Change, overtaken: Overtaken) -> Bank:
     """Undo the overtaken judgements in ``change``, and return the bank as it was without them."""
     undo = [partial(take_back, bank, change, name, overtaken.rows, overtaken.first_run) for name in WRITERS]
     return bank.viewing(dict(zip(WRITERS, side_by_side(bank.spark, undo))) | records_without(bank, overtaken))
 
 
-def _run(bank: Bank, change: Change, new: DataFrame, kinds: Collection[str], as_of: date, first_id: int) -> None:
+def judge_on_delivery(
+    bank: Bank,
+    change: Change,
+    batch: DataFrame,
+    kinds: Collection[str],
+    as_of: date | None = None,
+    ssn_key: str | None = None,
+    first_id: int = 1,
+) -> None:
+    """Judge the requests of some ``kinds`` in ``batch`` that are new, and write all consequences to ``change``.
+
+    The batch has the columns of either feed or both, ``request_type`` and ``arrived_at``. Its last arrival is
+    the time that audit rows get. Generated ids start no lower than ``first_id``, and a request that is judged
+    again keeps the id that it was given. Deletions are judged ``as_of`` a date, by default that of the run
+    before. Handing in a batch again changes nothing.
+    """
+    requests = materialize(unjudged_requests(bank, batch, kinds, ssn_key, F.min("arrived_at").alias("arrived_at")))
     times = F.unix_micros(F.min("requested_at")), F.unix_micros(F.max("arrived_at"))
-    present, earliest, arrival = new.agg(F.collect_set("request_type"), *times).first()
+    present, earliest, arrival = requests.agg(F.collect_set("request_type"), *times).first()
     # A type without requests is judged only once, to make its outputs exist.
     kinds = {*present, *(kind for kind in kinds if not bank.stores(outcome_log(kind)))}
     if not kinds:
         return
-    notes, now = bank.warehouse.notes, _EPOCH + timedelta(microseconds=arrival or 0)
-    run, before, overtaken = notes.get(RUNS, 0) + 1, bank, None
-    if present:
-        overtaken = overtaken_by(bank, new, F.timestamp_micros(F.lit(earliest)), notes.get(CLOSED_RUNS, 0))
+    last = bank.warehouse.notes.get(_LAST_RUN, {"number": 0, "as_of": BUSINESS_DATE.isoformat()})
+    run, as_of = last["number"] + 1, as_of or date.fromisoformat(last["as_of"])
+    before, overtaken, now = bank, None, _EPOCH + timedelta(microseconds=arrival or 0)
+
+    if last["number"]:
+        closed = closed_subjects(bank, change, bank.at_version(last["version"]), last["number"])
+        overtaken = overtaken_by(bank, change, requests, F.timestamp_micros(F.lit(earliest).cast("bigint")), closed)
     if overtaken:
         before = _rewound(bank, change, overtaken)
-        new, kinds = new.unionByName(overtaken.rows.select(*new.columns)), kinds | overtaken.kinds
+        requests, kinds = requests.unionByName(overtaken.rows.select(*requests.columns)), kinds | overtaken.kinds
     if DELETE_CUSTOMER in kinds:
         before = before.viewing({LOGINS: online_customers(bank)})
 
-    replay = judge_log(before, RequestLog(new, kinds, first_id), as_of)
+    replay = judge_log(before, RequestLog(requests, kinds, first_id), as_of)
     amendments = Amendments(bank, change, overtaken, run, moment(now))
     record_replay(before, amendments, replay, now)
     images = (partial(keep_before_images, before, change, name, replay, run) for name in WRITERS)
     journal = partial(write_journal, change, replay, amendments.outcomes(), run, moment(now))
     side_by_side(bank.spark, [*amendments.writes(), *images, journal])
-    change.note(**{RUNS: run, _LAST_DATE: as_of.isoformat()})
-
-
-def judge_on_delivery(
-    bank: Bank,
-    batch: DataFrame,
-    kinds: Collection[str],
-    as_of: date | None = None,
-    ssn_key: str | None = None,
-    first_id: int = 1,
-) -> None:
-    """Judge the requests of some ``kinds`` in ``batch`` that are new, and commit all consequences together.
-
-    The batch has the columns of either feed or both, ``request_type`` and ``arrived_at``. Its last arrival is
-    the time that audit rows get. Generated ids start no lower than ``first_id``, and a request that is judged
-    again keeps the id that it was given. Deletions are judged ``as_of`` a date, by default that of the run
-    before. Handing in a batch again changes nothing.
-    """
-    as_of = as_of or date.fromisoformat(bank.warehouse.notes.get(_LAST_DATE, BUSINESS_DATE.isoformat()))
-    with open_books(bank) as draft, draft.change() as change:
-        new = unjudged_requests(draft, batch, kinds, ssn_key, F.min("arrived_at").alias("arrived_at"))
-        _run(draft, change, materialize(new), kinds, as_of, first_id)
+    change.note(**{_LAST_RUN: {"number": run, "as_of": as_of.isoformat(), "version": bank.warehouse.version + 1}})

@@ -34,10 +34,11 @@ def follow_requests(
     if changes := [kind for kind in kinds if kind != PAY_CARD]:
         feeds.append(with_arrival(read_feed(bank, "change_requests", pace)).where(F.col("request_type").isin(changes)))
     if PAY_CARD in kinds:
-        feeds.append(with_arrival(read_feed(bank, "payment_requests", pace)).withColumn("request_type", F.lit(PAY_CARD)))
+        payments = with_arrival(read_feed(bank, "payment_requests", pace))
+        feeds.append(payments.withColumn("request_type", F.lit(PAY_CARD)))
 
-    def judge(_: Change, batch: DataFrame) -> None:
-        judge_on_delivery(bank, batch, kinds, as_of, ssn_key, first_id)
+    def judge(change: Change, batch: DataFrame) -> None:
+        judge_on_delivery(bank, change, batch, kinds, as_of, ssn_key, first_id)
 
     follow(bank, name, stacked(feeds), judge, pace)
 
@@ -59,7 +60,9 @@ def customer_standings(spark: SparkSession, source: Source) -> DataFrame:
         per_customer(bank["blocked_card_audit"], blocks_audited=F.count("*")),
     )
     figures = ("total_accounts", "total_cards", "total_balance", "card_debt", "payments_audited", "blocks_audited")
-    return customers.select(F.expr("if(added_by IS NULL, cust_id, NULL) AS cust_id"), "added_by", *zero_filled(*figures))
+    return customers.select(
+        F.expr("if(added_by IS NULL, cust_id, NULL) AS cust_id"), "added_by", *zero_filled(*figures)
+    )
 
 
 def stream_live_bank(
@@ -85,7 +88,9 @@ def _judgements(bank: Bank) -> DataFrame:
     """The journal, each row with the outcome of its request's judgement before, if there was one."""
     if not bank.stores(JOURNAL):
         raise ValueError("No request stream has run on this warehouse.")
-    return bank[JOURNAL].withColumn("old_outcome", F.lag("outcome").over(Window.partitionBy(*REQUEST_KEY).orderBy("run")))
+    return bank[JOURNAL].withColumn(
+        "old_outcome", F.lag("outcome").over(Window.partitionBy(*REQUEST_KEY).orderBy("run"))
+    )
 
 
 def overturned_decisions(spark: SparkSession, source: Source) -> DataFrame:

@@ -98,14 +98,18 @@ def _within_reach(bank: Bank, failures: DataFrame, gap: int) -> tuple[DataFrame,
         placed = lookup(scanned, others.groupBy("customer_id").agg(*bounds), "customer_id", "inner")
         return placed.where(f"{end} >= low AND {start} <= high").select(*rows.columns)
 
-    bursts = materialize(near(bank[BURSTS], failures.selectExpr("*", "time AS start", "time AS end"), "start", "end", gap))
+    bursts = materialize(
+        near(bank[BURSTS], failures.selectExpr("*", "time AS start", "time AS end"), "start", "end", gap)
+    )
     return bursts, near(bank[BURST_ADDRESSES], bursts, "time", "time", 0)
 
 
 def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_failures: int) -> None:
     """Merge new failures into the summaries of the bursts near them. Earlier failures are not read again."""
     batch = batch.withColumn("day", _day_of("time"))
-    failures = change.record(BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "day").distinct(), ["day"])
+    failures = change.record(
+        BURST_FAILURES, bank.unseen(batch, BURST_FAILURES, ["login_id"], "day").distinct(), ["day"]
+    )
     earlier = _within_reach(bank, failures, gap) if bank.stores(BURSTS) else None
     bursts, sightings = extend_sessions(failures, "customer_id", gap, "address", earlier)
     bursts, merged = materialize(bursts.withColumn("day", _day_of("end"))), earlier and earlier[0]
@@ -126,7 +130,9 @@ def _merge_bursts(bank: Bank, change: Change, batch: DataFrame, gap: int, least_
         bank.spark,
         [
             lambda: upsert_by_day(bank, change, BURSTS, bursts, ["customer_id", "start"], "day", merged),
-            lambda: upsert_by_day(bank, change, BURST_ALERTS, raised, ["customer_id", "first_failure"], "day", withdrawn),
+            lambda: upsert_by_day(
+                bank, change, BURST_ALERTS, raised, ["customer_id", "first_failure"], "day", withdrawn
+            ),
         ],
     )
 

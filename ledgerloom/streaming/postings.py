@@ -80,7 +80,8 @@ def stream_change_guards(
     bank, kinds = open_bank(spark, source), (OPEN_ACCOUNT, DELETE_CUSTOMER)
     follow_requests(bank, "change_guards", kinds, pace, as_of)
     return stacked(
-        logged(bank, kind).selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome") for kind in kinds
+        logged(bank, kind).selectExpr("request_id", f"'{kind}' AS request_type", "customer_id", "outcome")
+        for kind in kinds
     )
 
 
@@ -125,7 +126,8 @@ def stream_vault_holdings(
     def post(change: Change, batch: DataFrame) -> None:
         events = admitted(bank, _CASH, materialize(batch.drop("arrived_at")))
         refusals = cash.pending_events(bank, events.where(is_late)).withColumn("outcome", F.lit("late"))
-        cash.record_events(bank, change, stacked([cash.judge_pending_events(bank, events.where(~is_late)), refusals]), _now())
+        judged = cash.judge_pending_events(bank, events.where(~is_late))
+        cash.record_events(bank, change, stacked([judged, refusals]), _now())
 
     follow(bank, "vault_holdings", ripe.unionByName(feed.where(is_late)), post, pace)
     waiting = materialize(still_waiting(spark, checkpoint_of(bank, "vault_holdings"), feed.schema).drop("arrived_at"))

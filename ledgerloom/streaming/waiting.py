@@ -37,7 +37,9 @@ def _unpacked(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(F.inline(F.array(F.from_json("row", ddl_of(schema), _EXACT_JSON))))
 
 
-def held_back(stream: DataFrame, time: str, clock: Column, patience: timedelta, slot: timedelta, part: Column) -> DataFrame:
+def held_back(
+    stream: DataFrame, time: str, clock: Column, patience: timedelta, slot: timedelta, part: Column
+) -> DataFrame:
     """The rows of ``stream``, each in the micro-batch in which ``clock`` is ``patience`` past the end of its slot.
 
     So batches follow each other in the order of ``time``. A row whose slot has already been released comes out
@@ -46,10 +48,14 @@ def held_back(stream: DataFrame, time: str, clock: Column, patience: timedelta,
     """
     width = slot // _MILLISECOND
     due = F.expr(f"unix_millis({time}) - pmod(unix_millis({time}), {width}) + {width}")
-    packed = stream.select(due.alias("due"), part.alias("part"), F.to_json(F.struct("*"), _EXACT_JSON).alias("row"), clock.alias("clock"))
+    packed = stream.select(
+        due.alias("due"), part.alias("part"), F.to_json(F.struct("*"), _EXACT_JSON).alias("row"), clock.alias("clock")
+    )
     timed = packed.withWatermark("clock", f"{patience // _MILLISECOND} milliseconds")
     groups = timed.withColumn("clock", F.window("clock", _ENDLESS_WINDOW)).groupBy("due", "part")
-    released = groups.applyInPandasWithState(_wait, "row string", "rows array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    released = groups.applyInPandasWithState(
+        _wait, "row string", "rows array<string>", "append", GroupStateTimeout.EventTimeTimeout
+    )
     return _unpacked(released, stream.schema)
 
 

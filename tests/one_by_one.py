@@ -104,7 +104,9 @@ class OneByOne:
 
         def standing(key: int) -> tuple:
             name = (None, self.added_by[key]) if key in self.added_by else (key, None)
-            return *name, len(balances[key]), len(debts[key]), sum(balances[key]), sum(debts[key]), self.payments[key], blocks[key]
+            return *name, len(
+                balances[key]
+            ), len(debts[key]), sum(balances[key]), sum(debts[key]), self.payments[key], blocks[key]
 
         return Counter(map(standing, self.customers))
 

@@ -40,7 +40,9 @@ def one_day(day):
     minutes = [day * DAY + minute for minute in (-2, -1, 600, 601, DAY - 4, DAY - 3)]
     numbered = list(enumerate(minutes, 100 * day))
     return {
-        "cash_transactions": [event(n, "Deposit", 5, service_date=at(minute), recorded_at=at(minutes[-1])) for n, minute in numbered],
+        "cash_transactions": [
+            event(n, "Deposit", 5, service_date=at(minute), recorded_at=at(minutes[-1])) for n, minute in numbered
+        ],
         "online_banking_logins": [login(10 * n + repeat, 1, minute) for n, minute in numbered for repeat in range(3)],
         "payment_requests": [payment(n, 1, 1, 1, 5, requested_at=at(minute)) for n, minute in numbered],
     }
@@ -74,7 +76,9 @@ def test_a_monitor_writes_no_more_in_its_tenth_batch_than_in_its_second(spark, b
 
 def test_an_upsert_neither_reads_nor_writes_other_days_and_can_empty_one(spark, bank_of):
     def rows(*entries):
-        return spark.createDataFrame(entries, "id int, day int, value string").withColumn("day", F.date_from_unix_date("day"))
+        return spark.createDataFrame(
+            entries, "id int, day int, value string"
+        ).withColumn("day", F.date_from_unix_date("day"))
 
     def upsert(new, gone=None):
         with bank.change() as change:

@@ -33,7 +33,9 @@ def test_each_unfit_value_is_quarantined_with_its_text_and_reason(spark, bank_of
     ]
     bank = bank_of(change_requests=requests + requests[:3])
     for _ in range(2):
-        assert values(quarantine_unfit_values(spark, bank, SSN_KEY), "request_id", "column_name", "raw_value", "reason") == [
+        assert values(
+            quarantine_unfit_values(spark, bank, SSN_KEY), "request_id", "column_name", "raw_value", "reason"
+        ) == [
             (1, "account_balance", "10000000000", "overflow"),
             (1, "status", " open ", "unknown_code"),
             (2, "account_balance", " 5", "malformed"),
@@ -58,7 +60,9 @@ def test_typed_rows_tell_a_null_from_an_omitted_value_and_hide_the_ssn(spark, ba
     quarantine_unfit_values(spark, bank, SSN_KEY)
     deliver(bank.extracts, "change_requests", fit)
     assert quarantine_unfit_values(spark, bank, SSN_KEY).isEmpty()
-    assert values(bank[typed_rows_of("credit_cards")], "card_id", "credit_limit", "outstanding_balance", "status", "given") == [
+    assert values(
+        bank[typed_rows_of("credit_cards")], "card_id", "credit_limit", "outstanding_balance", "status", "given"
+    ) == [
         (7, None, None, "Blocked", ["outstanding_balance", "status"]),
         (7, Decimal("-99999999.90"), None, None, ["credit_limit"]),
     ]
@@ -86,5 +90,7 @@ def test_an_insert_whose_value_does_not_fit_fails_alone(spark, bank_of):
 
 def test_numbers_of_a_wider_type_overflow_in_their_own_row_only(spark, bank_of):
     given = [(1, 1, "Savings", Decimal("99999999999.00")), (2, 1, "Savings", Decimal("7000.00"))]
-    rows = spark.createDataFrame(given, "account_id long, customer_id long, account_type string, account_balance decimal(20,2)")
+    rows = spark.createDataFrame(
+        given, "account_id long, customer_id long, account_type string, account_balance decimal(20,2)"
+    )
     assert values(append_rows(bank_of(customers=[customer(1)]), "accounts", rows), "outcome") == ["invalid", "inserted"]

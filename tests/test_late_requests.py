@@ -42,7 +42,11 @@ DAY = 24 * 60
 
 
 def outcomes_on_record(bank):
-    found = [((kind, key), outcome) for kind in ARGUMENTS for key, outcome in values(logged(bank, kind), "request_id", "outcome")]
+    found = [
+        ((kind, key), outcome)
+        for kind in ARGUMENTS
+        for key, outcome in values(logged(bank, kind), "request_id", "outcome")
+    ]
     assert len(found) == len(dict(found))
     return dict(found)
 
@@ -59,15 +63,21 @@ def assert_as_one_by_one(bank):
         return Counter((min(key, FIRST_LIVE_ID), *rest) for key, *rest in rows)
 
     assert outcomes_on_record(bank) == expected.outcomes
-    for name, rows in (("customers", expected.customers), ("accounts", expected.accounts), ("credit_cards", expected.cards)):
+    for name, rows in (
+        ("customers", expected.customers), ("accounts", expected.accounts), ("credit_cards", expected.cards)
+    ):
         columns = [column for column in bank[name].columns if column != "cust_ssn"]
         found = values(bank[name], *columns)
         assert without_generated_ids(found) == without_generated_ids(map(row.get, columns) for row in rows.values())
         assert len({row[0] for row in found}) == len(found)
     assert values(bank["rejected_requests"], "request_type", "request_id", "reason") == with_outcome(*REFUSALS)
-    assert values(bank["blocked_card_audit"], "request_type", "request_id", "card_id", "old_status") == sorted(expected.blocks)
+    assert values(
+        bank["blocked_card_audit"], "request_type", "request_id", "card_id", "old_status"
+    ) == sorted(expected.blocks)
     assert sorted(values(bank["loan_score_audit"], "request_id", "la_score")) == sorted(expected.scores.items())
-    for audit, outcome in (("card_payment_audit", "posted"), ("new_customer_audit", "added"), ("minimum_balance_audit", "below_minimum")):
+    for audit, outcome in (
+        ("card_payment_audit", "posted"), ("new_customer_audit", "added"), ("minimum_balance_audit", "below_minimum")
+    ):
         assert sorted(values(bank[audit], "request_id")) == [request_id for _, request_id, _ in with_outcome(outcome)]
     assert Counter(map(tuple, standings.collect())) == expected.standings()
     return expected.outcomes
@@ -161,18 +171,22 @@ def test_a_payment_30_days_late_has_only_its_customers_later_ones_judged_again(s
     ((overturned, when),) = values(bank["audit_corrections"], "overturned_row", "corrected_at")
     assert (json.loads(overturned)["transaction_id"], when) == (3, second)
     figures = ("run", "new_requests", "dated_ahead", "longest_delay_seconds", "judged_again", "overturned")
-    assert values(live.request_timeliness(spark, bank), *figures) == [(1, 4, 1, 70 * 86400, 0, 0), (2, 1, 0, 60 * 86400 + 1, 2, 1)]
+    assert values(live.request_timeliness(spark, bank), *figures) == [
+        (1, 4, 1, 70 * 86400, 0, 0), (2, 1, 0, 60 * 86400 + 1, 2, 1)
+    ]
 
 
-def test_what_another_job_has_written_is_never_undone(spark, two_payers):
+def test_another_jobs_work_is_never_undone_and_closes_only_its_own_customer(spark, two_payers):
     bank = two_payers
     postings.stream_card_payments(spark, bank)
     deliver(bank.extracts, CHANGES, [request(1, "update_account", {"account_balance": "1000"}, account_id=1)])
     update_accounts(spark, bank)
-    deliver(bank.extracts, PAYMENTS, [payment(5, 1, 1, 1, 50, requested_at=at(-30 * DAY))])
-    assert values(postings.stream_card_payments(spark, bank), "account_balance") == [90, 70, 10, 40, 950]
-    assert values(bank["accounts"], "account_balance") == [950, 40]
-    assert bank["audit_corrections"].isEmpty()
+    deliver(bank.extracts, PAYMENTS, [payment(4 + n, n, n, n, 50, requested_at=at(-30 * DAY)) for n in (1, 2)])
+    assert values(postings.stream_card_payments(spark, bank), "account_balance") == [90, 70, 10, None, 950, 50]
+    deliver(bank.extracts, PAYMENTS, [payment(7, 1, 1, 1, 1, requested_at=at(-35 * DAY))])
+    assert values(postings.stream_card_payments(spark, bank), "account_balance") == [90, 70, 10, None, 949, 50, 999]
+    assert values(bank["accounts"], "account_balance") == [949, 50]
+    assert values(bank["audit_corrections"], "request_id") == [4]
 
 
 def test_streams_side_by_side_correct_each_other_and_new_accounts_keep_their_ids(spark, bank_of):
@@ -185,7 +199,11 @@ def test_streams_side_by_side_correct_each_other_and_new_accounts_keep_their_ids
     )
     postings.stream_change_guards(spark, bank)
     assert values(postings.stream_card_payments(spark, bank), "outcome") == ["overpayment"]
-    deliver(bank.extracts, CHANGES, [request(4, "update_card", {"outstanding_balance": "90"}, card_id=1, requested_at=at(0))])
+    deliver(
+        bank.extracts,
+        CHANGES,
+        [request(4, "update_card", {"outstanding_balance": "90"}, card_id=1, requested_at=at(0))],
+    )
     postings.stream_card_blocks(spark, bank)
     assert values(logged(bank, "pay_card"), "outcome") == ["posted"]
     assert values(bank["accounts"], "account_id", "account_balance") == [(1, 20), (2, 100)]

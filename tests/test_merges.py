@@ -10,12 +10,16 @@ def test_a_chain_of_records_becomes_one_customer_with_everything_they_held(spark
     bank = bank_of(
         customers=[
             customer(1, cust_email="zoé@bank.test", cust_phone="", cust_address="", credit_score=None),
-            customer(2, cust_email="ZOE@bank.test", cust_phone=None, cust_address=None, cust_ssn=b"same", credit_score=0),
+            customer(
+                2, cust_email="ZOE@bank.test", cust_phone=None, cust_address=None, cust_ssn=b"same", credit_score=0
+            ),
             customer(3, cust_address=None, cust_ssn=b"same"),
             customer(4, cust_phone=""),
         ],
         accounts=[account(1, 1, 10), account(2, 3, 5), account(3, 3, None), account(4, None, 7)],
-        credit_cards=[card(1, 1, 9, 5), card(2, 2, 9, 5, status=" expired"), card(3, 3, 9, 5, status=None), card(4, 3, 5, 5)],
+        credit_cards=[
+            card(1, 1, 9, 5), card(2, 2, 9, 5, status=" expired"), card(3, 3, 9, 5, status=None), card(4, 3, 5, 5)
+        ],
         fixed_deposits=[deposit(1, 2, interest_schedule=[{"schedule_id": 8}])],
         loan_applications=[application(1, 3)],
         online_banking_logins=[login(1, 2, 0), login(1, 2, 0), login(2, 4, 0)],

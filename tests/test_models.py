@@ -88,7 +88,9 @@ def test_a_saved_model_scores_without_training(spark, bank_of):
 
 def test_rare_categories_are_routed_like_common_ones(spark, bank_of):
     def about(topic, ticket_id, **details):
-        return ticket(ticket_id, issue_category=f"topic {topic}", description=f"help with word{topic} please", **details)
+        return ticket(
+            ticket_id, issue_category=f"topic {topic}", description=f"help with word{topic} please", **details
+        )
 
     training = [about(topic, n) for n, topic in enumerate([*range(500), *range(200), *[0] * 50])]
     held_out = [about(topic, 1000 + topic, created_date=None) for topic in range(500)]
@@ -101,12 +103,19 @@ def test_routes_are_those_of_naive_bayes_over_all_categories(spark):
         return {"", *text.split(), *map(" ".join, pairwise(text.split()))}
 
     def cost(text, category):
-        evidence = (9 * counts[term, category] / sizes[category] * counts.total() / seen[term] for term in terms_of(text) & seen.keys() - {""})
+        evidence = (
+            9 * counts[term, category] / sizes[category] * counts.total() / seen[term]
+            for term in terms_of(text) & seen.keys() - {""}
+        )
         return round(-log(counts["", category]) - sum(map(log1p, evidence)), 9)
 
     random = Random(0)
-    rows = [(n, f"c{random.randrange(150)}", " ".join(random.choices("abcde", k=random.randrange(9)))) for n in range(700)]
-    counts, sizes, seen = Counter((term, label) for _, label, text in rows[:600] for term in terms_of(text)), Counter(), Counter()
+    rows = [
+        (n, f"c{random.randrange(150)}", " ".join(random.choices("abcde", k=random.randrange(9)))) for n in range(700)
+    ]
+    counts, sizes, seen = Counter(
+        (term, label) for _, label, text in rows[:600] for term in terms_of(text)
+    ), Counter(), Counter()
     for (term, label), count in counts.items():
         sizes[label] += count
         seen[term] += count

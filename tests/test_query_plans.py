@@ -91,7 +91,9 @@ def test_a_limit_on_a_metric_needs_no_full_sort(spark, sample, plan, metric, key
     first, highest = metric(spark, sample, limit=5), metric(spark, sample, limit=5, highest=True)
     assert first.collect() == sorted(everything, key=lambda row: row[key])[:5] and len(everything) > 5
     assert highest.collect() == sorted(everything, key=rank)[:5]
-    assert all("TakeOrderedAndProject" in text and "rangepartitioning" not in text for text in (plan(first), plan(highest)))
+    assert all(
+        "TakeOrderedAndProject" in text and "rangepartitioning" not in text for text in (plan(first), plan(highest))
+    )
 
 
 def test_nested_schedules_need_no_shuffle(spark, sample, plan):

@@ -49,7 +49,10 @@ def with_wrong_dates(files):
     """Add requests dated a year ahead to the first file, and requests that are 30 days late to the last."""
 
     def misdated(rows, days):
-        return [row | {"request_id": -row["request_id"], "requested_at": row["requested_at"] + timedelta(days)} for row in rows]
+        return [
+            row | {"request_id": -row["request_id"], "requested_at": row["requested_at"] + timedelta(days)}
+            for row in rows
+        ]
 
     first, second, third = files
     return [first + misdated(first[:25], 365), second, third + misdated(third[:25], -30)]
@@ -65,12 +68,10 @@ def deliveries(rows, order):
 def crash(monkeypatch, run, after_commit):
     commit = Warehouse.commit
 
-    def fail(warehouse, *arguments):
-        is_draft = warehouse._manifests.startswith("_drafts")
-        if after_commit or is_draft:
-            commit(warehouse, *arguments)
-        if not is_draft:
-            raise OSError("power cut")
+    def fail(*arguments):
+        if after_commit:
+            commit(*arguments)
+        raise OSError("power cut")
 
     with monkeypatch.context() as faulty, pytest.raises(StreamingQueryException, match="power cut"):
         faulty.setattr(Warehouse, "commit", fail)
@@ -94,7 +95,9 @@ STREAMS = {
     ),
 }
 
-OPTIONS = {postings.stream_customer_onboarding: {"ssn_key": SSN_KEY}, conversion.stream_unfit_values: {"ssn_key": SSN_KEY}}
+OPTIONS = {
+    postings.stream_customer_onboarding: {"ssn_key": SSN_KEY}, conversion.stream_unfit_values: {"ssn_key": SSN_KEY}
+}
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
@@ -157,7 +160,9 @@ def test_no_date_on_a_cash_event_moves_the_feed_on_and_none_loses_its_event(spar
 
     next_year = at(365 * 24 * 60)
     misdated = [event(20, "Deposit", 1, recorded_at=next_year), event(21, "Deposit", 1, service_date=next_year)]
-    bank = bank_of(branches=[branch("B1", 10000)], cash_transactions=[event(n, "Withdrawal", 1) for n in range(1, 11)] + misdated)
+    bank = bank_of(
+        branches=[branch("B1", 10000)], cash_transactions=[event(n, "Withdrawal", 1) for n in range(1, 11)] + misdated
+    )
     assert run() == ["below_floor"] * 10 + ["late", "posted"]
     groups = spark.read.format("statestore").load(checkpoint_of(bank, "vault_holdings"))
     assert max(len(group.value.groupState.rows) for group in groups.collect()) == 4
