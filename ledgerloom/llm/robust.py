@@ -22,6 +22,7 @@ REWEIGHTED_SHARE = 0.975
 # A group of this many points is taken to spread at least half as widely as all points do. A larger one needs less.
 SMALL_GROUP = 15
 
+_TRIAL_STEPS = 2
 _QUARTILES = [0.25, 0.5, 0.75]
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -53,19 +54,26 @@ def tightest_halves(
     A half is ``(n + size + 1) // 2`` points. It is found by concentration steps (Rousseeuw and Van Driessen 1999),
     until no log-determinant falls by ``tolerance``. They start from the median and from the mean, with the
     group's own quartile ranges as the scale, and from some ``draws`` of ``size + 1`` points. Steps end in a local
-    minimum, and more draws make it likelier that the least of these is the least of all.
+    minimum, and more draws make it likelier that the least of these is the least of all. After two steps only
+    the best tenth of the starts go on.
 
     A covariance is changed only where it is singular or nearly so: no axis, given the earlier ones, is taken to
     vary by less than its ``floor``. That is the group's mean resolution, or more in a group too small to tell.
     """
     central = staged_facts(_central_starts(points, size))
     estimates = staged_facts(central.unionByName(_drawn_starts(points, central.where("start = 0"), size, draws)))
-    for _ in range(max_steps):
+    for step in range(max_steps):
+        if step == _TRIAL_STEPS:
+            estimates = _best(estimates, 1 + draws // 10)
         estimates = staged_facts(_concentrated(points, estimates, size))
         if estimates.where(F.col("previous") - F.col("log_determinant") > tolerance).isEmpty():
             break
-    least = F.min_by(F.struct("*"), F.struct(F.round("log_determinant", 9), "start"))
-    return estimates.groupBy("group").agg(least.alias("best")).select("best.*")
+    return _best(estimates, 1)
+
+
+def _best(estimates: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.round("log_determinant", 9), "start"))
+    return estimates.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
 def robust_distances(points: DataFrame, size: int) -> DataFrame:
@@ -75,8 +83,9 @@ def robust_distances(points: DataFrame, size: int) -> DataFrame:
     """
     fitted = staged_facts(points.select("group", "point", "resolution"))
     measured = _with_distance(fitted, tightest_halves(fitted, size), size)
-    inside = measured.where(F.col("distance") ** 2 <= chi_square_quantile(REWEIGHTED_SHARE, size))
-    moments = inside.groupBy("group", "floor").agg(*_means(size))
+    # A filter would be pushed below the distance's projections, and repeat them until it is too large to compile.
+    inside = measured.withColumn("inside", F.col("distance") ** 2 <= chi_square_quantile(REWEIGHTED_SHARE, size))
+    moments = inside.groupBy("group", "floor").agg(*_means(size, "inside"))
     estimates = staged_facts(_factorized(moments, size, REWEIGHTED_SHARE, "group"))
     return _with_distance(points, estimates, size).select(*points.columns, "distance")
 
@@ -130,8 +139,8 @@ def _terms(size: int) -> dict[str, str]:
     return {f"m{i}": f"point[{i}]" for i in range(size)} | {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
 
 
-def _means(size: int) -> list[Column]:
-    return [F.expr(f"avg({term}) AS {name}") for name, term in _terms(size).items()]
+def _means(size: int, among: str = "true") -> list[Column]:
+    return [F.expr(f"avg({term}) FILTER (WHERE {among}) AS {name}") for name, term in _terms(size).items()]
 
 
 def _concentrated(points: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
