@@ -23,7 +23,7 @@ from ledgerloom.operators.joins import lookup, stacked
 AUTOMATON_WORDS = 5_000_000
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII. Only A to Z change case.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 
 
 def _in_word(character: str) -> bool:

@@ -42,7 +42,7 @@ def brute_force(rows, items):
 def test_odd_rows_and_items_match_brute_force_with_any_number_of_automata(spark, automaton_words):
     question = prose("question", 30).split()
     items = [(1, " ".join(question)), (10, "Naïve, BAYES?"), (2, "naïve bayes"), (2, "naïve bayes")]
-    items += [(3, None), (4, "?!"), (None, "x"), (5, prose("long", 60_000)[-70:])]
+    items += [(3, None), (4, "?!"), (None, "x"), (5, prose("long", 60_000)[-70:]), (6, "SO")]
     texts = [
         " ".join(question[:9]), "--".join(question[3:15]).upper(), "NAÏVE bayes", "so naïve_Bayes", "unnaïve bayes"
     ]
