@@ -7,7 +7,7 @@ characters and carries over to unseen forms. All embeddings start at zero and ar
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +33,11 @@ _WORDS_AT_A_TIME = 1 << 13
 
 _BATCH_WINDOWS = 128
 _ROUND_STEPS = 50
-_WARM_UP_STEPS = 100
-_NETWORK_RATE = 0.01
-_EMBEDDING_RATE = 1.0
-_SHRINKAGE = 0.04
+_WARM_UP_STEPS = 150
+# The network learns slowly, or the meaning of an embedding would shift faster than a rare word can follow.
+_NETWORK_RATE = 0.003
+_EMBEDDING_RATE = 5.0
+_SHRINKAGE = 0.7
 _HARD_WINDOWS = 500
 # Labels can be wrong, so the toxic texts in which the network finds least are not forced on it.
 _TRUSTED_SHARE = 0.95
@@ -180,7 +181,7 @@ def _trained(sample: pa.Table, steps: int) -> ToxicityModel:
 
     So training starts on random windows under their text's label, and goes on with the worst windows as the
     network sees them: that of each text, and the worst of all clean ones. In each round all embeddings shrink a
-    little, which wipes out what was learned by chance.
+    little, which wipes out what was learned by chance. The fewer the toxic texts, the more they must.
     """
     random = np.random.default_rng(0)
     weights = gru.initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN, random)
@@ -194,6 +195,7 @@ def _trained(sample: pa.Table, steps: int) -> ToxicityModel:
     sizes = np.diff(np.unique(windows.text_offsets))
     clean, toxic = (np.flatnonzero(targets.repeat(sizes) == label) for label in (0, 1))
     pools, labels = [clean, clean, toxic, toxic], np.repeat([0, 0, 1, 1], _BATCH_WINDOWS // 4)
+    shrinkage = _SHRINKAGE / sqrt(targets.sum())
     for step in range(steps):
         if step % _ROUND_STEPS == 0 and step >= _WARM_UP_STEPS:
             logits = _window_logits(model, _embedded(model, views), numbers, windows)
@@ -202,9 +204,9 @@ def _trained(sample: pa.Table, steps: int) -> ToxicityModel:
             pools = [_highest(clean, logits, _HARD_WINDOWS), worst[targets == 0], offences, offences]
         places, present = windows.places(np.concatenate([random.choice(pool, _BATCH_WINDOWS // 4) for pool in pools]))
         optimiser.step(_learn(model, views, numbers[places], present, labels), _NETWORK_RATE * (1 - step / steps))
-        if step % _ROUND_STEPS == _ROUND_STEPS // 2:
+        if step % _ROUND_STEPS == _ROUND_STEPS // 2 and step + _ROUND_STEPS < steps:
             norms = np.linalg.norm(model.embeddings, axis=1, keepdims=True)
-            model.embeddings[:] *= 1 - _SHRINKAGE / np.maximum(norms, _SHRINKAGE)
+            model.embeddings[:] *= 1 - shrinkage / np.maximum(norms, shrinkage)
     return model
 
 
