@@ -147,52 +147,63 @@ def miss_probability(threshold: float, depths: list[int]) -> float:
 def _suspects_of_enough_runs(
     nodes: DataFrame, threshold: float, risk: float, leaf_size: int, least_agreement: int
 ) -> DataFrame:
-    """The suspects of all levels of all runs. Deeper runs find less, so the depth reached decides if more follow."""
-    depths, suspects, depth = [], [], _PLANNED_LEVELS * _STEPS_PER_LEVEL
-    while miss_probability(threshold, depths) > risk:
-        more = next(runs for runs in count(1) if miss_probability(threshold, depths + [depth] * runs) <= risk)
-        runs = range(len(depths), len(depths) + more)
-        levels = _split(nodes.select("node", "signature"), runs, threshold, leaf_size, least_agreement)
-        depth = len(levels) * _STEPS_PER_LEVEL
-        depths += [depth] * more
-        suspects += levels
-    return stacked(suspects)
+    """The suspects of all levels of all runs.
 
-
-def _split(nodes: DataFrame, runs: range, threshold: float, leaf_size: int, least_agreement: int) -> list[DataFrame]:
-    """For each level, ``node``, ``bucket`` and ``root`` of the sets that look similar to others in a leaf.
-
-    A bucket is named by its members, so that the same one is compared exactly only once.
+    Deeper runs find less. So if some buckets had to be split deeper than planned, more runs follow for their
+    sets alone, until these pairs are missed with no more than the ``risk`` that the plan has left over.
+    """
+    nodes, depths, suspects, planned = nodes.select("node", "signature"), [], [], _PLANNED_LEVELS
+    while True:
+        plans = (depths + [planned * _STEPS_PER_LEVEL] * more for more in count(1))
+        plan = next(plan for plan in plans if miss_probability(threshold, plan) <= 0.9 * risk)
+        runs = range(len(depths), len(plan))
+        levels = list(_split(nodes, runs, threshold, leaf_size, least_agreement))
+        suspects += [found for _, found in levels]
+        if len(levels) <= planned:
+            return stacked(suspects)
+        nodes = staged(levels[planned][0].select("node", "signature").distinct())
+        risk -= miss_probability(threshold, plan)
+        depths, planned = depths + [len(levels) * _STEPS_PER_LEVEL] * len(runs), len(levels) + 1
+
+
+def _split(
+    nodes: DataFrame, runs: range, threshold: float, leaf_size: int, least_agreement: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each level, the sets that enter it, and ``node``, ``bucket`` and ``root`` of its suspects.
+
+    A suspect looks similar to another set in a leaf. A bucket is named by its members, so that the same one is
+    compared exactly only once. Paths are first only counted, because nearly all of them have few sets.
 
     Splitting does not thin out a bucket of similar sets. A large bucket is therefore also a leaf if a random
     pair of it is similar. All of its members are suspects, without a look at their sketches.
     """
-    levels, open_paths = [], nodes.withColumn("paths", F.lit(list(runs)).cast("array<long>"))
+    open_paths = nodes.withColumn("paths", F.lit(list(runs)).cast("array<long>"))
     while True:
         paths = open_paths.mapInArrow(partial(_extend, threshold), "node long, path long, probe long, sketch binary")
-        large = staged_facts(_large_buckets(paths, leaf_size, least_agreement))
-        suspects = staged(similar_in_leaves(attach(paths, large.select("path"), "path", "left_anti"), least_agreement))
-        if large.isEmpty():
-            return [*levels, suspects]
-        members = staged(attach(paths.select("node", "path"), large, "path"))
-        levels.append(suspects.unionByName(members.where("is_leaf").select(*suspects.columns)))
+        crowded = staged_facts(paths.groupBy("path").count().where(F.col("count") > leaf_size).select("path"))
+        suspects = staged(similar_in_leaves(attach(paths, crowded, "path", "left_anti"), least_agreement))
+        if crowded.isEmpty():
+            yield open_paths, suspects
+            return
+        members = staged(attach(paths.drop("sketch"), crowded, "path", "left_semi"))
+        large = staged_facts(_large_buckets(members, least_agreement))
+        members = staged(attach(members.drop("probe"), large, "path"))
+        yield open_paths, suspects.unionByName(members.where("is_leaf").select(*suspects.columns))
         if large.where("NOT is_leaf").isEmpty():
-            return levels
+            return
         open_paths = attach(nodes, members.where("NOT is_leaf").select("node", F.array("path").alias("paths")), "node")
 
 
-def _large_buckets(paths: DataFrame, leaf_size: int, least_agreement: int) -> DataFrame:
-    """``bucket``, ``root`` and ``is_leaf`` of each ``path`` that more than ``leaf_size`` sets follow."""
+def _large_buckets(members: DataFrame, least_agreement: int) -> DataFrame:
+    """``bucket``, ``root`` and ``is_leaf`` of each ``path`` that the ``members`` follow."""
     lot = F.xxhash64("probe", "path")
     # Two probes differ in half of the bits for which the signatures differ.
     similarity = 1 - F.bit_count(F.min_by("probe", lot).bitwiseXOR(F.max_by("probe", lot))) / 32
-    buckets = paths.groupBy("path").agg(
-        F.count("*").alias("members"),
+    return members.groupBy("path").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"),
         F.min("node").alias("root"),
         (similarity >= least_agreement / SIGNATURE_SIZE).alias("is_leaf"),
     )
-    return buckets.where(F.col("members") > leaf_size).drop("members")
 
 
 def _extend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
