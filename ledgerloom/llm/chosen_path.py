@@ -230,13 +230,14 @@ def _merged_buckets(suspects: DataFrame) -> DataFrame:
     comparing its leaves one by one, the group is one bucket, and each set is sent only once.
     """
     groups = components(suspects.selectExpr("node AS member", "root AS token")).toDF("node", "group")
-    cells = staged_facts(lookup(suspects.select("node", "bucket"), groups, "node", "inner").distinct())
-    apart = cells.groupBy("group", "bucket").agg(F.pow(F.count("*"), 2).alias("apart"))
-    costs = stacked([apart, groups]).groupBy("group")
-    costs = costs.agg(F.sum("apart").alias("apart"), F.pow(F.count("node"), 2).alias("together"))
-    costed = lookup(cells, staged_facts(costs), "group", "inner")
-    bucket = F.when(F.col("together") <= F.col("apart"), F.col("group")).otherwise(F.col("bucket"))
-    return costed.groupBy("node").agg(F.collect_set(bucket).alias("buckets"))
+    cells = staged_facts(suspects.select("node", "bucket").distinct())
+    leaves = cells.groupBy("bucket").agg(F.min("node").alias("node"), F.pow(F.count("*"), 2).alias("apart"))
+    costs = stacked([lookup(leaves, groups, "node", "inner").select("group", "apart"), groups]).groupBy("group")
+    costs = costs.agg((F.pow(F.count("node"), 2) <= F.sum("apart")).alias("as_one"))
+    members = lookup(groups, staged_facts(costs.where("as_one")), "group")
+    apart = cells.join(members.where("as_one IS NULL"), "node", "left_semi")
+    together = members.where("as_one").select("node", F.array("group").alias("buckets"))
+    return together.unionByName(apart.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
 
 
 def _compare_sets(
