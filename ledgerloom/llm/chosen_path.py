@@ -161,7 +161,7 @@ def _suspects_of_enough_runs(
         suspects += [found for _, found in levels]
         if len(levels) <= planned:
             return stacked(suspects)
-        nodes = staged(levels[planned][0].select("node", "signature").distinct())
+        nodes = staged(levels[planned][0].select("node", "signature"))
         risk -= miss_probability(threshold, plan)
         depths, planned = depths + [len(levels) * _STEPS_PER_LEVEL] * len(runs), len(levels) + 1
 
@@ -191,7 +191,8 @@ def _split(
         yield open_paths, suspects.unionByName(members.where("is_leaf").select(*suspects.columns))
         if large.where("NOT is_leaf").isEmpty():
             return
-        open_paths = attach(nodes, members.where("NOT is_leaf").select("node", F.array("path").alias("paths")), "node")
+        going_on = members.where("NOT is_leaf").groupBy("node").agg(F.collect_list("path").alias("paths"))
+        open_paths = nodes.join(staged_facts(going_on), "node")
 
 
 def _large_buckets(members: DataFrame, least_agreement: int) -> DataFrame:
