@@ -1,4 +1,7 @@
-from itertools import pairwise
+from collections import Counter
+from itertools import pairwise, product
+from math import log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +70,43 @@ def test_blocked_viterbi_finds_a_best_path(penalty):
         assert scores[np.arange(first, last), path].sum() - penalty * np.count_nonzero(np.diff(path)) == best.max()
 
 
+def plain_grams(word):
+    padded = f" {word} "
+    return [(n, padded[at : at + n]) for n in (1, 2, 3) for at in range(len(padded) - n + 1)] + [(0, padded)]
+
+
+def plain_scores(counts, word):
+    """The word's score in each language that is written in its script, from counts of unhashed n-grams."""
+    scores = dict.fromkeys(["ru"] if word[0] in SYLLABLES["ru"] else ["ka", "zw"], 0.0)
+    for gram, lang in product(plain_grams(word), scores):
+        shares = {name: own[gram] / own.total() for name, own in counts.items()}
+        common = sum(shares.values()) / len(shares) + 1 / (1 + sum(own.total() for own in counts.values()))
+        scores[lang] += log(0.02 + shares[lang] / common) / 4
+    return scores
+
+
+def test_the_spans_are_the_best_of_all_labellings_under_a_plainly_counted_model(spark):
+    known, random, penalty = {lang: speech(lang, 40) for lang in SYLLABLES}, Random(0), 4
+    counts = {lang: Counter(gram for word in known[lang].split() for gram in plain_grams(word)) for lang in known}
+    model = fit_languages(frame(spark, [document(0, text, lang) for lang, text in known.items()]))
+    mixes = (random.choices([*SYLLABLES], [3, 3, 1], k=9) for _ in range(60))
+    rows = numbered([" ".join(speech(lang, 1, random.random()) for lang in mix) for mix in mixes])
+    found = by_id(identify_languages(frame(spark, rows), model, penalty), rows)
+
+    def worth(scores, path):
+        return sum(own[lang] for own, lang in zip(scores, path)) - penalty * sum(a != b for a, b in pairwise(path))
+
+    for row in rows:
+        words, result, letters = row["text"].split(), found[row["doc_id"]], Counter()
+        scores = [plain_scores(counts, word) for word in words]
+        path = [span["lang"] for span in result["spans"] for _ in row["text"][span["start"] : span["end"]].split()]
+        # Each word's scores are rounded to a 64th of a nat.
+        assert worth(scores, path) >= max(worth(scores, other) for other in product(*scores)) - len(words) / 64
+        for word, lang in zip(words, path, strict=True):
+            letters[lang] += len(word)
+        assert result["lang_pred"] == max(sorted(letters), key=letters.get)
+
+
 def test_held_out_documents_of_the_sample_corpus_are_identified(spark, sample):
     rows = read_rows(sample)
     found = by_id(queries.document_languages(spark, sample), rows)

@@ -1,6 +1,9 @@
 import zlib
+from itertools import pairwise, product
+from math import exp, floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
@@ -11,8 +14,9 @@ from ledgerloom.llm.quality_ranking import (
     preferences_from_labels,
     rank_documents,
     separating_quantile,
+    text_features,
 )
-from tests.llm.corpora import by_id, frame, numbered, odd_documents, prose, read_rows
+from tests.llm.corpora import by_id, frame, numbered, odd_documents, prose, read_rows, words_of
 
 LABELS = "doc_id long, label int"
 
@@ -38,6 +42,41 @@ def test_preferences_teach_an_order_that_is_cut_at_a_quantile(spark):
     assert all(0 <= row["score"] <= 1 for row in odd.values()) and odd[9001]["score"] == odd[9002]["score"]
 
 
+def test_word_features_equal_plain_counts():
+    texts = ["", " \n", "a A a b a b", "one-very-long-word-indeed 😀 é", prose(0, 500), "x"]
+    for text, found in zip(texts, text_features(pa.array(texts))):
+        words = words_of(text.lower())
+        pairs, n = list(pairwise(words)), max(len(words), 1)
+        counts = [sum(a == b for a, b in pairs), len(words) - len(set(words)), len(pairs) - len(set(pairs))]
+        counts += [sum(low <= len(word) <= high for word in words) for low, high in [(1, 1), (1, 3), (16, 99)]]
+        sizes = [log(n) / 20, log(1 + sum(map(len, words)) / n) / 2]
+        assert found[:8] == pytest.approx(sizes + [count / n for count in counts])
+
+
+def test_fit_ranks_and_cut_equal_a_plain_descent_and_a_search_over_all_cuts(spark):
+    texts = [prose(n, 80).replace(" ", " # ", 2 * n) for n in range(30)] + [prose(0, 80), ""]
+    good = [(n < 15) != (n % 7 == 3) for n in range(len(texts))]
+    pairs = [(a, b) for a, b in product(range(len(texts)), repeat=2) if good[a] and not good[b] and (a + b) % 4 == 0]
+    features = [text_features(pa.array([text]))[0] for text in texts]
+    leads, weights = [features[winner] - features[loser] for winner, loser in pairs], np.zeros_like(features[0])
+    for _ in range(1500):
+        weights -= 0.02 * (weights - sum(lead / (1 + exp(lead @ weights)) for lead in leads))
+
+    documents = frame(spark, numbered(texts))
+    ranker = fit_ranker(documents, spark.createDataFrame(pairs, "winner long, loser long"), ridge=1)
+    ranked = rank_documents(documents, ranker)
+    found = [row for _, row in sorted(by_id(ranked, numbered(texts)).items())]
+    assert [row["strength"] + ranker.offset for row in found] == pytest.approx(np.dot(features, weights), abs=0.005)
+    steps = [floor(row["strength"] * 100) for row in found]
+    assert [row["quantile"] for row in found] == [sum(other < step for other in steps) / len(steps) for step in steps]
+
+    def errors(cut):
+        return sum((row["quantile"] >= cut) != wanted for row, wanted in zip(found, good))
+
+    cut = separating_quantile(ranked, spark.createDataFrame(list(enumerate(map(int, good))), LABELS))
+    assert errors(cut) == min(errors(row["quantile"]) for row in found) > 0
+
+
 @pytest.mark.parametrize("texts", [[], ["a", None]])
 def test_without_preferences_all_tie_and_stay(spark, texts):
     documents, labels = frame(spark, numbered(texts)), spark.createDataFrame([], LABELS)
