@@ -17,7 +17,7 @@ from ledgerloom.jobs import accounts, cards, cash, customers, deposits, guards,
 from ledgerloom.models import anomalies, credit, forecast, segments, tickets
 from ledgerloom.plans import audit_trail, backfill, catalog, close, ingest, load, publish, refresh, replay
 from ledgerloom.policy import Limits
-from ledgerloom.quality import checks, conversion
+from ledgerloom.quality import checks, conversion, quarantine
 from ledgerloom.reports import estimates, metrics, networks, portfolio, previews, standard, views
 from ledgerloom.session import build_session
 from ledgerloom.sources.bank import Bank
@@ -25,7 +25,7 @@ from ledgerloom.streaming import live, monitors, postings
 from ledgerloom.streaming.feeds import Pace
 
 _MODULES = (
-    *(standard, views, metrics, previews, portfolio, networks, estimates, checks, conversion),
+    *(standard, views, metrics, previews, portfolio, networks, estimates, checks, conversion, quarantine),
     *(accounts, cards, cash, customers, deposits, guards, inserts, loans, logins, merges, payments),
     *(load, ingest, close, replay, backfill, refresh, publish, catalog, audit_trail),
     *(live, postings, monitors, tickets, credit, segments, forecast, anomalies),

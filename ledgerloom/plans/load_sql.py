@@ -3,7 +3,7 @@
 from ledgerloom.functions.fragments_sql import first_come, folded, is_code
 from ledgerloom.quality.checks_sql import CODES, LENGTHS, PARENTS, RANGES, REQUIRED, UNIQUE, key_of, rows_of
 
-_ENCLOSING = {
+ENCLOSING = {
     "vaults": ("branch_id", "branches"),
     "employees": ("branch_id", "branches"),
     "interest_schedule": ("fixeddeposits_id", "fixed_deposits"),
@@ -18,10 +18,10 @@ def _loaded(table: str) -> str:
     rules += [is_code(column, *codes.split(",")) for column, codes in CODES.get(table, {}).items()]
     rules += [f"{column} {bounds}" for column, bounds in RANGES.get(table, {}).items()]
     if table != "branches":
-        column, parent = (PARENTS | _ENCLOSING)[table]
+        column, parent = (PARENTS | ENCLOSING)[table]
         rules.append(f"{column} IN (SELECT {key_of(parent)} FROM loaded_{parent})")
     sound = f"FROM {rows_of(table)} WHERE " + " AND ".join(f"({rule}) IS NOT FALSE" for rule in rules)
-    if table not in UNIQUE | _ENCLOSING:
+    if table not in UNIQUE | ENCLOSING:
         return f"loaded_{table} AS MATERIALIZED (SELECT * {sound})"
     unique = [key_of(table), *UNIQUE.get(table, "").split()]
     wants = ", ".join(f"'{column} ' || {folded(f'{column}::VARCHAR')}" for column in unique)
@@ -37,8 +37,10 @@ def _counts(table: str) -> str:
            (SELECT count(*) FROM {rows_of(table)}) AS different, (SELECT count(*) FROM loaded_{table}) AS rows_loaded"""
 
 
+LOADED_TABLES = ", ".join(map(_loaded, REQUIRED))
+
 LOAD_SUMMARY_SQL = f"""
-WITH RECURSIVE {", ".join(map(_loaded, REQUIRED))}
+WITH RECURSIVE {LOADED_TABLES}
 SELECT table_name, rows_read, rows_read - different AS copies_dropped, rows_loaded,
        different - rows_loaded AS rows_quarantined
 FROM ({" UNION ALL ".join(map(_counts, REQUIRED))})
