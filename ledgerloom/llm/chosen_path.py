@@ -2,9 +2,10 @@
 
 1. Every text becomes a set of shingles, and each distinct set a *node* with a MinHash signature.
 2. Each run splits the nodes again and again by the tokens at sampled places of their signatures. Similar
-   sets tend to stay together. A bucket is a leaf once it is small, or is made of similar sets.
-3. Small leaves are compared by brute force on short sketches. Runs are added until a pair at the threshold
-   has met in a leaf with the wanted probability.
+   sets tend to stay together. A bucket is a leaf once it is small, is made of similar sets, or has outlasted
+   all splits.
+3. Small leaves are compared by brute force on short sketches. There are as many runs as a pair at the threshold
+   needs to meet in a leaf with the wanted probability.
 4. The sets that look similar are compared exactly. Links are counted and classes joined where they are
    found, so pairs are never written out. In a crowd of near copies, those that are provably all linked to
    each other are only counted.
@@ -32,10 +33,13 @@ from ledgerloom.llm.words import not_space, split_words
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.joins import flag_matches, lookup, stacked
 
-# A level is this many splits, and one shuffle. The first runs are planned for this many levels.
+# A level is this many splits, and one shuffle. A run has up to this many levels.
 _STEPS_PER_LEVEL = 3
 _PLANNED_LEVELS = 3
 
+# Sending a set to one more bucket, and unpacking it there, takes as long as comparing about this many pairs.
+_PAIRS_PER_MEMBER = 1024
+
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1024
 
@@ -149,53 +153,42 @@ def _suspects_of_enough_runs(
 ) -> DataFrame:
     """The suspects of all levels of all runs.
 
-    Deeper runs find less. So if some buckets had to be split deeper than planned, more runs follow for their
-    sets alone, until these pairs are missed with no more than the ``risk`` that the plan has left over.
+    The runs that a pair needs grow exponentially with their depth, and a crowd that shares much of its text
+    thins out only slowly. So all runs have the same bounded depth, however large the corpus and its crowds are.
     """
-    nodes, depths, suspects, planned = nodes.select("node", "signature"), [], [], _PLANNED_LEVELS
-    while True:
-        plans = (depths + [planned * _STEPS_PER_LEVEL] * more for more in count(1))
-        plan = next(plan for plan in plans if miss_probability(threshold, plan) <= 0.9 * risk)
-        runs = range(len(depths), len(plan))
-        levels = list(_split(nodes, runs, threshold, leaf_size, least_agreement))
-        suspects += [found for _, found in levels]
-        if len(levels) <= planned:
-            return stacked(suspects)
-        nodes = staged(levels[planned][0].select("node", "signature"))
-        risk -= miss_probability(threshold, plan)
-        depths, planned = depths + [len(levels) * _STEPS_PER_LEVEL] * len(runs), len(levels) + 1
-
-
-def _split(
-    nodes: DataFrame, runs: range, threshold: float, leaf_size: int, least_agreement: int
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """For each level, the sets that enter it, and ``node``, ``bucket`` and ``root`` of its suspects.
+    depth = _PLANNED_LEVELS * _STEPS_PER_LEVEL
+    runs = next(runs for runs in count(1) if miss_probability(threshold, [depth] * runs) <= 0.9 * risk)
+    return stacked(_split(nodes.select("node", "signature"), range(runs), threshold, leaf_size, least_agreement))
+
+
+def _split(nodes: DataFrame, runs: range, threshold: float, leaf_size: int, least_agreement: int) -> Iterator[DataFrame]:
+    """For each level, ``node``, ``bucket`` and ``root`` of its suspects.
 
     A suspect looks similar to another set in a leaf. A bucket is named by its members, so that the same one is
     compared exactly only once. Paths are first only counted, because nearly all of them have few sets.
 
     Splitting does not thin out a bucket of similar sets. A large bucket is therefore also a leaf if a random
-    pair of it is similar. All of its members are suspects, without a look at their sketches.
+    pair of it is similar, or at the last level. All of its members are suspects, without a look at their sketches.
     """
     open_paths = nodes.withColumn("paths", F.lit(list(runs)).cast("array<long>"))
-    while True:
+    for level in range(1, _PLANNED_LEVELS + 1):
         paths = open_paths.mapInArrow(partial(_extend, threshold), "node long, path long, probe long, sketch binary")
         crowded = staged_facts(paths.groupBy("path").count().where(F.col("count") > leaf_size).select("path"))
         suspects = staged(similar_in_leaves(attach(paths, crowded, "path", "left_anti"), least_agreement))
         if crowded.isEmpty():
-            yield open_paths, suspects
+            yield suspects
             return
         members = staged(attach(paths.drop("sketch"), crowded, "path", "left_semi"))
-        large = staged_facts(_large_buckets(members, least_agreement))
+        large = staged_facts(_large_buckets(members, least_agreement, is_last=level == _PLANNED_LEVELS))
         members = staged(attach(members.drop("probe"), large, "path"))
-        yield open_paths, suspects.unionByName(members.where("is_leaf").select(*suspects.columns))
+        yield suspects.unionByName(members.where("is_leaf").select(*suspects.columns))
         if large.where("NOT is_leaf").isEmpty():
             return
         going_on = members.where("NOT is_leaf").groupBy("node").agg(F.collect_list("path").alias("paths"))
         open_paths = nodes.join(staged_facts(going_on), "node")
 
 
-def _large_buckets(members: DataFrame, least_agreement: int) -> DataFrame:
+def _large_buckets(members: DataFrame, least_agreement: int, is_last: bool) -> DataFrame:
     """``bucket``, ``root`` and ``is_leaf`` of each ``path`` that the ``members`` follow."""
     lot = F.xxhash64("probe", "path")
     # Two probes differ in half of the bits for which the signatures differ.
@@ -203,7 +196,7 @@ def _large_buckets(members: DataFrame, least_agreement: int) -> DataFrame:
     return members.groupBy("path").agg(
         F.bit_xor(F.xxhash64("node")).alias("bucket"),
         F.min("node").alias("root"),
-        (similarity >= least_agreement / SIGNATURE_SIZE).alias("is_leaf"),
+        (F.lit(is_last) | (similarity >= least_agreement / SIGNATURE_SIZE)).alias("is_leaf"),
     )
 
 
@@ -232,15 +225,20 @@ def _merged_buckets(suspects: DataFrame) -> DataFrame:
     """
     groups = components(suspects.selectExpr("node AS member", "root AS token")).toDF("node", "group")
     cells = staged_facts(suspects.select("node", "bucket").distinct())
-    leaves = cells.groupBy("bucket").agg(F.min("node").alias("node"), F.pow(F.count("*"), 2).alias("apart"))
+    leaves = cells.groupBy("bucket").agg(F.min("node").alias("node"), _work(F.count("*")).alias("apart"))
     costs = stacked([lookup(leaves, groups, "node", "inner").select("group", "apart"), groups]).groupBy("group")
-    costs = costs.agg((F.pow(F.count("node"), 2) <= F.sum("apart")).alias("as_one"))
+    costs = costs.agg((_work(F.count("node")) <= F.sum("apart")).alias("as_one"))
     members = lookup(groups, staged_facts(costs.where("as_one")), "group")
     apart = cells.join(members.where("as_one IS NULL"), "node", "left_semi")
     together = members.where("as_one").select("node", F.array("group").alias("buckets"))
     return together.unionByName(apart.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
 
 
+def _work(members: Column) -> Column:
+    """What it takes to compare a bucket of so many ``members``, counted in pairs."""
+    return members.cast("double") * (members + _PAIRS_PER_MEMBER)
+
+
 def _compare_sets(
     candidates: DataFrame, nodes: DataFrame, documents: DataFrame, shingle_words: int, threshold: float, block_size: int
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import binary_column, bytes_of, mix, run_starts
+from ledgerloom.llm.arrays import binary_column, bytes_of, mix, offsets_of, ranges, run_starts
 
 SIGNATURE_SIZE = 128
 
@@ -55,24 +55,31 @@ def _similar(least_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         names, lowest = np.zeros(len(rows), np.uint64), nodes.copy()
         np.add.at(names, roots, mix(~nodes.view(np.uint64)))
         np.minimum.at(lowest, roots, nodes)
-        found = np.union1d(left, right)
+        found = np.flatnonzero(np.bincount(roots)[roots] > 1)
         columns = [nodes[found], names.view(np.int64)[roots[found]], lowest[roots[found]]]
         yield pa.record_batch(columns, names=["node", "bucket", "root"])
 
 
 def _agreeing_pairs(rows: pa.Table, least_agreement: int) -> np.ndarray:
-    """Compare every row with the next of its path, then with the one after that, for all paths at once."""
+    """Compare every row with the next of its path, then with the one after that, for all paths at once.
+
+    The fullest paths come first, so the rows that are still compared are a slice, and none is copied again.
+    """
     paths = rows["path"].to_numpy()
+    starts = run_starts(paths)
+    sizes = np.diff(starts, append=len(rows))
+    fullest = np.argsort(-sizes, kind="stable")
+    order, ends = ranges(starts[fullest], sizes[fullest]), offsets_of(sizes[fullest])
     sketches = bytes_of(rows["sketch"])[0].view(np.uint64).reshape(len(rows), _BITS_PER_PLACE, -1)
-    pairs, left, gap = [], np.arange(len(rows)), 0
-    while len(left):
-        gap += 1
-        left = left[left + gap < len(rows)]
-        left = left[paths[left] == paths[left + gap]]
-        differing = np.bitwise_count(np.bitwise_or.reduce(sketches[left] ^ sketches[left + gap], axis=1)).sum(axis=1)
-        agreeing = left[differing <= SIGNATURE_SIZE - least_agreement]
+    paths, planes = paths[order], np.ascontiguousarray(sketches[order].transpose(1, 2, 0))
+    pairs = []
+    for gap in range(1, sizes.max()):
+        end = ends[np.count_nonzero(sizes > gap)]
+        left, right = slice(end - gap), slice(gap, end)
+        differing = np.bitwise_count(np.bitwise_or.reduce(planes[..., left] ^ planes[..., right])).sum(0, np.uint8)
+        agreeing = np.flatnonzero((differing <= SIGNATURE_SIZE - least_agreement) & (paths[left] == paths[right]))
         pairs.append([agreeing, agreeing + gap])
-    return np.hstack(pairs)
+    return order[np.hstack(pairs)]
 
 
 def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

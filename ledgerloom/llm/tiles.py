@@ -10,13 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import run_starts
+from ledgerloom.llm.arrays import offsets_of, piece_sums, ranges, run_starts
 from ledgerloom.llm.tables import staged_facts
 from ledgerloom.operators.joins import lookup
 
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
 _COLUMNS_AT_A_TIME = 4096
+_PAIRS_AT_A_TIME = 1 << 19
+
+# Counting one pair on its own takes as long as this many cells of a matrix product.
+_CELLS_PER_PAIR = 512
 
 
 def compare_in_tiles(members: DataFrame, matches: Comparison) -> DataFrame:
@@ -77,17 +81,29 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The size of the intersection of each left set with each right set.
 
-    It is the product of two incidence matrices, over those elements that occur on both sides.
+    It is the product of two incidence matrices, over those elements that many sets on both sides have. The
+    others, such as the edits of near copies, are counted for just the pairs that share them.
     """
     elements = np.concatenate([*left, *right])
     order = np.argsort(elements, kind="stable")
     sets = np.repeat(np.arange(len(left) + len(right)), [*map(len, left), *map(len, right)])[order]
     firsts = run_starts(elements[order])
     sizes = np.diff(firsts, append=len(sets))
-    on_both_sides = (sets[firsts] < len(left)) & (sets[firsts + sizes - 1] >= len(left))
-    sets, total = sets[np.repeat(on_both_sides, sizes)], on_both_sides.sum()
-    columns = np.repeat(np.arange(total), sizes[on_both_sides])
-    shared = np.zeros((len(left), len(right)))
+    on_left = piece_sums(sets < len(left), offsets_of(sizes))
+    on_right, shared = sizes - on_left, np.zeros((len(left), len(right)))
+    pairs = on_left * on_right
+    common = pairs * _CELLS_PER_PAIR > shared.size
+
+    rare = np.flatnonzero((pairs > 0) & ~common)
+    for part in np.split(rare, run_starts(pairs[rare].cumsum() // _PAIRS_AT_A_TIME))[1:]:
+        starts, lefts = firsts[part], on_left[part]
+        partners = np.repeat(on_right[part], lefts)
+        own = np.repeat(sets[ranges(starts, lefts)], partners)
+        other = sets[ranges(np.repeat(starts + lefts, lefts), partners)] - len(left)
+        np.add.at(shared.reshape(-1), own * len(right) + other, 1.0)
+
+    sets, total = sets[np.repeat(common, sizes)], common.sum()
+    columns = np.repeat(np.arange(total), sizes[common])
     for first in range(0, total, _COLUMNS_AT_A_TIME):
         part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_A_TIME]))
         incidence = np.zeros((len(left) + len(right), min(_COLUMNS_AT_A_TIME, total - first)), np.float32)

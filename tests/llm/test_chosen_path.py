@@ -120,3 +120,24 @@ def test_overlaps_are_intersection_sizes():
     random = np.random.default_rng(0)
     left, right = ([random.permutation(9000)[:size] for size in sizes] for sizes in ([0, 5, 8000], [7000, 1]))
     assert overlaps(left, right).tolist() == [[len({*own} & {*other}) for other in right] for own in left]
+
+
+def test_overlaps_count_rare_and_common_elements_alike(monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.tiles._PAIRS_AT_A_TIME", 100)
+    random, chances = np.random.default_rng(0), np.repeat([0.9, 0.05, 0.01], [50, 300, 2000])
+    left, right = ([np.flatnonzero(random.random(len(chances)) < chances) for _ in range(n)] for n in (90, 70))
+    for others in (right, left):
+        assert overlaps(left, others).tolist() == [[len({*own} & {*other}) for other in others] for own in left]
+
+
+def test_a_crowd_that_hardly_thins_out_takes_no_more_levels_and_loses_no_link(spark, monkeypatch):
+    levels, similar_in_leaves = [], chosen_path.similar_in_leaves
+
+    def counted(*arguments):
+        levels.append(arguments)
+        assert len(levels) <= 3
+        return similar_in_leaves(*arguments)
+
+    monkeypatch.setattr(chosen_path, "similar_in_leaves", counted)
+    crowd = numbered([f"{prose('licence', 60)} {prose(seed, 4 + seed % 30)}" for seed in range(300)])
+    assert_matches_brute_force(chosen_path.jaccard_join(frame(spark, crowd), leaf_size=4, block_size=128), crowd)
