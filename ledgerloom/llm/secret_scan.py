@@ -16,12 +16,16 @@ from ledgerloom.llm.expressions import indices, let, running
 
 
 class Pattern(NamedTuple):
-    """A secret with a known form: the ``group`` that ends a match of ``regex``, of ``shortest`` characters or more."""
+    """A secret with a known form: the ``group`` that ends a match of ``regex``, of ``shortest`` characters or more.
+
+    With ``whole_match``, its span also covers what leads up to the group, such as the name that a value is given.
+    """
 
     kind: str
     regex: str
     group: int = 0
     shortest: int = 1
+    whole_match: bool = False
 
 
 class CharacterClass(NamedTuple):
@@ -94,23 +98,24 @@ def _matches(text: Column, pattern: Pattern, rank: int) -> Column:
     """The spans of a pattern. Their ends are running sums of the lengths of the matches and the gaps between."""
     regex = F.lit(pattern.regex)
 
-    def span(value: Column, end: Column) -> Column:
+    def span(found: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(found["match" if pattern.whole_match else "value"])).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(pattern.kind).alias("kind"),
-            value.alias("value"),
+            found["value"].alias("value"),
         )
 
-    def located(values: Column) -> Column:
-        whole = F.regexp_extract_all(text, regex, 0) if pattern.group else values
+    def located(whole: Column) -> Column:
+        values = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else whole
+        matches = F.zip_with(whole, values, lambda match, value: F.struct(match.alias("match"), value.alias("value")))
         steps = F.zip_with(whole, F.split(text, pattern.regex), lambda match, gap: F.length(gap) + F.length(match))
-        spans = F.zip_with(values, running(steps, operator.add), span)
+        spans = F.zip_with(matches, running(steps, operator.add), span)
         long_enough = F.filter(spans, lambda found: F.length(found["value"]) >= pattern.shortest)
-        return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
+        return F.when(F.size(whole) > 0, long_enough).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, regex, pattern.group), located)
+    return let(F.regexp_extract_all(text, regex, 0), located)
 
 
 def _without_echoes(spans: Column, entropy_rank: int) -> Column:

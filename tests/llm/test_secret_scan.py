@@ -21,9 +21,9 @@ FORMS = {
 }
 
 
-def known_spans(text):
+def known_spans(text, whole_match=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, (regex, group, shortest) in FORMS.items()
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -83,11 +83,27 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, sample)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
     found = by_id(result, rows)
     for row in rows:
-        spans, own = known_spans(row["text"]), found[row["doc_id"]]
+        spans, own = known_spans(row["text"], whole_match=True), found[row["doc_id"]]
         assert own["base_sha256"] == hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()
         assert [own[f"n_{kind}"] for kind in FORMS] == [sum(span[0] == kind for span in spans) for kind in FORMS]
     assert any(row["spans"] for row in found.values())
 
 
+def test_findings_list_an_assignment_from_its_keyword_and_judge_only_its_value(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{"0a" * 16}"': "assign:2:43,hex:11:43",
+        "api_key:AKIAAAAABBBBCCCC passwd=12345678": "assign:0:24,access:8:24,assign:25:40",
+        f"{'0' * 31}apikey=12345678": "hex:0:32,assign:31:46",
+        "password = 1234567": "",
+    }
+    rows = numbered(list(cases))
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_findings(spark, str(tmp_path)), rows)
+    for row, spans in zip(rows, cases.values()):
+        own = found[row["doc_id"]]
+        assert (own["spans"], own["base_sha256"]) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+        assert [own[f"n_{kind}"] for kind in FORMS] == [spans.count(kind) for kind in FORMS]
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_secrets(frame(spark, [])).isEmpty()
