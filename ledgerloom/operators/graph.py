@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, relevant_to
+from ledgerloom.operators.joins import lookup, relevant_to, shuffled
 from ledgerloom.operators.numbering import numbered
 from ledgerloom.session import max_group_rows
 from ledgerloom.sources.scratch import materialize, reread
 
+# A pass that moves no more vertices than this may broadcast them, so that following a chain shuffles no large table.
+_FEW_VERTICES = 10_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``member`` and ``component``, an arbitrary label, for every member that is linked to another.
@@ -35,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = materialize(_renamed(edges, renamings[-1]))
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "member bigint, component bigint")
     for names in reversed(renamings):
-        labelled = lookup(names, labels.withColumnRenamed("member", "name"), "name")
+        labelled = lookup(names, shuffled(labels.withColumnRenamed("member", "name")), "name")
         labels = materialize(labelled.select("member", F.coalesce("component", "name").alias("component")))
     return labels
 
@@ -43,7 +46,7 @@ def components(links: DataFrame) -> DataFrame:
 def _spokes(links: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from the lowest member of each token to its other members."""
     anchors = links.groupBy("token").agg(F.min("member").alias("a"), F.max("member").alias("last"))
-    spokes = lookup(links, anchors.where("a < last"), "token", "inner").where("a < member")
+    spokes = lookup(links, shuffled(anchors.where("a < last")), "token", "inner").where("a < member")
     return materialize(spokes.select("a", F.col("member").alias("b")).distinct())
 
 
@@ -55,7 +58,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        edges = lookup(edges, names.toDF(end, "name"), end, "inner").drop(end).withColumnRenamed("name", end)
+        edges = lookup(edges, shuffled(names.toDF(end, "name")), end, "inner").drop(end).withColumnRenamed("name", end)
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
@@ -84,14 +87,18 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     the next frontier. Members and tokens are both vertices, so a hop is two steps.
     """
     shared = links.groupBy("token").agg((F.min("member") < F.max("member")).alias("shared")).where("shared")
-    links = materialize(lookup(links, shared, "token", "left_semi").distinct())
+    links = materialize(lookup(links, shuffled(shared), "token", "left_semi").distinct())
     blocks = _in_blocks(links).selectExpr("block", "'m' || member AS a", "'t' || token AS b")
     frontiers = [materialize(sources.selectExpr("'m' || member AS vertex", "0L AS steps", "member AS source"))]
     nearest = F.min(F.struct("steps", "source")).alias("way")
-    while not frontiers[-1].isEmpty():
-        offers = materialize(_search_blocks(blocks, frontiers[-1]).groupBy("vertex").agg(nearest))
-        known = relevant_to(offers, reread(frontiers), "vertex").groupBy("vertex").agg(nearest.alias("known"))
-        nearer = offers.join(known, "vertex", "left").where("known IS NULL OR way < known")
+    while size := frontiers[-1].count():
+        frontier = frontiers[-1] if size <= _FEW_VERTICES else shuffled(frontiers[-1])
+        offers = materialize(_search_blocks(blocks, frontier).groupBy("vertex").agg(nearest))
+        known = reread(frontiers)
+        if offers.count() <= _FEW_VERTICES:
+            known = relevant_to(offers, known, "vertex")
+        known = known.groupBy("vertex").agg(nearest.alias("known"))
+        nearer = offers.join(shuffled(known), "vertex", "left").where("known IS NULL OR way < known")
         frontiers.append(materialize(nearer.select("vertex", "way.*")))
     reached = reread(frontiers).where("startswith(vertex, 'm')").groupBy("vertex").agg(nearest)
     return reached.selectExpr("bigint(substr(vertex, 2)) AS member", "int(way.steps div 2) AS hops", "way.source")
@@ -109,9 +116,9 @@ def _in_blocks(links: DataFrame) -> DataFrame:
             break
     paths = renamings.pop().select("member", F.array("name").alias("path"))
     for names in reversed(renamings):
-        placed = lookup(names, paths.withColumnRenamed("member", "name"), "name")
+        placed = lookup(names, shuffled(paths.withColumnRenamed("member", "name")), "name")
         paths = materialize(placed.selectExpr("member", "array_append(coalesce(path, array()), name) AS path"))
-    ranked = numbered(lookup(links, paths, "member"), ["path", "member", "token"], "rank", after=-1)
+    ranked = numbered(lookup(links, shuffled(paths), "member"), ["path", "member", "token"], "rank", after=-1)
     return ranked.withColumn("block", F.expr(f"rank div {limit}"))
 
 

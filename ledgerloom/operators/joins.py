@@ -30,6 +30,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how:
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), on, how)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table`` for a join in which both sides grow with the bank, so that neither is broadcast.
+
+    Spark takes a few columns of a compressed file for far smaller than they are, and would pass millions of
+    rows through the driver.
+    """
+    return table.hint("merge")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether a row matches one of the distinct ``keys`` in all of their columns."""
     matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import or_zero, total
 from ledgerloom.functions.text import is_code, match_key
 from ledgerloom.operators.graph import components, nearest_sources
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, shuffled
 from ledgerloom.reports import holdings
 from ledgerloom.sources.bank import Bank, Source, open_bank
 
@@ -23,12 +23,12 @@ def _grouped(customers: DataFrame, links: DataFrame, **aggregates: Column) -> Da
 
 def _known_accounts(bank: Bank) -> DataFrame:
     accounts = bank["accounts"].selectExpr("account_id", "customer_id AS member", "status")
-    return accounts.join(bank["customers"], F.col("member") == F.col("cust_id"), "left_semi")
+    return accounts.join(shuffled(bank["customers"]), F.col("member") == F.col("cust_id"), "left_semi")
 
 
 def _payee_links(bank: Bank) -> DataFrame:
     payees = bank["account_beneficiaries"].selectExpr("account_id", "trim(beneficiary_account_number) AS token")
-    return payees.where("token <> ''").join(_known_accounts(bank), "account_id").select("member", "token")
+    return payees.where("token <> ''").join(shuffled(_known_accounts(bank)), "account_id").select("member", "token")
 
 
 def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFrame:

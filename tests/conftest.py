@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from ledgerloom import Bank, build_session
 from ledgerloom.session import GROUP_ROWS_SETTING
@@ -58,6 +58,32 @@ def bank_of(spark, tmp_path):
     return make
 
 
+@pytest.fixture
+def broadcast_rows(spark, monkeypatch) -> list[int]:
+    """The number of rows in each broadcast behind the tables that are written during a test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        name = node.nodeName()
+        if name == "BroadcastExchange":
+            sizes.append(node.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            visit(node.plan())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def measure_and_write(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def group_rows(spark):
     """A context in which a task may see only so many rows of a key, so that small tables have hot keys."""

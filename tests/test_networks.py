@@ -4,7 +4,7 @@ import pytest
 
 from ledgerloom.reports import networks
 from tests.one_by_one import folded, spelled
-from tests.rows import read_extracts, values
+from tests.rows import account, customer, payee, read_extracts, values
 
 
 @pytest.fixture(params=["sample", "crowded"])
@@ -82,3 +82,15 @@ def test_frozen_account_proximity(spark, folder):
             ways[member].append((hops, source))
     found = networks.frozen_account_proximity(spark, folder)
     assert ways and values(found, *found.columns) == sorted((member, *min(options)) for member, options in ways.items())
+
+
+def test_the_proximity_search_broadcasts_nothing_that_grows_with_the_bank(spark, bank_of, broadcast_rows):
+    ids = range(24_000)
+    bank = bank_of(
+        customers=[customer(n) for n in ids],
+        accounts=[account(n, n, status="Active" if n % 2 else "Account Frozen") for n in ids],
+        account_beneficiaries=[payee(n, n, str(n // 2)) for n in ids],
+    )
+    found = networks.frozen_account_proximity(spark, bank)
+    assert values(found, *found.columns) == [(n, n % 2, n - n % 2) for n in ids]
+    assert max(broadcast_rows, default=0) < 100
