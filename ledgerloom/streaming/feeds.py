@@ -48,6 +48,13 @@ def read_feed(bank: Bank, name: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{bank.extracts}/{{{name}.parquet}}")
 
 
+def backlog_of(bank: Bank, name: str, pace: Pace) -> DataFrame | None:
+    """The files of a feed that have arrived, if a stream that starts now takes them all at once and stops."""
+    if pace != DRAIN or isinstance(bank.extracts, Mapping):
+        return None
+    return bank.extract(name) if Folder(bank.spark, bank.extracts).has(f"{name}.parquet") else None
+
+
 def with_arrival(feed: DataFrame) -> DataFrame:
     """Add ``arrived_at``, the time of each row's file, unless the source has brought its own.
 

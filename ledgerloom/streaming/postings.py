@@ -32,9 +32,9 @@ from ledgerloom.session import max_group_rows
 from ledgerloom.sources.bank import Source, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.streaming.feeds import DRAIN, Pace, checkpoint_of, follow, read_feed, with_arrival
+from ledgerloom.streaming.feeds import DRAIN, Pace, backlog_of, checkpoint_of, follow, read_feed, with_arrival
 from ledgerloom.streaming.live import follow_requests
-from ledgerloom.streaming.waiting import held_back, still_waiting
+from ledgerloom.streaming.waiting import held_back, horizon_of, overdue, still_waiting
 
 _CASH = "cash_transactions"
 _CASH_SLOT = timedelta(hours=1)
@@ -112,7 +112,8 @@ def stream_vault_holdings(
     An event that reached the bank more than ``patience`` after it happened, or has no time, is refused as
     ``late``. The others wait in Spark's state store, by hour and range of ids, so a busy branch makes no large
     group. They are posted once the feed is ``patience`` past their hour. One wrong date cannot move the feed on:
-    only events that are in time count, and none counts as recorded after its file arrived.
+    only events that are in time count, and none counts as recorded after its file arrived. A run that takes
+    all files at once posts their backlog in that batch, and keeps only its last ``patience`` in the state store.
 
     Returns the outcome of every event, that of a waiting one as it would be judged now. Those are committed only
     if ``feed_ends`` says that nothing more will come.
@@ -121,7 +122,12 @@ def stream_vault_holdings(
     is_late = F.coalesce(F.col("service_date") < F.col("recorded_at") - patience, F.lit(True))
     feed = with_arrival(read_feed(bank, _CASH, pace))
     clock, id_range = F.least("recorded_at", "arrived_at"), F.expr(f"transaction_id div {max_group_rows(spark)}")
-    ripe = held_back(feed.where(~is_late), "service_date", clock, patience, _CASH_SLOT, id_range)
+    checkpoint, horizon, earlier = checkpoint_of(bank, "vault_holdings"), None, []
+    if (backlog := backlog_of(bank, _CASH, pace)) is not None:
+        horizon = horizon_of(checkpoint, with_arrival(backlog).where(~is_late), clock, patience)
+    if horizon is not None:
+        earlier.append(overdue(still_waiting(spark, checkpoint, feed.schema), "service_date", _CASH_SLOT, horizon))
+    ripe = held_back(feed.where(~is_late), "service_date", clock, patience, _CASH_SLOT, id_range, horizon)
 
     def post(change: Change, batch: DataFrame) -> None:
         events = admitted(bank, _CASH, materialize(batch.drop("arrived_at")))
@@ -129,8 +135,11 @@ def stream_vault_holdings(
         judged = cash.judge_pending_events(bank, events.where(~is_late))
         cash.record_events(bank, change, stacked([judged, refusals]), _now())
 
-    follow(bank, "vault_holdings", ripe.unionByName(feed.where(is_late)), post, pace)
-    waiting = materialize(still_waiting(spark, checkpoint_of(bank, "vault_holdings"), feed.schema).drop("arrived_at"))
+    def post_in_turn(change: Change, batch: DataFrame) -> None:
+        post(change, stacked([batch, *earlier]))
+
+    follow(bank, "vault_holdings", ripe.unionByName(feed.where(is_late)), post_in_turn, pace)
+    waiting = materialize(still_waiting(spark, checkpoint, feed.schema).drop("arrived_at"))
     if feed_ends:
         with bank.change() as change:
             post(change, waiting)

@@ -1,4 +1,9 @@
-"""Holding the rows of a stream in Spark's state store until no earlier row can come any more."""
+"""Holding the rows of a stream in Spark's state store until no earlier row can come any more.
+
+Spark moves a watermark only between micro-batches, so by that alone a backlog of months would go into the state
+store whole, only to leave it a batch later. A stream that takes its backlog in one batch therefore looks up its
+*horizon* first: the watermark that this batch will leave. Only the rows beyond it have anything to wait for.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.files import Folder
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.warehouse import ddl_of, no_rows
 
 _MILLISECOND = timedelta(milliseconds=1)
@@ -37,17 +43,57 @@ def _unpacked(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(F.inline(F.array(F.from_json("row", ddl_of(schema), _EXACT_JSON))))
 
 
+def _due(time: str, slot: timedelta) -> Column:
+    """The end of a row's slot, in milliseconds."""
+    width = slot // _MILLISECOND
+    return F.expr(f"unix_millis({time}) - pmod(unix_millis({time}), {width}) + {width}")
+
+
+def _next_batch(checkpoint: Folder) -> int:
+    return max((int(name) + 1 for name in checkpoint.names("commits/*") if name.isdigit()), default=0)
+
+
+def horizon_of(checkpoint: str, backlog: DataFrame, clock: Column, patience: timedelta) -> int | None:
+    """The watermark, in milliseconds, after the next micro-batch, which must take all that is left of ``backlog``.
+
+    A batch that is run again has the files of its first attempt, whatever has arrived since. So its horizon is
+    kept in the ``checkpoint``, and is ``None`` if that attempt had none.
+    """
+    folder = Folder(backlog.sparkSession, checkpoint)
+    batch = _next_batch(folder)
+    name = f"horizons/{batch}"
+    if not folder.has(name):
+        if folder.has(f"offsets/{batch}"):
+            return None
+        (reached,) = backlog.agg(F.unix_millis(F.max(clock))).first()
+        if reached is None:
+            return None
+        folder.create(name, str(reached))
+    return int(folder.read(name)) - patience // _MILLISECOND
+
+
 def held_back(
-    stream: DataFrame, time: str, clock: Column, patience: timedelta, slot: timedelta, part: Column
+    stream: DataFrame,
+    time: str,
+    clock: Column,
+    patience: timedelta,
+    slot: timedelta,
+    part: Column,
+    horizon: int | None = None,
 ) -> DataFrame:
     """The rows of ``stream``, each in the micro-batch in which ``clock`` is ``patience`` past the end of its slot.
 
     So batches follow each other in the order of ``time``. A row whose slot has already been released comes out
     at once, and none is dropped. The state has one key, with one timer, for each slot and ``part``, which must
     keep that group small. Copies within a group wait as one.
+
+    Rows whose slot ends before a ``horizon`` come out in the batch that brings them. The caller adds to that batch
+    what is ``overdue`` from earlier ones, and must ignore those rows when the state store releases them later.
     """
-    width = slot // _MILLISECOND
-    due = F.expr(f"unix_millis({time}) - pmod(unix_millis({time}), {width}) + {width}")
+    due = _due(time, slot)
+    if horizon is not None:
+        waiting = held_back(stream.where(due >= horizon), time, clock, patience, slot, part)
+        return stream.where(due < horizon).unionByName(waiting)
     packed = stream.select(
         due.alias("due"), part.alias("part"), F.to_json(F.struct("*"), _EXACT_JSON).alias("row"), clock.alias("clock")
     )
@@ -61,7 +107,12 @@ def held_back(
 
 def still_waiting(spark: SparkSession, checkpoint: str, schema: StructType) -> DataFrame:
     """The rows that the stream with this ``checkpoint`` holds back, as of its last micro-batch."""
-    if not Folder(spark, checkpoint).has("state"):
+    if not _next_batch(Folder(spark, checkpoint)):
         return no_rows(spark, ddl_of(schema))
     groups = spark.read.format("statestore").load(checkpoint)
     return _unpacked(groups.select(F.explode("value.groupState.rows").alias("row")), schema)
+
+
+def overdue(waiting: DataFrame, time: str, slot: timedelta, horizon: int) -> DataFrame:
+    """A stored copy of the ``waiting`` rows whose slot ends before the ``horizon``."""
+    return materialize(waiting.where(_due(time, slot) < horizon))

@@ -173,6 +173,23 @@ def test_no_date_on_a_cash_event_moves_the_feed_on_and_none_loses_its_event(spar
     assert values(bank["vaults"], "holdings_amount") == [10005]
 
 
+def test_a_backlog_is_posted_in_order_with_what_waited_and_stays_out_of_the_state_store(spark, bank_of, monkeypatch):
+    def run():
+        result = postings.stream_vault_holdings(spark, bank, timedelta(minutes=60))
+        return values(result, "transaction_id", "holdings_amount")
+
+    bank = bank_of(branches=[branch("B1", 10000)], cash_transactions=[event(1, "Deposit", 5), event(300, "Deposit", 50)])
+    crash(monkeypatch, run, after_commit=False)
+    deliver(bank.extracts, CASH, [event(301, "Deposit", 1, service_date=at(290)), event(600, "Deposit", 100)])
+    so_far = [(1, 10005), (300, 10056), (301, 10006), (600, 10156)]
+    assert run() == so_far
+    first = spark.read.format("statestore").option("batchId", 0).load(checkpoint_of(bank, "vault_holdings"))
+    assert [len(group.value.groupState.rows) for group in first.collect()] == [1]
+    deliver(bank.extracts, CASH, [event(610, "Withdrawal", 150), event(900, "Deposit", 2)])
+    assert run() == [*so_far, (610, 10006), (900, 10008)]
+    assert values(bank["vaults"], "holdings_amount") == [10006]
+
+
 def test_a_late_login_joins_two_bursts_into_one_alert(spark, bank_of):
     def alerts():
         result = monitors.stream_failed_login_bursts(spark, bank, least_failures=2)
