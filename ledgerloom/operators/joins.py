@@ -45,7 +45,7 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """By the size estimate and the threshold that Spark itself goes by."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
@@ -58,7 +58,7 @@ def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     table would shuffle that table. Filtered first, it is only scanned. A large batch is left to the join.
     """
     keys = batch.select(key)
-    if _fits_broadcast(table) or not _fits_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(keys):
         return table
     return table.join(F.broadcast(keys), key, "left_semi")
 

@@ -13,7 +13,7 @@ from ledgerloom.functions.clock import moment
 from ledgerloom.functions.payloads import failed_cast, unfit_values
 from ledgerloom.functions.rules import broken_rules, declared_spellings
 from ledgerloom.operators.claims import refused_turns, unique_values
-from ledgerloom.operators.joins import flag_matches, lookup
+from ledgerloom.operators.joins import fits_broadcast, flag_matches, lookup, shuffled
 from ledgerloom.operators.numbering import Order, numbered
 from ledgerloom.schema import AUDIT_TABLES, BANK_TABLES, NOW, TABLES, Field, Table
 from ledgerloom.sources.bank import Bank
@@ -138,7 +138,9 @@ def vet_rows(
         rows = rows.withColumn("broken_rules", also_broken(condition, rule))
     for field in table.foreign_keys:
         orphan = F.col(field.name).isNotNull() & ~F.col("has_parent")
-        rows = flag_matches(rows, keys_of(bank, field.parent, field.name), "has_parent")
+        # The size of the whole parent is known. That of its keys is a guess, and far too low.
+        parents = keys_of(bank, field.parent, field.name)
+        rows = flag_matches(rows, parents if fits_broadcast(bank[field.parent]) else shuffled(parents), "has_parent")
         rows = rows.withColumn("broken_rules", also_broken(orphan, f"foreign_key:{field.name}")).drop("has_parent")
     if unique:
         # Rows with the same key take their turns in an order that depends on their content alone.

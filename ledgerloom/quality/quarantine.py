@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.crypto import encrypt_column
 from ledgerloom.functions.payloads import convert_values
-from ledgerloom.operators.joins import flag_matches, lookup, stacked
+from ledgerloom.operators.joins import flag_matches, lookup, shuffled, stacked
 from ledgerloom.operators.maintenance import vet_rows
 from ledgerloom.plans.load import load_bank
 from ledgerloom.schema import BANK_TABLES, TABLES, Table
@@ -130,11 +130,11 @@ def _release_table(
 ) -> DataFrame:
     """Judge again the rows that have a correction, or whose parent is released by the ``outcomes`` so far."""
     quarantine, guards = f"{table.name}_quarantine", {}
-    rows = lookup(_quarantined(bank, table), _typed(bank, table, corrections, ssn_key), "row_key")
+    rows = lookup(_quarantined(bank, table), shuffled(_typed(bank, table, corrections, ssn_key)), "row_key")
     due = F.isnotnull("fit")
     for field in table.foreign_keys:
         released, waiting = (
-            parents.select(F.col("row_key").cast(field.type).alias(field.name))
+            shuffled(parents.select(F.col("row_key").cast(field.type).alias(field.name)))
             for parents in (outcomes[field.parent].where("outcome = 'released'"), _waiting(bank, TABLES[field.parent]))
         )
         rows = flag_matches(flag_matches(rows, released, "parent_released"), waiting, "parent_waits")

@@ -6,7 +6,7 @@ import pytest
 
 from ledgerloom import Bank
 from ledgerloom.jobs.inserts import append_rows
-from ledgerloom.quality.quarantine import blank_corrections, quarantine_causes, release_rows
+from ledgerloom.quality.quarantine import blank_corrections, quarantine_causes, release_quarantined, release_rows
 from tests.rows import SSN_KEY, account, branch, customer, event, login, payee, values, write_extracts
 
 # The number is made up for this test.
@@ -122,3 +122,16 @@ def test_different_corrections_for_one_row_are_refused(spark, bank_of):
     given = corrections(spark, ("accounts", 1, {"status": "Active"}), ("accounts", 1, {"status": "Closed"}))
     with pytest.raises(ValueError, match="accounts 1"):
         release_rows(bank_of(), given)
+
+
+def test_the_keys_of_a_large_parent_are_not_broadcast(spark, bank_of, broadcast_rows):
+    customers = [customer(n) if n % 10 else customer(n, cust_address=None) for n in range(10_000)]
+    bank = bank_of(branches=[branch()], customers=customers, accounts=[account(1, 10), account(2, 11)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        outcomes = release_quarantined(spark, bank, ssn_key=SSN_KEY)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert values(outcomes, "outcome") == ["released"] * 1001
+    assert values(bank["accounts"], "account_id") == [1, 2]
+    assert max(broadcast_rows) < 100
