@@ -31,10 +31,14 @@ def components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node takes the name
     of the node with the lowest hash among itself and its neighbours, which shrinks any graph, long
     chains too, by a constant factor. A task labels what is left once that is within ``max_group_rows``.
+
+    The first round goes by the lowest member instead. That merges all members of a lone token at once, such as
+    the payments of one customer, where a hash would merge only half of them.
     """
     edges, renamings = _spokes(links), []
     while not renamings or edges.count() > max_group_rows(links.sparkSession):
-        renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings))))
+        names = _lowest_neighbours(edges, seed=len(renamings)) if renamings else _lowest_anchors(edges)
+        renamings.append(materialize(names))
         edges = materialize(_renamed(edges, renamings[-1]))
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "member bigint, component bigint")
     for names in reversed(renamings):
@@ -50,6 +54,10 @@ def _spokes(links: DataFrame) -> DataFrame:
     return materialize(spokes.select("a", F.col("member").alias("b")).distinct())
 
 
+def _lowest_anchors(spokes: DataFrame) -> DataFrame:
+    return spokes.selectExpr("explode(array(a, b)) AS member", "a").groupBy("member").agg(F.min("a").alias("name"))
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     lower = f"if((xxhash64(a, {seed}), a) < (xxhash64(b, {seed}), b), a, b) AS name"
     offers = edges.selectExpr("explode(array(a, b)) AS member", lower)

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import pytest
 
+from ledgerloom.operators import graph as graphs
 from ledgerloom.reports import networks
 from tests.one_by_one import folded, spelled
 from tests.rows import account, customer, payee, read_extracts, values
@@ -94,3 +95,17 @@ def test_the_proximity_search_broadcasts_nothing_that_grows_with_the_bank(spark,
     found = networks.frozen_account_proximity(spark, bank)
     assert values(found, *found.columns) == [(n, n % 2, n - n % 2) for n in ids]
     assert max(broadcast_rows, default=0) < 100
+
+
+def test_members_with_one_token_each_are_grouped_in_one_round(spark, group_rows, monkeypatch):
+    rounds, renamed = [], graphs._renamed
+
+    def counted(*arguments):
+        rounds.append(arguments)
+        return renamed(*arguments)
+
+    monkeypatch.setattr(graphs, "_renamed", counted)
+    with group_rows(4):
+        labels = dict(graphs.components(spark.range(200).selectExpr("id AS member", "id % 10 AS token")).collect())
+    assert len(set(labels.values())) == 10 and all(labels[member] == labels[member % 10] for member in range(200))
+    assert len(rounds) == 1
