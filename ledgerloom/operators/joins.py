@@ -13,6 +13,7 @@ from ledgerloom.session import max_group_rows
 from ledgerloom.sources.scratch import materialize
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 20
+_BULK_RATIO = 4
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
@@ -45,10 +46,19 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return matched.withColumn(flag, F.col(flag).isNotNull())
 
 
+def _size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """By the size estimate and the threshold that Spark itself goes by."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _size(rows) <= threshold
+
+
+def is_bulk(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether a stored ``batch`` is so large that a working copy of ``table`` costs no more than a few of the batch."""
+    return _size(table) <= _BULK_RATIO * _size(batch)
 
 
 def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from datetime import date, datetime, time
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import from_cents, or_zero, to_cents, total
@@ -45,7 +45,7 @@ from ledgerloom.operators.paired_balances import balance_after, is_covered, pair
 from ledgerloom.operators.timeline import Timeline
 from ledgerloom.policy import BUSINESS_DATE
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.bank import Bank, Source, not_in, open_bank
+from ledgerloom.sources.bank import Bank, Source, around, open_bank
 from ledgerloom.sources.change import Change
 from ledgerloom.sources.scratch import materialize, materialize_if_any
 from ledgerloom.sources.warehouse import no_rows
@@ -53,6 +53,7 @@ from ledgerloom.sources.warehouse import no_rows
 # A card id can be issued again once its owner is deleted, so a card is its id and the turn since which it exists.
 CARD = ["card_id", "since"]
 _BEFORE_ALL_TURNS = -1
+_BEYOND_ALL_POSITIONS = 1 << 62
 
 LOG_ORDER = ("requested_at", "is_payment", "request_id")
 
@@ -76,13 +77,28 @@ _SUBJECTS = {
 }
 
 
+def _without_judged(bank: Bank, feed: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """The rows of ``feed`` that are in no outcome log. Each log is read only near the ids of its own feed."""
+    logged = {kind: kind == PAY_CARD for kind in kinds if bank.stores(outcome_log(kind))}
+    if not logged:
+        return feed
+    keys, is_payment = materialize(feed.select("request_type", "request_id")), F.col("request_type") == PAY_CARD
+    near = {pays: around(keys.where(is_payment == pays), "request_id") for pays in set(logged.values())}
+    logs = stacked(
+        bank[outcome_log(kind)].where(near[pays]).selectExpr(f"'{kind}' AS request_type", "request_id")
+        for kind, pays in logged.items()
+    )
+    judged = materialize_if_any(keys.join(logs, keys.columns).distinct())
+    return feed if judged is None else feed.join(judged, keys.columns, "left_anti")
+
+
 def unjudged_requests(
     bank: Bank, feed: DataFrame, kinds: Collection[str], ssn_key: str | None, *carried: Column
 ) -> DataFrame:
     """The requests of some ``kinds`` that have not been judged yet, once each, with aggregates over their copies.
 
-    ``feed`` has ``request_type`` and the columns of either feed or both. The result may be stored, because the
-    values of a new customer are read into ``new_customer``, with the SSN encrypted.
+    ``feed`` has ``request_type`` and the columns of either feed or both. The result has one ``turn`` across both
+    and is stored. Before that, the values of a new customer are read into ``new_customer``, with the SSN encrypted.
     """
 
     def argument(name: str) -> Column:
@@ -90,10 +106,7 @@ def unjudged_requests(
         return F.when(F.col("request_type").isin(users), F.col(name)).alias(name)
 
     nothing = no_rows(bank.spark, _REQUEST)
-    feed = stacked([nothing, feed.where(F.col("request_type").isin(*kinds))])
-    if logged := [kind for kind in kinds if bank.stores(outcome_log(kind))]:
-        logs = stacked(bank[outcome_log(kind)].selectExpr(f"'{kind}' AS request_type", "request_id") for kind in logged)
-        feed = not_in(feed, logs, logs.columns, clustered_by="request_id")
+    feed = _without_judged(bank, stacked([nothing, feed.where(F.col("request_type").isin(*kinds))]), kinds)
     arguments = map(argument, dict.fromkeys(name for names in ARGUMENTS.values() for name in names))
     is_payment = (F.col("request_type") == PAY_CARD).alias("is_payment")
     requests = feed.groupBy("request_type", "request_id", "requested_at", *arguments).agg(is_payment, *carried)
@@ -101,15 +114,22 @@ def unjudged_requests(
     parts = [nothing, requests.where(~is_new_customer)]
     if ADD_CUSTOMER in kinds:
         read = customers.read_new_customers(requests.where(is_new_customer), ssn_key)
-        parts.append(read.withColumn("new_customer", F.struct(*_NEW_CUSTOMER)).drop(*_NEW_CUSTOMER))
-    return stacked(parts)
+        parts.append(materialize(read).withColumn("new_customer", F.struct(*_NEW_CUSTOMER)).drop(*_NEW_CUSTOMER))
+    return positioned(stacked(parts), LOG_ORDER, "turn")
+
+
+def in_turn_with(requests: DataFrame, others: DataFrame, latest: Column) -> DataFrame:
+    """``requests``, which have turns, and ``others``, none after ``latest``. Only the overlap is sorted again."""
+    overlaps = F.coalesce(F.col("requested_at") <= latest, F.lit(False))
+    overlap = positioned(requests.where(overlaps).union(others.select(*requests.columns)), LOG_ORDER, "turn")
+    return overlap.union(requests.where(~overlaps).withColumn("turn", F.col("turn") + _BEYOND_ALL_POSITIONS))
 
 
 class RequestLog:
     """The requests of one replay, with one ``turn`` across both feeds. Types outside ``kinds`` cost no work."""
 
     def __init__(self, requests: DataFrame, kinds: Collection[str], first_id: int = 1):
-        self.rows = positioned(requests, LOG_ORDER, "turn")
+        self.rows = requests
         self._kinds, self._first_id = frozenset(kinds), first_id
 
     @classmethod

@@ -28,8 +28,7 @@ from ledgerloom.operators.maintenance import retire_keys, with_audit_ids
 from ledgerloom.schema import TABLES
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.change import Change
-from ledgerloom.sources.counts import Tally
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize_if_any
 from ledgerloom.streaming.journal import REQUEST_KEY, Overtaken
 
 CORRECTIONS = "audit_corrections"
@@ -100,17 +99,17 @@ class Amendments:
             self._change.record(name, rows)
             return
         requests = _requests_in(name, self._overtaken)
-        revised = Tally(self._differences(stored, rows, requests), F.col("standing") != "first")
-        differences = materialize(revised.rows)
-        first, instead, overturned = (
-            differences.where(F.col("standing") == standing).select(*rows.columns)
-            for standing in ("first", "instead", "overturned")
+        first = rows.join(requests, requests.columns, "left_anti").select(*rows.columns)
+        differences = materialize_if_any(self._differences(stored, rows, requests))
+        overturned, instead = (
+            rows.limit(0) if differences is None else differences.where(F.isnotnull(side)).select(f"{side}.*")
+            for side in ("earlier", "again")
         )
         if counter := _COUNTERS.get(name):
             # A number is never given twice, so here a row that replaces another is as new as any.
             first = with_audit_ids(self._bank, name, first.union(instead), [counter])
         self._change.record(name, first)
-        if not revised.count():
+        if differences is None:
             return
         if counter:
             retire_keys(self._change, name, overturned.select(counter))
@@ -121,17 +120,15 @@ class Amendments:
             self._change.append(CORRECTIONS, self._corrections(name, overturned))
 
     def _differences(self, stored: DataFrame, rows: DataFrame, requests: DataFrame) -> DataFrame:
-        """By ``standing``: rows of a *first* judgement, stored rows that are *overturned*, and rows *instead*."""
-        key = requests.columns
-        earlier = stored.where(F.col("request_id") >= self._overtaken.first_request).join(requests, key, "left_semi")
-        earlier, again = earlier.alias("earlier"), rows.join(requests, key, "left_semi").alias("again")
+        """The rows for ``requests`` that only one judgement writes, each as the struct ``earlier`` or ``again``."""
+
+        def overtaken(table: DataFrame, side: str) -> DataFrame:
+            recent = table.where(F.col("request_id") >= self._overtaken.first_request)
+            return recent.join(requests, requests.columns, "left_semi").select(F.struct(*rows.columns).alias(side))
+
         same = F.expr(" AND ".join(f"earlier.{name} <=> again.{name}" for name in rows.columns if name not in _STAMPS))
-        parts = {
-            "first": rows.join(requests, key, "left_anti"),
-            "instead": again.join(earlier, same, "left_anti"),
-            "overturned": earlier.join(again, same, "left_anti"),
-        }
-        return stacked(part.withColumn("standing", F.lit(standing)) for standing, part in parts.items())
+        pairs = overtaken(stored, "earlier").join(overtaken(rows, "again"), same, "full")
+        return pairs.where("earlier IS NULL OR again IS NULL")
 
     def _corrections(self, name: str, overturned: DataFrame) -> DataFrame:
         kind = F.col("request_type") if "request_type" in overturned.columns else F.lit(_RECORDS[name][0])

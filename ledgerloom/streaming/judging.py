@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.clock import moment
 from ledgerloom.jobs.guards import LOGINS, online_customers
 from ledgerloom.jobs.requests import DELETE_CUSTOMER, outcome_log
-from ledgerloom.plans.replay import RequestLog, judge_log, record_replay, unjudged_requests
+from ledgerloom.operators.joins import is_bulk
+from ledgerloom.plans.replay import RequestLog, in_turn_with, judge_log, record_replay, unjudged_requests
 from ledgerloom.plans.undo import WRITERS, keep_before_images, take_back
 from ledgerloom.policy import BUSINESS_DATE
 from ledgerloom.session import side_by_side
@@ -34,10 +35,20 @@ _LAST_RUN = "last_request_run"
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
-def _rewound(bank: Bank, change: Change, overtaken: Overtaken) -> Bank:
-    """Undo the overtaken judgements in ``change``, and return the bank as it was without them."""
-    undo = [partial(take_back, bank, change, name, overtaken.rows, overtaken.first_run) for name in WRITERS]
-    return bank.viewing(dict(zip(WRITERS, side_by_side(bank.spark, undo))) | records_without(bank, overtaken))
+def _rewound(bank: Bank, change: Change, overtaken: Overtaken | None, requests: DataFrame) -> Bank:
+    """Undo any overtaken judgements in ``change``, and return the bank as it was without them.
+
+    Judging reads each table many times. For a bulk of ``requests``, its edits are therefore merged in once.
+    """
+
+    def table(name: str) -> DataFrame:
+        rows = take_back(bank, change, name, overtaken.rows, overtaken.first_run) if overtaken else bank[name]
+        is_edited = overtaken or bank.warehouse.has_edits(name)
+        return materialize(rows) if is_edited and is_bulk(requests, rows) else rows
+
+    names = list(filter(bank.stores, WRITERS))
+    tables = dict(zip(names, side_by_side(bank.spark, [partial(table, name) for name in names])))
+    return bank.viewing(tables | (records_without(bank, overtaken) if overtaken else {}))
 
 
 def judge_on_delivery(
@@ -56,7 +67,7 @@ def judge_on_delivery(
     again keeps the id that it was given. Deletions are judged ``as_of`` a date, by default that of the run
     before. Handing in a batch again changes nothing.
     """
-    requests = materialize(unjudged_requests(bank, batch, kinds, ssn_key, F.min("arrived_at").alias("arrived_at")))
+    requests = unjudged_requests(bank, batch, kinds, ssn_key, F.min("arrived_at").alias("arrived_at"))
     times = F.unix_micros(F.min("requested_at")), F.unix_micros(F.max("arrived_at"))
     present, earliest, arrival = requests.agg(F.collect_set("request_type"), *times).first()
     # A type without requests is judged only once, to make its outputs exist.
@@ -70,9 +81,9 @@ def judge_on_delivery(
     if last["number"]:
         closed = closed_subjects(bank, change, bank.at_version(last["version"]), last["number"])
         overtaken = overtaken_by(bank, change, requests, F.timestamp_micros(F.lit(earliest).cast("bigint")), closed)
+        before = _rewound(bank, change, overtaken, requests)
     if overtaken:
-        before = _rewound(bank, change, overtaken)
-        requests, kinds = requests.unionByName(overtaken.rows.select(*requests.columns)), kinds | overtaken.kinds
+        requests, kinds = in_turn_with(requests, overtaken.rows, overtaken.latest), kinds | overtaken.kinds
     if DELETE_CUSTOMER in kinds:
         before = before.viewing({LOGINS: online_customers(bank)})
 

@@ -14,7 +14,7 @@ from ledgerloom.jobs.accounts import update_accounts
 from ledgerloom.jobs.requests import ARGUMENTS, logged
 from ledgerloom.plans.load import compact_table
 from ledgerloom.policy import FIRST_LIVE_ID, REFUSALS
-from ledgerloom.streaming import live, postings
+from ledgerloom.streaming import journal, live, postings
 from ledgerloom.streaming.journal import JOURNAL
 from tests.crowded_bank import crowded_tables
 from tests.one_by_one import OneByOne
@@ -176,6 +176,24 @@ def test_a_payment_30_days_late_has_only_its_customers_later_ones_judged_again(s
     ]
 
 
+def test_punctual_requests_stay_out_of_the_search_for_overtaken_ones(spark, two_payers, monkeypatch):
+    bank, searched, components = two_payers, [], journal.components
+
+    def count_and_group(links):
+        searched.append(links.select("member").distinct().count())
+        return components(links)
+
+    postings.stream_card_payments(spark, bank)
+    # At the time of the last judged payment, a lower id is late. The copy of that payment counts once.
+    tied = [payment(0, 2, 2, 2, 50, requested_at=at(365 * DAY)), payment(4, 2, 2, 2, 60, requested_at=at(365 * DAY))]
+    punctual = [payment(n, 2, 2, 2, 1, requested_at=at(366 * DAY + n)) for n in range(10, 70)]
+    deliver(bank.extracts, PAYMENTS, tied + punctual)
+    monkeypatch.setattr(journal, "components", count_and_group)
+    balances = values(postings.stream_card_payments(spark, bank), "account_balance")
+    assert balances == [50, 90, 70, 10, None, *range(49, -1, -1), *[None] * 10]
+    assert searched == [2]
+
+
 def test_another_jobs_work_is_never_undone_and_closes_only_its_own_customer(spark, two_payers):
     bank = two_payers
     postings.stream_card_payments(spark, bank)
