@@ -95,10 +95,15 @@ def card_openings(cards: DataFrame, *columns: str) -> DataFrame:
     return spelled.select("card_id", *columns, F.struct(*CARD_VALUES).alias("opening"))
 
 
-def card_update_outcomes(updates: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Apply read updates that carry their card's ``opening``, adding ``outcome`` and the old and new values."""
+def card_update_outcomes(
+    updates: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
+    """Apply read updates that carry their card's ``opening``, adding ``outcome`` and the old and new values.
+
+    Busy cards are looked for in ``census`` if that is given, as in ``Timeline.of``.
+    """
     applies = F.expr("valid AND opening IS NOT NULL")
-    applied = card_states(Timeline.of(updates.where(applies), key, order)).rows
+    applied = card_states(Timeline.of(updates.where(applies), key, order, census)).rows
     outcome = first_that_holds("updated", invalid="NOT valid", unknown_card="opening IS NULL", blocked="blocked")
     return applied.unionByName(updates.where(~applies), allowMissingColumns=True).withColumn("outcome", outcome)
 

@@ -35,16 +35,19 @@ class ReconciliationError(RuntimeError):
     """Balances have moved by something other than the audited payments."""
 
 
-def with_openings(bank: Bank, requests: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add the amount and the two balances in cents, and ``eligible``: in range, and owned by a known customer."""
+def with_openings(bank: Bank, requests: DataFrame, cards: DataFrame, *of_card: str) -> DataFrame:
+    """Add the amount and the two balances in cents, and ``eligible``: in range, and owned by a known customer.
 
-    def openings(table: DataFrame, side: str, balance: str) -> DataFrame:
-        balances = table.select(f"{side}_id", "customer_id", to_cents(or_zero(balance)).alias(f"{side}_opening"))
-        return relevant_to(requests, balances, f"{side}_id")
+    Any further columns ``of_card`` come along with its balance.
+    """
+
+    def openings(table: DataFrame, side: str, balance: str, *more: str) -> DataFrame:
+        opening = to_cents(or_zero(balance)).alias(f"{side}_opening")
+        return relevant_to(requests, table.select(f"{side}_id", "customer_id", opening, *more), f"{side}_id")
 
     customers = relevant_to(requests, keys_of(bank, "customers", "customer_id"), "customer_id")
     accounts = openings(bank["accounts"], "account", "account_balance").join(customers, "customer_id", "left_semi")
-    cards = openings(cards, "card", "outstanding_balance")
+    cards = openings(cards, "card", "outstanding_balance", *of_card)
     requests = lookup(lookup(requests, accounts, ["account_id", "customer_id"]), cards, ["card_id", "customer_id"])
     requests = requests.withColumn("cents", F.when(F.col("amount").between(0, MAX_POSTING), to_cents(F.col("amount"))))
     return requests.withColumn("eligible", F.expr("(cents + account_opening + card_opening) IS NOT NULL"))

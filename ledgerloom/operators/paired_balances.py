@@ -53,12 +53,19 @@ def balance_after(side: str) -> Column:
     return F.coalesce(f"{side}_reset", F.col(f"{side}_before") - paid)
 
 
+def _listed(numbers: pa.Array) -> list[int | None]:
+    """Like ``to_pylist``, without making an Arrow scalar of each value first."""
+    values = numbers.fill_null(0).to_numpy().astype(object)
+    values[numbers.is_null().to_numpy(zero_copy_only=False)] = None
+    return values.tolist()
+
+
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, funds, debts = None, {}, {}
     for batch in batches:
         funds_met, debts_met = [], []
-        groups = zip(*(batch[name].to_pylist() for name in _SEGMENT))
-        rows = zip(groups, *(batch[name].to_pylist() for name in _INPUTS))
+        groups = zip(*(_listed(batch[name]) for name in _SEGMENT))
+        rows = zip(groups, *(_listed(batch[name]) for name in _INPUTS))
         for group, cents, account, card, account_opening, card_opening, account_reset, card_reset in rows:
             if group != current:
                 current, funds, debts = group, {}, {}

@@ -2,8 +2,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from ledgerloom import Bank
+from ledgerloom.functions import payloads
 from ledgerloom.plans.replay import replay_request_log
 from ledgerloom.sources.files import TemporaryFolder
 from tests.one_by_one import OneByOne
@@ -55,6 +57,35 @@ def test_crowded_log_with_hot_keys(spark, crowded, group_rows):
     assert {"deleted", "still_referenced", "duplicate", "blocked", "overpayment", "Accepted"} <= set(outcomes.values())
 
 
+def test_the_values_of_each_request_are_parsed_once(spark, bank_of, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), payloads._with_payload
+
+    def count(text):
+        parsed.add(1)
+        return text
+
+    def count_and_parse(requests):
+        return parse(requests.withColumn("new_values", F.udf(count).asNondeterministic()("new_values")))
+
+    changes = [
+        request(1, "add_customer", new_customer("new@bank.test", "new")),
+        request(2, "open_account", {"account_type": "Business", "account_balance": "100"}, customer_id=1),
+        request(3, "issue_card", new_card("new-card"), customer_id=1),
+        request(4, "update_card", {"credit_limit": "10"}, card_id=1),
+        request(5, "update_account", {"account_balance": "70"}, account_id=1),
+    ]
+    bank = bank_of(
+        branches=[branch()],
+        customers=[customer(1), customer(2)],
+        accounts=[account(1, 1, 100)],
+        credit_cards=[card(1, 1, 50), card(2, 2, 50)],
+        change_requests=[*changes, request(6, "delete_customer", customer_id=2)],
+    )
+    monkeypatch.setattr(payloads, "_with_payload", count_and_parse)
+    assert_as_one_by_one(bank)
+    assert parsed.value == len(changes)
+
+
 def test_requests_see_what_earlier_ones_of_other_types_did(bank_of):
     over_limit = {"outstanding_balance": "501"}
     changes = [
